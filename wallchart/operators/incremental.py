@@ -21,15 +21,21 @@ def changed_standings(table: DataFrame, old_matches: DataFrame, new_matches: Dat
     A tie-break grows in two ways: a past opponent wins again, or a new opponent brings all their wins. Both involve
     an opponent who is seated in a new match, so the old log is scanned once, for those players' seats only.
     """
-    gains = seat_totals(new_matches).join(table.selectExpr(*ENTRY, "wins AS old_wins"), ENTRY)
-    gains = materialize(gains)
-
-    seated = seats(old_matches).withColumn("is_old", F.lit(True)).union(seats(new_matches).withColumn("is_old", F.lit(False)))
+    # A guest gains nothing from a match, but still brings their wins to the opponent.
+    gains = materialize(
+        seat_totals(new_matches)
+        .withColumnRenamed("tournament", "played_in")
+        .join(table.selectExpr(*ENTRY, "wins AS old_wins"), "player_id")
+        .groupBy(*ENTRY, "old_wins")
+        .agg(*[F.expr(f"sum(if(played_in = tournament, {c}, 0)) AS {c}") for c in ("wins", "total_matches", "byes")])
+    )
+    seated = seats(old_matches).selectExpr("*", "true AS is_old").union(seats(new_matches).selectExpr("*", "false"))
     links = seated.join(gains.selectExpr("player_id AS opponent", "wins", "old_wins"), "opponent")
     omw_gains = links.groupBy(*ENTRY, "opponent").agg(F.expr("min(wins + if(is_old, 0, old_wins))").alias("omw"))
 
     totals = (
-        gains.unionByName(omw_gains.where("omw > 0"), allowMissingColumns=True)
+        gains.where("total_matches > 0")
+        .unionByName(omw_gains.where("omw > 0"), allowMissingColumns=True)
         .groupBy(*ENTRY)
         .agg(*[F.sum(count).alias(f"new_{count}") for count in _COUNTS])
     )

@@ -4,6 +4,7 @@ The best unpaired player takes the best unpaired player they have not met, or fa
 rule is sequential, but all that a stretch of the standings needs to know about the players above it is which of them
 still wait for an opponent, and mostly nobody does. So a large field is cut into blocks that are paired at the same
 time; those left over are *carried* into the next block, and blocks are paired again until nothing carried changes.
+A player who is carried to the very end in vain is *forced*: they take whoever comes next after them.
 """
 
 from collections import deque
@@ -11,7 +12,7 @@ from collections.abc import Iterable, Iterator
 from itertools import batched, groupby
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wallchart.functions.outcomes import unordered_pair
@@ -22,9 +23,8 @@ from wallchart.runtime.skew import over_groups, position
 
 _BLOCK = ["tournament", "block"]
 _SEAT = ["tournament", "seat"]
-# ``forced`` marks a player who is known to have met everyone left, and so takes whoever comes next.
-_WAITING = ["tournament", "block", "last_block", "seat", "player_id", "forced"]
-_PAIRED = "tournament long, block long, last_block long, seat long, player_id long, forced boolean, id2 long"
+_WAITING = ["tournament", "block", "last_block", "seat", "forced"]
+_PAIRED = "tournament long, block long, last_block long, seat long, forced boolean, id1 long, id2 long"
 
 
 def _pair_block(players: Iterable[tuple]) -> Iterator[tuple]:
@@ -41,14 +41,15 @@ def _pair_block(players: Iterable[tuple]) -> Iterator[tuple]:
         if choice is not None:
             opponent = queue[choice].player_id
             del queue[choice]
-        yield player.tournament, player.block, player.last_block, player.seat, player.player_id, forced, opponent
+        yield player.tournament, player.block, player.last_block, player.seat, forced, player.player_id, opponent
 
 
 def _pair_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    players = (player for batch in batches for player in batch.itertuples(index=False))
+    with_lists = (batch.assign(met=[met.tolist() for met in batch["met"]]) for batch in batches)
+    players = (player for batch in with_lists for player in batch.itertuples(index=False))
     blocks = groupby(players, lambda player: (player.tournament, player.block))
     for rows in batched((row for _, block in blocks for row in _pair_block(block)), 10_000):
-        yield pd.DataFrame(rows, columns=[*_WAITING, "id2"], dtype=object)
+        yield pd.DataFrame(rows, columns=[*_WAITING, "id1", "id2"], dtype=object)
 
 
 def _pair(queue: DataFrame) -> DataFrame:
@@ -59,9 +60,15 @@ def _pair(queue: DataFrame) -> DataFrame:
 def _pair_again(queue: DataFrame, given: DataFrame, blocks: DataFrame) -> DataFrame:
     """Pair some blocks once more, with the ``given`` carried and forced players."""
     given = given.join(blocks, _BLOCK, "left_semi")
-    rows = queue.join(blocks, _BLOCK, "left_semi").drop("forced", "carried").join(given, _WAITING[:-1], "full")
-    carried = F.col("met").isNull()
-    return _pair(rows.withColumns({"carried": carried, "met": F.coalesce("met", F.array())}).fillna(False, "forced"))
+    special = given.join(queue.selectExpr(*_SEAT, "player_id", "met", "block AS home"), _SEAT)
+    special = special.withColumn("carried", F.col("block") != F.col("home")).drop("home")
+    ordinary = queue.join(blocks, _BLOCK, "left_semi").join(given, [*_BLOCK, "seat"], "left_anti")
+    return _pair(ordinary.unionByName(special))
+
+
+def _home_block(size: int) -> Column:
+    """The last block takes the remainder, so that the scramble for the last opponents stays within it."""
+    return F.expr(f"least((seat - 1) DIV {size}, last_block)")
 
 
 def _earlier_opponents(playing: DataFrame, matches: DataFrame) -> DataFrame:
@@ -70,34 +77,59 @@ def _earlier_opponents(playing: DataFrame, matches: DataFrame) -> DataFrame:
     Each seat that a player looks past is one they have met or one taken by someone they have met, so nobody looks
     further down than they have matches. That keeps the list short even for a house player.
     """
-    pairs = matches.select("tournament", *unordered_pair()).distinct()
+    pairs = matches.select("tournament", *unordered_pair())
     for side in ("low", "high"):
         seat = playing.selectExpr("tournament", f"player_id AS {side}_id", f"struct(seat, total_matches) AS {side}")
         pairs = pairs.join(seat, ["tournament", f"{side}_id"])
     ordered = pairs.selectExpr("tournament", "least(low, high) AS better", "greatest(low.seat, high.seat) AS seat")
     within_reach = ordered.where("seat - better.seat <= better.total_matches")
-    return within_reach.groupBy(*_SEAT).agg(F.collect_list("better.seat").alias("met"))
+    return within_reach.groupBy(*_SEAT).agg(F.collect_set("better.seat").alias("met"))
+
+
+def _blocks_met_entirely(queue: DataFrame, size: int) -> DataFrame:
+    """The blocks in which a seat has met everyone, each with the block ``beyond`` the run of such that it is in."""
+    counts = queue.where("block < last_block").select(*_BLOCK, F.explode("met").alias("seat")).groupBy(*_BLOCK, "seat").count()
+    run = F.col("block") - F.row_number().over(Window.partitionBy(*_SEAT).orderBy("block"))
+    beyond = F.max("block").over(Window.partitionBy(*_SEAT, "run")) + 1
+    return counts.where(F.col("count") == size).withColumn("run", run).select(*_BLOCK, "seat", beyond.alias("beyond"))
+
+
+def _carry(left_over: DataFrame, met_entirely: DataFrame, size: int) -> DataFrame:
+    """Who enters which block, if these players are left over.
 
+    Two shortcuts spare a pass per block when a house player has met a long stretch of the field, and change nothing
+    once the blocks agree. Such a player is carried through the whole stretch at once; and since players enter a block
+    in even numbers, an odd number is evened out by the last seat of the block before.
+    """
+    key, passed = [*_BLOCK, "seat", "forced"], met_entirely.withColumn("forced", F.lit(False))
+    onward = left_over.where("block < last_block").join(passed, key, "left_anti")
+    onward = onward.withColumn("block", F.col("block") + 1).join(passed, key, "left")
+    carried = onward.withColumn("block", F.expr("explode(sequence(block, coalesce(beyond, block)))")).select(*_WAITING)
+    odd = carried.groupBy(*_BLOCK, "last_block").count().where("count % 2 = 1")
+    return _in_only_one(carried, odd.selectExpr(*_BLOCK, "last_block", f"block * {size}", "false"))
+
+
+def _in_only_one(these: DataFrame, those: DataFrame) -> DataFrame:
+    return these.union(those).groupBy(*_WAITING).count().where("count = 1").drop("count")
 
-def _settle(queue: DataFrame, left_over: DataFrame, home_block: Column) -> DataFrame:
+
+def _settle(queue: DataFrame, left_over: DataFrame, size: int) -> DataFrame:
     """Find who is carried into which block and who is forced, starting from those left over when nobody is."""
+    met_entirely = materialize(_blocks_met_entirely(queue, size))
     given = forced = left_over.limit(0)
     while True:
-        carried = left_over.where("block < last_block").withColumn("block", F.col("block") + 1)
-        wanted = carried.union(forced)
-        stale = materialize(wanted.union(given).groupBy(*_WAITING).count().where("count = 1").select(*_BLOCK))
-        if stale.isEmpty():
-            # The first player left over at the end of a settled field has met everyone who was left for them.
-            stuck = left_over.where("block = last_block").groupBy("tournament", "last_block")
-            stuck = stuck.agg(F.min("seat").alias("seat"), F.min_by("player_id", "seat").alias("player_id"))
-            if stuck.isEmpty():
-                return given
-            newly_forced = stuck.withColumns({"block": home_block, "forced": F.lit(True)})
-            forced = materialize(forced.unionByName(newly_forced))
+        wanted = materialize(_carry(left_over, met_entirely, size).union(forced))
+        stale = materialize(_in_only_one(wanted, given).select(*_BLOCK))
+        if not stale.isEmpty():
+            given = wanted
+            again = _pair_again(queue, given, stale).where("id2 IS NULL").select(*_WAITING)
+            left_over = materialize(left_over.join(stale, _BLOCK, "left_anti").unionByName(again))
             continue
-        given = wanted
-        again = _pair_again(queue, given, stale).where("id2 IS NULL").select(*_WAITING)
-        left_over = materialize(left_over.join(stale, _BLOCK, "left_anti").unionByName(again))
+        # The first player left over at the end of a settled field has met everyone who was left for them.
+        stuck = left_over.where("block = last_block").groupBy("tournament", "last_block").agg(F.min("seat").alias("seat"))
+        if stuck.isEmpty():
+            return given
+        forced = materialize(forced.unionByName(stuck.withColumns({"block": _home_block(size), "forced": F.lit(True)})))
 
 
 def rematch_avoiding_pairings(table: DataFrame, matches: DataFrame) -> DataFrame:
@@ -106,24 +138,20 @@ def rematch_avoiding_pairings(table: DataFrame, matches: DataFrame) -> DataFrame
     seated = seating(table.drop("player_name"))
     seated = materialize(seated.select(*_SEAT, "player_id", "total_matches", "field_size", "is_bye"))
     playing = seated.where("NOT is_bye")
-
-    # The last block takes the remainder, so that the scramble for the last opponents stays within it.
-    home_block = F.expr(f"least((seat - 1) DIV {size}, last_block)")
     queue = (
         playing.join(_earlier_opponents(playing, matches), _SEAT, "left")
         .withColumn("last_block", F.expr(f"greatest(field_size DIV {size} - 1, 0)"))
-        .withColumns({"block": home_block, "forced": F.lit(False)})
-        .selectExpr(*_WAITING, "false AS carried", "coalesce(met, array()) AS met")
+        .withColumns({"block": _home_block(size), "forced": F.lit(False)})
+        .selectExpr(*_WAITING, "player_id", "false AS carried", "coalesce(met, array()) AS met")
     )
     paired = materialize(_pair(queue))
     left_over = paired.where("id2 IS NULL").select(*_WAITING)
     if not left_over.isEmpty():
         queue = materialize(queue.where("last_block > 0"))
-        given = materialize(_settle(queue, left_over, home_block))
+        given = _settle(queue, left_over, size)
         paired = paired.join(given, _BLOCK, "left_anti").unionByName(_pair_again(queue, given, given.select(*_BLOCK)))
 
-    byes = seated.where("is_bye").selectExpr(*_SEAT, "player_id", "false AS forced")
-    numbered = over_groups(
-        paired.unionByName(byes, allowMissingColumns=True), ["tournament"], ["seat"], seated, board=position()
-    )
-    return numbered.selectExpr("tournament", "board", "player_id AS id1", "id2", "forced AS is_rematch")
+    byes = seated.where("is_bye").selectExpr(*_SEAT, "player_id AS id1", "false AS forced")
+    boards = paired.where("id2 IS NOT NULL").unionByName(byes, allowMissingColumns=True)
+    numbered = over_groups(boards, ["tournament"], ["seat"], sized_like=seated, board=position())
+    return numbered.selectExpr("tournament", "board", "id1", "id2", "forced AS is_rematch")

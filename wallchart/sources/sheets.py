@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from wallchart.schemas import SCHEMAS
 
-# Naming the line separator stops the parser from rewriting carriage returns inside names.
+# Left to its defaults for the line separator and the escape's own escape, the parser alters CR and NUL in names.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
