@@ -16,8 +16,8 @@ HUGE = 2**60
 
 NAMES = [
     "", " ", "null", "Guest", "a", "b", "ab", "ba", "aab", "Ann Lee", "ann  lee ", "Ann\tLee", "Anne Lee", "Ann Lea",
-    "Lee, Ann", "Zoë", "Zoë", "Zoe", '"Q" \\', "line\r\nbreak", "cr\ronly", "O'Neil 🎲", "O'Neil 🎯", "Åsa\xa0Berg",
-    "ヨロヤ", "ヨロ", "x" * 300, "x" * 299 + "y",
+    "Lee, Ann", "Zoë", "Zoe\N{COMBINING DIAERESIS}", "Zoe", '"Q" \\', "line\r\nbreak", "cr\ronly",
+    "O'Neil 🎲", "O'Neil 🎯", "Åsa\xa0Berg", "ヨロヤ", "ヨロ", "x" * 300, "x" * 299 + "y",
 ]
 
 
@@ -62,8 +62,8 @@ def _results(rng, fields, count):
     everyone = [player for members in fields.values() for player in members]
     for number in range(count):
         tournament = rng.choice([None, None, HUGE + 1, 2, 2, 2, 5, 9, 404])
-        members = fields.get(tournament, fields[HUGE + 1])
-        seats = [rng.choices([player, None, rng.choice(everyone), 404], [15, 2, 1, 1])[0] for player in rng.sample(members, 2)]
+        pair = rng.sample(fields.get(tournament, fields[HUGE + 1]), 2)
+        seats = [rng.choices([player, None, rng.choice(everyone), 404], [15, 2, 1, 1])[0] for player in pair]
         yield HUGE + number if number % 2 else -number, tournament, *seats, rng.choice([False, False, None, True])
 
 
@@ -72,7 +72,8 @@ def _lines(rng, fields):
     lines = [json.dumps(dict(zip(names, result))) for result in _results(rng, fields, 60)]
     # Damaged on purpose.
     lines += [None, "", " \t", "null", "[]", "{}", lines[0][:-1], lines[1] + "}", lines[2].replace(": ", ': "', 1)]
-    return [(number, rng.choice(["a.jsonl", "a.jsonl", "A.jsonl", ""]), line) for number, line in enumerate(_delivered(rng, lines))]
+    files = ["a.jsonl", "a.jsonl", "A.jsonl", ""]
+    return [(number, rng.choice(files), line) for number, line in enumerate(_delivered(rng, lines))]
 
 
 def _calls(rng):
@@ -103,14 +104,16 @@ def _damaged(rng, rows):
 def tables(seed):
     rng = random.Random(seed)
     tournaments, players, matches, fields = _records(rng)
-    reports = [(*result, rng.choice([None, _time(rng), _time(rng)]), _time(rng)) for result in _results(rng, fields, 260)]
+    reports = [(*row, rng.choice([None, _time(rng), _time(rng)]), _time(rng)) for row in _results(rng, fields, 260)]
+    requests = [(-n, rng.choice(NAMES) if n % 4 else None, _time(rng)) for n in range(9)]
     homes = [None, None, -3, 0, 5, HUGE + 2, HUGE + 3, 404]
+    registrations = [(7 * n, rng.choice([*NAMES, None]), rng.choice(homes), _time(rng)) for n in range(90)]
     return {
         "tournaments": tournaments,
         "players": players,
         "match_records": matches,
-        "tournament_requests": _delivered(rng, [(-n, rng.choice(NAMES) if n % 4 else None, _time(rng)) for n in range(9)]),
-        "registrations": _delivered(rng, [(7 * n, rng.choice([*NAMES, None]), rng.choice(homes), _time(rng)) for n in range(90)]),
+        "tournament_requests": _delivered(rng, requests),
+        "registrations": _delivered(rng, registrations),
         "match_reports": _delivered(rng, reports),
         "report_lines": _lines(rng, fields),
         "call_log": _delivered(rng, list(_calls(rng))),

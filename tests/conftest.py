@@ -6,9 +6,14 @@ import pytest
 
 from tests import awkward
 from tests.support import settings
+from wallchart.queries.workspace import store_holding
 from wallchart.runtime.session import ROWS_PER_TASK, get_session
+from wallchart.schemas import RECORD_TABLES
 from wallchart.sources.store import Store
 
+# Thousands of tiny jobs never earn back the time that the optimizing compiler takes.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,9 +22,9 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} {QUICK_START}",
             "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(home / "checkpoints"),
+            "spark.buffer.pageSize": "1m",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             # An offset of 5:45 shows up any hour or day that is not taken in UTC.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -59,3 +64,8 @@ def data_dir(request):
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def filled(spark, awkward_dir):
+    return store_holding(spark, awkward_dir, *RECORD_TABLES)

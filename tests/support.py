@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from wallchart.queries.catalog import sql_of
 from wallchart.schemas import SCHEMAS
 
 
@@ -63,6 +64,16 @@ def run_sql(sql, data_dir):
     return connection.sql(sql)
 
 
+def assert_like_query(rows, query, data_dir):
+    """Compare a table with the result of a query's SQL, on that result's columns."""
+    expected = run_sql(sql_of(query), data_dir)
+    assert_same_rows(rows.select(expected.columns).collect(), expected.fetchall())
+
+
+def read_play(data_dir):
+    return read_rows(data_dir, "players"), read_rows(data_dir, "match_records")
+
+
 def read_rows(data_dir, name):
     return [SimpleNamespace(**row) for row in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()]
 

@@ -31,7 +31,8 @@ MALFORMED = [
     '{"report_id":1.0}', '{"report_id":1e2}', '{"report_id":"1"}', '{"report_id":true}', '{"report_id":01}',
     '{"report_id":+1}', '{"report_id":9223372036854775808}', '{"report_id":1,"is_draw":0}', '{"report_id":1,}',
     '{"report_id":1} x', '{"report_id":1}{"report_id":2}', "{'report_id':1}", '{"report_id":1,"note":NaN}',
-    '{"report_id":1,"note":"a\tb"}', '﻿{"report_id":1}', '{"report_id":1}\x0c', "\xa0", '{"report_id":1',
+    '{"report_id":1,"note":"a\tb"}', '\N{BYTE ORDER MARK}{"report_id":1}', '{"report_id":1}\x0c', "\xa0",
+    '{"report_id":1',
 ]
 
 
@@ -43,7 +44,8 @@ def parsed(spark, lines):
 def test_lines_are_read_strictly(spark):
     nothing = (None,) * 5
     expected = {line: ("ok", *values) for line, values in READABLE.items()}
-    expected |= dict.fromkeys(MALFORMED, ("malformed", *nothing)) | dict.fromkeys([None, "", " \t\r\n"], ("blank", *nothing))
+    expected |= dict.fromkeys(MALFORMED, ("malformed", *nothing))
+    expected |= dict.fromkeys([None, "", " \t\r\n"], ("blank", *nothing))
     assert parsed(spark, expected) == expected
 
 
@@ -84,7 +86,7 @@ def assert_names_survive(spark, names, destination):
 
 def test_sheets_keep_every_name_for_spark_and_for_other_readers(spark, tmp_path):
     pieces = ["", " ", '"', "\\", ",", "\r", "\n", "\t", "a", "#", "\0"]
-    names = ["null", "﻿", "🎲" * 9000, *map("".join, product(pieces, repeat=3))]
+    names = ["null", "\N{BYTE ORDER MARK}", "🎲" * 9000, *map("".join, product(pieces, repeat=3))]
     folder, expected = assert_names_survive(spark, names, tmp_path)
 
     read_elsewhere = []

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import read_rows, table, tuples
+from tests.support import read_play, read_rows, table, tuples
 from wallchart.models import dropouts, winners
 from wallchart.models.persons import link_persons
 from wallchart.models.suspicion import suspicious_results
@@ -38,11 +38,13 @@ def test_strengths_are_at_the_optimum(spark, data_dir):
 
 def test_odds_beat_a_coin_on_the_reported_games(spark, sample_dir):
     known = {player.id for player in read_rows(sample_dir, "players")}
-    reports = {r.report_id: r for r in read_rows(sample_dir, "match_reports") if len({r.player1, r.player2} & known) == 2}
+    sent = read_rows(sample_dir, "match_reports")
+    reports = {report.report_id: report for report in sent if len({report.player1, report.player2} & known) == 2}
     rows = models.predict_match_winners(spark, sample_dir).collect()
-    assert sorted(row[:3] for row in rows) == sorted((key, *sorted([r.player1, r.player2])) for key, r in reports.items())
-    decided = [(row, reports[row.report_id]) for row in rows if not reports[row.report_id].is_draw]
-    losses = [-math.log(row.p_low_wins if report.player1 == row.low_id else 1 - row.p_low_wins) for row, report in decided]
+    pairs = [(report_id, *sorted([report.player1, report.player2])) for report_id, report in reports.items()]
+    assert sorted(row[:3] for row in rows) == sorted(pairs)
+    decided = [(row, reports[row.report_id].player1) for row in rows if not reports[row.report_id].is_draw]
+    losses = [-math.log(row.p_low_wins if winner == row.low_id else 1 - row.p_low_wins) for row, winner in decided]
     assert len(losses) > 1000
     assert sum(losses) / len(losses) < 0.64
 
@@ -59,7 +61,7 @@ def test_a_saved_winner_model_scores_new_pairs(spark, awkward_dir, tiny_tasks, t
 
 def test_dropouts_are_foreseen_in_held_out_tournaments(spark, sample_dir):
     expected = {}
-    for ranked in brute_force.ranked_fields(read_rows(sample_dir, "players"), read_rows(sample_dir, "match_records")).values():
+    for ranked in brute_force.ranked_fields(*read_play(sample_dir)).values():
         _, usual = max((n, played) for played, n in Counter(row.played for row in ranked).items())
         expected |= {row.id: row.played <= usual - 2 for row in ranked if usual >= 5 and row.played >= 3}
     result = models.predict_dropouts(spark, sample_dir)
@@ -74,13 +76,15 @@ def test_dropouts_are_foreseen_in_held_out_tournaments(spark, sample_dir):
 def test_dropout_forecasts_ignore_how_their_own_tournament_went_on(spark, sample_dir, tmp_path):
     players, matches = load_play(spark, sample_dir)
     own = F.col("tournament") == matches.agg(F.max("tournament")).first()[0]
-    numbered = seats(matches.where(own)).selectExpr("match_id AS id", "rank() OVER (PARTITION BY player_id ORDER BY match_id) AS n")
+    number = "row_number() OVER (PARTITION BY player_id ORDER BY match_id) AS n"
+    numbered = seats(matches.where(own)).selectExpr("match_id AS id", number)
     opening_only = matches.where(~own).unionByName(matches.join(numbered.where("n <= 3"), "id", "left_semi"))
 
     def forecasts(log, path):
         features = materialize(dropouts.opening_features(players, log))
         dropouts.train_dropout_model(dropouts.with_labels(features), str(path))
-        return dict(tuples(dropouts.load_dropout_model(spark, str(path)).score(features.where(own)).select("player_id", "p_leave")))
+        scored = dropouts.load_dropout_model(spark, str(path)).score(features.where(own))
+        return dict(tuples(scored.select("player_id", "p_leave")))
 
     assert forecasts(opening_only, tmp_path / "early") == pytest.approx(forecasts(matches, tmp_path / "late"), abs=1e-9)
 
@@ -91,8 +95,8 @@ def test_names_are_linked_through_spelling_and_split_between_namesakes(spark):
         (5, "Guest", 1), (6, "guest", 2), (7, "Li Wei", 3), (8, "Li Mei", 4),
         (9, "Sam Porter", 5), (10, "Sam Porter", 5), (11, "Sam Porter", 6), (12, "Sam Porter", 6),
     ]
-    games = [(5, 9, 10, 9)] * 4 + [(6, 12, 11, 12)] * 4
-    linked = link_persons(table(spark, "players", entries), table(spark, "match_records", [(n, *g) for n, g in enumerate(games)]))
+    games = [(n, *game) for n, game in enumerate([(5, 9, 10, 9)] * 4 + [(6, 12, 11, 12)] * 4)]
+    linked = link_persons(table(spark, "players", entries), table(spark, "match_records", games))
     assert [(row.person_id, row.linked_by) for row in linked.orderBy("player_id").collect()] == [
         (1, "name"), (1, "name"), (1, "name"), (1, "typo"),
         (5, "none"), (6, "none"), (7, "none"), (8, "none"),
@@ -123,7 +127,8 @@ def test_linking_recovers_planted_people_better_than_equal_names_do(spark):
 
     def typed(name):
         at = rng.randrange(len(name))
-        return rng.choices([name, name.upper(), name[:at] + name[at + 1 :], name[:at] + "q" + name[at:], "Guest"], [80, 8, 5, 5, 2])[0]
+        spellings = [name, name.upper(), name[:at] + name[at + 1 :], name[:at] + "q" + name[at:], "Guest"]
+        return rng.choices(spellings, [80, 8, 5, 5, 2])[0]
 
     players = [(entry, typed(names[person]), event) for entry, person, event in entries]
 
@@ -143,10 +148,12 @@ def test_linking_recovers_planted_people_better_than_equal_names_do(spark):
 def test_planted_arrangements_head_the_review_list(spark):
     entries, games, strength = invented_circuit(random.Random(12), people=100, events=60)
     by_strength = sorted(range(100), key=strength.__getitem__)
-    # In one more tournament: 2000 only draws, 2001 collects forfeits, weak 2002 beats the best, and a pair draws nine times.
+    # 2000 only draws, 2001 collects forfeits, weak 2002 beats the best, and 2003 and 2004 draw nine times.
     cast = [*by_strength[50:52], by_strength[0], *by_strength[52:54], *by_strength[-9:]]
     entries += [(2000 + n, person, 99) for n, person in enumerate(cast)]
-    arranged = [row for other in range(2005, 2014) for row in ((2000, other, None), (2001, None, 2001), (2002, other, 2002), (2003, 2004, None))]
+    arranged = []
+    for other in range(2005, 2014):
+        arranged += [(2000, other, None), (2001, None, 2001), (2002, other, 2002), (2003, 2004, None)]
     games += [(10_000 + n, 99, *row) for n, row in enumerate(arranged)]
     players = table(spark, "players", [(entry, f"Person {person}", event) for entry, person, event in entries])
 

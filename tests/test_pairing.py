@@ -7,7 +7,7 @@ import pytest
 
 from tests import brute_force
 from tests.awkward import write_folder
-from tests.support import assert_same_rows, board_text, field, matches, read_rows, settings
+from tests.support import assert_same_rows, board_text, field, matches, read_play, settings
 from wallchart.errors import ByesExhaustedError
 from wallchart.operators.pairing import adjacent_pairings, bye_last_pairings, swiss_pairings
 from wallchart.operators.standings import standings
@@ -56,7 +56,7 @@ def test_rematches_are_avoided_across_blocks(spark, tmp_path):
     players = [(100 * event + seat, "P", event) for event in range(len(meetings)) for seat in range(21)]
     games = [(event, 100 * event + a, 100 * event + b) for event, pairs in enumerate(meetings) for a, b in pairs]
     folder = write_folder(tmp_path, {"players": players, "match_records": [(n, *game) for n, game in enumerate(games)]})
-    expected = list(brute_force.rematch_avoiding_pairings(read_rows(folder, "players"), read_rows(folder, "match_records")))
+    expected = list(brute_force.rematch_avoiding_pairings(*read_play(folder)))
     assert any(is_rematch for *_, is_rematch in expected)
     with settings(spark, {ROWS_PER_TASK: 8}):
         assert_same_rows(pairings.rematch_avoiding_pairings(spark, folder).collect(), expected)

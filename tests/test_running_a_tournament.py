@@ -26,7 +26,8 @@ def field_size(store):
 
 def play(store, size, rounds, draws_for=None):
     """The boards of each round and of the one after; the first player on a board wins unless told to draw."""
-    boards = [open_tournaments(store, table(store.spark, "tournament_requests", [(1, "Open")]), sign_ups(store.spark, size))]
+    request = table(store.spark, "tournament_requests", [(1, "Open")])
+    boards = [open_tournaments(store, request, sign_ups(store.spark, size))]
     for round_no in range(rounds):
         results = [(100 * round_no + b.board, None, b.id1, b.id2, b.id1 == draws_for) for b in boards[-1].collect()]
         boards.append(close_round(store, table(store.spark, "match_reports", results)))
@@ -74,7 +75,8 @@ def test_reports_become_wins_draws_and_byes_or_are_refused(spark, store):
     start(store)
     register_players(store, sign_ups(spark, 2))
     sent = [(1, 2, False), (2, 1, None), (1, 2, True), (1, None, True), (None, 2, True), (None, None), (1, 1), (1, 3)]
-    report_matches(store, table(spark, "match_reports", [*[(n, None, *row) for n, row in enumerate(sent)], (8, 2, 1, 2)]))
+    reports = [(n, None, *row) for n, row in enumerate(sent)] + [(8, 2, 1, 2)]
+    report_matches(store, table(spark, "match_reports", reports))
     stored = [(1, 1, 1, 2, 1), (2, 1, 2, 1, 2), (3, 1, 1, 2, None), (4, 1, 1, None, 1), (5, 1, 2, None, 2)]
     assert sorted(tuples(store.table("match_records"))) == stored
     reasons = dict(tuples(store.table("refused_reports").select("report_id", "reason")))

@@ -55,9 +55,10 @@ def test_a_winner_who_did_not_play_gets_nothing(spark):
 
 
 def test_opponent_arrays_end_in_one_null_for_byes(spark):
-    asked = spark.createDataFrame([(1, 1), (1, 2), (1, 6), (2, 1), (None, 1), (1, None)], "tournament long, player_id long")
-    lists = {row[:2]: row.opponents for row in played_opponents(asked, matches(spark, f"{MIXED_RESULTS} 2>bye")).collect()}
-    assert lists == {(1, 1): [2], (1, 2): [1, 4, None], (1, 6): [], (2, 1): [], (None, 1): None, (1, None): None}
+    expected = {(1, 1): [2], (1, 2): [1, 4, None], (1, 6): [], (2, 1): [], (None, 1): None, (1, None): None}
+    asked = spark.createDataFrame(list(expected), "tournament long, player_id long")
+    lists = played_opponents(asked, matches(spark, f"{MIXED_RESULTS} 2>bye"))
+    assert {row[:2]: row.opponents for row in lists.collect()} == expected
 
 
 def test_wall_chart_shows_ranks_byes_and_guests(spark):

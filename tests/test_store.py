@@ -6,13 +6,12 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql, table, tuples
+from tests.support import assert_like_query, assert_same_rows, run_sql, table, tuples
 from wallchart.errors import StoreError
+from wallchart.operators.incremental import unplayed_standings
 from wallchart.operators.integrity import integrity_violations
-from wallchart.operators.standings import standings
 from wallchart.plans import archive, maintenance, rounds
 from wallchart.queries.catalog import sql_of
-from wallchart.queries.workspace import store_holding
 from wallchart.schemas import RECORD_TABLES, SCHEMAS
 from wallchart.sources import store as store_module
 from wallchart.sources.store import Store
@@ -23,23 +22,31 @@ class Stopped(Exception):
     pass
 
 
-def run_with_a_stop_before_each_commit(monkeypatch, store, job):
-    """Run ``job`` again and again, letting one more commit through each time, and then once more for luck."""
+@pytest.fixture
+def with_stops(monkeypatch):
+    """Run a job again and again, stopping it one commit later each time until it ends, and then once more."""
     commit = Store.commit
-    for allowed in count():
-        budget = iter(range(allowed))
 
-        def commit_or_stop(self, budget=budget):
-            if next(budget, None) is None:
+    def stopping_after(allowed):
+        commits = count()
+
+        def commit_or_stop(store):
+            if next(commits) == allowed:
                 raise Stopped
-            commit(self)
+            commit(store)
+
+        return commit_or_stop
+
+    def run(job, store, *arguments):
+        for allowed in count():
+            with monkeypatch.context() as patch, suppress(Stopped):
+                patch.setattr(Store, "commit", stopping_after(allowed))
+                job(Store(store.spark, store.root), *arguments)
+                break
+        job(Store(store.spark, store.root), *arguments)
+        return Store.open(store.spark, store.root)
 
-        with monkeypatch.context() as patch, suppress(Stopped):
-            patch.setattr(Store, "commit", commit_or_stop)
-            job(Store(store.spark, store.root))
-            break
-    job(Store(store.spark, store.root))
-    return Store.open(store.spark, store.root)
+    return run
 
 
 def test_changes_are_invisible_until_committed_and_readers_keep_their_version(spark, store):
@@ -76,9 +83,9 @@ def test_cleared_tables_are_typed_parquet_for_any_reader(spark, store):
         assert spark.read.parquet(f"{store.root}/{store.folders[name][0]}").schema == SCHEMAS[name]
 
 
-def test_adopted_files_outlive_a_reset(spark, awkward_dir):
+def test_adopted_files_outlive_a_reset(awkward_dir, filled):
     before = {path: path.read_bytes() for path in Path(awkward_dir).iterdir()}
-    maintenance.reset_store(store_holding(spark, awkward_dir, *RECORD_TABLES))
+    maintenance.reset_store(filled)
     assert {path: path.read_bytes() for path in Path(awkward_dir).iterdir()} == before
 
 
@@ -97,61 +104,50 @@ def test_merges_replace_add_and_withdraw_and_are_folded_in_time(spark, store, mo
     assert not store.revisions
 
 
-def test_closing_a_round_survives_stops(spark, awkward_dir, monkeypatch):
-    (reports,) = load(spark, awkward_dir, "match_reports")
-    start = store_holding(spark, awkward_dir, *RECORD_TABLES)
-    store = run_with_a_stop_before_each_commit(monkeypatch, start, lambda store: rounds.close_round(store, reports))
-    assert_same_rows(store.table("match_records").collect(), run_sql(sql_of("report_matches"), awkward_dir).fetchall())
-    assert_same_rows(store.table("boards").collect(), run_sql(sql_of("close_round"), awkward_dir).fetchall())
-    refused = run_sql(sql_of("refused_reports"), awkward_dir)
-    assert_same_rows(store.table("refused_reports").select(refused.columns).collect(), refused.fetchall())
+def test_closing_a_round_survives_stops(spark, awkward_dir, filled, with_stops):
+    store = with_stops(rounds.close_round, filled, *load(spark, awkward_dir, "match_reports"))
+    assert_like_query(store.table("match_records"), "report_matches", awkward_dir)
+    assert_like_query(store.table("boards"), "close_round", awkward_dir)
+    assert_like_query(store.table("refused_reports"), "refused_reports", awkward_dir)
 
 
-def test_opening_tournaments_survives_stops(spark, awkward_dir, monkeypatch):
+def test_opening_tournaments_survives_stops(spark, awkward_dir, filled, with_stops):
     feeds = load(spark, awkward_dir, "tournament_requests", "registrations")
-    start = store_holding(spark, awkward_dir, "tournaments", "players")
-    store = run_with_a_stop_before_each_commit(monkeypatch, start, lambda store: rounds.open_tournaments(store, *feeds))
-    expected = run_sql(sql_of("open_tournament"), awkward_dir).fetchall()
-    assert_same_rows(store.table("first_round_boards").collect(), expected)
+    store = with_stops(rounds.open_tournaments, filled, *feeds)
+    assert_like_query(store.table("first_round_boards"), "open_tournament", awkward_dir)
 
 
-def test_a_new_season_survives_stops(spark, awkward_dir, monkeypatch):
-    (sign_ups,) = load(spark, awkward_dir, "registrations")
-    start = store_holding(spark, awkward_dir, *RECORD_TABLES)
-    store = run_with_a_stop_before_each_commit(monkeypatch, start, lambda store: maintenance.start_season(store, "spring", sign_ups))
-    assert_same_rows(store.table("players").collect(), run_sql(sql_of("clear_and_register"), awkward_dir).fetchall())
+def test_a_new_season_survives_stops(spark, awkward_dir, filled, with_stops):
+    store = with_stops(maintenance.start_season, filled, "spring", *load(spark, awkward_dir, "registrations"))
+    assert_like_query(store.table("players"), "clear_and_register", awkward_dir)
 
 
-def test_merging_an_archive_survives_stops_and_breaks_no_rule(spark, awkward_dir, monkeypatch):
-    old = load_archive(spark, awkward_dir)
-    start = store_holding(spark, awkward_dir, *RECORD_TABLES)
-    store = run_with_a_stop_before_each_commit(monkeypatch, start, lambda store: archive.merge_archive(store, old, "old"))
+def test_merging_an_archive_survives_stops_and_breaks_no_rule(spark, awkward_dir, filled, with_stops):
+    store = with_stops(archive.merge_archive, filled, load_archive(spark, awkward_dir), "old")
     added = len(run_sql(sql_of("merge_archive"), awkward_dir).fetchall())
-    assert sum(store.table(name).count() - start.table(name).count() for name in RECORD_TABLES) == added
-    assert sum(store.last_ids.values()) - sum(start.last_ids.values()) == added
+    assert sum(store.table(name).count() - filled.table(name).count() for name in RECORD_TABLES) == added
+    assert sum(store.last_id(name) - filled.last_id(name) for name in RECORD_TABLES) == added
     assert integrity_violations(store.records()).isEmpty()
 
 
-def test_a_restored_archive_is_sound_and_never_lands_on_other_records(spark, awkward_dir, store, monkeypatch):
-    old = load_archive(spark, awkward_dir)
-    store = run_with_a_stop_before_each_commit(monkeypatch, store, lambda store: archive.restore_archive(store, old, "old"))
+def test_a_restored_archive_is_sound_and_never_lands_on_other_records(spark, awkward_dir, store, with_stops):
+    store = with_stops(archive.restore_archive, store, load_archive(spark, awkward_dir), "old")
     assert integrity_violations(store.records()).isEmpty()
-    assert store.last_ids == {name: rows.selectExpr("max(id)").first()[0] for name, rows in store.records().items()}
+    assert all(store.last_id(name) == rows.selectExpr("max(id)").first()[0] for name, rows in store.records().items())
     with pytest.raises(StoreError, match="in use"):
-        archive.restore_archive(store, old, "another")
+        archive.restore_archive(store, load_archive(spark, awkward_dir), "another")
 
 
-def test_stored_standings_follow_upserts_compaction_and_deletes(spark, awkward_dir):
-    store = store_holding(spark, awkward_dir, *RECORD_TABLES)
+def test_stored_standings_follow_upserts_compaction_and_deletes(spark, awkward_dir, filled):
     feeds = load(spark, awkward_dir, "match_reports", "registrations")
-    rounds.stage_standings(store)
-    rounds.upsert_standings(store, *feeds)
-    once = store.table("standings").collect()
-    rounds.upsert_standings(store, *feeds)
-    maintenance.compact(store)
-    assert_same_rows(store.table("standings").collect(), once)
-    assert all(len(folders) == 1 for folders in store.folders.values())
-
-    maintenance.delete_matches(store)
-    rounds.stage_standings(store)
-    assert_same_rows(store.table("standings").collect(), standings(store.table("players"), store.table("match_records")).collect())
+    rounds.stage_standings(filled)
+    rounds.upsert_standings(filled, *feeds)
+    rounds.upsert_standings(filled, *feeds)
+    maintenance.compact(filled)
+    assert all(len(folders) == 1 for folders in filled.folders.values())
+    expected = run_sql(sql_of("upsert_standings"), awkward_dir).select("* EXCLUDE (change)")
+    assert_same_rows(filled.table("standings").drop("byes").collect(), expected.fetchall())
+
+    maintenance.delete_matches(filled)
+    rounds.stage_standings(filled)
+    assert_same_rows(filled.table("standings").collect(), unplayed_standings(filled.table("players")).collect())

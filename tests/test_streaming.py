@@ -9,20 +9,19 @@ from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
 from tests.awkward import write_folder
-from tests.support import arrow_table, assert_same_rows, board_text, match_rows, read_rows, run_sql, tuples
-from wallchart.queries.catalog import sql_of
+from tests.support import arrow_table, assert_like_query, assert_same_rows, board_text, match_rows, read_rows, tuples
 from wallchart.queries.workspace import store_holding
 from wallchart.schemas import RECORD_TABLES
 from wallchart.sources.store import Store
 from wallchart.sources.tables import stream_table
-from wallchart.streaming import live, monitors
+from wallchart.streaming import live, monitors, runner
 
 
 class Feed:
     """A folder that files land in, and a job that is started afresh to catch up with it."""
 
-    def __init__(self, spark, folder, name, start):
-        self.spark, self.folder, self.name, self.start = spark, folder / "feed", name, start
+    def __init__(self, spark, folder, name, job, *arguments):
+        self.spark, self.folder, self.name, self.job, self.arguments = spark, folder / "feed", name, job, arguments
         self.folder.mkdir()
 
     def land(self, rows):
@@ -30,7 +29,8 @@ class Feed:
         return self
 
     def catch_up(self):
-        self.start(stream_table(self.spark, self.name, str(self.folder), files_per_batch=1)).awaitTermination()
+        stream = stream_table(self.spark, self.name, str(self.folder), files_per_batch=1)
+        self.job(stream, *self.arguments).awaitTermination()
 
     def deliver_badly(self, data_dir, monkeypatch):
         """Send a table shuffled, in three batches; the job dies just after it has committed the first."""
@@ -48,16 +48,6 @@ class Feed:
         self.land(rows[1::3]).land(rows[2::3] + rows[:20]).catch_up()
 
 
-@pytest.fixture
-def root(spark, awkward_dir):
-    return store_holding(spark, awkward_dir, *RECORD_TABLES).root
-
-
-def assert_refusals_are_quarantined_once(store, data_dir):
-    refused = run_sql(sql_of("refused_reports"), data_dir)
-    assert_same_rows(store.table("refused_reports").select(refused.columns).collect(), refused.fetchall())
-
-
 @pytest.mark.parametrize(
     ("monitor", "published", "query"),
     [
@@ -68,43 +58,54 @@ def assert_refusals_are_quarantined_once(store, data_dir):
         (monitors.repeat_byes, "bye_counts", "stream_repeat_byes"),
     ],
 )
-def test_monitors(spark, awkward_dir, root, tmp_path, monkeypatch, monitor, published, query):
+def test_monitors(spark, awkward_dir, filled, tmp_path, monkeypatch, monitor, published, query):
     output = str(tmp_path / "output")
-    feed = Feed(spark, tmp_path, "match_reports", lambda reports: monitors.watch_reports(reports, root, output, monitor))
+    feed = Feed(spark, tmp_path, "match_reports", monitors.watch_reports, filled.root, output, monitor)
     feed.deliver_badly(awkward_dir, monkeypatch)
     store = Store.open(spark, output)
     rows = store.table(published)
-    rows = monitors.repeat_takers(rows) if published == "bye_counts" else rows
-    assert_same_rows(rows.collect(), run_sql(sql_of(query), awkward_dir).fetchall())
-    assert_refusals_are_quarantined_once(store, awkward_dir)
+    assert_like_query(monitors.repeat_takers(rows) if published == "bye_counts" else rows, query, awkward_dir)
+    assert_like_query(store.table("refused_reports"), "refused_reports", awkward_dir)
+
+
+def test_live_standings_and_boards(spark, awkward_dir, filled, tmp_path, monkeypatch):
+    Feed(spark, tmp_path, "match_reports", live.live_pairings, filled.root).deliver_badly(awkward_dir, monkeypatch)
+    store = Store.open(spark, filled.root)
+    assert_like_query(store.table("standings"), "live_standings", awkward_dir)
+    assert_like_query(store.table("live_boards"), "live_pairings", awkward_dir)
+    assert_like_query(store.table("refused_reports"), "refused_reports", awkward_dir)
+
 
+def test_live_registrations_with_folders_gathered_on_the_way(spark, awkward_dir, filled, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "MAX_FOLDERS", 2)
+    Feed(spark, tmp_path, "registrations", live.live_registrations, filled.root).deliver_badly(awkward_dir, monkeypatch)
+    store = Store.open(spark, filled.root)
+    assert len(store.folders["players"]) == 2
+    assert_like_query(store.table("field_sizes"), "stream_registrations", awkward_dir)
+    new_ids = sorted(row.id for row in store.table("players").exceptAll(filled.table("players")).collect())
+    assert new_ids == list(range(filled.last_id("players") + 1, store.last_id("players") + 1))
 
-def test_live_standings_and_boards(spark, awkward_dir, root, tmp_path, monkeypatch):
-    Feed(spark, tmp_path, "match_reports", lambda reports: live.live_pairings(reports, root)).deliver_badly(awkward_dir, monkeypatch)
-    store = Store.open(spark, root)
-    assert_same_rows(store.table("standings").drop("byes").collect(), run_sql(sql_of("live_standings"), awkward_dir).fetchall())
-    assert_same_rows(store.table("live_boards").collect(), run_sql(sql_of("live_pairings"), awkward_dir).fetchall())
-    assert_refusals_are_quarantined_once(store, awkward_dir)
 
+def test_a_batch_is_applied_again_when_another_job_commits_first(spark, store, tmp_path):
+    def step(own, batch):
+        own.append("tournaments", batch)
+        if not store.version:
+            store.commit()
 
-def test_live_registrations(spark, awkward_dir, root, tmp_path, monkeypatch):
-    last_id = Store.open(spark, root).last_ids["players"]
-    Feed(spark, tmp_path, "registrations", lambda rows: live.live_registrations(rows, root)).deliver_badly(awkward_dir, monkeypatch)
-    store = Store.open(spark, root)
-    expected = run_sql(sql_of("stream_registrations"), awkward_dir).fetchall()
-    assert_same_rows(store.table("field_sizes").collect(), expected)
-    new_ids = sorted(row.id for row in store.table("players").collect() if row.id > last_id)
-    assert new_ids == list(range(last_id + 1, last_id + 1 + sum(row[1] for row in expected)))
+    Feed(spark, tmp_path, "tournaments", runner.follow, store.root, "copy", step).land([(1, "Open")]).catch_up()
+    assert tuples(Store.open(spark, store.root).table("tournaments")) == [(1, "Open")]
 
 
-def test_upload_receipts(spark, awkward_dir, root, tmp_path, monkeypatch):
+def test_upload_receipts(spark, awkward_dir, filled, tmp_path, monkeypatch):
     output = str(tmp_path / "output")
-    feed = Feed(spark, tmp_path, "report_lines", lambda lines: monitors.watch_uploads(lines, root, output))
+    feed = Feed(spark, tmp_path, "report_lines", monitors.watch_uploads, filled.root, output)
     feed.deliver_badly(awkward_dir, monkeypatch)
     store = Store.open(spark, output)
-    expected = brute_force.stream_report_files(*[read_rows(awkward_dir, t) for t in ("tournaments", "players", "report_lines")])
-    assert_same_rows(store.table("upload_receipts").collect(), expected)
-    assert store.table("refused_lines").where("line_text IS NOT NULL").count() == sum(row[3] + row[4] for row in expected)
+    receipts = store.table("upload_receipts").collect()
+    inputs = [read_rows(awkward_dir, name) for name in ("tournaments", "players", "report_lines")]
+    assert_same_rows(receipts, brute_force.stream_report_files(*inputs))
+    set_aside = sum(row.malformed_lines + row.refused_lines for row in receipts)
+    assert store.table("refused_lines").where("line_text IS NOT NULL").count() == set_aside
     accepted = store.table("judged_lines").where("status = 'accepted'").select("report_id").distinct()
     assert_same_rows(store.table("uploaded_reports").select("report_id").collect(), accepted.collect())
 
@@ -116,7 +117,7 @@ def test_boards_follow_a_guests_wins_and_are_withdrawn_when_byes_run_out(spark,
         "match_records": match_rows("4>bye 5>bye", tournament=2),
     }
     root = store_holding(spark, write_folder(tmp_path, tables), *RECORD_TABLES).root
-    feed = Feed(spark, tmp_path, "match_reports", lambda reports: live.live_pairings(reports, root))
+    feed = Feed(spark, tmp_path, "match_reports", live.live_pairings, root)
     feed.land([(1, 1, 2, 3, True), (2, 2, 4, 5, True)]).catch_up()
     assert board_text(Store.open(spark, root).table("live_boards")) == "1-2 4-5 3-bye"
     feed.land([(3, 2, 3, None)]).catch_up()
@@ -126,7 +127,7 @@ def test_boards_follow_a_guests_wins_and_are_withdrawn_when_byes_run_out(spark,
 def watching_two_players(spark, tmp_path, monitor):
     tables = {"tournaments": [(1, "Duel")], "players": [(1, "A", 1), (2, "B", 1)], "match_records": match_rows("2>bye")}
     root, output = store_holding(spark, write_folder(tmp_path, tables), *RECORD_TABLES).root, str(tmp_path / "output")
-    feed = Feed(spark, tmp_path, "match_reports", lambda reports: monitors.watch_reports(reports, root, output, monitor))
+    feed = Feed(spark, tmp_path, "match_reports", monitors.watch_reports, root, output, monitor)
     return feed, lambda name: Store.open(spark, output).table(name)
 
 

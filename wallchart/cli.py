@@ -28,7 +28,7 @@ COMMANDS: dict[str, Callable[..., None]] = {}
 
 
 def command(function: Callable[..., None]) -> Callable[..., None]:
-    """Make a function a subcommand: its parameters after the session are arguments, or options if they have defaults."""
+    """Make a function a subcommand. Parameters after the session are its arguments, or options if they default."""
     COMMANDS[function.__name__.replace("_", "-")] = function
     return function
 

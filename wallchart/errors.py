@@ -27,7 +27,11 @@ class PlayersInUseError(WallchartError):
 
 
 class StoreError(WallchartError):
-    """The store is missing, or is not in the state that the job started from."""
+    """The store is missing, or is not in a state that the job can start from."""
+
+
+class ConcurrentWriteError(StoreError):
+    """Another job committed first. Running this one again is safe."""
 
 
 class SnapshotError(WallchartError):

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 # What gets typed instead of a name, in lower case and without punctuation.
 PLACEHOLDERS = ("anonymous", "bye", "guest", "n a", "none", "null", "tba", "tbd", "unknown", "walk in")
+_ACCENT = "[\N{COMBINING GRAVE ACCENT}-\N{COMBINING LATIN SMALL LETTER X}]"
 
 
 def name_key(name: Column | str) -> Column:
@@ -14,7 +15,7 @@ def name_key(name: Column | str) -> Column:
 
 
 def _without_accents(names: pd.Series) -> pd.Series:
-    return names.str.normalize("NFKD").str.replace("[̀-ͯ]", "", regex=True).str.normalize("NFC")
+    return names.str.normalize("NFKD").str.replace(_ACCENT, "", regex=True).str.normalize("NFC")
 
 
 def person_key(name: str) -> Column:

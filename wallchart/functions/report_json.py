@@ -52,7 +52,7 @@ def is_blank(line: Column) -> Column:
 
 
 def parse_report(line: Column) -> Column:
-    """The five report members of a line as a struct; null unless the line is one JSON object that types them rightly."""
+    """A line's five report members as a struct; null unless it is one JSON object that types them rightly."""
     plain = line.rlike(_PLAIN_LINE)
     unusual = F.arrow_udf(_read_lines, _SCHEMA)(F.when(~plain, F.try_validate_utf8(line)))
     return F.when(plain, F.from_json(line, _SCHEMA)).otherwise(unusual)

@@ -22,13 +22,16 @@ def circular_triples(players: DataFrame, matches: DataFrame) -> DataFrame:
     """
     beat = materialize(victories(games(players, matches)).distinct())
     degrees = materialize(beat.selectExpr("stack(2, winner, loser) AS player_id").groupBy("player_id").count())
-    weighed = beat.join(degrees.toDF("winner", "winner_degree"), "winner").join(degrees.toDF("loser", "loser_degree"), "loser")
+    weighed = beat
+    for side in ("winner", "loser"):
+        weighed = weighed.join(degrees.toDF(side, f"{side}_degree"), side)
     loser_is_busier = F.expr("winner_degree < loser_degree OR (winner_degree = loser_degree AND winner < loser)")
     onward = weighed.where(loser_is_busier).selectExpr("winner AS a", "loser AS b")
     backward = weighed.where(~loser_is_busier).selectExpr("loser AS a", "winner AS c")
     circles = onward.join(backward, "a").join(beat.toDF("tournament", "b", "c"), ["b", "c"])
     turned = "CASE least(a, b, c) WHEN a THEN array(a, b, c) WHEN b THEN array(b, c, a) ELSE array(c, a, b) END AS ids"
-    return circles.selectExpr("tournament", turned).selectExpr("tournament", "ids[0] AS id1", "ids[1] AS id2", "ids[2] AS id3")
+    lowest_first = circles.selectExpr("tournament", turned)
+    return lowest_first.selectExpr("tournament", "ids[0] AS id1", "ids[1] AS id2", "ids[2] AS id3")
 
 
 def _finishing_order(beaten: list[list[int]]) -> list[int]:
@@ -75,7 +78,9 @@ def _lowest_in_reach(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             F.min("label").alias("label"), F.expr("min(label) < min(label) FILTER (WHERE NOT fresh)").alias("fresh")
         )
         state = materialize(best, replacing=state)
-    return state.groupBy("node").agg(F.max_by("label", "forward").alias("above"), F.min_by("label", "forward").alias("below"))
+    return state.groupBy("node").agg(
+        F.expr("min(label) FILTER (WHERE forward) AS above"), F.expr("min(label) FILTER (WHERE NOT forward) AS below")
+    )
 
 
 def _groups_with_joins(seed: int, entries: DataFrame, played: DataFrame) -> DataFrame:

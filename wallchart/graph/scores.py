@@ -20,8 +20,8 @@ def iterated_opponent_strength(players: DataFrame, matches: DataFrame, passes: i
     rates = records(players, matches).selectExpr(*ENTRY, "coalesce(try_divide(wins, total_matches), 0D) AS win_rate")
     rates = materialize(rates)
     # A player who has met nobody is their own opponent, which leaves them at their win rate.
-    links = rates.join(opponent_links(matches), ENTRY, "left").withColumn("opponent", F.coalesce("opponent", "player_id"))
-    links = materialize(links)
+    links = rates.join(opponent_links(matches), ENTRY, "left")
+    links = materialize(links.withColumn("opponent", F.coalesce("opponent", "player_id")))
     strengths = rates.withColumn("strength", F.col("win_rate"))
     # The passes form one plan, so that they all read the same shuffle of the links.
     for _ in range(passes):

@@ -52,11 +52,11 @@ class DropoutModel(NamedTuple):
 
 def opening_features(players: DataFrame, matches: DataFrame) -> DataFrame:
     """The players who have finished the opening, with their features, ``total_matches`` and their field's usual."""
-    numbered = over_groups(seats(matches), ENTRY, ["match_id"], round_no=position())
+    numbered = over_groups(seats(matches), ENTRY, ["match_id"], stored=True, round_no=position())
     counts = [F.expr(f"count_if(round_no <= {OPENING} AND {rule}) AS {name}") for name, rule in _OPENING_COUNTS.items()]
     openings = numbered.groupBy(*ENTRY).agg(F.count("*").alias("total_matches"), *counts)
     entries = materialize(entrants(players).select(*ENTRY).join(openings, ENTRY, "left").fillna(0))
-    fields = entries.groupBy("tournament").agg(*[F.expr(formula).alias(name) for name, formula in _FIELD_FEATURES.items()])
+    fields = entries.groupBy("tournament").agg(*[F.expr(f).alias(name) for name, f in _FIELD_FEATURES.items()])
     fields = fields.join(round_readiness(entries).select("tournament", "usual_matches"), "tournament")
     return lookup(entries.where(F.col("total_matches") >= OPENING), fields, ["tournament"])
 

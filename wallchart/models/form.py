@@ -14,7 +14,8 @@ PRIOR_GAMES = 6
 
 def entry_form(players: DataFrame, played: DataFrame) -> DataFrame:
     """Each entry's person ``key``, number of ``games`` and ``margin``: games won less games lost."""
-    totals = game_sides(played).groupBy("player_id").agg(F.count("*").alias("games"), F.expr("sum(2 * score - 1) AS margin"))
+    by_player = game_sides(played).groupBy("player_id")
+    totals = by_player.agg(F.count("*").alias("games"), F.expr("sum(2 * score - 1) AS margin"))
     keyed = entrants(players).select(*ENTRY, person_key("player_name").alias("key"))
     return materialize(keyed.join(totals, "player_id", "left").fillna(0, ["games", "margin"]))
 
@@ -24,5 +25,7 @@ def career_form(players: DataFrame, played: DataFrame) -> DataFrame:
     entries = entry_form(players, played)
     careers = entries.groupBy("key").agg(F.sum("games").alias("all_games"), F.sum("margin").alias("all_margin"))
     return lookup(entries, careers, ["key"], "left").selectExpr(
-        *entries.columns, "coalesce(all_games - games, 0) AS career_games", "coalesce(all_margin - margin, 0) AS career_margin"
+        *entries.columns,
+        "coalesce(all_games - games, 0) AS career_games",
+        "coalesce(all_margin - margin, 0) AS career_margin",
     )

@@ -8,6 +8,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wallchart.runtime.scratch import materialize
+
 # Keeps every probability strictly between 0 and 1.
 _MAX_LOG_ODDS = 20.0
 
@@ -30,9 +32,9 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], with_intercept: b
     Features are rounded to two decimals and equal examples merged into one weighted row, so the optimizer's passes
     do not reread the data. One blank example of either label keeps the fit defined when a label is missing.
     """
-    rounded = examples.select(F.col("label").cast("double"), *[F.round(F.col(f).cast("double"), 2).alias(f) for f in features])
-    blanks = examples.sparkSession.range(0, 2, 1, 1).select(F.col("id").cast("double"), *[F.lit(0.0) for _ in features])
-    weighted = rounded.union(blanks).groupBy("label", *features).count()
-    training = weighted.withColumn("features", array_to_vector(F.array(*features)))
-    model = LogisticRegression(weightCol="count", fitIntercept=with_intercept, regParam=1e-4, tol=1e-4).fit(training)
+    rounded = examples.selectExpr("double(label) AS label", *[f"round(double({f}), 2) AS {f}" for f in features])
+    blanks = examples.sparkSession.range(0, 2, 1, 1).selectExpr("double(id)", *["0D" for _ in features])
+    weighted = materialize(rounded.union(blanks).groupBy("label", *features).count())
+    regression = LogisticRegression(weightCol="count", fitIntercept=with_intercept, regParam=1e-4, tol=1e-4)
+    model = regression.fit(weighted.withColumn("features", array_to_vector(F.array(*features))))
     return Logistic(model.intercept, dict(zip(features, model.coefficients.toArray().tolist())))

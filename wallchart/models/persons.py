@@ -8,7 +8,7 @@
 Entries under a placeholder such as "Guest" are linked to nothing.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wallchart.models.form import PRIOR_GAMES, entry_form
@@ -25,35 +25,41 @@ _MAX_TYPO_ENTRIES = 2
 _DIFFERENT = 3.5
 
 
+def _record() -> list[Column]:
+    return [F.sum("games").alias("games"), F.sum("margin").alias("margin")]
+
+
 def _corrections(entries: DataFrame) -> DataFrame:
     """``key, corrected`` for the misspelt keys. Each deletion hash offers only its most used spelling."""
     spellings = materialize(
         entries.where(F.length("key") >= _MIN_TYPO_LENGTH)
         .groupBy("key")
-        .agg(F.count("*").alias("uses"), F.min("player_id").alias("id"), *[F.sum(c).alias(c) for c in ("games", "margin")])
+        .agg(F.count("*").alias("uses"), F.min("player_id").alias("id"), *_record())
     )
     variants = with_one_deleted(spellings).selectExpr("id", "uses", "rest", "struct(uses, id) AS claim")
     strongest = variants.groupBy("rest").agg(F.max("claim").alias("best"))
-    proposals = (
+    proposals = materialize(
         lookup(variants.where(F.col("uses") <= _MAX_TYPO_ENTRIES), strongest, ["rest"])
         .where("best > claim")
         .groupBy("id")
         .agg(F.max("best")["id"].alias("target"))
     )
-    proposals = materialize(proposals)
     # Following corrections of corrections would drift from one real name to another.
     direct = proposals.join(proposals.selectExpr("id AS target"), "target", "left_anti")
-    targets = spellings.selectExpr("id AS target", "key AS corrected", "games AS target_games", "margin AS target_margin")
-    gap = "abs(margin / (games + 1) - target_margin / (target_games + 1)) / sqrt(1 / (games + 1) + 1 / (target_games + 1))"
-    alike = spellings.join(direct, "id").join(targets, "target").where(F.expr(gap) < _DIFFERENT)
-    return alike.where(F.levenshtein("key", "corrected", 2) > 0).select("key", "corrected")
+    rated = spellings.selectExpr("id", "key", "margin / (games + 1) AS mean", "1 / (games + 1) AS variance")
+    return (
+        rated.join(direct, "id")
+        .join(rated.toDF("target", "corrected", "target_mean", "target_variance"), "target")
+        .where(F.expr("abs(mean - target_mean) / sqrt(variance + target_variance)") < _DIFFERENT)
+        .where(F.levenshtein("key", "corrected", 2) > 0)
+        .select("key", "corrected")
+    )
 
 
 def _bearers(entries: DataFrame) -> DataFrame:
     """``key, people`` for the keys that more than one person must bear."""
-    by_tournament = entries.where("games > 0 AND key IS NOT NULL").groupBy("key", "tournament").agg(
-        F.count("*").alias("entries"), F.sum("games").alias("games"), F.sum("margin").alias("margin")
-    )
+    active = entries.where("games > 0 AND key IS NOT NULL")
+    by_tournament = active.groupBy("key", "tournament").agg(F.count("*").alias("entries"), *_record())
     # For one person this is at most chi-squared, whose cube root is close to normal (Wilson and Hilferty, 1931).
     scatter = "sum(margin * margin / games) - pow(sum(margin), 2) / sum(games)"
     keys = by_tournament.groupBy("key").agg(
@@ -70,8 +76,8 @@ def _deal_by_strength(shared: DataFrame) -> DataFrame:
     banded = over_groups(rated, ["key"], order, place=position(), entries=group_size())
     banded = banded.withColumn("band", F.expr("ceil(people * (place - 0.5D) / entries)"))
     rivals = ["key", "tournament", "played"]
-    lined_up = over_groups(banded, rivals, order, rated, place=position(), entries=group_size())
-    spaced = over_groups(lined_up, rivals, order, rated, lift=running_max(F.expr("band - place")))
+    lined_up = over_groups(banded, rivals, order, sized_like=rated, place=position(), entries=group_size())
+    spaced = over_groups(lined_up, rivals, order, sized_like=rated, lift=running_max(F.expr("band - place")))
     return spaced.selectExpr("player_id", "if(played, place + least(lift, people - entries), band) AS bearer")
 
 
@@ -92,5 +98,9 @@ def link_persons(players: DataFrame, matches: DataFrame) -> DataFrame:
     linked_by = """CASE WHEN coalesce(size, 1) = 1 THEN 'none' WHEN bearer > 0 THEN 'strength'
                         WHEN misspelt THEN 'typo' ELSE 'name' END AS linked_by"""
     return lookup(members, persons, ["key", "bearer"], "left").selectExpr(
-        *ENTRY, "coalesce(first_id, player_id) AS person_id", "key AS person_name", "coalesce(size, 1) AS entries", linked_by
+        *ENTRY,
+        "coalesce(first_id, player_id) AS person_id",
+        "key AS person_name",
+        "coalesce(size, 1) AS entries",
+        linked_by,
     )

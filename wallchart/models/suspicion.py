@@ -5,9 +5,9 @@ the Chernoff bound on getting that far above expectation by luck, as a power of
 thousand. It ranks cases for an arbiter and proves nothing; among a million players, some will reach 5 by chance.
 """
 
-from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wallchart.models.form import PRIOR_GAMES, career_form
@@ -23,6 +23,26 @@ _PRIOR_MATCHES = 200
 _UPSET_CHANCE = 0.35
 
 
+class Signal(NamedTuple):
+    """SQL for which of a player's games count, what is looked for in them, and how likely that is."""
+
+    trial: str
+    event: str
+    chance: str
+
+
+PLAYER_SIGNALS = {
+    "draws": Signal("true", "score = 0.5", "rate"),
+    "upset_wins": Signal(f"score != 0.5 AND chance < {_UPSET_CHANCE}", "score = 1", "chance"),
+    "upset_losses": Signal(f"score != 0.5 AND 1 - chance < {_UPSET_CHANCE}", "score = 0", "1 - chance"),
+}
+PAIR_SIGNALS = {
+    "pair_draws": Signal("true", "score = 0.5", "rate"),
+    "pair_wins": Signal("score != 0.5", "score = 1", "chance"),
+    "pair_losses": Signal("score != 0.5", "score = 0", "1 - chance"),
+}
+
+
 def _field_rates(rows: DataFrame, events: str, trials: str) -> DataFrame:
     """``tournament, rate``: events per trial, pulled towards the overall rate where a field has played little."""
     fields = materialize(rows.groupBy("tournament").agg(F.expr(events).alias("events"), F.expr(trials).alias("trials")))
@@ -32,29 +52,35 @@ def _field_rates(rows: DataFrame, events: str, trials: str) -> DataFrame:
 
 
 def _judged_games(players: DataFrame, matches: DataFrame) -> DataFrame:
-    """Games with the field's draw ``rate`` and the first seat's ``chance``, taken from other tournaments only."""
+    """Games with the field's draw ``rate`` and the first seat's ``chance``, judged by the names' other entries."""
     played = materialize(games(players, matches))
     profiles = career_form(players, played).selectExpr(
         "player_id",
         f"career_margin / (career_games + {PRIOR_GAMES}) AS career",
         "if(key IS NULL, xxhash64(player_id), xxhash64(key)) AS person",
     )
-    both = played.join(profiles.toDF("player1", "career1", "person1"), "player1")
-    both = both.join(profiles.toDF("player2", "career2", "person2"), "player2").withColumn("edge", F.expr("career1 - career2"))
-    both = materialize(both.join(_field_rates(played, "count_if(score = 0.5)", "count(*)"), "tournament"))
-    odds = fit_logistic(both.where("score != 0.5").withColumn("label", F.col("score") == 1), ["edge"], with_intercept=False)
-    return both.withColumn("chance", odds.probability())
+    judged = materialize(
+        played.join(profiles.toDF("player1", "career1", "person1"), "player1")
+        .join(profiles.toDF("player2", "career2", "person2"), "player2")
+        .join(_field_rates(played, "count_if(score = 0.5)", "count(*)"), "tournament")
+        .withColumn("edge", F.expr("career1 - career2"))
+    )
+    decided = judged.where("score != 0.5").selectExpr("score = 1 AS label", "edge")
+    return judged.withColumn("chance", fit_logistic(decided, ["edge"], with_intercept=False).probability())
 
 
-def _signals(rows: DataFrame, subject: list[str], ids: list[Column], **signals: tuple[str, str, str]) -> DataFrame:
-    """Per subject and signal (which games qualify, what is counted, its chance): trials, observed and expected."""
+def _tally(subjects: GroupedData, ids: list[Column], signals: dict[str, Signal]) -> DataFrame:
+    """One row per subject and signal, with ``trials``, ``observed`` and ``expected``."""
     tallies = [
-        f"""named_struct('signal', '{name}', 'trials', count_if({qualifies}),
-                         'observed', count_if({qualifies} AND {event}), 'expected', sum(if({qualifies}, {chance}, 0)))"""
-        for name, (qualifies, event, chance) in signals.items()
+        F.struct(
+            F.lit(name).alias("signal"),
+            F.expr(f"count_if({signal.trial}) AS trials"),
+            F.expr(f"count_if({signal.trial} AND {signal.event}) AS observed"),
+            F.expr(f"sum(if({signal.trial}, {signal.chance}, 0)) AS expected"),
+        )
+        for name, signal in signals.items()
     ]
-    grouped = rows.groupBy(*subject).agg(*ids, F.expr(f"array({', '.join(tallies)})").alias("tallies"))
-    return grouped.selectExpr(*ENTRY, "other_id", "inline(tallies)")
+    return subjects.agg(*ids, F.array(*tallies).alias("tallies")).selectExpr(*ENTRY, "other_id", "inline(tallies)")
 
 
 def _tallies(players: DataFrame, matches: DataFrame) -> DataFrame:
@@ -66,28 +92,17 @@ def _tallies(players: DataFrame, matches: DataFrame) -> DataFrame:
                     player2, player1, person2, person1, 1 - score, 1 - chance)
            AS (player_id, other_id, person, other_person, score, chance)""",
     )
-    of_players = _signals(
-        sides,
-        ENTRY,
-        [F.lit(None).cast("long").alias("other_id")],
-        draws=("true", "score = 0.5", "rate"),
-        upset_wins=(f"score != 0.5 AND chance < {_UPSET_CHANCE}", "score = 1", "chance"),
-        upset_losses=(f"score != 0.5 AND 1 - chance < {_UPSET_CHANCE}", "score = 0", "1 - chance"),
-    )
+    of_players = _tally(sides.groupBy(*ENTRY), [F.expr("bigint(NULL) AS other_id")], PLAYER_SIGNALS)
     # A pair is followed by name through all tournaments and shown by the entries of its latest game.
-    of_pairs = _signals(
-        sides.where("person < other_person OR (person = other_person AND player_id < other_id)"),
-        ["person", "other_person"],
-        [F.max_by(column, "match_id").alias(column) for column in (*ENTRY, "other_id")],
-        pair_draws=("true", "score = 0.5", "rate"),
-        pair_wins=("score != 0.5", "score = 1", "chance"),
-        pair_losses=("score != 0.5", "score = 0", "1 - chance"),
-    )
+    one_side = sides.where("person < other_person OR (person = other_person AND player_id < other_id)")
+    latest = [F.max_by(column, "match_id").alias(column) for column in (*ENTRY, "other_id")]
+    of_pairs = _tally(one_side.groupBy("person", "other_person"), latest, PAIR_SIGNALS)
+
     totals = materialize(only_entrants(seat_totals(matches), players))
     # One bye is the luck of an odd field; more are forfeits.
     forfeits = totals.where("byes > 1").join(_field_rates(totals, "sum(byes)", "sum(total_matches)"), "tournament")
     forfeits = forfeits.selectExpr(*ENTRY, "NULL", "'forfeits'", "total_matches", "byes", "total_matches * rate")
-    return reduce(DataFrame.union, [of_players, of_pairs, forfeits])
+    return of_players.union(of_pairs).union(forfeits)
 
 
 def suspicious_results(players: DataFrame, matches: DataFrame, min_evidence: float = 2.0) -> DataFrame:
@@ -103,4 +118,4 @@ def suspicious_results(players: DataFrame, matches: DataFrame, min_evidence: flo
     cases = _tallies(players, matches).withColumn("evidence", F.when(above, F.round(evidence, 6)))
     order = [F.desc("evidence"), "signal", "player_id", "other_id"]
     placed, _ = number_rows(materialize(cases.where(F.col("evidence") >= min_evidence)), order, "place")
-    return placed.select("place", "signal", *ENTRY, "other_id", "trials", "observed", "expected", "evidence").orderBy("place")
+    return placed.select("place", *cases.columns).orderBy("place")

@@ -43,20 +43,25 @@ class WinnerModel(NamedTuple):
 
 def _examples(played: DataFrame, form: DataFrame) -> DataFrame:
     """One row per decided game, seen from the lower id because the first seat gives the winner away."""
-    sides = game_sides(played).selectExpr("match_id", "player_id", "2 * score - 1 AS result", "if(player_id < opponent, 1, -1) AS side")
-    so_far = over_groups(sides, ["player_id"], ["match_id"], games=position(), margin=running_sum("result"))
-    before = so_far.where("result != 0").withColumns({"games": F.expr("games - 1"), "margin": F.expr("margin - result")})
-    profiles = before.join(form.select("player_id", "career_games", "career_margin"), "player_id")
-    return profiles.groupBy("match_id").agg(
-        F.expr("sum(side * result) > 0 AS label"), *[F.expr(f"sum(side * {f}) AS {name}") for name, f in _FEATURES.items()]
+    sides = game_sides(played).selectExpr(
+        "match_id", "player_id", "2 * score - 1 AS result", "if(player_id < opponent, 1, -1) AS side"
+    )
+    differences = [F.expr(f"sum(side * {formula}) AS {name}") for name, formula in _FEATURES.items()]
+    return (
+        over_groups(sides, ["player_id"], ["match_id"], stored=True, games=position(), margin=running_sum("result"))
+        .where("result != 0")
+        .withColumns({"games": F.expr("games - 1"), "margin": F.expr("margin - result")})
+        .join(form.select("player_id", "career_games", "career_margin"), "player_id")
+        .groupBy("match_id")
+        .agg(F.expr("sum(side * result) > 0 AS label"), *differences)
     )
 
 
 def train_winner_model(players: DataFrame, matches: DataFrame, path: str) -> WinnerModel:
     """Learn from the stored games and save the model in the new folder ``path``."""
     played = materialize(games(players, matches))
-    form = career_form(players, played)
-    odds = fit_logistic(materialize(_examples(played, form)), list(_FEATURES), with_intercept=False)
+    form = materialize(career_form(players, played))
+    odds = fit_logistic(_examples(played, form), list(_FEATURES), with_intercept=False)
     form.selectExpr("player_id", *_PROFILE).write.parquet(f"{path}/profiles")
     files.create_text(players.sparkSession, f"{path}/model.json", json.dumps(odds._asdict()))
     return load_winner_model(players.sparkSession, path)
@@ -65,7 +70,8 @@ def train_winner_model(players: DataFrame, matches: DataFrame, path: str) -> Win
 def load_winner_model(spark: SparkSession, path: str) -> WinnerModel:
     """Read a saved model."""
     odds = Logistic(**json.loads(files.read_text(spark, f"{path}/model.json")))
-    return WinnerModel(odds, spark.read.schema("player_id long, form double, career double").parquet(f"{path}/profiles"))
+    profiles = spark.read.schema("player_id long, form double, career double").parquet(f"{path}/profiles")
+    return WinnerModel(odds, profiles)
 
 
 def log_loss(scored: DataFrame) -> float | None:

@@ -8,9 +8,12 @@ from wallchart.operators.standings import rank_order
 from wallchart.runtime.scratch import materialize
 from wallchart.runtime.skew import Measure, expand, group_size, over_groups, position, running_count, running_sum
 
+# An opponent's rounds are looked up this many at a time; most records fit on one page.
+_ROUNDS_PER_PAGE = 16
+
 
 def _in_playing_order(matches: DataFrame, **measures: Measure) -> DataFrame:
-    return over_groups(seats(matches).drop("winner"), ENTRY, ["match_id"], **measures)
+    return over_groups(seats(matches).drop("winner"), ENTRY, ["match_id"], stored=True, **measures)
 
 
 def win_streaks(players: DataFrame, matches: DataFrame) -> DataFrame:
@@ -57,17 +60,23 @@ def _omw_gains(rounds: DataFrame) -> DataFrame:
     An opponent brings their wins so far when first met, and one more with each later win. That only goes on while
     both have rounds left, so a house player's long record is not repeated for each of their many opponents.
     """
-    met = rounds.groupBy("player_id", "opponent").agg(F.min("round_no").alias("met_in"), F.max("played").alias("played"))
+    met = rounds.groupBy("player_id", "played", "opponent").agg(F.min("round_no").alias("met_in"))
     lengths = rounds.where("round_no = 1").selectExpr("player_id AS opponent", "played AS opponent_played")
-    spans = met.join(lengths, "opponent").selectExpr(
-        "player_id", "opponent", "met_in", "least(met_in, opponent_played) AS first", "least(played, opponent_played) AS last"
+    spans = (
+        met.join(lengths, "opponent")
+        .withColumns({"first": F.least("met_in", "opponent_played"), "last": F.least("played", "opponent_played")})
+        .withColumns({f"{end}_page": F.expr(f"{end} DIV {_ROUNDS_PER_PAGE}") for end in ("first", "last")})
+        .drop("played", "opponent_played")
+    )
+    opponent_rounds = rounds.selectExpr(
+        "player_id AS opponent", f"round_no DIV {_ROUNDS_PER_PAGE} AS page", "round_no AS step", "wins", "won"
     )
-    opponent_rounds = rounds.selectExpr("player_id AS opponent", "round_no AS step", "wins", "won")
     return (
-        expand(spans, "first", "last", "step")
-        .join(opponent_rounds, ["opponent", "step"])
+        expand(spans, "first_page", "last_page", "page")
+        .join(opponent_rounds, ["opponent", "page"])
+        .where("step = first OR (won AND step BETWEEN first AND last)")
         .groupBy("player_id", F.greatest("met_in", "step").alias("round_no"))
-        .agg(F.expr("sum(if(step = first, wins, bigint(won)))").alias("gain"))
+        .agg(F.expr("sum(if(step = first, wins, 1))").alias("gain"))
     )
 
 
@@ -76,6 +85,6 @@ def standings_history(players: DataFrame, matches: DataFrame) -> DataFrame:
     numbered = _in_playing_order(matches, round_no=position(), wins=running_count(F.col("won")), played=group_size())
     rounds = materialize(only_entrants(numbered, players).drop("match_id"))
     gains = rounds.select(*ENTRY, "round_no", "wins").join(_omw_gains(rounds), ["player_id", "round_no"], "left")
-    with_omw = over_groups(gains.fillna(0, "gain"), ENTRY, ["round_no"], rounds, omw=running_sum("gain"))
+    with_omw = over_groups(gains.fillna(0, "gain"), ENTRY, ["round_no"], sized_like=rounds, omw=running_sum("gain"))
     history = with_omw.select(*ENTRY, "round_no", "wins", "omw")
-    return over_groups(history, ["tournament", "round_no"], rank_order(), rounds, rank=position())
+    return over_groups(history, ["tournament", "round_no"], rank_order(), sized_like=rounds, rank=position())

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wallchart.operators.seats import ENTRY, entrants, seats
 from wallchart.operators.standings import seat_totals
 from wallchart.runtime.scratch import materialize
+from wallchart.runtime.skew import lookup
 
 _COUNTS = ["wins", "total_matches", "omw", "byes"]
 
@@ -30,10 +31,10 @@ def changed_standings(table: DataFrame, old_matches: DataFrame, new_matches: Dat
         .agg(*[F.expr(f"sum(if(played_in = tournament, {c}, 0)) AS {c}") for c in ("wins", "total_matches", "byes")])
     )
     seated = seats(old_matches).selectExpr("*", "true AS is_old").union(seats(new_matches).selectExpr("*", "false"))
-    links = seated.join(gains.selectExpr("player_id AS opponent", "wins", "old_wins"), "opponent")
+    links = lookup(seated, gains.selectExpr("player_id AS opponent", "wins", "old_wins"), ["opponent"])
     omw_gains = links.groupBy(*ENTRY, "opponent").agg(F.expr("min(wins + if(is_old, 0, old_wins))").alias("omw"))
 
-    totals = (
+    totals = materialize(
         gains.where("total_matches > 0")
         .unionByName(omw_gains.where("omw > 0"), allowMissingColumns=True)
         .groupBy(*ENTRY)

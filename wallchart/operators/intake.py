@@ -60,7 +60,9 @@ def screen_reports(reports: DataFrame, tournaments: DataFrame, players: DataFram
              WHEN player1 = player2 THEN 'self_play'
              WHEN tournament IS NULL OR NOT tournament_known THEN 'unknown_tournament'
              WHEN NOT (player1_known AND player2_known) THEN 'unknown_player' END AS reason"""
-    marked = mark_known(mark_known(_in_tournament(reports, tournaments), "player1", players), "player2", players)
+    # Picking out the named players first lets a small batch scan the players instead of shuffling them.
+    named = players.join(reports.selectExpr("stack(2, player1, player2) AS id").distinct(), "id", "left_semi")
+    marked = mark_known(mark_known(_in_tournament(reports, tournaments), "player1", named), "player2", named)
     return marked.selectExpr(*reports.columns, reason)
 
 

@@ -7,6 +7,7 @@ from wallchart.functions.names import name_key
 from wallchart.operators.standings import records
 from wallchart.runtime.scratch import materialize
 from wallchart.runtime.session import shuffle_partitions
+from wallchart.runtime.skew import lookup
 
 
 def namesakes(players: DataFrame, matches: DataFrame) -> DataFrame:
@@ -34,6 +35,17 @@ def with_one_deleted(spellings: DataFrame) -> DataFrame:
     return gaps.withColumn("rest", F.expr("xxhash64(concat(left(key, gap - 1), substring(key, gap + 1)))"))
 
 
+def _sharing_a_half(spellings: DataFrame) -> DataFrame:
+    """The keys that could have a near twin. One slip leaves the head or the tail of the shorter key untouched."""
+    halves = spellings.withColumn("shorter", F.expr("stack(2, length(key), length(key) - 1)")).selectExpr(
+        "id",
+        """stack(2, xxhash64(tournament, shorter, 'head', left(key, int(shorter DIV 2))),
+                    xxhash64(tournament, shorter, 'tail', right(key, int((shorter + 1) DIV 2)))) AS half""",
+    )
+    shared = lookup(halves, halves.groupBy("half").count().where("count > 1"), ["half"], "left_semi")
+    return spellings.join(shared, "id", "left_semi")
+
+
 def similar_names(players: DataFrame) -> DataFrame:
     """Pairs of names in one tournament that differ by one added, dropped or replaced character.
 
@@ -41,8 +53,9 @@ def similar_names(players: DataFrame) -> DataFrame:
     belong in the result, whatever the size of the field.
     """
     keyed = players.select("tournament", "id", name_key("name").alias("key")).where("key != ''")
-    spread = keyed.repartition(shuffle_partitions(players.sparkSession), "tournament", "key", F.expr("id % 64"))
-    spellings = materialize(spread.groupBy("tournament", "key").agg(F.min("id").alias("id")))
+    distinct = materialize(keyed.groupBy("tournament", "key").agg(F.min("id").alias("id")))
+    suspects = _sharing_a_half(distinct).select(*distinct.columns)
+    spellings = materialize(suspects.repartition(shuffle_partitions(players.sparkSession), "id"))
     variants = with_one_deleted(spellings).select("id", "gap", F.xxhash64("tournament", "rest").alias("rest"))
     probes = variants.where("gap > 0").selectExpr("id AS other_id", "rest", "explode(array(gap, 0)) AS gap")
     candidates = (

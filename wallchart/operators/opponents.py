@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wallchart.functions.outcomes import unordered_pair
 from wallchart.operators.seats import ENTRY, seats
-from wallchart.runtime.skew import ordered_lists
+from wallchart.runtime.skew import lookup, ordered_lists
 
 
 def played_opponents(entries: DataFrame, matches: DataFrame, narrow: bool = False) -> DataFrame:
@@ -16,7 +16,7 @@ def played_opponents(entries: DataFrame, matches: DataFrame, narrow: bool = Fals
     pairs first, which pays when they are few.
     """
     seated = seats(matches)
-    wanted = seated.join(entries.select(*ENTRY), ENTRY, "left_semi") if narrow else seated
+    wanted = lookup(seated, entries.select(*ENTRY), ENTRY, "left_semi") if narrow else seated
     met = wanted.select(*ENTRY, "opponent").distinct()
     lists = ordered_lists(met, ENTRY, "opponent", "opponent", "opponents", sized_like=seated)
     byes_last = F.expr("""

@@ -95,7 +95,14 @@ def double_reports(reports: DataFrame, gap: int = DOUBLE_REPORT_GAP) -> DataFram
         ["offset", "visiting", "report.report_id"],
         lowest=running_min(F.expr("if(visiting = 0, report, NULL)")),
     )
-    firsts = reached.where("lowest.report_id < report.report_id").groupBy("tournament", "report").agg(F.min("lowest").alias("first"))
-    return firsts.selectExpr(
-        "report.report_id", "tournament", "first.report_id AS first_report_id", "NOT first.winner <=> report.winner AS conflicting"
+    return (
+        reached.where("lowest.report_id < report.report_id")
+        .groupBy("tournament", "report")
+        .agg(F.min("lowest").alias("first"))
+        .selectExpr(
+            "report.report_id",
+            "tournament",
+            "first.report_id AS first_report_id",
+            "NOT first.winner <=> report.winner AS conflicting",
+        )
     )

@@ -88,7 +88,8 @@ def _earlier_opponents(playing: DataFrame, matches: DataFrame) -> DataFrame:
 
 def _blocks_met_entirely(queue: DataFrame, size: int) -> DataFrame:
     """The blocks in which a seat has met everyone, each with the block ``beyond`` the run of such that it is in."""
-    counts = queue.where("block < last_block").select(*_BLOCK, F.explode("met").alias("seat")).groupBy(*_BLOCK, "seat").count()
+    meetings = queue.where("block < last_block").select(*_BLOCK, F.explode("met").alias("seat"))
+    counts = meetings.groupBy(*_BLOCK, "seat").count()
     run = F.col("block") - F.row_number().over(Window.partitionBy(*_SEAT).orderBy("block"))
     beyond = F.max("block").over(Window.partitionBy(*_SEAT, "run")) + 1
     return counts.where(F.col("count") == size).withColumn("run", run).select(*_BLOCK, "seat", beyond.alias("beyond"))
@@ -126,7 +127,8 @@ def _settle(queue: DataFrame, left_over: DataFrame, size: int) -> DataFrame:
             left_over = materialize(left_over.join(stale, _BLOCK, "left_anti").unionByName(again))
             continue
         # The first player left over at the end of a settled field has met everyone who was left for them.
-        stuck = left_over.where("block = last_block").groupBy("tournament", "last_block").agg(F.min("seat").alias("seat"))
+        at_end = left_over.where("block = last_block")
+        stuck = at_end.groupBy("tournament", "last_block").agg(F.min("seat").alias("seat"))
         if stuck.isEmpty():
             return given
         forced = materialize(forced.unionByName(stuck.withColumns({"block": _home_block(size), "forced": F.lit(True)})))

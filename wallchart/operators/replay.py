@@ -135,7 +135,9 @@ def _made_by(replayed: DataFrame, call_name: str) -> DataFrame:
 def final_records(replayed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The tournaments, players and matches that each site holds after its last call, with ``site_id``."""
     ends = replayed.groupBy("site_id").agg(
-        F.max("era").alias("era"), F.max("season").alias("last_season"), F.max_by("deleted", "call_id").alias("last_deleted")
+        F.max("era").alias("era"),
+        F.max("season").alias("last_season"),
+        F.max_by("deleted", "call_id").alias("last_deleted"),
     )
     last_era = lookup(replayed, materialize(ends), _ERA)
     tournaments = _made_by(last_era, "start_tournament")
@@ -149,7 +151,7 @@ def final_records(replayed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]
 
 
 def _seen_by(rows: DataFrame, asks: DataFrame, same: list[str]) -> DataFrame:
-    """Add the ``first`` and ``last`` pairing call that sees each row: the later ones for which ``same`` is unchanged."""
+    """Add the ``first`` and ``last`` pairing call that sees each row: the later ones with ``same`` unchanged."""
     spans = lookup(rows, asks.groupBy(*same).agg(F.max("ask").alias("last")), same)
     return spans.withColumn("first", F.col("asks") + 1).where("first <= last")
 
@@ -162,10 +164,10 @@ def _fields_when_asked(players: DataFrame, matches: DataFrame, asks: DataFrame)
     news = seat_totals(matches.withColumnRenamed("first", "ask"), _ASK).select(*_ASK, "player_id", "wins", "byes")
     fields = present.join(asks.select(*_ASK, "call_id", "season"), _ASK).join(news, [*_ASK, "player_id"], "left")
     return over_groups(
-        fields.fillna(0, ["wins", "byes"]),
+        materialize(fields.fillna(0, ["wins", "byes"])),
         [*_SEASON, "player_id"],
         ["ask"],
-        sized_like=asks.withColumn("player_id", F.col("tournament")),
+        stored=True,
         wins=running_sum("wins"),
         byes=running_sum("byes"),
     )
@@ -178,7 +180,8 @@ def _omw_when_asked(fields: DataFrame, matches: DataFrame, home_wins: DataFrame)
         .groupBy(*_SEASON, *ENTRY, "opponent", "last")
         .agg(F.min("first").alias("first"))
         .join(home_wins, [*_SEASON, "opponent"], "left")
-        .selectExpr("site_id", "player_id", "opponent", "first", "last", "if(home != tournament, wins, 0) AS guest_wins")
+        .withColumn("guest_wins", F.expr("if(home != tournament, wins, 0)"))
+        .select("site_id", "player_id", "opponent", "first", "last", "guest_wins")
     )
     return (
         expand(met, "first", "last", "ask")

@@ -51,7 +51,8 @@ def scored_matches(matches: DataFrame) -> DataFrame:
 def between_entrants(matches: DataFrame, entries: DataFrame) -> DataFrame:
     """Keep the matches whose two players are both among the ``entries`` of the match's tournament."""
     for seat in ("player1", "player2"):
-        matches = matches.join(entries.selectExpr("tournament", f"player_id AS {seat}"), ["tournament", seat], "left_semi")
+        field = entries.selectExpr("tournament", f"player_id AS {seat}")
+        matches = matches.join(field, ["tournament", seat], "left_semi")
     return matches
 
 

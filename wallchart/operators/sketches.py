@@ -49,13 +49,15 @@ def active_players(reports: DataFrame) -> DataFrame:
 
 def busiest_players(matches: DataFrame, one_seat_in: int = 2000) -> DataFrame:
     """The players who fill at least one of every ``one_seat_in`` seats, found without shuffling the log."""
-    taken = matches.selectExpr(f"spark_partition_id() % {_MERGE_FAN_IN} AS part", "player1", "player2")
-    parts = (
-        taken.selectExpr("part", "stack(2, player1, player2) AS player_id")
+    return (
+        matches.withColumn("part", F.spark_partition_id() % _MERGE_FAN_IN)
+        .selectExpr("part", "stack(2, player1, player2) AS player_id")
         .where("player_id IS NOT NULL")
         .groupBy("part")
         .agg(F.expr(f"approx_top_k_accumulate(player_id, {_TRACKED_PLAYERS}) AS sketch"), F.count("*").alias("seats"))
+        # Combining no sketches is an error; a constant group never forms without one.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {_TRACKED_PLAYERS}) AS sketch"), F.sum("seats").alias("total_seats"))
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {_TRACKED_PLAYERS})) AS (player_id, seats)", "total_seats")
+        .where(F.col("seats") * one_seat_in >= F.col("total_seats"))
     )
-    merged = parts.selectExpr(f"approx_top_k_combine(sketch, {_TRACKED_PLAYERS}) AS sketch", "sum(seats) AS total_seats")
-    frequent = f"inline(approx_top_k_estimate(sketch, {_TRACKED_PLAYERS})) AS (player_id, seats)"
-    return merged.where("total_seats > 0").selectExpr(frequent, "total_seats").where(f"seats * {one_seat_in} >= total_seats")

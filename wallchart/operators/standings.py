@@ -52,8 +52,9 @@ def records(players: DataFrame, matches: DataFrame, scope: Sequence[str] = ()) -
 
 def wins_as_opponent(players: DataFrame, matches: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """``opponent, opponent_wins`` for the players with a win: what each adds to the tie-break of those they met."""
-    won = matches.where("winner IN (player1, player2)").groupBy(*scope, "tournament", F.col("winner").alias("player_id"))
-    return only_entrants(won.count(), players, scope).selectExpr(*scope, "player_id AS opponent", "count AS opponent_wins")
+    won = matches.where("winner IN (player1, player2)").withColumnRenamed("winner", "player_id")
+    counts = only_entrants(won.groupBy(*scope, *ENTRY).count(), players, scope)
+    return counts.selectExpr(*scope, "player_id AS opponent", "count AS opponent_wins")
 
 
 def _with_omw(entries: DataFrame, matches: DataFrame, wins: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -56,9 +56,13 @@ def podiums(table: DataFrame, places: int = 3) -> DataFrame:
     # Spark applies the cut in every partition before the shuffle, so a huge field sends only its best few.
     top = table.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= places + 1)
     following = top.withColumn("next", F.lead(F.struct("wins", "omw")).over(window)).where(F.col("rank") <= places)
-    ahead_by = "CASE WHEN wins != next.wins THEN 'wins' WHEN omw != next.omw THEN 'omw' WHEN omw = next.omw THEN 'id' END"
+    ahead_by = """
+        CASE WHEN next IS NULL THEN NULL
+             WHEN wins != next.wins THEN 'wins'
+             WHEN omw != next.omw THEN 'omw'
+             ELSE 'id' END AS ahead_by"""
     return following.selectExpr(
-        "tournament", "bigint(rank) AS rank", "player_id", "player_name", "wins", "omw", f"{ahead_by} AS ahead_by"
+        "tournament", "bigint(rank) AS rank", "player_id", "player_name", "wins", "omw", ahead_by
     )
 
 
@@ -69,7 +73,8 @@ def crosstable(table: DataFrame, matches: DataFrame) -> DataFrame:
     """
     ranks = materialize(rankings(table.select(*ENTRY, "wins", "omw")).select("tournament", "rank", "player_id", "wins"))
     seated = seats(matches)
-    against = seated.join(ranks.selectExpr("tournament", "player_id AS opponent", "rank"), ["tournament", "opponent"], "left")
+    opponent_ranks = ranks.selectExpr("tournament", "player_id AS opponent", "rank")
+    against = seated.join(opponent_ranks, ["tournament", "opponent"], "left")
     cell = """concat(CASE WHEN won THEN 'W' WHEN winner IS NULL THEN 'D' ELSE 'L' END,
                      CASE WHEN opponent IS NULL THEN '-' ELSE coalesce(string(rank), 'x') END) AS cell"""
     lines = ordered_lists(against.selectExpr(*ENTRY, "match_id", cell), ENTRY, "match_id", "cell", "results", seated)
@@ -106,8 +111,8 @@ def rank_movement(table: DataFrame, matches: DataFrame, new_matches: DataFrame)
         *ENTRY, "wins", "omw", "coalesce(new_wins, wins) AS new_wins", "coalesce(new_omw, omw) AS new_omw"
     )
     new_order = [F.desc("new_wins"), F.desc("new_omw"), "player_id"]
-    ranked = over_groups(both, ["tournament"], rank_order(), before, rank_before=position())
-    ranked = over_groups(ranked, ["tournament"], new_order, before, rank_after=position())
+    ranked = over_groups(both, ["tournament"], rank_order(), sized_like=before, rank_before=position())
+    ranked = over_groups(ranked, ["tournament"], new_order, sized_like=before, rank_after=position())
     return ranked.selectExpr(
         *ENTRY,
         "rank_before",

@@ -19,6 +19,12 @@ def current_tournament(tournaments: DataFrame) -> int:
     return newest
 
 
+def require_tournament(tournaments: DataFrame) -> None:
+    """Fail unless some tournament has been started."""
+    if tournaments.isEmpty():
+        raise NoTournamentError()
+
+
 def count_players(tournaments: DataFrame, players: DataFrame) -> DataFrame:
     """``tournament, name, total_players`` for every tournament, empty ones included."""
     sizes = players.groupBy("tournament").agg(F.count("*").alias("total_players"))

@@ -24,11 +24,11 @@ def restore_archive(store: Store, archive: Records, label: str) -> None:
     """Fill an empty store with the sound rows of an archive, under their own ids. A known ``label`` is skipped."""
     if label in store.notes.get("archives", []):
         return
-    if any(store.last_ids.values()):
+    if not store.is_unused():
         raise StoreError(f"The store at {store.root} is in use; merge the archive into it or restore elsewhere.")
     for name, rows in _sound_rows(store, archive, label).items():
-        store.replace(name, rows)
-    store.cover_ids()
+        stored = store.replace(name, rows)
+        store.save_last_id(name, stored.agg(F.max("id")).first()[0] or 0)
     store.commit()
 
 
@@ -47,7 +47,8 @@ def merge_archive(store: Store, archive: Records, label: str) -> None:
             for column in columns:
                 rows = rows.join(new_ids[parent].toDF(column, "new_id"), column, "left")
                 rows = rows.drop(column).withColumnRenamed("new_id", column)
-        numbered, store.last_ids[name] = number_rows(rows, ["archive_id"], "id", after=store.last_ids[name])
+        numbered, last_id = number_rows(rows, ["archive_id"], "id", after=store.last_id(name))
+        store.save_last_id(name, last_id)
         store.append(name, numbered.withColumns({"archive": F.lit(label), "table_name": F.lit(name)}), "archive_ids")
         new_ids[name] = numbered.select("archive_id", "id")
     store.commit()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wallchart.operators import intake
-from wallchart.operators.tournaments import current_tournament
+from wallchart.operators.tournaments import require_tournament
 from wallchart.operators.uploads import parse_lines
 from wallchart.runtime.scratch import materialize
 from wallchart.runtime.skew import number_rows
@@ -33,7 +33,9 @@ REPORTS = Feed("report_id", "applied_reports", "refused_reports")
 def unseen(store: Store, feed: Feed, rows: DataFrame) -> DataFrame:
     """One copy of each row that the store has not judged yet."""
     seen = store.table(feed.ledger).select(feed.key).union(store.table(feed.quarantine).select(feed.key))
-    return intake.once(rows, feed.key).join(seen, feed.key, "left_anti")
+    # Picking out the repeats first lets a small batch scan the ledger instead of shuffling it.
+    repeats = seen.join(rows.select(feed.key).distinct(), feed.key, "left_semi")
+    return intake.once(rows, feed.key).join(repeats, feed.key, "left_anti")
 
 
 def set_aside_refused(store: Store, feed: Feed, screened: DataFrame) -> DataFrame | None:
@@ -46,9 +48,9 @@ def set_aside_refused(store: Store, feed: Feed, screened: DataFrame) -> DataFram
 
 
 def _append_with_ids(store: Store, feed: Feed, table: str, rows: DataFrame) -> None:
-    numbered, last_id = number_rows(rows, [feed.key], "id", after=store.last_ids[table])
+    numbered, last_id = number_rows(rows, [feed.key], "id", after=store.last_id(table))
     store.append(table, numbered, ledger=feed.ledger)
-    store.last_ids[table] = last_id
+    store.save_last_id(table, last_id)
 
 
 def stage_registrations(store: Store, registrations: DataFrame) -> None:
@@ -60,7 +62,8 @@ def stage_registrations(store: Store, registrations: DataFrame) -> None:
 
 def stage_reports(store: Store, reports: DataFrame) -> None:
     """Do the work of :func:`report_matches`, leaving the commit to the caller."""
-    screened = intake.screen_reports(unseen(store, REPORTS, reports), store.table("tournaments"), store.table("players"))
+    fresh = unseen(store, REPORTS, reports)
+    screened = intake.screen_reports(fresh, store.table("tournaments"), store.table("players"))
     if (accepted := set_aside_refused(store, REPORTS, screened)) is not None:
         _append_with_ids(store, REPORTS, "match_records", intake.resolve_outcomes(accepted))
 
@@ -75,14 +78,14 @@ def start_tournaments(store: Store, requests: DataFrame) -> None:
 
 def register_players(store: Store, registrations: DataFrame) -> None:
     """Register sign-ups under consecutive ids in registration order. Fails if no tournament exists."""
-    current_tournament(store.table("tournaments"))
+    require_tournament(store.table("tournaments"))
     stage_registrations(store, registrations)
     store.commit()
 
 
 def report_matches(store: Store, reports: DataFrame) -> None:
     """Record reports as wins, draws and byes under consecutive ids in report order. Fails if no tournament exists."""
-    current_tournament(store.table("tournaments"))
+    require_tournament(store.table("tournaments"))
     stage_reports(store, reports)
     store.commit()
 

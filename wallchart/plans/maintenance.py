@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wallchart.errors import PlayersInUseError
 from wallchart.operators.standings import published, standings
-from wallchart.operators.tournaments import current_tournament
+from wallchart.operators.tournaments import require_tournament
 from wallchart.plans.ingest import register_players
 from wallchart.schemas import RECORD_TABLES, SCHEMAS
 from wallchart.sources.store import Store
@@ -30,8 +30,8 @@ def create_views(store: Store) -> None:
 
 def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``table_name, row_count`` for each of the tables."""
-    counts = [rows.select(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in tables.items()]
-    return reduce(DataFrame.union, counts)
+    counts = [rows.select(F.lit(name), F.count("*")) for name, rows in tables.items()]
+    return reduce(DataFrame.union, counts).toDF("table_name", "row_count")
 
 
 def reset_store(store: Store) -> None:
@@ -68,7 +68,7 @@ def start_season(store: Store, season: str, registrations: DataFrame) -> Store:
 
     The ``season`` label is saved with the clearing, so that running the job again does not clear the new players.
     """
-    current_tournament(store.table("tournaments"))
+    require_tournament(store.table("tournaments"))
     if season not in store.notes.get("seasons", []):
         delete_matches(store)
         store.notes["seasons"] = [*store.notes.get("seasons", []), season]

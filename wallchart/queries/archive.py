@@ -46,7 +46,8 @@ checked AS (
                 WHEN player1 = player2 THEN 'self_play' END AS fault
     FROM (SELECT DISTINCT * FROM archived)),
 events AS (SELECT id FROM checked WHERE table_name = 'archive_tournaments' AND fault IS NULL),
-people AS (SELECT id FROM checked WHERE table_name = 'archive_players' AND fault IS NULL AND tournament IN (FROM events)),
+people AS (
+    SELECT id FROM checked WHERE table_name = 'archive_players' AND fault IS NULL AND tournament IN (FROM events)),
 triaged AS (
     SELECT * EXCLUDE (fault),
            coalesce(fault, if((tournament IS NULL OR tournament IN (FROM events))

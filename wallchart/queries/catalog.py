@@ -1,32 +1,21 @@
 """Finding the ready-made queries by name."""
 
 import inspect
+import pkgutil
 from collections.abc import Callable
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wallchart.queries import (
-    archive,
-    audits,
-    estimates,
-    graph,
-    ingest,
-    maintenance,
-    models,
-    pairings,
-    replay,
-    standings,
-    streams,
-    summaries,
-)
+from wallchart import queries
 
-_MODULES = (standings, pairings, ingest, maintenance, archive, replay, audits, summaries, streams, graph, estimates, models)
+_MODULES = [import_module(f"{queries.__name__}.{module.name}") for module in pkgutil.iter_modules(queries.__path__)]
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
     for module in _MODULES
     for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    if inspect.isfunction(function) and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
 }
 
 

@@ -37,7 +37,8 @@ def refused_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read uploaded lines into typed reports, and say of each line whether it was readable."""
-    return ingest.load_report_lines(Store(spark, output_folder(spark, "uploads")), *load(spark, data_dir, "report_lines"))
+    output = Store(spark, output_folder(spark, "uploads"))
+    return ingest.load_report_lines(output, *load(spark, data_dir, "report_lines"))
 
 
 START_TOURNAMENTS_SQL = f"WITH {STARTED} FROM all_tournaments"

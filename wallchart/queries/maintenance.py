@@ -1,5 +1,6 @@
 """Resetting and clearing a store, each with a report of what it did."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,15 +16,16 @@ from wallchart.sources.tables import load
 
 
 def _before_and_after(before: dict[str, DataFrame], after: dict[str, DataFrame], store: Store) -> DataFrame:
-    last_ids = Store.open(store.spark, store.root).last_ids
-    next_id = F.coalesce(*[F.when(F.col("table_name") == name, last + 1) for name, last in last_ids.items()])
+    reopened = Store.open(store.spark, store.root)
+    next_id = F.coalesce(*[F.when(F.col("table_name") == name, reopened.last_id(name) + 1) for name in RECORD_TABLES])
     counts = maintenance.count_rows(before).toDF("table_name", "rows_before")
     counts = counts.join(maintenance.count_rows(after).toDF("table_name", "rows_after"), "table_name")
     return counts.withColumn("next_id", next_id.cast("long"))
 
 
 RESET_STORE_SQL = """
-SELECT 'tournaments' AS table_name, count(*) AS rows_before, 0::BIGINT AS rows_after, 1::BIGINT AS next_id FROM tournaments
+SELECT 'tournaments' AS table_name, count(*) AS rows_before, 0::BIGINT AS rows_after, 1::BIGINT AS next_id
+FROM tournaments
 UNION ALL SELECT 'players', count(*), 0, 1 FROM players
 UNION ALL SELECT 'match_records', count(*), 0, 1 FROM match_records
 UNION ALL SELECT 'standings', count(*), 0, NULL FROM players"""
@@ -64,22 +66,27 @@ UNION ALL SELECT 2, 'delete_matches', named, false, t, if(named > 0, p, 0), 0 FR
 UNION ALL SELECT 3, 'delete_players', 0, false, t, 0, 0 FROM sizes"""
 
 
+def _attempt(store: Store, step: int, action: Callable[[Store], None]) -> DataFrame:
+    referenced, refused = maintenance.referenced_players(store), False
+    try:
+        action(store)
+    except PlayersInUseError:
+        refused = True
+    tournaments, players, matches = Store.open(store.spark, store.root).records().values()
+    sizes = {"tournament_rows": tournaments, "player_rows": players, "match_rows": matches}
+    return referenced.select(
+        F.lit(step).cast("long").alias("step"),
+        F.lit(action.__name__).alias("action"),
+        F.count("*").alias("referenced_players"),
+        F.lit(refused).alias("refused"),
+    ).withColumns({name: rows.select(F.count("*")).scalar() for name, rows in sizes.items()})
+
+
 def delete_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try to remove the players, clear the matches that prevent it, and try again; returns a row for each step."""
     store = store_holding(spark, data_dir, *RECORD_TABLES)
-    steps = []
-    for action in (maintenance.delete_players, maintenance.delete_matches, maintenance.delete_players):
-        referenced, refused = maintenance.referenced_players(store), False
-        try:
-            action(store)
-        except PlayersInUseError:
-            refused = True
-        names = ["referenced_players", "tournament_rows", "player_rows", "match_rows"]
-        counts = maintenance.count_rows(dict(zip(names, [referenced, *Store.open(spark, store.root).records().values()])))
-        named, *sizes = [f"max(row_count) FILTER (WHERE table_name = '{name}') AS {name}" for name in names]
-        labels = [f"{len(steps) + 1}L AS step", f"'{action.__name__}' AS action"]
-        steps.append(counts.selectExpr(*labels, named, f"{refused} AS refused", *sizes))
-    return reduce(DataFrame.union, steps)
+    actions = (maintenance.delete_players, maintenance.delete_matches, maintenance.delete_players)
+    return reduce(DataFrame.union, [_attempt(store, step, action) for step, action in enumerate(actions, 1)])
 
 
 CLEAR_AND_REGISTER_SQL = f"WITH {signed_up()} FROM new_players"

@@ -73,10 +73,12 @@ def rematch_avoiding_pairings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EXPORT_PAIRING_SHEETS_SQL = f"""WITH {PAIRED}
-SELECT tournament, name AS tournament_name, board, id1, name1, id2, name2 FROM boards JOIN tournaments ON id = tournament"""
+SELECT tournament, name AS tournament_name, board, id1, name1, id2, name2
+FROM boards JOIN tournaments ON id = tournament"""
 
 
 def export_pairing_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the next round as CSV sheets and return what a venue reads from them."""
     boards = pairing.swiss_pairings(standings(*load_play(spark, data_dir)))
-    return read_sheets(spark, export_sheets(boards, *load(spark, data_dir, "tournaments"), output_folder(spark, "sheets")))
+    edition = export_sheets(boards, *load(spark, data_dir, "tournaments"), output_folder(spark, "sheets"))
+    return read_sheets(spark, edition)

@@ -15,8 +15,9 @@ CURRENT_TOURNAMENT_SQL = "SELECT max(id) AS id FROM tournaments"
 
 def current_tournament(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id of the newest tournament, which sign-ups and reports go to by default. Fails if there is none."""
-    newest = tournaments.current_tournament(*load(spark, data_dir, "tournaments"))
-    return spark.range(0, 1, 1, 1).select(F.lit(newest).cast("long").alias("id"))
+    (started,) = load(spark, data_dir, "tournaments")
+    tournaments.require_tournament(started)
+    return started.agg(F.max("id").alias("id"))
 
 
 COUNT_PLAYERS_SQL = """
@@ -29,7 +30,8 @@ def count_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return tournaments.count_players(*load(spark, data_dir, "tournaments", "players")).drop("name")
 
 
-PLAYER_SCORES_SQL = f"WITH {RANKED} SELECT tournament, player_id, wins, total_matches FROM scored WHERE total_matches > 0"
+PLAYER_SCORES_SQL = f"""WITH {RANKED}
+SELECT tournament, player_id, wins, total_matches FROM scored WHERE total_matches > 0"""
 
 
 def player_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +108,8 @@ def played_opponents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LOOKUP_OPPONENTS_SQL = f"""WITH {_OPPONENT_LISTS}
 SELECT tournament, player_id, if(tournament IS NULL OR player_id IS NULL, NULL, coalesce(list, '')) AS opponents
-FROM (SELECT DISTINCT tournament, player1 AS player_id FROM match_reports) LEFT JOIN lists USING (tournament, player_id)"""
+FROM (SELECT DISTINCT tournament, player1 AS player_id FROM match_reports)
+LEFT JOIN lists USING (tournament, player_id)"""
 
 
 def lookup_opponents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ def _feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _watch(spark: SparkSession, data_dir: str, monitor: monitors.Monitor, *more_tables: str) -> Store:
-    root, output = store_holding(spark, data_dir, "tournaments", "players", *more_tables).root, output_folder(spark, "monitor")
+    root = store_holding(spark, data_dir, "tournaments", "players", *more_tables).root
+    output = output_folder(spark, "monitor")
     monitors.watch_reports(_feed(spark, data_dir, "match_reports"), root, output, monitor).awaitTermination()
     return Store(spark, output)
 
@@ -75,8 +76,9 @@ def stream_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_HOURLY_RESULTS_SQL = f"""WITH {SCREENED}
 SELECT tournament, date_trunc('hour', timezone('UTC', coalesce(played_at, received_at))) AS hour_start,
-       count(*) FILTER (player2 IS NOT NULL AND winner IS NOT NULL) AS decided, count(*) FILTER (winner IS NULL) AS draws,
-       count(*) FILTER (player2 IS NULL) AS byes, count(*) FILTER (received_at > played_at + INTERVAL 1 HOUR) AS late_reports
+       count(*) FILTER (player2 IS NOT NULL AND winner IS NOT NULL) AS decided,
+       count(*) FILTER (winner IS NULL) AS draws, count(*) FILTER (player2 IS NULL) AS byes,
+       count(*) FILTER (received_at > played_at + INTERVAL 1 HOUR) AS late_reports
 FROM accepted GROUP BY ALL"""
 
 
@@ -114,9 +116,11 @@ def stream_double_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_REPEAT_BYES_SQL = f"""WITH {SCREENED},
-sent AS (SELECT tournament, player1, count(*) AS n, max(report_id) AS id FROM accepted WHERE player2 IS NULL GROUP BY ALL),
+sent AS (
+    SELECT tournament, player1, count(*) AS n, max(report_id) AS id FROM accepted WHERE player2 IS NULL GROUP BY ALL),
 kept AS (SELECT tournament, player1, count(*) AS n FROM match_records WHERE player2 IS NULL GROUP BY ALL)
-SELECT tournament, player1 AS player_id, coalesce(kept.n, 0) AS stored_byes, sent.n AS reported_byes, id AS last_report_id
+SELECT tournament, player1 AS player_id, coalesce(kept.n, 0) AS stored_byes, sent.n AS reported_byes,
+       id AS last_report_id
 FROM sent LEFT JOIN kept USING (tournament, player1) WHERE stored_byes + reported_byes > 1"""
 
 

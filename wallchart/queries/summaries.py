@@ -63,7 +63,8 @@ def crosstable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CAREER_LEADERBOARD_SQL = f"""WITH {RANKED}
 SELECT * EXCLUDE (first_id), row_number() OVER (ORDER BY first_places DESC, wins DESC, first_id) AS place
-FROM (SELECT {name_key('player_name')} AS name_key, count(*) AS entries, count(DISTINCT tournament) AS tournaments_entered,
+FROM (SELECT {name_key('player_name')} AS name_key, count(*) AS entries,
+             count(DISTINCT tournament) AS tournaments_entered,
              sum(r.wins)::BIGINT AS wins, sum(total_matches)::BIGINT AS total_matches,
              count(*) FILTER (rank = 1 AND r.wins > 0) AS first_places, min(player_id) AS first_id
       FROM ranked r WHERE name_key != '' GROUP BY 1)"""

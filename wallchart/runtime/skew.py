@@ -1,6 +1,6 @@
 """Windows, numbering and joins that stay balanced when one key holds much of a table.
 
-A plain window hands each group to one task. When a count shows a group too large for that, the rows are range
+A plain window hands each group to one task. When a count shows groups too large for that, their rows are range
 partitioned into *slices* instead. Each slice is windowed by itself, and the groups that cross a slice boundary,
 two per slice at most, are corrected with the subtotals of their other slices.
 """
@@ -21,6 +21,7 @@ SLICE = "_slice"
 
 # Below this size, slicing a group takes longer than sorting it in one task.
 _NEVER_HOT = 20_000
+_BUCKETS_PER_TASK = 32
 
 
 class Measure(NamedTuple):
@@ -71,24 +72,40 @@ def group_min(value: Column | str) -> Measure:
     return Measure(value, F.min, F.least, False)
 
 
-def has_hot_group(rows: DataFrame, group: Sequence[str]) -> bool:
-    """Tell whether some group exceeds an average task's share of the rows, or the configured limit."""
-    spark = rows.sparkSession
-    total, largest = rows.groupBy(*group).count().agg(F.sum("count"), F.max("count")).first()
-    fair_share = max(_NEVER_HOT, (total or 0) // shuffle_partitions(spark))
-    return (largest or 0) > min(fair_share, rows_per_task(spark))
+def _in_hot_group(rows: DataFrame, group: Sequence[str]) -> Column | None:
+    """A test that holds for every group with over half an average task's rows; None if there is no such group.
+
+    Rows are counted by hash bucket, which shuffles next to nothing, and no group is larger than its bucket.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    bucket = F.pmod(F.hash(*group), F.lit(_BUCKETS_PER_TASK * partitions))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    limit = max(sum(sizes.values()) // (2 * partitions), min(_NEVER_HOT, rows_per_task(rows.sparkSession)))
+    hot = [number for number, size in sizes.items() if size > limit]
+    return bucket.isin(hot) if hot else None
 
 
-def slice_groups(rows: DataFrame, group: Sequence[str], order: Order, sized_like: DataFrame | None = None) -> DataFrame:
-    """Prepare ``rows`` for :func:`measure`, adding a slice number if any group is hot.
+def slice_groups(
+    rows: DataFrame, group: Sequence[str], order: Order, *, sized_like: DataFrame | None = None, stored: bool = False
+) -> DataFrame:
+    """Prepare ``rows`` for :func:`measure`. If a group is hot, add a slice number, negative for the other groups.
 
-    ``sized_like`` is a table that is cheaper to count than ``rows`` and whose groups are at least as large.
+    ``sized_like`` is a table that is cheaper to count than ``rows`` and has the same groups, at least as large.
+    ``stored`` says that ``rows`` come straight from files, so that reading them again is cheaper than saving them.
     """
-    if not has_hot_group(rows if sized_like is None else sized_like, group):
+    hot = _in_hot_group(rows if sized_like is None else sized_like, group)
+    if hot is None:
         return rows
-    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *group, *order)
+    partitions = shuffle_partitions(rows.sparkSession)
+    rows = rows if stored else materialize(rows)
+    ranged = rows.where(hot).repartitionByRange(partitions, *group, *order).withColumn(SLICE, F.spark_partition_id())
+    whole = rows.where(~hot).withColumn(SLICE, F.pmod(F.hash(*group), F.lit(partitions)) - partitions)
     # Range boundaries differ from one evaluation to the next, so the slices are written down.
-    return materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
+    return materialize(ranged).union(whole)
+
+
+def _by_slice(rows: DataFrame) -> DataFrame:
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), SLICE)
 
 
 def measure(rows: DataFrame, group: Sequence[str], order: Order, **measures: Measure) -> DataFrame:
@@ -110,7 +127,7 @@ def measure(rows: DataFrame, group: Sequence[str], order: Order, **measures: Mea
         for name, m in measures.items()
     }
     return (
-        rows.repartitionById(shuffle_partitions(rows.sparkSession), SLICE)
+        _by_slice(rows)
         .withColumns(local)
         .join(F.broadcast(_carries(rows, group, measures)), [*group, SLICE], "left")
         .withColumns(corrected)
@@ -120,7 +137,8 @@ def measure(rows: DataFrame, group: Sequence[str], order: Order, **measures: Mea
 
 def _carries(rows: DataFrame, group: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
     """What other slices contribute to a slice's first and last group: at most two rows per shuffle partition."""
-    subtotals = rows.groupBy(*group, SLICE).agg(*[m.aggregate(m.value).alias(name) for name, m in measures.items()])
+    by_slice = rows.where(F.col(SLICE) >= 0).groupBy(*group, SLICE)
+    subtotals = by_slice.agg(*[m.aggregate(m.value).alias(name) for name, m in measures.items()])
     window = Window.partitionBy(*group).orderBy(SLICE)
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
     whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -133,10 +151,17 @@ def _carries(rows: DataFrame, group: Sequence[str], measures: dict[str, Measure]
 
 
 def over_groups(
-    rows: DataFrame, group: Sequence[str], order: Order, sized_like: DataFrame | None = None, **measures: Measure
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Order,
+    *,
+    sized_like: DataFrame | None = None,
+    stored: bool = False,
+    **measures: Measure,
 ) -> DataFrame:
     """Add window measures over groups of any size. Group keys must be non-null and ``order`` must break all ties."""
-    return measure(slice_groups(rows, group, order, sized_like), group, order, **measures).drop(SLICE)
+    sliced = slice_groups(rows, group, order, sized_like=sized_like, stored=stored)
+    return measure(sliced, group, order, **measures).drop(SLICE)
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0) -> tuple[DataFrame, int]:
@@ -185,8 +210,8 @@ def ordered_lists(
     def gather(key: str, value: str) -> Column:
         return F.sort_array(F.collect_list(F.struct(F.col(key).alias("key"), F.col(value).alias("value"))))["value"]
 
-    sliced = slice_groups(rows, group, [order], sized_like)
+    sliced = slice_groups(rows, group, [order], sized_like=sized_like)
     if SLICE not in sliced.columns:
         return rows.repartition(*group).groupBy(*group).agg(gather(order, item).alias(name))
-    pieces = sliced.groupBy(*group, SLICE).agg(gather(order, item).alias(name))
+    pieces = _by_slice(sliced).groupBy(*group, SLICE).agg(gather(order, item).alias(name))
     return pieces.groupBy(*group).agg(F.flatten(gather(SLICE, name)).alias(name))

@@ -5,7 +5,7 @@
 
 A job writes new folders and then one new manifest. Readers therefore see all of a job's changes (rows, quarantine,
 ledger and id counters) or none, and a job that stops early leaves only folders that no manifest lists.
-One job writes to a store at a time; any number may read.
+Of two jobs that start from the same version, only the first can commit.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wallchart.errors import StoreError
+from wallchart.errors import ConcurrentWriteError, StoreError
 from wallchart.runtime import files
 from wallchart.runtime.skew import lookup
 from wallchart.schemas import RECORD_TABLES, SCHEMAS
@@ -40,7 +40,7 @@ class Store:
         manifest = json.loads(files.read_text(spark, self._manifest_path(self.version))) if self.version else {}
         self.folders: dict[str, list[str]] = manifest.get("folders", {})
         self.revisions: dict[str, list[dict]] = manifest.get("revisions", {})
-        self.last_ids: dict[str, int] = manifest.get("last_ids", dict.fromkeys(RECORD_TABLES, 0))
+        self._last_ids: dict[str, int] = manifest.get("last_ids", {})
         self.notes: dict = manifest.get("notes", {})
 
     @classmethod
@@ -58,7 +58,6 @@ class Store:
         if store.version:
             raise StoreError(f"There is a store at {root} already.")
         store.folders = {name: [files.absolute(spark, path)] for name, path in paths.items()}
-        store.cover_ids()
         store.commit()
         return store
 
@@ -94,8 +93,8 @@ class Store:
             return base
 
         def stacked(part: str) -> DataFrame:
-            numbered = [self.read_folders(name, [r[part]]).withColumn("_in", F.lit(n)) for n, r in enumerate(revisions, 1)]
-            return reduce(DataFrame.union, numbered)
+            parts = [self.read_folders(name, [revision[part]]) for revision in revisions]
+            return reduce(DataFrame.union, [rows.withColumn("_in", F.lit(n)) for n, rows in enumerate(parts, 1)])
 
         key = revisions[0]["key"]
         latest = stacked("keys").groupBy(*key).agg(F.max("_in").alias("_latest"))
@@ -121,18 +120,24 @@ class Store:
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
+        if name in RECORD_TABLES and name in self.folders:
+            self.save_last_id(name, self.last_id(name))
         self.folders[name] = [self._write(name, _conform(rows, name))]
         self.revisions.pop(name, None)
         return self.table(name)
 
+    def gather(self, name: str) -> None:
+        """Rewrite as one folder all that was appended after a table's first."""
+        first, *later = self.folders[name]
+        self.folders[name] = [first, self._write(name, self.read_folders(name, later).hint("rebalance"))]
+
     def clear(self, name: str) -> None:
         """Leave the table empty but readable."""
         self.replace(name, read_table(self.spark, name))
 
     def forget_everything(self) -> None:
         """Drop every table and note and restart the ids. Earlier versions and their files stay as they are."""
-        self.folders, self.revisions, self.notes = {}, {}, {}
-        self.last_ids = dict.fromkeys(RECORD_TABLES, 0)
+        self.folders, self.revisions, self._last_ids, self.notes = {}, {}, {}, {}
 
     def merge(self, name: str, rows: DataFrame, key: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
         """Put ``rows`` in place of the stored rows with the same ``key``, writing only what changes.
@@ -148,19 +153,30 @@ class Store:
             self.replace(name, self.table(name))
         return self.read_folders(name, [folder])
 
-    def cover_ids(self) -> None:
-        """Move each id counter up to the largest stored id, after rows have come in under ids of their own."""
-        ids = [self.table(name).select(F.lit(name).alias("name"), "id") for name in RECORD_TABLES]
-        for name, largest in reduce(DataFrame.union, ids).groupBy("name").max("id").collect():
-            self.last_ids[name] = max(largest, self.last_ids[name] or largest)
+    def last_id(self, name: str) -> int:
+        """The last id that a record table has issued. Until one is saved, that is its largest id, or 0."""
+        if name not in self._last_ids:
+            largest = self.table(name).agg(F.max("id")).first()[0] if name in self.folders else None
+            if largest is None:
+                return 0
+            self._last_ids[name] = largest
+        return self._last_ids[name]
+
+    def save_last_id(self, name: str, last_id: int) -> None:
+        """Set a table's id counter, which outlives the table's rows."""
+        self._last_ids[name] = last_id
+
+    def is_unused(self) -> bool:
+        """Tell whether no record has been stored since the store was made or reset."""
+        return not any(map(self.last_id, RECORD_TABLES))
 
     def commit(self) -> None:
         """Make every change since the last commit visible at once."""
-        manifest = {"folders": self.folders, "revisions": self.revisions, "last_ids": self.last_ids, "notes": self.notes}
+        manifest = dict(folders=self.folders, revisions=self.revisions, last_ids=self._last_ids, notes=self.notes)
         try:
             files.create_text(self.spark, self._manifest_path(self.version + 1), json.dumps(manifest, indent=1))
         except FileExistsError:
-            raise StoreError(f"Another job has changed the store at {self.root}; run this one again.") from None
+            raise ConcurrentWriteError(f"Another job has changed {self.root}; run this one again.") from None
         self.version += 1
 
 

@@ -8,6 +8,7 @@ from wallchart.operators.pairing import swiss_pairings
 from wallchart.plans.ingest import stage_registrations, stage_reports
 from wallchart.plans.rounds import stage_standings
 from wallchart.runtime.scratch import materialize
+from wallchart.runtime.skew import lookup
 from wallchart.sources.store import Store
 from wallchart.streaming.runner import follow
 
@@ -33,7 +34,7 @@ def update_boards(store: Store, reports: DataFrame) -> None:
         touched = changed.select("tournament").union(new_matches.select("tournament"))
         due = due.join(touched.distinct(), "tournament", "left_semi")
     due = materialize(due)
-    boards = swiss_pairings(store.table("standings").join(due, "tournament", "left_semi"))
+    boards = swiss_pairings(lookup(store.table("standings"), due, ["tournament"], "left_semi"))
     store.merge("live_boards", boards, ["tournament"], keys=due)
     store.notes["live_boards"] = store.notes["standings"]
 

@@ -62,10 +62,12 @@ def repeat_byes(main: Store, output: Store, reports: DataFrame) -> None:
         return matches.where("player2 IS NULL").withColumnRenamed("player1", "player_id")
 
     new = byes(as_matches(reports)).groupBy(*ENTRY).agg(F.count("*").alias("new"), F.max("id").alias("last_new"))
-    stored = byes(main.table("match_records")).groupBy(*ENTRY).agg(F.count("*").alias("stored"))
-    counts = new.join(output.table("bye_counts"), ENTRY, "left").join(stored, ENTRY, "left").selectExpr(
+    stored = lookup(byes(main.table("match_records")), new, ENTRY, "left_semi").groupBy(*ENTRY).count()
+    earlier = output.table("bye_counts").join(new, ENTRY, "left_semi")
+    joined = new.join(earlier, ENTRY, "left").join(stored, ENTRY, "left")
+    counts = joined.selectExpr(
         *ENTRY,
-        "coalesce(stored, 0) AS stored_byes",
+        "coalesce(count, 0) AS stored_byes",
         "new + coalesce(reported_byes, 0) AS reported_byes",
         "greatest(last_new, last_report_id) AS last_report_id",
     )
@@ -82,7 +84,9 @@ MONITORS: dict[str, Monitor] = {
 }
 
 
-def watch_reports(reports: DataFrame, root: str, output: str, monitor: Monitor, every: str | None = None) -> StreamingQuery:
+def watch_reports(
+    reports: DataFrame, root: str, output: str, monitor: Monitor, every: str | None = None
+) -> StreamingQuery:
     """Screen a stream of reports against the store at ``root`` and show each accepted one to ``monitor`` once."""
 
     def step(store: Store, batch: DataFrame) -> None:
@@ -109,9 +113,11 @@ def watch_uploads(lines: DataFrame, root: str, output: str, every: str | None =
 
         first_line = F.min(F.struct(*SCHEMAS["uploaded_reports"].names)).alias("line")
         firsts = judged.where("status = 'accepted'").groupBy("report_id").agg(first_line)
-        store.append("uploaded_reports", firsts.join(store.table("uploaded_reports"), "report_id", "left_anti").select("line.*"))
+        logged = store.table("uploaded_reports").join(firsts, "report_id", "left_semi")
+        store.append("uploaded_reports", firsts.join(logged, "report_id", "left_anti").select("line.*"))
 
-        open_files = lookup(store.table(_LINES.ledger), judged.select("file_name").distinct(), ["file_name"], "left_semi")
-        store.merge("upload_receipts", receipts(open_files), ["file_name"])
+        touched = judged.select("file_name").distinct()
+        their_lines = lookup(store.table(_LINES.ledger), touched, ["file_name"], "left_semi")
+        store.merge("upload_receipts", receipts(their_lines), ["file_name"])
 
     return follow(lines, output, "uploads", step, every)

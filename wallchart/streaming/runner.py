@@ -5,28 +5,43 @@ therefore keep no state in executors. Each batch is checked against the ledger i
 entries and results are committed together: a batch that Spark runs again after a failure finds nothing left to do.
 """
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from wallchart.errors import ConcurrentWriteError
 from wallchart.runtime.scratch import scratch_scope
 from wallchart.sources.store import Store
 
+log = logging.getLogger(__name__)
+
+# Each batch appends a folder to a table; beyond this many, they are gathered into one.
+MAX_FOLDERS = 200
+
 Step = Callable[[Store, DataFrame], None]
 
 
+def _apply(step: Step, root: str, batch: DataFrame) -> None:
+    while True:
+        store = Store(batch.sparkSession, root)
+        with scratch_scope(batch.sparkSession):
+            step(store, batch)
+        for name, folders in list(store.folders.items()):
+            if len(folders) > MAX_FOLDERS:
+                store.gather(name)
+        try:
+            return store.commit()
+        except ConcurrentWriteError:
+            log.info("Another job changed %s first; applying the batch again", root)
+
+
 def follow(feed: DataFrame, root: str, job: str, step: Step, every: str | None = None) -> StreamingQuery:
     """Apply ``step`` to the store at ``root`` and each batch of ``feed``, committing after each.
 
     With ``every``, such as "1 minute", the query keeps running; without, it ends once it has caught up.
     """
-
-    def process(batch: DataFrame, _: int) -> None:
-        with scratch_scope(batch.sparkSession):
-            store = Store(batch.sparkSession, root)
-            step(store, batch)
-            store.commit()
-
-    writer = feed.writeStream.foreachBatch(process).option("checkpointLocation", f"{root}/checkpoints/{job}")
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    writer = feed.writeStream.foreachBatch(lambda batch, _: _apply(step, root, batch))
+    triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return triggered.option("checkpointLocation", f"{root}/checkpoints/{job}").start()
