@@ -5,9 +5,9 @@ import os
 import pytest
 
 from tests import awkward
-from tests.support import settings
+from tests.support import TINY_TASKS, settings
 from wallchart.queries.workspace import store_holding
-from wallchart.runtime.session import ROWS_PER_TASK, get_session
+from wallchart.runtime.session import get_session
 from wallchart.schemas import RECORD_TABLES
 from wallchart.sources.store import Store
 
@@ -48,8 +48,7 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture
 def tiny_tasks(spark):
-    """Make a few dozen rows too many for one task, so that small inputs take the paths meant for huge ones."""
-    with settings(spark, {ROWS_PER_TASK: 40}):
+    with settings(spark, TINY_TASKS):
         yield
 
 

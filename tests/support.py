@@ -12,8 +12,12 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from wallchart.queries.catalog import sql_of
+from wallchart.runtime.session import ROWS_PER_TASK
 from wallchart.schemas import SCHEMAS
 
+# Makes a few dozen rows too many for one task, so that small inputs take the paths meant for huge ones.
+TINY_TASKS = {ROWS_PER_TASK: 40}
+
 
 def arrow_table(name, rows):
     """Tuples as a table with the declared schema; columns missing at the end are null."""

@@ -42,6 +42,7 @@ def test_pairing_the_current_tournament_fails_when_byes_have_run_out(spark, tmp_
         pairings.current_pairings(spark, write_folder(tmp_path, tables))
 
 
+@pytest.mark.slow
 def test_rematches_are_avoided_across_blocks(spark, tmp_path):
     """All games are draws, so rank follows id and who has met whom can be laid out freely."""
     rng = random.Random(5)

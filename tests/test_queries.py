@@ -1,11 +1,12 @@
 """Every query with an exact result against an independent statement of it: its SQL, or a brute-force version."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests import brute_force
-from tests.support import assert_same_rows, read_rows, run_sql, tuples
+from tests.support import TINY_TASKS, assert_same_rows, read_rows, run_sql, tuples
 from wallchart.queries.catalog import QUERIES, sql_of
 
 PLAY = ("players", "match_records")
@@ -22,12 +23,44 @@ EXACT = {
 }
 SPARK_TYPES = {"BIGINT": "bigint", "VARCHAR": "string", "BOOLEAN": "boolean", "TIMESTAMP": "timestamp"}
 
+pytestmark = pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
+
+
+@pytest.fixture(scope="module")
+def running(request, spark):
+    """Start all selected queries, several at a time: on small data each leaves most cores idle."""
+
+    def run(name, folder, settings):
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        result = QUERIES[name](session, folder)
+        return result.dtypes, tuples(result)
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (name, data): pool.submit(run, name, request.getfixturevalue(data), TINY_TASKS if data == "awkward_dir" else {})
+        for name, data in ((case["name"], case["data"]) for case in cases)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(running, name, data):
+    return running[name, data].result()
+
+
+@pytest.fixture
+def folder(request, data):
+    return request.getfixturevalue(data)
+
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
-def test_query_agrees_with_its_sql(spark, data_dir, name):
-    result, expected = QUERIES[name](spark, data_dir), run_sql(sql_of(name), data_dir)
-    assert result.dtypes == [(column, SPARK_TYPES[str(kind)]) for column, kind in zip(expected.columns, expected.types)]
-    rows, expected_rows = tuples(result), expected.fetchall()
+def test_query_agrees_with_its_sql(result, folder, name):
+    (types, rows), expected = result, run_sql(sql_of(name), folder)
+    assert types == [(column, SPARK_TYPES[str(kind)]) for column, kind in zip(expected.columns, expected.types)]
+    expected_rows = expected.fetchall()
     assert expected_rows
     assert_same_rows(rows, expected_rows)
     if re.search(r"ORDER BY [\w, ]+$", sql_of(name)):
@@ -35,15 +68,15 @@ def test_query_agrees_with_its_sql(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_query_agrees_with_brute_force(spark, data_dir, name):
-    expected = list(getattr(brute_force, name)(*[read_rows(data_dir, table) for table in EXACT[name]]))
+def test_query_agrees_with_brute_force(result, folder, name):
+    expected = list(getattr(brute_force, name)(*[read_rows(folder, table) for table in EXACT[name]]))
     assert expected
-    assert_same_rows(QUERIES[name](spark, data_dir).collect(), expected)
+    assert_same_rows(result[1], expected)
 
 
 @pytest.mark.parametrize("name", ["elo_ratings", "iterated_opponent_strength", "win_graph_scores"])
-def test_figures_agree_with_brute_force(spark, data_dir, name):
-    expected = sorted(getattr(brute_force, name)(*[read_rows(data_dir, table) for table in PLAY]))
-    actual = sorted(tuples(QUERIES[name](spark, data_dir)))
+def test_figures_agree_with_brute_force(result, folder, name):
+    expected = sorted(getattr(brute_force, name)(*[read_rows(folder, table) for table in PLAY]))
+    actual = sorted(result[1])
     assert [row[:-1] for row in actual] == [row[:-1] for row in expected]
     assert [row[-1] for row in actual] == pytest.approx([row[-1] for row in expected], rel=1e-11)

@@ -112,8 +112,9 @@ def test_scratch_tables_live_in_the_shared_folder_until_freed(spark):
     assert str(folder(second).parent) in spark.sparkContext.getCheckpointDir()
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize("name", ["opponent_groups", "win_cycle_groups"])
-def test_one_long_circle_of_wins_takes_few_passes(spark, tmp_path, tiny_tasks, name):
+def test_one_long_circle_of_wins_with_a_tail(spark, tmp_path, tiny_tasks, name):
     size = 400
     players = [(player, "P", 1) for player in range(size + 60)]
     circle = [(n * 37 % size, 1, n, (n + 1) % size, n) for n in range(size)]
@@ -122,6 +123,7 @@ def test_one_long_circle_of_wins_takes_few_passes(spark, tmp_path, tiny_tasks, n
     assert_same_rows(QUERIES[name](spark, folder).collect(), getattr(brute_force, name)(*read_play(folder)))
 
 
+@pytest.mark.slow
 def test_a_long_chain_of_deletions_that_each_hang_on_the_last(spark, tmp_path, tiny_tasks):
     calls = [("start_tournament", "T"), ("register_player", "P"), ("delete_players",)]
     for deleted in range(1, 200):

@@ -24,7 +24,7 @@ def circular_triples(players: DataFrame, matches: DataFrame) -> DataFrame:
     degrees = materialize(beat.selectExpr("stack(2, winner, loser) AS player_id").groupBy("player_id").count())
     weighed = beat
     for side in ("winner", "loser"):
-        weighed = weighed.join(degrees.toDF(side, f"{side}_degree"), side)
+        weighed = lookup(weighed, degrees.toDF(side, f"{side}_degree"), [side])
     loser_is_busier = F.expr("winner_degree < loser_degree OR (winner_degree = loser_degree AND winner < loser)")
     onward = weighed.where(loser_is_busier).selectExpr("winner AS a", "loser AS b")
     backward = weighed.where(~loser_is_busier).selectExpr("loser AS a", "winner AS c")
@@ -72,7 +72,7 @@ def _lowest_in_reach(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         passed_on = arcs.join(news, ["forward", "node"]).selectExpr("forward", "target", "label", "true")
         # Whatever reaches a node's label reaches the node, which lets labels leap along long chains.
         followers = state.selectExpr("forward", "label AS node", "node AS target")
-        leapt = followers.join(news, ["forward", "node"]).selectExpr("forward", "target", "label", "true")
+        leapt = followers.join(state, ["forward", "node"]).selectExpr("forward", "target", "label", "true")
         offers = state.withColumn("fresh", F.lit(False)).union(passed_on).union(leapt)
         best = offers.groupBy("forward", "node").agg(
             F.min("label").alias("label"), F.expr("min(label) < min(label) FILTER (WHERE NOT fresh)").alias("fresh")

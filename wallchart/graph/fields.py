@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from wallchart.operators.seats import between_entrants
 from wallchart.runtime.scratch import materialize
 from wallchart.runtime.session import rows_per_task
+from wallchart.runtime.skew import lookup
 
 # Many batches to a task even out the luck of hashing.
 _BATCHES_PER_TASK = 20
@@ -71,19 +72,19 @@ def per_field(
     total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
     batch = F.pmod(F.xxhash64("tournament"), F.lit((total or 0) * _BATCHES_PER_TASK // limit + 1))
 
-    def solve(field_entries: pd.DataFrame, field_matches: pd.DataFrame) -> pd.DataFrame:
-        if field_entries.empty:
+    def solve(batch_entries: pd.DataFrame, batch_matches: pd.DataFrame) -> pd.DataFrame:
+        if batch_entries.empty:
             return pd.DataFrame()
-        return in_task(field_entries, index_games(field_entries, field_matches))
+        return in_task(batch_entries.drop(columns="batch"), index_games(batch_entries, batch_matches))
 
     def in_batches(*tables: DataFrame) -> DataFrame:
         left, right = (table.withColumn("batch", batch).groupBy("batch") for table in tables)
-        return left.cogroup(right).applyInPandas(lambda a, b: solve(a.drop(columns="batch"), b), schema)
+        return left.cogroup(right).applyInPandas(solve, schema)
 
     if (largest or 0) <= limit:
         return in_batches(entries, matches)
     large = materialize(sizes.where(F.col("count") > limit).select("tournament"))
-    small_fields = in_batches(*[table.join(large, "tournament", "left_anti") for table in (entries, matches)])
-    large_entries = materialize(entries.join(large, "tournament", "left_semi"))
-    large_games = materialize(between_entrants(matches.join(large, "tournament", "left_semi"), large_entries))
+    small_fields = in_batches(*[lookup(table, large, ["tournament"], "left_anti") for table in (entries, matches)])
+    large_entries = materialize(lookup(entries, large, ["tournament"], "left_semi"))
+    large_games = materialize(between_entrants(lookup(matches, large, ["tournament"], "left_semi"), large_entries))
     return small_fields.unionByName(with_joins(large_entries, large_games))

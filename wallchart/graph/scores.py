@@ -17,18 +17,16 @@ CREDIT_PASSES = 20
 
 def iterated_opponent_strength(players: DataFrame, matches: DataFrame, passes: int = 10) -> DataFrame:
     """``win_rate`` and a ``strength`` that each pass makes half win rate and half the opponents' mean strength."""
-    rates = records(players, matches).selectExpr(*ENTRY, "coalesce(try_divide(wins, total_matches), 0D) AS win_rate")
-    rates = materialize(rates)
-    # A player who has met nobody is their own opponent, which leaves them at their win rate.
-    links = rates.join(opponent_links(matches), ENTRY, "left")
-    links = materialize(links.withColumn("opponent", F.coalesce("opponent", "player_id")))
+    win_rate = "coalesce(try_divide(wins, total_matches), 0D) AS win_rate"
+    rates = materialize(records(players, matches).selectExpr(*ENTRY, win_rate))
+    links = materialize(rates.join(opponent_links(matches), ENTRY, "left").drop("tournament"))
     strengths = rates.withColumn("strength", F.col("win_rate"))
     # The passes form one plan, so that they all read the same shuffle of the links.
     for _ in range(passes):
         strengths = (
-            links.join(strengths.selectExpr("player_id AS opponent", "strength"), "opponent")
+            links.join(strengths.selectExpr("player_id AS opponent", "strength"), "opponent", "left")
             .groupBy("player_id", "win_rate")
-            .agg(F.expr("(win_rate + avg(strength)) / 2").alias("strength"))
+            .agg(F.expr("(win_rate + coalesce(avg(strength), win_rate)) / 2").alias("strength"))
         )
     return rates.join(strengths.drop("win_rate"), "player_id").select(*rates.columns, "strength")
 

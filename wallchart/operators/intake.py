@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wallchart.functions.outcomes import outcome
 from wallchart.operators.tournaments import newest_tournament
+from wallchart.runtime.skew import lookup
 
 
 def once(feed: DataFrame, key: str) -> DataFrame:
@@ -28,7 +29,7 @@ def refused(screened: DataFrame) -> DataFrame:
 def mark_known(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     """Add ``<column>_known``: whether the column is null or holds one of the unique ids of ``parents``."""
     flag = f"{column}_known"
-    joined = rows.join(parents.selectExpr(f"id AS {column}", f"true AS {flag}"), column, "left")
+    joined = lookup(rows, parents.selectExpr(f"id AS {column}", f"true AS {flag}"), [column], "left")
     return joined.withColumn(flag, F.expr(f"{column} IS NULL OR {flag} IS NOT NULL"))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wallchart.operators import pairing, rematches
-from wallchart.operators.standings import field_standings, standings
+from wallchart.operators.standings import field_standings, records, standings
 from wallchart.operators.tournaments import current_tournament
 from wallchart.plans.rounds import export_sheets, pair_next_round
 from wallchart.queries.shared_sql import PAIRED, RANKED, paired
@@ -30,6 +30,15 @@ def current_pairings(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairing.swiss_pairings(table, on_exhausted="raise").orderBy("board")
 
 
+SKIPPED_TOURNAMENTS_SQL = f"""WITH {PAIRED}
+SELECT DISTINCT tournament, field_size AS total_players FROM ranked ANTI JOIN boards USING (tournament)"""
+
+
+def skipped_tournaments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tournaments that get no next round until a player joins or leaves, because their byes have run out."""
+    return pairing.exhausted_fields(records(*load_play(spark, data_dir)))
+
+
 NEXT_BYE_SQL = f"""WITH {PAIRED}
 SELECT tournament, player_id, rank
 FROM (SELECT DISTINCT tournament FROM ranked WHERE field_size % 2 = 1)

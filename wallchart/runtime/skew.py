@@ -174,6 +174,7 @@ def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0) -> tup
     shifts = [0] * (slices[-1][0] + 1 if slices else 1)
     for (index, first_ticket, _), start in zip(slices, starts):
         shifts[index] = start - first_ticket
+    # Passed as one literal, since an array built element by element is slow for thousands of partitions.
     shift = F.from_json(F.lit(str(shifts)), "array<bigint>")[F.col(SLICE)]
     return ticketed.withColumn(name, F.col(name) + shift).drop(SLICE), starts[-1] - 1
 

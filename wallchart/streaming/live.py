@@ -47,15 +47,13 @@ def update_fields(store: Store, registrations: DataFrame) -> None:
     recount = any(rows is None for rows in added)
     tournaments, players, ledger = [store.table(name) for name in inputs] if recount else added
 
-    counts = (
-        tournaments.selectExpr("id AS tournament", "0L AS new_players", "0L AS total_players")
-        .union(players.selectExpr("tournament", "0", "1"))
-        .union(ledger.selectExpr("tournament", "1", "0"))
-    )
+    fields = tournaments.selectExpr("id AS tournament", "0L AS new_players", "0L AS total_players")
     if not recount:
-        counts = counts.union(store.table("field_sizes").drop("needs_bye"))
-    totals = counts.groupBy("tournament").agg(*[F.sum(name).alias(name) for name in ("new_players", "total_players")])
-    store.replace("field_sizes", totals.withColumn("needs_bye", F.col("total_players") % 2 == 1))
+        fields = fields.union(store.table("field_sizes").drop("needs_bye"))
+    for column, rows in (("new_players", ledger), ("total_players", players)):
+        counted = fields.join(rows.groupBy("tournament").count(), "tournament", "left")
+        fields = counted.withColumn(column, F.expr(f"{column} + coalesce(count, 0)")).drop("count")
+    store.replace("field_sizes", fields.withColumn("needs_bye", F.col("total_players") % 2 == 1))
     store.notes["field_sizes"] = {name: store.folders.get(name, []) for name in inputs}
 
 
