@@ -7,6 +7,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from wallchart.errors import WallchartError
@@ -103,10 +104,12 @@ def upsert_standings(spark: SparkSession, store: str, reports: str, registration
 
 
 @command
-def export_sheets(spark: SparkSession, store: str, destination: str) -> None:
-    """Write the published boards as CSV sheets and print their folder."""
+def export_sheets(spark: SparkSession, store: str, destination: str, table: str = "boards") -> None:
+    """Write published boards (or first_round_boards, or live_boards) as CSV sheets and print their folder."""
     source = Store.open(spark, store)
-    print(rounds.export_sheets(source.table("boards"), source.table("tournaments"), destination))
+    if table not in source.folders:
+        raise WallchartError(f"The store has not published {table} yet.")
+    print(rounds.export_sheets(source.table(table), source.table("tournaments"), destination))
 
 
 @command
@@ -231,7 +234,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("wallchart").setLevel(logging.INFO)
     try:
         COMMANDS[arguments.pop("command")](SparkSession.getActiveSession() or get_session(), **arguments)
-    except WallchartError as error:
+    except (WallchartError, AnalysisException) as error:
         print(f"wallchart: {error}", file=sys.stderr)
         return 1
     return 0

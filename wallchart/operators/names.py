@@ -32,7 +32,9 @@ def with_one_deleted(spellings: DataFrame) -> DataFrame:
     character) or with one gap at 0 (an added one).
     """
     gaps = spellings.withColumn("gap", F.expr("explode(sequence(0, length(key)))"))
-    return gaps.withColumn("rest", F.expr("xxhash64(concat(left(key, gap - 1), substring(key, gap + 1)))"))
+    variants = gaps.withColumn("rest", F.expr("xxhash64(concat(left(key, gap - 1), substring(key, gap + 1)))"))
+    # Spark's size estimate overlooks the explosion, and could choose to broadcast these rows.
+    return variants.hint("merge")
 
 
 def _sharing_a_half(spellings: DataFrame) -> DataFrame:

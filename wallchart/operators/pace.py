@@ -7,7 +7,6 @@ from wallchart.functions.outcomes import is_bye, unordered_pair, winner
 from wallchart.functions.times import HOUR, MINUTE, report_delay, report_time, whole_periods
 from wallchart.runtime.skew import lookup, over_groups, running_min
 
-HOUR_KEY = ["tournament", "hour_start"]
 SESSION_GAP = 30 * MINUTE
 DOUBLE_REPORT_GAP = 10 * MINUTE
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wallchart.functions.report_json import is_blank, parse_report
 from wallchart.operators.intake import screen_reports
+from wallchart.runtime.skew import lookup
 
 LINE_KINDS = ("blank", "malformed", "refused", "accepted")
 
@@ -25,10 +26,14 @@ def screen_lines(parsed: DataFrame, tournaments: DataFrame, players: DataFrame)
     return readable.withColumn("status", F.expr("if(reason IS NULL, 'accepted', 'refused')")).unionByName(unreadable)
 
 
-def receipts(judged: DataFrame) -> DataFrame:
-    """For each file, how many of its lines were of each kind and how many different reports it delivered."""
-    return judged.groupBy("file_name").agg(
+def receipts(judged: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Per file: its lines of each kind, and the different reports they deliver that its ``earlier`` lines had not."""
+    key = ["file_name", "report_id"]
+    delivered = judged.where("status = 'accepted'").select(*key).distinct()
+    repeats = lookup(earlier.where("status = 'accepted'"), delivered, key, "left_semi").select(*key).distinct()
+    reports = delivered.join(repeats, key, "left_anti").groupBy("file_name").agg(F.count("*").alias("accepted_reports"))
+    lines = judged.groupBy("file_name").agg(
         F.count("*").alias("total_lines"),
         *[F.count_if(F.col("status") == kind).alias(f"{kind}_lines") for kind in LINE_KINDS],
-        F.expr("count(DISTINCT if(status = 'accepted', report_id, NULL))").alias("accepted_reports"),
     )
+    return lines.join(reports, "file_name", "left").fillna(0, "accepted_reports")

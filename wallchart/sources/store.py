@@ -30,7 +30,11 @@ MAX_REVISIONS = 16
 
 
 class Store:
-    """One version of a store, plus whatever has been changed through this handle and not yet committed."""
+    """One version of a store, plus whatever has been changed through this handle and not yet committed.
+
+    ``folders`` lists each table's folders and ``revisions`` the merges on top of them. ``notes`` is for jobs to
+    remember small things with a commit, such as which folders a published table was computed from.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         """Open the newest version at ``root``; where nothing is stored, every table is empty."""
@@ -57,6 +61,8 @@ class Store:
         store = cls(spark, root)
         if store.version:
             raise StoreError(f"There is a store at {root} already.")
+        if missing := [path for path in paths.values() if not files.exists(spark, path)]:
+            raise StoreError(f"There is no table at {', '.join(missing)}.")
         store.folders = {name: [files.absolute(spark, path)] for name, path in paths.items()}
         store.commit()
         return store

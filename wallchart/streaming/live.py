@@ -10,7 +10,7 @@ from wallchart.plans.rounds import stage_standings
 from wallchart.runtime.scratch import materialize
 from wallchart.runtime.skew import lookup
 from wallchart.sources.store import Store
-from wallchart.streaming.runner import follow
+from wallchart.streaming.runner import Step, follow
 
 
 def update_standings(store: Store, reports: DataFrame) -> None:
@@ -57,17 +57,21 @@ def update_fields(store: Store, registrations: DataFrame) -> None:
     store.notes["field_sizes"] = {name: store.folders.get(name, []) for name in inputs}
 
 
+def _follow_into_existing(feed: DataFrame, root: str, job: str, step: Step, every: str | None) -> StreamingQuery:
+    """A mistyped location would be an empty store, which refuses every row for good; so fail before starting."""
+    return follow(feed, Store.open(feed.sparkSession, root).root, job, step, every)
+
+
 def live_standings(reports: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
     """Keep the match log and ``standings`` of the store at ``root`` current from a stream of reports."""
-    return follow(reports, Store.open(reports.sparkSession, root).root, "live_standings", update_standings, every)
+    return _follow_into_existing(reports, root, "live_standings", update_standings, every)
 
 
 def live_pairings(reports: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
     """As :func:`live_standings`, and keep ``live_boards`` ready for every tournament that has reported."""
-    return follow(reports, Store.open(reports.sparkSession, root).root, "live_pairings", update_boards, every)
+    return _follow_into_existing(reports, root, "live_pairings", update_boards, every)
 
 
 def live_registrations(registrations: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
     """Keep the players and ``field_sizes`` of the store at ``root`` current from a stream of sign-ups."""
-    root = Store.open(registrations.sparkSession, root).root
-    return follow(registrations, root, "live_registrations", update_fields, every)
+    return _follow_into_existing(registrations, root, "live_registrations", update_fields, every)

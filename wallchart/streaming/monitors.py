@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wallchart.operators import pace
-from wallchart.operators.intake import as_matches, screen_reports
+from wallchart.operators.intake import as_matches, refused, screen_reports
 from wallchart.operators.seats import ENTRY
 from wallchart.operators.uploads import parse_lines, receipts, screen_lines
 from wallchart.plans.ingest import Feed, set_aside_refused, unseen
@@ -28,6 +28,12 @@ _LINES = Feed("line_id", "judged_lines", "refused_lines")
 Monitor = Callable[[Store, Store, DataFrame], None]
 
 
+def _add_counts(output: Store, name: str, counts: DataFrame, key: list[str]) -> None:
+    published = output.table(name).join(counts, key, "left_semi")
+    sums = [F.sum(column).alias(column) for column in counts.columns if column not in key]
+    output.merge(name, counts.unionByName(published).groupBy(*key).agg(*sums), key)
+
+
 def match_log(_: Store, output: Store, reports: DataFrame) -> None:
     """Keep ``match_log``: every accepted report as a match whose id is the report id."""
     output.append("match_log", as_matches(reports))
@@ -35,10 +41,7 @@ def match_log(_: Store, output: Store, reports: DataFrame) -> None:
 
 def hourly_results(_: Store, output: Store, reports: DataFrame) -> None:
     """Keep ``hourly_results``; a late report raises the counts of the hour that it was played in."""
-    counts = pace.hourly_results(reports)
-    published = output.table("hourly_results").join(counts, pace.HOUR_KEY, "left_semi")
-    sums = [F.sum(name).alias(name) for name in counts.columns if name not in pace.HOUR_KEY]
-    output.merge("hourly_results", counts.unionByName(published).groupBy(*pace.HOUR_KEY).agg(*sums), pace.HOUR_KEY)
+    _add_counts(output, "hourly_results", pace.hourly_results(reports), ["tournament", "hour_start"])
 
 
 def round_sessions(_: Store, output: Store, reports: DataFrame) -> None:
@@ -98,26 +101,24 @@ def watch_reports(
     return follow(reports, output, monitor.__name__, step, every)
 
 
-def watch_uploads(lines: DataFrame, root: str, output: str, every: str | None = None) -> StreamingQuery:
-    """Take in a stream of uploaded lines, keeping ``uploaded_reports``, ``refused_lines`` and ``upload_receipts``.
+def _log_uploaded_reports(output: Store, judged: DataFrame) -> None:
+    """Of several accepted lines with one report id, the first to be read is logged."""
+    first_line = F.min(F.struct(*SCHEMAS["uploaded_reports"].names)).alias("line")
+    firsts = judged.where("status = 'accepted'").groupBy("report_id").agg(first_line)
+    logged = output.table("uploaded_reports").join(firsts, "report_id", "left_semi")
+    output.append("uploaded_reports", firsts.join(logged, "report_id", "left_anti").select("line.*"))
 
-    Of several accepted lines with one report id, the first to be read is logged.
-    """
+
+def watch_uploads(lines: DataFrame, root: str, output: str, every: str | None = None) -> StreamingQuery:
+    """Take in a stream of uploaded lines, keeping ``uploaded_reports``, ``refused_lines`` and ``upload_receipts``."""
 
     def step(store: Store, batch: DataFrame) -> None:
         main = Store.open(store.spark, root)
         parsed = materialize(parse_lines(unseen(store, _LINES, batch)))
         judged = materialize(screen_lines(parsed, main.table("tournaments"), main.table("players")))
+        _add_counts(store, "upload_receipts", receipts(judged, earlier=store.table(_LINES.ledger)), ["file_name"])
+        _log_uploaded_reports(store, judged)
         store.append(_LINES.ledger, judged)
-        store.append(_LINES.quarantine, judged.where("reason IS NOT NULL"))
-
-        first_line = F.min(F.struct(*SCHEMAS["uploaded_reports"].names)).alias("line")
-        firsts = judged.where("status = 'accepted'").groupBy("report_id").agg(first_line)
-        logged = store.table("uploaded_reports").join(firsts, "report_id", "left_semi")
-        store.append("uploaded_reports", firsts.join(logged, "report_id", "left_anti").select("line.*"))
-
-        touched = judged.select("file_name").distinct()
-        their_lines = lookup(store.table(_LINES.ledger), touched, ["file_name"], "left_semi")
-        store.merge("upload_receipts", receipts(their_lines), ["file_name"])
+        store.append(_LINES.quarantine, refused(judged))
 
     return follow(lines, output, "uploads", step, every)
