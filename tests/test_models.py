@@ -1,6 +1,7 @@
 """Fits against their optimality conditions, and forecasts against what was held out. Planted data is made up."""
 
 import math
+import os
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -59,12 +60,14 @@ def test_a_saved_winner_model_scores_new_pairs(spark, awkward_dir, tiny_tasks, t
     assert all(0 < chance < 1 for *_, chance in scored)
 
 
-def test_dropouts_are_foreseen_in_held_out_tournaments(spark, sample_dir):
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_dropouts_are_foreseen_in_held_out_tournaments(spark, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     expected = {}
-    for ranked in brute_force.ranked_fields(*read_play(sample_dir)).values():
+    for ranked in brute_force.ranked_fields(*read_play(folder)).values():
         _, usual = max((n, played) for played, n in Counter(row.played for row in ranked).items())
         expected |= {row.id: row.played <= usual - 2 for row in ranked if usual >= 5 and row.played >= 3}
-    result = models.predict_dropouts(spark, sample_dir)
+    result = models.predict_dropouts(spark, folder)
     rows = pd.DataFrame(tuples(result), columns=result.columns)
     assert dict(zip(rows.player_id, rows.left_early)) == expected
     left, stayed = rows.left_early.sum(), (~rows.left_early).sum()

@@ -3,8 +3,8 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,8 +35,7 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], with_intercept: b
     rounded = examples.selectExpr("double(label) AS label", *[f"round(double({f}), 2) AS {f}" for f in features])
     blanks = examples.sparkSession.range(0, 2, 1, 1).selectExpr("double(id)", *["0D" for _ in features])
     weighted = materialize(rounded.union(blanks).groupBy("label", *features).count())
-    regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="count", fitIntercept=with_intercept, regParam=1e-3, tol=1e-4
-    )
+    # A generalized linear model would take fewer passes, but its solver diverges on such heavily weighted rows.
+    regression = LogisticRegression(weightCol="count", fitIntercept=with_intercept, regParam=1e-4, tol=1e-4)
     model = regression.fit(weighted.withColumn("features", array_to_vector(F.array(*features))))
     return Logistic(model.intercept, dict(zip(features, model.coefficients.toArray().tolist())))
