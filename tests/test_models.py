@@ -97,13 +97,16 @@ def test_names_are_linked_through_spelling_and_split_between_namesakes(spark):
         (1, "Maréchal Ondo", 1), (2, "ONDO, Marechal", 2), (3, "marechal\xa0ondo 🎲", 3), (4, "Marechl Ondo", 4),
         (5, "Guest", 1), (6, "guest", 2), (7, "Li Wei", 3), (8, "Li Mei", 4),
         (9, "Sam Porter", 5), (10, "Sam Porter", 5), (11, "Sam Porter", 6), (12, "Sam Porter", 6),
+        (13, "Ida Twice", 5), (14, "Ida Twice", 5),
     ]
     games = [(n, *game) for n, game in enumerate([(5, 9, 10, 9)] * 4 + [(6, 12, 11, 12)] * 4)]
+    games += [(20, 5, 13, 10, 13), (21, 5, 14, 10, 14)]
     linked = link_persons(table(spark, "players", entries), table(spark, "match_records", games))
     assert [(row.person_id, row.linked_by) for row in linked.orderBy("player_id").collect()] == [
         (1, "name"), (1, "name"), (1, "name"), (1, "typo"),
         (5, "none"), (6, "none"), (7, "none"), (8, "none"),
         (9, "strength"), (10, "strength"), (10, "strength"), (9, "strength"),
+        (13, "name"), (13, "name"),
     ]
 
 

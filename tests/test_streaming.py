@@ -25,7 +25,9 @@ class Feed:
         self.folder.mkdir()
 
     def land(self, rows):
-        pq.write_table(arrow_table(self.name, rows), self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
+        draft = self.folder.parent / "landing"
+        pq.write_table(arrow_table(self.name, rows), draft)
+        draft.rename(self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
         return self
 
     def catch_up(self):
@@ -96,6 +98,19 @@ def test_a_batch_is_applied_again_when_another_job_commits_first(spark, store, t
     assert tuples(Store.open(spark, store.root).table("tournaments")) == [(1, "Open")]
 
 
+def test_a_stream_with_an_interval_keeps_running(spark, store, tmp_path):
+    feed = Feed(spark, tmp_path, "tournaments", None)
+    stream = stream_table(spark, "tournaments", str(feed.folder))
+    query = runner.follow(stream, store.root, "copy", lambda own, batch: own.append("tournaments", batch), "1 second")
+    try:
+        for count in (1, 2):
+            feed.land([(count, "Open")])
+            query.processAllAvailable()
+            assert Store.open(spark, store.root).table("tournaments").count() == count
+    finally:
+        query.stop()
+
+
 def test_upload_receipts(spark, awkward_dir, filled, tmp_path, monkeypatch):
     output = str(tmp_path / "output")
     feed = Feed(spark, tmp_path, "report_lines", monitors.watch_uploads, filled.root, output)

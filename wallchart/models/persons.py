@@ -2,8 +2,9 @@
 
 1. Names are reduced to a key that ignores case, accents, punctuation and "Last, First" order.
 2. A rare key joins a more common one that is a typing slip away, unless the two play very differently.
-3. A name is split among several people if it has played twice in one tournament, or if its results differ from one
-   tournament to the next by more than chance allows. Its entries are then dealt out by playing strength.
+3. A name is split among several people if its results differ from entry to entry by more than chance allows, or if it
+   *clashes*, playing twice over in one tournament. Its entries are then dealt out by playing strength. Where clashing
+   names on the whole play as evenly as others, a single clash is taken for a double sign-up instead.
 
 Entries under a placeholder such as "Guest" are linked to nothing.
 """
@@ -23,6 +24,8 @@ _MIN_TYPO_LENGTH = 8
 _MAX_TYPO_ENTRIES = 2
 # How many standard errors apart two records must be to belong to different people.
 _DIFFERENT = 3.5
+# Two people under one name scatter about half as much again as one person; this is midway.
+_NAMESAKE_SCATTER = 1.25
 
 
 def _record() -> list[Column]:
@@ -56,17 +59,29 @@ def _corrections(entries: DataFrame) -> DataFrame:
     )
 
 
+def _pooled_scatter(keys: DataFrame) -> float:
+    """The variance of one game's result around a name's average; 1, as for a coin toss, if there is no evidence."""
+    return keys.selectExpr("coalesce((sum(scatter) + 1) / (sum(df) + 1), 1)").first()[0]
+
+
 def _bearers(entries: DataFrame) -> DataFrame:
     """``key, people`` for the keys that more than one person must bear."""
     active = entries.where("games > 0 AND key IS NOT NULL")
-    by_tournament = active.groupBy("key", "tournament").agg(F.count("*").alias("entries"), *_record())
-    # For one person this is at most chi-squared, whose cube root is close to normal (Wilson and Hilferty, 1931).
-    scatter = "sum(margin * margin / games) - pow(sum(margin), 2) / sum(games)"
+    by_tournament = active.groupBy("key", "tournament").agg(
+        F.count("*").alias("entries"), F.expr("sum(margin * margin / games) AS squares"), *_record()
+    )
     keys = by_tournament.groupBy("key").agg(
-        F.max("entries").alias("at_once"), F.expr(scatter).alias("scatter"), F.expr("greatest(count(*) - 1, 1) AS df")
+        F.expr("greatest(max(entries), 2) AS people"),
+        F.expr("count_if(entries > 1) AS clashes"),
+        F.expr("sum(squares) - pow(sum(margin), 2) / sum(games) AS scatter"),
+        F.expr("sum(entries) - 1 AS df"),
     )
-    uneven = F.expr("(cbrt(scatter / df) - 1 + 2 / (9 * df)) / sqrt(2 / (9 * df))") > _DIFFERENT
-    return keys.select("key", F.greatest("at_once", uneven.cast("long") + 1).alias("people")).where("people > 1")
+    keys = materialize(keys.where("df > 0"))
+    usual, after_clash = (_pooled_scatter(keys.where(F.col("clashes") == clashes)) for clashes in (0, 1))
+    clashes_allowed = 0 if after_clash > _NAMESAKE_SCATTER * usual else 1
+    # One person's scatter is chi-squared, whose cube root is close to normal (Wilson and Hilferty, 1931).
+    unevenness = F.expr(f"(cbrt(scatter / df / {usual}) - 1 + 2 / (9 * df)) / sqrt(2 / (9 * df))")
+    return keys.where((F.col("clashes") > clashes_allowed) | (unevenness > _DIFFERENT)).select("key", "people")
 
 
 def _deal_by_strength(shared: DataFrame) -> DataFrame:
