@@ -6,8 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wallchart.llm.columns import text_of
+from wallchart.llm.duplicates.near_duplicates import near_duplicate_groups
 from wallchart.llm.language import identify_language, train_language_model
+from wallchart.llm.leaks.decontamination import find_leaks, split_items
 from wallchart.llm.pages.main_text import extract_main_text
+from wallchart.llm.perplexity.counting import train_kneser_ney
+from wallchart.llm.perplexity.scoring import score_texts
+from wallchart.llm.pii.detector import default_detector, find_personal_data
+from wallchart.llm.pii.spans import CERTAIN_KINDS
 from wallchart.llm.quality.rules import judge
 from wallchart.llm.quality.signals import with_signals
 from wallchart.llm.sharding import assign_shards, placement, regular_tree
@@ -17,6 +23,7 @@ from wallchart.sources.tables import table_path
 
 PIECE_MODEL, BYTE_VOCABULARY = "piece_bpe_32k.model", "byte_bpe_50k.json"
 CONTEXT_LENGTH = 512
+NGRAM_ORDER = 2
 SHARDS = 16
 
 
@@ -34,6 +41,56 @@ def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def _spelled(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document holds an item of the benchmark, with the items and how much of each was found."""
+    searched = find_leaks(read(spark, sf_dir, "documents"), split_items(read(spark, sf_dir, "benchmark")))
+    return searched.select("doc_id", "contaminated", F.size("leaks").cast("long").alias("n_leaks"), "leaks")
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's certain spans, counted by kind and as a digest, and all its spans as ``kind:start:end``."""
+    found = find_personal_data(read(spark, sf_dir, "documents"), default_detector())
+    certain = F.filter("spans", lambda span: span.certain)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count, CERTAIN_KINDS),
+        F.sha2(_spelled(certain), 256).alias("base_sha256"),
+        _spelled(F.col("spans")).alias("spans"),
+    )
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, named by its smallest id, and whether it is the one kept."""
+    return near_duplicate_groups(read(spark, sf_dir, "documents"))
+
+
+def document_perplexities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability under a Kneser-Ney model and, as ``base_score``, under a unigram model.
+
+    A seventh is ``held_out`` from training, to tell how well the model does on text that it has not seen.
+    """
+    docs = read(spark, sf_dir, "documents").select("doc_id", "text", _in_fold(2, 7).alias("held_out"))
+    model = train_kneser_ney(docs.where("NOT held_out"), NGRAM_ORDER)
+    return score_texts(docs, model).select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's predicted language. A quarter is ``held_out`` from training, to measure accuracy on."""
     docs = read(spark, sf_dir, "documents").withColumn("held_out", _in_fold(2, 4))
