@@ -21,6 +21,8 @@ from wallchart.llm.ragged import Ragged, offsets_of
 UNDETERMINED = "und"
 
 _SUBWORD_LENGTHS = 4
+# Errors are rare, so it takes this many stretches of text to see enough of them to calibrate on.
+_CALIBRATION_CROPS = 4000
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 _SPACE = ord(" ")
 
@@ -57,7 +59,7 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 def _crops(texts: list[str], rng: np.random.Generator) -> list[str]:
     """A random stretch of each text, from a few characters to all, so that short texts are learnt and calibrated."""
-    lengths = [max(round(len(text) ** rng.uniform(0.25, 1)), 1) for text in texts]
+    lengths = [max(round(len(text) ** rng.uniform(0.2, 1)), 1) for text in texts]
     starts = [rng.integers(len(text) - length + 1) for text, length in zip(texts, lengths)]
     return [text[start : start + length] for text, start, length in zip(texts, starts, lengths)]
 
@@ -82,6 +84,7 @@ class LanguageModel:
         fitting, calibration = by_language[~kept_back], by_language[kept_back]
         self._descend([texts[row] for row in fitting], labels[fitting], training, rng)
         if len(calibration):
+            calibration = np.resize(calibration, max(len(calibration), _CALIBRATION_CROPS))
             self._calibrate(_crops([texts[row] for row in calibration], rng), labels[calibration], training)
 
     def _subwords(self, texts: list[str]) -> list[Ragged]:
@@ -152,7 +155,11 @@ class LanguageModel:
         precisions = np.cumsum((chances.argmax(axis=1) == labels)[surest_first]) / np.arange(1, len(labels) + 1)
         accepted = np.flatnonzero(precisions >= training.precision).max(initial=0)
         self.least_score = chances[surest_first[accepted]].max() if accepted < len(labels) - 1 else 0.0
-        self.least_familiarity = np.quantile(familiarity, training.unfamiliar_share)
+        # However familiar the sample was, each of its texts might have had one unknown word more.
+        cautious = familiarity * lengths[:, 0] / (lengths[:, 0] + _SUBWORD_LENGTHS)
+        self.least_familiarity = np.quantile(
+            cautious, training.unfamiliar_share, weights=lengths[:, 0], method="inverted_cdf"
+        )
 
     def predict(self, batch: pa.Array) -> list[np.ndarray]:
         """The language, its calibrated probability, and whether the answer is rejected, for each text."""
