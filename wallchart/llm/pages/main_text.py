@@ -2,12 +2,15 @@
 
 Every node gets a density: its characters per tag, lowered by the share of links in it. The node whose children's
 densities have the largest sum is the heart of the article. The lowest density on the path from there to the body is
-the page's threshold, and other subtrees that reach it give their own largest-sum node too, so that an article in
-several parts stays whole. What a page itself declares as furniture counts as link text and is never returned.
+the page's threshold. Other subtrees that reach it give their own largest-sum node too if that is built alike, so that
+an article in several parts stays whole.
+
+What a page itself declares as furniture counts as link text and is never returned.
 """
 
 import math
 from dataclasses import dataclass
+from statistics import mode
 
 from pyspark.sql import DataFrame
 
@@ -95,6 +98,14 @@ def _path_to_body(node: Node | None) -> list[Node]:
     return path
 
 
+def _continues(part: Node, heart: Node) -> bool:
+    """Whether a dense node is more of the article and no lone notice: a paragraph beside it, or a run of its like."""
+    if part.tag in PARAGRAPHS or part.tag in ("", "blockquote", "ul", "ol"):
+        return part.parent is heart.parent and part.parent.tag != "body"
+    usual = mode(child.tag for child in reversed(heart.children))
+    return part.tag == heart.tag and sum(child.tag == usual for child in part.children) > 1
+
+
 def _content_roots(nodes: list[Node], figures: dict[Node, Density]) -> set[Node]:
     body = nodes[0]
     path = _path_to_body(figures[body].densest)
@@ -111,8 +122,8 @@ def _content_roots(nodes: list[Node], figures: dict[Node, Density]) -> set[Node]
         if node.parent in reached and figures[node].density >= threshold:
             if node in on_path:
                 reached.add(node)
-            else:
-                roots.add(figures[node].densest or node)
+            elif _continues(part := figures[node].densest or node, path[0]):
+                roots.add(part)
     # A headline is too short to be dense, so it is taken for where it stands: just before the chosen subtree.
     for node in path[:-1][:2]:
         siblings = node.parent.children
