@@ -37,6 +37,13 @@ def _surface(piece: Piece, model: ModelFile) -> bytes:
     return b""
 
 
+def _as_text(content: bytes) -> str:
+    try:
+        return content.decode()
+    except UnicodeDecodeError:
+        return content.decode(errors="surrogateescape").translate(_STRAY_BYTES)
+
+
 def _merger(pieces: list[Piece]) -> Merger:
     """Two neighbours merge if together they spell a piece; the piece with the highest score goes first."""
     ids = {piece.text: number for number, piece in enumerate(pieces) if piece.kind == Kind.NORMAL}
@@ -105,14 +112,12 @@ class PieceCodec:
     def decode(self, ids: Ragged) -> list[str]:
         """The text that each row of ids spells. An id outside the vocabulary raises ``IndexError``."""
         spelled = Ragged.of_bytes(self._surface_array.take(ids.values))
-        by_text = Ragged(spelled.values, spelled.offsets[ids.offsets])
+        # A control piece spells nothing, but the bytes on either side of it cannot form one character.
+        controls = Ragged(spelled.offsets[:-1], ids.offsets).where(spelled.lengths == 0)
         texts = []
-        for row in range(ids.n_rows):
-            content = by_text.row(row)[self._added_spaces(ids.row(row)) :].tobytes()
-            try:
-                texts.append(content.decode())
-            except UnicodeDecodeError:
-                texts.append(content.decode(errors="surrogateescape").translate(_STRAY_BYTES))
+        for row, (start, stop) in enumerate(pairwise(spelled.offsets[ids.offsets].tolist())):
+            cuts = np.maximum([start, *controls.row(row), stop], start + self._added_spaces(ids.row(row)))
+            texts.append("".join(_as_text(spelled.values[a:b].tobytes()) for a, b in pairwise(cuts)))
         return texts
 
     def _added_spaces(self, ids: np.ndarray) -> int:
