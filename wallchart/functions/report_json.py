@@ -5,6 +5,7 @@ report from a damaged one. Lines of the plain, expected shape are still read by
 """
 
 import json
+import re
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -16,6 +17,7 @@ _SCHEMA = "report_id bigint, tournament bigint, player1 bigint, player2 bigint,
 # Up to five of the known members, with integers too short to overflow.
 _MEMBER = rf' ?"(?:(?:{"|".join(_IDS)})": ?(?:null|0|-?[1-9][0-9]{{0,17}})|is_draw": ?(?:true|false|null))'
 _PLAIN_LINE = rf"\A\{{{_MEMBER}(?:,{_MEMBER}){{0,4}}\}}\z"
+_STRING_OR_BRACKET = re.compile(r'("(?:[^"\\]++|\\.)*+"?|[\[\]{}])', re.DOTALL)
 
 
 def _reject_constant(literal: str) -> None:
@@ -29,10 +31,28 @@ def _integer(literal: str) -> int | float:
     return float(literal)
 
 
+def _without_nesting(decoder: json.JSONDecoder, line: str) -> str:
+    """The line with its nested arrays and objects checked from the inside out and emptied, using no recursion."""
+    levels: list[list[str]] = [[]]
+    for token in _STRING_OR_BRACKET.split(line):
+        if token in ("[", "{"):
+            levels.append([])
+        levels[-1].append(token)
+        if token in ("]", "}") and len(levels) > 2:
+            decoder.decode("".join(levels.pop()))
+            levels[-1].append("[]")
+    if len(levels) > 2:
+        raise ValueError("unclosed brackets")
+    return "".join(token for level in levels for token in level)
+
+
 def _read_line(decoder: json.JSONDecoder, line: str) -> dict | None:
     try:
-        members = decoder.decode(line)
-    except (ValueError, RecursionError):
+        try:
+            members = decoder.decode(line)
+        except RecursionError:
+            members = decoder.decode(_without_nesting(decoder, line))
+    except ValueError:
         return None
     if not isinstance(members, dict):
         return None

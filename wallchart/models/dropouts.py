@@ -27,9 +27,9 @@ _OPENING_COUNTS = {
     "early_byes": "opponent IS NULL",
     "won_latest": f"won AND round_no = {OPENING}",
 }
-# Larger fields play more rounds, up to a point; and where many leave during the opening, more follow.
+# Larger fields play more rounds, though ever fewer more; and where many leave during the opening, more follow.
 _FIELD_FEATURES = {
-    "field_scale": "round(ln(least(count(*), 1000)), 1)",
+    "field_scale": "ln(ln(count(*) + 1))",
     "attrition": f"avg(int(total_matches BETWEEN 1 AND {OPENING - 1}))",
 }
 _FEATURES = [*_OPENING_COUNTS, *_FIELD_FEATURES]

@@ -14,6 +14,10 @@ from wallchart.runtime.scratch import materialize
 _MAX_LOG_ODDS = 20.0
 
 
+def _rounded(feature: str) -> Column:
+    return F.round(F.col(feature).cast("double"), 2)
+
+
 class Logistic(NamedTuple):
     """An intercept and a weight for each feature column."""
 
@@ -21,8 +25,8 @@ class Logistic(NamedTuple):
     weights: dict[str, float]
 
     def probability(self) -> Column:
-        """The modelled chance that a row's label is true."""
-        log_odds = sum((weight * F.col(name) for name, weight in self.weights.items()), F.lit(self.intercept))
+        """The modelled chance that a row's label is true, from features rounded as they were for the fit."""
+        log_odds = sum((weight * _rounded(name) for name, weight in self.weights.items()), F.lit(self.intercept))
         return 1 / (1 + F.exp(-F.greatest(F.lit(-_MAX_LOG_ODDS), F.least(F.lit(_MAX_LOG_ODDS), log_odds))))
 
 
@@ -32,7 +36,7 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], with_intercept: b
     Features are rounded to two decimals and equal examples merged into one weighted row, so the optimizer's passes
     do not reread the data. One blank example of either label keeps the fit defined when a label is missing.
     """
-    rounded = examples.selectExpr("double(label) AS label", *[f"round(double({f}), 2) AS {f}" for f in features])
+    rounded = examples.select(F.col("label").cast("double"), *[_rounded(name).alias(name) for name in features])
     blanks = examples.sparkSession.range(0, 2, 1, 1).selectExpr("double(id)", *["0D" for _ in features])
     weighted = materialize(rounded.union(blanks).groupBy("label", *features).count())
     # A generalized linear model would take fewer passes, but its solver diverges on such heavily weighted rows.

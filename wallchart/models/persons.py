@@ -1,7 +1,8 @@
 """Telling which entries belong to the same person, when no id links them.
 
 1. Names are reduced to a key that ignores case, accents, punctuation and "Last, First" order.
-2. A rare key joins a more common one that is a typing slip away, unless the two play very differently.
+2. A key joins a more common one that is a typing slip away, unless the two play very differently. The shorter the
+   name, the rarer the slip must be beside the other spelling.
 3. A name is split among several people if its results differ from entry to entry by more than chance allows, or if it
    *clashes*, playing twice over in one tournament. Its entries are then dealt out by playing strength. Where clashing
    names on the whole play as evenly as others, a single clash is taken for a double sign-up instead.
@@ -15,13 +16,13 @@ from pyspark.sql import functions as F
 from wallchart.models.form import PRIOR_GAMES, entry_form
 from wallchart.operators.names import with_one_deleted
 from wallchart.operators.seats import ENTRY, games
-from wallchart.runtime.scratch import materialize
+from wallchart.runtime.scratch import frees_scratch, materialize
 from wallchart.runtime.skew import group_size, lookup, over_groups, position, running_max
 
-# Shorter names that differ in one letter are as likely to be two people.
-_MIN_TYPO_LENGTH = 8
-# A spelling used more often than this is no accident.
-_MAX_TYPO_ENTRIES = 2
+# At this length, names that differ in one letter are as likely to be one person as two.
+_EVEN_LENGTH = 8
+# One slip accounts for up to about this share of a person's entries; every use beyond that speaks for a real name.
+_SLIP_SHARE = 0.1
 # How many standard errors apart two records must be to belong to different people.
 _DIFFERENT = 3.5
 # Two people under one name scatter about half as much again as one person; this is midway.
@@ -32,18 +33,25 @@ def _record() -> list[Column]:
     return [F.sum("games").alias("games"), F.sum("margin").alias("margin")]
 
 
+def _slip_evidence(uses: Column, other_uses: Column, length: Column) -> Column:
+    """Roughly the log odds that a spelling is a slip for a near one, from its relative frequency and its length."""
+    too_often = F.greatest(uses - _SLIP_SHARE * (uses + other_uses), F.lit(0))
+    return F.ln(other_uses / uses) + 4 * F.ln(length / _EVEN_LENGTH) - too_often
+
+
 def _corrections(entries: DataFrame) -> DataFrame:
     """``key, corrected`` for the misspelt keys. Each deletion hash offers only its most used spelling."""
     spellings = materialize(
-        entries.where(F.length("key") >= _MIN_TYPO_LENGTH)
+        entries.where("key IS NOT NULL")
         .groupBy("key")
         .agg(F.count("*").alias("uses"), F.min("player_id").alias("id"), *_record())
     )
-    variants = with_one_deleted(spellings).selectExpr("id", "uses", "rest", "struct(uses, id) AS claim")
+    variants = with_one_deleted(spellings).selectExpr("id", "length(key) AS size", "rest", "struct(uses, id) AS claim")
     strongest = variants.groupBy("rest").agg(F.max("claim").alias("best"))
     proposals = materialize(
-        lookup(variants.where(F.col("uses") <= _MAX_TYPO_ENTRIES), strongest, ["rest"])
+        lookup(variants, strongest, ["rest"])
         .where("best > claim")
+        .where(_slip_evidence(F.col("claim.uses"), F.col("best.uses"), F.col("size")) > 0)
         .groupBy("id")
         .agg(F.max("best")["id"].alias("target"))
     )
@@ -96,6 +104,7 @@ def _deal_by_strength(shared: DataFrame) -> DataFrame:
     return spaced.selectExpr("player_id", "if(played, place + least(lift, people - entries), band) AS bearer")
 
 
+@frees_scratch
 def link_persons(players: DataFrame, matches: DataFrame) -> DataFrame:
     """Each entry's ``person_id`` (the person's lowest player id), ``person_name``, ``entries`` and ``linked_by``.
 

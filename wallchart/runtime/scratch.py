@@ -5,16 +5,19 @@ Only folders that this module has made in the same run are ever removed.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from typing import Any
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from wallchart.errors import WallchartError
 from wallchart.runtime import files
+from wallchart.runtime.session import shuffle_partitions
 
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
@@ -61,14 +64,55 @@ def materialize(rows: DataFrame, replacing: DataFrame | None = None) -> DataFram
     return written
 
 
+def materialize_observing(rows: DataFrame, figure: Column, replacing: DataFrame | None = None) -> tuple[DataFrame, Any]:
+    """:func:`materialize`, also giving an aggregate of the rows without another pass over them."""
+    observation = Observation()
+    written = materialize(rows.observe(observation, figure.alias("figure")), replacing)
+    return written, observation.get["figure"]
+
+
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def pinned(rows: DataFrame, *keys: str) -> Iterator[DataFrame]:
+    """Hold rows on the executors, partitioned and sorted by ``keys``, so that a loop need not shuffle them again.
+
+    The lineage stays, so what a lost executor held is computed again.
+    """
+    held = rows.repartition(shuffle_partitions(rows.sparkSession), *keys).sortWithinPartitions(*keys).persist()
+    try:
+        # The planner relies on a cached table's partitioning only once it has been filled.
+        held.write.format("noop").mode("append").save()
+        yield held
+    finally:
+        held.unpersist()
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[list[str]]:
     """Free on exit whatever was materialized inside, so that a long-running stream does not fill the disk."""
     made: list[str] = []
     token = _scope.set(made)
     try:
-        yield
+        yield made
     finally:
         _scope.reset(token)
         for folder in made:
             _remove(spark, folder)
+
+
+def frees_scratch[Operator: Callable[..., DataFrame]](operator: Operator) -> Operator:
+    """Make an operator free, when it returns, those of its intermediate tables that its result does not read."""
+
+    @wraps(operator)
+    def run(*args: Any, **options: Any) -> DataFrame:
+        rows = next(value for value in (*args, *options.values()) if isinstance(value, DataFrame))
+        outer = _scope.get()
+        with scratch_scope(rows.sparkSession) as made:
+            result = operator(*args, **options)
+            read = {path.split("/")[-2] for path in result.inputFiles()}
+            needed = [folder for folder in made if folder.rpartition("/")[2] in read]
+            made[:] = [folder for folder in made if folder not in needed]
+        if outer is not None:
+            outer += needed
+        return result
+
+    return run
