@@ -12,13 +12,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import read_play, read_rows, table, tuples
+from tests.support import read_play, read_rows, settings, table, tuples
 from wallchart.models import dropouts, winners
+from wallchart.models.elo import elo_ratings
 from wallchart.models.persons import link_persons
+from wallchart.models.strength import fit_player_strength
 from wallchart.models.suspicion import suspicious_results
 from wallchart.operators.seats import seats
 from wallchart.queries import models
 from wallchart.runtime.scratch import materialize
+from wallchart.runtime.session import ROWS_PER_TASK
 from wallchart.sources.tables import load_play
 
 
@@ -37,6 +40,18 @@ def test_strengths_are_at_the_optimum(spark, data_dir):
         assert abs(slope[player]) <= 0.002 * (1 + row.games) if row.games else row.strength == 0
 
 
+@pytest.mark.parametrize(("rate", "tolerance"), [(fit_player_strength, 1e-12), (elo_ratings, 0)])
+def test_ratings_do_not_depend_on_whether_fields_count_as_large(spark, rate, tolerance):
+    rng = random.Random(4)
+    players = table(spark, "players", [(player, "P", player // 40) for player in range(80)])
+    sides = [(event, *rng.sample(range(40 * event, 40 * event + 40), 2)) for event in [0] * 90 + [1] * 400]
+    matches = table(spark, "match_records", [(n, *side, min(side[1:])) for n, side in enumerate(sides)])
+    in_one_task = {row.player_id: row[-1] for row in rate(players, matches).collect()}
+    with settings(spark, {ROWS_PER_TASK: 120}):
+        spread = {row.player_id: row[-1] for row in rate(players, matches).collect()}
+    assert spread == pytest.approx(in_one_task, abs=tolerance, rel=0)
+
+
 def test_odds_beat_a_coin_on_the_reported_games(spark, sample_dir):
     known = {player.id for player in read_rows(sample_dir, "players")}
     sent = read_rows(sample_dir, "match_reports")
@@ -61,8 +76,8 @@ def test_a_saved_winner_model_scores_new_pairs(spark, awkward_dir, tiny_tasks, t
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_dropouts_are_foreseen_in_held_out_tournaments(spark, scale):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+def test_dropouts_are_foreseen_in_held_out_tournaments(spark, samples, scale):
+    folder = os.path.join(samples, scale)
     expected = {}
     for ranked in brute_force.ranked_fields(*read_play(folder)).values():
         _, usual = max((n, played) for played, n in Counter(row.played for row in ranked).items())
@@ -110,6 +125,17 @@ def test_names_are_linked_through_spelling_and_split_between_namesakes(spark):
     ]
 
 
+def test_a_slip_is_judged_by_its_share_and_length_not_by_a_count(spark):
+    uses = {
+        **{"Marechal Ondo": 2000, "Marechl Ondo": 30, "Ann Lee": 50, "Ann Lwe": 1},
+        **{"Daniela Weber": 40, "Daniel Weber": 50, "Bo": 50, "Jo": 1},
+    }
+    names = list(Counter(uses).elements())
+    players = table(spark, "players", [(entry, name, entry) for entry, name in enumerate(names)])
+    sizes = dict(tuples(link_persons(players, table(spark, "match_records", [])).select("person_name", "entries")))
+    assert sorted(sizes.values()) == [1, 40, 50, 50, 51, 2030]
+
+
 def invented_circuit(rng, people, events):
     """Entries as ``(id, person, tournament)``, matches decided by hidden strengths, and those strengths."""
     strength = [rng.gauss(0, 1.2) for _ in range(people)]
@@ -128,11 +154,12 @@ def invented_circuit(rng, people, events):
 def test_linking_recovers_planted_people_better_than_equal_names_do(spark):
     rng = random.Random(11)
     entries, games, _ = invented_circuit(rng, people=300, events=90)
-    names = ["".join(rng.choices(ascii_lowercase, k=12)) for _ in range(280)]
+    names = ["".join(rng.choices(ascii_lowercase, k=rng.randint(6, 14))) for _ in range(280)]
     names += names[:20]
 
     def typed(name):
-        at = rng.randrange(len(name))
+        # People make the same few slips again and again.
+        at = rng.choice([1, 4])
         spellings = [name, name.upper(), name[:at] + name[at + 1 :], name[:at] + "q" + name[at:], "Guest"]
         return rng.choices(spellings, [80, 8, 5, 5, 2])[0]
 

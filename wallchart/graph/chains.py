@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from wallchart.graph.fields import Games, neighbours, per_field, winners_and_losers
 from wallchart.operators.seats import ENTRY, entrants, scored_matches, victories
 from wallchart.operators.standings import leaders, standings
-from wallchart.runtime.scratch import materialize
+from wallchart.runtime.scratch import frees_scratch, materialize, materialize_observing, pinned
+from wallchart.runtime.session import rows_per_task
+from wallchart.runtime.skew import lookup
 
 
 def _chains_in_task(entries: pd.DataFrame, games: Games) -> pd.DataFrame:
@@ -27,22 +29,31 @@ def _chains_in_task(entries: pd.DataFrame, games: Games) -> pd.DataFrame:
     return entries.assign(chain_length=pd.array([lengths.get(row) for row in range(len(entries))], "Int64"))
 
 
-def _chains_with_joins(entries: DataFrame, games: DataFrame) -> DataFrame:
-    wins = victories(games).selectExpr("winner AS player_id", "loser")
-    reached = materialize(entries.where("player_id = leader_id").selectExpr("player_id", "0L AS chain_length"))
-    for length in count(1):
-        frontier = reached.where(F.col("chain_length") == length - 1)
-        if frontier.isEmpty():
-            break
-        beaten = wins.join(frontier, "player_id", "left_semi").select("loser", F.lit(length))
-        shortest = reached.union(beaten).groupBy("player_id").agg(F.min("chain_length").alias("chain_length"))
-        reached = materialize(shortest, replacing=reached)
-    return entries.join(reached, "player_id", "left")
-
-
+def _chains_by_frontier(entries: DataFrame, games: DataFrame, size: int) -> DataFrame:
+    """Search breadth first over pinned wins, writing only the newly reached. A busy winner's wins lie in many parts."""
+    limit = rows_per_task(games.sparkSession)
+    wins = materialize(victories(games).selectExpr("winner AS player_id", "loser").distinct())
+    # There is at most one busy winner for each task's worth of rows.
+    busy = [row.player_id for row in wins.groupBy("player_id").count().where(F.col("count") > limit).collect()]
+    parts = F.when(F.col("player_id").isin(busy), -(-size // limit)).otherwise(1)
+
+    starts = entries.where("player_id = leader_id").selectExpr("player_id", "0L AS chain_length")
+    reached = frontier = materialize(starts)
+    with pinned(wins.withColumn("part", F.pmod(F.hash("loser"), parts)), "player_id", "part") as held:
+        for length in count(1):
+            asking = frontier.select("player_id", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
+            beaten = held.join(asking, ["player_id", "part"], "left_semi").select("loser", F.lit(length))
+            shortest = reached.union(beaten).groupBy("player_id").agg(F.min("chain_length").alias("chain_length"))
+            frontier, found = materialize_observing(shortest.where(F.col("chain_length") == length), F.count("*"))
+            if not found:
+                return entries.join(reached, "player_id", "left")
+            reached = reached.union(frontier)
+
+
+@frees_scratch
 def leader_win_chains(players: DataFrame, matches: DataFrame) -> DataFrame:
     """Each player's ``leader_id`` and the fewest "beat" steps from that leader to them, null if there is no way."""
     firsts = materialize(leaders(standings(players, matches)).drop("leader_wins"))
-    entries = entrants(players).select(*ENTRY).join(firsts, "tournament")
+    entries = lookup(entrants(players).select(*ENTRY), firsts, ["tournament"])
     schema = "tournament long, player_id long, leader_id long, chain_length long"
-    return per_field(entries, scored_matches(matches), _chains_in_task, _chains_with_joins, schema)
+    return per_field(entries, scored_matches(matches), _chains_in_task, _chains_by_frontier, schema)

@@ -2,16 +2,21 @@
 
 from functools import partial
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wallchart.graph.blocks import Blocks, Pairs, cut_into_blocks
 from wallchart.graph.fields import Games, neighbours, per_field, winners_and_losers
-from wallchart.operators.seats import ENTRY, entrants, games, scored_matches, victories
-from wallchart.runtime.scratch import materialize
+from wallchart.operators.seats import ENTRY, defeats, entrants, games, scored_matches, victories
+from wallchart.runtime.scratch import frees_scratch, materialize, materialize_observing
 from wallchart.runtime.skew import lookup
 
 _GROUPS = "tournament long, player_id long, group_id long, group_size long"
+_PASSES_PER_WRITE = 4
+# How far a label may travel inside a block in one pass.
+_SWEEPS = 16
 
 
 def circular_triples(players: DataFrame, matches: DataFrame) -> DataFrame:
@@ -64,50 +69,55 @@ def _groups_in_task(entries: pd.DataFrame, played: Games) -> pd.DataFrame:
     return entries.assign(group_id=members.transform("min"), group_size=members.transform("size"))
 
 
-def _lowest_in_reach(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """For each ``node``, the lowest node ``above`` that reaches it and the lowest ``below`` that it reaches."""
-    arcs = edges.selectExpr("stack(2, true, winner, loser, false, loser, winner) AS (forward, node, target)")
-    state = materialize(nodes.selectExpr("stack(2, true, false) AS forward", "node", "node AS label", "true AS fresh"))
-    while not (news := state.where("fresh")).isEmpty():
-        passed_on = arcs.join(news, ["forward", "node"]).selectExpr("forward", "target", "label", "true")
-        # Whatever reaches a node's label reaches the node, which lets labels leap along long chains.
-        followers = state.selectExpr("forward", "label AS node", "node AS target")
-        leapt = followers.join(state, ["forward", "node"]).selectExpr("forward", "target", "label", "true")
-        offers = state.withColumn("fresh", F.lit(False)).union(passed_on).union(leapt)
-        best = offers.groupBy("forward", "node").agg(
-            F.min("label").alias("label"), F.expr("min(label) < min(label) FILTER (WHERE NOT fresh)").alias("fresh")
-        )
-        state = materialize(best, replacing=state)
-    return state.groupBy("node").agg(
-        F.expr("min(label) FILTER (WHERE forward) AS above"), F.expr("min(label) FILTER (WHERE NOT forward) AS below")
-    )
-
-
-def _groups_with_joins(seed: int, entries: DataFrame, played: DataFrame) -> DataFrame:
+def _spread_labels(visitors: pd.DataFrame, pairs: Pairs) -> dict[str, np.ndarray]:
+    above, below = visitors["above"].to_numpy(copy=True), visitors["below"].to_numpy(copy=True)
+    losers, winners = pairs.first, pairs.second
+    for _ in range(_SWEEPS):
+        np.minimum.at(above, losers, above[winners])
+        np.minimum.at(below, winners, below[losers])
+    return {"above": above, "below": below, "moved": (above != visitors["above"]) | (below != visitors["below"])}
+
+
+def _lowest_in_reach(blocks: Blocks, label: Column) -> DataFrame:
+    """For each player, the lowest label ``above`` that reaches them and the lowest ``below`` that they reach."""
+    state = blocks.players().select("player_id", "blocks", label.alias("above"), label.alias("below"))
+    state, written = state.withColumn("moved", F.lit(True)), None
+    while True:
+        for _ in range(_PASSES_PER_WRITE):
+            state = blocks.visit(state, _spread_labels, above=F.min, below=F.min, moved=F.bool_or)
+        written, moving = materialize_observing(state, F.count_if("moved"), replacing=written)
+        if not moving:
+            return written.select("player_id", "above", "below")
+        # Whatever reaches the player behind a label reaches all who bear it, which lets labels leap along long chains.
+        state = written
+        for side in ("above", "below"):
+            further = written.select(label.alias("own"), side).where(f"{side} < own").toDF(side, "further")
+            state = lookup(state, further, [side], "left").withColumn(side, F.least(side, "further")).drop("further")
+
+
+def _groups_in_blocks(seed: int, entries: DataFrame, played: DataFrame, size: int) -> DataFrame:
     """Give players random labels and spread the lowest both ways. Where the two agree, that is the group.
 
     The members of any other group agree on both labels, so those labels cut the rest of the field into separate,
     smaller fields, which are solved like any others.
     """
-
-    def shuffled(column: str, name: str) -> str:
-        return f"xxhash64({seed}, {column}) AS {name}"
-
-    nodes = entries.selectExpr(*ENTRY, shuffled("player_id", "node"))
-    edges = victories(played).selectExpr(shuffled("winner", "winner"), shuffled("loser", "loser"))
-    labelled = materialize(nodes.join(_lowest_in_reach(nodes, edges), "node"))
+    label = F.xxhash64(F.lit(seed), "player_id")
+    with cut_into_blocks(defeats(played), size) as blocks:
+        labelled = entries.join(_lowest_in_reach(blocks, label), "player_id", "left")
+    labelled = materialize(labelled.withColumns({side: F.coalesce(side, label) for side in ("above", "below")}))
 
     found = labelled.where("above = below")
     groups = found.groupBy("above").agg(F.min("player_id").alias("group_id"), F.count("*").alias("group_size"))
     done = lookup(found, groups, ["above"]).select(*ENTRY, "group_id", "group_size")
 
     parts = labelled.where("above != below").selectExpr("xxhash64(above, below) AS tournament", "player_id")
-    part_games = played.drop("tournament").join(parts.toDF("tournament", "player1"), "player1")
-    rest = per_field(parts, materialize(part_games), _groups_in_task, partial(_groups_with_joins, seed + 1), _GROUPS)
+    part_games = lookup(played.drop("tournament"), parts.toDF("tournament", "player1"), ["player1"])
+    rest = per_field(parts, materialize(part_games), _groups_in_task, partial(_groups_in_blocks, seed + 1), _GROUPS)
     return done.unionByName(entries.join(rest.drop("tournament"), "player_id"))
 
 
+@frees_scratch
 def win_cycle_groups(players: DataFrame, matches: DataFrame) -> DataFrame:
     """The sets of players who reach each other both ways by chains of wins, as ``group_id`` and ``group_size``."""
     entries = entrants(players).select(*ENTRY)
-    return per_field(entries, scored_matches(matches), _groups_in_task, partial(_groups_with_joins, 0), _GROUPS)
+    return per_field(entries, scored_matches(matches), _groups_in_task, partial(_groups_in_blocks, 0), _GROUPS)

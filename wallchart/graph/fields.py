@@ -2,7 +2,7 @@
 
 Nearly all fields are small. Iterating over them with joins would shuffle the whole log in every pass, so they are
 shuffled once, in batches of many whole fields, and solved with arrays inside the task. A field that is counted to be
-larger than a task may take is solved with joins instead.
+larger than a task may take is spread over many tasks instead, with the same result.
 """
 
 from collections.abc import Callable
@@ -14,9 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wallchart.operators.seats import between_entrants
-from wallchart.runtime.scratch import materialize
 from wallchart.runtime.session import rows_per_task
-from wallchart.runtime.skew import lookup
 
 # Many batches to a task even out the luck of hashing.
 _BATCHES_PER_TASK = 20
@@ -59,17 +57,19 @@ def per_field(
     entries: DataFrame,
     matches: DataFrame,
     in_task: Callable[[pd.DataFrame, Games], pd.DataFrame],
-    with_joins: Callable[[DataFrame, DataFrame], DataFrame],
+    spread: Callable[[DataFrame, DataFrame, int], DataFrame],
     schema: str,
 ) -> DataFrame:
-    """Apply ``in_task`` to batches of small fields and ``with_joins`` to all the large ones.
+    """Apply ``in_task`` to batches of small fields and ``spread`` to all the large ones.
 
     ``entries`` has a row per ``tournament, player_id`` and ``matches`` are scored matches. Both functions get entries
-    and the games between them, and return rows of ``schema``.
+    and the games between them, and return rows of ``schema``. ``spread`` is also told a bound on their number.
     """
     limit = rows_per_task(entries.sparkSession)
     sizes = entries.select("tournament").union(matches.select("tournament")).groupBy("tournament").count()
-    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    # There is at most one large field for each task's worth of rows.
+    too_large = F.when(F.col("count") > limit, F.struct("tournament", "count"))
+    total, large = sizes.agg(F.sum("count"), F.map_from_entries(F.collect_list(too_large))).first()
     batch = F.pmod(F.xxhash64("tournament"), F.lit((total or 0) * _BATCHES_PER_TASK // limit + 1))
 
     def solve(batch_entries: pd.DataFrame, batch_matches: pd.DataFrame) -> pd.DataFrame:
@@ -81,10 +81,9 @@ def per_field(
         left, right = (table.withColumn("batch", batch).groupBy("batch") for table in tables)
         return left.cogroup(right).applyInPandas(solve, schema)
 
-    if (largest or 0) <= limit:
+    if not large:
         return in_batches(entries, matches)
-    large = materialize(sizes.where(F.col("count") > limit).select("tournament"))
-    small_fields = in_batches(*[lookup(table, large, ["tournament"], "left_anti") for table in (entries, matches)])
-    large_entries = materialize(lookup(entries, large, ["tournament"], "left_semi"))
-    large_games = materialize(between_entrants(lookup(matches, large, ["tournament"], "left_semi"), large_entries))
-    return small_fields.unionByName(with_joins(large_entries, large_games))
+    is_large = F.col("tournament").isin(list(large))
+    large_entries = entries.where(is_large)
+    large_fields = spread(large_entries, between_entrants(matches.where(is_large), large_entries), sum(large.values()))
+    return in_batches(entries.where(~is_large), matches.where(~is_large)).unionByName(large_fields)

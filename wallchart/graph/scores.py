@@ -2,14 +2,14 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wallchart.graph.blocks import Pairs, cut_into_blocks
 from wallchart.graph.fields import Games, per_field, winners_and_losers
-from wallchart.operators.seats import ENTRY, entrants, opponent_links, scored_matches, victories
+from wallchart.operators.seats import ENTRY, defeats, entrants, opponent_links, scored_matches
 from wallchart.operators.standings import records
-from wallchart.runtime.scratch import materialize
-from wallchart.runtime.skew import lookup
+from wallchart.runtime.scratch import frees_scratch, materialize, materialize_observing
 
 DAMPING = 0.85
 CREDIT_PASSES = 20
@@ -44,23 +44,34 @@ def _credit_in_task(entries: pd.DataFrame, games: Games) -> pd.DataFrame:
     return entries.assign(score=score)
 
 
-def _credit_with_joins(entries: DataFrame, games: DataFrame) -> DataFrame:
-    defeats = victories(games).selectExpr("loser AS player_id", "winner")
-    sizes = entries.groupBy("tournament").agg(F.count("*").alias("field_size"))
-    losses = defeats.groupBy("player_id").agg(F.count("*").alias("losses"))
-    state = lookup(entries, sizes, ["tournament"]).join(losses, "player_id", "left")
-    state = materialize(state.withColumn("score", 1 / F.col("field_size")))
-    for _ in range(CREDIT_PASSES):
-        shares = defeats.join(state, "player_id").selectExpr("winner AS player_id", "score / losses AS share")
-        received = shares.groupBy("player_id").agg(F.sum("share").alias("received"))
-        unclaimed = state.groupBy("tournament").agg(F.expr("sum(if(losses IS NULL, score, 0))").alias("unclaimed"))
-        score = (1 - DAMPING) / F.col("field_size") + DAMPING * F.expr("coalesce(received, 0) + unclaimed / field_size")
-        updated = lookup(state, unclaimed, ["tournament"]).join(received, "player_id", "left")
-        state = materialize(updated.withColumn("score", score).select(*state.columns), replacing=state)
-    return state.select(*ENTRY, "score")
+def _hand_on_credit(visitors: pd.DataFrame, pairs: Pairs) -> dict[str, np.ndarray]:
+    score, losses = visitors["score"].to_numpy()[pairs.first], visitors["losses"].to_numpy()[pairs.first]
+    return {"score": DAMPING * np.bincount(pairs.second, score * pairs.games / losses, len(visitors))}
+
+
+def _by_field(values: dict[int, float]) -> Column:
+    return F.map_from_arrays(F.lit(list(values)).cast("array<long>"), F.lit(list(values.values())))[F.col("tournament")]
+
+
+def _credit_in_blocks(entries: DataFrame, games: DataFrame, size: int) -> DataFrame:
+    """What a field's losers do not hand on is shared by all its players; that share is read off each pass's write."""
+    field_sizes = dict(entries.groupBy("tournament").count().collect())
+    shares = {field: 1 / players for field, players in field_sizes.items()}
+    handed_on = F.array(*[F.expr(f"sum(if(tournament = {field} AND losses > 0, score, 0))") for field in field_sizes])
+    with cut_into_blocks(defeats(games), size) as blocks:
+        received, state = blocks.players().selectExpr(*ENTRY, "blocks", "as_first AS losses", "0D AS score"), None
+        for _ in range(CREDIT_PASSES):
+            scored = received.withColumn("score", F.col("score") + _by_field(shares))
+            state, totals = materialize_observing(scored, handed_on, replacing=state)
+            for (field, players), total in zip(field_sizes.items(), totals):
+                shares[field] = (1 - DAMPING * (total or 0)) / players
+            received = blocks.visit(state, _hand_on_credit, score=F.sum)
+        scores = entries.join(received, ENTRY, "left").fillna(0, "score")
+        return materialize(scores.select(*ENTRY, (F.col("score") + _by_field(shares)).alias("score")))
 
 
+@frees_scratch
 def win_graph_scores(players: DataFrame, matches: DataFrame) -> DataFrame:
     """PageRank within each tournament, with credit flowing from losers to winners; a field's scores sum to 1."""
     entries, schema = entrants(players).select(*ENTRY), "tournament long, player_id long, score double"
-    return per_field(entries, scored_matches(matches), _credit_in_task, _credit_with_joins, schema)
+    return per_field(entries, scored_matches(matches), _credit_in_task, _credit_in_blocks, schema)

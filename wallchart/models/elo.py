@@ -5,16 +5,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wallchart.graph.blocks import in_blocks
 from wallchart.graph.fields import Games, index_games, per_field
 from wallchart.operators.seats import ENTRY, entrants, scored_matches
-from wallchart.runtime.scratch import materialize
+from wallchart.runtime.scratch import frees_scratch, materialize_observing, pinned
 from wallchart.runtime.session import rows_per_task
 from wallchart.runtime.skew import number_rows
 
 START_RATING = 1500.0
 K_FACTOR = 32
-# A rating that moves by less than this between passes is settled; it is some hundred times a double's precision.
-_SETTLED = 1e-10
 
 
 def _play(ratings: list[float], games: Games) -> list[float]:
@@ -34,32 +33,36 @@ def _rate_block(visits: pd.DataFrame, games: pd.DataFrame) -> pd.DataFrame:
     return visits.assign(leaving=_play(visits["entering"].tolist(), index_games(visits, games)))
 
 
-def _rate_in_blocks(entries: DataFrame, games: DataFrame) -> DataFrame:
+def _rate_in_blocks(entries: DataFrame, games: DataFrame, _: int) -> DataFrame:
     """Cut the games into consecutive blocks and play all blocks at once, each from its players' entering ratings.
 
-    Those start as guesses and are replaced by the ratings with which the players left their previous blocks. After
-    n passes the first n blocks are exact; since Elo forgets old results, all settle much sooner than that.
+    Those start as guesses and are replaced by the ratings with which the players left their previous blocks, until
+    not one digit changes. After n passes the first n blocks of a field are exact, and are not played again.
     """
     numbered, _ = number_rows(games, ["tournament", "match_id"], "block", after=-1)
-    blocks = numbered.withColumn("block", F.expr(f"block DIV {rows_per_task(games.sparkSession)}"))
+    numbered = numbered.withColumn("block", F.expr(f"block DIV {rows_per_task(games.sparkSession)}"))
     # A player has at most one row per block, however many games they play.
     entering = F.lag("leaving", default=START_RATING).over(Window.partitionBy("player_id").orderBy("block"))
-    visits = materialize(
-        blocks.selectExpr("tournament", "block", "stack(2, player1, player2) AS player_id")
+    stale_blocks = F.collect_set(F.when(F.col("stale"), F.col("block")))
+    visits, stale = materialize_observing(
+        numbered.selectExpr("tournament", "block", "stack(2, player1, player2) AS player_id")
         .groupBy("player_id", "block", "tournament")
         .agg(F.count("*").alias("games"))
-        .withColumns({"stale": F.lit(True), "entering": F.lit(START_RATING), "leaving": F.lit(START_RATING)})
+        .withColumns({"stale": F.lit(True), "entering": F.lit(START_RATING), "leaving": F.lit(START_RATING)}),
+        stale_blocks,
     )
-    while not (stale := visits.where("stale").select("block").distinct()).isEmpty():
-        to_play = [table.join(stale, "block", "left_semi").groupBy("block") for table in (visits, blocks)]
-        replayed = to_play[0].cogroup(to_play[1]).applyInPandas(_rate_block, visits.schema)
-        latest = visits.join(stale, "block", "left_anti").unionByName(replayed)
-        handed_on = latest.withColumns({"stale": F.abs(entering - F.col("entering")) > _SETTLED, "entering": entering})
-        visits = materialize(handed_on, replacing=visits)
+    with pinned(numbered, "block") as blocks:
+        while stale:
+            due = F.col("block").isin(stale)
+            replayed = in_blocks(visits.where(due), blocks.where(due), _rate_block, visits.schema)
+            latest = visits.where(~due).unionByName(replayed)
+            handed_on = latest.withColumns({"stale": entering != F.col("entering"), "entering": entering})
+            visits, stale = materialize_observing(handed_on, stale_blocks, replacing=visits)
     rated = visits.groupBy("player_id").agg(F.sum("games").alias("games"), F.max_by("leaving", "block").alias("rating"))
     return entries.join(rated, "player_id", "left").fillna({"games": 0, "rating": START_RATING})
 
 
+@frees_scratch
 def elo_ratings(players: DataFrame, matches: DataFrame) -> DataFrame:
     """Each player's number of ``games`` and final ``rating``. Byes and games against guests are not rated."""
     entries, schema = entrants(players).select(*ENTRY), "tournament long, player_id long, games long, rating double"

@@ -1,59 +1,69 @@
 """Bradley-Terry strengths with a standard normal prior: all results at once, allowing for whom each player met.
 
 The fit is gradient ascent in which each player's step is scaled by a bound on their curvature, one plus a quarter
-of their games. That converges for any mix of newcomers and house players without tuning.
+of their games. That converges for any mix of newcomers and house players without tuning. A player whose gradient is
+within the tolerance stays put, so a finished field never moves again, whatever it is being solved along with.
 """
 
 from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wallchart.graph.blocks import Pairs, cut_into_blocks
 from wallchart.graph.fields import Games, per_field
-from wallchart.operators.seats import ENTRY, entrants, game_sides, scored_matches
-from wallchart.runtime.scratch import materialize
+from wallchart.operators.seats import ENTRY, entrants, scored_matches
+from wallchart.runtime.scratch import frees_scratch, materialize_observing
 
 # Short of a full step, so that two players who mostly meet each other do not swing back and forth.
 _STEP = 0.85
+_PASSES_PER_WRITE = 4
+
+
+def _surprise(strength: np.ndarray, pairs: Pairs) -> np.ndarray:
+    """How much more each player scored than the strengths would have it."""
+    excess = pairs.score - pairs.games / (1 + np.exp(strength[pairs.second] - strength[pairs.first]))
+    return np.bincount(pairs.first, excess, len(strength)) - np.bincount(pairs.second, excess, len(strength))
+
+
+def _step[T: (np.ndarray, Column)](tolerance: float, slope: T, games: T) -> tuple[T, T]:
+    """Whether a player moves, and how far."""
+    return (slope / (1 + games)) ** 2 > tolerance**2, _STEP * slope / (1 + games / 4)
 
 
 def _fit_in_task(tolerance: float, entries: pd.DataFrame, games: Games) -> pd.DataFrame:
-    size = len(entries)
-    played = np.bincount(np.concatenate([games.first, games.second]), minlength=size)
-    field = pd.factorize(entries["tournament"])[0]
-    strength = np.zeros(size)
+    played = np.bincount(np.concatenate([games.first, games.second]), minlength=len(entries))
+    pairs, strength = Pairs(games.first, games.second, np.ones(len(games.score)), games.score), np.zeros(len(entries))
     while True:
-        surprise = games.score - 1 / (1 + np.exp(strength[games.second] - strength[games.first]))
-        slope = np.bincount(games.first, surprise, size) - np.bincount(games.second, surprise, size) - strength
-        # Each field stops by itself, so its fit does not depend on which others share its batch.
-        unfinished = np.bincount(field, np.abs(slope) > tolerance * (1 + played)) > 0
-        if not unfinished.any():
+        moves, distance = _step(tolerance, _surprise(strength, pairs) - strength, played)
+        if not moves.any():
             return entries.assign(games=played, strength=strength)
-        strength += unfinished[field] * _STEP * slope / (1 + played / 4)
-
-
-def _fit_with_joins(tolerance: float, entries: DataFrame, games: DataFrame) -> DataFrame:
-    start = game_sides(games).groupBy("player_id").agg(F.count("*").alias("games"), F.expr("sum(score - 0.5) AS slope"))
-    state = materialize(start.withColumn("strength", F.lit(0.0)))
-    sides = "stack(2, player1, strength1, surprise, player2, strength2, -surprise) AS (player_id, strength, surprise)"
-    while not state.where(F.abs("slope") > tolerance * (1 + F.col("games"))).isEmpty():
-        stepped = state.select("player_id", F.col("strength") + _STEP * F.expr("slope / (1 + games / 4)"))
-        refitted = (
-            games.join(stepped.toDF("player1", "strength1"), "player1")
-            .join(stepped.toDF("player2", "strength2"), "player2")
-            .withColumn("surprise", F.expr("score - 1 / (1 + exp(strength2 - strength1))"))
-            .selectExpr(sides)
-            .groupBy("player_id", "strength")
-            .agg(F.count("*").alias("games"), F.expr("sum(surprise) - strength AS slope"))
-        )
-        state = materialize(refitted, replacing=state)
-    return entries.join(state.drop("slope"), "player_id", "left").fillna(0, ["games", "strength"])
+        strength += moves * distance
+
+
+def _fit_in_blocks(tolerance: float, entries: DataFrame, games: DataFrame, size: int) -> DataFrame:
+    def in_block(visitors: pd.DataFrame, pairs: Pairs) -> dict[str, np.ndarray]:
+        return {"surprise": _surprise(visitors["strength"].to_numpy(), pairs)}
+
+    moves, distance = _step(tolerance, F.col("surprise") - F.col("strength"), F.col("games"))
+    stepped = {"moved": moves, "strength": F.col("strength") + F.when(moves, distance).otherwise(0)}
+    with cut_into_blocks(games, size) as blocks:
+        state = blocks.players().selectExpr("player_id", "blocks", "games", "0D AS strength", "0D AS surprise")
+        written, moving = None, True
+        while moving:
+            for _ in range(_PASSES_PER_WRITE):
+                state = blocks.visit(state, in_block, surprise=F.sum).withColumns(stepped)
+            written, moving = materialize_observing(state, F.count_if("moved"), replacing=written)
+            state = written
+    fitted = entries.join(state.select("player_id", "games", "strength"), "player_id", "left")
+    return fitted.fillna(0, ["games", "strength"])
 
 
+@frees_scratch
 def fit_player_strength(players: DataFrame, matches: DataFrame, tolerance: float = 0.002) -> DataFrame:
     """Each player's ``games`` and ``strength`` in log-odds, with no gradient above ``tolerance * (1 + games)``."""
     entries, schema = entrants(players).select(*ENTRY), "tournament long, player_id long, games long, strength double"
-    in_task, with_joins = partial(_fit_in_task, tolerance), partial(_fit_with_joins, tolerance)
-    return per_field(entries, scored_matches(matches), in_task, with_joins, schema)
+    in_task, in_blocks = partial(_fit_in_task, tolerance), partial(_fit_in_blocks, tolerance)
+    return per_field(entries, scored_matches(matches), in_task, in_blocks, schema)

@@ -14,8 +14,8 @@ from wallchart.models.form import PRIOR_GAMES, career_form
 from wallchart.models.logistic import fit_logistic
 from wallchart.operators.seats import ENTRY, games, only_entrants
 from wallchart.operators.standings import seat_totals
-from wallchart.runtime.scratch import materialize
-from wallchart.runtime.skew import number_rows
+from wallchart.runtime.scratch import frees_scratch, materialize
+from wallchart.runtime.skew import lookup, number_rows
 
 # A field's own rate of draws or byes is blended with this many matches at the overall rate.
 _PRIOR_MATCHES = 200
@@ -59,12 +59,10 @@ def _judged_games(players: DataFrame, matches: DataFrame) -> DataFrame:
         f"career_margin / (career_games + {PRIOR_GAMES}) AS career",
         "if(key IS NULL, xxhash64(player_id), xxhash64(key)) AS person",
     )
-    judged = materialize(
-        played.join(profiles.toDF("player1", "career1", "person1"), "player1")
-        .join(profiles.toDF("player2", "career2", "person2"), "player2")
-        .join(_field_rates(played, "count_if(score = 0.5)", "count(*)"), "tournament")
-        .withColumn("edge", F.expr("career1 - career2"))
-    )
+    judged = lookup(played, _field_rates(played, "count_if(score = 0.5)", "count(*)"), ["tournament"])
+    for seat in (1, 2):
+        judged = lookup(judged, profiles.toDF(f"player{seat}", f"career{seat}", f"person{seat}"), [f"player{seat}"])
+    judged = materialize(judged.withColumn("edge", F.expr("career1 - career2")))
     decided = judged.where("score != 0.5").selectExpr("score = 1 AS label", "edge")
     return judged.withColumn("chance", fit_logistic(decided, ["edge"], with_intercept=False).probability())
 
@@ -100,16 +98,18 @@ def _tallies(players: DataFrame, matches: DataFrame) -> DataFrame:
 
     totals = materialize(only_entrants(seat_totals(matches), players))
     # One bye is the luck of an odd field; more are forfeits.
-    forfeits = totals.where("byes > 1").join(_field_rates(totals, "sum(byes)", "sum(total_matches)"), "tournament")
+    forfeits = lookup(totals.where("byes > 1"), _field_rates(totals, "sum(byes)", "sum(total_matches)"), ["tournament"])
     forfeits = forfeits.selectExpr(*ENTRY, "NULL", "'forfeits'", "total_matches", "byes", "total_matches * rate")
     return of_players.union(of_pairs).union(forfeits)
 
 
+@frees_scratch
 def suspicious_results(players: DataFrame, matches: DataFrame, min_evidence: float = 2.0) -> DataFrame:
     """Players and pairs with too many draws, forfeits, upsets or one-sided results, strongest case first.
 
     ``other_id`` is null for a single player. Of ``trials`` matches, ``observed`` showed the ``signal`` where
-    ``expected`` should have.
+    ``expected`` should have. Every player and pair is weighed; the list holds those whose ``evidence``, a log10
+    likelihood ratio, is at least ``min_evidence``.
     """
     evidence = F.expr("""
         observed * log10(observed / expected)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wallchart.functions.outcomes import unordered_pair
+from wallchart.runtime.skew import lookup
 
 ENTRY = ["tournament", "player_id"]
 
@@ -52,7 +53,7 @@ def between_entrants(matches: DataFrame, entries: DataFrame) -> DataFrame:
     """Keep the matches whose two players are both among the ``entries`` of the match's tournament."""
     for seat in ("player1", "player2"):
         field = entries.selectExpr("tournament", f"player_id AS {seat}")
-        matches = matches.join(field, ["tournament", seat], "left_semi")
+        matches = lookup(matches, field, ["tournament", seat], "left_semi")
     return matches
 
 
@@ -67,8 +68,12 @@ def game_sides(played: DataFrame) -> DataFrame:
     return played.selectExpr("tournament", "match_id", both)
 
 
+def defeats(played: DataFrame) -> DataFrame:
+    """The decided games, turned so that the loser has the first seat."""
+    turned = ["if(score = 1, player2, player1) AS player1", "if(score = 1, player1, player2) AS player2", "0D AS score"]
+    return played.where("score != 0.5").selectExpr("tournament", "match_id", *turned)
+
+
 def victories(played: DataFrame) -> DataFrame:
     """One row per decided game: ``tournament, winner, loser``."""
-    return played.where("score != 0.5").selectExpr(
-        "tournament", "if(score = 1, player1, player2) AS winner", "if(score = 1, player2, player1) AS loser"
-    )
+    return defeats(played).selectExpr("tournament", "player2 AS winner", "player1 AS loser")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wallchart.runtime.skew import lookup
 from wallchart.schemas import SCHEMAS
 
 # Left to its defaults for the line separator and the escape's own escape, the parser alters CR and NUL in names.
@@ -21,7 +22,7 @@ _BOARDS_PER_FILE = 1_000_000
 
 def write_sheets(boards: DataFrame, tournaments: DataFrame, path: str) -> None:
     """Write boards with their tournament's name into the new folder ``path``, by tournament and board."""
-    named = boards.join(tournaments.selectExpr("id AS tournament", "name AS tournament_name"), "tournament")
+    named = lookup(boards, tournaments.selectExpr("id AS tournament", "name AS tournament_name"), ["tournament"])
     sheets = named.select(*SCHEMAS["pairing_sheets"].names).orderBy("tournament", "board")
     sheets.write.options(**_DIALECT, quoteAll=True, maxRecordsPerFile=_BOARDS_PER_FILE).csv(path)
 
