@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wallchart.operators.seats import ENTRY, entrants, only_entrants, opponent_links, seats
+from wallchart.functions.outcomes import unordered_pair
+from wallchart.operators.seats import ENTRY, entrants, only_entrants, seats
 from wallchart.runtime.scratch import materialize
 from wallchart.runtime.skew import number_rows, over_groups, position
 
@@ -50,29 +51,52 @@ def records(players: DataFrame, matches: DataFrame, scope: Sequence[str] = ()) -
     return joined.fillna(0, ["wins", "total_matches", "byes"])
 
 
-def wins_as_opponent(players: DataFrame, matches: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """``opponent, opponent_wins`` for the players with a win: what each adds to the tie-break of those they met."""
-    won = matches.where("winner IN (player1, player2)").withColumnRenamed("winner", "player_id")
-    counts = only_entrants(won.groupBy(*scope, *ENTRY).count(), players, scope)
-    return counts.selectExpr(*scope, "player_id AS opponent", "count AS opponent_wins")
+def _meetings(matches: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """``meetings`` and ``wins`` per ``tournament, player_id, opponent``; the opponent is null for byes.
 
+    Standings use this twice. The higher id's wins are derived so that both uses need the very same aggregate,
+    which Spark then computes once, from one scan of the log.
+    """
+    keys = [*scope, "tournament"]
+    pairs = (
+        matches.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+        .select(*keys, "winner", *unordered_pair())
+        .groupBy(*keys, "low_id", "high_id")
+        .agg(
+            F.count("*").alias("meetings"),
+            F.expr("count_if(winner = low_id) AS low_wins"),
+            F.expr("count_if((winner IN (low_id, high_id)) IS NOT TRUE) AS unwon"),
+        )
+    )
+    sides = """stack(2, low_id, high_id, low_wins, nullif(high_id, low_id), low_id, meetings - low_wins - unwon)
+               AS (player_id, opponent, wins)"""
+    return pairs.selectExpr(*keys, "meetings", sides).where("player_id IS NOT NULL")
 
-def _with_omw(entries: DataFrame, matches: DataFrame, wins: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    # The join leaves out the tournament: a guest from another field brings the wins they have there.
-    met = opponent_links(matches, scope).join(wins, [*scope, "opponent"])
-    omw = met.groupBy(*scope, *ENTRY).agg(F.sum("opponent_wins").alias("omw"))
-    return entries.join(omw, [*scope, *ENTRY], "left").fillna(0, "omw")
 
+def _wins_as_opponent(players: DataFrame, meetings: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """``opponent, opponent_wins`` for the players with a win: what each adds to the tie-break of those they met."""
+    totals = meetings.where("wins > 0").groupBy(*scope, *ENTRY).agg(F.sum("wins").alias("opponent_wins"))
+    return only_entrants(totals, players, scope).selectExpr(*scope, "player_id AS opponent", "opponent_wins")
 
-def opponent_match_wins(players: DataFrame, matches: DataFrame) -> DataFrame:
-    """``omw`` of every player: the wins of their opponents, each counted once however often met."""
-    return _with_omw(entrants(players).select(*ENTRY), matches, wins_as_opponent(players, matches))
+
+def _table(players: DataFrame, meetings: DataFrame, wins: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    sums = {"wins": "wins", "total_matches": "meetings", "omw": "opponent_wins", "byes": "nvl2(opponent, 0, meetings)"}
+    # The join leaves out the tournament: a guest from another field brings the wins they have there.
+    met = meetings.join(wins, [*scope, "opponent"], "left")
+    totals = met.groupBy(*scope, *ENTRY).agg(*[F.expr(f"sum({value}) AS {name}") for name, value in sums.items()])
+    table = entrants(players, scope).join(totals, [*scope, *ENTRY], "left")
+    return table.selectExpr(*scope, *ENTRY, "player_name", *[f"coalesce({name}, 0) AS {name}" for name in sums])
 
 
 def standings(players: DataFrame, matches: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Every player's ``wins, total_matches, omw`` and ``byes``: all that ranking and pairing need, in no order."""
-    table = _with_omw(records(players, matches, scope), matches, wins_as_opponent(players, matches, scope), scope)
-    return table.select(*scope, *PUBLISHED_COLUMNS, "byes")
+    meetings = _meetings(matches, scope)
+    return _table(players, meetings, _wins_as_opponent(players, meetings, scope), scope)
+
+
+def opponent_match_wins(players: DataFrame, matches: DataFrame) -> DataFrame:
+    """``omw`` of every player: the wins of their opponents, each counted once however often met."""
+    return standings(players, matches).select(*ENTRY, "omw")
 
 
 def field_standings(players: DataFrame, matches: DataFrame, tournament: int) -> DataFrame:
@@ -80,11 +104,12 @@ def field_standings(players: DataFrame, matches: DataFrame, tournament: int) ->
     inside = F.col("tournament") == tournament
     field, log = players.where(inside), matches.where(inside)
     guests = materialize(seats(log).selectExpr("player_id AS id").distinct().join(field, "id", "left_anti"))
-    guest_wins = wins_as_opponent(
-        players.join(guests, "id", "left_semi"), matches.join(guests.toDF("winner"), "winner", "left_semi")
+    won = matches.where("winner IN (player1, player2)").join(guests.toDF("winner"), "winner", "left_semi")
+    guest_wins = _wins_as_opponent(
+        players.join(guests, "id", "left_semi"), won.selectExpr("tournament", "winner AS player_id", "1L AS wins")
     )
-    table = _with_omw(records(field, log), log, wins_as_opponent(field, log).union(guest_wins))
-    return table.select(*PUBLISHED_COLUMNS, "byes")
+    meetings = _meetings(log)
+    return _table(field, meetings, _wins_as_opponent(field, meetings).union(guest_wins))
 
 
 def published(table: DataFrame) -> DataFrame:
