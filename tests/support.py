@@ -1,10 +1,12 @@
 """Building small tables and comparing results."""
 
+import json
 import re
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
 from types import SimpleNamespace
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -95,3 +97,28 @@ def settings(spark, values):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def event_log(spark, folder):
+    """Log what Spark does inside the block; afterwards the result has its jobs, rows read and shuffled, and plans."""
+    context, name, log = spark._jsc.sc(), uuid4().hex, SimpleNamespace()
+    conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    listener = getattr(spark._jvm, "org.apache.spark.scheduler.EventLoggingListener")(
+        name, spark._jvm.scala.Option.empty(), spark._jvm.java.net.URI(folder.as_uri()), conf
+    )
+    context.listenerBus().waitUntilEmpty()
+    listener.start()
+    context.addSparkListener(listener)
+    try:
+        yield log
+    finally:
+        context.listenerBus().waitUntilEmpty(60_000)
+        context.removeSparkListener(listener)
+        listener.stop()
+    events = [json.loads(line) for line in (folder / name).read_text().splitlines()]
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    log.jobs = sum(event["Event"] == "SparkListenerJobStart" for event in events)
+    log.rows_read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
+    log.rows_shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    log.plans = [event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event]

@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests.awkward import write_folder
 from tests.support import assert_same_rows, run_sql
 from wallchart.cli import main
 from wallchart.queries.catalog import sql_of
@@ -28,6 +29,34 @@ def test_a_round_is_closed_and_delivered(spark, awkward_dir, tmp_path, capsys):
     assert "delete the matches first" in capsys.readouterr().err
 
 
+def test_writes_are_answered_and_a_store_is_queried_by_name(spark, tmp_path, capsys):
+    store = str(tmp_path / "store")
+    feeds = {
+        "tournament_requests": [(1, "Open")],
+        "registrations": [(1, "Ada"), (2, None), (3, "Bo")],
+        "match_reports": [(1, None, 2, 1)],
+    }
+    paths = [f"{write_folder(tmp_path, feeds)}/{name}.parquet" for name in feeds]
+    assert main(["reset", store]) == 0
+    assert main(["query", "current_pairings", store]) == 1
+    assert main(["query", "refused_reports", store]) == 1
+    errors = capsys.readouterr().err
+    assert "No tournament exists" in errors and "a store offers only" in errors
+
+    options = ["--requests", paths[0], "--registrations", paths[1], "--reports", paths[2]]
+    assert main(["write", store, *options, "--receipts", str(tmp_path / "receipts")]) == 0
+    assert "registrations: 2 accepted, 1 refused; ids 1 to 2" in capsys.readouterr().out
+    assert spark.read.parquet(str(tmp_path / "receipts/registrations")).count() == 3
+    expected = {
+        "count_players": [(1, 2)],
+        "played_opponents": [(1, 1, "2"), (1, 2, "1")],
+        "swiss_pairings": [(1, 1, 2, "Bo", 1, "Ada")],
+    }
+    for name, rows in expected.items():
+        assert main(["query", name, store, "--output", str(tmp_path / name)]) == 0
+        assert_same_rows(spark.read.parquet(str(tmp_path / name)).collect(), rows)
+
+
 def test_a_query_is_written_out(spark, awkward_dir, tmp_path):
     assert main(["query", "count_players", awkward_dir, "--output", str(tmp_path / "counts")]) == 0
     assert spark.read.parquet(str(tmp_path / "counts")).count() == 9

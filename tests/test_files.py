@@ -25,6 +25,7 @@ READABLE = {
     '{"report_id":3,"player1":5,"player1":null,"report_id":4}': (4, None, None, None, None),
     '{"report_\\u0069d":5,"Player1":"x","more":{"player1":[1e999]}}': (5, None, None, None, None),
     '{"report_id":6,"note":' + "9" * 5000 + "}": (6, None, None, None, None),
+    '{"deep":' + '[{"]":' * 20_000 + '"\\"["' + "}]" * 20_000 + ',"report_id":7}': (7, None, None, None, None),
 }
 MALFORMED = [
     "{}", "null", "7", '[{"report_id":1}]', '{"report_id":null}', '{"Report_id":1}', '{"report_id":1,"report_id":null}',
@@ -33,6 +34,8 @@ MALFORMED = [
     '{"report_id":1} x', '{"report_id":1}{"report_id":2}', "{'report_id':1}", '{"report_id":1,"note":NaN}',
     '{"report_id":1,"note":"a\tb"}', '\N{BYTE ORDER MARK}{"report_id":1}', '{"report_id":1}\x0c', "\xa0",
     '{"report_id":1',
+    *('{"report_id":1,"deep":' + "[" * 20_000 + core + "]" * 20_000 + "}" for core in ("1,", "[", "]", "[}", "1[]")),
+    '{"report_id":1,"player1":' + "[" * 20_000 + "]" * 20_000 + "}",
 ]
 
 
@@ -75,6 +78,16 @@ def test_a_folder_of_uploads_is_loaded_line_by_line(spark, store, tmp_path):
     ]
 
 
+def test_a_later_upload_replaces_only_the_files_that_it_brings(spark, store):
+    def load(*lines):
+        load_report_lines(store, table(spark, "report_lines", [(n, *line) for n, line in enumerate(lines)]))
+        published = store.table("uploaded_reports").select("file_name", "report_id"), store.table("refused_lines")
+        return sorted(tuples(published[0])), sorted(row.file_name for row in published[1].collect())
+
+    load(("a", '{"report_id":1}'), ("a", "?"), ("b", '{"report_id":2}'), ("b", "?"))
+    assert load(("b", '{"report_id":3}'), ("c", "?")) == ([("a", 1), ("b", 3)], ["a", "c"])
+
+
 def assert_names_survive(spark, names, destination):
     boards = [(n, 1, 2**63 - 1 - n, name, *((n, name) if n % 3 else (None, None))) for n, name in enumerate(names * 3)]
     events = table(spark, "tournaments", [(n, name) for n, name in enumerate(names * 3)])

@@ -1,17 +1,19 @@
 """Byes and boards on hand-worked cases."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
 
 from tests import brute_force
 from tests.awkward import write_folder
-from tests.support import assert_same_rows, board_text, field, matches, read_play, settings
+from tests.support import assert_same_rows, board_text, field, matches, read_play, settings, table
 from wallchart.errors import ByesExhaustedError
 from wallchart.operators.pairing import adjacent_pairings, bye_last_pairings, swiss_pairings
 from wallchart.operators.standings import standings
 from wallchart.queries import pairings
+from wallchart.runtime.scratch import materialize
 from wallchart.runtime.session import ROWS_PER_TASK
 
 
@@ -42,8 +44,33 @@ def test_pairing_the_current_tournament_fails_when_byes_have_run_out(spark, tmp_
         pairings.current_pairings(spark, write_folder(tmp_path, tables))
 
 
-@pytest.mark.slow
-def test_rematches_are_avoided_across_blocks(spark, tmp_path):
+def test_laws_of_pairing_hold_in_many_random_tournaments(spark):
+    rng, players, log = random.Random(8), [], []
+    for event in range(150):
+        members = range(len(players), len(players) + rng.randint(2, 9))
+        players += [(player, "P", event) for player in members]
+        for first, second in (rng.sample(members, 2) for _ in range(rng.randint(0, 20))):
+            log.append((len(log), event, first, *rng.choice([(second, first), (second, None), (None, first)])))
+    ranked = materialize(standings(table(spark, "players", players), table(spark, "match_records", log)))
+    byes = [match[2] for match in log if match[3] is None]
+    totals = ranked.selectExpr("sum(wins)", "sum(total_matches)").first()
+    assert tuple(totals) == (sum(match[4] is not None for match in log), 2 * len(log) - len(byes))
+
+    boards, sizes = swiss_pairings(ranked).collect(), Counter(event for _, _, event in players)
+    by_rank = [board for board in adjacent_pairings(ranked).collect() if sizes[board.tournament] % 2 == 0]
+    bye_last = [board for board in bye_last_pairings(ranked).collect() if sizes[board.tournament] % 2 == 1]
+    assert_same_rows(boards, by_rank + bye_last)
+    pairable = {event for player, _, event in players if sizes[event] % 2 == 0 or player not in byes}
+    seated = sorted(player for board in boards for player in (board.id1, board.id2) if player is not None)
+    assert seated == [player for player, _, event in players if event in pairable]
+    assert not {board.id1 for board in boards if board.id2 is None} & set(byes)
+
+    reordered = table(spark, "players", players[::-1]).repartition(3), table(spark, "match_records", log[::-1])
+    assert_same_rows(swiss_pairings(standings(*reordered)).collect(), boards)
+
+
+@pytest.mark.parametrize("rows_per_task", [16, pytest.param(8, marks=pytest.mark.slow)])
+def test_rematches_are_avoided_across_blocks(spark, tmp_path, rows_per_task):
     """All games are draws, so rank follows id and who has met whom can be laid out freely."""
     rng = random.Random(5)
     everyone = list(combinations(range(21), 2))
@@ -59,5 +86,5 @@ def test_rematches_are_avoided_across_blocks(spark, tmp_path):
     folder = write_folder(tmp_path, {"players": players, "match_records": [(n, *game) for n, game in enumerate(games)]})
     expected = list(brute_force.rematch_avoiding_pairings(*read_play(folder)))
     assert any(is_rematch for *_, is_rematch in expected)
-    with settings(spark, {ROWS_PER_TASK: 8}):
+    with settings(spark, {ROWS_PER_TASK: rows_per_task}):
         assert_same_rows(pairings.rematch_avoiding_pairings(spark, folder).collect(), expected)

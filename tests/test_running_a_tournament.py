@@ -9,11 +9,12 @@ from wallchart.operators.tournaments import count_players, current_tournament
 from wallchart.plans.ingest import register_players, report_matches, start_tournaments
 from wallchart.plans.maintenance import delete_matches, delete_players, reset_store
 from wallchart.plans.rounds import close_round, open_tournaments
+from wallchart.sources.store import Store
 
 
 def start(store, request_id=1):
-    start_tournaments(store, table(store.spark, "tournament_requests", [(request_id, "Club night")]))
-    return current_tournament(store.table("tournaments"))
+    receipts = start_tournaments(store, table(store.spark, "tournament_requests", [(request_id, "Club night")]))
+    return receipts.accepted().first().id
 
 
 def sign_ups(spark, count, first=1):
@@ -39,7 +40,36 @@ def final_standings(store):
 
 
 def test_each_new_tournament_takes_the_next_id_and_becomes_current(store):
-    assert [start(store, 7), start(store, 3)] == [1, 2]
+    assert [start(store, 7), start(store, 3), start(store, 7)] == [1, 2, 1]
+    assert current_tournament(store.table("tournaments")) == 2
+
+
+def test_sql_sees_every_write_without_a_refresh(spark, store):
+    def shown():
+        return tuples(spark.sql("SELECT player_id, wins, total_matches FROM standings"))
+
+    reset_store(store)
+    start(store)
+    assert shown() == []
+    register_players(store, sign_ups(spark, 4))
+    assert shown() == [(1, 0, 0), (2, 0, 0), (3, 0, 0), (4, 0, 0)]
+    report_matches(store, table(spark, "match_reports", [(1, None, 2, 1), (2, None, 3, 2), (3, None, 2, None)]))
+    assert shown() == [(2, 2, 3), (3, 1, 1), (1, 0, 1), (4, 0, 0)]
+    asked = ", ".join(f"played_opponents({arguments})" for arguments in ("2, 1", "4, 1", "2, 9", "NULL, 1"))
+    assert tuples(spark.sql(f"SELECT {asked}")) == [([1, 3, None], [], [], None)]
+    per_row = spark.sql("SELECT id, size(played_opponents(id, tournament)) FROM players")
+    assert dict(tuples(per_row)) == {1: 1, 2: 3, 3: 1, 4: 0}
+    delete_matches(Store.open(spark, store.root))
+    assert shown() == [(1, 0, 0), (2, 0, 0), (3, 0, 0), (4, 0, 0)]
+    delete_players(Store.open(spark, store.root))
+    assert shown() == []
+
+
+def test_nothing_published_names_a_deleted_player(store):
+    play(store, size=3, rounds=1)
+    delete_matches(store)
+    delete_players(store)
+    assert not {"standings", "boards", "first_round_boards"} & Store.open(store.spark, store.root).folders.keys()
 
 
 def test_an_empty_store_can_be_cleared(store):
@@ -76,10 +106,12 @@ def test_reports_become_wins_draws_and_byes_or_are_refused(spark, store):
     register_players(store, sign_ups(spark, 2))
     sent = [(1, 2, False), (2, 1, None), (1, 2, True), (1, None, True), (None, 2, True), (None, None), (1, 1), (1, 3)]
     reports = [(n, None, *row) for n, row in enumerate(sent)] + [(8, 2, 1, 2)]
-    report_matches(store, table(spark, "match_reports", reports))
+    receipts = report_matches(store, table(spark, "match_reports", reports))
+    assert set(tuples(report_matches(store, receipts.sent).all())) == set(tuples(receipts.all()))
+    assert sorted(tuples(receipts.accepted())) == [(report, report + 1, 1) for report in range(5)]
     stored = [(1, 1, 1, 2, 1), (2, 1, 2, 1, 2), (3, 1, 1, 2, None), (4, 1, 1, None, 1), (5, 1, 2, None, 2)]
     assert sorted(tuples(store.table("match_records"))) == stored
-    reasons = dict(tuples(store.table("refused_reports").select("report_id", "reason")))
+    reasons = dict(tuples(receipts.refused().select("report_id", "reason")))
     assert reasons == {5: "no_players", 6: "self_play", 7: "unknown_player", 8: "unknown_tournament"}
 
     with pytest.raises(PlayersInUseError):

@@ -1,5 +1,6 @@
 """What keeps jobs balanced on large, lopsided data: slices, splittable joins, pushdown and scratch space."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -7,17 +8,20 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.awkward import write_folder
-from tests.support import assert_same_rows, read_play, read_rows, settings, tuples
+from tests.support import assert_same_rows, event_log, read_play, read_rows, settings, tuples
 from wallchart.operators.standings import field_standings
 from wallchart.queries.catalog import QUERIES
 from wallchart.runtime import skew
-from wallchart.runtime.scratch import materialize, scratch_scope
+from wallchart.runtime.scratch import frees_scratch, materialize, scratch_scope
+from wallchart.runtime.session import ROWS_PER_TASK
 from wallchart.sources.tables import load_play
 
-# Spark's thresholds scaled down to the size of a test, with nothing small enough to broadcast.
+# Spark's thresholds scaled down to the size of a test, with nothing small enough to broadcast, and with Spark's own
+# defaults in place of the library's.
 LIKE_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": 0,
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
@@ -78,13 +82,54 @@ def test_a_lookup_is_split_where_a_plain_join_is_not(spark, lopsided, capsys):
         assert "skew=true" in plan_of(skew.lookup(lopsided, sizes, ["g"]), capsys)
 
 
-def test_the_tie_break_join_is_split_for_a_house_player(spark, tmp_path, capsys):
-    ids = spark.range(0, 6000, 1, 8)
-    ids.selectExpr("id", "'P' AS name", "1L AS tournament").write.parquet(f"{tmp_path}/players.parquet")
+@pytest.fixture(scope="module")
+def house(spark, tmp_path_factory):
+    """One tournament in which player 0 has met everyone else."""
+    folder, ids = tmp_path_factory.mktemp("house"), spark.range(0, 6000, 1, 8)
+    ids.selectExpr("id", "'P' AS name", "1L AS tournament").write.parquet(f"{folder}/players.parquet")
     log = ids.where("id > 0").selectExpr("id", "1L AS tournament", "0L AS player1", "id AS player2", "0L AS winner")
-    log.write.parquet(f"{tmp_path}/match_records.parquet")
+    log.write.parquet(f"{folder}/match_records.parquet")
+    return write_folder(folder, {"tournaments": [(1, "Open")]})
+
+
+def test_the_tie_break_join_is_split_for_a_house_player(spark, house, capsys):
+    with settings(spark, LIKE_A_CLUSTER):
+        assert "skew=true" in plan_of(QUERIES["opponent_match_wins"](spark, house), capsys)
+
+
+@pytest.mark.parametrize(
+    ("name", "hot_keys"),
+    [
+        ("iterated_opponent_strength", {"opponent"}),
+        ("leader_win_chains", {"tournament", "tournament player1"}),
+        ("suspicious_results", {"tournament", "tournament player1", "player1"}),
+        ("export_pairing_sheets", {"tournament"}),
+    ],
+)
+def test_joins_on_a_house_player_or_the_one_big_field_are_split(spark, house, tmp_path, name, hot_keys):
+    def split_keys(node):
+        if join := re.match(r"\w+Join\(skew=true\) \[(.*?)\]", node["simpleString"]):
+            yield " ".join(re.findall(r"\b([a-z]\w*)#", join[1]))
+        for child in node["children"]:
+            yield from split_keys(child)
+
+    with settings(spark, {**LIKE_A_CLUSTER, ROWS_PER_TASK: 1000}), event_log(spark, tmp_path) as log:
+        QUERIES[name](spark, house).collect()
+    assert hot_keys <= {keys for plan in log.plans for keys in split_keys(plan)}
+
+
+def test_twenty_passes_do_not_shuffle_the_games_again(spark, tmp_path):
+    games = [(100 * a + b, 1, a, b, a) for a in range(100) for b in range(a)]
+    folder = write_folder(tmp_path, {"players": [(player, "P", 1) for player in range(100)], "match_records": games})
+    with settings(spark, {ROWS_PER_TASK: 2000}), event_log(spark, tmp_path) as log:
+        QUERIES["win_graph_scores"](spark, folder).collect()
+    assert log.rows_shuffled < 7 * len(games)
+
+
+def test_standings_scan_the_log_once(spark, awkward_dir, capsys):
     with settings(spark, LIKE_A_CLUSTER):
-        assert "skew=true" in plan_of(QUERIES["opponent_match_wins"](spark, str(tmp_path)), capsys)
+        scans = re.findall(r"FileScan parquet \[.*?\]", plan_of(QUERIES["standings"](spark, awkward_dir), capsys))
+    assert sum("winner" in scan for scan in scans) == 1
 
 
 @pytest.mark.parametrize("name", ["standings", "bye_last_pairings", "played_opponents", "refused_reports", "podiums"])
@@ -97,7 +142,11 @@ def test_core_plans_stay_in_the_jvm_and_off_single_tasks(spark, awkward_dir, cap
 
 def test_one_tournament_is_filtered_at_the_scan(spark, awkward_dir, capsys):
     with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
-        assert plan_of(field_standings(*load_play(spark, awkward_dir), 9), capsys).count("EqualTo(tournament,9)") >= 4
+        plan = plan_of(field_standings(*load_play(spark, awkward_dir), 9), capsys)
+    scans = [scan for scan in re.findall("FileScan.*", plan) if awkward_dir in scan]
+    filtered = [scan for scan in scans if "EqualTo(tournament,9)" in scan]
+    assert {"winner" in scan for scan in filtered} == {True, False}
+    assert len(scans) - len(filtered) <= 2, "only the guests and their wins are looked for elsewhere"
 
 
 def test_scratch_tables_live_in_the_shared_folder_until_freed(spark):
@@ -112,10 +161,18 @@ def test_scratch_tables_live_in_the_shared_folder_until_freed(spark):
     assert str(folder(second).parent) in spark.sparkContext.getCheckpointDir()
 
 
-@pytest.mark.slow
+def test_an_operator_frees_what_its_result_does_not_read(spark):
+    @frees_scratch
+    def twice(rows):
+        return materialize(materialize(rows).union(rows))
+
+    with scratch_scope(spark) as left:
+        assert (twice(spark.range(3)).count(), len(left)) == (6, 1)
+
+
+@pytest.mark.parametrize("size", [60, pytest.param(400, marks=pytest.mark.slow)])
 @pytest.mark.parametrize("name", ["opponent_groups", "win_cycle_groups"])
-def test_one_long_circle_of_wins_with_a_tail(spark, tmp_path, tiny_tasks, name):
-    size = 400
+def test_one_long_circle_of_wins_with_a_tail(spark, tmp_path, tiny_tasks, name, size):
     players = [(player, "P", 1) for player in range(size + 60)]
     circle = [(n * 37 % size, 1, n, (n + 1) % size, n) for n in range(size)]
     tail = [(n, 1, n - 1, n, n - 1) for n in range(size, size + 60)]
@@ -123,11 +180,12 @@ def test_one_long_circle_of_wins_with_a_tail(spark, tmp_path, tiny_tasks, name):
     assert_same_rows(QUERIES[name](spark, folder).collect(), getattr(brute_force, name)(*read_play(folder)))
 
 
-@pytest.mark.slow
-def test_a_long_chain_of_deletions_that_each_hang_on_the_last(spark, tmp_path, tiny_tasks):
+@pytest.mark.parametrize("length", [32, pytest.param(200, marks=pytest.mark.slow)])
+def test_a_long_chain_of_deletions_that_each_hang_on_the_last(spark, tmp_path, tiny_tasks, length):
     calls = [("start_tournament", "T"), ("register_player", "P"), ("delete_players",)]
-    for deleted in range(1, 200):
-        calls += [("register_player", "P"), ("report_match", None, deleted + (deleted == 150)), ("delete_players",)]
+    for deleted in range(1, length):
+        named = deleted + (deleted == length * 3 // 4)
+        calls += [("register_player", "P"), ("report_match", None, named), ("delete_players",)]
     folder = write_folder(tmp_path, {"call_log": [(call_id, 1, *call) for call_id, call in enumerate(calls)]})
     with settings(spark, {**LIKE_A_CLUSTER, "spark.sql.shuffle.partitions": 3}):
         replayed = QUERIES["replay_calls"](spark, folder).collect()

@@ -1,5 +1,6 @@
 """Commits, merges, and jobs that are stopped and run again."""
 
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from itertools import count
 from pathlib import Path
@@ -72,6 +73,14 @@ def test_the_later_of_two_writers_is_refused(spark, store):
         rival.commit()
 
 
+def test_exactly_one_of_many_simultaneous_commits_succeeds(spark, store):
+    with ThreadPoolExecutor(8) as pool:
+        for _ in range(10):
+            rivals = [Store(spark, store.root) for _ in range(8)]
+            attempts = [pool.submit(rival.commit) for rival in rivals]
+            assert sum(attempt.exception() is None for attempt in attempts) == 1
+
+
 def test_a_mistyped_location_is_not_taken_for_an_empty_store(spark, store):
     with pytest.raises(StoreError, match="no store"):
         Store.open(spark, store.root)
@@ -93,9 +102,10 @@ def test_merges_replace_add_and_withdraw_and_are_folded_in_time(spark, store, mo
     def merge(rows, keys=None):
         withdrawn = table(spark, "boards", [(key,) for key in keys]) if keys else None
         store.merge("boards", table(spark, "boards", rows), ["tournament"], withdrawn)
+        store.gather()
         return sorted(tuples(store.table("boards").select("tournament", "board")))
 
-    monkeypatch.setattr(store_module, "MAX_REVISIONS", 3)
+    monkeypatch.setattr(store_module, "FOLDERS_PER_TIER", 4)
     assert merge([(1, 1), (1, 2), (2, 1)]) == [(1, 1), (1, 2), (2, 1)]
     assert merge([(1, 7), (3, 1)]) == [(1, 7), (2, 1), (3, 1)]
     assert merge([(3, 8)], keys=[1, 3]) == [(2, 1), (3, 8)]
@@ -104,6 +114,36 @@ def test_merges_replace_add_and_withdraw_and_are_folded_in_time(spark, store, mo
     assert not store.revisions
 
 
+def test_small_merges_are_gathered_without_rewriting_a_large_table(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "FOLDERS_PER_TIER", 2)
+    store.replace("skipped_tournaments", spark.range(50_000).selectExpr("id AS tournament", "1 AS total_players"))
+    base = store.folders["skipped_tournaments"]
+    for rows, keys in [([(0, 3), (1, 3)], [0, 1]), ([(1, 5)], [1, 2]), ([], [0]), ([(3, 7)], [3])]:
+        changes = table(spark, "skipped_tournaments", rows), table(spark, "skipped_tournaments", zip(keys))
+        store.merge("skipped_tournaments", changes[0], ["tournament"], changes[1])
+        store.gather()
+    assert (store.folders["skipped_tournaments"], len(store.revisions["skipped_tournaments"])) == (base, 1)
+    assert sorted(tuples(store.table("skipped_tournaments").where("tournament < 5"))) == [(1, 5), (3, 7), (4, 1)]
+
+
+def test_what_was_added_since_a_mark_is_still_known_after_gathering(spark, store, monkeypatch):
+    def ids(rows):
+        return sorted(row.id for row in rows.collect())
+
+    monkeypatch.setattr(store_module, "FOLDERS_PER_TIER", 2)
+    marks = []
+    for number in range(6):
+        marks.append(store.mark("tournaments"))
+        store.append("tournaments", table(spark, "tournaments", [(number, "Open")]))
+        store.gather()
+    assert len(store.folders["tournaments"]) == 3
+    for number, mark in enumerate(marks):
+        assert ids(store.as_of("tournaments", mark)) == list(range(number))
+        assert ids(store.added_since("tournaments", mark)) == list(range(number, 6))
+    store.clear("tournaments")
+    assert store.added_since("tournaments", marks[3]) is None
+
+
 def test_closing_a_round_survives_stops(spark, awkward_dir, filled, with_stops):
     store = with_stops(rounds.close_round, filled, *load(spark, awkward_dir, "match_reports"))
     assert_like_query(store.table("match_records"), "report_matches", awkward_dir)
@@ -151,3 +191,24 @@ def test_stored_standings_follow_upserts_compaction_and_deletes(spark, awkward_d
     maintenance.delete_matches(filled)
     rounds.stage_standings(filled)
     assert_same_rows(filled.table("standings").collect(), unplayed_standings(filled.table("players")).collect())
+
+
+def test_compaction_sorts_records_across_few_files_and_keeps_the_counters(spark, store):
+    for part in range(3):
+        rows = spark.range(part, 250_000, 3).selectExpr("id", "string(id) AS name", "id * 7919 % 40 AS tournament")
+        store.append("players", rows)
+    store.save_last_id("players", 300_000)
+    before = store.table("players")
+    maintenance.compact(store)
+    stored = maintenance.record_positions(Store.open(spark, store.root)).orderBy("file_no", "row_no").toArrow()
+    assert stored["file_no"].unique().to_pylist() == [1, 2, 3]
+    assert stored.select(before.columns) == before.orderBy("tournament", "id").toArrow()
+    assert Store.open(spark, store.root).last_id("players") == 300_000
+
+
+def test_a_compaction_that_would_change_a_row_takes_no_effect(spark, filled, monkeypatch):
+    rearrange, folders = Store.rearrange, dict(filled.folders)
+    monkeypatch.setattr(Store, "rearrange", lambda store, name, rows: rearrange(store, name, rows.fillna(0)))
+    with pytest.raises(StoreError, match="match_records differ"):
+        maintenance.compact(filled)
+    assert Store.open(spark, filled.root).folders == folders

@@ -1,6 +1,7 @@
 """Streams fed in several batches, in any order, with late copies, a failure and restarts."""
 
 import random
+import threading
 from datetime import UTC, datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -10,8 +11,11 @@ from pyspark.errors import StreamingQueryException
 from tests import brute_force
 from tests.awkward import write_folder
 from tests.support import arrow_table, assert_like_query, assert_same_rows, board_text, match_rows, read_rows, tuples
+from wallchart.errors import StoreError
+from wallchart.plans import rounds
 from wallchart.queries.workspace import store_holding
 from wallchart.schemas import RECORD_TABLES
+from wallchart.sources import store as store_module
 from wallchart.sources.store import Store
 from wallchart.sources.tables import stream_table
 from wallchart.streaming import live, monitors, runner
@@ -42,7 +46,8 @@ class Feed:
 
         def commit_and_die(store):
             commit(store)
-            raise RuntimeError("lost before Spark could note the batch as done")
+            if threading.current_thread() is not threading.main_thread():
+                raise RuntimeError("lost before Spark could note the batch as done")
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost before"):
             patch.setattr(Store, "commit", commit_and_die)
@@ -70,8 +75,15 @@ def test_monitors(spark, awkward_dir, filled, tmp_path, monkeypatch, monitor, pu
     assert_like_query(store.table("refused_reports"), "refused_reports", awkward_dir)
 
 
-def test_live_standings_and_boards(spark, awkward_dir, filled, tmp_path, monkeypatch):
-    Feed(spark, tmp_path, "match_reports", live.live_pairings, filled.root).deliver_badly(awkward_dir, monkeypatch)
+def test_standings_are_there_before_any_report_and_are_never_computed_afresh(
+    spark, awkward_dir, filled, tmp_path, monkeypatch
+):
+    feed = Feed(spark, tmp_path, "match_reports", live.live_pairings, filled.root)
+    feed.catch_up()
+    assert_like_query(Store.open(spark, filled.root).table("standings"), "standings", awkward_dir)
+    monkeypatch.setattr(store_module, "FOLDERS_PER_TIER", 2)
+    monkeypatch.delattr(rounds, "standings")
+    feed.deliver_badly(awkward_dir, monkeypatch)
     store = Store.open(spark, filled.root)
     assert_like_query(store.table("standings"), "live_standings", awkward_dir)
     assert_like_query(store.table("live_boards"), "live_pairings", awkward_dir)
@@ -79,7 +91,7 @@ def test_live_standings_and_boards(spark, awkward_dir, filled, tmp_path, monkeyp
 
 
 def test_live_registrations_with_folders_gathered_on_the_way(spark, awkward_dir, filled, tmp_path, monkeypatch):
-    monkeypatch.setattr(runner, "MAX_FOLDERS", 2)
+    monkeypatch.setattr(store_module, "FOLDERS_PER_TIER", 3)
     Feed(spark, tmp_path, "registrations", live.live_registrations, filled.root).deliver_badly(awkward_dir, monkeypatch)
     store = Store.open(spark, filled.root)
     assert len(store.folders["players"]) == 2
@@ -88,6 +100,19 @@ def test_live_registrations_with_folders_gathered_on_the_way(spark, awkward_dir,
     assert new_ids == list(range(filled.last_id("players") + 1, store.last_id("players") + 1))
 
 
+def test_field_sizes_are_there_before_any_sign_up(spark, awkward_dir, filled, tmp_path):
+    Feed(spark, tmp_path, "registrations", live.live_registrations, filled.root).catch_up()
+    assert_like_query(Store.open(spark, filled.root).table("field_sizes"), "count_players", awkward_dir)
+
+
+def test_a_second_monitor_is_refused_the_first_ones_folder(spark, filled, tmp_path):
+    places = filled.root, str(tmp_path / "output")
+    feed = Feed(spark, tmp_path, "match_reports", monitors.watch_reports, *places, monitors.hourly_results)
+    feed.catch_up()
+    with pytest.raises(StoreError, match="folder of its own"):
+        monitors.watch_reports(stream_table(spark, feed.name, str(feed.folder)), *places, monitors.round_sessions)
+
+
 def test_a_batch_is_applied_again_when_another_job_commits_first(spark, store, tmp_path):
     def step(own, batch):
         own.append("tournaments", batch)

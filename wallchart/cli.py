@@ -14,14 +14,16 @@ from wallchart.errors import WallchartError
 from wallchart.operators.standings import field_standings, listing, standings
 from wallchart.operators.tournaments import current_tournament
 from wallchart.plans import archive, ingest, maintenance, rounds
+from wallchart.plans.dump import export_dump
 from wallchart.plans.snapshot import snapshot_database
+from wallchart.plans.views import follow_in_sql
 from wallchart.queries.catalog import QUERIES
 from wallchart.runtime import files
 from wallchart.runtime.session import get_session
 from wallchart.schemas import RECORD_TABLES
 from wallchart.sources.database import Database
 from wallchart.sources.store import Store
-from wallchart.sources.tables import load_archive, read_table, stream_table, table_path
+from wallchart.sources.tables import load_archive, read_table, stream_table, table_paths
 from wallchart.sources.uploads import read_upload_folder
 from wallchart.streaming import live, monitors
 
@@ -49,7 +51,7 @@ def reset(spark: SparkSession, store: str) -> None:
 @command
 def adopt(spark: SparkSession, store: str, data_dir: str) -> None:
     """Create a store over the tournaments, players and matches of a data folder, without copying them."""
-    Store.adopt(spark, store, {name: table_path(data_dir, name) for name in RECORD_TABLES})
+    Store.adopt(spark, store, {name: table_paths(data_dir, name) for name in RECORD_TABLES})
 
 
 @command
@@ -59,22 +61,38 @@ def snapshot(spark: SparkSession, store: str, jdbc_url: str, options_file: str =
     snapshot_database(Store(spark, store), Database(jdbc_url, options), full)
 
 
+@command
+def write(
+    spark: SparkSession, store: str, requests: str = "", registrations: str = "", reports: str = "", receipts: str = ""
+) -> None:
+    """Store the given feeds in turn and say how each fared. --receipts names a folder for the answer to every row."""
+    opened = Store.open(spark, store)
+    for (feed, job), path in zip(ingest.WRITES.items(), (requests, registrations, reports)):
+        if path:
+            answers = job(opened, read_table(spark, feed, path)).all()
+            figures = "count(new_id)", "count(reason)", "min(new_id)", "max(new_id)"
+            accepted, refused, first, last = answers.selectExpr(*figures).first()
+            print(f"{feed}: {accepted} accepted, {refused} refused" + (f"; ids {first} to {last}" if accepted else ""))
+            if receipts:
+                answers.write.parquet(f"{receipts}/{feed}")
+
+
 @command
 def start_tournaments(spark: SparkSession, store: str, requests: str) -> None:
     """Start the requested tournaments."""
-    ingest.start_tournaments(Store.open(spark, store), read_table(spark, "tournament_requests", requests))
+    write(spark, store, requests=requests)
 
 
 @command
 def register(spark: SparkSession, store: str, registrations: str) -> None:
     """Register sign-ups as players."""
-    ingest.register_players(Store.open(spark, store), read_table(spark, "registrations", registrations))
+    write(spark, store, registrations=registrations)
 
 
 @command
 def report(spark: SparkSession, store: str, reports: str) -> None:
     """Record match reports."""
-    ingest.report_matches(Store.open(spark, store), read_table(spark, "match_reports", reports))
+    write(spark, store, reports=reports)
 
 
 @command
@@ -132,10 +150,16 @@ def start_season(spark: SparkSession, store: str, season: str, registrations: st
 
 @command
 def compact(spark: SparkSession, store: str) -> None:
-    """Rewrite the tables that have grown in many small pieces."""
+    """Rewrite a store that has grown in many small pieces as few sorted files."""
     maintenance.compact(Store.open(spark, store))
 
 
+@command
+def dump(spark: SparkSession, store: str, destination: str) -> None:
+    """Write the records into a new folder as bulk-load files for a database with 32-bit ids."""
+    export_dump(Store.open(spark, store), destination)
+
+
 @command
 def load_uploads(spark: SparkSession, output: str, folder: str) -> None:
     """Read a folder of JSON-lines files into typed reports and a quarantine."""
@@ -196,15 +220,16 @@ def show_standings(spark: SparkSession, store: str, all_tournaments: bool = Fals
 
 @command
 def sql(spark: SparkSession, store: str, statement: str, rows: int = 20) -> None:
-    """Run SQL over a store's tables, quarantines and standings view."""
-    maintenance.create_views(Store.open(spark, store))
+    """Run SQL over a store's tables, its standings and opponents views, and played_opponents(player, tournament)."""
+    follow_in_sql(Store.open(spark, store))
     spark.sql(statement).show(rows, truncate=40)
 
 
 @command
-def query(spark: SparkSession, name: str, data_dir: str, output: str = "", rows: int = 20) -> None:
-    """Run a ready-made query over a data folder; print its first rows, or write it to a new Parquet folder."""
-    result = _choose(QUERIES, name)(spark, data_dir)
+def query(spark: SparkSession, name: str, source: str, output: str = "", rows: int = 20) -> None:
+    """Run a ready-made query over a data folder or a store; print its first rows, or write a new Parquet folder."""
+    store = Store(spark, source)
+    result = _choose(QUERIES, name)(spark, store.as_source() if store.version else source)
     if output:
         result.write.parquet(output)
     else:

@@ -1,5 +1,7 @@
 """Bringing standings up to date from new results, without adding up the whole log again."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,27 +12,33 @@ from wallchart.runtime.skew import lookup
 
 _COUNTS = ["wins", "total_matches", "omw", "byes"]
 
+# Takes a column of player ids and gives at least the stored rows that are about those players.
+RowsAbout = Callable[[DataFrame], DataFrame]
+
 
 def unplayed_standings(players: DataFrame) -> DataFrame:
     """The standings of players who have only just signed up."""
     return entrants(players).selectExpr("*", *[f"0L AS {count}" for count in _COUNTS])
 
 
-def changed_standings(table: DataFrame, old_matches: DataFrame, new_matches: DataFrame) -> DataFrame:
-    """The rows of ``table``, the standings over ``old_matches``, that ``new_matches`` change, with their new values.
+def changed_standings(standings_of: RowsAbout, links_to: RowsAbout, new_matches: DataFrame) -> DataFrame:
+    """The standings rows that ``new_matches`` change, with their new values.
 
     A tie-break grows in two ways: a past opponent wins again, or a new opponent brings all their wins. Both involve
-    an opponent who is seated in a new match, so the old log is scanned once, for those players' seats only.
+    an opponent who is seated in a new match, so only the earlier ``tournament, player_id, opponent`` links to those
+    players are needed.
     """
+    seated_ids = seats(new_matches).select("player_id")
     # A guest gains nothing from a match, but still brings their wins to the opponent.
     gains = materialize(
         seat_totals(new_matches)
         .withColumnRenamed("tournament", "played_in")
-        .join(table.selectExpr(*ENTRY, "wins AS old_wins"), "player_id")
+        .join(standings_of(seated_ids).selectExpr(*ENTRY, "wins AS old_wins"), "player_id")
         .groupBy(*ENTRY, "old_wins")
         .agg(*[F.expr(f"sum(if(played_in = tournament, {c}, 0)) AS {c}") for c in ("wins", "total_matches", "byes")])
     )
-    seated = seats(old_matches).selectExpr("*", "true AS is_old").union(seats(new_matches).selectExpr("*", "false"))
+    old_links = links_to(seated_ids).selectExpr(*ENTRY, "opponent", "true AS is_old")
+    seated = old_links.union(seats(new_matches).selectExpr(*ENTRY, "opponent", "false"))
     links = lookup(seated, gains.selectExpr("player_id AS opponent", "wins", "old_wins"), ["opponent"])
     omw_gains = links.groupBy(*ENTRY, "opponent").agg(F.expr("min(wins + if(is_old, 0, old_wins))").alias("omw"))
 
@@ -41,4 +49,4 @@ def changed_standings(table: DataFrame, old_matches: DataFrame, new_matches: Dat
         .agg(*[F.sum(count).alias(f"new_{count}") for count in _COUNTS])
     )
     updated = [f"{count} + coalesce(new_{count}, 0) AS {count}" for count in _COUNTS]
-    return table.join(totals, ENTRY).selectExpr(*ENTRY, "player_name", *updated)
+    return standings_of(totals.select("player_id")).join(totals, ENTRY).selectExpr(*ENTRY, "player_name", *updated)

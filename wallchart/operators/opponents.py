@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wallchart.functions.outcomes import unordered_pair
-from wallchart.operators.seats import ENTRY, seats
+from wallchart.operators.seats import ENTRY, entrants, seats
 from wallchart.runtime.skew import lookup, ordered_lists
 
 
@@ -27,6 +27,15 @@ def played_opponents(entries: DataFrame, matches: DataFrame, narrow: bool = Fals
     return entries.join(lists, ENTRY, "left").withColumn("opponents", byes_last)
 
 
+def opponent_lists(players: DataFrame, matches: DataFrame) -> DataFrame:
+    """The same arrays for all who are registered or seated, as a plain plan into which filters can be pushed."""
+    registered = entrants(players).selectExpr(*ENTRY, "NULL AS opponent", "false AS bye")
+    met = registered.union(seats(matches).selectExpr(*ENTRY, "opponent", "opponent IS NULL"))
+    ascending = "sort_array(collect_set(opponent))"
+    byes_last = F.expr(f"if(bool_or(bye), array_append({ascending}, NULL), {ascending})")
+    return met.groupBy(*ENTRY).agg(byes_last.alias("opponents"))
+
+
 def opponents_text(opponents: str = "opponents") -> Column:
     """An array of opponents as people read it, such as ``3,17,bye``."""
     return F.array_join(F.col(opponents).cast("array<string>"), ",", "bye")

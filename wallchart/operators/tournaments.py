@@ -8,7 +8,8 @@ from wallchart.errors import NoTournamentError
 
 def newest_tournament(tournaments: DataFrame) -> int | None:
     """The largest tournament id, or None before the first tournament."""
-    return tournaments.agg(F.max("id")).first()[0]
+    newest = tournaments.select("id").orderBy(F.desc("id")).first()
+    return newest.id if newest else None
 
 
 def current_tournament(tournaments: DataFrame) -> int:

@@ -27,10 +27,10 @@ def screen_lines(parsed: DataFrame, tournaments: DataFrame, players: DataFrame)
 
 
 def receipts(judged: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Per file: its lines of each kind, and the different reports they deliver that its ``earlier`` lines had not."""
+    """Per file: its lines of each kind, and the different reports they deliver that it had not ``earlier``."""
     key = ["file_name", "report_id"]
     delivered = judged.where("status = 'accepted'").select(*key).distinct()
-    repeats = lookup(earlier.where("status = 'accepted'"), delivered, key, "left_semi").select(*key).distinct()
+    repeats = lookup(earlier, delivered, key, "left_semi").select(*key).distinct()
     reports = delivered.join(repeats, key, "left_anti").groupBy("file_name").agg(F.count("*").alias("accepted_reports"))
     lines = judged.groupBy("file_name").agg(
         F.count("*").alias("total_lines"),

@@ -4,99 +4,131 @@ Every input row is judged once. It either becomes a record under the next free i
 to a quarantine with the reason; a later copy of it is recognised from those two tables and ignored.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wallchart.functions.outcomes import outcome
 from wallchart.operators import intake
 from wallchart.operators.tournaments import require_tournament
 from wallchart.operators.uploads import parse_lines
-from wallchart.runtime.scratch import materialize
-from wallchart.runtime.skew import number_rows
+from wallchart.runtime.pruning import near
+from wallchart.runtime.scratch import materialize, scratch_scope
+from wallchart.runtime.skew import number_some
 from wallchart.sources.store import Store
 
 
 class Feed(NamedTuple):
-    """A kind of input: its id column, and where its accepted and refused rows are entered."""
+    """A kind of input: its id column, where its accepted and refused rows are entered, and the records it adds to."""
 
     key: str
     ledger: str
     quarantine: str
+    records: str | None = None
 
 
-REQUESTS = Feed("request_id", "applied_requests", "refused_requests")
-REGISTRATIONS = Feed("registration_id", "applied_registrations", "refused_registrations")
-REPORTS = Feed("report_id", "applied_reports", "refused_reports")
+REQUESTS = Feed("request_id", "applied_requests", "refused_requests", "tournaments")
+REGISTRATIONS = Feed("registration_id", "applied_registrations", "refused_registrations", "players")
+REPORTS = Feed("report_id", "applied_reports", "refused_reports", "match_records")
 
 
-def unseen(store: Store, feed: Feed, rows: DataFrame) -> DataFrame:
-    """One copy of each row that the store has not judged yet."""
-    seen = store.table(feed.ledger).select(feed.key).union(store.table(feed.quarantine).select(feed.key))
-    # Picking out the repeats first lets a small batch scan the ledger instead of shuffling it.
-    repeats = seen.join(rows.select(feed.key).distinct(), feed.key, "left_semi")
-    return intake.once(rows, feed.key).join(repeats, feed.key, "left_anti")
+class Receipts(NamedTuple):
+    """What became of the rows of one write, whether they were judged now or when they were first sent."""
 
+    store: Store
+    feed: Feed
+    sent: DataFrame
 
-def set_aside_refused(store: Store, feed: Feed, screened: DataFrame) -> DataFrame | None:
-    """Quarantine the refused rows and return the accepted ones, or None if there are none."""
-    screened = materialize(screened)
-    total, refusals = screened.agg(F.count("*"), F.count("reason")).first()
-    if refusals:
-        store.append(feed.quarantine, intake.refused(screened))
-    return intake.accepted(screened) if total > refusals else None
+    def _entered_in(self, name: str) -> DataFrame:
+        ids = self.sent.select(self.feed.key)
+        return self.store.rows_near(name, ids).join(ids.distinct(), self.feed.key, "left_semi")
 
+    def accepted(self) -> DataFrame:
+        """Each accepted row's own id, with the ``id`` that it was stored under and its ``tournament``."""
+        entered = self._entered_in(self.feed.ledger)
+        return entered.withColumn("tournament", F.col("id")) if self.feed is REQUESTS else entered
 
-def _append_with_ids(store: Store, feed: Feed, table: str, rows: DataFrame) -> None:
-    numbered, last_id = number_rows(rows, [feed.key], "id", after=store.last_id(table))
-    store.append(table, numbered, ledger=feed.ledger)
-    store.save_last_id(table, last_id)
+    def refused(self) -> DataFrame:
+        """The refused rows, each with its ``reason``."""
+        return self._entered_in(self.feed.quarantine)
 
+    def all(self) -> DataFrame:
+        """``source_id, accepted, new_id, tournament, reason``, once for each id that was sent."""
+        source_id = f"{self.feed.key} AS source_id"
+        taken = self.accepted().selectExpr(source_id, "true AS accepted", "id AS new_id", "tournament")
+        turned_away = self.refused().selectExpr(source_id, "false AS accepted", "reason")
+        return taken.unionByName(turned_away, allowMissingColumns=True)
 
-def stage_registrations(store: Store, registrations: DataFrame) -> None:
-    """Do the work of :func:`register_players`, leaving the commit to the caller."""
-    screened = intake.screen_registrations(unseen(store, REGISTRATIONS, registrations), store.table("tournaments"))
-    if (accepted := set_aside_refused(store, REGISTRATIONS, screened)) is not None:
-        _append_with_ids(store, REGISTRATIONS, "players", accepted)
 
+def unseen(store: Store, feed: Feed, rows: DataFrame) -> DataFrame:
+    """One copy of each row that the store has not judged yet."""
+    if feed.ledger not in store.folders and feed.quarantine not in store.folders:
+        return intake.once(rows, feed.key)
+    ids = rows.select(feed.key)
+    seen = store.table(feed.ledger).select(feed.key).union(store.table(feed.quarantine).select(feed.key))
+    # Picking out the repeats first lets a small batch skim the ledger instead of shuffling it.
+    repeats = seen.where(near(feed.key, ids)).join(ids.distinct(), feed.key, "left_semi")
+    return materialize(intake.once(rows, feed.key).join(repeats, feed.key, "left_anti"))
+
+
+def stage_screened(store: Store, feed: Feed, screened: DataFrame) -> None:
+    """Append the accepted rows under the next ids and quarantine the others, leaving the commit to the caller."""
+    last_id = store.last_id(feed.records)
+    numbered, taken, turned_away = number_some(screened, F.isnull("reason"), [feed.key], "id", after=last_id)
+    if turned_away:
+        store.append(feed.quarantine, intake.refused(numbered))
+    if taken:
+        accepted = intake.accepted(numbered)
+        store.append(feed.records, accepted.withColumns(outcome()) if feed is REPORTS else accepted, ledger=feed.ledger)
+        store.save_last_id(feed.records, last_id + taken)
+
+
+def _write(store: Store, feed: Feed, rows: DataFrame, screen: Callable[..., DataFrame], *parents: str) -> Receipts:
+    with scratch_scope(store.spark):
+        stage_screened(store, feed, screen(unseen(store, feed, rows), *map(store.table, parents)))
+    store.commit()
+    return Receipts(store.frozen(), feed, rows)
 
-def stage_reports(store: Store, reports: DataFrame) -> None:
-    """Do the work of :func:`report_matches`, leaving the commit to the caller."""
-    fresh = unseen(store, REPORTS, reports)
-    screened = intake.screen_reports(fresh, store.table("tournaments"), store.table("players"))
-    if (accepted := set_aside_refused(store, REPORTS, screened)) is not None:
-        _append_with_ids(store, REPORTS, "match_records", intake.resolve_outcomes(accepted))
 
+def stage_registrations(store: Store, registrations: DataFrame) -> None:
+    """Do the work of :func:`register_players`, leaving the commit to the caller."""
+    fresh = unseen(store, REGISTRATIONS, registrations)
+    stage_screened(store, REGISTRATIONS, intake.screen_registrations(fresh, store.table("tournaments")))
 
-def start_tournaments(store: Store, requests: DataFrame) -> None:
+
+def start_tournaments(store: Store, requests: DataFrame) -> Receipts:
     """Start the named tournaments under consecutive ids in request order; the last becomes the current one."""
-    screened = intake.screen_requests(unseen(store, REQUESTS, requests))
-    if (accepted := set_aside_refused(store, REQUESTS, screened)) is not None:
-        _append_with_ids(store, REQUESTS, "tournaments", accepted)
-    store.commit()
+    return _write(store, REQUESTS, requests, intake.screen_requests)
 
 
-def register_players(store: Store, registrations: DataFrame) -> None:
+def register_players(store: Store, registrations: DataFrame) -> Receipts:
     """Register sign-ups under consecutive ids in registration order. Fails if no tournament exists."""
     require_tournament(store.table("tournaments"))
-    stage_registrations(store, registrations)
-    store.commit()
+    return _write(store, REGISTRATIONS, registrations, intake.screen_registrations, "tournaments")
 
 
-def report_matches(store: Store, reports: DataFrame) -> None:
+def report_matches(store: Store, reports: DataFrame) -> Receipts:
     """Record reports as wins, draws and byes under consecutive ids in report order. Fails if no tournament exists."""
     require_tournament(store.table("tournaments"))
-    stage_reports(store, reports)
-    store.commit()
+    return _write(store, REPORTS, reports, intake.screen_reports, "tournaments", "players")
+
+
+# The write that takes each feed, in the order in which they build on each other.
+WRITES = {"tournament_requests": start_tournaments, "registrations": register_players, "match_reports": report_matches}
 
 
 def load_report_lines(store: Store, lines: DataFrame) -> DataFrame:
     """Publish the readable lines of an upload as ``uploaded_reports`` and the malformed ones as ``refused_lines``.
 
-    Returns every line with its status. Each load stands in for the one before.
+    Returns every line with its status. A file that is loaded again replaces its earlier lines; other files' stay.
     """
     parsed = materialize(parse_lines(lines))
-    store.replace("uploaded_reports", parsed.where("status = 'ok'"))
-    store.replace("refused_lines", parsed.where("status = 'malformed'").withColumnRenamed("status", "reason"))
+    loaded = parsed.select("file_name").distinct()
+    malformed = parsed.where("status = 'malformed'").withColumnRenamed("status", "reason")
+    store.merge("uploaded_reports", parsed.where("status = 'ok'"), ["file_name"], keys=loaded)
+    store.merge("refused_lines", malformed, ["file_name"], keys=loaded)
+    store.gather()
     store.commit()
     return parsed.drop("line_text")

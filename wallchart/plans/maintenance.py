@@ -6,26 +6,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wallchart.errors import PlayersInUseError
-from wallchart.operators.standings import published, standings
+from wallchart.errors import PlayersInUseError, StoreError
 from wallchart.operators.tournaments import require_tournament
 from wallchart.plans.ingest import register_players
-from wallchart.schemas import RECORD_TABLES, SCHEMAS
+from wallchart.plans.views import follow_in_sql
+from wallchart.runtime.session import shuffle_partitions
+from wallchart.schemas import RECORD_TABLES, SORT_COLUMNS
 from wallchart.sources.store import Store
 
-
-def create_standings_view(store: Store) -> DataFrame:
-    """Offer the standings of the store's present state to SQL as the view ``standings``."""
-    view = published(standings(store.table("players"), store.table("match_records")))
-    view.createOrReplaceTempView("standings")
-    return view
-
-
-def create_views(store: Store) -> None:
-    """Offer every table of the store's present state to SQL under its own name, with up-to-date ``standings``."""
-    for name in {*RECORD_TABLES, *store.folders}:
-        store.table(name).createOrReplaceTempView(name)
-    create_standings_view(store)
+# Compaction makes as many files as there are tasks to write them, within these bounds on their average size.
+_FEWEST_ROWS_PER_FILE, _MOST_ROWS_PER_FILE = 100_000, 10_000_000
 
 
 def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -40,11 +30,11 @@ def reset_store(store: Store) -> None:
     for name in RECORD_TABLES:
         store.clear(name)
     store.commit()
-    create_standings_view(store)
+    follow_in_sql(store)
 
 
 def delete_matches(store: Store) -> None:
-    """Empty the match log of all tournaments. Its ids are not issued again."""
+    """Empty the match log of all tournaments and withdraw what was published from it. No id is issued again."""
     store.clear("match_records")
     store.commit()
 
@@ -56,7 +46,7 @@ def referenced_players(store: Store) -> DataFrame:
 
 
 def delete_players(store: Store) -> None:
-    """Remove the players of all tournaments, unless a match names one. Their ids are not issued again."""
+    """Remove all players and what was published about them, unless a match names one. No id is issued again."""
     if not referenced_players(store).isEmpty():
         raise PlayersInUseError()
     store.clear("players")
@@ -78,11 +68,38 @@ def start_season(store: Store, season: str, registrations: DataFrame) -> Store:
     return reopened
 
 
+def _checksum(rows: DataFrame) -> tuple:
+    """The number of rows and a sum of their hashes, which no reordering changes."""
+    hashed = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    return tuple(rows.agg(F.count("*"), F.sum(hashed.cast("decimal(38, 0)"))).first())
+
+
 def compact(store: Store) -> None:
-    """Rewrite each table that has grown in several pieces as one, sorted so that a tournament lies in few files."""
+    """Rewrite the records as few files sorted by tournament and id, and every other table that is in pieces as one.
+
+    The new files take effect together, and only if they hold exactly the rows of the old.
+    """
     for name, folders in list(store.folders.items()):
-        if len(folders) > 1 or name in store.revisions:
-            columns = SCHEMAS[name].names
-            order = [column for column in ("tournament", *columns[:2]) if column in columns]
-            store.replace(name, store.table(name).orderBy(*order))
+        if name in RECORD_TABLES or len(folders) > 1 or name in store.revisions:
+            rows = store.table(name)
+            size, _ = before = _checksum(rows)
+            leading = ("tournament", "id") if name in RECORD_TABLES else (SORT_COLUMNS[name], *rows.columns)
+            order = [column for column in leading if column in rows.columns]
+            n_files = max(shuffle_partitions(store.spark), size // _MOST_ROWS_PER_FILE)
+            ranged = rows.repartitionByRange(min(n_files, 1 + size // _FEWEST_ROWS_PER_FILE), *order)
+            if _checksum(store.rearrange(name, ranged.sortWithinPartitions(*order))) != before:
+                raise StoreError(f"The rewritten {name} differ from the stored ones; nothing was changed.")
     store.commit()
+
+
+def record_positions(store: Store) -> DataFrame:
+    """Every record with its ``table_name``, the ``file_no`` of the file that holds it and its ``row_no`` there."""
+    tables = []
+    for name, rows in store.records().items():
+        position = [F.lit(None).cast("long")] * 2
+        if file_names := sorted(path.rpartition("/")[2] for path in rows.inputFiles()):
+            file_no = F.array_position(F.lit(file_names), F.col("_metadata.file_name"))
+            position = [file_no, F.col("_metadata.row_index") + 1]
+        tables.append(rows.select(F.lit(name), "*", *position).toDF("table_name", *rows.columns, "file_no", "row_no"))
+    stacked = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)
+    return stacked.select(*stacked.drop("file_no", "row_no").columns, "file_no", "row_no")

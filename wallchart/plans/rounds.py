@@ -6,32 +6,49 @@ from pyspark.sql import DataFrame
 
 from wallchart.operators.incremental import changed_standings, unplayed_standings
 from wallchart.operators.pairing import exhausted_fields, swiss_pairings
+from wallchart.operators.seats import seats
 from wallchart.operators.standings import standings
 from wallchart.plans.ingest import register_players, report_matches, stage_registrations, start_tournaments
-from wallchart.runtime.scratch import materialize
+from wallchart.runtime.scratch import materialize, scratch_scope
 from wallchart.sources.sheets import write_sheets
 from wallchart.sources.store import Store
 
 
-def stage_standings(store: Store) -> DataFrame:
+def stage_standings(store: Store, for_small_batches: bool = False) -> DataFrame:
     """Bring the stored ``standings`` level with the records, uncommitted, and return the rows that were written.
 
-    If records have only been appended since last time, only the new players and those affected are written.
+    If records have only been appended since last time, only the new players and those affected are written. That takes
+    a scan of the log, unless ``for_small_batches`` has once been given: from then on, who met whom is stored as well.
     """
     before = store.notes.get("standings", {})
-    now = store.notes["standings"] = {name: store.folders.get(name, []) for name in ("players", "match_records")}
+    now = store.notes["standings"] = {name: store.mark(name) for name in ("players", "match_records")}
+    has_links = "opponent_links" in store.folders
+    if for_small_batches and not has_links:
+        before, has_links = {}, True
     if before == now:
         return store.table("standings").limit(0)
-    added = {name: store.added_since(name, folders) for name, folders in before.items()}
+    added = {name: store.added_since(name, mark) for name, mark in before.items()}
     if not before or any(rows is None for rows in added.values()):
-        return store.replace("standings", standings(store.table("players"), store.table("match_records")))
+        players, matches = store.table("players"), store.table("match_records")
+        if has_links:
+            store.replace("opponent_links", seats(matches).where("opponent IS NOT NULL"), ranged=True)
+        return store.replace("standings", standings(players, matches), ranged=has_links)
 
     newcomers = unplayed_standings(added["players"])
-    old_matches = store.read_folders("match_records", before["match_records"])
-    changed = changed_standings(store.table("standings").union(newcomers), old_matches, added["match_records"])
+
+    def links_to(ids: DataFrame) -> DataFrame:
+        if has_links:
+            return store.rows_near("opponent_links", ids)
+        return seats(store.as_of("match_records", before["match_records"]))
+
+    changed = changed_standings(
+        lambda ids: store.rows_near("standings", ids).union(newcomers), links_to, added["match_records"]
+    )
     if before["players"] != now["players"]:
         changed = materialize(changed)
         changed = changed.unionByName(newcomers.join(changed, "player_id", "left_anti"))
+    if has_links:
+        store.append_for_lookup("opponent_links", seats(added["match_records"]).where("opponent IS NOT NULL"))
     return store.merge("standings", changed, ["player_id"])
 
 
@@ -40,15 +57,18 @@ def upsert_standings(store: Store, reports: DataFrame, registrations: DataFrame)
     report_matches(store, reports)
     register_players(store, registrations)
     stage_standings(store)
+    store.gather()
     store.commit()
 
 
 def pair_next_round(store: Store) -> DataFrame:
     """Publish ``standings``, ``boards`` and the ``skipped_tournaments`` that ran out of byes, all from one state."""
-    stage_standings(store)
-    table = store.table("standings")
-    boards = store.replace("boards", swiss_pairings(table))
+    with scratch_scope(store.spark):
+        stage_standings(store)
+        table = store.table("standings")
+        boards = store.replace("boards", swiss_pairings(table))
     store.replace("skipped_tournaments", exhausted_fields(table))
+    store.gather()
     store.commit()
     return boards
 
@@ -66,6 +86,7 @@ def open_tournaments(store: Store, requests: DataFrame, registrations: DataFrame
     started = store.table("applied_requests").join(requests.select("request_id").distinct(), "request_id")
     fields = store.table("players").join(started.selectExpr("id AS tournament"), "tournament", "left_semi")
     boards = store.merge("first_round_boards", swiss_pairings(unplayed_standings(materialize(fields))), ["tournament"])
+    store.gather()
     store.commit()
     return boards
 

@@ -1,12 +1,14 @@
 """Taking in tournaments, sign-ups and results."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wallchart.operators import intake
 from wallchart.operators.standings import PUBLISHED_COLUMNS
 from wallchart.plans import ingest, rounds
-from wallchart.queries.shared_sql import RANKED, REPORTED, SCREENED, STARTED, paired, ranked, signed_up
+from wallchart.queries.shared_sql import RANKED, REPORTED, SCREENED, STARTED, paired, ranked, screened, signed_up
 from wallchart.queries.workspace import output_folder, store_holding
 from wallchart.schemas import RECORD_TABLES
 from wallchart.sources.store import Store
@@ -71,6 +73,34 @@ def report_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.table("match_records")
 
 
+WRITE_RECEIPTS_SQL = f"""WITH {STARTED}, {signed_up('all_tournaments')}, {screened('all_tournaments', 'all_players')},
+judged AS (
+    SELECT 'tournament_requests' AS feed, request_id AS source_id, NULL::BIGINT AS named,
+           if(name IS NULL, 'null_name', NULL) AS reason, (SELECT max(id) FROM tournaments) AS last_id
+    FROM tournament_requests
+    UNION SELECT 'registrations', registration_id, coalesce(tournament, (SELECT max(id) FROM all_tournaments)),
+                 CASE WHEN name IS NULL THEN 'null_name'
+                      WHEN tournament NOT IN (SELECT id FROM all_tournaments) THEN 'unknown_tournament' END,
+                 (SELECT max(id) FROM players)
+    FROM registrations
+    UNION SELECT 'match_reports', report_id, tournament, reason, (SELECT max(id) FROM match_records) FROM screened),
+issued AS (
+    SELECT *, coalesce(last_id, 0) + row_number() OVER (PARTITION BY feed ORDER BY source_id) AS new_id
+    FROM judged WHERE reason IS NULL)
+SELECT feed, source_id, true AS accepted, new_id, coalesce(named, new_id) AS tournament, reason FROM issued
+UNION ALL SELECT feed, source_id, false, NULL, NULL, reason FROM judged WHERE reason IS NOT NULL"""
+
+
+def write_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store requests, then sign-ups, then reports, and answer each with its new id or the reason for refusing it."""
+    store = store_holding(spark, data_dir, *RECORD_TABLES)
+    answers = [
+        write(store, *load(spark, data_dir, feed)).all().select(F.lit(feed).alias("feed"), "*")
+        for feed, write in ingest.WRITES.items()
+    ]
+    return reduce(DataFrame.union, answers)
+
+
 OPEN_TOURNAMENT_SQL = f"""WITH {STARTED}, {signed_up('all_tournaments')},
 ranked AS (
     SELECT tournament, id AS player_id, name AS player_name, 0 AS wins, 0 AS byes, id AS rank,
@@ -94,7 +124,6 @@ def close_round(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 UPSERT_STANDINGS_SQL = f"""WITH {REPORTED}, {signed_up()},
-all_players AS (FROM players UNION ALL FROM new_players),
 earlier AS (WITH {RANKED} FROM ranked), later AS (WITH {ranked('all_players', 'all_matches')} FROM ranked)
 SELECT b.tournament, player_id, b.player_name, b.wins, b.total_matches, b.omw,
        CASE WHEN a.wins IS NULL THEN 'inserted'

@@ -1,4 +1,4 @@
-"""Resetting and clearing a store, each with a report of what it did."""
+"""Resetting, clearing and dumping a store, each with a report of what it did."""
 
 from collections.abc import Callable
 from functools import reduce
@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from wallchart.errors import PlayersInUseError
 from wallchart.plans import maintenance
+from wallchart.plans.dump import export_dump, read_dump
+from wallchart.plans.views import follow_in_sql
 from wallchart.queries.shared_sql import signed_up
-from wallchart.queries.workspace import store_holding
+from wallchart.queries.workspace import output_folder, store_holding
 from wallchart.schemas import RECORD_TABLES
 from wallchart.sources.store import Store
 from wallchart.sources.tables import load
@@ -34,7 +36,8 @@ UNION ALL SELECT 'standings', count(*), 0, NULL FROM players"""
 def reset_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a filled store afresh; returns each table's and the view's size before and after, and its next id."""
     store = store_holding(spark, data_dir, *RECORD_TABLES)
-    before = {**store.records(), "standings": maintenance.create_standings_view(store)}
+    follow_in_sql(store)
+    before = {**store.records(), "standings": spark.table("standings")}
     maintenance.reset_store(store)
     return _before_and_after(before, {**store.records(), "standings": spark.table("standings")}, store)
 
@@ -96,3 +99,26 @@ def clear_and_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Begin a new season with the waiting sign-ups; returns its players, none of them under an old id."""
     store = store_holding(spark, data_dir, *RECORD_TABLES)
     return maintenance.start_season(store, "next", *load(spark, data_dir, "registrations")).table("players")
+
+
+EXPORT_DATABASE_DUMP_SQL = r"""
+WITH named AS (
+    SELECT *, row_number() OVER (PARTITION BY table_name ORDER BY id) AS n,
+           name.replace('\', '\\').replace(chr(9), '\t').replace(chr(10), '\n').replace(chr(13), '\r') AS escaped
+    FROM (SELECT 'tournaments' AS table_name, *, NULL AS tournament FROM tournaments
+          UNION ALL SELECT 'players', * FROM players)),
+t AS (FROM named WHERE table_name = 'tournaments'), p AS (FROM named WHERE table_name = 'players'),
+m AS (SELECT *, row_number() OVER (ORDER BY id) AS n FROM match_records)
+SELECT table_name, n AS id, id AS store_id, concat_ws(chr(9), n, escaped) AS line FROM t
+UNION ALL SELECT 'players', p.n, p.id, concat_ws(chr(9), p.n, p.escaped, t.n) FROM p JOIN t ON t.id = p.tournament
+UNION ALL SELECT 'matches', m.n, m.id,
+                 concat_ws(chr(9), m.n, t.n, a.n, coalesce(b.n::VARCHAR, '\N'), coalesce(w.n::VARCHAR, '\N'))
+FROM m JOIN t ON t.id = m.tournament JOIN p a ON a.id = player1
+LEFT JOIN p b ON b.id = player2 LEFT JOIN p w ON w.id = winner"""
+
+
+def export_database_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the records as bulk-load files for a database with 32-bit ids; returns each line as read back."""
+    destination = output_folder(spark, "dump")
+    export_dump(store_holding(spark, data_dir, *RECORD_TABLES), destination)
+    return read_dump(spark, destination)

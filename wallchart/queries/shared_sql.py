@@ -41,39 +41,28 @@ boards AS (
 
 
 def signed_up(tournaments: str = "tournaments") -> str:
-    """``new_players``: the accepted registrations under their new ids."""
+    """``new_players``, the accepted registrations under their new ids, and ``all_players``."""
     return f"""
 new_players AS (
     SELECT (SELECT coalesce(max(id), 0) FROM players) + row_number() OVER (ORDER BY registration_id) AS id,
            name, tournament
     FROM (SELECT DISTINCT registration_id, name,
                  coalesce(tournament, (SELECT max(id) FROM {tournaments})) AS tournament FROM registrations)
-    WHERE name IS NOT NULL AND tournament IN (SELECT id FROM {tournaments}))"""
+    WHERE name IS NOT NULL AND tournament IN (SELECT id FROM {tournaments})),
+all_players AS (FROM players UNION ALL FROM new_players)"""
 
 
-def name_key(name: str) -> str:
-    """The expression for a name's key."""
-    return rf"trim(regexp_replace(lower({name}), '[ \t\r\n]+', ' ', 'g'), ' ')"
-
-
-RANKED = ranked()
-PAIRED = f"{RANKED}, {paired()}"
-
-STARTED = """
-new_tournaments AS (
-    SELECT (SELECT coalesce(max(id), 0) FROM tournaments) + row_number() OVER (ORDER BY request_id) AS id, name
-    FROM (SELECT DISTINCT request_id, name FROM tournament_requests WHERE name IS NOT NULL)),
-all_tournaments AS (FROM tournaments UNION ALL FROM new_tournaments)"""
-
-SCREENED = """
+def screened(tournaments: str = "tournaments", players: str = "players") -> str:
+    """``screened`` (each report with the reason to refuse it, if any) and ``accepted`` (the others, as matches)."""
+    return f"""
 screened AS (
     SELECT *,
            CASE WHEN player1 IS NULL AND player2 IS NULL THEN 'no_players'
                 WHEN player1 = player2 THEN 'self_play'
-                WHEN tournament IS NULL OR tournament NOT IN (SELECT id FROM tournaments) THEN 'unknown_tournament'
-                WHEN player1 NOT IN (SELECT id FROM players) OR player2 NOT IN (SELECT id FROM players)
+                WHEN tournament IS NULL OR tournament NOT IN (SELECT id FROM {tournaments}) THEN 'unknown_tournament'
+                WHEN player1 NOT IN (SELECT id FROM {players}) OR player2 NOT IN (SELECT id FROM {players})
                     THEN 'unknown_player' END AS reason
-    FROM (SELECT DISTINCT * REPLACE (coalesce(tournament, (SELECT max(id) FROM tournaments)) AS tournament)
+    FROM (SELECT DISTINCT * REPLACE (coalesce(tournament, (SELECT max(id) FROM {tournaments})) AS tournament)
           FROM match_reports)),
 accepted AS (
     SELECT report_id, tournament, coalesce(s.player1, s.player2) AS player1,
@@ -82,7 +71,10 @@ accepted AS (
            played_at, received_at
     FROM screened s WHERE reason IS NULL)"""
 
-REPORTED = f"""{SCREENED},
+
+def reported(players: str = "players") -> str:
+    """:func:`screened`, and ``all_matches``: the log with the accepted reports under their new ids."""
+    return f"""{screened(players=players)},
 all_matches AS (
     FROM match_records
     UNION ALL
@@ -90,6 +82,24 @@ all_matches AS (
            tournament, player1, player2, winner
     FROM accepted)"""
 
+
+def name_key(name: str) -> str:
+    """The expression for a name's key."""
+    return rf"trim(regexp_replace(lower({name}), '[ \t\r\n]+', ' ', 'g'), ' ')"
+
+
+RANKED = ranked()
+PAIRED = f"{RANKED}, {paired()}"
+
+STARTED = """
+new_tournaments AS (
+    SELECT (SELECT coalesce(max(id), 0) FROM tournaments) + row_number() OVER (ORDER BY request_id) AS id, name
+    FROM (SELECT DISTINCT request_id, name FROM tournament_requests WHERE name IS NOT NULL)),
+all_tournaments AS (FROM tournaments UNION ALL FROM new_tournaments)"""
+
+SCREENED = screened()
+REPORTED = reported()
+
 BEAT = """
 beat AS (
     SELECT DISTINCT m.tournament, winner, if(winner = player1, player2, player1) AS loser

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from wallchart.runtime.scratch import new_folder
 from wallchart.sources.store import Store
-from wallchart.sources.tables import table_path
+from wallchart.sources.tables import Source, table_paths
 
 log = logging.getLogger(__name__)
 
@@ -18,6 +18,6 @@ def output_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def store_holding(spark: SparkSession, data_dir: str, *names: str) -> Store:
+def store_holding(spark: SparkSession, data_dir: Source, *names: str) -> Store:
     """A new store that starts with the named tables of the data folder, without copying them."""
-    return Store.adopt(spark, output_folder(spark, "store"), {name: table_path(data_dir, name) for name in names})
+    return Store.adopt(spark, output_folder(spark, "store"), {name: table_paths(data_dir, name) for name in names})

@@ -1,5 +1,6 @@
 """Small text files on any file system that the session can reach (HDFS, object stores, local disk)."""
 
+import os
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -24,6 +25,12 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def total_size(spark: SparkSession, paths: list[str]) -> int:
+    """The number of bytes in some files and folders."""
+    located = (locate(spark, path) for path in paths)
+    return sum(file_system.getContentSummary(path).getLength() for file_system, path in located)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Return the content of a small UTF-8 file."""
     file_system, hadoop_path = locate(spark, path)
@@ -43,5 +50,11 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    if file_system.exists(target) or not file_system.rename(draft, target):
-        raise FileExistsError(path)
+    try:
+        if file_system.getUri().getScheme() == "file":
+            # A rename would overwrite here, so that two writers could both succeed. A hard link is refused instead.
+            os.link(*(file_system.makeQualified(each).toUri().getPath() for each in (draft, target)))
+        elif file_system.exists(target) or not file_system.rename(draft, target):
+            raise FileExistsError(path)
+    finally:
+        file_system.delete(draft, False)

@@ -164,19 +164,32 @@ def over_groups(
     return measure(sliced, group, order, **measures).drop(SLICE)
 
 
-def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0) -> tuple[DataFrame, int]:
-    """Number all rows consecutively in ``order``, from ``after + 1``; also return the last number used."""
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+def number_some(
+    rows: DataFrame, chosen: Column, order: Order, name: str, after: int = 0
+) -> tuple[DataFrame, int, int]:
+    """Number the ``chosen`` rows consecutively in ``order``, from ``after + 1``, and give the others null.
+
+    Returns all rows, written down once, with how many were numbered and how many were not.
+    """
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(~chosen, *order)
     ticketed = materialize(ranged.withColumns({SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}))
     # One row per partition. Tickets are consecutive within a partition, so each only needs shifting.
-    slices = sorted(ticketed.groupBy(SLICE).agg(F.min(name), F.count("*")).collect())
-    starts = list(accumulate((size for _, _, size in slices), initial=after + 1))
-    shifts = [0] * (slices[-1][0] + 1 if slices else 1)
-    for (index, first_ticket, _), start in zip(slices, starts):
-        shifts[index] = start - first_ticket
+    figures = F.min(name).alias("first_ticket"), F.count_if(chosen).alias("chosen"), F.count_if(~chosen).alias("others")
+    slices = sorted(ticketed.groupBy(SLICE).agg(*figures).collect())
+    starts = list(accumulate((each.chosen for each in slices), initial=after + 1))
+    shifts = [0] * (slices[-1][SLICE] + 1 if slices else 1)
+    for each, start in zip(slices, starts):
+        shifts[each[SLICE]] = start - each.first_ticket
     # Passed as one literal, since an array built element by element is slow for thousands of partitions.
     shift = F.from_json(F.lit(str(shifts)), "array<bigint>")[F.col(SLICE)]
-    return ticketed.withColumn(name, F.col(name) + shift).drop(SLICE), starts[-1] - 1
+    numbered = ticketed.withColumn(name, F.when(chosen, F.col(name) + shift)).drop(SLICE)
+    return numbered, starts[-1] - starts[0], sum(each.others for each in slices)
+
+
+def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0) -> tuple[DataFrame, int]:
+    """Number all rows consecutively in ``order``, from ``after + 1``; also return the last number used."""
+    numbered, count, _ = number_some(rows, F.lit(True), order, name, after)
+    return numbered, after + count
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

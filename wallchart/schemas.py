@@ -41,6 +41,15 @@ _COLUMNS = {
     "archive_ids": dict(archive=TEXT, table_name=TEXT, archive_id=LONG, id=LONG),
     "accepted_reports": _REPORT,
     "judged_lines": dict(line_id=LONG, file_name=TEXT, status=TEXT, report_id=LONG),
+    # What streams look things up in.
+    "known_tournaments": dict(id=LONG),
+    "known_players": dict(id=LONG),
+    "field_members": dict(tournament=LONG, id=LONG),
+    "opponent_links": dict(opponent=LONG, tournament=LONG, player_id=LONG),
+    "reporting_tournaments": dict(tournament=LONG),
+    "stored_byes": dict(player_id=LONG, tournament=LONG, byes=LONG),
+    "reports_by_time": dict(received_second=LONG, **_REPORT),
+    "delivered_reports": dict(report_id=LONG, file_name=TEXT),
     # Quarantines.
     "refused_requests": dict(_REQUEST, reason=TEXT),
     "refused_registrations": dict(_REGISTRATION, reason=TEXT),
@@ -83,3 +92,14 @@ SCHEMAS = {
     table: StructType([StructField(name, kind) for name, kind in columns.items()])
     for table, columns in _COLUMNS.items()
 }
+
+# What is computed from the records, and so is withdrawn when records are deleted.
+DERIVED_TABLES = (
+    *("standings", "boards", "first_round_boards", "live_boards", "skipped_tournaments", "field_sizes"),
+    *("known_tournaments", "known_players", "field_members", "opponent_links"),
+)
+
+# The column by which a table's files are sorted, so that rows can be found without a full scan: the first, but for two.
+SORT_COLUMNS = {table: schema.names[0] for table, schema in SCHEMAS.items()} | dict.fromkeys(
+    ("standings", "bye_counts"), "player_id"
+)

@@ -6,34 +6,45 @@
 A job writes new folders and then one new manifest. Readers therefore see all of a job's changes (rows, quarantine,
 ledger and id counters) or none, and a job that stops early leaves only folders that no manifest lists.
 Of two jobs that start from the same version, only the first can commit.
+
+Small folders are gathered in tiers: eight writes become one folder, eight of those one again, and so on. A row is thus
+rewritten a few times in all, and no write pays for the whole table.
 """
 
 from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from copy import copy, deepcopy
 from functools import reduce
+from itertools import accumulate
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wallchart.errors import ConcurrentWriteError, StoreError
 from wallchart.runtime import files
+from wallchart.runtime.pruning import near
 from wallchart.runtime.skew import lookup
-from wallchart.schemas import RECORD_TABLES, SCHEMAS
+from wallchart.schemas import DERIVED_TABLES, LONG, RECORD_TABLES, SCHEMAS, SORT_COLUMNS
 from wallchart.sources.tables import read_table
 
-# A merged table is rewritten whole once reading it takes more revisions than this.
-MAX_REVISIONS = 16
+FOLDERS_PER_TIER = 8
+# Called with the store after each commit of this application.
+COMMIT_LISTENERS: set[Callable[[Store], None]] = set()
+
+# A table's first folder and the number of writes that it has had; JSON has no tuples.
+Mark = list
 
 
 class Store:
     """One version of a store, plus whatever has been changed through this handle and not yet committed.
 
     ``folders`` lists each table's folders and ``revisions`` the merges on top of them. ``notes`` is for jobs to
-    remember small things with a commit, such as which folders a published table was computed from.
+    remember small things with a commit, such as the marks of the tables that a published one was computed from.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -56,17 +67,25 @@ class Store:
         return store
 
     @classmethod
-    def adopt(cls, spark: SparkSession, root: str, paths: Mapping[str, str]) -> Store:
+    def adopt(cls, spark: SparkSession, root: str, paths: Mapping[str, Sequence[str]]) -> Store:
         """Make a new store whose record tables start as existing Parquet files, which stay where they are."""
         store = cls(spark, root)
         if store.version:
             raise StoreError(f"There is a store at {root} already.")
-        if missing := [path for path in paths.values() if not files.exists(spark, path)]:
+        if missing := [path for parts in paths.values() for path in parts if not files.exists(spark, path)]:
             raise StoreError(f"There is no table at {', '.join(missing)}.")
-        store.folders = {name: [files.absolute(spark, path)] for name, path in paths.items()}
+        store.folders = {name: [files.absolute(spark, path) for path in own] for name, own in paths.items() if own}
         store.commit()
         return store
 
+    def frozen(self) -> Store:
+        """A second handle, which goes on showing the present state whatever is done through this one."""
+        twin = copy(self)
+        twin.folders, twin.revisions, twin._last_ids, twin.notes = deepcopy(
+            (self.folders, self.revisions, self._last_ids, self.notes)
+        )
+        return twin
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/manifests/{version:012d}.json"
 
@@ -81,66 +100,121 @@ class Store:
             beyond *= 2
         return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1
 
-    def read_folders(self, name: str, folders: Sequence[str]) -> DataFrame:
-        """The rows in some of a table's present or former folders."""
-        paths = [f"{self.root}/{folder}" if folder.startswith("tables/") else folder for folder in folders]
-        return read_table(self.spark, name, *paths)
+    def _locate(self, folders: Sequence[str]) -> list[str]:
+        return [f"{self.root}/{folder}" if folder.startswith("tables/") else folder for folder in folders]
+
+    def paths(self, name: str) -> list[str]:
+        """Where the folders of a table that is only appended to lie."""
+        return self._locate(self.folders.get(name, []))
 
-    def _write(self, name: str, rows: DataFrame) -> str:
-        folder = f"tables/{name}/{uuid4().hex}"
+    def _read(self, name: str, folders: Sequence[str]) -> DataFrame:
+        return read_table(self.spark, name, *self._locate(folders))
+
+    def _write(self, name: str, rows: DataFrame, writes: int = 1) -> str:
+        folder = f"tables/{name}/{uuid4().hex}-{writes}"
         rows.write.parquet(f"{self.root}/{folder}")
         return folder
 
-    def table(self, name: str) -> DataFrame:
-        """The rows of a table. The result keeps showing this state whatever is written later."""
-        base = self.read_folders(name, self.folders.get(name, []))
-        revisions = self.revisions.get(name)
-        if not revisions:
-            return base
+    def _revised(self, name: str, base: Sequence[str], revisions: list[dict], only: Column | None = None) -> DataFrame:
+        def read(folders: Sequence[str]) -> DataFrame:
+            rows = self._read(name, folders)
+            return rows if only is None else rows.where(only)
 
         def stacked(part: str) -> DataFrame:
-            parts = [self.read_folders(name, [revision[part]]) for revision in revisions]
-            return reduce(DataFrame.union, [rows.withColumn("_in", F.lit(n)) for n, rows in enumerate(parts, 1)])
+            parts = [read([revision[part]]).withColumn("_in", F.lit(n)) for n, revision in enumerate(revisions, 1)]
+            return reduce(DataFrame.union, parts)
 
+        if not revisions:
+            return read(base)
         key = revisions[0]["key"]
         latest = stacked("keys").groupBy(*key).agg(F.max("_in").alias("_latest"))
-        rows = base.withColumn("_in", F.lit(0)).union(stacked("rows"))
-        return lookup(rows, latest, key, "left").where("_in = coalesce(_latest, 0)").select(*base.columns)
+        rows = read(base).withColumn("_in", F.lit(0)).union(stacked("rows"))
+        return lookup(rows, latest, key, "left").where("_in = coalesce(_latest, 0)").select(*SCHEMAS[name].names)
+
+    def table(self, name: str) -> DataFrame:
+        """The rows of a table. The result keeps showing this state whatever is written later."""
+        return self._revised(name, self.folders.get(name, []), self.revisions.get(name, []))
+
+    def rows_near(self, name: str, values: DataFrame, margin: int = 0) -> DataFrame:
+        """Part of a table, with at least all rows whose sort column is within ``margin`` of one of the ``values``."""
+        if name not in self.folders:
+            return self.table(name)
+        only = near(SORT_COLUMNS[name], values, margin)
+        return self._revised(name, self.folders[name], self.revisions.get(name, []), only)
 
     def records(self) -> dict[str, DataFrame]:
         """The tournaments, players and matches, by table name."""
         return {name: self.table(name) for name in RECORD_TABLES}
 
-    def added_since(self, name: str, earlier: list[str]) -> DataFrame | None:
-        """The rows appended since the table consisted of the ``earlier`` folders; None if it has been rewritten."""
+    def as_source(self) -> dict[str, list[str]]:
+        """The records as they are now, in a form that queries take in place of a data folder."""
+        return {name: self.paths(name) for name in RECORD_TABLES}
+
+    def mark(self, name: str) -> Mark:
+        """A note of how far a table has grown, for :meth:`added_since`."""
         folders = self.folders.get(name, [])
-        return self.read_folders(name, folders[len(earlier) :]) if folders[: len(earlier)] == earlier else None
+        return [folders[0] if folders else None, sum(map(_writes_in, folders))]
+
+    def _with_write_numbers(self, name: str, folders: Sequence[str]) -> DataFrame:
+        """In a gathered folder ``_write`` tells which of the table's writes brought each row; elsewhere it is null."""
+        if not folders:
+            return self._read(name, []).withColumn("_write", F.lit(None).cast(LONG))
+        schema = StructType(list(SCHEMAS[name])).add("_write", LONG)
+        return self.spark.read.schema(schema).parquet(*self._locate(folders))
+
+    def added_since(self, name: str, mark: Mark) -> DataFrame | None:
+        """The rows appended after ``mark`` was taken; None if the table has been replaced since."""
+        folders, (first, writes) = self.folders.get(name, []), mark
+        if writes and folders[:1] != [first]:
+            return None
+        later = [folder for folder, last in zip(folders, accumulate(map(_writes_in, folders))) if last > writes]
+        return self._with_write_numbers(name, later).where(f"(_write > {writes}) IS NOT FALSE").drop("_write")
+
+    def as_of(self, name: str, mark: Mark) -> DataFrame:
+        """The rows that :meth:`added_since` leaves out."""
+        folders, (_, writes) = self.folders.get(name, []), mark
+        before = accumulate(map(_writes_in, folders), initial=0)
+        earlier = [folder for folder, count in zip(folders, before) if count < writes]
+        return self._with_write_numbers(name, earlier).where(f"(_write > {writes}) IS NOT TRUE").drop("_write")
 
     def append(self, name: str, rows: DataFrame, ledger: str | None = None) -> DataFrame:
         """Add rows to a table and return them as stored. A ``ledger`` table shares the files, reading other columns."""
         names = [name, ledger] if ledger else [name]
-        folder = self._write(name, _conform(rows, *names))
+        folder = self._write(name, _sorted(name, _conform(rows, *names)))
         for table in names:
             self.folders[table] = [*self.folders.get(table, []), folder]
-        return self.read_folders(name, [folder])
+        return self._read(name, [folder])
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored."""
-        if name in RECORD_TABLES and name in self.folders:
-            self.save_last_id(name, self.last_id(name))
-        self.folders[name] = [self._write(name, _conform(rows, name))]
+    def append_for_lookup(self, name: str, rows: DataFrame) -> DataFrame:
+        """:meth:`append` for a table that small batches read: rows that come from several files are dealt by range."""
+        return self.append(name, rows.repartitionByRange(*_order(name)) if len(rows.inputFiles()) > 1 else rows)
+
+    def rearrange(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store a table's ``rows`` anew, partitioned and ordered as they come, and return them as stored."""
+        self.folders[name] = [self._write(name, rows)]
         self.revisions.pop(name, None)
         return self.table(name)
 
-    def gather(self, name: str) -> None:
-        """Rewrite as one folder all that was appended after a table's first."""
-        first, *later = self.folders[name]
-        self.folders[name] = [first, self._write(name, self.read_folders(name, later).hint("rebalance"))]
+    def replace(self, name: str, rows: DataFrame, ranged: bool = False) -> DataFrame:
+        """Make ``rows`` the whole table and return them as stored. Replacing records withdraws all derived tables.
+
+        ``ranged`` spends a shuffle on giving each file a range of its own, which pays if small batches will read it.
+        """
+        if name in RECORD_TABLES and name in self.folders:
+            self.save_last_id(name, self.last_id(name))
+            for derived in DERIVED_TABLES:
+                self.withdraw(derived)
+        return self.rearrange(name, _sorted(name, _conform(rows, name), ranged))
 
     def clear(self, name: str) -> None:
         """Leave the table empty but readable."""
         self.replace(name, read_table(self.spark, name))
 
+    def withdraw(self, name: str) -> None:
+        """Stop publishing a table, and forget the note of the same name."""
+        for listing in (self.folders, self.revisions, self.notes):
+            listing.pop(name, None)
+
     def forget_everything(self) -> None:
         """Drop every table and note and restart the ids. Earlier versions and their files stay as they are."""
         self.folders, self.revisions, self._last_ids, self.notes = {}, {}, {}, {}
@@ -151,21 +225,51 @@ class Store:
         ``keys`` lists every key to replace, for when some are left without rows. Returns the new rows as stored.
         """
         if name not in self.folders:
-            return self.replace(name, rows)
-        folder = self._write(name, _conform(rows, name))
-        keys_folder = folder if keys is None else self._write(name, keys.select(*key))
-        self.revisions[name] = [*self.revisions.get(name, []), {"key": list(key), "rows": folder, "keys": keys_folder}]
-        if len(self.revisions[name]) > MAX_REVISIONS:
-            self.replace(name, self.table(name))
-        return self.read_folders(name, [folder])
+            return self.replace(name, rows, ranged=True)
+        self.revisions[name] = [*self.revisions.get(name, []), self._revision(name, rows, key, keys)]
+        return self._read(name, [self.revisions[name][-1]["rows"]])
+
+    def _revision(
+        self, name: str, rows: DataFrame, key: Sequence[str], keys: DataFrame | None, writes: int = 1
+    ) -> dict:
+        folder = self._write(name, _sorted(name, _conform(rows, name), ranged=writes > 1), writes)
+        keys_folder = folder if keys is None else self._write(name, keys.select(*key).sortWithinPartitions(*key))
+        return {"key": list(key), "rows": folder, "keys": keys_folder}
+
+    def gather(self) -> None:
+        """Combine the folders of every tier that is full. Merges go into their table once they are half its size."""
+        for name in list(self.folders):
+            while _tier_is_full(self.folders[name][1:]):
+                self._gather_appends(name)
+            while _tier_is_full([revision["rows"] for revision in self.revisions.get(name, [])]):
+                self._gather_revisions(name)
+
+    def _gather_appends(self, name: str) -> None:
+        folders = self.folders[name]
+        tier = list(zip(folders, accumulate(map(_writes_in, folders))))[-FOLDERS_PER_TIER:]
+        rows = reduce(DataFrame.union, [self._with_write_numbers(name, [f]).fillna(last, "_write") for f, last in tier])
+        gathered = self._write(name, _sorted(name, rows, ranged=True), FOLDERS_PER_TIER * _writes_in(folders[-1]))
+        self.folders[name] = [*folders[:-FOLDERS_PER_TIER], gathered]
+
+    def _gather_revisions(self, name: str) -> None:
+        revisions = self.revisions[name]
+        revised = files.total_size(self.spark, self._locate([revision["rows"] for revision in revisions]))
+        if 2 * revised >= files.total_size(self.spark, self.paths(name)):
+            self.replace(name, self.table(name), ranged=True)
+            return
+        tier, key = revisions[-FOLDERS_PER_TIER:], revisions[0]["key"]
+        keys = self._read(name, [revision["keys"] for revision in tier]).select(*key).distinct()
+        writes = FOLDERS_PER_TIER * _writes_in(tier[0]["rows"])
+        gathered = self._revision(name, self._revised(name, [], tier), key, keys, writes)
+        self.revisions[name] = [*revisions[:-FOLDERS_PER_TIER], gathered]
 
     def last_id(self, name: str) -> int:
         """The last id that a record table has issued. Until one is saved, that is its largest id, or 0."""
         if name not in self._last_ids:
-            largest = self.table(name).agg(F.max("id")).first()[0] if name in self.folders else None
+            largest = self.table(name).select("id").orderBy(F.desc("id")).first() if name in self.folders else None
             if largest is None:
                 return 0
-            self._last_ids[name] = largest
+            self._last_ids[name] = largest.id
         return self._last_ids[name]
 
     def save_last_id(self, name: str, last_id: int) -> None:
@@ -184,8 +288,28 @@ class Store:
         except FileExistsError:
             raise ConcurrentWriteError(f"Another job has changed {self.root}; run this one again.") from None
         self.version += 1
+        for listener in COMMIT_LISTENERS:
+            listener(self)
 
 
 def _conform(rows: DataFrame, *names: str) -> DataFrame:
     types = {field.name: field.dataType.simpleString() for name in names for field in SCHEMAS[name]}
     return rows.selectExpr(*[f"CAST({column} AS {kind}) AS {column}" for column, kind in types.items()])
+
+
+def _order(name: str) -> list[str]:
+    """The sort column, then the others, so that a range can end in the middle of a frequent value."""
+    return [SORT_COLUMNS[name], *SCHEMAS[name].names]
+
+
+def _sorted(name: str, rows: DataFrame, ranged: bool = False) -> DataFrame:
+    return rows.orderBy(*_order(name)) if ranged else rows.sortWithinPartitions(SORT_COLUMNS[name])
+
+
+def _writes_in(folder: str) -> int:
+    """How many writes a folder holds. A folder of the store's own says so at the end of its name."""
+    return int(folder.partition("-")[2] or 1) if folder.startswith("tables/") else 1
+
+
+def _tier_is_full(folders: list[str]) -> bool:
+    return len(folders) >= FOLDERS_PER_TIER and len(set(map(_writes_in, folders[-FOLDERS_PER_TIER:]))) == 1

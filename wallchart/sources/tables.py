@@ -1,17 +1,31 @@
 """Parquet input under declared schemas, as a table or as a stream."""
 
 import re
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wallchart.errors import StoreError
 from wallchart.schemas import ARCHIVE_TABLES, RECORD_TABLES, SCHEMAS
 
+# A data folder, or the paths of each table, as a store gives them for its records.
+Source = str | Mapping[str, Sequence[str]]
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a data folder keeps the table ``name``, as one file or as a folder of files."""
     return f"{folder}/{name}.parquet"
 
 
+def table_paths(source: Source, name: str) -> Sequence[str]:
+    """The files and folders that make up a table."""
+    if isinstance(source, str):
+        return [table_path(source, name)]
+    if name not in source:
+        raise StoreError(f"This query reads {name}, but a store offers only {', '.join(source)}.")
+    return source[name]
+
+
 def read_table(spark: SparkSession, name: str, *paths: str) -> DataFrame:
     """Read ``paths`` with the schema of table ``name``. No path gives an empty table with that schema."""
     schema = SCHEMAS[name]
@@ -21,14 +35,14 @@ def read_table(spark: SparkSession, name: str, *paths: str) -> DataFrame:
     return spark.range(1).selectExpr(*nulls).where("false")
 
 
-def load(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    """Read the named tables of a data folder."""
-    return [read_table(spark, name, table_path(folder, name)) for name in names]
+def load(spark: SparkSession, source: Source, *names: str) -> list[DataFrame]:
+    """Read the named tables."""
+    return [read_table(spark, name, *table_paths(source, name)) for name in names]
 
 
-def load_play(spark: SparkSession, folder: str) -> list[DataFrame]:
-    """The players and the match log of a data folder."""
-    return load(spark, folder, "players", "match_records")
+def load_play(spark: SparkSession, source: Source) -> list[DataFrame]:
+    """The players and the match log."""
+    return load(spark, source, "players", "match_records")
 
 
 def load_archive(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

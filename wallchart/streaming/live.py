@@ -1,77 +1,116 @@
 """Streams that write into the main store and keep its published tables current."""
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wallchart.operators.intake import screen_registrations, screen_reports
 from wallchart.operators.pairing import swiss_pairings
-from wallchart.plans.ingest import stage_registrations, stage_reports
+from wallchart.plans.ingest import REGISTRATIONS, REPORTS, Feed, stage_screened, unseen
 from wallchart.plans.rounds import stage_standings
 from wallchart.runtime.scratch import materialize
 from wallchart.runtime.skew import lookup
 from wallchart.sources.store import Store
-from wallchart.streaming.runner import Step, follow
+from wallchart.streaming.runner import follow
+from wallchart.streaming.state import keep_extract, learn_ids, players_for, tournaments_for
 
 
-def update_standings(store: Store, reports: DataFrame) -> None:
-    """Record a batch of reports and merge what it changes into ``standings``."""
-    stage_reports(store, reports)
-    stage_standings(store)
+def _publish_standings(store: Store) -> DataFrame:
+    return stage_standings(store, for_small_batches=True)
 
 
-def update_boards(store: Store, reports: DataFrame) -> None:
-    """Record a batch of reports and pair again, in ``live_boards``, the reporting tournaments that it changes.
+def _publish_boards(store: Store) -> None:
+    """Pair again, in ``live_boards``, the reporting tournaments whose standings have changed.
 
     That includes tournaments whose tie-breaks move through a guest. One that has run out of byes loses its boards.
     """
-    in_step = "live_boards" in store.notes and store.notes["live_boards"] == store.notes["standings"]
-    stage_reports(store, reports)
-    new_matches = store.added_since("match_records", store.notes["live_boards"]["match_records"]) if in_step else None
-    changed = stage_standings(store)
 
-    due = store.table("applied_reports").select("tournament").distinct()
-    if new_matches is not None:
+    def newly_reporting(ledger: DataFrame) -> DataFrame:
+        named = ledger.select("tournament")
+        return named.distinct().join(store.rows_near("reporting_tournaments", named), "tournament", "left_anti")
+
+    keep_extract(store, "applied_reports", store, "reporting_tournaments", newly_reporting)
+    keep_extract(store, "players", store, "field_members")
+    paired_from = store.notes.get("live_boards")
+    in_step = paired_from is not None and paired_from == store.notes.get("standings")
+    new_matches = store.added_since("match_records", paired_from["match_records"]) if in_step else None
+    changed = _publish_standings(store)
+    if paired_from == store.notes["standings"]:
+        return
+
+    if new_matches is None:
+        due = store.table("reporting_tournaments")
+    else:
         touched = changed.select("tournament").union(new_matches.select("tournament"))
-        due = due.join(touched.distinct(), "tournament", "left_semi")
-    due = materialize(due)
-    boards = swiss_pairings(lookup(store.table("standings"), due, ["tournament"], "left_semi"))
-    store.merge("live_boards", boards, ["tournament"], keys=due)
+        reporting = store.rows_near("reporting_tournaments", touched)
+        due = materialize(reporting.join(touched.distinct(), "tournament", "left_semi"))
+    members = lookup(store.rows_near("field_members", due), due, ["tournament"], "left_semi")
+    fields = materialize(lookup(store.rows_near("standings", members.select("id")), due, ["tournament"], "left_semi"))
+    store.merge("live_boards", swiss_pairings(fields), ["tournament"], keys=due)
     store.notes["live_boards"] = store.notes["standings"]
 
 
-def update_fields(store: Store, registrations: DataFrame) -> None:
-    """Register a batch of sign-ups and update ``field_sizes``: each field's size, parity and sign-ups from the feed."""
-    stage_registrations(store, registrations)
-    inputs = ("tournaments", "players", "applied_registrations")
-    added = [store.added_since(name, store.notes.get("field_sizes", {}).get(name, [])) for name in inputs]
-    recount = any(rows is None for rows in added)
-    tournaments, players, ledger = [store.table(name) for name in inputs] if recount else added
-
-    fields = tournaments.selectExpr("id AS tournament", "0L AS new_players", "0L AS total_players")
+def _publish_field_sizes(store: Store) -> None:
+    """Update ``field_sizes``: each field's size, its parity, and how many of its players came from the feed."""
+    weights = {
+        "tournaments": ("id", "0L", "0L"),
+        "players": ("tournament", "0L", "1L"),
+        "applied_registrations": ("tournament", "1L", "0L"),
+    }
+    before = store.notes.get("field_sizes", {})
+    now = store.notes["field_sizes"] = {name: store.mark(name) for name in weights}
+    if before == now:
+        return
+    added = {name: store.added_since(name, mark) for name, mark in before.items()}
+    recount = not before or any(rows is None for rows in added.values())
+    counted = [(store.table(name) if recount else added[name]).selectExpr(*weights[name]) for name in weights]
+    counts = reduce(DataFrame.union, counted).toDF("tournament", "new_players", "total_players")
     if not recount:
-        fields = fields.union(store.table("field_sizes").drop("needs_bye"))
-    for column, rows in (("new_players", ledger), ("total_players", players)):
-        counted = fields.join(rows.groupBy("tournament").count(), "tournament", "left")
-        fields = counted.withColumn(column, F.expr(f"{column} + coalesce(count, 0)")).drop("count")
-    store.replace("field_sizes", fields.withColumn("needs_bye", F.col("total_players") % 2 == 1))
-    store.notes["field_sizes"] = {name: store.folders.get(name, []) for name in inputs}
-
-
-def _follow_into_existing(feed: DataFrame, root: str, job: str, step: Step, every: str | None) -> StreamingQuery:
-    """A mistyped location would be an empty store, which refuses every row for good; so fail before starting."""
-    return follow(feed, Store.open(feed.sparkSession, root).root, job, step, every)
+        named = counts.select("tournament")
+        published = store.rows_near("field_sizes", named).join(named.distinct(), "tournament", "left_semi")
+        counts = counts.union(published.drop("needs_bye"))
+    sizes = counts.groupBy("tournament").agg(*[F.sum(column).alias(column) for column in counts.columns[1:]])
+    sizes = sizes.withColumn("needs_bye", F.col("total_players") % 2 == 1)
+    if recount:
+        store.replace("field_sizes", sizes, ranged=True)
+    else:
+        store.merge("field_sizes", sizes, ["tournament"])
+
+
+def _follow(
+    rows: DataFrame, root: str, job: str, feed: Feed, publish: Callable[[Store], object], every: str | None
+) -> StreamingQuery:
+    def prepare(store: Store) -> None:
+        learn_ids(store, store, players=feed is REPORTS)
+        store.save_last_id(feed.records, store.last_id(feed.records))
+        publish(store)
+
+    def step(store: Store, batch: DataFrame) -> None:
+        learn_ids(store, store, players=feed is REPORTS)
+        fresh, tournaments = unseen(store, feed, batch), tournaments_for(store, batch)
+        if feed is REPORTS:
+            stage_screened(store, feed, screen_reports(fresh, tournaments, players_for(store, batch)))
+        else:
+            stage_screened(store, feed, screen_registrations(fresh, tournaments))
+        publish(store)
+
+    # A mistyped location would be an empty store, which refuses every row for good; so fail before starting.
+    return follow(rows, Store.open(rows.sparkSession, root).root, job, step, every, prepare)
 
 
 def live_standings(reports: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
-    """Keep the match log and ``standings`` of the store at ``root`` current from a stream of reports."""
-    return _follow_into_existing(reports, root, "live_standings", update_standings, every)
+    """Publish the ``standings`` of the store at ``root``, and keep them and its match log current from reports."""
+    return _follow(reports, root, "live_standings", REPORTS, _publish_standings, every)
 
 
 def live_pairings(reports: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
     """As :func:`live_standings`, and keep ``live_boards`` ready for every tournament that has reported."""
-    return _follow_into_existing(reports, root, "live_pairings", update_boards, every)
+    return _follow(reports, root, "live_pairings", REPORTS, _publish_boards, every)
 
 
 def live_registrations(registrations: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
-    """Keep the players and ``field_sizes`` of the store at ``root`` current from a stream of sign-ups."""
-    return _follow_into_existing(registrations, root, "live_registrations", update_fields, every)
+    """Publish the ``field_sizes`` of the store at ``root``, and keep them and its players current from sign-ups."""
+    return _follow(registrations, root, "live_registrations", REGISTRATIONS, _publish_field_sizes, every)

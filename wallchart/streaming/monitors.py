@@ -1,7 +1,7 @@
 """Streams that watch a feed without changing the main store, so any number of them can run side by side.
 
 Each looks tournaments and players up in the main store, and keeps its ledger, quarantine and results in an output
-store of its own.
+store of its own. Two monitors cannot share one, since each would take the other's reports for repeats.
 """
 
 from collections.abc import Callable
@@ -10,16 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wallchart.errors import StoreError
 from wallchart.operators import pace
-from wallchart.operators.intake import as_matches, refused, screen_reports
+from wallchart.operators.intake import accepted, as_matches, refused, screen_reports
 from wallchart.operators.seats import ENTRY
 from wallchart.operators.uploads import parse_lines, receipts, screen_lines
-from wallchart.plans.ingest import Feed, set_aside_refused, unseen
-from wallchart.runtime.scratch import materialize
+from wallchart.plans.ingest import Feed, unseen
+from wallchart.runtime.scratch import materialize, materialize_observing
 from wallchart.runtime.skew import lookup
 from wallchart.schemas import SCHEMAS
 from wallchart.sources.store import Store
 from wallchart.streaming.runner import follow
+from wallchart.streaming.state import keep_extract, learn_ids, players_for, tournaments_for
 
 _REPORTS = Feed("report_id", "accepted_reports", "refused_reports")
 _LINES = Feed("line_id", "judged_lines", "refused_lines")
@@ -29,7 +31,9 @@ Monitor = Callable[[Store, Store, DataFrame], None]
 
 
 def _add_counts(output: Store, name: str, counts: DataFrame, key: list[str]) -> None:
-    published = output.table(name).join(counts, key, "left_semi")
+    if name in output.folders:
+        counts = materialize(counts)
+    published = output.rows_near(name, counts.select(key[0])).join(counts, key, "left_semi")
     sums = [F.sum(column).alias(column) for column in counts.columns if column not in key]
     output.merge(name, counts.unionByName(published).groupBy(*key).agg(*sums), key)
 
@@ -46,14 +50,20 @@ def hourly_results(_: Store, output: Store, reports: DataFrame) -> None:
 
 def round_sessions(_: Store, output: Store, reports: DataFrame) -> None:
     """Keep ``round_sessions``; a late report can lengthen a session or join two into one."""
-    known = lookup(output.table("round_sessions"), reports.select("tournament").distinct(), ["tournament"], "left_semi")
+    named = reports.select("tournament")
+    known = lookup(output.rows_near("round_sessions", named), named.distinct(), ["tournament"], "left_semi")
     output.merge("round_sessions", pace.round_sessions(reports, known), ["tournament"])
 
 
 def double_reports(_: Store, output: Store, reports: DataFrame) -> None:
     """Keep ``double_reports``; a late report with a low id can flag earlier ones or become their first."""
-    found = pace.double_reports(materialize(pace.reports_near(output.table(_REPORTS.ledger), reports)))
-    published = output.table("double_reports").selectExpr("report_id", "first_report_id AS published")
+    timed = reports.withColumn("received_second", F.unix_seconds("received_at"))
+    output.append_for_lookup("reports_by_time", timed)
+    margin = pace.DOUBLE_REPORT_GAP // 1_000_000 + 1
+    recent = output.rows_near("reports_by_time", timed.select("received_second"), margin)
+    found = materialize(pace.double_reports(materialize(pace.reports_near(recent, reports))))
+    published = output.rows_near("double_reports", found.select("report_id"))
+    published = published.selectExpr("report_id", "first_report_id AS published")
     lower = found.join(published, "report_id", "left").where("published IS NULL OR first_report_id < published")
     output.merge("double_reports", lower, ["report_id"])
 
@@ -64,9 +74,17 @@ def repeat_byes(main: Store, output: Store, reports: DataFrame) -> None:
     def byes(matches: DataFrame) -> DataFrame:
         return matches.where("player2 IS NULL").withColumnRenamed("player1", "player_id")
 
+    def count_byes(matches: DataFrame) -> DataFrame:
+        return byes(matches).groupBy(*ENTRY).agg(F.count("*").alias("byes"))
+
+    keep_extract(main, "match_records", output, "stored_byes", count_byes)
     new = byes(as_matches(reports)).groupBy(*ENTRY).agg(F.count("*").alias("new"), F.max("id").alias("last_new"))
-    stored = lookup(byes(main.table("match_records")), new, ENTRY, "left_semi").groupBy(*ENTRY).count()
-    earlier = output.table("bye_counts").join(new, ENTRY, "left_semi")
+    new = materialize(new)
+    stored, earlier = (
+        output.rows_near(name, new.select("player_id")).join(new, ENTRY, "left_semi")
+        for name in ("stored_byes", "bye_counts")
+    )
+    stored = stored.groupBy(*ENTRY).agg(F.sum("byes").alias("count"))
     joined = new.join(earlier, ENTRY, "left").join(stored, ENTRY, "left")
     counts = joined.selectExpr(
         *ENTRY,
@@ -87,38 +105,53 @@ MONITORS: dict[str, Monitor] = {
 }
 
 
+def _watch(feed: DataFrame, root: str, output: str, name: str, step: Monitor, every: str | None) -> StreamingQuery:
+    def look_at_main(store: Store) -> Store:
+        if (owner := store.notes.setdefault("monitor", name)) != name:
+            raise StoreError(f"The {owner} monitor writes to {output}; give {name} a folder of its own.")
+        main = Store.open(store.spark, root)
+        learn_ids(main, store)
+        return main
+
+    return follow(feed, output, name, lambda store, batch: step(look_at_main(store), store, batch), every, look_at_main)
+
+
 def watch_reports(
     reports: DataFrame, root: str, output: str, monitor: Monitor, every: str | None = None
 ) -> StreamingQuery:
     """Screen a stream of reports against the store at ``root`` and show each accepted one to ``monitor`` once."""
 
-    def step(store: Store, batch: DataFrame) -> None:
-        main = Store.open(store.spark, root)
-        screened = screen_reports(unseen(store, _REPORTS, batch), main.table("tournaments"), main.table("players"))
-        if (accepted := set_aside_refused(store, _REPORTS, screened)) is not None:
-            monitor(main, store, store.append(_REPORTS.ledger, accepted))
+    def step(main: Store, store: Store, batch: DataFrame) -> None:
+        known = tournaments_for(store, batch), players_for(store, batch)
+        screened = screen_reports(unseen(store, _REPORTS, batch), *known)
+        screened, (total, refusals) = materialize_observing(screened, F.array(F.count("*"), F.count("reason")))
+        if refusals:
+            store.append_for_lookup(_REPORTS.quarantine, refused(screened))
+        if total > refusals:
+            monitor(main, store, store.append_for_lookup(_REPORTS.ledger, accepted(screened)))
 
-    return follow(reports, output, monitor.__name__, step, every)
+    return _watch(reports, root, output, monitor.__name__, step, every)
 
 
-def _log_uploaded_reports(output: Store, judged: DataFrame) -> None:
+def _log_uploaded_reports(output: Store, taken: DataFrame, earlier: DataFrame) -> None:
     """Of several accepted lines with one report id, the first to be read is logged."""
-    first_line = F.min(F.struct(*SCHEMAS["uploaded_reports"].names)).alias("line")
-    firsts = judged.where("status = 'accepted'").groupBy("report_id").agg(first_line)
-    logged = output.table("uploaded_reports").join(firsts, "report_id", "left_semi")
+    firsts = taken.groupBy("report_id").agg(F.min(F.struct(*SCHEMAS["uploaded_reports"].names)).alias("line"))
+    logged = earlier.join(firsts, "report_id", "left_semi")
     output.append("uploaded_reports", firsts.join(logged, "report_id", "left_anti").select("line.*"))
+    output.append_for_lookup("delivered_reports", taken.select("report_id", "file_name").distinct())
 
 
 def watch_uploads(lines: DataFrame, root: str, output: str, every: str | None = None) -> StreamingQuery:
     """Take in a stream of uploaded lines, keeping ``uploaded_reports``, ``refused_lines`` and ``upload_receipts``."""
 
-    def step(store: Store, batch: DataFrame) -> None:
-        main = Store.open(store.spark, root)
+    def step(_: Store, store: Store, batch: DataFrame) -> None:
         parsed = materialize(parse_lines(unseen(store, _LINES, batch)))
-        judged = materialize(screen_lines(parsed, main.table("tournaments"), main.table("players")))
-        _add_counts(store, "upload_receipts", receipts(judged, earlier=store.table(_LINES.ledger)), ["file_name"])
-        _log_uploaded_reports(store, judged)
-        store.append(_LINES.ledger, judged)
-        store.append(_LINES.quarantine, refused(judged))
-
-    return follow(lines, output, "uploads", step, every)
+        judged = materialize(screen_lines(parsed, tournaments_for(store, parsed), players_for(store, parsed)))
+        taken = judged.where("status = 'accepted'")
+        earlier = store.rows_near("delivered_reports", taken.select("report_id"))
+        _add_counts(store, "upload_receipts", receipts(judged, earlier), ["file_name"])
+        _log_uploaded_reports(store, taken, earlier)
+        store.append_for_lookup(_LINES.ledger, judged)
+        store.append_for_lookup(_LINES.quarantine, refused(judged))
+
+    return _watch(lines, root, output, "uploads", step, every)

@@ -8,7 +8,7 @@ entries and results are committed together: a batch that Spark runs again after
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wallchart.errors import ConcurrentWriteError
@@ -17,31 +17,36 @@ from wallchart.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-# Each batch appends a folder to a table; beyond this many, they are gathered into one.
-MAX_FOLDERS = 200
-
 Step = Callable[[Store, DataFrame], None]
 
 
-def _apply(step: Step, root: str, batch: DataFrame) -> None:
+def _apply(spark: SparkSession, root: str, change: Callable[[Store], None]) -> None:
     while True:
-        store = Store(batch.sparkSession, root)
-        with scratch_scope(batch.sparkSession):
-            step(store, batch)
-        for name, folders in list(store.folders.items()):
-            if len(folders) > MAX_FOLDERS:
-                store.gather(name)
+        store = Store(spark, root)
+        with scratch_scope(spark):
+            change(store)
+        store.gather()
         try:
             return store.commit()
         except ConcurrentWriteError:
             log.info("Another job changed %s first; applying the batch again", root)
 
 
-def follow(feed: DataFrame, root: str, job: str, step: Step, every: str | None = None) -> StreamingQuery:
+def follow(
+    feed: DataFrame,
+    root: str,
+    job: str,
+    step: Step,
+    every: str | None = None,
+    prepare: Callable[[Store], None] | None = None,
+) -> StreamingQuery:
     """Apply ``step`` to the store at ``root`` and each batch of ``feed``, committing after each.
 
-    With ``every``, such as "1 minute", the query keeps running; without, it ends once it has caught up.
+    What ``prepare`` does is committed first, so that results can be read even if no batch ever comes. With ``every``,
+    such as "1 minute", the query keeps running; without, it ends once it has caught up.
     """
-    writer = feed.writeStream.foreachBatch(lambda batch, _: _apply(step, root, batch))
+    if prepare:
+        _apply(feed.sparkSession, root, prepare)
+    writer = feed.writeStream.foreachBatch(lambda batch, _: _apply(batch.sparkSession, root, lambda s: step(s, batch)))
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return triggered.option("checkpointLocation", f"{root}/checkpoints/{job}").start()
