@@ -30,7 +30,8 @@ def prose(seed, length):
     parts = []
     for place in range(1, length + 1):
         word = "".join(rng.choices(SYLLABLES, k=rng.randint(1, 4)))
-        parts.append(word + ("." if place == length else ".\n" if place % 48 == 0 else ". " if place % 12 == 0 else " "))
+        gap = ".\n" if place % 48 == 0 else ". " if place % 12 == 0 else " "
+        parts.append(word + ("." if place == length else gap))
     return "".join(parts)
 
 

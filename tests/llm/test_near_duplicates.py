@@ -117,7 +117,8 @@ def test_tiles_bring_every_outsider_together_with_every_other_component(spark):
 def test_the_threshold_is_inclusive_and_only_ascii_case_is_ignored(spark):
     texts = ["a b c d e f g h", "A B\tc d e\nf g", "p q r s t u v w x y z", "p q r s t u v w x", "É b", "é b", "é  B"]
     groups = by_id(near_duplicate_groups(documents(spark, texts)))
-    assert [(row.n_shingles, row.component_id) for row in groups] == list(zip([4, 3, 7, 5, 1, 1, 1], [0, 0, 2, 3, 4, 5, 5]))
+    assert [row.n_shingles for row in groups] == [4, 3, 7, 5, 1, 1, 1]
+    assert [row.component_id for row in groups] == [0, 0, 2, 3, 4, 5, 5]
 
 
 def test_one_row_of_each_group_stays_when_rows_repeat_or_lack_an_id(spark):

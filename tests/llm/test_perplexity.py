@@ -27,9 +27,12 @@ class Textbook:
         self.order, seen = order, Counter()
         for text in texts:
             tokens = (BEGIN, *tokens_of(text))
-            seen.update(tokens[start:end] for end in range(2, len(tokens) + 1) for start in range(max(end - order, 0), end))
+            for end in range(2, len(tokens) + 1):
+                seen.update(tokens[start:end] for start in range(max(end - order, 0), end))
         extended = Counter(gram[1:] for gram in seen)
-        self.counts = {gram: n if len(gram) == order or gram[0] == BEGIN else extended[gram] for gram, n in seen.items()}
+        self.counts = {
+            gram: n if len(gram) == order or gram[0] == BEGIN else extended[gram] for gram, n in seen.items()
+        }
         spread, self.discounts = Counter((len(gram), n) for gram, n in self.counts.items()), {}
         for k in range(1, order + 1):
             n1, n2, n3, n4 = (spread[k, n] for n in (1, 2, 3, 4))
@@ -114,8 +117,8 @@ def test_query_on_the_sample(spark, sample_dir):
     docs = sorted(read_rows(sample_dir, "documents"), key=lambda doc: doc.doc_id)
     held_out = [zlib.crc32(str(doc.doc_id).encode()) % 7 == 2 for doc in docs]
     training = [doc.text for doc, out in zip(docs, held_out) if not out]
-    counts, textbook = Counter(token for text in training for token in tokens_of(text)), Textbook(training, queries.NGRAM_ORDER)
-    total = counts.total()
+    counts = Counter(token for text in training for token in tokens_of(text))
+    total, textbook = counts.total(), Textbook(training, queries.NGRAM_ORDER)
     for doc, out, row in zip(docs, held_out, by_id(queries.document_perplexities(spark, sample_dir)), strict=True):
         seen = [counts[token] for token in tokens_of(doc.text)]
         assert tuple(row)[:5] == (doc.doc_id, out, len(seen), sum(map(bool, seen)), total)

@@ -14,7 +14,13 @@ from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 from tests.support import read_rows
 from wallchart.llm import queries
 from wallchart.llm.pii.boosting import fit_calibration, fit_trees, sigmoid
-from wallchart.llm.pii.detector import default_detector, find_personal_data, redact, redact_personal_data, train_detector
+from wallchart.llm.pii.detector import (
+    default_detector,
+    find_personal_data,
+    redact,
+    redact_personal_data,
+    train_detector,
+)
 from wallchart.llm.pii.examples import made_up_examples
 from wallchart.llm.pii.features import describe
 from wallchart.llm.pii.spans import Span, candidate_spans, certain_spans
@@ -101,7 +107,8 @@ def test_overlapping_spans_become_one_marker():
 def test_odd_rows_stay_and_a_long_text_is_searched_to_its_end(spark):
     long = "😀 " + prose(1, 50_000)
     docs = documents(spark, [*ODD_TEXTS, f"{long} jo@example.org"])
-    assert [row.text for row in by_id(redact_personal_data(docs, default_detector()))] == [*ODD_TEXTS, f"{long} [EMAIL]"]
+    redacted = by_id(redact_personal_data(docs, default_detector()))
+    assert [row.text for row in redacted] == [*ODD_TEXTS, f"{long} [EMAIL]"]
     *clean, last = by_id(find_personal_data(docs, default_detector()))
     assert not any(row.spans for row in clean)
     assert list(map(tuple, last.spans)) == [("email", len(long) + 1, len(long) + 15, True, None)]

@@ -25,7 +25,8 @@ from wallchart.llm.tokens.pieces import encode_pieces
 
 ITEM = prose(900, 30)
 # Names that the operators use for results or along the way.
-CLASHING = "id row fields fresh gathered redacted node size turn copy place _slice kept score ids shard n_tokens".split()
+CLASHING = "kept score ids shard n_tokens".split()
+CLASHING += "id row fields fresh gathered redacted node size turn copy place _slice".split()
 
 
 @cache
@@ -83,7 +84,8 @@ def test_every_stage_takes_effect(spark, folder):
     expected = [*texts[:2], private.replace("jo@example.org", "[EMAIL]")]
     assert result.columns == [*columns, "starts", "ends", "lossless"]
     rows = by_id(result)
-    assert [(row.doc_id, row.text, row.n_chars) for row in rows] == [(n, text, len(text)) for n, text in enumerate(expected)]
+    assert [(row.doc_id, row.text) for row in rows] == list(enumerate(expected))
+    assert [row.n_chars for row in rows] == list(map(len, expected))
     assert all(row.lossless and row.n_tokens == len(row.ids) > 0 and row.kept == "mine" for row in rows)
 
 
@@ -92,8 +94,8 @@ def test_an_empty_corpus_passes_through_all_stages(spark, folder):
     assert corpus_pipeline.run(spark, str(folder)).collect() == []
 
 
-@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:], ids=lambda value: value if isinstance(value, str) else "")
-def test_later_stages_keep_rows_with_nulls_and_empty_texts(spark, folder, name, stage):
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[1:]])
+def test_later_stages_keep_rows_with_nulls_and_empty_texts(spark, folder, stage):
     result = stage(spark, documents(spark, [None, "", "some words", None], [1, 2, None, None]), str(folder))
     assert sorted(str((row.doc_id, row.text)) for row in result.collect()) == sorted(
         map(str, [(1, None), (2, ""), (None, "some words"), (None, None)])

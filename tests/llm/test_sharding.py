@@ -28,7 +28,7 @@ def assert_gapless(rows):
 
 
 def test_shards_fill_in_proportion_to_weight_whatever_their_order(spark):
-    tree = [Shard("n", "a", 0, 4), Shard("n", "a", 1, 1), Shard("n", "b", 2, 2), Shard("s", "a", 3, 3), Shard("s", "c", 4, 0)]
+    tree = list(map(Shard, "nnnss", "aabac", range(5), [4, 1, 2, 3, 0]))
     shares = {pair: count / KEYS for pair, count in moves(spark, tree, tree[::-1]).items()}
     assert shares == pytest.approx({(0, 0): 0.4, (1, 1): 0.1, (2, 2): 0.2, (3, 3): 0.3}, abs=0.01)
 
@@ -49,7 +49,8 @@ def test_a_heavier_shard_draws_keys_only_into_the_subtrees_that_hold_it(spark):
 
 
 def test_a_shard_in_a_new_region_takes_its_share_and_nothing_else_moves(spark):
-    moved = {pair: count for pair, count in moves(spark, regular_tree(16), regular_tree(17)).items() if pair[0] != pair[1]}
+    flows = moves(spark, regular_tree(16), regular_tree(17))
+    moved = {(old, new): count for (old, new), count in flows.items() if old != new}
     assert {new for _, new in moved} == {16}
     assert sum(moved.values()) / KEYS == pytest.approx(1 / 17, abs=0.005)
 

@@ -147,5 +147,6 @@ def test_queries_equal_the_libraries_on_the_sample(spark, sample_dir, byte_libra
     for doc, counted, digests in zip(docs, *results, strict=True):
         tokens, ids = len(byte_library.encode(doc.text).ids), library.encode(doc.text)
         assert tuple(counted) == (doc.doc_id, len(doc.text.encode()), tokens, tokens > 512)
-        expected = [hashlib.sha256(text.encode()).hexdigest() for text in (",".join(map(str, ids)), library.decode(ids))]
+        spelled = ",".join(map(str, ids)), library.decode(ids)
+        expected = [hashlib.sha256(text.encode()).hexdigest() for text in spelled]
         assert tuple(digests)[:4] == (doc.doc_id, len(ids), *expected)
