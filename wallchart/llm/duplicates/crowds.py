@@ -23,7 +23,9 @@ def similar_enough(shared: Column, total_size: Column, percent: int) -> Column:
 
 def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     """``shingle, node, size, remaining``: the shingles that can be a set's first in common with a similar set."""
-    postings = sets.select("node", "size", F.xxhash64("shingles").alias("set"), F.explode("shingles").alias("shingle"))
+    # Hashed in a step of its own: beside the explode, the whole set would be hashed again for each of its shingles.
+    named = sets.withColumn("set", F.xxhash64("shingles"))
+    postings = named.select("node", "size", "set", F.explode("shingles").alias("shingle"))
     shared = postings.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
     common_first = Window.partitionBy("node", "set").orderBy(F.desc("holders"), "shingle")
     ranked = lookup(postings, shared, ["shingle"]).withColumn("remaining", F.rank().over(common_first).cast("long"))
