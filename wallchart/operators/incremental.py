@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wallchart.operators.seats import ENTRY, entrants, seats
 from wallchart.operators.standings import seat_totals
 from wallchart.runtime.scratch import materialize
+from wallchart.runtime.session import side_by_side
 from wallchart.runtime.skew import lookup
 
 _COUNTS = ["wins", "total_matches", "omw", "byes"]
@@ -29,15 +30,18 @@ def changed_standings(standings_of: RowsAbout, links_to: RowsAbout, new_matches:
     players are needed.
     """
     seated_ids = seats(new_matches).select("player_id")
+    table, old_links = side_by_side(
+        new_matches.sparkSession, lambda: standings_of(seated_ids), lambda: links_to(seated_ids)
+    )
     # A guest gains nothing from a match, but still brings their wins to the opponent.
     gains = materialize(
         seat_totals(new_matches)
         .withColumnRenamed("tournament", "played_in")
-        .join(standings_of(seated_ids).selectExpr(*ENTRY, "wins AS old_wins"), "player_id")
+        .join(table.selectExpr(*ENTRY, "wins AS old_wins"), "player_id")
         .groupBy(*ENTRY, "old_wins")
         .agg(*[F.expr(f"sum(if(played_in = tournament, {c}, 0)) AS {c}") for c in ("wins", "total_matches", "byes")])
     )
-    old_links = links_to(seated_ids).selectExpr(*ENTRY, "opponent", "true AS is_old")
+    old_links = old_links.selectExpr(*ENTRY, "opponent", "true AS is_old")
     seated = old_links.union(seats(new_matches).selectExpr(*ENTRY, "opponent", "false"))
     links = lookup(seated, gains.selectExpr("player_id AS opponent", "wins", "old_wins"), ["opponent"])
     omw_gains = links.groupBy(*ENTRY, "opponent").agg(F.expr("min(wins + if(is_old, 0, old_wins))").alias("omw"))

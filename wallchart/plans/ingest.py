@@ -16,6 +16,7 @@ from wallchart.operators.tournaments import require_tournament
 from wallchart.operators.uploads import parse_lines
 from wallchart.runtime.pruning import near
 from wallchart.runtime.scratch import materialize, scratch_scope
+from wallchart.runtime.session import side_by_side
 from wallchart.runtime.skew import number_some
 from wallchart.sources.store import Store
 
@@ -77,12 +78,18 @@ def stage_screened(store: Store, feed: Feed, screened: DataFrame) -> None:
     """Append the accepted rows under the next ids and quarantine the others, leaving the commit to the caller."""
     last_id = store.last_id(feed.records)
     numbered, taken, turned_away = number_some(screened, F.isnull("reason"), [feed.key], "id", after=last_id)
-    if turned_away:
-        store.append(feed.quarantine, intake.refused(numbered))
-    if taken:
-        accepted = intake.accepted(numbered)
-        store.append(feed.records, accepted.withColumns(outcome()) if feed is REPORTS else accepted, ledger=feed.ledger)
-        store.save_last_id(feed.records, last_id + taken)
+
+    def set_aside() -> None:
+        if turned_away:
+            store.append(feed.quarantine, intake.refused(numbered))
+
+    def record() -> None:
+        if taken:
+            accepted = intake.accepted(numbered)
+            store.append(feed.records, accepted.withColumns(outcome()) if feed is REPORTS else accepted, feed.ledger)
+            store.save_last_id(feed.records, last_id + taken)
+
+    side_by_side(store.spark, set_aside, record)
 
 
 def _write(store: Store, feed: Feed, rows: DataFrame, screen: Callable[..., DataFrame], *parents: str) -> Receipts:

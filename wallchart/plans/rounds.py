@@ -4,52 +4,63 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from wallchart.operators.incremental import changed_standings, unplayed_standings
+from wallchart.operators.incremental import RowsAbout, changed_standings, unplayed_standings
 from wallchart.operators.pairing import exhausted_fields, swiss_pairings
 from wallchart.operators.seats import seats
 from wallchart.operators.standings import standings
 from wallchart.plans.ingest import register_players, report_matches, stage_registrations, start_tournaments
 from wallchart.runtime.scratch import materialize, scratch_scope
+from wallchart.runtime.session import side_by_side
 from wallchart.sources.sheets import write_sheets
 from wallchart.sources.store import Store
 
 
+def _merge_standings(store: Store, added: dict[str, DataFrame], links_to: RowsAbout, new_players: bool) -> DataFrame:
+    newcomers = unplayed_standings(added["players"])
+    changed = changed_standings(
+        lambda ids: store.rows_near("standings", ids).union(newcomers), links_to, added["match_records"]
+    )
+    if new_players:
+        changed = materialize(changed)
+        changed = changed.unionByName(newcomers.join(changed, "player_id", "left_anti"))
+    return store.merge("standings", changed, ["player_id"])
+
+
 def stage_standings(store: Store, for_small_batches: bool = False) -> DataFrame:
     """Bring the stored ``standings`` level with the records, uncommitted, and return the rows that were written.
 
     If records have only been appended since last time, only the new players and those affected are written. That takes
     a scan of the log, unless ``for_small_batches`` has once been given: from then on, who met whom is stored as well.
     """
-    before = store.notes.get("standings", {})
+    earlier, before = store.frozen(), store.notes.get("standings", {})
     now = store.notes["standings"] = {name: store.mark(name) for name in ("players", "match_records")}
-    has_links = "opponent_links" in store.folders
-    if for_small_batches and not has_links:
-        before, has_links = {}, True
+    keeps_links = "opponent_links" in store.folders
+    if for_small_batches and not keeps_links:
+        before, keeps_links = {}, True
     if before == now:
         return store.table("standings").limit(0)
     added = {name: store.added_since(name, mark) for name, mark in before.items()}
-    if not before or any(rows is None for rows in added.values()):
-        players, matches = store.table("players"), store.table("match_records")
-        if has_links:
-            store.replace("opponent_links", seats(matches).where("opponent IS NOT NULL"), ranged=True)
-        return store.replace("standings", standings(players, matches), ranged=has_links)
-
-    newcomers = unplayed_standings(added["players"])
+    afresh = not before or any(rows is None for rows in added.values())
+    matches = store.table("match_records") if afresh else added["match_records"]
 
     def links_to(ids: DataFrame) -> DataFrame:
-        if has_links:
-            return store.rows_near("opponent_links", ids)
+        if keeps_links:
+            return earlier.rows_near("opponent_links", ids)
         return seats(store.as_of("match_records", before["match_records"]))
 
-    changed = changed_standings(
-        lambda ids: store.rows_near("standings", ids).union(newcomers), links_to, added["match_records"]
-    )
-    if before["players"] != now["players"]:
-        changed = materialize(changed)
-        changed = changed.unionByName(newcomers.join(changed, "player_id", "left_anti"))
-    if has_links:
-        store.append_for_lookup("opponent_links", seats(added["match_records"]).where("opponent IS NOT NULL"))
-    return store.merge("standings", changed, ["player_id"])
+    def write_standings() -> DataFrame:
+        if afresh:
+            return store.replace("standings", standings(store.table("players"), matches), ranged=keeps_links)
+        return _merge_standings(store, added, links_to, new_players=before["players"] != now["players"])
+
+    def write_links() -> None:
+        links = seats(matches).where("opponent IS NOT NULL")
+        if afresh:
+            store.replace("opponent_links", links, ranged=True)
+        else:
+            store.append_for_lookup("opponent_links", links)
+
+    return side_by_side(store.spark, write_standings, write_links)[0] if keeps_links else write_standings()
 
 
 def upsert_standings(store: Store, reports: DataFrame, registrations: DataFrame) -> None:
@@ -66,8 +77,11 @@ def pair_next_round(store: Store) -> DataFrame:
     with scratch_scope(store.spark):
         stage_standings(store)
         table = store.table("standings")
-        boards = store.replace("boards", swiss_pairings(table))
-    store.replace("skipped_tournaments", exhausted_fields(table))
+        boards, _ = side_by_side(
+            store.spark,
+            lambda: store.replace("boards", swiss_pairings(table)),
+            lambda: store.replace("skipped_tournaments", exhausted_fields(table)),
+        )
     store.gather()
     store.commit()
     return boards

@@ -1,9 +1,7 @@
 """Filters that let Parquet skip all but the parts of a sorted table that a small batch can touch."""
 
-from functools import reduce
 from heapq import nlargest
 from itertools import pairwise
-from operator import or_
 from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +18,10 @@ def _gap(lower: int | str, upper: int | str) -> int:
     return -len(commonprefix([lower, upper])) if isinstance(lower, str) else upper - lower
 
 
+def _literal(value: int | str) -> str:
+    return f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"{value}L"
+
+
 def near(column: str, values: DataFrame, margin: int = 0) -> Column:
     """A few ranges of ``column`` that cover every value in a one-column table, and ``margin`` either side of each."""
     value = F.col(values.columns[0])
@@ -32,4 +34,4 @@ def near(column: str, values: DataFrame, margin: int = 0) -> Column:
     ranges = [(spans[start].low, spans[stop - 1].high) for start, stop in pairwise([0, *sorted(cuts), len(spans)])]
     if margin:
         ranges = [(low - margin, high + margin) for low, high in ranges]
-    return reduce(or_, [F.col(column).between(low, high) for low, high in ranges])
+    return F.expr(" OR ".join(f"{column} BETWEEN {_literal(low)} AND {_literal(high)}" for low, high in ranges))

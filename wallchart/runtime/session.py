@@ -1,7 +1,11 @@
-"""The Spark session and the one setting that the library adds to it."""
+"""The Spark session, the one setting that the library adds to it, and running jobs in it side by side."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = "spark.wallchart.rowsPerTask"
@@ -33,3 +37,10 @@ def rows_per_task(spark: SparkSession) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session shuffles into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run independent steps at once and return their results. One small job alone leaves most executors idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

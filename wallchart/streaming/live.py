@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wallchart.operators.intake import screen_registrations, screen_reports
+from wallchart.operators.intake import screen_registrations
 from wallchart.operators.pairing import swiss_pairings
 from wallchart.plans.ingest import REGISTRATIONS, REPORTS, Feed, stage_screened, unseen
 from wallchart.plans.rounds import stage_standings
 from wallchart.runtime.scratch import materialize
+from wallchart.runtime.session import side_by_side
 from wallchart.runtime.skew import lookup
 from wallchart.sources.store import Store
 from wallchart.streaming.runner import follow
-from wallchart.streaming.state import keep_extract, learn_ids, players_for, tournaments_for
+from wallchart.streaming.state import keep_extract, learn_ids, screen_new_reports, tournaments_for
 
 
 def _publish_standings(store: Store) -> DataFrame:
@@ -84,17 +85,19 @@ def _follow(
     rows: DataFrame, root: str, job: str, feed: Feed, publish: Callable[[Store], object], every: str | None
 ) -> StreamingQuery:
     def prepare(store: Store) -> None:
-        learn_ids(store, store, players=feed is REPORTS)
-        store.save_last_id(feed.records, store.last_id(feed.records))
-        publish(store)
+        def note_ids() -> None:
+            learn_ids(store, store, players=feed is REPORTS)
+            store.save_last_id(feed.records, store.last_id(feed.records))
+
+        side_by_side(store.spark, note_ids, lambda: publish(store))
 
     def step(store: Store, batch: DataFrame) -> None:
         learn_ids(store, store, players=feed is REPORTS)
-        fresh, tournaments = unseen(store, feed, batch), tournaments_for(store, batch)
         if feed is REPORTS:
-            stage_screened(store, feed, screen_reports(fresh, tournaments, players_for(store, batch)))
+            screened = screen_new_reports(store, feed, batch)
         else:
-            stage_screened(store, feed, screen_registrations(fresh, tournaments))
+            screened = screen_registrations(unseen(store, feed, batch), tournaments_for(store, batch))
+        stage_screened(store, feed, screened)
         publish(store)
 
     # A mistyped location would be an empty store, which refuses every row for good; so fail before starting.

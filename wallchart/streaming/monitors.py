@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wallchart.errors import StoreError
 from wallchart.operators import pace
-from wallchart.operators.intake import accepted, as_matches, refused, screen_reports
+from wallchart.operators.intake import accepted, as_matches, refused
 from wallchart.operators.seats import ENTRY
 from wallchart.operators.uploads import parse_lines, receipts, screen_lines
 from wallchart.plans.ingest import Feed, unseen
@@ -21,7 +21,7 @@ from wallchart.runtime.skew import lookup
 from wallchart.schemas import SCHEMAS
 from wallchart.sources.store import Store
 from wallchart.streaming.runner import follow
-from wallchart.streaming.state import keep_extract, learn_ids, players_for, tournaments_for
+from wallchart.streaming.state import keep_extract, learn_ids, players_for, screen_new_reports, tournaments_for
 
 _REPORTS = Feed("report_id", "accepted_reports", "refused_reports")
 _LINES = Feed("line_id", "judged_lines", "refused_lines")
@@ -122,8 +122,7 @@ def watch_reports(
     """Screen a stream of reports against the store at ``root`` and show each accepted one to ``monitor`` once."""
 
     def step(main: Store, store: Store, batch: DataFrame) -> None:
-        known = tournaments_for(store, batch), players_for(store, batch)
-        screened = screen_reports(unseen(store, _REPORTS, batch), *known)
+        screened = screen_new_reports(store, _REPORTS, batch)
         screened, (total, refusals) = materialize_observing(screened, F.array(F.count("*"), F.count("reason")))
         if refusals:
             store.append_for_lookup(_REPORTS.quarantine, refused(screened))

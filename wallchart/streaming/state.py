@@ -9,8 +9,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wallchart.operators.intake import screen_reports
 from wallchart.operators.tournaments import newest_tournament
+from wallchart.plans.ingest import Feed, unseen
 from wallchart.runtime.pruning import near
+from wallchart.runtime.session import side_by_side
 from wallchart.sources.store import Store
 
 
@@ -47,3 +50,9 @@ def tournaments_for(own: Store, batch: DataFrame) -> DataFrame:
 def players_for(own: Store, reports: DataFrame) -> DataFrame:
     """Player ids that include all stored ones that the reports name."""
     return own.rows_near("known_players", reports.selectExpr("stack(2, player1, player2)"))
+
+
+def screen_new_reports(own: Store, feed: Feed, batch: DataFrame) -> DataFrame:
+    """The batch's reports that the stream has not judged before, each with the reason to refuse it, if any."""
+    steps = lambda: unseen(own, feed, batch), lambda: tournaments_for(own, batch), lambda: players_for(own, batch)
+    return screen_reports(*side_by_side(own.spark, *steps))
