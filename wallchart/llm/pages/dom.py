@@ -56,8 +56,9 @@ class Node:
 
 def _is_furniture(tag: str, attributes: dict[str, str | None]) -> bool:
     names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split()
-    words = (word.lower() for name in names if not name.startswith(_STATE_PREFIXES) for word in _NAME_WORD.findall(name))
-    return tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES or not _FURNITURE_WORDS.isdisjoint(words)
+    words = _NAME_WORD.findall(" ".join(name for name in names if not name.startswith(_STATE_PREFIXES)))
+    declared = tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES
+    return declared or not _FURNITURE_WORDS.isdisjoint(map(str.lower, words))
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:

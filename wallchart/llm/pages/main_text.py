@@ -59,7 +59,8 @@ def _furniture(nodes: list[Node]) -> set[Node]:
         if node.tag in _ARTICLES or node.parent in in_article:
             in_article.add(node)
         holds = landmarks[node]
-        wraps = "main" in holds or holds >= {"h1", "article"} or holds >= {"h1", "p"} and size[node] > size[nodes[0]] / 2
+        holds_most = holds >= {"h1", "p"} and size[node] > size[nodes[0]] / 2
+        wraps = "main" in holds or holds >= {"h1", "article"} or holds_most
         headline = node.tag == "header" and node in in_article
         beside_headline = node.parent.tag == "header" and node.tag not in HEADINGS and "h1" not in holds
         if node.parent in furniture or beside_headline or node.furniture and not (wraps or headline):

@@ -46,8 +46,10 @@ def _best_splits(
     return np.divmod(np.hstack(gains).argmax(axis=1), _BINS)
 
 
-def fit_trees(rows: np.ndarray, labels: np.ndarray, n_trees: int = 60, depth: int = 6, rate: float = 0.3) -> BoostedTrees:
-    """Fit each tree to the gradient of the logistic loss that the earlier ones leave, with Newton steps at its leaves."""
+def fit_trees(
+    rows: np.ndarray, labels: np.ndarray, n_trees: int = 60, depth: int = 6, rate: float = 0.3
+) -> BoostedTrees:
+    """Fit each tree to the logistic loss that the earlier ones leave, with a Newton step at each leaf."""
     edges = np.array([np.quantile(np.unique(column), np.linspace(0, 1, _BINS), method="lower") for column in rows.T])
     binned = np.array([np.searchsorted(cuts, column) for cuts, column in zip(edges, rows.T)])
     edges[:, -1] = np.inf

@@ -49,10 +49,10 @@ class Detector:
         rows, labels, kinds = _labelled_candidates(examples[::4])
         self._slope, self._intercept = fit_calibration(self._trees.margins(rows), labels)
         chances, costs = self.probabilities(rows), np.where(labels, miss_cost, 1)
-        self.thresholds = {
-            kind: min(_THRESHOLDS, key=lambda cut, kind=kind: costs[(kinds == kind) & ((chances >= cut) != labels)].sum())
-            for kind in KINDS
-        }
+        self.thresholds = {}
+        for kind in KINDS:
+            errors = [costs[(kinds == kind) & ((chances >= cut) != labels)].sum() for cut in _THRESHOLDS]
+            self.thresholds[kind] = _THRESHOLDS[np.argmin(errors)]
 
     def probabilities(self, rows: np.ndarray) -> np.ndarray:
         """The calibrated probability that each described candidate is personal data."""

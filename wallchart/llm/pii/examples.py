@@ -62,7 +62,8 @@ _PERSONAL = {
 # Harmless formats, and the words that may announce them.
 _HARMLESS = (
     (
-        "<n1950-2040>-<n10-12>-<n10-28>|<n1-28>.<n1-12>.<n1950-2040>|<n1-12>/<n1-28>/<n1950-2040>|<n1900-2030>-<n1900-2030>"
+        "<n1950-2040>-<n10-12>-<n10-28>|<n1-28>.<n1-12>.<n1950-2040>|<n1-12>/<n1-28>/<n1950-2040>"
+        "|<n1900-2030>-<n1900-2030>"
         "|<n1950-2040>-0<n1-9>-<n10-28> <n10-23>:<n10-59>:<n10-59>|<n0-23>:<n10-59>:<n10-59>",
         "on |date: |from |called on ",
     ),
