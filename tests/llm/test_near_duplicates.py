@@ -105,13 +105,16 @@ def test_a_shared_passage_alone_causes_no_comparisons(spark):
     sets = [(node, 80, [*range(64), *range(1000 * node, 1000 * node + 16)]) for node in range(1, 700)]
     entries = crowds.rare_shingles(spark.createDataFrame(sets, "node long, size long, shingles array<long>"), 75)
     assert not entries.isEmpty()
-    assert crowds.remaining_pairs(entries.selectExpr("*", "node AS root"), 75).isEmpty()
+    assert crowds.open_crowds(entries.selectExpr("*", "node AS root"), 75).isEmpty()
 
 
-def test_tiles_bring_every_outsider_together_with_every_other_component(spark):
-    entries = spark.range(600).selectExpr("7L AS shingle", "id AS node", "9L AS size", "9L AS remaining")
-    pairs = crowds.remaining_pairs(entries.selectExpr("*", "if(node < 300, 0, node) AS root"), 75)
-    assert pairs.count() == 300 * 300 + 300 * 299 // 2
+def test_tiles_bring_every_outsider_together_with_every_other_component(spark, monkeypatch):
+    """Nodes below 20 are one component; each node has one twin, and the sets are wide enough to be taken in parts."""
+    monkeypatch.setattr(crowds, "TILE_SHINGLES", 40_000)
+    nodes = spark.range(60).selectExpr("id AS node", "3000L AS size")
+    sets = nodes.selectExpr("*", "sequence(node % 30 * 500, node % 30 * 500 + 2999) AS shingles")
+    links = crowds.link_crowds(nodes.selectExpr("*", "7L AS crowd", "if(node < 20, 0, node) AS root"), sets, 75)
+    assert set(tuples(links)) == {(0 if node < 20 else node, node + 30) for node in range(30)}
 
 
 def test_the_threshold_is_inclusive_and_only_ascii_case_is_ignored(spark):

@@ -3,22 +3,30 @@
 Such buckets come from passages that many different documents share and from large families of edited copies.
 Shingles are ordered from rare to common. Two sets can have no more in common than either has left from their first
 shared shingle on (Xiao et al., 2008), which rules out nearly all pairs that merely share a passage. A family is
-joined through its most central member. Only pairs that then still lie in different components are compared.
+joined through its most central member. Whoever is then still outside meets the family in tiles of bounded size, which
+give back the links that join components and never the pairs themselves.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wallchart.llm.columns import broadcast_if_few
+from wallchart.llm.duplicates.union_find import unite
+from wallchart.llm.ragged import Ragged
 from wallchart.runtime.scratch import materialize
 from wallchart.runtime.skew import lookup
 
-# The holders of one shingle meet in tiles of about this many a side.
-_TILE = 256
+# A side of a tile holds about this many shingles, with each document counting for at least a few hundred.
+TILE_SHINGLES, _DOCUMENT_WEIGHT = 1 << 20, 384
+_COLUMNS_AT_ONCE = 2048
+_LINKS = "a long, b long"
 
 
-def similar_enough(shared: Column, total_size: Column, percent: int) -> Column:
+def similar_enough[T: (Column, np.ndarray)](shared: T, total_size: T, percent: int) -> T:
     """Whether two sets with ``shared`` common elements and ``total_size`` together reach a Jaccard similarity."""
-    return (100 + percent) * shared.cast("long") >= percent * total_size
+    return (100.0 + percent) * shared >= float(percent) * total_size
 
 
 def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
@@ -33,39 +41,80 @@ def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     return materialize(early.select("shingle", "node", "size", "remaining"))
 
 
-def pairs_with_centres(entries: DataFrame, percent: int) -> DataFrame:
-    """Pair each holder of a rare shingle with the holder that has the most to spare, if that is in another component."""
+def _with_centres(entries: DataFrame, percent: int) -> DataFrame:
+    """The entries of shingles held by several components, with the ``centre`` and the ``smallest`` size among them.
+
+    The centre is the holder with the most overlap to spare.
+    """
     spare = (100 + percent) * F.col("remaining") - percent * F.col("size")
-    centres = entries.groupBy("shingle").agg(F.max(F.struct(spare, "node", "root", "size", "remaining")).alias("centre"))
-    shared = F.least("remaining", "centre.remaining")
-    possible = similar_enough(shared, F.col("size") + F.col("centre.size"), percent)
-    beside = lookup(entries, centres, ["shingle"]).where(possible & (F.col("root") != F.col("centre.root")))
+    shingles = entries.groupBy("shingle").agg(
+        F.max(F.struct(spare, "node", "root", "size", "remaining")).alias("centre"),
+        F.min("size").alias("smallest"),
+        (F.min("root") != F.max("root")).alias("divided"),
+    )
+    return lookup(entries, shingles.where("divided"), ["shingle"])
+
+
+def pairs_with_centres(entries: DataFrame, percent: int) -> DataFrame:
+    """Pair each holder of a rare shingle with its centre, if they are in different components and might be similar."""
+    possible = similar_enough(F.least("remaining", "centre.remaining"), F.col("size") + F.col("centre.size"), percent)
+    beside = _with_centres(entries, percent).where(possible & (F.col("root") != F.col("centre.root")))
     return beside.selectExpr("centre.node AS a", "node AS b").distinct()
 
 
-def remaining_pairs(entries: DataFrame, percent: int) -> DataFrame:
-    """Every pair from different components that the bound on their overlap does not rule out."""
-    smallest = entries.groupBy("shingle").agg(
-        F.min("size").alias("smallest"), (F.min("root") != F.max("root")).alias("divided")
-    )
-    hopeful = lookup(entries, smallest.where("divided"), ["shingle"])
-    hopeful = materialize(hopeful.where(similar_enough(F.col("remaining"), F.col("size") + F.col("smallest"), percent)))
-    parties = hopeful.groupBy("shingle", "root").count()
-    census = parties.groupBy("shingle").agg(
-        F.max(F.struct("count", "root"))["root"].alias("majority"),
-        F.ceil(F.sum("count") / _TILE).alias("columns"),
-        F.ceil((F.sum("count") - F.max("count")) / _TILE).alias("rows"),
+def open_crowds(entries: DataFrame, percent: int) -> DataFrame:
+    """``crowd, node, root, size``: any two similar documents of different components are together in some crowd."""
+    hopeful = similar_enough(F.col("remaining"), F.col("size") + F.col("smallest"), percent)
+    members = _with_centres(entries, percent).where(hopeful)
+    return members.selectExpr("centre.node AS crowd", "node", "root", "size").distinct()
+
+
+def _overlaps(left: Ragged, right: Ragged) -> np.ndarray:
+    """How many elements each set on the left shares with each on the right, as products of membership matrices."""
+    common = np.intersect1d(left.values, right.values)
+    sides = []
+    for sets in (left, right):
+        shared = np.flatnonzero(np.isin(sets.values, common))
+        sides.append((sets.n_rows, sets.owners()[shared], np.searchsorted(common, sets.values[shared])))
+
+    def membership(first: int, n_rows: int, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        matrix = np.zeros((n_rows, min(_COLUMNS_AT_ONCE, len(common) - first)), np.float32)
+        here = (columns >= first) & (columns < first + _COLUMNS_AT_ONCE)
+        matrix[rows[here], columns[here] - first] = 1
+        return matrix
+
+    overlaps = np.zeros((left.n_rows, right.n_rows))
+    for first in range(0, len(common), _COLUMNS_AT_ONCE):
+        overlaps += membership(first, *sides[0]) @ membership(first, *sides[1]).T
+    return overlaps
+
+
+def _link_tile(tile: pa.Table, percent: int) -> pa.Table:
+    sets, roots = Ragged.of_lists(tile["shingles"].combine_chunks()), tile["root"].to_numpy()
+    rows, columns = (np.flatnonzero(tile["outsider"].to_numpy() == side) for side in (True, False))
+    left, right = sets.take(rows), sets.take(columns)
+    row, column = np.nonzero(similar_enough(_overlaps(left, right), left.lengths[:, None] + right.lengths, percent))
+    nodes, united = unite(np.stack([roots[rows[row]], roots[columns[column]]]))
+    return pa.table({"a": united[united != nodes], "b": nodes[united != nodes]})
+
+
+def link_crowds(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` between the components that similar documents join, given the written ``open_crowds``."""
+    parties = members.groupBy("crowd", "root").agg(F.sum(F.col("size") + _DOCUMENT_WEIGHT).alias("weight"))
+    census = parties.groupBy("crowd").agg(
+        F.max(F.struct("weight", "root"))["root"].alias("majority"),
+        F.ceil((F.sum("weight") - F.max("weight")) / TILE_SHINGLES).alias("rows"),
+        F.ceil(F.sum("weight") / TILE_SHINGLES).alias("columns"),
     )
-    holders = lookup(hopeful, census.where("rows > 0"), ["shingle"])
+    members = materialize(lookup(members, census.where("rows > 0"), ["crowd"]))
+    needed = sets.join(broadcast_if_few(members.select("node")), "node", "left_semi")
+    members = lookup(members, needed, ["node", "size"])
 
-    def tiled(side: DataFrame, own: str, across: str, name: str) -> DataFrame:
+    def dealt(side: DataFrame, own: str, across: str) -> DataFrame:
         place = F.pmod(F.xxhash64("node"), F.col(own)).alias(own)
         copies = F.explode(F.sequence(F.lit(0), F.col(across) - 1)).alias(across)
-        return side.select("shingle", place, copies, F.struct("node", "root", "size", "remaining").alias(name))
+        return side.select("crowd", place, copies, F.lit(own == "rows").alias("outsider"), "root", "shingles")
 
     # Of two documents in different components, at least one is outside the largest.
-    outsiders = tiled(holders.where("root != majority"), "rows", "columns", "x")
-    met = outsiders.join(tiled(holders, "columns", "rows", "y"), ["shingle", "rows", "columns"])
-    possible = similar_enough(F.least("x.remaining", "y.remaining"), F.col("x.size") + F.col("y.size"), percent)
-    met = met.where(possible & (F.col("x.root") != F.col("y.root")))
-    return met.selectExpr("least(x.node, y.node) AS a", "greatest(x.node, y.node) AS b").distinct()
+    tiles = dealt(members.where("root != majority"), "rows", "columns").unionByName(dealt(members, "columns", "rows"))
+    return tiles.groupBy("crowd", "rows", "columns").applyInArrow(lambda tile: _link_tile(tile, percent), _LINKS)

@@ -19,7 +19,7 @@ from wallchart.llm.duplicates import crowds
 from wallchart.llm.duplicates.superminhash import band_keys, shingle_sets
 from wallchart.llm.duplicates.union_find import connect, connect_further, with_roots
 from wallchart.llm.ragged import Ragged
-from wallchart.runtime.scratch import materialize
+from wallchart.runtime.scratch import frees_scratch, materialize
 from wallchart.runtime.skew import lookup
 
 
@@ -42,7 +42,8 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
         sets = shingle_sets(batch, similarity.shingle_words)
         keys = band_keys(sets, similarity.bands, similarity.band_rows).view(np.int64)
         fingerprints = [xxhash.xxh3_128_digest(sets.row(row)) for row in range(sets.n_rows)]
-        return [sets.lengths, fingerprints, Ragged(keys.ravel(), np.arange(len(keys) + 1) * similarity.bands).to_lists()]
+        bands = Ragged(keys.ravel(), np.arange(len(keys) + 1) * similarity.bands)
+        return [sets.lengths, fingerprints, bands.to_lists()]
 
     return annotate(texts, F.col("text"), sketch, "size long, fingerprint binary, bands array<long>").drop("text")
 
@@ -92,6 +93,7 @@ def _undecided(members: DataFrame, roots: DataFrame) -> DataFrame:
     return lookup(members, divided, ["bucket"]).select("node").distinct()
 
 
+@frees_scratch
 def _roots(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     members = materialize(_shared_buckets(nodes))
     sets = materialize(_full_sets(texts, materialize(members.select("node").distinct()), similarity))
@@ -101,10 +103,10 @@ def _roots(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFr
     if undecided.isEmpty():
         return roots
     entries = crowds.rare_shingles(sets.join(broadcast_if_few(undecided), "node", "left_semi"), similarity.percent)
-    for propose in (crowds.pairs_with_centres, crowds.remaining_pairs):
-        pairs = propose(with_roots(entries, roots), similarity.percent)
-        roots = connect_further(roots, _verify(pairs, sets, similarity.percent))
-    return roots
+    pairs = crowds.pairs_with_centres(with_roots(entries, roots), similarity.percent)
+    roots = connect_further(roots, _verify(pairs, sets, similarity.percent))
+    still_open = materialize(crowds.open_crowds(with_roots(entries, roots), similarity.percent))
+    return connect_further(roots, materialize(crowds.link_crowds(still_open, sets, similarity.percent)))
 
 
 def near_duplicate_groups(

@@ -14,20 +14,22 @@ from wallchart.runtime.skew import lookup
 _ROOTS = "node long, root long"
 
 
-def _unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union by smaller id over all of a task's links at once, compressing every path after each sweep."""
-    links = [np.stack([batch["a"], batch["b"]]) for batch in batches]
-    if not links:
-        return
-    nodes, ends = np.unique(np.hstack(links), return_inverse=True)
-    ends, parent = ends.reshape(2, -1), np.arange(len(nodes))
+def unite(links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of a two-row array of links and their roots, by union under the smaller id and path compression."""
+    nodes, ends = np.unique(links, return_inverse=True)
+    ends, parent = ends.reshape(links.shape), np.arange(len(nodes))
     while ends.size:
         np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(grandparent := parent[parent], parent):
             parent = grandparent
         ends = parent[ends]
         ends = ends[:, ends[0] != ends[1]]
-    yield pa.record_batch({"node": nodes, "root": nodes[parent]})
+    return nodes, nodes[parent]
+
+
+def _unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if links := [np.stack([batch["a"], batch["b"]]) for batch in batches]:
+        yield pa.record_batch(list(unite(np.hstack(links))), ["node", "root"])
 
 
 def connect(links: DataFrame) -> DataFrame:
