@@ -25,6 +25,7 @@ _SUBWORD_LENGTHS = 4
 _CALIBRATION_CROPS = 4000
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 _SPACE = ord(" ")
+_WINDOW = PIECE_SIZE // 4
 
 
 @dataclass(frozen=True)
@@ -132,14 +133,25 @@ class LanguageModel:
         directions, self._output = np.linalg.qr(output)
         self._embeddings = np.ascontiguousarray((embeddings @ directions).T)
 
-    def _evidence(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each text's logits, its length as far as length adds confidence, and its share of known long subwords."""
+    def _totals(self, texts: list[str]) -> np.ndarray:
+        """For each text: the positions in it, how many of its longest subwords are known, and its embeddings' sum."""
         subwords = self._subwords(texts)
-        offsets, lengths = subwords[0].offsets, np.maximum(subwords[0].lengths, 1)
-        totals = [Ragged(sum(axis[buckets.values] for buckets in subwords), offsets).sums() for axis in self._embeddings]
-        averages = np.stack(totals, axis=1) / (len(subwords) * lengths[:, None])
-        familiarity = Ragged(self._seen[subwords[-1].values], offsets).sums() / lengths
-        return np.einsum("td,dl->tl", averages, self._output), np.minimum(lengths, self._longest)[:, None], familiarity
+        per_position = [sum(axis[buckets.values] for buckets in subwords) for axis in self._embeddings]
+        per_position.insert(0, self._seen[subwords[-1].values])
+        return np.stack([subwords[0].lengths, *(Ragged(values, subwords[0].offsets).sums() for values in per_position)])
+
+    def _evidence(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's logits, its length as far as length adds confidence, and its share of known long subwords.
+
+        A long text is added up window by window, which keeps memory small.
+        """
+        totals = self._totals([text[:_WINDOW] for text in texts])
+        for row, text in enumerate(texts):
+            for start in range(_WINDOW, len(text), _WINDOW):
+                totals[:, row] += self._totals([text[start : start + _WINDOW]])[:, 0]
+        lengths = np.maximum(totals[0], 1)
+        logits = np.einsum("dt,dl->tl", totals[2:] / (_SUBWORD_LENGTHS * lengths), self._output)
+        return logits, np.minimum(lengths, self._longest)[:, None], totals[1] / lengths
 
     def _calibrate(self, texts: list[str], labels: np.ndarray, training: Training) -> None:
         """Fit a temperature that falls with length, then the two thresholds below which an answer is rejected."""
@@ -210,4 +222,4 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     """
     shared = share(docs.sparkSession, model)
     columns = "lang_pred string, score double, rejected boolean"
-    return annotate(docs, text_of(text), lambda texts: shared.value.predict(texts), columns, PIECE_SIZE // 4)
+    return annotate(docs, text_of(text), lambda texts: shared.value.predict(texts), columns, _WINDOW)
