@@ -163,12 +163,13 @@ class Store:
         return self.spark.read.schema(schema).parquet(*self._locate(folders))
 
     def added_since(self, name: str, mark: Mark) -> DataFrame | None:
-        """The rows appended after ``mark`` was taken; None if the table has been replaced since."""
-        folders, (first, writes) = self.folders.get(name, []), mark
-        if writes and folders[:1] != [first]:
-            return None
-        later = [folder for folder, last in zip(folders, accumulate(map(_writes_in, folders))) if last > writes]
-        return self._with_write_numbers(name, later).where(f"(_write > {writes}) IS NOT FALSE").drop("_write")
+        """The rows appended after ``mark`` was taken; None if it is no mark of the table as it now begins."""
+        folders = self.folders.get(name, [])
+        match mark:
+            case [first, int(writes)] if not writes or folders[:1] == [first]:
+                later = [folder for folder, last in zip(folders, accumulate(map(_writes_in, folders))) if last > writes]
+                return self._with_write_numbers(name, later).where(f"(_write > {writes}) IS NOT FALSE").drop("_write")
+        return None
 
     def as_of(self, name: str, mark: Mark) -> DataFrame:
         """The rows that :meth:`added_since` leaves out."""

@@ -57,10 +57,13 @@ def round_sessions(_: Store, output: Store, reports: DataFrame) -> None:
 
 def double_reports(_: Store, output: Store, reports: DataFrame) -> None:
     """Keep ``double_reports``; a late report with a low id can flag earlier ones or become their first."""
-    timed = reports.withColumn("received_second", F.unix_seconds("received_at"))
-    output.append_for_lookup("reports_by_time", timed)
+
+    def timed(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("received_second", F.unix_seconds("received_at"))
+
+    keep_extract(output, _REPORTS.ledger, output, "reports_by_time", timed)
     margin = pace.DOUBLE_REPORT_GAP // 1_000_000 + 1
-    recent = output.rows_near("reports_by_time", timed.select("received_second"), margin)
+    recent = output.rows_near("reports_by_time", timed(reports).select("received_second"), margin)
     found = materialize(pace.double_reports(materialize(pace.reports_near(recent, reports))))
     published = output.rows_near("double_reports", found.select("report_id"))
     published = published.selectExpr("report_id", "first_report_id AS published")
@@ -132,12 +135,15 @@ def watch_reports(
     return _watch(reports, root, output, monitor.__name__, step, every)
 
 
+def _accepted_lines(judged: DataFrame) -> DataFrame:
+    return judged.where("status = 'accepted'")
+
+
 def _log_uploaded_reports(output: Store, taken: DataFrame, earlier: DataFrame) -> None:
     """Of several accepted lines with one report id, the first to be read is logged."""
     firsts = taken.groupBy("report_id").agg(F.min(F.struct(*SCHEMAS["uploaded_reports"].names)).alias("line"))
     logged = earlier.join(firsts, "report_id", "left_semi")
     output.append("uploaded_reports", firsts.join(logged, "report_id", "left_anti").select("line.*"))
-    output.append_for_lookup("delivered_reports", taken.select("report_id", "file_name").distinct())
 
 
 def watch_uploads(lines: DataFrame, root: str, output: str, every: str | None = None) -> StreamingQuery:
@@ -146,7 +152,8 @@ def watch_uploads(lines: DataFrame, root: str, output: str, every: str | None =
     def step(_: Store, store: Store, batch: DataFrame) -> None:
         parsed = materialize(parse_lines(unseen(store, _LINES, batch)))
         judged = materialize(screen_lines(parsed, tournaments_for(store, parsed), players_for(store, parsed)))
-        taken = judged.where("status = 'accepted'")
+        keep_extract(store, _LINES.ledger, store, "delivered_reports", _accepted_lines)
+        taken = _accepted_lines(judged)
         earlier = store.rows_near("delivered_reports", taken.select("report_id"))
         _add_counts(store, "upload_receipts", receipts(judged, earlier), ["file_name"])
         _log_uploaded_reports(store, taken, earlier)
