@@ -52,8 +52,11 @@ def test_only_the_article_is_returned(layout):
         (f"<nav>{LINKS}</nav><div class=ad>Buy</div><article></article>", ""),
         ("<div>" * 20_000 + "deep", "deep"),
         ("<p>a &#" + "9" * 5000 + "; <![odd]> b", "a � b"),
+        ('<p title="a > b">1 < 2 <svg/>ok<script>"<p>no"</SCRIPT > <a href="/cut', "1 < 2 ok"),
+        ("kept" + "<!--" * 200_000, "kept"),
+        ("kept" + "<a " * 200_000, "kept"),
     ],
-    ids=range(7),
+    ids=range(10),
 )
 def test_awkward_markup(markup, expected):
     assert main_text(markup) == expected

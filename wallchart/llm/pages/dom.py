@@ -3,7 +3,8 @@
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+
+from wallchart.llm.pages.markup import tags_and_text
 
 # Groups of HTML elements, by how they bear on a page's text.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -54,37 +55,46 @@ class Node:
     children: list["Node"] = field(default_factory=list)
 
 
-def _is_furniture(tag: str, attributes: dict[str, str | None]) -> bool:
-    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split()
+def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
+    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
     words = _NAME_WORD.findall(" ".join(name for name in names if not name.startswith(_STATE_PREFIXES)))
     declared = tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES
     return declared or not _FURNITURE_WORDS.isdisjoint(map(str.lower, words))
 
 
-def _is_hidden(attributes: dict[str, str | None]) -> bool:
-    return "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style") or ""))
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    return "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
 
 
-class _Builder(HTMLParser):
+class _Builder:
     """Inline elements make no node: bold type or a span does not thin a paragraph out. Links are counted."""
 
     def __init__(self) -> None:
-        super().__init__()
-        self.nodes = [Node("body", None)]
-        self._block = self.nodes[0]
+        self._nodes = [Node("body", None)]
+        self._block = self._nodes[0]
         self._open: list[str] = []
         self._depths: Counter[str] = Counter()
         self._unread_from: int | None = None
         self._run: list[str] = []
         self._link_chars = self._links = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def read(self, html: str) -> list[Node]:
+        for token in tags_and_text(html):
+            if isinstance(token, str):
+                self._text(token)
+            elif token.attributes is None:
+                self._end(token.name)
+            else:
+                self._start(*token)
+        self._end_run()
+        return self._nodes
+
+    def _start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in ("br", "hr") and self._unread_from is None:
             self._end_run()
         if tag in _VOID or tag in _IMPLIED:
             return
         self._end_implied_by(tag)
-        attributes = dict(attrs)
         if self._unread_from is None:
             if tag in _UNREAD or _is_hidden(attributes):
                 self._unread_from = len(self._open)
@@ -97,7 +107,7 @@ class _Builder(HTMLParser):
         self._open.append(tag)
         self._depths[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if tag in HEADINGS:
             tag = next((heading for heading in HEADINGS if self._depths[heading]), tag)
         elif tag == "p" and self._unread_from is None:
@@ -106,30 +116,23 @@ class _Builder(HTMLParser):
             while self._pop() != tag:
                 pass
 
-    def handle_data(self, data: str) -> None:
+    def _text(self, data: str) -> None:
         if self._unread_from is None:
             self._run.append(data)
             self._link_chars += len(data.strip()) if self._depths["a"] else 0
 
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        return self.parse_bogus_comment(i)
-
-    def close(self) -> None:
-        super().close()
-        self._end_run()
-
     def _end_implied_by(self, tag: str) -> None:
         if self._unread_from is not None and self._open[self._unread_from] in _UNREAD:
             return
         if tag in _BLOCKS:
             for unclosed in ("p", *HEADINGS) if tag in PARAGRAPHS else ("p",):
                 if self._depths[unclosed]:
-                    self.handle_endtag(unclosed)
+                    self._end(unclosed)
         ended, containers = _ENDS.get(tag, ((), ()))
         if any(self._depths[name] for name in ended):
             nearest = next(name for name in reversed(self._open) if name in ended or name in containers)
             if nearest in ended:
-                self.handle_endtag(nearest)
+                self._end(nearest)
 
     def _pop(self) -> str:
         tag = self._open.pop()
@@ -142,7 +145,7 @@ class _Builder(HTMLParser):
         return tag
 
     def _add(self, node: Node) -> Node:
-        self.nodes.append(node)
+        self._nodes.append(node)
         node.parent.children.append(node)
         return node
 
@@ -155,8 +158,4 @@ class _Builder(HTMLParser):
 
 def parse_page(html: str) -> list[Node]:
     """All nodes in page order, the body first. Scripts, styles, controls and hidden elements are left out."""
-    builder = _Builder()
-    # No character has a number this long, and the parser would refuse to convert a far longer one.
-    builder.feed(re.sub(r"&#[0-9]{100,};?", "�", html.removeprefix("﻿")))
-    builder.close()
-    return builder.nodes
+    return _Builder().read(html)
