@@ -27,6 +27,9 @@ LAYOUTS = {
     "two parts": f"{LINKS}<div>{HEADLINE}{FIRST}</div><div>{LINKS}</div><div>{SECOND}</div>",
     "headline apart": f"{LINKS}<div>{HEADLINE}<div>{FIRST}{SECOND}</div></div>",
     "longer comments": f"<div class='post has-comments'>{STORY}</div><section id='userComments'>{CHATTER}</section>",
+    "unnamed longer comments": f"<div>{LINKS}</div><div>{STORY}</div><div><h3>Replies</h3>{CHATTER}</div>",
+    "comments as a list": f"{LINKS}<article>{STORY}</article><ol>{CHATTER.replace('div', 'li')}</ol>",
+    "unnamed advert inside": f"{LINKS}<div>{HEADLINE}{FIRST}<div><a href=/buy>Buy this now</a></div>{SECOND}</div>",
     "furniture inside": (
         f"<article><header>{HEADLINE}<p>By somebody</p></header>{FIRST}<div class='ad-slot'>Buy now</div>{LINKS}"
         f"<form><label>Join</label><input></form><p hidden>Unseen{SECOND}<footer>Share</footer></article>"

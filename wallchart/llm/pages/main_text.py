@@ -21,6 +21,9 @@ from wallchart.llm.pages.dom import HEADINGS, PARAGRAPHS, Node, parse_page
 _ARTICLES = ("article", "main")
 # A block with this many links, holding this share of its text, is a menu wherever it stands.
 _MENU_LINKS, _MENU_SHARE = 3, 0.7
+_BOXES = ("div", "section", "article", "li")
+# Comments may outweigh the article this many times and still be told from it.
+_THREAD_WEIGHT = 10
 
 
 @dataclass
@@ -99,37 +102,53 @@ def _path_to_body(node: Node | None) -> list[Node]:
     return path
 
 
-def _continues(part: Node, heart: Node) -> bool:
+def _usual_child(node: Node) -> str:
+    return mode(child.tag for child in reversed(node.children))
+
+
+def _heart(nodes: list[Node], figures: dict[Node, Density]) -> Node | None:
+    """The node with the largest density sum, unless that is a thread of boxes away from the headline's paragraphs."""
+    best = figures[nodes[0]].densest
+    headline = next((node for node in nodes if node.tag == "h1" and figures[node].density), None)
+    if best and _usual_child(best) in _BOXES and best not in (around := _path_to_body(headline)):
+        for rival in filter(None, (figures[node].densest for node in around)):
+            is_prose = rival.tag == "article" or sum(child.tag == "p" for child in rival.children) > 2
+            if is_prose and _THREAD_WEIGHT * figures[rival].density_sum >= figures[best].density_sum:
+                return rival
+    return best
+
+
+def _continues(part: Node, heart: Node, usual_child: str) -> bool:
     """Whether a dense node is more of the article and no lone notice: a paragraph beside it, or a run of its like."""
+    if heart.tag == "article":
+        return False
     if part.tag in PARAGRAPHS or part.tag in ("", "blockquote", "ul", "ol"):
         return part.parent is heart.parent and part.parent.tag != "body"
-    usual = mode(child.tag for child in reversed(heart.children))
-    return part.tag == heart.tag and sum(child.tag == usual for child in part.children) > 1
+    return part.tag == heart.tag and len(part.children) > 1 and _usual_child(part) == usual_child
 
 
-def _content_roots(nodes: list[Node], figures: dict[Node, Density]) -> set[Node]:
-    body = nodes[0]
-    path = _path_to_body(figures[body].densest)
-    if not path:
-        return set()
+def _select(nodes: list[Node], figures: dict[Node, Density], heart: Node) -> tuple[set[Node], float]:
+    """The roots of the content, and the page's threshold."""
+    path = _path_to_body(heart)
     if enclosing := next((node for node in path if node.tag == "article"), None):
-        return {enclosing}
-    if len(path) > 1 and len(path[0].children) == 1 and path[1] is not body:
+        path = _path_to_body(enclosing)
+    elif len(path) > 2 and len(heart.children) == 1:
         path = path[1:]
 
-    threshold = min(figures[node].density for node in path)
-    roots, on_path, reached = {path[0]}, set(path), {body}
+    threshold, usual_child = min(figures[node].density for node in path), _usual_child(path[0])
+    roots, above, reached = {path[0]}, set(path[1:]), {nodes[0]}
     for node in nodes[1:]:
-        if node.parent in reached and figures[node].density >= threshold:
-            if node in on_path:
+        if node.parent in reached and node not in roots and figures[node].density >= threshold:
+            if node in above:
                 reached.add(node)
-            elif _continues(part := figures[node].densest or node, path[0]):
+            elif _continues(part := figures[node].densest or node, path[0], usual_child):
                 roots.add(part)
     # A headline is too short to be dense, so it is taken for where it stands: just before the chosen subtree.
-    for node in path[:-1][:2]:
-        siblings = node.parent.children
-        roots.update(sibling for sibling in siblings[: siblings.index(node)] if sibling.tag in HEADINGS)
-    return roots
+    if not any(child.tag == "h1" for child in path[0].children):
+        for node in path[:-1][:2]:
+            siblings = node.parent.children
+            roots.update(sibling for sibling in siblings[: siblings.index(node)] if sibling.tag in HEADINGS)
+    return roots, threshold
 
 
 def main_text(html: str) -> str:
@@ -137,10 +156,13 @@ def main_text(html: str) -> str:
     nodes = parse_page(html)
     furniture = _furniture(nodes)
     figures = measure_densities(nodes, furniture)
-    roots, content = _content_roots(nodes, figures), set()
+    if not (heart := _heart(nodes, figures)):
+        return ""
+    (roots, threshold), content = _select(nodes, figures, heart), set()
     for node in nodes:
         own = figures[node]
-        is_menu = own.links >= _MENU_LINKS and own.link_chars >= _MENU_SHARE * own.chars
+        thin_box = node.tag in ("div", "section") and own.density < threshold
+        is_menu = own.link_chars >= _MENU_SHARE * own.chars and (own.links >= _MENU_LINKS or thin_box)
         if node not in furniture and (node in roots or node.parent in content and not is_menu):
             content.add(node)
     return "\n".join(node.text for node in nodes if node.text and node in content)
