@@ -85,7 +85,7 @@ LEFT JOIN moved_people b ON b.id = m.player2 LEFT JOIN moved_people w ON w.id =
 def merge_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the archive's sound history to the store; returns the added rows under their new and old ids."""
     store = store_holding(spark, data_dir, *RECORD_TABLES)
-    before = dict(store.folders)
+    before = {name: store.mark(name) for name in RECORD_TABLES}
     archive.merge_archive(store, load_archive(spark, data_dir), label=data_dir)
     added = integrity.stack_tables({name: store.added_since(name, before[name]) for name in RECORD_TABLES})
     return store.table("archive_ids").drop("archive").join(added, ["table_name", "id"])
