@@ -1,8 +1,8 @@
 """Bradley-Terry strengths with a standard normal prior: all results at once, allowing for whom each player met.
 
 The fit is gradient ascent in which each player's step is scaled by a bound on their curvature, one plus a quarter
-of their games. That converges for any mix of newcomers and house players without tuning. A player whose gradient is
-within the tolerance stays put, so a finished field never moves again, whatever it is being solved along with.
+of their games. That converges for any mix of newcomers and house players without tuning. Each field stops as
+soon as all its own gradients are within the tolerance, whatever its size and whatever it is solved along with.
 """
 
 from functools import partial
@@ -19,7 +19,6 @@ from wallchart.runtime.scratch import frees_scratch, materialize_observing
 
 # Short of a full step, so that two players who mostly meet each other do not swing back and forth.
 _STEP = 0.85
-_PASSES_PER_WRITE = 4
 
 
 def _surprise(strength: np.ndarray, pairs: Pairs) -> np.ndarray:
@@ -28,37 +27,38 @@ def _surprise(strength: np.ndarray, pairs: Pairs) -> np.ndarray:
     return np.bincount(pairs.first, excess, len(strength)) - np.bincount(pairs.second, excess, len(strength))
 
 
-def _step[T: (np.ndarray, Column)](tolerance: float, slope: T, games: T) -> tuple[T, T]:
-    """Whether a player moves, and how far."""
+def _assess[T: (np.ndarray, Column)](tolerance: float, slope: T, games: T) -> tuple[T, T]:
+    """Whether a player's gradient is beyond the tolerance, and how far their next step would go."""
     return (slope / (1 + games)) ** 2 > tolerance**2, _STEP * slope / (1 + games / 4)
 
 
 def _fit_in_task(tolerance: float, entries: pd.DataFrame, games: Games) -> pd.DataFrame:
     played = np.bincount(np.concatenate([games.first, games.second]), minlength=len(entries))
+    field = pd.factorize(entries["tournament"])[0]
     pairs, strength = Pairs(games.first, games.second, np.ones(len(games.score)), games.score), np.zeros(len(entries))
     while True:
-        moves, distance = _step(tolerance, _surprise(strength, pairs) - strength, played)
-        if not moves.any():
+        beyond, step = _assess(tolerance, _surprise(strength, pairs) - strength, played)
+        if not beyond.any():
             return entries.assign(games=played, strength=strength)
-        strength += moves * distance
+        strength += (np.bincount(field, beyond) > 0)[field] * step
 
 
 def _fit_in_blocks(tolerance: float, entries: DataFrame, games: DataFrame, size: int) -> DataFrame:
     def in_block(visitors: pd.DataFrame, pairs: Pairs) -> dict[str, np.ndarray]:
         return {"surprise": _surprise(visitors["strength"].to_numpy(), pairs)}
 
-    moves, distance = _step(tolerance, F.col("surprise") - F.col("strength"), F.col("games"))
-    stepped = {"moved": moves, "strength": F.col("strength") + F.when(moves, distance).otherwise(0)}
+    beyond, step = _assess(tolerance, F.col("surprise") - F.col("strength"), F.col("games"))
+    unfinished_fields = F.collect_set(F.when(beyond, F.col("tournament")))
     with cut_into_blocks(games, size) as blocks:
-        state = blocks.players().selectExpr("player_id", "blocks", "games", "0D AS strength", "0D AS surprise")
-        written, moving = None, True
-        while moving:
-            for _ in range(_PASSES_PER_WRITE):
-                state = blocks.visit(state, in_block, surprise=F.sum).withColumns(stepped)
-            written, moving = materialize_observing(state, F.count_if("moved"), replacing=written)
-            state = written
-    fitted = entries.join(state.select("player_id", "games", "strength"), "player_id", "left")
-    return fitted.fillna(0, ["games", "strength"])
+        guess, state = blocks.players().selectExpr(*ENTRY, "blocks", "games", "0D AS strength", "0D AS surprise"), None
+        while True:
+            assessed = blocks.visit(guess, in_block, surprise=F.sum)
+            state, unfinished = materialize_observing(assessed, unfinished_fields, replacing=state)
+            if not unfinished:
+                break
+            moves = F.col("tournament").isin(unfinished)
+            guess = state.withColumn("strength", F.col("strength") + F.when(moves, step).otherwise(0))
+    return entries.join(state.select(*ENTRY, "games", "strength"), ENTRY, "left").fillna(0, ["games", "strength"])
 
 
 @frees_scratch
