@@ -18,8 +18,10 @@ from wallchart.llm.ragged import Ragged
 from wallchart.runtime.scratch import materialize
 from wallchart.runtime.skew import lookup
 
-# A side of a tile holds about this many shingles, with each document counting for at least a few hundred.
+# A side of a tile holds up to about this many shingles, with each document counting for a few hundred more.
 TILE_SHINGLES, _DOCUMENT_WEIGHT = 1 << 20, 384
+# Outsiders are cut into at least this many rows of tiles, unless those would be narrower than this.
+_FEWEST_ROWS, _NARROWEST_TILE = 4, 1 << 14
 _COLUMNS_AT_ONCE = 2048
 _LINKS = "a long, b long"
 
@@ -101,19 +103,22 @@ def _link_tile(tile: pa.Table, percent: int) -> pa.Table:
 def link_crowds(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links ``a, b`` between the components that similar documents join, given the written ``open_crowds``."""
     parties = members.groupBy("crowd", "root").agg(F.sum(F.col("size") + _DOCUMENT_WEIGHT).alias("weight"))
+    outside = F.sum("weight") - F.max("weight")
+    # Tiles are about square. A few outsiders are cheap to copy, so their crowd is shared among many tasks.
+    side = F.least(F.greatest(outside / _FEWEST_ROWS, F.lit(_NARROWEST_TILE)), F.lit(TILE_SHINGLES))
     census = parties.groupBy("crowd").agg(
         F.max(F.struct("weight", "root"))["root"].alias("majority"),
-        F.ceil((F.sum("weight") - F.max("weight")) / TILE_SHINGLES).alias("rows"),
-        F.ceil(F.sum("weight") / TILE_SHINGLES).alias("columns"),
+        F.ceil(outside / side).alias("rows"),
+        F.ceil(F.sum("weight") / side).alias("columns"),
     )
     members = materialize(lookup(members, census.where("rows > 0"), ["crowd"]))
     needed = sets.join(broadcast_if_few(members.select("node")), "node", "left_semi")
     members = lookup(members, needed, ["node", "size"])
 
-    def dealt(side: DataFrame, own: str, across: str) -> DataFrame:
+    def dealt(holders: DataFrame, own: str, across: str) -> DataFrame:
         place = F.pmod(F.xxhash64("node"), F.col(own)).alias(own)
         copies = F.explode(F.sequence(F.lit(0), F.col(across) - 1)).alias(across)
-        return side.select("crowd", place, copies, F.lit(own == "rows").alias("outsider"), "root", "shingles")
+        return holders.select("crowd", place, copies, F.lit(own == "rows").alias("outsider"), "root", "shingles")
 
     # Of two documents in different components, at least one is outside the largest.
     tiles = dealt(members.where("root != majority"), "rows", "columns").unionByName(dealt(members, "columns", "rows"))
