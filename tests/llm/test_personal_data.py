@@ -130,4 +130,6 @@ def test_query_keeps_every_certain_span_and_leaves_plain_prose_alone(spark, samp
         counts = [sum(span.startswith(kind) for span in spans) for kind in PLAIN_PATTERNS]
         assert tuple(row)[:6] == (doc.doc_id, *counts, hashlib.sha256(",".join(spans).encode()).hexdigest())
         assert set(spans) <= set(row.spans.split(","))
-        assert bool(row.spans) == bool(spans or re.search(r"password=|token = |AKIA|\b[0-9]{16}\b", doc.text))
+        # A number that fails the card check is no card. One that passes is, even if other digits stand next to it.
+        cards = [number for number in re.findall(r"\b[0-9]{16}\b", doc.text) if plain_spans(number)]
+        assert bool(row.spans) == bool(spans or cards or re.search("password=|token = |AKIA", doc.text))
