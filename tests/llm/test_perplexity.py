@@ -7,11 +7,13 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, words_of
 from tests.support import read_rows
 from wallchart.llm import queries
-from wallchart.llm.perplexity import counting
+from wallchart.llm.hashing import mix
+from wallchart.llm.perplexity import runs
 from wallchart.llm.perplexity.counting import train_kneser_ney
 from wallchart.llm.perplexity.scoring import score_texts
 
@@ -90,7 +92,7 @@ def test_scores_equal_the_textbook_model(spark, order):
 def test_the_plans_for_a_huge_model_give_the_same_scores(spark, monkeypatch, tmp_path):
     training, docs = documents(spark, TRAINING), documents(spark, UNSEEN + ODD_TEXTS)
     in_place = by_id(score_texts(docs, train_kneser_ney(training, 3)))
-    monkeypatch.setattr(counting, "FAN_OUT_BITS", 2)
+    monkeypatch.setattr(runs, "FAN_OUT_BITS", 2)
     model = train_kneser_ney(training, 3, folder=str(tmp_path / "kept model"))
     assert by_id(score_texts(docs, model, max_mapped_bytes=0)) == in_place
 
@@ -98,6 +100,29 @@ def test_the_plans_for_a_huge_model_give_the_same_scores(spark, monkeypatch, tmp
     assert (keys[1:] > keys[:-1]).all()
 
 
+def test_no_task_on_the_way_to_many_shards_gets_more_than_a_shard(spark, monkeypatch):
+    monkeypatch.setattr(runs, "FAN_OUT_BITS", 1)
+    bits, records = 3, 8000
+
+    def send(batches):
+        for batch in batches:
+            keys = np.sort(mix(batch["id"].to_numpy().view(np.uint64)))
+            yield runs.to_runs({"key": keys}, keys, 1)
+
+    def stamp_and_divide(finer, columns):
+        order = np.argsort(columns["key"])
+        columns[f"task{finer}"] = np.full(len(order), TaskContext.get().partitionId())
+        return runs.to_runs({name: values[order] for name, values in columns.items()}, columns["key"][order], finer)
+
+    sent = spark.range(0, records, numPartitions=8).mapInArrow(send, runs.RUNS_DDL)
+    arrived = runs.refine(sent, bits, stamp_and_divide).toArrow().sort_by("shard")
+    columns = runs.from_runs(arrived)
+    assert len(np.unique(columns["key"])) == len(columns["key"]) == records
+    assert (np.diff((columns["key"] >> 64 - bits).astype(int)) >= 0).all()
+    for step in ("task2", "task3"):
+        assert np.bincount(columns[step]).max() < 1.2 * records / 2**bits
+
+
 def test_word_order_matters_on_unseen_text(spark):
     model = train_kneser_ney(documents(spark, TRAINING), 2)
     text = " ".join(UNSEEN)

@@ -2,7 +2,7 @@
 
 Tasks add up the n-grams of the text they read, and Spark shuffles these subtotals by the n-gram's hash. A frequent word
 or passage is thus one row per batch, and no shard is hot. The task that totals a shard writes it as a sorted array and
-passes on what the next lower order needs. Subtotals travel as compressed runs, at half the size of single rows.
+passes on what the next lower order needs.
 """
 
 from collections.abc import Iterable, Iterator
@@ -16,22 +16,18 @@ from pyspark.sql import functions as F
 
 from wallchart.llm.batches import PIECE_SIZE, split_values
 from wallchart.llm.columns import text_of
-from wallchart.llm.perplexity.hash_arrays import Arrays, HashArrays, shard_of
+from wallchart.llm.perplexity.hash_arrays import Arrays, HashArrays
 from wallchart.llm.perplexity.ngrams import BEGIN, FIGURES, ngrams, suffix_keys
+from wallchart.llm.perplexity.runs import RUNS_DDL, bits_for, first_cut, from_runs, narrowed, refine, to_runs
 from wallchart.llm.ragged import run_offsets
 from wallchart.runtime import files
 from wallchart.runtime.scratch import materialize, new_folder
-from wallchart.runtime.session import shuffle_partitions
 
 _TEXT_BYTES_PER_SHARD = 12 << 20
-# One shuffle divides its input at most 2^10 ways, so that runs stay long; more shards take another shuffle.
-FAN_OUT_BITS = 10
 # Discounts for when the corpus is too small or odd to estimate them from.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # What a finished shard reports: its size, its sums, and how many n-grams have a count of 1, 2, 3, 4 and more.
 _SUMMARY = ("bytes", "occurrences", "total", "n1", "n2", "n3", "n4", "more")
-_RUNS = pa.schema({"shard": pa.int32(), "run": pa.binary(), "summary": pa.list_(pa.int64())})
-_RUNS_DDL = "shard int, run binary, summary array<long>"
 
 
 class KneserNeyModel(NamedTuple):
@@ -62,36 +58,20 @@ def _add_up(words: list[np.ndarray], figures: Arrays) -> _Counts:
     keys = suffix_keys(words)[-1]
     order = np.argsort(keys)
     starts = run_offsets(keys[order])[:-1]
-
-    def total(values: np.ndarray) -> np.ndarray:
-        sums = np.add.reduceat(values[order], starts, dtype=np.uint64)
-        return sums.astype(np.min_scalar_type(sums.max(initial=0)))
-
+    totals = {name: narrowed(np.add.reduceat(v[order], starts, dtype=np.uint64)) for name, v in figures.items()}
     firsts = order[starts]
-    return _Counts(keys[firsts], [word[firsts] for word in words], {name: total(v) for name, v in figures.items()})
+    return _Counts(keys[firsts], [word[firsts] for word in words], totals)
 
 
 def _runs(counts: _Counts, bits: int) -> pa.RecordBatch:
-    """One compressed run for each shard that the counts fall in."""
-    columns = pa.record_batch({f"word{place}": word for place, word in enumerate(counts.words)} | counts.figures)
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    shards, runs = shard_of(counts.keys, bits), []
-    bounds = run_offsets(shards).tolist()
-    for start, stop in zip(bounds, bounds[1:]):
-        with pa.ipc.new_stream(sink := pa.BufferOutputStream(), columns.schema, options=options) as writer:
-            writer.write_batch(columns[start:stop])
-        runs.append({"shard": shards[start], "run": sink.getvalue().to_pybytes()})
-    return pa.RecordBatch.from_pylist(runs, _RUNS)
-
-
-def _merge(runs: pa.Table, order: int) -> _Counts:
-    options = pa.ipc.IpcReadOptions(use_threads=False)
-    parts = [pa.ipc.open_stream(run.as_buffer(), options=options).read_next_batch() for run in runs["run"].drop_null()]
-    if not parts:
+    words = {f"word{place}": word for place, word in enumerate(counts.words)}
+    return to_runs(words | counts.figures, counts.keys, bits)
+
+
+def _merge(columns: Arrays, order: int) -> _Counts:
+    if not columns:
         nothing = np.zeros(0, np.uint64)
         return _Counts(nothing, [nothing] * order, dict.fromkeys(FIGURES, nothing))
-    columns = {name: np.concatenate([part[name] for part in parts]) for name in parts[0].schema.names}
-    parts.clear()
     return _add_up([columns.pop(f"word{place}") for place in range(order)], columns)
 
 
@@ -102,8 +82,8 @@ def _count_texts(order: int, bits: int, batches: Iterable[pa.RecordBatch]) -> It
             yield _runs(_add_up(words, {"occurrences": np.ones(len(words[0]), np.uint8)}), bits)
 
 
-def _divide_further(order: int, bits: int, runs: pa.Table) -> pa.Table:
-    return pa.table(_runs(_merge(runs, order), bits))
+def _divide_further(order: int, bits: int, columns: Arrays) -> pa.RecordBatch:
+    return _runs(_merge(columns, order), bits)
 
 
 def _kneser_ney_counts(counts: _Counts) -> np.ndarray:
@@ -129,7 +109,7 @@ def _next_lower(counts: _Counts, adjusted: np.ndarray) -> _Counts:
 
 
 def _finish_shard(arrays: HashArrays, order: int, bits: int, runs: pa.Table) -> pa.Table:
-    counts = _merge(runs, order)
+    counts = _merge(from_runs(runs), order)
     adjusted = _kneser_ney_counts(counts)
     stored = {"key": counts.keys, **counts.figures, "count": adjusted}
     if order > 1:
@@ -137,15 +117,18 @@ def _finish_shard(arrays: HashArrays, order: int, bits: int, runs: pa.Table) ->
     size = arrays.write(order, runs["shard"][0].as_py(), stored)
     by_count = np.bincount(np.minimum(adjusted, 5).astype(np.intp), minlength=6)[1:]
     summary = [size, *map(int, (counts.figures["occurrences"].sum(), adjusted.sum(), *by_count))]
-    lower = [_runs(_next_lower(counts, adjusted), bits)] if order > 1 else []
-    return pa.Table.from_batches([pa.RecordBatch.from_pylist([{"summary": summary}], _RUNS), *lower])
+    lower = [pa.table(_runs(_next_lower(counts, adjusted), bits))] if order > 1 else []
+    report = pa.table({"shard": pa.nulls(1, pa.int32()), "run": pa.nulls(1, pa.binary()), "summary": [summary]})
+    return pa.concat_tables([report, *lower], promote_options="default")
 
 
-def _per_shard(runs: DataFrame, bits: int, work: partial) -> DataFrame:
-    """Give each shard, even an empty one, a task of its own."""
+def _finish_order(runs: DataFrame, arrays: HashArrays, order: int) -> DataFrame:
+    """Give each shard, even an empty one, a task of its own. It returns a ``summary`` and the next order's runs."""
+    bits, cut = arrays.shard_bits, first_cut(arrays.shard_bits)
     every_shard = runs.sparkSession.range(0, 1 << bits, numPartitions=1).selectExpr("int(id) AS shard")
-    dealt = runs.unionByName(every_shard, allowMissingColumns=True).repartitionById(1 << bits, "shard")
-    return dealt.groupBy("shard").applyInArrow(lambda table: work(table), _RUNS_DDL)
+    runs = refine(runs, bits, partial(_divide_further, order)).unionByName(every_shard, allowMissingColumns=True)
+    shards = runs.repartitionById(1 << bits, "shard").groupBy("shard")
+    return shards.applyInArrow(lambda own: _finish_shard(arrays, order, cut, own), f"{RUNS_DDL}, summary array<long>")
 
 
 def _discounts(summary: dict[str, int]) -> tuple[float, float, float]:
@@ -166,24 +149,19 @@ def train_kneser_ney(docs: DataFrame, order: int, text: str = "text", folder: st
         raise ValueError("The order must be at least 1.")
     spark = docs.sparkSession
     texts = docs.select(text_of(text).alias("text"))
-    shards = max((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _TEXT_BYTES_PER_SHARD, 1)
-    shard_bits = max((shards - 1).bit_length(), shuffle_partitions(spark).bit_length() - 1)
-    steps = [*range(FAN_OUT_BITS, shard_bits, FAN_OUT_BITS), shard_bits]
+    shard_bits = bits_for(spark, texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0, _TEXT_BYTES_PER_SHARD)
     file_system, path = files.locate(spark, folder or new_folder(spark, "ngrams"))
     file_system.mkdirs(path)
     if folder is None:
         file_system.deleteOnExit(path)
     arrays = HashArrays(file_system.makeQualified(path).toString(), shard_bits)
 
-    runs, written, summaries = texts.mapInArrow(partial(_count_texts, order, steps[0]), _RUNS_DDL), None, []
+    runs, written, summaries = texts.mapInArrow(partial(_count_texts, order, first_cut(shard_bits)), RUNS_DDL), None, []
+    totals = [F.sum(F.col("summary")[place]).alias(name) for place, name in enumerate(_SUMMARY)]
     for level in range(order, 0, -1):
-        for bits, finer in zip(steps, steps[1:]):
-            runs = _per_shard(runs, bits, partial(_divide_further, level, finer))
-        finished = _per_shard(runs, shard_bits, partial(_finish_shard, arrays, level, steps[0]))
-        totals = [F.sum(F.col("summary")[place]).alias(name) for place, name in enumerate(_SUMMARY)]
-        written = materialize(finished, replacing=written)
+        written = materialize(_finish_order(runs, arrays, level), replacing=written)
         summaries.insert(0, written.agg(*totals).first().asDict())
-        runs = written.where("run IS NOT NULL")
+        runs = written.where("run IS NOT NULL").drop("summary")
 
     words = summaries[0]
     by_count = words["n1"], words["n2"], words["n3"] + words["n4"] + words["more"]
