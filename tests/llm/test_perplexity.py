@@ -95,6 +95,7 @@ def test_the_plans_for_a_huge_model_give_the_same_scores(spark, monkeypatch, tmp
     monkeypatch.setattr(runs, "FAN_OUT_BITS", 2)
     model = train_kneser_ney(training, 3, folder=str(tmp_path / "kept model"))
     assert by_id(score_texts(docs, model, max_mapped_bytes=0)) == in_place
+    assert score_texts(documents(spark, []), model, max_mapped_bytes=0).collect() == []
 
     keys = np.concatenate([model.files.open(3, shard)["key"] for shard in range(1 << model.files.shard_bits)])
     assert (keys[1:] > keys[:-1]).all()
@@ -132,9 +133,12 @@ def test_word_order_matters_on_unseen_text(spark):
     assert 5 * natural.perplexity < jumbled.perplexity
 
 
-def test_a_model_of_nothing_knows_no_word(spark):
+@pytest.mark.parametrize("max_mapped_bytes", [1 << 30, -1], ids=["mapped", "shuffled"])
+def test_a_model_of_nothing_knows_no_word(spark, max_mapped_bytes):
     model = train_kneser_ney(documents(spark, []), 2)
-    (row,) = score_texts(documents(spark, ["two words"]), model).collect()
+    docs = documents(spark, ["two words"]).selectExpr("*", "'a' AS id", "'b' AS shard", "'c' AS row", "'d' AS score")
+    (row,) = score_texts(docs, model, max_mapped_bytes=max_mapped_bytes).collect()
+    assert (row.id, row.shard, row.row) == ("a", "b", "c")
     assert (model.tokens, row.n_tokens, row.n_known, row.score, row.perplexity) == (0, 3, 0, 0, 1)
 
 

@@ -1,6 +1,7 @@
 """The model's files: for each order and range of hashes, an Arrow file of ascending keys with their figures."""
 
 from dataclasses import dataclass
+from itertools import pairwise
 from uuid import uuid4
 
 import numpy as np
@@ -18,6 +19,18 @@ def shard_of(keys: np.ndarray, bits: int) -> np.ndarray:
     return (keys >> 1 >> (63 - bits)).view(np.int64)
 
 
+def look_up(arrays: Arrays, keys: np.ndarray) -> np.ndarray:
+    """One row of ``FIGURES`` per key, by binary search in the ascending ``key`` array; zeros for one that is absent."""
+    found = np.zeros((len(keys), len(FIGURES)), np.int64)
+    if len(stored := arrays.get("key", ())):
+        at = np.searchsorted(stored, keys)
+        present = np.flatnonzero(stored.take(at, mode="clip") == keys)
+        for column, name in enumerate(FIGURES):
+            if name in arrays:
+                found[present, column] = arrays[name][at[present]]
+    return found
+
+
 @dataclass(frozen=True)
 class HashArrays:
     """Where the files are, as a URI, and by how many leading bits of the key they are divided."""
@@ -66,16 +79,8 @@ class Reader:
         return self._open[order, shard]
 
     def figures(self, order: int, keys: np.ndarray) -> np.ndarray:
-        """One row of ``FIGURES`` per key; zeros for an n-gram that was never seen."""
-        distinct, places = np.unique(keys, return_inverse=True)
-        shards = shard_of(distinct, self._files.shard_bits)
-        found, bounds = np.zeros((len(distinct), len(FIGURES)), np.int64), run_offsets(shards).tolist()
-        for start, stop in zip(bounds, bounds[1:]):
-            arrays, wanted = self._shard(order, int(shards[start])), distinct[start:stop]
-            if len(stored := arrays["key"]):
-                at = np.searchsorted(stored, wanted)
-                present = np.flatnonzero(stored.take(at, mode="clip") == wanted)
-                for column, name in enumerate(FIGURES):
-                    if name in arrays:
-                        found[start + present, column] = arrays[name][at[present]]
-        return found.take(places, axis=0)
+        """One row of ``FIGURES`` for each of the ascending keys; zeros for an n-gram that was never seen."""
+        shards, found = shard_of(keys, self._files.shard_bits), np.zeros((len(keys), len(FIGURES)), np.int64)
+        for start, stop in pairwise(run_offsets(shards).tolist()):
+            found[start:stop] = look_up(self._shard(order, int(shards[start])), keys[start:stop])
+        return found

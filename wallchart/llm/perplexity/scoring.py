@@ -7,17 +7,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wallchart.llm.batches import PIECE_SIZE, annotate
+from wallchart.llm.batches import PIECE_SIZE, annotate, split_values
 from wallchart.llm.columns import text_of
 from wallchart.llm.perplexity.counting import KneserNeyModel
+from wallchart.llm.perplexity.excerpts import Source, fetch_excerpts, read_excerpt
 from wallchart.llm.perplexity.hash_arrays import Reader
 from wallchart.llm.perplexity.ngrams import FIGURES, ngrams, suffix_keys
+from wallchart.llm.perplexity.runs import bits_for
 from wallchart.llm.ragged import Ragged, offsets_of
-from wallchart.runtime.scratch import materialize
+from wallchart.runtime.scratch import materialize_observing
 
 MAX_MAPPED_BYTES = 32 << 30
 # Well below the number of mappings that an operating system allows one process.
 _MAX_MAPPED_FILES = 1 << 14
+_PIECE_BYTES, _BATCH_BYTES = 2 * PIECE_SIZE, 8 * PIECE_SIZE
+# What a row weighs besides its text, so that a batch of empty texts is bounded too.
+_ROW_BYTES = 64
 _SCORES = {"n_tokens": "long", "n_known": "long", "unigram_score": "double", "score": "double", "perplexity": "double"}
 _SCORES_DDL = ", ".join(map(" ".join, _SCORES.items()))
 
@@ -51,42 +56,31 @@ def _scores(model: KneserNeyModel, figures: list[np.ndarray], positions: np.ndar
     return [n_tokens, n_known, unigram_score, score, 10 ** (-score / n_tokens)]
 
 
-def _score_in_place(model: KneserNeyModel, reader: Reader, texts: pa.Array) -> list[np.ndarray]:
+def _score_from(model: KneserNeyModel, source: Source, texts: pa.Array) -> list[np.ndarray]:
+    def figures(order: int, keys: np.ndarray) -> np.ndarray:
+        distinct, places = np.unique(keys, return_inverse=True)
+        return source(order, distinct).take(places, axis=0)
+
     words, positions = ngrams(texts, model.order, with_begin=True)
-    return _scores(model, [reader.figures(order, keys) for order, keys in enumerate(suffix_keys(words), 1)], positions)
+    return _scores(model, [figures(order, keys) for order, keys in enumerate(suffix_keys(words), 1)], positions)
 
 
 def _score_by_shuffle(docs: DataFrame, model: KneserNeyModel, text: str) -> DataFrame:
-    """Send every n-gram to a task that has its shard open, and gather the answers by text."""
-    reader = Reader(model.files, max_open=1)
-
-    def ask(texts: pa.Array) -> list[pa.Array]:
-        words, positions = ngrams(texts, model.order, with_begin=True)
-        keys = np.stack(suffix_keys(words), axis=1).view(np.int64)
-        return [Ragged(keys.ravel(), offsets_of(positions) * model.order).to_lists()]
-
-    def answer(requests: pa.Array) -> list[pa.Array]:
-        orders, keys = Ragged.of_lists(requests).values.reshape(-1, 2).T
-        found = np.zeros((len(keys), len(FIGURES)), np.int64)
-        for order in np.unique(orders).tolist():
-            found[orders == order] = reader.figures(order, keys[orders == order].view(np.uint64))
-        return [Ragged(found.ravel(), np.arange(len(keys) + 1) * len(FIGURES)).to_lists()]
-
-    def total(answers: pa.Array) -> list[np.ndarray]:
-        flat = Ragged.of_lists(answers)
-        figures = flat.values.reshape(-1, model.order, len(FIGURES)).transpose(1, 0, 2)
-        return _scores(model, list(figures), flat.lengths // (model.order * len(FIGURES)))
-
-    rows = materialize(docs.select(F.monotonically_increasing_id().alias("id"), F.struct("*").alias("row")))
-    asked = annotate(rows, text_of(f"row.{text}"), ask, "keys array<long>")
-    asked = asked.select("id", F.posexplode("keys").alias("place", "key"))
-    # The text's id in the range lets many tasks share a frequent n-gram.
-    order = ["order", "key", "id"]
-    asked = asked.withColumn("order", F.col("place") % model.order + 1).repartitionByRange(*order)
-    answers = annotate(asked.sortWithinPartitions(*order), F.array("order", "key"), answer, "figures array<long>")
-    in_place = F.flatten(F.sort_array(F.collect_list(F.struct("place", "figures")))["figures"])
-    gathered = answers.repartition("id").groupBy("id").agg(in_place.alias("figures"))
-    scored, row = annotate(gathered, F.col("figures"), total, _SCORES_DDL).drop("figures"), F.col("row")
+    """Deal the texts into batches, and score each batch from its own excerpt of the model."""
+
+    def score(batch: pa.Table, runs: pa.Table) -> pa.Table:
+        excerpt, texts = read_excerpt(runs), batch["text"].combine_chunks()
+        parts = [_score_from(model, excerpt, piece) for piece in split_values(texts, _PIECE_BYTES)]
+        return pa.table([batch["id"], *map(np.concatenate, zip(*parts))], ["id", *_SCORES])
+
+    packed = docs.select(F.monotonically_increasing_id().alias("id"), F.struct("*").alias("row"))
+    rows, size = materialize_observing(packed, F.sum(F.octet_length(text_of(f"row.{text}")) + _ROW_BYTES))
+    bits = bits_for(docs.sparkSession, size or 0, _BATCH_BYTES)
+    shard = F.pmod(F.xxhash64("id"), F.lit(1 << bits)).cast("int")
+    texts = rows.select(shard.alias("shard"), "id", text_of(f"row.{text}").alias("text"))
+    batches = texts.repartitionById(1 << bits, "shard").groupBy("shard")
+    excerpts = fetch_excerpts(batches, bits, model).repartitionById(1 << bits, "shard").groupBy("shard")
+    scored, row = batches.cogroup(excerpts).applyInArrow(score, f"id long, {_SCORES_DDL}"), F.col("row")
     for name in _SCORES:
         row = row.withField(name, F.col(name))
     return rows.join(scored, "id").select(row.alias("row")).select("row.*")
@@ -102,10 +96,10 @@ def score_texts(
     words are one more word of the vocabulary.
 
     Workers map the model and score texts where they lie. If it is larger than ``max_mapped_bytes``, or not on a
-    mounted file system, the n-grams are shuffled to the shards instead. The scores are the same either way.
+    mounted file system, batches of texts send for the entries that they need. The scores are the same either way.
     """
     n_files = model.order << model.files.shard_bits
     if not model.files.mounted or model.size_bytes > max_mapped_bytes or n_files > _MAX_MAPPED_FILES:
         return _score_by_shuffle(docs, model, text)
-    in_place = partial(_score_in_place, model, Reader(model.files, n_files))
-    return annotate(docs, text_of(text), in_place, _SCORES_DDL, 2 * PIECE_SIZE)
+    in_place = partial(_score_from, model, Reader(model.files, n_files).figures)
+    return annotate(docs, text_of(text), in_place, _SCORES_DDL, _PIECE_BYTES)
