@@ -14,6 +14,8 @@ from wallchart.llm.hashing import mix
 from wallchart.llm.leaks.bm25 import BlockMaxIndex, inverse_document_frequency
 from wallchart.llm.leaks.decontamination import Matching, drop_contaminated, find_leaks, split_items
 from wallchart.llm.ragged import Ragged, offsets_of
+from wallchart.runtime import files
+from wallchart.runtime.scratch import scratch_scope
 
 # The questions and answers in this file are made up for the tests.
 ITEMS = [(number, prose(500 + number, 24), prose(600 + number, 14)) for number in range(30)]
@@ -78,11 +80,27 @@ def test_a_run_is_found_wherever_passages_are_cut(spark):
     assert leaked_ids(find_leaks(documents(spark, texts), benchmark(spark))) == [[3]] * len(texts)
 
 
+def test_phrases_far_apart_in_a_long_text_do_not_add_up_to_a_leak(spark):
+    _, question, answer = ITEMS[11]
+    first, second = " ".join(question.split()[:12]), " ".join(question.split()[12:])
+    texts = [
+        f"{first} {prose(1, 3)} {second}",
+        f"{first} {prose(1, 3000)} {second}",
+        f"{answer} {prose(1, 3000)} {question} {answer} {prose(2, 3000)} {question}",
+    ]
+    together, apart, thrice = by_id(find_leaks(documents(spark, texts), benchmark(spark)))
+    assert together.contaminated and not apart.contaminated
+    assert [tuple(leak)[2:] for leak in thrice.leaks] == [(1, 1, 38)]
+
+
 def test_indexing_the_benchmark_in_parts_changes_nothing(spark):
     docs = documents(spark, [" ".join(question for _, question, _ in ITEMS[::3]), prose(1, 50)])
     at_once = by_id(find_leaks(docs, benchmark(spark)))
     assert len(at_once[0].leaks) == 10
-    assert by_id(find_leaks(docs, benchmark(spark), matching=Matching(max_index_words=400))) == at_once
+    with scratch_scope(spark) as made:
+        assert by_id(find_leaks(docs, benchmark(spark), matching=Matching(max_index_words=400))) == at_once
+        # The items, and one copy of the corpus however many parts there are.
+        assert sum(files.exists(spark, folder) for folder in made) == 2
 
 
 def test_odd_documents_and_odd_items(spark):

@@ -6,8 +6,10 @@ Case, punctuation, spacing and Unicode form are ignored. The index is broadcast
 
 import re
 import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -94,17 +96,18 @@ class LeakFinder:
         self._index = BlockMaxIndex(self._items, idf, average_length, min(matching.run_words, matching.shared_words))
 
     def leaks(self, texts: pa.Array) -> list[list[dict]]:
-        """The verified leaks of each text."""
-        words, found = _words(texts), [[] for _ in range(len(texts))]
-        for text, item, score, first, last in self._retrieve(words):
-            margin = len(self._items.row(item))
-            nearby = words.row(text)[max(first - margin, 0) : last + self._matching.passage_words + margin]
-            if overlaps := self._verify(item, nearby):
-                found[text].append({"item_id": self._ids[item], "score": score, **overlaps})
-        return found
+        """The verified leaks of each text. An item that stands in several places is reported for the fullest."""
+        words, found = _words(texts), [defaultdict(list) for _ in range(len(texts))]
+        for text, item, score, start, stop in self._retrieve(words):
+            if overlaps := self._verify(item, words.row(text)[start:stop]):
+                found[text][item].append({"item_id": self._ids[item], "score": score, **overlaps})
+        return [[max(places, key=itemgetter("longest_run", "score")) for places in own.values()] for own in found]
 
     def _retrieve(self, words: Ragged) -> Iterator[tuple[int, int, float, int, int]]:
-        """Each text and item that met, with the best score and where the first and last retrieving passage start."""
+        """Each stretch of a text that retrieves an item: text, item, best score, and the stretch's bounds in words.
+
+        A stretch reaches as far beyond its passages as the item is long, and passages that close together share one.
+        """
         width = self._matching.passage_words
         stride = width - self._matching.run_words + 1
         counts = -(-np.maximum(words.lengths - width, 0) // stride) + (words.lengths > 0)
@@ -113,11 +116,15 @@ class LeakFinder:
         passages = self._index.terms(words.values)[np.minimum(positions, words.offsets[texts + 1, None] - 1)]
         hits = self._index.search(passages)
 
-        pairs = texts[hits.passages] * self._items.n_rows + hits.items
-        order = np.lexsort([hits.passages, pairs])
-        bounds, at = run_offsets(pairs[order]), starts[hits.passages[order]]
-        best = np.maximum.reduceat(hits.scores[order], bounds[:-1])
-        columns = *np.divmod(pairs[order][bounds[:-1]], self._items.n_rows), best, at[bounds[:-1]], at[bounds[1:] - 1]
+        order = np.lexsort([hits.passages, hits.items])
+        text, item, at = texts[hits.passages[order]], hits.items[order], starts[hits.passages[order]]
+        margin = self._items.lengths[item]
+        start, stop = np.maximum(at - margin, 0), at + width + margin
+        opens = np.ones(len(order) + 1, bool)
+        opens[1:-1] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (start[1:] > stop[:-1])
+        firsts, lasts = np.flatnonzero(opens[:-1]), np.flatnonzero(opens[1:])
+        best = np.maximum.reduceat(hits.scores[order], firsts)
+        columns = text[firsts], item[firsts], best, start[firsts], stop[lasts]
         return zip(*(column.tolist() for column in columns))
 
     def _verify(self, item: int, nearby: np.ndarray) -> dict | None:
@@ -181,17 +188,20 @@ def _search(docs: DataFrame, text: str, finder: LeakFinder, gathered: str) -> Da
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", matching: Matching = Matching()) -> DataFrame:
     """Add ``contaminated`` and ``leaks``, given a ``benchmark`` of ``item_id, question, answer``.
 
-    ``leaks`` lists, by item id, each leaked item with its best BM25 ``score``, the shares of its question and answer
-    that were found (null if it has none) and its ``longest_run`` of words. A null or empty text leaks nothing. An item
-    of fewer words than a phrase cannot be told from ordinary prose and is never reported; a repeated item counts once.
+    ``leaks`` lists, by item id, each leaked item where it stands most fully: its BM25 ``score``, the shares of its
+    question and answer found there (null if it has none) and its ``longest_run`` of words. Phrases that lie far apart
+    in a long text do not add up. A null or empty text leaks nothing. An item of fewer words than a phrase cannot be
+    told from ordinary prose and is never reported; a repeated item counts once.
     """
     if matching.passage_words < matching.run_words:
         raise ValueError("A passage must be able to hold a run.")
     gathered = unused_name(docs, "gathered")
-    docs = docs.withColumn(gathered, F.array().cast(_LEAKS))
+    docs, written = docs.withColumn(gathered, F.array().cast(_LEAKS)), None
     for part, finder in enumerate(_finders(benchmark, matching)):
         # Writing between parts keeps one index at a time in a worker's memory.
-        docs = _search(materialize(docs) if part else docs, text, finder, gathered)
+        if part:
+            docs = written = materialize(docs, replacing=written)
+        docs = _search(docs, text, finder, gathered)
     return docs.withColumns({"contaminated": F.size(gathered) > 0, "leaks": F.sort_array(gathered)}).drop(gathered)
 
 
