@@ -14,7 +14,7 @@ from tests.support import read_rows
 from wallchart.llm import queries
 from wallchart.llm.hashing import mix
 from wallchart.llm.perplexity import runs
-from wallchart.llm.perplexity.counting import train_kneser_ney
+from wallchart.llm.perplexity.counting import load_kneser_ney, train_kneser_ney
 from wallchart.llm.perplexity.scoring import score_texts
 
 BEGIN, END = 0, 1
@@ -101,6 +101,16 @@ def test_the_plans_for_a_huge_model_give_the_same_scores(spark, monkeypatch, tmp
     assert (keys[1:] > keys[:-1]).all()
 
 
+def test_a_kept_model_can_be_opened_again_and_is_never_overwritten(spark, tmp_path):
+    folder, docs = str(tmp_path / "kept model"), documents(spark, UNSEEN)
+    with pytest.raises(FileNotFoundError):
+        load_kneser_ney(spark, folder)
+    model = train_kneser_ney(docs, 2, folder=folder)
+    with pytest.raises(FileExistsError):
+        train_kneser_ney(docs, 1, folder=folder)
+    assert load_kneser_ney(spark, folder) == model
+
+
 def test_no_task_on_the_way_to_many_shards_gets_more_than_a_shard(spark, monkeypatch):
     monkeypatch.setattr(runs, "FAN_OUT_BITS", 1)
     bits, records = 3, 8000

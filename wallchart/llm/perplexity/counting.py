@@ -5,13 +5,14 @@ or passage is thus one row per batch, and no shard is hot. The task that totals
 passes on what the next lower order needs.
 """
 
+import json
 from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wallchart.llm.batches import PIECE_SIZE, split_values
@@ -24,6 +25,7 @@ from wallchart.runtime import files
 from wallchart.runtime.scratch import materialize, new_folder
 
 _TEXT_BYTES_PER_SHARD = 12 << 20
+_DESCRIPTION = "model.json"
 # Discounts for when the corpus is too small or odd to estimate them from.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # What a finished shard reports: its size, its sums, and how many n-grams have a count of 1, 2, 3, 4 and more.
@@ -142,12 +144,14 @@ def _discounts(summary: dict[str, int]) -> tuple[float, float, float]:
 def train_kneser_ney(docs: DataFrame, order: int, text: str = "text", folder: str | None = None) -> KneserNeyModel:
     """Count every whole text, as often as it occurs; a null text is an empty one, and no rows give an empty model.
 
-    The files go to ``folder``, which all executors must reach. By default that is a new one in the shared checkpoint
-    folder, which goes when the application ends.
+    The files go to ``folder``, which all executors must reach and which must not hold a model yet. By default that is
+    a new one in the shared checkpoint folder, which goes when the application ends.
     """
     if order < 1:
         raise ValueError("The order must be at least 1.")
     spark = docs.sparkSession
+    if folder and files.exists(spark, f"{folder}/{_DESCRIPTION}"):
+        raise FileExistsError(f"There is a model at {folder} already.")
     texts = docs.select(text_of(text).alias("text"))
     shard_bits = bits_for(spark, texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0, _TEXT_BYTES_PER_SHARD)
     file_system, path = files.locate(spark, folder or new_folder(spark, "ngrams"))
@@ -165,7 +169,7 @@ def train_kneser_ney(docs: DataFrame, order: int, text: str = "text", folder: st
 
     words = summaries[0]
     by_count = words["n1"], words["n2"], words["n3"] + words["n4"] + words["more"]
-    return KneserNeyModel(
+    model = KneserNeyModel(
         arrays,
         discounts=list(map(_discounts, summaries)),
         empty_context=(0, 0, words["total"], *by_count),
@@ -173,3 +177,19 @@ def train_kneser_ney(docs: DataFrame, order: int, text: str = "text", folder: st
         vocabulary=sum(by_count),
         size_bytes=sum(summary["bytes"] for summary in summaries),
     )
+    # Written last, so that a folder without it is known to be unfinished.
+    description = model._asdict() | {"files": {"shard_bits": shard_bits}}
+    files.create_text(spark, f"{arrays.folder}/{_DESCRIPTION}", json.dumps(description))
+    return model
+
+
+def load_kneser_ney(spark: SparkSession, folder: str) -> KneserNeyModel:
+    """The model that was trained into ``folder``, by this application or another, wherever the folder now lies."""
+    if not files.exists(spark, f"{folder}/{_DESCRIPTION}"):
+        raise FileNotFoundError(f"There is no finished model at {folder}.")
+    stored = KneserNeyModel(**json.loads(files.read_text(spark, f"{folder}/{_DESCRIPTION}")))
+    return stored._replace(
+        files=HashArrays(files.absolute(spark, folder), **stored.files),
+        discounts=list(map(tuple, stored.discounts)),
+        empty_context=tuple(stored.empty_context),
+    )
