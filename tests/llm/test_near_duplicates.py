@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, edited, prose, words_of
-from tests.support import assert_same_rows, read_rows, tuples
+from tests.support import assert_same_rows, event_log, read_rows, tuples
 from wallchart.llm import queries
 from wallchart.llm.duplicates import crowds
 from wallchart.llm.duplicates.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -131,6 +131,14 @@ def test_one_row_of_each_group_stays_when_rows_repeat_or_lack_an_id(spark):
     assert_same_rows(tuples(staying), [(1, "a b"), (None, "a b"), (3, None), (4, None), (5, "c")])
 
 
+def test_rows_that_repeat_under_one_id_do_not_multiply_the_links(spark, tmp_path):
+    texts, copies = [prose(1, 100), edited(prose(1, 100), 0, 1)], 300
+    with event_log(spark, tmp_path) as log:
+        groups = tuples(near_duplicate_groups(documents(spark, texts * copies, [0, 1] * copies)))
+    assert_same_rows(groups, [(0, 96, 0, True), (1, 96, 0, False)] * copies)
+    assert log.rows_read < copies**2 / 10
+
+
 def test_query_equals_all_pairs_on_the_sample(spark, sample_dir):
     texts = {doc.doc_id: doc.text for doc in read_rows(sample_dir, "documents")}
     assert_same_rows(queries.near_duplicates(spark, sample_dir).collect(), exact_groups(texts))

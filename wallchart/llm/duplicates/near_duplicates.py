@@ -49,12 +49,17 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _full_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The written shingle sets of the written ``nodes``, each once however often its row is repeated."""
+
     def expand(batch: pa.Array) -> list:
         sets = shingle_sets(batch, similarity.shingle_words)
         return [sets.lengths, Ragged(sets.values.view(np.int64), sets.offsets).to_lists()]
 
     wanted = texts.withColumnRenamed("id", "node").join(broadcast_if_few(nodes), "node", "left_semi")
-    return annotate(wanted, F.col("text"), expand, "size long, shingles array<long>").drop("text")
+    expanded = annotate(wanted, F.col("text"), expand, "size long, shingles array<long>").drop("text")
+    sets = materialize(expanded)
+    # Repeats on both sides of a pair would multiply its comparisons. Without any, the sets need no shuffle.
+    return materialize(sets.distinct(), replacing=sets) if sets.count() > nodes.count() else sets
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
@@ -96,7 +101,7 @@ def _undecided(members: DataFrame, roots: DataFrame) -> DataFrame:
 @frees_scratch
 def _roots(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     members = materialize(_shared_buckets(nodes))
-    sets = materialize(_full_sets(texts, materialize(members.select("node").distinct()), similarity))
+    sets = _full_sets(texts, materialize(members.select("node").distinct()), similarity)
     roots = connect(_verify(_pairs_with_leaders(members), sets, similarity.percent))
 
     undecided = materialize(_undecided(members, roots))
