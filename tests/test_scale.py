@@ -180,6 +180,17 @@ def test_one_long_circle_of_wins_with_a_tail(spark, tmp_path, tiny_tasks, name,
     assert_same_rows(QUERIES[name](spark, folder).collect(), getattr(brute_force, name)(*read_play(folder)))
 
 
+@pytest.mark.parametrize("longest", [4, 7])
+def test_a_chain_of_wins_in_a_large_field_may_end_at_any_step(spark, tmp_path, tiny_tasks, longest):
+    """The leader beats more players than a task may take; one line of wins leads on from there and back again."""
+    players = [(player, "P", 1) for player in range(70)]
+    wins = [*((0, loser) for loser in range(20, 70)), *((n, n + 1) for n in range(longest)), (longest, 0)]
+    log = [(number, 1, winner, loser, winner) for number, (winner, loser) in enumerate(wins)]
+    chains = QUERIES["leader_win_chains"](spark, write_folder(tmp_path, {"players": players, "match_records": log}))
+    expected = [*range(longest + 1), *[None] * (19 - longest), *[1] * 50]
+    assert_same_rows(chains.select("player_id", "chain_length").collect(), enumerate(expected))
+
+
 @pytest.mark.parametrize("length", [32, pytest.param(200, marks=pytest.mark.slow)])
 def test_a_long_chain_of_deletions_that_each_hang_on_the_last(spark, tmp_path, tiny_tasks, length):
     calls = [("start_tournament", "T"), ("register_player", "P"), ("delete_players",)]

@@ -15,6 +15,8 @@ from wallchart.runtime.scratch import frees_scratch, materialize, materialize_ob
 from wallchart.runtime.session import rows_per_task
 from wallchart.runtime.skew import lookup
 
+_STEPS_PER_WRITE = 4
+
 
 def _chains_in_task(entries: pd.DataFrame, games: Games) -> pd.DataFrame:
     beaten = neighbours(len(entries), *winners_and_losers(games))
@@ -30,24 +32,39 @@ def _chains_in_task(entries: pd.DataFrame, games: Games) -> pd.DataFrame:
 
 
 def _chains_by_frontier(entries: DataFrame, games: DataFrame, size: int) -> DataFrame:
-    """Search breadth first over pinned wins, writing only the newly reached. A busy winner's wins lie in many parts."""
+    """Search breadth first over pinned wins, writing only the newly reached. A busy winner's wins lie in many parts.
+
+    A step shuffles only the players arrived at since the last write. All reached before are shuffled once per write.
+    """
     limit = rows_per_task(games.sparkSession)
     wins = materialize(victories(games).selectExpr("winner AS player_id", "loser").distinct())
     # There is at most one busy winner for each task's worth of rows.
     busy = [row.player_id for row in wins.groupBy("player_id").count().where(F.col("count") > limit).collect()]
     parts = F.when(F.col("player_id").isin(busy), -(-size // limit)).otherwise(1)
 
+    def by_part(players: DataFrame) -> DataFrame:
+        spread = players.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+        return spread.groupBy("player_id", "part").agg(F.min("chain_length").alias("chain_length"))
+
+    def step(arrived: DataFrame, held: DataFrame, length: int) -> DataFrame:
+        at_the_front = F.expr(f"player_id = winner AND part = winner_part AND chain_length = {length - 1}")
+        onward = arrived.join(held.toDF("winner", "loser", "winner_part").hint("merge"), at_the_front, "left")
+        both = f"stack(2, player_id, chain_length, loser, {length}L) AS (player_id, chain_length)"
+        return by_part(onward.selectExpr(both).where("player_id IS NOT NULL"))
+
     starts = entries.where("player_id = leader_id").selectExpr("player_id", "0L AS chain_length")
     reached = frontier = materialize(starts)
     with pinned(wins.withColumn("part", F.pmod(F.hash("loser"), parts)), "player_id", "part") as held:
-        for length in count(1):
-            asking = frontier.select("player_id", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
-            beaten = held.join(asking, ["player_id", "part"], "left_semi").select("loser", F.lit(length))
-            shortest = reached.union(beaten).groupBy("player_id").agg(F.min("chain_length").alias("chain_length"))
-            frontier, found = materialize_observing(shortest.where(F.col("chain_length") == length), F.count("*"))
-            if not found:
+        for first in count(1, _STEPS_PER_WRITE):
+            arrived, last = by_part(frontier), first + _STEPS_PER_WRITE - 1
+            for length in range(first, last + 1):
+                arrived = step(arrived, held, length)
+            known = reached.union(arrived.drop("part"))
+            shortest = known.groupBy("player_id").agg(F.min("chain_length").alias("chain_length"))
+            new, longest = materialize_observing(shortest.where(F.col("chain_length") >= first), F.max("chain_length"))
+            reached, frontier = reached.union(new), new.where(F.col("chain_length") == last)
+            if longest != last:
                 return entries.join(reached, "player_id", "left")
-            reached = reached.union(frontier)
 
 
 @frees_scratch
