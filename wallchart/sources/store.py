@@ -81,8 +81,9 @@ class Store:
     def frozen(self) -> Store:
         """A second handle, which goes on showing the present state whatever is done through this one."""
         twin = copy(self)
+        # Each listing is first copied in one step, since a job on another thread may be adding its own table to it.
         twin.folders, twin.revisions, twin._last_ids, twin.notes = deepcopy(
-            (self.folders, self.revisions, self._last_ids, self.notes)
+            [listing.copy() for listing in (self.folders, self.revisions, self._last_ids, self.notes)]
         )
         return twin
 
