@@ -20,7 +20,7 @@ from wallchart.llm.batches import annotate, share
 from wallchart.llm.columns import text_of, unused_name
 from wallchart.llm.hashing import hash_runs
 from wallchart.llm.leaks.bm25 import BlockMaxIndex, inverse_document_frequency
-from wallchart.llm.ragged import Ragged, ranges, run_offsets
+from wallchart.llm.ragged import Ragged, ranges
 from wallchart.runtime.scratch import materialize
 
 _LEAKS = (
