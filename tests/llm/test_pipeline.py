@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, by_id, documents, edited, prose
+from wallchart.llm.duplicates.exact import exact_duplicate_groups
 from wallchart.llm.duplicates.near_duplicates import near_duplicate_groups
 from wallchart.llm.language import LanguageModel, Training, identify_language
 from wallchart.llm.leaks.decontamination import find_leaks, split_items
@@ -19,13 +20,14 @@ from wallchart.llm.pii.detector import default_detector, find_personal_data
 from wallchart.llm.quality.rules import judge
 from wallchart.llm.quality.signals import with_signals
 from wallchart.llm.queries import BYTE_VOCABULARY, PIECE_MODEL, tokenizer_path
+from wallchart.llm.repeats.runs import find_periodic_runs
 from wallchart.llm.sharding import assign_shards, regular_tree
 from wallchart.llm.tokens.counts import count_tokens
 from wallchart.llm.tokens.pieces import encode_pieces
 
 ITEM = prose(900, 30)
 # Names that the operators use for results or along the way.
-CLASHING = "kept score ids shard n_tokens".split()
+CLASHING = "kept score ids shard n_tokens runs keep_id".split()
 CLASHING += "id row fields fresh gathered redacted node size turn copy place _slice".split()
 
 
@@ -45,6 +47,8 @@ OPERATORS = {
     "pieces": lambda docs: encode_pieces(docs, tokenizer_path(PIECE_MODEL)),
     "token counts": lambda docs: count_tokens(docs, tokenizer_path(BYTE_VOCABULARY)),
     "shards": lambda docs: assign_shards(docs, regular_tree(2)),
+    "exact duplicates": exact_duplicate_groups,
+    "periodic runs": find_periodic_runs,
 }
 
 

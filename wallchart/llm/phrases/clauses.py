@@ -1,0 +1,41 @@
+"""Cutting texts into clauses, the pieces between punctuation marks and line ends that no phrase reaches across."""
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from wallchart.llm.batches import pieces
+from wallchart.llm.ragged import Ragged
+from wallchart.llm.words import Words
+
+BYTES_AT_ONCE = 1 << 23
+_ENDS_CLAUSE = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
+
+
+class Clauses(NamedTuple):
+    """The words of each clause, and its language as a place in ``languages``."""
+
+    words: Words
+    language: np.ndarray
+    languages: pa.Array
+
+
+def _cut(texts: pa.RecordBatch) -> Clauses:
+    data, offsets = Ragged.of_bytes(pc.ascii_lower(texts["text"]))
+    marks, blanked = np.flatnonzero(_ENDS_CLAUSE[data]), data.copy()
+    blanked[marks] = ord(" ")
+    bounds = np.sort(np.concatenate([offsets, marks]))
+    owners = np.searchsorted(offsets[:-1], bounds[:-1], "right") - 1
+    languages = texts["lang"].dictionary_encode()
+    words = Words.of(Ragged(blanked, bounds).to_binary())
+    return Clauses(words, languages.indices.to_numpy()[owners], languages.dictionary)
+
+
+def read_clauses(batches: Iterator[pa.RecordBatch]) -> Iterator[Clauses]:
+    """The lower-cased clauses of batches of ``lang, text`` without nulls, a few megabytes of whole texts at a time."""
+    for batch in batches:
+        for part in pieces(pc.binary_length(batch["text"]).to_numpy(), BYTES_AT_ONCE):
+            yield _cut(batch[part])

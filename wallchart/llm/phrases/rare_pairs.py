@@ -1,0 +1,82 @@
+"""Proving that two words rarely stand next to each other, so that no frequent phrase can hold them both.
+
+All pairs of neighbours in the corpus are counted in a table of hashed cells. A cell's count is at least that of every
+pair in it, so a pair in a cell that stays below the threshold is rare for certain. Only one bit per cell is kept.
+"""
+
+from collections.abc import Iterator
+from typing import NamedTuple, Self
+
+import numpy as np
+import pyarrow as pa
+import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wallchart.llm.hashing import extend, hash_runs
+from wallchart.llm.phrases.clauses import Clauses, read_clauses
+from wallchart.llm.ragged import Ragged, run_offsets
+
+# The cells that one task adds up.
+_SEGMENT = 1 << 16
+# With a pair to every six or seven bytes of text, an average cell then gets a quarter of the threshold.
+_BYTES_PER_CELL_AND_COUNT = 1.6
+
+
+def _cells(clauses: Clauses, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the words that are not first in their clause, and the cell of the pair that each completes."""
+    vocabulary, numbers = Ragged.of_bytes(clauses.words.vocabulary), clauses.words.numbers
+    hashes = np.zeros(vocabulary.n_rows, np.uint64)
+    hashes[vocabulary.lengths > 0] = hash_runs(vocabulary, np.ones(len(vocabulary.values), bool)).values
+    seeds = np.array([xxhash.xxh3_64_intdigest(name.encode()) for name in clauses.languages.to_pylist()], np.uint64)
+    owners = numbers.owners()
+    second = np.flatnonzero(owners[1:] == owners[:-1]) + 1
+    firsts = hashes[numbers.values[second - 1]] ^ seeds[clauses.language[owners[second]]]
+    return second, (extend(firsts, hashes[numbers.values[second]]) % np.uint64(n_cells)).view(np.int64)
+
+
+class RarePairs(NamedTuple):
+    """One bit per cell: whether the pairs in it occur ``min_count`` times in all."""
+
+    reached: np.ndarray
+
+    @classmethod
+    def of(cls, texts: DataFrame, min_count: int, max_bytes: int) -> Self:
+        """Count the pairs of ``lang, text``. The bits take up to ``max_bytes``; fuller cells prove fewer pairs rare."""
+        wanted = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / (_BYTES_PER_CELL_AND_COUNT * min_count)
+        n_segments = max(1, min(int(wanted) // _SEGMENT + 1, 8 * max_bytes // _SEGMENT))
+        count_type = np.min_scalar_type(min_count)
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for clauses in read_clauses(batches):
+                cells, counts = np.unique(_cells(clauses, n_segments * _SEGMENT)[1], return_counts=True)
+                segments, places = np.divmod(cells, _SEGMENT)
+                bounds = run_offsets(segments)
+                columns = places.astype(np.uint16), np.minimum(counts, min_count).astype(count_type)
+                packed = [Ragged(column, bounds).to_binary().cast(pa.binary()) for column in columns]
+                yield pa.record_batch([segments[bounds[:-1]], *packed], ["segment", "places", "counts"])
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = np.zeros(_SEGMENT)
+            for batch in batches:
+                places, counts = (Ragged.of_bytes(batch[name]).values for name in ("places", "counts"))
+                totals += np.bincount(places.view(np.uint16), counts.view(count_type), _SEGMENT)
+            yield pa.record_batch({"segment": batch["segment"][:1], "bits": [bytes(np.packbits(totals >= min_count))]})
+
+        subtotals = texts.mapInArrow(count, "segment long, places binary, counts binary")
+        segments = subtotals.groupBy("segment").applyInArrow(add_up, "segment long, bits binary").toArrow()
+        reached = np.zeros((n_segments, _SEGMENT // 8), np.uint8)
+        for segment, bits in zip(*segments.columns):
+            reached[segment.as_py()] = np.frombuffer(bits.as_buffer(), np.uint8)
+        return cls(reached.ravel())
+
+    def cut(self, clauses: Clauses) -> Clauses:
+        """The same words in shorter clauses, cut between the two words of every pair that is known to be rare."""
+        second, cells = _cells(clauses, 8 * len(self.reached))
+        numbers = clauses.words.numbers
+        is_bound = np.zeros(len(numbers.values) + 1, bool)
+        is_bound[second[self.reached[cells >> 3] & (0x80 >> (cells & 7)) == 0]] = True
+        is_bound[numbers.offsets] = True
+        bounds = np.flatnonzero(is_bound)
+        language = np.repeat(clauses.language, numbers.lengths)[bounds[:-1]]
+        return Clauses(clauses.words._replace(numbers=Ragged(numbers.values, bounds)), language, clauses.languages)

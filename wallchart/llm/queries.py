@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wallchart.llm.columns import text_of
+from wallchart.llm.duplicates.exact import exact_duplicate_groups
 from wallchart.llm.duplicates.near_duplicates import near_duplicate_groups
 from wallchart.llm.language import identify_language, train_language_model
 from wallchart.llm.leaks.decontamination import find_leaks, split_items
 from wallchart.llm.pages.main_text import extract_main_text
 from wallchart.llm.perplexity.counting import train_kneser_ney
 from wallchart.llm.perplexity.scoring import score_texts
+from wallchart.llm.phrases.collocations import mine_collocations
 from wallchart.llm.pii.detector import default_detector, find_personal_data
 from wallchart.llm.pii.spans import CERTAIN_KINDS
 from wallchart.llm.quality.rules import judge
@@ -143,3 +145,23 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     grown = placement(F.col("doc_id"), regular_tree(SHARDS + 1))["shard"]
     placed = assign_shards(docs, regular_tree(SHARDS))
     return placed.select(*docs.columns, "shard", "slot", grown.alias("grown_shard"), "region", "rack")
+
+
+def collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language that hold together most strongly, of those that occur 100 times."""
+    return mine_collocations(read(spark, sf_dir, "documents"))
+
+
+EXACT_DUPLICATES_SQL = r"""
+WITH digests AS (
+    SELECT doc_id, length(coalesce(text, '')) AS n_chars,
+           sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g')) AS text_sha256
+    FROM documents)
+SELECT doc_id, first(doc_id) OVER (PARTITION BY text_sha256 ORDER BY n_chars DESC, doc_id) AS keep_id,
+       count(*) OVER (PARTITION BY text_sha256) AS group_size, doc_id = keep_id AS kept, text_sha256
+FROM digests"""
+
+
+def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of texts that differ in white space at most, and the one of them that is kept."""
+    return exact_duplicate_groups(read(spark, sf_dir, "documents"))
