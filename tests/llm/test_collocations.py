@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tests.llm.support import ODD_TEXTS, words_of
 from tests.support import assert_same_rows, read_rows, tuples
 from wallchart.llm import queries
-from wallchart.llm.phrases import clauses
+from wallchart.llm.phrases import flow, graph
 from wallchart.llm.phrases.collocations import Mining, association, mine_collocations
-from wallchart.llm.phrases.graph import build_graph, count_phrases
-from wallchart.llm.phrases.rare_pairs import RarePairs
+from wallchart.llm.phrases.flow import count_phrases
+from wallchart.llm.phrases.graph import build_graph
 
 
 def corpus(spark, rows):
@@ -70,7 +70,8 @@ def test_unary_paths_are_compacted_up_to_where_walks_part(spark):
 
 @pytest.mark.parametrize("longest", [2, 5])
 def test_flow_and_clause_ends_give_the_count_of_every_phrase(spark, monkeypatch, longest):
-    monkeypatch.setattr(clauses, "BYTES_AT_ONCE", 3000)
+    monkeypatch.setattr(graph, "BYTES_AT_ONCE", 3000)
+    monkeypatch.setattr(flow, "STEPS_PER_SHARD", 100)
     rows = [(lang or "", text or "") for lang, text in chatter()] + [("en", " ".join(map(str, range(700))))]
     expected = [
         (lang, " ".join(phrase), len(phrase), count)
@@ -80,14 +81,13 @@ def test_flow_and_clause_ends_give_the_count_of_every_phrase(spark, monkeypatch,
     assert_same_rows(count_phrases(build_graph(corpus(spark, rows), longest), longest, 1).collect(), expected)
 
 
-def test_cutting_at_rare_pairs_shrinks_the_graph_and_keeps_all_frequent_counts(spark):
-    texts = corpus(spark, [(lang or "", text or "") for lang, text in chatter()])
-    whole, cut = build_graph(texts, 5), build_graph(texts, 5, RarePairs.of(texts, 50, 1 << 20))
-    assert cut.where("length >= 5").count() < whole.where("length >= 5").count()
-    assert_same_rows(count_phrases(cut, 5, 50).collect(), count_phrases(whole, 5, 50).collect())
+def test_a_beginning_that_all_clauses_share_is_spread_over_the_shards(spark):
+    texts = spark.range(20_000).selectExpr("'en' AS lang", "concat('thanks to our dear w', id) AS text")
+    sizes = flow.deal(build_graph(texts, 5), 5).groupBy("shard").agg(F.sum(F.length("lengths")).alias("steps"))
+    assert sizes.selectExpr("count(*) = 8 AND max(steps) < 1.1 * min(steps)").first()[0]
 
 
-@pytest.mark.parametrize("mining", [Mining(min_count=3), Mining(3, 12, fragment_percent=45, top=7, max_filter_bytes=1)])
+@pytest.mark.parametrize("mining", [Mining(min_count=3), Mining(3, 12, fragment_percent=45, top=7)])
 def test_collocations_agree_with_brute_force(spark, mining):
     docs = corpus(spark, chatter()).withColumns(dict.fromkeys(["phrase", "count", "a", "rank"], F.lit("mine")))
     assert_same_rows(mine_collocations(docs, mining=mining).collect(), collocations(chatter(), mining))

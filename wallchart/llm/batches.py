@@ -48,6 +48,18 @@ def split_values(values: pa.Array, limit: int = PIECE_SIZE) -> Iterator[pa.Array
     return (values[piece] for piece in pieces(measure(values).fill_null(0).to_numpy() + _ROW_OVERHEAD, limit))
 
 
+def gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches of narrow rows until they hold ``size`` bytes. No batch comes out empty."""
+    waiting, held = [], 0
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        if (held := held + batch.nbytes) >= size:
+            yield pa.concat_batches(waiting)
+            waiting, held = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def annotate(
     rows: DataFrame,
     source: Column,

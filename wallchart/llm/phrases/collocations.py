@@ -6,26 +6,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wallchart.llm.columns import text_of
-from wallchart.llm.phrases.graph import build_graph, count_phrases
-from wallchart.llm.phrases.rare_pairs import RarePairs
+from wallchart.llm.phrases.flow import count_phrases
+from wallchart.llm.phrases.graph import build_graph
 from wallchart.runtime.scratch import frees_scratch, materialize
-from wallchart.runtime.session import shuffle_partitions
 from wallchart.runtime.skew import lookup
 
+# Into how many shares a language's phrases are cut for each step of the ranking.
+_SHARES = (1 << 16, 1 << 8, 1)
+
 
 @dataclass(frozen=True)
 class Mining:
     """Phrases of two to ``longest`` words that occur ``min_count`` times are candidates; ``top`` are kept per language.
 
     A candidate is dropped as a mere fragment if a longer one holds it and has ``fragment_percent`` of its count.
-    ``max_filter_bytes`` bounds the broadcast table of rare pairs, which saves work and never changes a result.
     """
 
     longest: int = 5
     min_count: int = 100
     fragment_percent: int = 100
     top: int = 2000
-    max_filter_bytes: int = 1 << 27
 
 
 def association(together: Column, total: Column, left: Column, right: Column) -> Column:
@@ -58,9 +58,9 @@ def _weakest_cuts(phrases: DataFrame, counts: DataFrame) -> DataFrame:
 
 def _best(scored: DataFrame, top: int) -> DataFrame:
     """The first ``top`` of each language. Shares of a language are ranked first, so no task sorts all its phrases."""
-    share = F.pmod(F.xxhash64("phrase"), F.lit(shuffle_partitions(scored.sparkSession)))
-    for group in (["lang", share], ["lang"]):
-        rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase"))
+    for shares in _SHARES:
+        share = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(shares)))
+        rank = F.row_number().over(share.orderBy(F.desc("score"), F.desc("a"), "phrase"))
         scored = scored.withColumn("rank", rank).where(F.col("rank") <= top)
     return scored.select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
 
@@ -78,10 +78,9 @@ def mine_collocations(docs: DataFrame, text: str = "text", lang: str = "lang", m
     each time. Other columns play no part, whatever their names. Without a frequent phrase, as for an empty table,
     there are no rows.
     """
-    if mining.longest < 2 or mining.min_count < 1:
-        raise ValueError("A phrase has at least two words and occurs at least once.")
+    if not 2 <= mining.longest < 256 or mining.min_count < 1:
+        raise ValueError("A phrase has 2 to 255 words and occurs at least once.")
     language = F.when(F.isnull(lang), "und").otherwise(text_of(lang))
     texts = docs.select(language.alias("lang"), text_of(text).alias("text"))
-    graph = build_graph(texts, mining.longest, RarePairs.of(texts, mining.min_count, mining.max_filter_bytes))
-    counts = materialize(count_phrases(graph, mining.longest, mining.min_count))
+    counts = count_phrases(build_graph(texts, mining.longest), mining.longest, mining.min_count)
     return _best(_weakest_cuts(_whole_phrases(counts, mining.fragment_percent), counts), mining.top)

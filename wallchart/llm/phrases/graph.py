@@ -1,35 +1,50 @@
-"""Counting phrases of all lengths through the weighted de Bruijn graph of the longest.
+"""The weighted de Bruijn graph of a corpus's longest phrases.
 
 With phrases of up to five words, a node is four words, and five words are an edge from their first four to their last
-four, weighted by how often they occur. Every clause is a walk. Each batch of texts gives its own graph with the unary
-paths compacted, which takes one word per edge instead of five; the corpus's graph is the sum of those.
-
-Only edges are counted. A walk that comes to a node either leaves by an edge or ends there, so a node occurs as often
-as its outflow plus the clauses that end in it. The nodes are the edges of the next smaller graph, and so on down to
-single words.
+four, weighted by how often they occur. Every clause, a piece of text between punctuation marks or line ends, is a
+walk. Each batch of texts gives its own graph with the unary paths compacted, which takes one word per edge instead of
+five; the corpus's graph is the sum of those.
 """
 
 from collections.abc import Iterator
-from functools import reduce
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wallchart.llm.batches import share
-from wallchart.llm.phrases.clauses import Clauses, read_clauses
-from wallchart.llm.phrases.rare_pairs import RarePairs
+from wallchart.llm.batches import pieces
 from wallchart.llm.ragged import Ragged, offsets_of, ranges
+from wallchart.llm.words import Words
 from wallchart.runtime.scratch import materialize
 
+BYTES_AT_ONCE = 1 << 22
 # A longer unary path is stored in several rows.
 _EDGES_PER_ROW = 256
-_GRAPH = "lang string, words string, length long, weight long"
+_ENDS_CLAUSE = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
+
+
+class _Clauses(NamedTuple):
+    """The lower-cased words of each clause, and its language as a place in ``languages``."""
 
+    words: Words
+    language: np.ndarray
+    languages: pa.Array
 
-def _distinct(clauses: Clauses, owners: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Number equal spans of words alike, by first appearance. Gives all numbers, and each one's first span and count."""
+    @classmethod
+    def of(cls, texts: pa.RecordBatch) -> Self:
+        data, offsets = Ragged.of_bytes(pc.ascii_lower(texts["text"]))
+        marks, blanked = np.flatnonzero(_ENDS_CLAUSE[data]), data.copy()
+        blanked[marks] = ord(" ")
+        bounds = np.sort(np.concatenate([offsets, marks]))
+        owners = np.searchsorted(offsets[:-1], bounds[:-1], "right") - 1
+        words, languages = Words.of(Ragged(blanked, bounds).to_binary()), texts["lang"].dictionary_encode()
+        return cls(words, languages.indices.to_numpy()[owners], languages.dictionary)
+
+
+def _distinct(clauses: _Clauses, owners: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Number equal spans of words alike, by first appearance. Also gives each number's first span and its count."""
     words, width = clauses.words.numbers.values, lengths.max(initial=0)
     keys = np.empty((len(starts), width + 1), np.int32)
     keys[:, width] = clauses.language[owners]
@@ -40,7 +55,7 @@ def _distinct(clauses: Clauses, owners: np.ndarray, starts: np.ndarray, lengths:
     return numbers, np.flatnonzero(np.diff(np.maximum.accumulate(numbers), prepend=-1)), np.bincount(numbers)
 
 
-def _windows(clauses: Clauses, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _windows(clauses: _Clauses, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The clause, start and length of every ``width`` words in a row."""
     numbers = clauses.words.numbers
     counts = np.maximum(numbers.lengths - width + 1, 0)
@@ -48,13 +63,13 @@ def _windows(clauses: Clauses, width: int) -> tuple[np.ndarray, np.ndarray, np.n
     return np.repeat(np.arange(numbers.n_rows), counts), starts, np.full(len(starts), width)
 
 
-def _rows(clauses: Clauses, owners: np.ndarray, starts: np.ndarray, lengths: np.ndarray, weights: np.ndarray) -> dict:
+def _rows(clauses: _Clauses, owners: np.ndarray, starts: np.ndarray, lengths: np.ndarray, weights: np.ndarray) -> dict:
     spans = Ragged(clauses.words.numbers.values[ranges(starts, lengths)], offsets_of(lengths))
     languages = clauses.languages.take(clauses.language[owners])
     return {"lang": languages, "words": clauses.words.spell(spans), "length": lengths, "weight": weights}
 
 
-def _compacted_paths(clauses: Clauses, longest: int) -> pa.RecordBatch:
+def _compacted_paths(clauses: _Clauses, longest: int) -> pa.RecordBatch:
     """The graph's edges, joined into paths wherever a node's whole flow comes by one edge and leaves by one.
 
     The two edges of such a node always occur together, so the text spells each path where it first occurs.
@@ -74,7 +89,7 @@ def _compacted_paths(clauses: Clauses, longest: int) -> pa.RecordBatch:
     return pa.record_batch(_rows(clauses, owners[heads], starts[heads], lengths, weights[heads]))
 
 
-def _clause_ends(clauses: Clauses, longest: int) -> pa.RecordBatch:
+def _clause_ends(clauses: _Clauses, longest: int) -> pa.RecordBatch:
     """How many clauses end in each node. A clause that is shorter than a node is its own end."""
     numbers = clauses.words.numbers
     owners = np.flatnonzero(numbers.lengths)
@@ -84,38 +99,17 @@ def _clause_ends(clauses: Clauses, longest: int) -> pa.RecordBatch:
     return pa.record_batch(_rows(clauses, owners[first], starts[first], lengths[first], weights))
 
 
-def build_graph(texts: DataFrame, longest: int, rare_pairs: RarePairs | None = None) -> DataFrame:
-    """The written graph of ``lang, text`` as ``lang, words, length, weight``; the weights of equal rows add up.
+def build_graph(texts: DataFrame, longest: int) -> DataFrame:
+    """The written graph of non-null ``lang, text`` as ``lang, words, length, weight``; equal rows add their weights.
 
     A row of ``longest`` words or more is a path, all of whose edges have its weight. A shorter one is a clause end.
-    Given ``rare_pairs``, walks are cut at those, which leaves out only phrases that hold one.
     """
-    shared = share(texts.sparkSession, rare_pairs)
 
     def graphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for clauses in read_clauses(batches):
-            walks = shared.value.cut(clauses) if shared.value else clauses
-            yield _compacted_paths(walks, longest)
-            yield _clause_ends(walks, longest)
-
-    graph = materialize(texts.mapInArrow(graphs, _GRAPH))
-    shared.unpersist()
-    return graph
-
-
-def count_phrases(graph: DataFrame, longest: int, min_count: int) -> DataFrame:
-    """``lang, phrase, length, count`` of all that occurs ``min_count`` times. The empty phrase counts all words."""
-    paths, ends = graph.where(F.col("length") >= longest), graph.where(F.col("length") < longest)
-    steps = paths.withColumn("words", F.split("words", " ")).selectExpr(
-        "*", f"explode(sequence(1, int(length) - {longest - 1})) AS step"
-    )
-    flows = steps.select("lang", F.concat_ws(" ", F.slice("words", F.col("step"), longest)), "weight")
-    levels = []
-    for length in range(longest, -1, -1):
-        counts = flows.toDF("lang", "phrase", "flow").groupBy("lang", "phrase").agg(F.sum("flow").alias("count"))
-        levels.append(counts.select("lang", "phrase", F.lit(length).alias("length"), "count"))
-        flows = counts.select("lang", F.substring_index("phrase", " ", length - 1), "count")
-        if length > 1:
-            ending = ends.where(F.col("length") >= length - 1)
-            flows = flows.union(ending.select("lang", F.substring_index("words", " ", 1 - length), "weight"))
-    return reduce(DataFrame.union, levels).where(F.col("count") >= min_count)
+        for batch in batches:
+            for part in pieces(pc.binary_length(batch["text"]).to_numpy(), BYTES_AT_ONCE):
+                clauses = _Clauses.of(batch[part])
+                yield _compacted_paths(clauses, longest)
+                yield _clause_ends(clauses, longest)
+
+    return materialize(texts.mapInArrow(graphs, "lang string, words string, length long, weight long"))
