@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wallchart.functions.report_json import is_blank, parse_report
 from wallchart.operators.intake import screen_reports
 from wallchart.runtime.skew import lookup
+from wallchart.schemas import SCHEMAS
 
 LINE_KINDS = ("blank", "malformed", "refused", "accepted")
 
@@ -19,6 +20,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return judged.select(*lines.columns, "status", "report.*")
 
 
+def first_reports(lines: DataFrame) -> DataFrame:
+    """Of readable lines with the same report id, the one that was read first."""
+    first = F.min(F.struct(*SCHEMAS["uploaded_reports"].names)).alias("line")
+    return lines.groupBy("report_id").agg(first).select("line.*")
+
+
 def screen_lines(parsed: DataFrame, tournaments: DataFrame, players: DataFrame) -> DataFrame:
     """Settle each 'ok' line as 'accepted' or 'refused', and give refused and malformed lines a ``reason``."""
     readable = screen_reports(parsed.where("status = 'ok'"), tournaments, players)

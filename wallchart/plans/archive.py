@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wallchart.errors import StoreError
 from wallchart.operators.integrity import REFERENCES, Records, loadable, stack_tables, triage
 from wallchart.operators.replay import final_records, replay
+from wallchart.plans.transactions import transact
 from wallchart.runtime.scratch import materialize
 from wallchart.runtime.skew import number_rows
 from wallchart.schemas import ARCHIVE_TABLES, RECORD_TABLES
@@ -20,15 +21,20 @@ def _sound_rows(store: Store, archive: Records, label: str) -> Records:
     return {name: loadable(rows) for name, rows in triaged.items()}
 
 
+def fill(store: Store, records: Records) -> None:
+    """Make sound rows the store's records under their own ids, with each table's next id after its largest."""
+    for name, rows in records.items():
+        stored = store.replace(name, rows)
+        store.save_last_id(name, stored.agg(F.max("id")).first()[0] or 0)
+
+
 def restore_archive(store: Store, archive: Records, label: str) -> None:
     """Fill an empty store with the sound rows of an archive, under their own ids. A known ``label`` is skipped."""
     if label in store.notes.get("archives", []):
         return
     if not store.is_unused():
         raise StoreError(f"The store at {store.root} is in use; merge the archive into it or restore elsewhere.")
-    for name, rows in _sound_rows(store, archive, label).items():
-        stored = store.replace(name, rows)
-        store.save_last_id(name, stored.agg(F.max("id")).first()[0] or 0)
+    fill(store, _sound_rows(store, archive, label))
     store.commit()
 
 
@@ -37,6 +43,10 @@ def merge_archive(store: Store, archive: Records, label: str) -> None:
 
     The table ``archive_ids`` tells which new id each archive id became.
     """
+    transact(store, lambda store: _merge(store, archive, label))
+
+
+def _merge(store: Store, archive: Records, label: str) -> None:
     if label in store.notes.get("archives", []):
         return
     sound = _sound_rows(store, archive, label)
@@ -51,7 +61,6 @@ def merge_archive(store: Store, archive: Records, label: str) -> None:
         store.save_last_id(name, last_id)
         store.append(name, numbered.withColumns({"archive": F.lit(label), "table_name": F.lit(name)}), "archive_ids")
         new_ids[name] = numbered.select("archive_id", "id")
-    store.commit()
 
 
 def rebuild_sites(store: Store, call_log: DataFrame) -> None:

@@ -1,7 +1,8 @@
 """Starting tournaments, registering players and recording results, in bulk.
 
 Every input row is judged once. It either becomes a record under the next free id and is entered in a ledger, or goes
-to a quarantine with the reason; a later copy of it is recognised from those two tables and ignored.
+to a quarantine with the reason; a later copy of it is recognised from those two tables and ignored. Any number of these
+jobs may write to a store at once.
 """
 
 from collections.abc import Callable
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 from wallchart.functions.outcomes import outcome
 from wallchart.operators import intake
 from wallchart.operators.tournaments import require_tournament
-from wallchart.operators.uploads import parse_lines
+from wallchart.operators.uploads import first_reports, parse_lines
+from wallchart.plans.transactions import transact
 from wallchart.runtime.pruning import near
-from wallchart.runtime.scratch import materialize, scratch_scope
+from wallchart.runtime.scratch import materialize
 from wallchart.runtime.session import side_by_side
 from wallchart.runtime.skew import number_some
 from wallchart.sources.store import Store
@@ -29,10 +31,17 @@ class Feed(NamedTuple):
     quarantine: str
     records: str | None = None
 
+    @property
+    def verdicts(self) -> tuple[str, str]:
+        """The two tables that together hold every row that has been judged."""
+        return self.ledger, self.quarantine
+
 
 REQUESTS = Feed("request_id", "applied_requests", "refused_requests", "tournaments")
 REGISTRATIONS = Feed("registration_id", "applied_registrations", "refused_registrations", "players")
 REPORTS = Feed("report_id", "applied_reports", "refused_reports", "match_records")
+# Uploaded files number their reports by themselves, so they have a ledger of their own.
+UPLOADS = Feed("report_id", "applied_uploads", "refused_uploads", "match_records")
 
 
 class Receipts(NamedTuple):
@@ -86,40 +95,80 @@ def stage_screened(store: Store, feed: Feed, screened: DataFrame) -> None:
     def record() -> None:
         if taken:
             accepted = intake.accepted(numbered)
-            store.append(feed.records, accepted.withColumns(outcome()) if feed is REPORTS else accepted, feed.ledger)
+            resolved = accepted.withColumns(outcome()) if feed.records == "match_records" else accepted
+            store.append(feed.records, resolved, feed.ledger)
             store.save_last_id(feed.records, last_id + taken)
 
     side_by_side(store.spark, set_aside, record)
 
 
-def _write(store: Store, feed: Feed, rows: DataFrame, screen: Callable[..., DataFrame], *parents: str) -> Receipts:
-    with scratch_scope(store.spark):
-        stage_screened(store, feed, screen(unseen(store, feed, rows), *map(store.table, parents)))
-    store.commit()
+def _write(store: Store, feed: Feed, rows: DataFrame, stage: Callable[[Store], None]) -> Receipts:
+    transact(store, stage, reads=feed.verdicts)
     return Receipts(store.frozen(), feed, rows)
 
 
+def start_tournaments(store: Store, requests: DataFrame) -> Receipts:
+    """Start the named tournaments under consecutive ids in request order; the last becomes the current one."""
+
+    def stage(store: Store) -> None:
+        stage_screened(store, REQUESTS, intake.screen_requests(unseen(store, REQUESTS, requests)))
+
+    return _write(store, REQUESTS, requests, stage)
+
+
 def stage_registrations(store: Store, registrations: DataFrame) -> None:
     """Do the work of :func:`register_players`, leaving the commit to the caller."""
     fresh = unseen(store, REGISTRATIONS, registrations)
     stage_screened(store, REGISTRATIONS, intake.screen_registrations(fresh, store.table("tournaments")))
 
 
-def start_tournaments(store: Store, requests: DataFrame) -> Receipts:
-    """Start the named tournaments under consecutive ids in request order; the last becomes the current one."""
-    return _write(store, REQUESTS, requests, intake.screen_requests)
-
-
 def register_players(store: Store, registrations: DataFrame) -> Receipts:
     """Register sign-ups under consecutive ids in registration order. Fails if no tournament exists."""
-    require_tournament(store.table("tournaments"))
-    return _write(store, REGISTRATIONS, registrations, intake.screen_registrations, "tournaments")
 
+    def stage(store: Store) -> None:
+        require_tournament(store.table("tournaments"))
+        stage_registrations(store, registrations)
+
+    return _write(store, REGISTRATIONS, registrations, stage)
+
+
+def up_to(players: DataFrame, last_player: int | None) -> DataFrame:
+    """The players who had signed up when ``last_player`` was the last id issued; all of them for None."""
+    return players if last_player is None else players.where(F.col("id") <= last_player)
+
+
+def _stage_reports(store: Store, feed: Feed, reports: DataFrame, last_player: int | None) -> None:
+    tournaments, players = store.table("tournaments"), up_to(store.table("players"), last_player)
+    require_tournament(tournaments)
+    stage_screened(store, feed, intake.screen_reports(unseen(store, feed, reports), tournaments, players))
 
-def report_matches(store: Store, reports: DataFrame) -> Receipts:
-    """Record reports as wins, draws and byes under consecutive ids in report order. Fails if no tournament exists."""
-    require_tournament(store.table("tournaments"))
-    return _write(store, REPORTS, reports, intake.screen_reports, "tournaments", "players")
+
+def report_matches(store: Store, reports: DataFrame, last_player: int | None = None) -> Receipts:
+    """Record reports as wins, draws and byes under consecutive ids in report order. Fails if no tournament exists.
+
+    Ids above ``last_player`` count as unknown, so that a mistyped one cannot hit somebody who is just signing up.
+    """
+    return _write(store, REPORTS, reports, lambda store: _stage_reports(store, REPORTS, reports, last_player))
+
+
+def _set_malformed_aside(store: Store, parsed: DataFrame) -> None:
+    malformed = parsed.where("status = 'malformed'").withColumnRenamed("status", "reason")
+    store.merge("refused_lines", malformed, ["file_name"], keys=parsed.select("file_name").distinct())
+
+
+def report_uploads(store: Store, lines: DataFrame, last_player: int | None = None) -> Receipts:
+    """:func:`report_matches` for the lines of whole uploaded files; of several with one report id the first counts.
+
+    Malformed lines go to ``refused_lines`` and refused reports to ``refused_uploads``, in the same commit.
+    """
+    parsed = materialize(parse_lines(lines))
+    reports = materialize(first_reports(parsed.where("status = 'ok'")))
+
+    def stage(store: Store) -> None:
+        _stage_reports(store, UPLOADS, reports, last_player)
+        _set_malformed_aside(store, parsed)
+
+    return _write(store, UPLOADS, reports, stage)
 
 
 # The write that takes each feed, in the order in which they build on each other.
@@ -132,10 +181,12 @@ def load_report_lines(store: Store, lines: DataFrame) -> DataFrame:
     Returns every line with its status. A file that is loaded again replaces its earlier lines; other files' stay.
     """
     parsed = materialize(parse_lines(lines))
-    loaded = parsed.select("file_name").distinct()
-    malformed = parsed.where("status = 'malformed'").withColumnRenamed("status", "reason")
-    store.merge("uploaded_reports", parsed.where("status = 'ok'"), ["file_name"], keys=loaded)
-    store.merge("refused_lines", malformed, ["file_name"], keys=loaded)
-    store.gather()
-    store.commit()
+
+    def change(store: Store) -> None:
+        loaded = parsed.select("file_name").distinct()
+        store.merge("uploaded_reports", parsed.where("status = 'ok'"), ["file_name"], keys=loaded)
+        _set_malformed_aside(store, parsed)
+        store.gather()
+
+    transact(store, change)
     return parsed.drop("line_text")

@@ -1,11 +1,14 @@
-"""Small text files on any file system that the session can reach (HDFS, object stores, local disk)."""
+"""Files and folders on any file system that the session can reach (HDFS, object stores, local disk)."""
 
 import os
+from collections.abc import Iterator
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_CHUNK_BYTES = 1 << 20
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Return the Hadoop file system that holds ``path``, and the path in its terms."""
@@ -31,16 +34,43 @@ def total_size(spark: SparkSession, paths: list[str]) -> int:
     return sum(file_system.getContentSummary(path).getLength() for file_system, path in located)
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """Return the content of a small UTF-8 file."""
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """What a folder holds; nothing if there is no such folder."""
+    file_system, path = locate(spark, folder)
+    return [status.getPath().getName() for status in file_system.listStatus(path)] if file_system.exists(path) else []
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a name that is not taken, in one step where the file system can."""
+    (file_system, old), (_, new) = locate(spark, source), locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise FileExistsError(target)
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller has made itself in this run."""
+    file_system, path = locate(spark, folder)
+    file_system.delete(path, True)
+    file_system.cancelDeleteOnExit(path)
+
+
+def read_chunks(spark: SparkSession, path: str) -> Iterator[bytes]:
+    """The content of a file of any size, a megabyte at a time."""
     file_system, hadoop_path = locate(spark, path)
     stream = file_system.open(hadoop_path)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        while chunk := stream.readNBytes(_CHUNK_BYTES):
+            yield bytes(chunk)
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """Return the content of a small UTF-8 file."""
+    return b"".join(read_chunks(spark, path)).decode()
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Make a new file appear whole or not at all; raise ``FileExistsError`` if the name is taken."""
     file_system, target = locate(spark, path)

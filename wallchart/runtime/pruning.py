@@ -1,5 +1,6 @@
 """Filters that let Parquet skip all but the parts of a sorted table that a small batch can touch."""
 
+from collections.abc import Iterable
 from heapq import nlargest
 from itertools import pairwise
 from os.path import commonprefix
@@ -8,10 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-_BLOCK_BITS = 12
+MAX_RANGES = 512
+# Ids are summed up by blocks of 4,096, with one bit for each 64 of them.
+_BLOCK_BITS, _PART_BITS = 12, 6
 # A batch that is spread over more blocks of ids than this is large enough to be worth a full scan.
 _MAX_BLOCKS = 20_000
-_MAX_RANGES = 32
+
+# Ascending ranges of ids or names, each with its lowest and highest value.
+Spans = list[tuple]
 
 
 def _gap(lower: int | str, upper: int | str) -> int:
@@ -22,16 +27,48 @@ def _literal(value: int | str) -> str:
     return f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"{value}L"
 
 
+def covering(spans: Iterable[tuple]) -> Spans:
+    """At most ``MAX_RANGES`` ranges that cover the given ones, which must not overlap, and skip the widest gaps."""
+    spans = sorted(set(spans))
+    gaps = {at: _gap(spans[at - 1][1], spans[at][0]) for at in range(1, len(spans))}
+    cuts = nlargest(MAX_RANGES - 1, (at for at, gap in gaps.items() if gap != 1), key=gaps.get)
+    return [(spans[start][0], spans[stop - 1][1]) for start, stop in pairwise([0, *sorted(cuts), len(spans)]) if stop]
+
+
+def _search(column: str, spans: Spans) -> str:
+    if len(spans) == 1:
+        low, high = map(_literal, spans[0])
+        return f"{column} = {low}" if low == high else f"{column} >= {low} AND {column} <= {high}"
+    lower, upper = spans[: len(spans) // 2], spans[len(spans) // 2 :]
+    if len(spans) <= 8:
+        return f"({_search(column, lower)}) OR ({_search(column, upper)})"
+    in_lower, in_upper = f"{column} <= {_literal(lower[-1][1])}", f"{column} >= {_literal(upper[0][0])}"
+    return f"({in_lower} AND ({_search(column, lower)})) OR ({in_upper} AND ({_search(column, upper)}))"
+
+
+def within(column: str, spans: Spans) -> Column:
+    """Whether ``column`` lies in a range, as a binary search. A single value is tested so that Bloom filters apply."""
+    return F.expr(_search(column, spans)) if spans else F.lit(False)
+
+
+def _parts(low: int, high: int, parts: int) -> Spans:
+    first, size = low >> _BLOCK_BITS << _BLOCK_BITS, 1 << _PART_BITS
+    starts = [first + size * part for part in range(64) if parts >> part & 1]
+    return [(max(start, low), min(start + size - 1, high)) for start in starts]
+
+
 def near(column: str, values: DataFrame, margin: int = 0) -> Column:
-    """A few ranges of ``column`` that cover every value in a one-column table, and ``margin`` either side of each."""
-    value = F.col(values.columns[0])
-    block = value if values.schema[0].dataType == StringType() else F.shiftright(value, _BLOCK_BITS)
-    spans = values.where(value.isNotNull()).groupBy(block).agg(F.min(value).alias("low"), F.max(value).alias("high"))
-    spans = sorted(spans.limit(_MAX_BLOCKS + 1).collect())
-    if not 0 < len(spans) <= _MAX_BLOCKS:
-        return F.lit(bool(spans))
-    cuts = nlargest(_MAX_RANGES - 1, range(1, len(spans)), key=lambda at: _gap(spans[at - 1].high, spans[at].low))
-    ranges = [(spans[start].low, spans[stop - 1].high) for start, stop in pairwise([0, *sorted(cuts), len(spans)])]
-    if margin:
-        ranges = [(low - margin, high + margin) for low, high in ranges]
-    return F.expr(" OR ".join(f"{column} BETWEEN {_literal(low)} AND {_literal(high)}" for low, high in ranges))
+    """Some ranges of ``column`` that cover every value in a one-column table, and ``margin`` either side of each."""
+    if values.schema[0].dataType == StringType():
+        block, parts = "value", "0L"
+    else:
+        block, parts = f"value >> {_BLOCK_BITS}", f"shiftleft(1L, int((value >> {_PART_BITS}) & 63))"
+    figures = F.min("value").alias("low"), F.max("value").alias("high"), F.expr(f"bit_or({parts}) AS parts")
+    blocks = values.toDF("value").dropna().groupBy(F.expr(block)).agg(*figures).limit(_MAX_BLOCKS + 1).collect()
+    if len(blocks) > _MAX_BLOCKS:
+        return F.lit(True)
+    if 0 < sum((block.parts % 2**64).bit_count() for block in blocks) <= MAX_RANGES:
+        spans = covering(span for _, *block in blocks for span in _parts(*block))
+    else:
+        spans = covering((block.low, block.high) for block in blocks)
+    return within(column, [(low - margin, high + margin) for low, high in spans] if margin else spans)

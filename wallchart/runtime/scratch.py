@@ -39,18 +39,23 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark)}/wallchart-{label}-{uuid4().hex}"
 
 
-def _remove(spark: SparkSession, folder: str) -> None:
-    file_system, path = files.locate(spark, folder)
-    file_system.delete(path, True)
-    file_system.cancelDeleteOnExit(path)
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """An unused path in the shared folder; what is written there is freed on exit."""
+    folder = new_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        files.remove(spark, folder)
 
 
-def materialize(rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+def materialize(rows: DataFrame, replacing: DataFrame | None = None, session: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and return them as read from disk; the files go when the application ends.
 
-    A loop passes the result of its previous pass as ``replacing`` to free that space straight away.
+    A loop passes the result of its previous pass as ``replacing`` to free that space straight away. A stream's batch
+    names the ``session`` to go on in, since its own has adaptive execution turned off.
     """
-    spark = rows.sparkSession
+    spark = session or rows.sparkSession
     folder = new_folder(spark, "scratch")
     rows.write.parquet(folder)
     file_system, path = files.locate(spark, folder)
@@ -58,7 +63,7 @@ def materialize(rows: DataFrame, replacing: DataFrame | None = None) -> DataFram
     if (scope := _scope.get()) is not None:
         scope.append(folder)
     if replacing is not None and replacing in _folders:
-        _remove(spark, _folders.pop(replacing))
+        files.remove(spark, _folders.pop(replacing))
     written = spark.read.schema(rows.schema).parquet(folder)
     _folders[written] = folder
     return written
@@ -96,7 +101,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[list[str]]:
     finally:
         _scope.reset(token)
         for folder in made:
-            _remove(spark, folder)
+            files.remove(spark, folder)
 
 
 def frees_scratch[Operator: Callable[..., DataFrame]](operator: Operator) -> Operator:

@@ -1,4 +1,4 @@
-"""The Spark session, the one setting that the library adds to it, and running jobs in it side by side."""
+"""The Spark session, the settings that the library adds to it, and running jobs in it side by side."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -9,6 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = "spark.wallchart.rowsPerTask"
+COMMIT_ATTEMPTS = "spark.wallchart.commitAttempts"
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -20,6 +21,11 @@ _DEFAULTS = {
     # One micro-batch generates more classes than the default cache holds, and the next needs them all again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streams never let state expire, so it is kept on disk, and a batch saves only what it has changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -29,6 +35,19 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("wallchart").config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session, views included, with some settings changed."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        copy.conf.set(key, value)
+    return copy
+
+
+def commit_attempts(spark: SparkSession) -> int:
+    """How often in a row a job may find that another has committed first before it gives up."""
+    return int(spark.conf.get(COMMIT_ATTEMPTS, "12"))
+
+
 def rows_per_task(spark: SparkSession) -> int:
     """The most rows of one tournament, player or site that a single task may be handed as a group."""
     return int(spark.conf.get(ROWS_PER_TASK, "500000"))

@@ -6,6 +6,8 @@ LONG, TEXT, FLAG, TIME = LongType(), StringType(), BooleanType(), TimestampType(
 
 RECORD_TABLES = ("tournaments", "players", "match_records")
 ARCHIVE_TABLES = ("archive_tournaments", "archive_players", "archive_matches")
+# What the relational database calls each record table.
+DATABASE_NAMES = {"tournaments": "tournaments", "players": "players", "match_records": "matches"}
 
 _TOURNAMENT = dict(id=LONG, name=TEXT)
 _PLAYER = dict(id=LONG, name=TEXT, tournament=LONG)
@@ -17,6 +19,7 @@ _REGISTRATION = dict(registration_id=LONG, name=TEXT, tournament=LONG, received_
 _RESULT = dict(report_id=LONG, tournament=LONG, player1=LONG, player2=LONG, is_draw=FLAG)
 _REPORT = dict(_RESULT, played_at=TIME, received_at=TIME)
 _LINE = dict(line_id=LONG, file_name=TEXT, line_text=TEXT)
+_DUMP_LINE = dict(line_id=LONG, table_name=TEXT, line_text=TEXT)
 _CALL = dict(call_id=LONG, site_id=LONG, call_name=TEXT, name=TEXT, player1=LONG, player2=LONG, is_draw=FLAG)
 _BOARD = dict(tournament=LONG, board=LONG, id1=LONG, name1=TEXT, id2=LONG, name2=TEXT)
 
@@ -34,10 +37,12 @@ _COLUMNS = {
     "archive_tournaments": _TOURNAMENT,
     "archive_players": _PLAYER,
     "archive_matches": _MATCH,
+    "dump_lines": _DUMP_LINE,
     # Ledgers: which input row became which record.
     "applied_requests": dict(request_id=LONG, id=LONG),
     "applied_registrations": dict(registration_id=LONG, id=LONG, tournament=LONG),
     "applied_reports": dict(report_id=LONG, id=LONG, tournament=LONG),
+    "applied_uploads": dict(report_id=LONG, id=LONG, tournament=LONG),
     "archive_ids": dict(archive=TEXT, table_name=TEXT, archive_id=LONG, id=LONG),
     "accepted_reports": _REPORT,
     "judged_lines": dict(line_id=LONG, file_name=TEXT, status=TEXT, report_id=LONG),
@@ -45,18 +50,21 @@ _COLUMNS = {
     "known_tournaments": dict(id=LONG),
     "known_players": dict(id=LONG),
     "field_members": dict(tournament=LONG, id=LONG),
-    "opponent_links": dict(opponent=LONG, tournament=LONG, player_id=LONG),
     "reporting_tournaments": dict(tournament=LONG),
     "stored_byes": dict(player_id=LONG, tournament=LONG, byes=LONG),
     "reports_by_time": dict(received_second=LONG, **_REPORT),
     "delivered_reports": dict(report_id=LONG, file_name=TEXT),
+    # No job writes this one any more, but older stores list it.
+    "opponent_links": dict(opponent=LONG, tournament=LONG, player_id=LONG),
     # Quarantines.
     "refused_requests": dict(_REQUEST, reason=TEXT),
     "refused_registrations": dict(_REGISTRATION, reason=TEXT),
     "refused_reports": dict(_REPORT, reason=TEXT),
+    "refused_uploads": dict(_RESULT, line_id=LONG, file_name=TEXT, reason=TEXT),
     "refused_lines": dict(_LINE, reason=TEXT),
     "refused_calls": dict(_CALL, reason=TEXT),
     "refused_archive_rows": dict(table_name=TEXT, **(_PLAYER | _MATCH), status=TEXT),
+    "refused_dump_lines": dict(_DUMP_LINE, status=TEXT),
     # Published results.
     "standings": dict(
         tournament=LONG, player_id=LONG, player_name=TEXT, wins=LONG, total_matches=LONG, omw=LONG, byes=LONG

@@ -47,12 +47,16 @@ class Store:
     remember small things with a commit, such as the marks of the tables that a published one was computed from.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        """Open the newest version at ``root``; where nothing is stored, every table is empty."""
+    def __init__(self, spark: SparkSession, root: str, version: int | None = None) -> None:
+        """Open a version at ``root``, by default the newest; where nothing is stored, every table is empty."""
         self.spark = spark
         self.root = files.absolute(spark, root)
-        self.version = self._newest_version()
-        manifest = json.loads(files.read_text(spark, self._manifest_path(self.version))) if self.version else {}
+        self.reopen(version)
+
+    def reopen(self, version: int | None = None) -> None:
+        """Drop what has not been committed and go to a version, by default the newest."""
+        self.version = self._newest_version() if version is None else version
+        manifest = json.loads(files.read_text(self.spark, self._manifest_path(self.version))) if self.version else {}
         self.folders: dict[str, list[str]] = manifest.get("folders", {})
         self.revisions: dict[str, list[dict]] = manifest.get("revisions", {})
         self._last_ids: dict[str, int] = manifest.get("last_ids", {})
@@ -78,13 +82,19 @@ class Store:
         store.commit()
         return store
 
+    def listings(self) -> tuple[dict, ...]:
+        """All that a commit writes down, each part by table or note name."""
+        return self.folders, self.revisions, self._last_ids, self.notes
+
+    def is_outdated(self) -> bool:
+        """Tell whether a later version has been committed."""
+        return files.exists(self.spark, self._manifest_path(self.version + 1))
+
     def frozen(self) -> Store:
         """A second handle, which goes on showing the present state whatever is done through this one."""
         twin = copy(self)
         # Each listing is first copied in one step, since a job on another thread may be adding its own table to it.
-        twin.folders, twin.revisions, twin._last_ids, twin.notes = deepcopy(
-            [listing.copy() for listing in (self.folders, self.revisions, self._last_ids, self.notes)]
-        )
+        twin.folders, twin.revisions, twin._last_ids, twin.notes = deepcopy([listing.copy() for listing in self.listings()])
         return twin
 
     def _manifest_path(self, version: int) -> str:
@@ -111,9 +121,9 @@ class Store:
     def _read(self, name: str, folders: Sequence[str]) -> DataFrame:
         return read_table(self.spark, name, *self._locate(folders))
 
-    def _write(self, name: str, rows: DataFrame, writes: int = 1) -> str:
+    def _write(self, name: str, rows: DataFrame, writes: int = 1, **options: str) -> str:
         folder = f"tables/{name}/{uuid4().hex}-{writes}"
-        rows.write.parquet(f"{self.root}/{folder}")
+        rows.write.options(**options).parquet(f"{self.root}/{folder}")
         return folder
 
     def _revised(self, name: str, base: Sequence[str], revisions: list[dict], only: Column | None = None) -> DataFrame:
@@ -156,6 +166,21 @@ class Store:
         folders = self.folders.get(name, [])
         return [folders[0] if folders else None, sum(map(_writes_in, folders))]
 
+    def record_marks(self) -> dict[str, Mark]:
+        """The mark of each record table."""
+        return {name: self.mark(name) for name in RECORD_TABLES}
+
+    def has_grown_from(self, marks: Mapping[str, Mark]) -> bool:
+        """Tell whether some tables have at most been appended to since their marks were taken."""
+
+        def holds(name: str) -> bool:
+            match marks[name]:
+                case [first, int(writes)]:
+                    return not writes or self.folders.get(name, [])[:1] == [first]
+            return False
+
+        return all(map(holds, marks))
+
     def _with_write_numbers(self, name: str, folders: Sequence[str]) -> DataFrame:
         """In a gathered folder ``_write`` tells which of the table's writes brought each row; elsewhere it is null."""
         if not folders:
@@ -165,12 +190,11 @@ class Store:
 
     def added_since(self, name: str, mark: Mark) -> DataFrame | None:
         """The rows appended after ``mark`` was taken; None if it is no mark of the table as it now begins."""
-        folders = self.folders.get(name, [])
-        match mark:
-            case [first, int(writes)] if not writes or folders[:1] == [first]:
-                later = [folder for folder, last in zip(folders, accumulate(map(_writes_in, folders))) if last > writes]
-                return self._with_write_numbers(name, later).where(f"(_write > {writes}) IS NOT FALSE").drop("_write")
-        return None
+        if not self.has_grown_from({name: mark}):
+            return None
+        folders, (_, writes) = self.folders.get(name, []), mark
+        later = [folder for folder, last in zip(folders, accumulate(map(_writes_in, folders))) if last > writes]
+        return self._with_write_numbers(name, later).where(f"(_write > {writes}) IS NOT FALSE").drop("_write")
 
     def as_of(self, name: str, mark: Mark) -> DataFrame:
         """The rows that :meth:`added_since` leaves out."""
@@ -191,9 +215,9 @@ class Store:
         """:meth:`append` for a table that small batches read: rows that come from several files are dealt by range."""
         return self.append(name, rows.repartitionByRange(*_order(name)) if len(rows.inputFiles()) > 1 else rows)
 
-    def rearrange(self, name: str, rows: DataFrame) -> DataFrame:
+    def rearrange(self, name: str, rows: DataFrame, **options: str) -> DataFrame:
         """Store a table's ``rows`` anew, partitioned and ordered as they come, and return them as stored."""
-        self.folders[name] = [self._write(name, rows)]
+        self.folders[name] = [self._write(name, rows, **options)]
         self.revisions.pop(name, None)
         return self.table(name)
 
@@ -267,12 +291,10 @@ class Store:
 
     def last_id(self, name: str) -> int:
         """The last id that a record table has issued. Until one is saved, that is its largest id, or 0."""
-        if name not in self._last_ids:
-            largest = self.table(name).select("id").orderBy(F.desc("id")).first() if name in self.folders else None
-            if largest is None:
-                return 0
-            self._last_ids[name] = largest.id
-        return self._last_ids[name]
+        if name in self._last_ids or name not in self.folders:
+            return self._last_ids.get(name, 0)
+        largest = self.table(name).select("id").orderBy(F.desc("id")).first()
+        return largest.id if largest else 0
 
     def save_last_id(self, name: str, last_id: int) -> None:
         """Set a table's id counter, which outlives the table's rows."""
@@ -290,7 +312,7 @@ class Store:
         except FileExistsError:
             raise ConcurrentWriteError(f"Another job has changed {self.root}; run this one again.") from None
         self.version += 1
-        for listener in COMMIT_LISTENERS:
+        for listener in list(COMMIT_LISTENERS):
             listener(self)
 
 

@@ -14,11 +14,10 @@ from wallchart.errors import StoreError
 from wallchart.operators import pace
 from wallchart.operators.intake import accepted, as_matches, refused
 from wallchart.operators.seats import ENTRY
-from wallchart.operators.uploads import parse_lines, receipts, screen_lines
+from wallchart.operators.uploads import first_reports, parse_lines, receipts, screen_lines
 from wallchart.plans.ingest import Feed, unseen
 from wallchart.runtime.scratch import materialize, materialize_observing
 from wallchart.runtime.skew import lookup
-from wallchart.schemas import SCHEMAS
 from wallchart.sources.store import Store
 from wallchart.streaming.runner import follow
 from wallchart.streaming.state import keep_extract, learn_ids, players_for, screen_new_reports, tournaments_for
@@ -141,9 +140,9 @@ def _accepted_lines(judged: DataFrame) -> DataFrame:
 
 def _log_uploaded_reports(output: Store, taken: DataFrame, earlier: DataFrame) -> None:
     """Of several accepted lines with one report id, the first to be read is logged."""
-    firsts = taken.groupBy("report_id").agg(F.min(F.struct(*SCHEMAS["uploaded_reports"].names)).alias("line"))
+    firsts = first_reports(taken)
     logged = earlier.join(firsts, "report_id", "left_semi")
-    output.append("uploaded_reports", firsts.join(logged, "report_id", "left_anti").select("line.*"))
+    output.append("uploaded_reports", firsts.join(logged, "report_id", "left_anti"))
 
 
 def watch_uploads(lines: DataFrame, root: str, output: str, every: str | None = None) -> StreamingQuery:

@@ -1,35 +1,35 @@
 """How every streaming job runs.
 
-Copies and late rows can come with any delay, so there is no watermark behind which state could be dropped. The jobs
-therefore keep no state in executors. Each batch is checked against the ledger in the job's store, and its rows, ledger
-entries and results are committed together: a batch that Spark runs again after a failure finds nothing left to do.
+Copies and late rows can come with any delay, so there is no watermark behind which anything could be forgotten. A
+batch's rows, ledger entries and results are committed to the job's store together: a batch that Spark runs again after
+a failure finds nothing left to do.
 """
 
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wallchart.errors import ConcurrentWriteError
-from wallchart.runtime.scratch import scratch_scope
+from wallchart.plans.transactions import transact
 from wallchart.sources.store import Store
 
-log = logging.getLogger(__name__)
-
 Step = Callable[[Store, DataFrame], None]
 
 
-def _apply(spark: SparkSession, root: str, change: Callable[[Store], None]) -> None:
-    while True:
-        store = Store(spark, root)
-        with scratch_scope(spark):
-            change(store)
+def commit(spark: SparkSession, root: str, change: Callable[[Store], None], reads: tuple[str, ...] = ()) -> None:
+    """Apply one of a stream's changes to the store at ``root``, gathering the small folders that such changes leave."""
+
+    def tidily(store: Store) -> None:
+        change(store)
         store.gather()
-        try:
-            return store.commit()
-        except ConcurrentWriteError:
-            log.info("Another job changed %s first; applying the batch again", root)
+
+    transact(Store(spark, root), tidily, reads)
+
+
+def start(feed: DataFrame, folder: str, take: Callable[[DataFrame, int], None], every: str | None) -> StreamingQuery:
+    """Hand each batch and its number to ``take``: ``every`` so often, such as "1 minute", or until caught up."""
+    writer = feed.writeStream.foreachBatch(take).option("checkpointLocation", folder)
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
 def follow(
@@ -39,14 +39,16 @@ def follow(
     step: Step,
     every: str | None = None,
     prepare: Callable[[Store], None] | None = None,
+    reads: tuple[str, ...] = (),
 ) -> StreamingQuery:
     """Apply ``step`` to the store at ``root`` and each batch of ``feed``, committing after each.
 
-    What ``prepare`` does is committed first, so that results can be read even if no batch ever comes. With ``every``,
-    such as "1 minute", the query keeps running; without, it ends once it has caught up.
+    What ``prepare`` does is committed first, so that results can be read even if no batch ever comes.
     """
+
+    def take(batch: DataFrame, _: int) -> None:
+        commit(batch.sparkSession, root, lambda store: step(store, batch), reads)
+
     if prepare:
-        _apply(feed.sparkSession, root, prepare)
-    writer = feed.writeStream.foreachBatch(lambda batch, _: _apply(batch.sparkSession, root, lambda s: step(s, batch)))
-    triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return triggered.option("checkpointLocation", f"{root}/checkpoints/{job}").start()
+        commit(feed.sparkSession, root, prepare)
+    return start(feed, f"{root}/checkpoints/{job}", take, every)
