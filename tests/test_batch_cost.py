@@ -14,9 +14,9 @@ from wallchart.streaming import live, monitors
 SMALL_PAGES = {"parquet.page.row.count.limit": 100}
 
 
-def reports(spark, first, last):
+def reports(spark, first, last, step=1):
     """A game between the first two players of each of some four-player tournaments, or for every tenth a bye."""
-    return spark.range(first, last).selectExpr(
+    return spark.range(first, last, step).selectExpr(
         "id AS report_id",
         "id DIV 10 AS tournament",
         "tournament * 4 AS player1",
@@ -25,13 +25,13 @@ def reports(spark, first, last):
     )
 
 
-def stream_with_history(spark, folder, events, start):
-    """Catch up with a history, and return a function that sends the stream ten reports, two of them repeats."""
+def stream_with_history(spark, folder, events, start, step=1):
+    """Catch up with a history, and return a function that sends the stream more. Reports 5000 to 5007 are still due."""
     spark.range(events).selectExpr("id", "'T' AS name").write.parquet(f"{folder}/tournaments.parquet")
     spark.range(4 * events).selectExpr("id", "'P' AS name", "id DIV 4 AS tournament").write.parquet(
         f"{folder}/players.parquet"
     )
-    log = reports(spark, 0, 10 * events).selectExpr("report_id AS id", "*", "player1 AS winner")
+    log = reports(spark, 0, 10 * events, step).selectExpr("report_id AS id", "*", "player1 AS winner")
     log.write.parquet(f"{folder}/match_records.parquet")
     root = store_holding(spark, str(folder), *RECORD_TABLES).root
 
@@ -39,8 +39,8 @@ def stream_with_history(spark, folder, events, start):
         rows.coalesce(1).write.mode("append").parquet(f"{folder}/feed")
         start(stream_table(spark, "match_reports", f"{folder}/feed"), root, f"{folder}/output").awaitTermination()
 
-    send(reports(spark, 0, 10 * events).where("report_id NOT BETWEEN 5000 AND 5007"))
-    return lambda: send(reports(spark, 5000, 5010))
+    send(reports(spark, 0, 10 * events, step).where("report_id NOT BETWEEN 5000 AND 5007"))
+    return send
 
 
 JOBS = {
@@ -55,8 +55,29 @@ def test_rows_scanned_do_not_grow_with_history(spark, tmp_path, job):
     rows_read = []
     with settings(spark, SMALL_PAGES), ThreadPoolExecutor() as pool:
         streams = list(pool.map(lambda n: stream_with_history(spark, tmp_path / str(n), n, JOBS[job]), (2000, 20_000)))
-        for send_batch in streams:
+        for send in streams:
             with event_log(spark, tmp_path) as log:
-                send_batch()
+                send(reports(spark, 5000, 5010))
             rows_read.append(log.rows_read)
     assert 0 < rows_read[1] < 1.25 * rows_read[0] < 20_000
+
+
+def test_live_standings_take_few_jobs_and_rows_however_scattered_the_reports(spark, tmp_path):
+    def scattered(events):
+        """One report from each of 200 tournaments all over the history, with a late copy and a refused one."""
+        named = spark.range(200).selectExpr("-1 - id AS report_id", f"id * {events // 200} AS tournament")
+        games = named.selectExpr("*", "tournament * 4 + 2 AS player1", "if(report_id = -1, -1, tournament * 4) player2")
+        return games.unionByName(reports(spark, 7, 8), allowMissingColumns=True)
+
+    def start(feed, root, _):
+        return live.live_standings(feed, root)
+
+    sizes, rows_read = (15_000, 75_000), []
+    with settings(spark, {"parquet.page.row.count.limit": 25}), ThreadPoolExecutor() as pool:
+        streams = list(pool.map(lambda n: stream_with_history(spark, tmp_path / str(n), n, start, step=7), sizes))
+        for events, send in zip(sizes, streams):
+            with event_log(spark, tmp_path) as log:
+                send(scattered(events))
+            rows_read.append(log.rows_read)
+            assert log.jobs - 1 < 15, "one of them writes the feed"
+    assert 0 < rows_read[1] < 1.25 * rows_read[0] < 200 * 400

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from wallchart.operators.seats import ENTRY, entrants, seats
 from wallchart.operators.standings import seat_totals
 from wallchart.runtime.scratch import materialize
-from wallchart.runtime.session import side_by_side
 from wallchart.runtime.skew import lookup
 
 _COUNTS = ["wins", "total_matches", "omw", "byes"]
@@ -22,17 +21,14 @@ def unplayed_standings(players: DataFrame) -> DataFrame:
     return entrants(players).selectExpr("*", *[f"0L AS {count}" for count in _COUNTS])
 
 
-def changed_standings(standings_of: RowsAbout, links_to: RowsAbout, new_matches: DataFrame) -> DataFrame:
+def changed_standings(standings_of: RowsAbout, old_matches: DataFrame, new_matches: DataFrame) -> DataFrame:
     """The standings rows that ``new_matches`` change, with their new values.
 
     A tie-break grows in two ways: a past opponent wins again, or a new opponent brings all their wins. Both involve
     an opponent who is seated in a new match, so only the earlier ``tournament, player_id, opponent`` links to those
     players are needed.
     """
-    seated_ids = seats(new_matches).select("player_id")
-    table, old_links = side_by_side(
-        new_matches.sparkSession, lambda: standings_of(seated_ids), lambda: links_to(seated_ids)
-    )
+    table = standings_of(seats(new_matches).select("player_id"))
     # A guest gains nothing from a match, but still brings their wins to the opponent.
     gains = materialize(
         seat_totals(new_matches)
@@ -41,7 +37,7 @@ def changed_standings(standings_of: RowsAbout, links_to: RowsAbout, new_matches:
         .groupBy(*ENTRY, "old_wins")
         .agg(*[F.expr(f"sum(if(played_in = tournament, {c}, 0)) AS {c}") for c in ("wins", "total_matches", "byes")])
     )
-    old_links = old_links.selectExpr(*ENTRY, "opponent", "true AS is_old")
+    old_links = seats(old_matches).selectExpr(*ENTRY, "opponent", "true AS is_old")
     seated = old_links.union(seats(new_matches).selectExpr(*ENTRY, "opponent", "false"))
     links = lookup(seated, gains.selectExpr("player_id AS opponent", "wins", "old_wins"), ["opponent"])
     omw_gains = links.groupBy(*ENTRY, "opponent").agg(F.expr("min(wins + if(is_old, 0, old_wins))").alias("omw"))

@@ -4,77 +4,57 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from wallchart.operators.incremental import RowsAbout, changed_standings, unplayed_standings
+from wallchart.operators.incremental import changed_standings, unplayed_standings
 from wallchart.operators.pairing import exhausted_fields, swiss_pairings
-from wallchart.operators.seats import seats
 from wallchart.operators.standings import standings
-from wallchart.plans.ingest import register_players, report_matches, stage_registrations, start_tournaments
-from wallchart.runtime.scratch import materialize, scratch_scope
+from wallchart.plans import ingest
+from wallchart.plans.transactions import transact
+from wallchart.runtime.scratch import materialize
 from wallchart.runtime.session import side_by_side
 from wallchart.sources.sheets import write_sheets
 from wallchart.sources.store import Store
 
 
-def _merge_standings(store: Store, added: dict[str, DataFrame], links_to: RowsAbout, new_players: bool) -> DataFrame:
-    newcomers = unplayed_standings(added["players"])
-    changed = changed_standings(
-        lambda ids: store.rows_near("standings", ids).union(newcomers), links_to, added["match_records"]
-    )
-    if new_players:
-        changed = materialize(changed)
-        changed = changed.unionByName(newcomers.join(changed, "player_id", "left_anti"))
-    return store.merge("standings", changed, ["player_id"])
-
-
-def stage_standings(store: Store, for_small_batches: bool = False) -> DataFrame:
+def stage_standings(store: Store) -> DataFrame:
     """Bring the stored ``standings`` level with the records, uncommitted, and return the rows that were written.
 
-    If records have only been appended since last time, only the new players and those affected are written. That takes
-    a scan of the log, unless ``for_small_batches`` has once been given: from then on, who met whom is stored as well.
+    If records have only been appended since last time, only the new players and those affected are written.
     """
-    earlier, before = store.frozen(), store.notes.get("standings", {})
+    before = store.notes.get("standings")
     now = store.notes["standings"] = {name: store.mark(name) for name in ("players", "match_records")}
-    keeps_links = "opponent_links" in store.folders
-    if for_small_batches and not keeps_links:
-        before, keeps_links = {}, True
     if before == now:
         return store.table("standings").limit(0)
-    added = {name: store.added_since(name, mark) for name, mark in before.items()}
-    afresh = not before or any(rows is None for rows in added.values())
-    matches = store.table("match_records") if afresh else added["match_records"]
-
-    def links_to(ids: DataFrame) -> DataFrame:
-        if keeps_links:
-            return earlier.rows_near("opponent_links", ids)
-        return seats(store.as_of("match_records", before["match_records"]))
-
-    def write_standings() -> DataFrame:
-        if afresh:
-            return store.replace("standings", standings(store.table("players"), matches), ranged=keeps_links)
-        return _merge_standings(store, added, links_to, new_players=before["players"] != now["players"])
+    if not before or not store.has_grown_from(before):
+        return store.replace("standings", standings(store.table("players"), store.table("match_records")))
 
-    def write_links() -> None:
-        links = seats(matches).where("opponent IS NOT NULL")
-        if afresh:
-            store.replace("opponent_links", links, ranged=True)
-        else:
-            store.append_for_lookup("opponent_links", links)
-
-    return side_by_side(store.spark, write_standings, write_links)[0] if keeps_links else write_standings()
+    newcomers = unplayed_standings(store.added_since("players", before["players"]))
+    changed = changed_standings(
+        lambda ids: store.rows_near("standings", ids).union(newcomers),
+        store.as_of("match_records", before["match_records"]),
+        store.added_since("match_records", before["match_records"]),
+    )
+    if before["players"] != now["players"]:
+        changed = materialize(changed)
+        changed = changed.unionByName(newcomers.join(changed, "player_id", "left_anti"))
+    return store.merge("standings", changed, ["player_id"])
 
 
 def upsert_standings(store: Store, reports: DataFrame, registrations: DataFrame) -> None:
     """Store results, then sign-ups, and merge what they change into the stored ``standings``."""
-    report_matches(store, reports)
-    register_players(store, registrations)
-    stage_standings(store)
-    store.gather()
-    store.commit()
+
+    def publish(store: Store) -> None:
+        stage_standings(store)
+        store.gather()
+
+    ingest.report_matches(store, reports)
+    ingest.register_players(store, registrations)
+    transact(store, publish)
 
 
 def pair_next_round(store: Store) -> DataFrame:
     """Publish ``standings``, ``boards`` and the ``skipped_tournaments`` that ran out of byes, all from one state."""
-    with scratch_scope(store.spark):
+
+    def publish(store: Store) -> DataFrame:
         stage_standings(store)
         table = store.table("standings")
         boards, _ = side_by_side(
@@ -82,27 +62,32 @@ def pair_next_round(store: Store) -> DataFrame:
             lambda: store.replace("boards", swiss_pairings(table)),
             lambda: store.replace("skipped_tournaments", exhausted_fields(table)),
         )
-    store.gather()
-    store.commit()
-    return boards
+        store.gather()
+        return boards
+
+    return transact(store, publish)
 
 
 def close_round(store: Store, reports: DataFrame) -> DataFrame:
     """Record a round's results and pair the next one; returns the new boards."""
-    report_matches(store, reports)
+    ingest.report_matches(store, reports)
     return pair_next_round(store)
 
 
 def open_tournaments(store: Store, requests: DataFrame, registrations: DataFrame) -> DataFrame:
     """Start tournaments, register sign-ups, and publish the ``first_round_boards`` of the requested tournaments."""
-    start_tournaments(store, requests)
-    stage_registrations(store, registrations)
-    started = store.table("applied_requests").join(requests.select("request_id").distinct(), "request_id")
-    fields = store.table("players").join(started.selectExpr("id AS tournament"), "tournament", "left_semi")
-    boards = store.merge("first_round_boards", swiss_pairings(unplayed_standings(materialize(fields))), ["tournament"])
-    store.gather()
-    store.commit()
-    return boards
+
+    def enter_and_pair(store: Store) -> DataFrame:
+        ingest.stage_registrations(store, registrations)
+        started = store.table("applied_requests").join(requests.select("request_id").distinct(), "request_id")
+        fields = store.table("players").join(started.selectExpr("id AS tournament"), "tournament", "left_semi")
+        pairings = swiss_pairings(unplayed_standings(materialize(fields)))
+        boards = store.merge("first_round_boards", pairings, ["tournament"])
+        store.gather()
+        return boards
+
+    ingest.start_tournaments(store, requests)
+    return transact(store, enter_and_pair, reads=ingest.REGISTRATIONS.verdicts)
 
 
 def export_sheets(boards: DataFrame, tournaments: DataFrame, destination: str) -> str:

@@ -1,6 +1,5 @@
 """Streams that write into the main store and keep its published tables current."""
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,21 +8,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wallchart.operators.intake import screen_registrations
 from wallchart.operators.pairing import swiss_pairings
-from wallchart.plans.ingest import REGISTRATIONS, REPORTS, Feed, stage_screened, unseen
-from wallchart.plans.rounds import stage_standings
+from wallchart.plans.ingest import REGISTRATIONS, REPORTS, stage_screened, unseen
 from wallchart.runtime.scratch import materialize
 from wallchart.runtime.session import side_by_side
 from wallchart.runtime.skew import lookup
 from wallchart.sources.store import Store
+from wallchart.streaming.recorder import record_reports
 from wallchart.streaming.runner import follow
-from wallchart.streaming.state import keep_extract, learn_ids, screen_new_reports, tournaments_for
+from wallchart.streaming.scoreboard import Scoreboard, Sequel
+from wallchart.streaming.state import keep_extract, learn_ids, tournaments_for
 
 
-def _publish_standings(store: Store) -> DataFrame:
-    return stage_standings(store, for_small_batches=True)
-
-
-def _publish_boards(store: Store) -> None:
+def _publish_boards(store: Store, changed: DataFrame) -> None:
     """Pair again, in ``live_boards``, the reporting tournaments whose standings have changed.
 
     That includes tournaments whose tie-breaks move through a guest. One that has run out of byes loses its boards.
@@ -33,25 +29,16 @@ def _publish_boards(store: Store) -> None:
         named = ledger.select("tournament")
         return named.distinct().join(store.rows_near("reporting_tournaments", named), "tournament", "left_anti")
 
-    keep_extract(store, "applied_reports", store, "reporting_tournaments", newly_reporting)
     keep_extract(store, "players", store, "field_members")
-    paired_from = store.notes.get("live_boards")
-    in_step = paired_from is not None and paired_from == store.notes.get("standings")
-    new_matches = store.added_since("match_records", paired_from["match_records"]) if in_step else None
-    changed = _publish_standings(store)
-    if paired_from == store.notes["standings"]:
+    if REPORTS.ledger not in store.folders:
         return
-
-    if new_matches is None:
-        due = store.table("reporting_tournaments")
-    else:
-        touched = changed.select("tournament").union(new_matches.select("tournament"))
-        reporting = store.rows_near("reporting_tournaments", touched)
-        due = materialize(reporting.join(touched.distinct(), "tournament", "left_semi"))
+    keep_extract(store, REPORTS.ledger, store, "reporting_tournaments", newly_reporting)
+    touched = changed.select("tournament")
+    reporting = store.rows_near("reporting_tournaments", touched)
+    due = materialize(reporting.join(touched.distinct(), "tournament", "left_semi"))
     members = lookup(store.rows_near("field_members", due), due, ["tournament"], "left_semi")
     fields = materialize(lookup(store.rows_near("standings", members.select("id")), due, ["tournament"], "left_semi"))
     store.merge("live_boards", swiss_pairings(fields), ["tournament"], keys=due)
-    store.notes["live_boards"] = store.notes["standings"]
 
 
 def _publish_field_sizes(store: Store) -> None:
@@ -81,39 +68,67 @@ def _publish_field_sizes(store: Store) -> None:
         store.merge("field_sizes", sizes, ["tournament"])
 
 
-def _follow(
-    rows: DataFrame, root: str, job: str, feed: Feed, publish: Callable[[Store], object], every: str | None
-) -> StreamingQuery:
-    def prepare(store: Store) -> None:
-        def note_ids() -> None:
-            learn_ids(store, store, players=feed is REPORTS)
-            store.save_last_id(feed.records, store.last_id(feed.records))
+class LiveResults:
+    """The stream that records reports and the one that tallies them, run and stopped like a single query."""
 
-        side_by_side(store.spark, note_ids, lambda: publish(store))
+    def __init__(self, reports: DataFrame, root: str, job: str, sequel: Sequel | None, every: str | None) -> None:
+        self._scoreboard = Scoreboard(Store.open(reports.sparkSession, root), job, sequel)
+        try:
+            self._scoreboard.send()
+            self._recording = record_reports(reports, root, every, job=job, after_batch=self._publish)
+        except BaseException:
+            self._scoreboard.stop()
+            raise
 
-    def step(store: Store, batch: DataFrame) -> None:
-        learn_ids(store, store, players=feed is REPORTS)
-        if feed is REPORTS:
-            screened = screen_new_reports(store, feed, batch)
-        else:
-            screened = screen_registrations(unseen(store, feed, batch), tournaments_for(store, batch))
-        stage_screened(store, feed, screened)
-        publish(store)
+    def _publish(self) -> None:
+        self._scoreboard.send()
+        self._scoreboard.wait()
 
-    # A mistyped location would be an empty store, which refuses every row for good; so fail before starting.
-    return follow(rows, Store.open(rows.sparkSession, root).root, job, step, every, prepare)
+    def processAllAvailable(self) -> None:
+        """Return once the reports that have landed are recorded and published."""
+        self._recording.processAllAvailable()
+        self._scoreboard.wait()
+
+    def awaitTermination(self) -> None:
+        """Return once the job has caught up or been stopped; raise what it has failed with."""
+        try:
+            self._recording.awaitTermination()
+            self._scoreboard.wait()
+        finally:
+            self.stop()
 
+    def stop(self) -> None:
+        """End both streams."""
+        self._recording.stop()
+        self._scoreboard.stop()
 
-def live_standings(reports: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
+
+def live_standings(reports: DataFrame, root: str, every: str | None = None) -> LiveResults:
     """Publish the ``standings`` of the store at ``root``, and keep them and its match log current from reports."""
-    return _follow(reports, root, "live_standings", REPORTS, _publish_standings, every)
+    return LiveResults(reports, root, "live_standings", None, every)
 
 
-def live_pairings(reports: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
+def live_pairings(reports: DataFrame, root: str, every: str | None = None) -> LiveResults:
     """As :func:`live_standings`, and keep ``live_boards`` ready for every tournament that has reported."""
-    return _follow(reports, root, "live_pairings", REPORTS, _publish_boards, every)
+    return LiveResults(reports, root, "live_pairings", _publish_boards, every)
 
 
 def live_registrations(registrations: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
     """Publish the ``field_sizes`` of the store at ``root``, and keep them and its players current from sign-ups."""
-    return _follow(registrations, root, "live_registrations", REGISTRATIONS, _publish_field_sizes, every)
+
+    def prepare(store: Store) -> None:
+        def note_ids() -> None:
+            learn_ids(store, store, players=False)
+            store.save_last_id("players", store.last_id("players"))
+
+        side_by_side(store.spark, note_ids, lambda: _publish_field_sizes(store))
+
+    def step(store: Store, batch: DataFrame) -> None:
+        learn_ids(store, store, players=False)
+        fresh = unseen(store, REGISTRATIONS, batch)
+        stage_screened(store, REGISTRATIONS, screen_registrations(fresh, tournaments_for(store, batch)))
+        _publish_field_sizes(store)
+
+    # A mistyped location would be an empty store, which refuses every row for good; so fail before starting.
+    root = Store.open(registrations.sparkSession, root).root
+    return follow(registrations, root, "live_registrations", step, every, prepare, REGISTRATIONS.verdicts)
