@@ -126,3 +126,20 @@ def results(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", EXPECTED)
 def test_query_gives_the_rows_worked_out_by_hand(results, name):
     assert_same_rows(results[name].result(), EXPECTED[name])
+
+
+def test_a_live_store_runs_out_of_byes_and_then_of_tournaments(spark, tmp_path):
+    tables = {
+        "tournaments": [(1, "Open")],
+        "players": [(1, "A", 1), (2, "B", 1)],
+        "match_records": [(1, 1, 1, None, 1), (2, 1, 2, None, 2)],
+        "registrations": [(1, "C")],
+        "match_reports": [(1, None, 3, None)],
+        "tournament_requests": [(1, "Next")],
+    }
+    assert [tuple(row)[2:] for row in QUERIES["query_live_store"](spark, write_folder(tmp_path, tables)).collect()] == [
+        (1, 3, 2, 3, 0, 2, None),
+        (1, 3, None, None, 1, 3, "no_bye_player"),
+        (2, 0, 0, None, 1, 3, None),
+        (None, None, None, None, 0, 0, "no_tournament"),
+    ]

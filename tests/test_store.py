@@ -208,7 +208,7 @@ def test_compaction_sorts_records_across_few_files_and_keeps_the_counters(spark,
 
 def test_a_compaction_that_would_change_a_row_takes_no_effect(spark, filled, monkeypatch):
     rearrange, folders = Store.rearrange, dict(filled.folders)
-    monkeypatch.setattr(Store, "rearrange", lambda store, name, rows: rearrange(store, name, rows.fillna(0)))
+    monkeypatch.setattr(Store, "rearrange", lambda store, name, rows, **_: rearrange(store, name, rows.fillna(0)))
     with pytest.raises(StoreError, match="match_records differ"):
         maintenance.compact(filled)
     assert Store.open(spark, filled.root).folders == folders

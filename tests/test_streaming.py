@@ -1,8 +1,10 @@
 """Streams fed in several batches, in any order, with late copies, a failure and restarts."""
 
+import json
 import random
 import threading
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,10 +12,22 @@ from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
 from tests.awkward import write_folder
-from tests.support import arrow_table, assert_like_query, assert_same_rows, board_text, match_rows, read_rows, tuples
+from tests.support import (
+    arrow_table,
+    assert_like_query,
+    assert_same_rows,
+    board_text,
+    match_rows,
+    read_rows,
+    settings,
+    table,
+    tuples,
+)
 from wallchart.errors import StoreError
-from wallchart.plans import rounds
+from wallchart.operators.standings import standings
+from wallchart.plans import ingest, maintenance, rounds
 from wallchart.queries.workspace import store_holding
+from wallchart.runtime.session import ROWS_PER_TASK
 from wallchart.schemas import RECORD_TABLES
 from wallchart.sources import store as store_module
 from wallchart.sources.store import Store
@@ -90,6 +104,61 @@ def test_standings_are_there_before_any_report_and_are_never_computed_afresh(
     assert_like_query(store.table("refused_reports"), "refused_reports", awkward_dir)
 
 
+def assert_standings_are_current(spark, root):
+    store = Store.open(spark, root)
+    afresh = standings(store.table("players"), store.table("match_records"))
+    assert_same_rows(store.table("standings").collect(), afresh.collect())
+
+
+def test_live_standings_take_in_what_other_jobs_write_publish_and_delete(spark, tmp_path):
+    players = [(n, f"Player {n}", 1) for n in range(1, 5)]
+    tables = {"tournaments": [(1, "Open")], "players": players, "match_records": match_rows("1>2 3>4")}
+    store = store_holding(spark, write_folder(tmp_path, tables), *RECORD_TABLES)
+    feed = Feed(spark, tmp_path, "match_reports", None)
+    job = live.live_standings(stream_table(spark, feed.name, str(feed.folder)), store.root, "100 milliseconds")
+
+    def stream(*reports):
+        feed.land(reports)
+        job.processAllAvailable()
+        return sorted(tuples(Store.open(spark, store.root).table("standings").select("player_id", "wins", "omw")))
+
+    try:
+        assert stream((1, 1, 1, 3)) == [(1, 2, 1), (2, 0, 2), (3, 1, 2), (4, 0, 1)]
+        by_hand = table(spark, "match_reports", [(1, 1, 1, 3), (2, 1, 2, 4)])
+        rounds.upsert_standings(store, by_hand, table(spark, "registrations", [(1, "Late")]))
+        assert stream((2, 1, 2, 4), (3, 1, 5, 1)) == [(1, 2, 3), (2, 1, 2), (3, 1, 2), (4, 0, 2), (5, 1, 2)]
+        maintenance.delete_matches(store)
+        assert stream((1, 1, 1, 3), (4, 1, 4, 5)) == [(1, 0, 0), (2, 0, 0), (3, 0, 0), (4, 1, 0), (5, 0, 1)]
+    finally:
+        job.stop()
+    assert not spark.streams.active
+
+
+def test_a_batch_is_not_published_over_newer_standings(spark, filled, awkward_dir, tmp_path, monkeypatch):
+    reports = [tuple(vars(row).values()) for row in read_rows(awkward_dir, "match_reports")]
+    feed = Feed(spark, tmp_path, "match_reports", live.live_standings, filled.root)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="merge"):
+        patch.delattr(Store, "merge")
+        feed.land(reports[:100]).catch_up()
+    rounds.close_round(filled, table(spark, "match_reports", reports[100:110]))
+    ingest.report_matches(filled, table(spark, "match_reports", reports[110:120]))
+    feed.catch_up()
+    assert_standings_are_current(spark, filled.root)
+
+
+def test_the_state_of_a_player_who_turns_out_a_house_player_is_split(spark, tmp_path):
+    tables = {"tournaments": [(1, "Open")], "players": [(n, "P", 1) for n in range(300)], "match_records": []}
+    root = store_holding(spark, write_folder(tmp_path, tables), *RECORD_TABLES).root
+    feed = Feed(spark, tmp_path, "match_reports", live.live_standings, root)
+    games = [(n, 1, n, 0) if n % 3 else (n, 1, 0, n) for n in range(1, 300)]
+    with settings(spark, {ROWS_PER_TASK: 200}):
+        feed.land(games[:200]).catch_up()
+        feed.land(games[200:]).catch_up()
+    plans = sorted(Path(root.removeprefix("file:")).rglob("shares.json"), key=lambda path: int(path.parent.name))
+    assert [json.loads(path.read_text()) for path in plans] == [{}, {"0": 4}]
+    assert_standings_are_current(spark, root)
+
+
 def test_live_registrations_with_folders_gathered_on_the_way(spark, awkward_dir, filled, tmp_path, monkeypatch):
     monkeypatch.setattr(store_module, "FOLDERS_PER_TIER", 3)
     Feed(spark, tmp_path, "registrations", live.live_registrations, filled.root).deliver_badly(awkward_dir, monkeypatch)

@@ -27,10 +27,19 @@ def played_opponents(entries: DataFrame, matches: DataFrame, narrow: bool = Fals
     return entries.join(lists, ENTRY, "left").withColumn("opponents", byes_last)
 
 
+def opponent_pairs(matches: DataFrame) -> DataFrame:
+    """One row per ``tournament, player_id, opponent``, with a null opponent for any number of byes.
+
+    Each seat has a scan of its own, so that a filter on the player reaches the files.
+    """
+    first = matches.selectExpr("tournament", "player1 AS player_id", "player2 AS opponent")
+    return first.union(matches.where("player2 IS NOT NULL").select("tournament", "player2", "player1")).distinct()
+
+
 def opponent_lists(players: DataFrame, matches: DataFrame) -> DataFrame:
-    """The same arrays for all who are registered or seated, as a plain plan into which filters can be pushed."""
+    """The arrays for all who are registered or seated, as a plain plan into which filters can be pushed."""
     registered = entrants(players).selectExpr(*ENTRY, "NULL AS opponent", "false AS bye")
-    met = registered.union(seats(matches).selectExpr(*ENTRY, "opponent", "opponent IS NULL"))
+    met = registered.union(opponent_pairs(matches).selectExpr(*ENTRY, "opponent", "opponent IS NULL"))
     ascending = "sort_array(collect_set(opponent))"
     byes_last = F.expr(f"if(bool_or(bye), array_append({ascending}, NULL), {ascending})")
     return met.groupBy(*ENTRY).agg(byes_last.alias("opponents"))

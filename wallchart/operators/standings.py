@@ -4,17 +4,19 @@ A match counts for a player only in the tournament they are registered in. A bye
 is worth nothing, and a winner who sat in neither seat gets no credit.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wallchart.functions.outcomes import unordered_pair
 from wallchart.operators.seats import ENTRY, entrants, only_entrants, seats
-from wallchart.runtime.scratch import materialize
+from wallchart.runtime.pruning import Spans, covering, within
 from wallchart.runtime.skew import number_rows, over_groups, position
 
 PUBLISHED_COLUMNS = ["tournament", "player_id", "player_name", "wins", "total_matches", "omw"]
+# More guests than this in one tournament come from so many others that the whole log may as well be scanned for them.
+MAX_GUESTS_LOOKED_UP = 20_000
 
 
 def rank_order() -> list[Column]:
@@ -99,19 +101,45 @@ def opponent_match_wins(players: DataFrame, matches: DataFrame) -> DataFrame:
     return standings(players, matches).select(*ENTRY, "omw")
 
 
-def field_standings(players: DataFrame, matches: DataFrame, tournament: int) -> DataFrame:
-    """:func:`standings` of one tournament. The others are searched only for the wins of guests who played in it."""
-    inside = F.col("tournament") == tournament
-    field, log = players.where(inside), matches.where(inside)
-    guests = materialize(seats(log).selectExpr("player_id AS id").distinct().join(field, "id", "left_anti"))
-    won = matches.where("winner IN (player1, player2)").join(guests.toDF("winner"), "winner", "left_semi")
-    guest_wins = _wins_as_opponent(
-        players.join(guests, "id", "left_semi"), won.selectExpr("tournament", "winner AS player_id", "1L AS wins")
-    )
+def _guests(field: DataFrame, log: DataFrame) -> DataFrame:
+    """The ``id`` of those who are seated in a tournament's log without being in its field."""
+    return seats(log).selectExpr("player_id AS id").distinct().join(field, "id", "left_anti")
+
+
+def _field_table(field: DataFrame, log: DataFrame, guests: DataFrame, elsewhere: DataFrame) -> DataFrame:
+    """A field's standings, given its ``guests`` as rows of players and a part of the log with their own tournaments."""
+    won = elsewhere.where("winner IN (player1, player2)").selectExpr("tournament", "winner AS player_id")
+    guest_wins = only_entrants(won, guests).groupBy("player_id").count()
     meetings = _meetings(log)
     return _table(field, meetings, _wins_as_opponent(field, meetings).union(guest_wins))
 
 
+def field_standings(
+    players: DataFrame, matches: DataFrame | Callable[[Spans], DataFrame], tournament: int
+) -> DataFrame:
+    """:func:`standings` of one tournament, reading of the others only those that its guests come from.
+
+    ``matches`` is the log, or a function that reads the part of it for some ranges of tournaments.
+    """
+    played_in = matches if callable(matches) else lambda spans: matches.where(within("tournament", spans))
+    field, log = players.where(F.col("tournament") == tournament), played_in([(tournament, tournament)])
+    ids = [guest.id for guest in _guests(field, log).limit(MAX_GUESTS_LOOKED_UP + 1).collect()]
+    if len(ids) > MAX_GUESTS_LOOKED_UP:
+        guests, homes = players.join(_guests(field, log), "id", "left_semi"), [(-(2**63), 2**63 - 1)]
+    else:
+        listed = F.expr(f"id IN ({', '.join(f'{guest}L' for guest in ids) or 'NULL'})")
+        guests = players.where(within("id", covering(zip(ids, ids))) & listed)
+        homes = covering((home, home) for (home,) in guests.select("tournament").collect())
+    return _field_table(field, log, guests, played_in(homes))
+
+
+def current_standings(tournaments: DataFrame, players: DataFrame, matches: DataFrame) -> DataFrame:
+    """:func:`standings` of the newest tournament as one lazy plan. The others are searched only for guests' wins."""
+    inside = F.col("tournament") == tournaments.agg(F.max("id")).scalar()
+    field, log = players.where(inside), matches.where(inside)
+    return _field_table(field, log, players.join(_guests(field, log), "id", "left_semi"), matches)
+
+
 def published(table: DataFrame) -> DataFrame:
     """Standings as they are posted: tournament by tournament, best player first."""
     return table.select(*PUBLISHED_COLUMNS).orderBy("tournament", *rank_order())

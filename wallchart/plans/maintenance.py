@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from wallchart.errors import PlayersInUseError, StoreError
 from wallchart.operators.tournaments import require_tournament
 from wallchart.plans.ingest import register_players
-from wallchart.plans.views import follow_in_sql
+from wallchart.plans.transactions import transact
+from wallchart.plans.views import StoreViews, follow_in_sql
 from wallchart.runtime.session import shuffle_partitions
-from wallchart.schemas import RECORD_TABLES, SORT_COLUMNS
+from wallchart.schemas import RECORD_TABLES, SCHEMAS, SORT_COLUMNS
 from wallchart.sources.store import Store
+from wallchart.sources.warehouse import lookup_options
 
 # Compaction makes as many files as there are tasks to write them, within these bounds on their average size.
 _FEWEST_ROWS_PER_FILE, _MOST_ROWS_PER_FILE = 100_000, 10_000_000
@@ -24,19 +26,21 @@ def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, counts).toDF("table_name", "row_count")
 
 
-def reset_store(store: Store) -> None:
+def reset_store(store: Store) -> StoreViews:
     """Create the store or start it afresh: three empty tables, the standings view over them, and ids from 1."""
-    store.forget_everything()
-    for name in RECORD_TABLES:
-        store.clear(name)
-    store.commit()
-    follow_in_sql(store)
+
+    def empty(store: Store) -> None:
+        store.forget_everything()
+        for name in RECORD_TABLES:
+            store.clear(name)
+
+    transact(store, empty, reads=SCHEMAS)
+    return follow_in_sql(store)
 
 
 def delete_matches(store: Store) -> None:
     """Empty the match log of all tournaments and withdraw what was published from it. No id is issued again."""
-    store.clear("match_records")
-    store.commit()
+    transact(store, lambda store: store.clear("match_records"))
 
 
 def referenced_players(store: Store) -> DataFrame:
@@ -45,12 +49,15 @@ def referenced_players(store: Store) -> DataFrame:
     return store.table("players").join(named.distinct(), "id", "left_semi")
 
 
-def delete_players(store: Store) -> None:
-    """Remove all players and what was published about them, unless a match names one. No id is issued again."""
+def _clear_players(store: Store) -> None:
     if not referenced_players(store).isEmpty():
         raise PlayersInUseError()
     store.clear("players")
-    store.commit()
+
+
+def delete_players(store: Store) -> None:
+    """Remove all players and what was published about them, unless a match names one. No id is issued again."""
+    transact(store, _clear_players)
 
 
 def start_season(store: Store, season: str, registrations: DataFrame) -> Store:
@@ -58,11 +65,15 @@ def start_season(store: Store, season: str, registrations: DataFrame) -> Store:
 
     The ``season`` label is saved with the clearing, so that running the job again does not clear the new players.
     """
+
+    def clear_for_season(store: Store) -> None:
+        store.notes["seasons"] = [*store.notes.get("seasons", []), season]
+        _clear_players(store)
+
     require_tournament(store.table("tournaments"))
     if season not in store.notes.get("seasons", []):
         delete_matches(store)
-        store.notes["seasons"] = [*store.notes.get("seasons", []), season]
-        delete_players(store)
+        transact(store, clear_for_season)
     reopened = Store.open(store.spark, store.root)
     register_players(reopened, registrations)
     return reopened
@@ -74,11 +85,7 @@ def _checksum(rows: DataFrame) -> tuple:
     return tuple(rows.agg(F.count("*"), F.sum(hashed.cast("decimal(38, 0)"))).first())
 
 
-def compact(store: Store) -> None:
-    """Rewrite the records as few files sorted by tournament and id, and every other table that is in pieces as one.
-
-    The new files take effect together, and only if they hold exactly the rows of the old.
-    """
+def _rewrite(store: Store) -> None:
     for name, folders in list(store.folders.items()):
         if name in RECORD_TABLES or len(folders) > 1 or name in store.revisions:
             rows = store.table(name)
@@ -87,9 +94,16 @@ def compact(store: Store) -> None:
             order = [column for column in leading if column in rows.columns]
             n_files = max(shuffle_partitions(store.spark), size // _MOST_ROWS_PER_FILE)
             ranged = rows.repartitionByRange(min(n_files, 1 + size // _FEWEST_ROWS_PER_FILE), *order)
-            if _checksum(store.rearrange(name, ranged.sortWithinPartitions(*order))) != before:
+            if _checksum(store.rearrange(name, ranged.sortWithinPartitions(*order), **lookup_options(name))) != before:
                 raise StoreError(f"The rewritten {name} differ from the stored ones; nothing was changed.")
-    store.commit()
+
+
+def compact(store: Store) -> None:
+    """Rewrite the records as few files sorted by tournament and id, and every other table that is in pieces as one.
+
+    The new files take effect together, and only if they hold exactly the rows of the old.
+    """
+    transact(store, _rewrite)
 
 
 def record_positions(store: Store) -> DataFrame:

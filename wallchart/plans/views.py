@@ -1,53 +1,168 @@
-"""A store as SQL users see it: its tables, standings and opponents, following every commit."""
+"""A store as SQL users see it: its tables, standings, opponents and next round, following every commit.
 
-from weakref import WeakKeyDictionary
+Views
+    every stored table   under its own name
+    standings            tournament, player_id, player_name, wins, total_matches, omw; best first
+    current_standings    the same and ``byes`` for the current tournament alone, in no order
+    current_pairings     its next round by board; reading it fails if its byes have run out
+    opponent_pairs       tournament, player_id, opponent: each opponent once, and one null for any byes
+    opponents            tournament, player_id, opponents: the same as an ascending array, with the null last
+Functions of a player and a tournament
+    opponents_of         the rows of ``opponent_pairs``, for use in FROM or after LATERAL; none for a null argument
+    played_opponents     the array: empty without matches, and null for a null argument
 
-from pyspark.sql import SparkSession
+An array is built in one task, so counting or joining the opponents of all players is a job for the rows.
+"""
 
-from wallchart.operators.opponents import opponent_lists
-from wallchart.operators.standings import published, standings
+import logging
+import threading
+from typing import Self
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wallchart.errors import ByesExhaustedError
+from wallchart.operators.opponents import opponent_lists, opponent_pairs
+from wallchart.operators.standings import current_standings, published, standings
+from wallchart.plans.ingest import REGISTRATIONS, REPORTS, REQUESTS, UPLOADS
 from wallchart.schemas import RECORD_TABLES
 from wallchart.sources.store import COMMIT_LISTENERS, Store
 
-_OPPONENTS_FUNCTION = """
+log = logging.getLogger(__name__)
+
+# These can be asked for before their first row is written.
+_ALWAYS_SHOWN = {*RECORD_TABLES, *REQUESTS.verdicts, *REGISTRATIONS.verdicts, *REPORTS.verdicts, *UPLOADS.verdicts}
+
+_OPPONENTS_OF = """
+CREATE OR REPLACE TEMPORARY FUNCTION opponents_of(of_player BIGINT, in_tournament BIGINT)
+RETURNS TABLE (opponent BIGINT)
+RETURN SELECT opponent FROM opponent_pairs WHERE player_id = of_player AND tournament = in_tournament"""
+
+_PLAYED_OPPONENTS = """
 CREATE OR REPLACE TEMPORARY FUNCTION played_opponents(of_player BIGINT, in_tournament BIGINT) RETURNS ARRAY<BIGINT>
 RETURN if(of_player IS NULL OR in_tournament IS NULL, NULL, coalesce(
     (SELECT any_value(opponents) FROM opponents WHERE player_id = of_player AND tournament = in_tournament),
     array()))"""
 
-# For each session, the store that it follows and the folders behind each of its views.
-_followed: WeakKeyDictionary[SparkSession, tuple[str, dict[str, tuple]]] = WeakKeyDictionary()
+# A view cannot count first to see whether its field is huge, so it never sorts a field in one task. A rank is the
+# number of players with a better score, plus those with the same score in lower blocks of ids, plus a place in a block.
+_CURRENT_PAIRINGS = f"""
+CREATE OR REPLACE TEMPORARY VIEW current_pairings AS
+WITH field AS (SELECT *, player_id >> 16 AS block FROM current_standings),
+blocks AS (
+    SELECT tournament, wins, omw, block, count(*) AS size, min(if(byes = 0, player_id, NULL)) AS eligible
+    FROM field GROUP BY ALL),
+scores AS (SELECT tournament, wins, omw, sum(size) AS tied, min(eligible) AS id FROM blocks GROUP BY ALL),
+ranked_scores AS (
+    SELECT wins, omw, sum(tied) OVER (PARTITION BY tournament ORDER BY wins DESC, omw DESC) - tied AS better,
+           sum(tied) OVER (PARTITION BY tournament) AS field_size,
+           min(nvl2(id, struct(wins, -omw AS behind, id), NULL)) OVER (PARTITION BY tournament) AS candidate
+    FROM scores),
+places AS (
+    SELECT wins, omw, block, field_size, if(field_size % 2 = 1, candidate, NULL) AS bye,
+           better + sum(size) OVER (PARTITION BY wins, omw ORDER BY block) - size AS ahead
+    FROM blocks JOIN ranked_scores USING (wins, omw)
+    WHERE if(field_size % 2 = 1 AND candidate IS NULL, raise_error('{ByesExhaustedError()}'), true)),
+seated AS (
+    SELECT tournament, player_id, player_name,
+           if(player_id = bye.id, field_size,
+              ahead + row_number() OVER (PARTITION BY wins, omw, block ORDER BY player_id)
+                    - int(bye IS NOT NULL AND array(-wins, -omw, player_id) > array(-bye.wins, bye.behind, bye.id))
+           ) AS seat
+    FROM field JOIN places USING (wins, omw, block))
+SELECT tournament, (seat + 1) DIV 2 AS board,
+       max(player_id) FILTER (WHERE seat % 2 = 1) AS id1, max(player_name) FILTER (WHERE seat % 2 = 1) AS name1,
+       max(player_id) FILTER (WHERE seat % 2 = 0) AS id2, max(player_name) FILTER (WHERE seat % 2 = 0) AS name2
+FROM seated GROUP BY ALL ORDER BY board"""
+
+_followed: dict[SparkSession, "StoreViews"] = {}
+
+
+class StoreViews:
+    """The views of one store in one session. A thread looks for a new commit ``every`` so many seconds.
 
+    Each view always shows whole commits. A statement that is passed to :meth:`sql` sees, besides, every commit made
+    before the call, and the same one in all the views that it names.
+    """
+
+    def __init__(self, store: Store, every: float = 0.25) -> None:
+        self.spark, self.root = store.spark, store.root
+        self._shown: dict[str, tuple | None] = {}
+        if earlier := _followed.get(self.spark):
+            earlier.close()
+            self._shown = dict.fromkeys(earlier._shown)
+        self._lock, self._closed = threading.RLock(), threading.Event()
+        self._show(store.frozen())
+        for definition in (_OPPONENTS_OF, _PLAYED_OPPONENTS, _CURRENT_PAIRINGS):
+            self.spark.sql(definition)
+        _followed[self.spark] = self
+        threading.Thread(target=self._watch, args=[every], name="wallchart-views", daemon=True).start()
+
+    def _show(self, store: Store) -> None:
+        """Define again the views whose tables have changed. No row is read."""
+        names = {*_ALWAYS_SHOWN, *store.folders, *self._shown}
+        now = {name: (store.paths(name), store.revisions.get(name)) for name in names}
+        changed = {name for name in names if now[name] != self._shown.get(name)}
+        # Spark would let INSERT write into the folder behind a view that is a bare scan.
+        views = {name: store.table(name).where("true") for name in changed - {"standings"}}
+        if not changed.isdisjoint(RECORD_TABLES):
+            tournaments, players, matches = store.records().values()
+            views["current_standings"] = current_standings(tournaments, players, matches)
+            if changed & {"players", "match_records"}:
+                views["standings"] = published(standings(players, matches))
+                views["opponent_pairs"], views["opponents"] = opponent_pairs(matches), opponent_lists(players, matches)
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
+        self._store, self._shown = store, now
+
+    def catch_up(self) -> None:
+        """Show the newest commit. If that is shown already, this costs one look for a file."""
+        with self._lock:
+            if not self._closed.is_set() and self._store.is_outdated():
+                self._show(Store(self.spark, self.root))
 
-def _define(spark: SparkSession, store: Store, shown: dict[str, tuple]) -> None:
-    """Define again the views whose tables have changed."""
-    now = {name: (store.paths(name), store.revisions.get(name)) for name in {*RECORD_TABLES, *store.folders, *shown}}
-    changed = {name for name in now if now[name] != shown.get(name)}
-    for name in changed - {"standings"}:
-        store.table(name).createOrReplaceTempView(name)
-    if changed & {"players", "match_records"}:
-        play = store.table("players"), store.table("match_records")
-        published(standings(*play)).createOrReplaceTempView("standings")
-        opponent_lists(*play).createOrReplaceTempView("opponents")
-    _followed[spark] = store.root, now
+    def hear_of(self, committed: Store) -> None:
+        """Catch up if a commit of this application was to this store."""
+        if committed.root == self.root and committed.spark.sparkContext is self.spark.sparkContext:
+            self.catch_up()
 
+    def _watch(self, every: float) -> None:
+        while not self._closed.wait(every) and self.spark.sparkContext._jsc is not None:
+            try:
+                self.catch_up()
+            except Exception:
+                log.warning("The views of %s could not be brought up to date yet", self.root, exc_info=True)
 
-def _refresh(committed: Store) -> None:
-    for spark, (root, shown) in list(_followed.items()):
-        if root == committed.root and spark.sparkContext is committed.spark.sparkContext:
-            _define(spark, Store(spark, root), shown)
+    def sql(self, statement: str) -> DataFrame:
+        """Answer from the store's latest state. The result goes on showing that state whatever is committed later."""
+        with self._lock:
+            self.catch_up()
+            return self.spark.sql(statement)
 
+    def close(self) -> None:
+        """Stop following. The views stay as they are."""
+        with self._lock:
+            self._closed.set()
+            COMMIT_LISTENERS.discard(self.hear_of)
+            if _followed.get(self.spark) is self:
+                del _followed[self.spark]
 
-def follow_in_sql(store: Store) -> None:
-    """Offer a store to the session's SQL, in place of any other, and keep up with what this application commits to it.
+    def __enter__(self) -> Self:
+        return self
 
-    - Every stored table is a view under its own name, and ``standings`` is computed from the records.
-    - ``opponents`` has the ``opponents`` array of each ``tournament, player_id``, with one null last for any byes.
-    - ``played_opponents(player, tournament)`` gives that array: empty without matches, and null for a null argument.
+    def __exit__(self, *_: object) -> None:
+        self.close()
 
-    Call this again to see what other applications have committed since.
+
+def follow_in_sql(store: Store) -> StoreViews:
+    """Offer a store to the session's SQL, in place of any other.
+
+    Plain ``spark.sql`` then sees this application's commits at once, and those of others a moment after they are made.
     """
-    _, earlier = _followed.get(store.spark, ("", {}))
-    _define(store.spark, store, dict.fromkeys(earlier))
-    store.spark.sql(_OPPONENTS_FUNCTION)
-    COMMIT_LISTENERS.add(_refresh)
+    views = StoreViews(store)
+    COMMIT_LISTENERS.add(views.hear_of)
+    return views
+
+
+def follows_a_store(spark: SparkSession) -> bool:
+    """Whether the session's ``standings`` and other views belong to a store."""
+    return spark in _followed

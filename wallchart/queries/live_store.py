@@ -8,19 +8,43 @@ from pyspark.sql import functions as F
 
 from wallchart.errors import ByesExhaustedError, NoTournamentError
 from wallchart.plans import ingest, maintenance
-from wallchart.plans.views import follow_in_sql
+from wallchart.plans.views import StoreViews, follow_in_sql
 from wallchart.queries import audits, pairings, standings, summaries
-from wallchart.queries.shared_sql import STARTED, paired, ranked, reported, signed_up
-from wallchart.queries.workspace import store_holding
+from wallchart.queries.shared_sql import RANKED, STARTED, paired, ranked, reported, signed_up
+from wallchart.queries.workspace import output_folder, store_holding
 from wallchart.runtime.scratch import scratch_scope
+from wallchart.runtime.session import side_by_side, with_settings
 from wallchart.schemas import RECORD_TABLES
+from wallchart.sources.answers import read_answer, write_answer
 from wallchart.sources.store import Store
-from wallchart.sources.tables import load
+from wallchart.sources.tables import load, stream_table, table_path
+from wallchart.streaming.recorder import record_reports
 
 _READERS_STATEMENT = """
-SELECT standings.*, bigint(size(array_compact(opponents))) AS opponent_count,
-       exists(opponents, opponent -> opponent IS NULL) AS had_bye
-FROM standings JOIN opponents USING (tournament, player_id)"""
+SELECT s.*, count(opponent) AS opponent_count, count(met) > count(opponent) AS had_bye
+FROM standings s LEFT JOIN LATERAL (SELECT opponent, true AS met FROM opponents_of(s.player_id, s.tournament))
+GROUP BY ALL"""
+
+_NEXT_ROUND_STATEMENT = """
+SELECT b.*, opponent IS NOT NULL AS rematch
+FROM current_pairings b LEFT JOIN LATERAL opponents_of(b.id1, b.tournament) ON opponent = b.id2
+ORDER BY board"""
+
+_TIE_BREAKS_STATEMENT = """
+SELECT s.tournament, s.player_id, s.player_name, s.omw,
+       met.opponent AS opponent_id, o.player_name AS opponent_name, o.wins AS opponent_wins
+FROM standings s JOIN LATERAL opponents_of(s.player_id, s.tournament) met
+LEFT JOIN standings o ON o.player_id = met.opponent
+ORDER BY tournament, player_id, opponent_id NULLS LAST"""
+
+_APPENDED_STATEMENT = """
+WITH results AS (
+    SELECT 'match_reports' AS feed, * FROM applied_reports UNION ALL SELECT 'report_lines', * FROM applied_uploads),
+appended AS (
+    SELECT 'registrations' AS feed, registration_id AS source_id, id AS new_id, tournament, id AS player_id
+    FROM applied_registrations
+    UNION ALL SELECT feed, report_id, id, m.tournament, player1 FROM results JOIN match_records m USING (id))
+SELECT a.*, wins, total_matches, omw FROM appended a JOIN standings s ON s.player_id = a.player_id"""
 
 
 def _in_turn(store: Store, data_dir: str, *jobs: Callable) -> Iterator[str]:
@@ -49,9 +73,10 @@ def follow_store_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     Those are the start, and the states after sign-ups, reports, deleting the matches and deleting the players.
     """
     store = store_holding(spark, data_dir, *RECORD_TABLES)
-    follow_in_sql(store)
     jobs = ingest.register_players, ingest.report_matches, maintenance.delete_matches, maintenance.delete_players
-    seen = [spark.sql(_READERS_STATEMENT), *(spark.sql(_READERS_STATEMENT) for _ in _in_turn(store, data_dir, *jobs))]
+    with follow_in_sql(store):
+        seen = [spark.sql(_READERS_STATEMENT)]
+        seen += [spark.sql(_READERS_STATEMENT) for _ in _in_turn(store, data_dir, *jobs)]
     return reduce(DataFrame.union, [rows.selectExpr(f"{stage}L AS stage", "*") for stage, rows in enumerate(seen, 1)])
 
 
@@ -107,3 +132,54 @@ def query_live_store(spark: SparkSession, data_dir: str) -> DataFrame:
         """step long, action string, current_id long, total_players long, boards long, bye_player long,
            exhausted_fields long, stored_matches long, error string""",
     )
+
+
+PAIRINGS_IN_SQL_SQL = f"""WITH {RANKED}, {paired()}
+SELECT boards.*, opponent IS NOT NULL AS rematch FROM boards LEFT JOIN met ON player_id = id1 AND opponent = id2
+WHERE tournament = (SELECT max(id) FROM tournaments) ORDER BY board"""
+
+
+def pairings_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current tournament's next round as a SQL user reads it, with each ``rematch`` marked, in one lazy plan."""
+    with follow_in_sql(store_holding(spark, data_dir, *RECORD_TABLES)) as views:
+        return views.sql(_NEXT_ROUND_STATEMENT)
+
+
+DELIVER_SQL_ANSWER_SQL = f"""WITH {RANKED}
+SELECT row_number() OVER (ORDER BY s.tournament, s.player_id, opponent NULLS LAST) AS row_no,
+       s.tournament, s.player_id, s.player_name, s.omw,
+       opponent AS opponent_id, o.player_name AS opponent_name, o.wins AS opponent_wins
+FROM ranked s JOIN (SELECT DISTINCT player_id, opponent FROM sat) USING (player_id)
+LEFT JOIN ranked o ON o.player_id = opponent"""
+
+
+def deliver_sql_answer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each tie-break is made up, asked in SQL and delivered to a folder; returns what is read there, by ``row_no``.
+
+    A player has a row for each opponent, with that opponent's wins, and one without an opponent for any byes.
+    """
+    destination = output_folder(spark, "answer")
+    with follow_in_sql(store_holding(spark, data_dir, *RECORD_TABLES)) as views:
+        write_answer(views.sql(_TIE_BREAKS_STATEMENT), destination)
+    return read_answer(spark, destination)
+
+
+def share_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sign-ups, streamed reports and uploads written at once, as seen by a SQL reader who opened the store before.
+
+    The four have sessions of their own and share only the store's location. Returns each appended row's ``feed``,
+    ``source_id``, ``new_id`` and tournament, with the final standing of its player, or of its match's first player.
+    """
+    start = store_holding(spark, data_dir, *RECORD_TABLES)
+    root, last_player = start.root, start.last_id("players")
+    desk, hall, office, reader = (with_settings(spark, {}) for _ in range(4))
+    reports = stream_table(hall, "match_reports", table_path(data_dir, "match_reports"))
+    (registrations,), (lines,) = load(desk, data_dir, "registrations"), load(office, data_dir, "report_lines")
+    with StoreViews(Store.open(reader, root)) as views:
+        side_by_side(
+            spark,
+            lambda: ingest.register_players(Store.open(desk, root), registrations),
+            lambda: record_reports(reports, root, last_player=last_player).awaitTermination(),
+            lambda: ingest.report_uploads(Store.open(office, root), lines, last_player),
+        )
+        return views.sql(_APPENDED_STATEMENT)

@@ -36,10 +36,10 @@ UNION ALL SELECT 'standings', count(*), 0, NULL FROM players"""
 def reset_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a filled store afresh; returns each table's and the view's size before and after, and its next id."""
     store = store_holding(spark, data_dir, *RECORD_TABLES)
-    follow_in_sql(store)
-    before = {**store.records(), "standings": spark.table("standings")}
-    maintenance.reset_store(store)
-    return _before_and_after(before, {**store.records(), "standings": spark.table("standings")}, store)
+    with follow_in_sql(store):
+        before = {**store.records(), "standings": spark.table("standings")}
+    with maintenance.reset_store(store):
+        return _before_and_after(before, {**store.records(), "standings": spark.table("standings")}, store)
 
 
 DELETE_MATCHES_SQL = """

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wallchart.operators import pairing, rematches
 from wallchart.operators.standings import field_standings, records, standings
-from wallchart.operators.tournaments import current_tournament
 from wallchart.plans.rounds import export_sheets, pair_next_round
 from wallchart.queries.shared_sql import PAIRED, RANKED, paired
 from wallchart.queries.workspace import output_folder, store_holding
 from wallchart.runtime.scratch import materialize
 from wallchart.sources.sheets import read_sheets
-from wallchart.sources.tables import load, load_play
+from wallchart.sources.tables import current_tournament_in, load, load_play, match_reader
 
 SWISS_PAIRINGS_SQL = f"WITH {PAIRED} FROM boards"
 
@@ -25,8 +24,8 @@ CURRENT_PAIRINGS_SQL = f"WITH {PAIRED} FROM boards WHERE tournament = (SELECT ma
 
 def current_pairings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next round of the current tournament, board by board. Fails without a tournament or a possible bye."""
-    current = current_tournament(*load(spark, data_dir, "tournaments"))
-    table = materialize(field_standings(*load_play(spark, data_dir), current))
+    (players,), current = load(spark, data_dir, "players"), current_tournament_in(spark, data_dir)
+    table = materialize(field_standings(players, match_reader(spark, data_dir), current))
     return pairing.swiss_pairings(table, on_exhausted="raise").orderBy("board")
 
 

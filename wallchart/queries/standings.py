@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from wallchart.operators import opponents, tournaments
 from wallchart.operators import standings as scoring
 from wallchart.operators.seats import ENTRY, entrants
+from wallchart.plans.views import follows_a_store
 from wallchart.queries.shared_sql import RANKED
 from wallchart.runtime.scratch import materialize
-from wallchart.sources.tables import load, load_play
+from wallchart.sources.tables import current_tournament_in, load, load_play, match_reader
 
 CURRENT_TOURNAMENT_SQL = "SELECT max(id) AS id FROM tournaments"
 
@@ -52,9 +53,10 @@ SELECT tournament, player_id, player_name, wins, total_matches, omw FROM ranked
 
 
 def standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standings of all tournaments in order, also offered to SQL as the view ``standings``."""
+    """The standings of all tournaments in order. They become the view ``standings``, unless that follows a store."""
     table = scoring.published(scoring.standings(*load_play(spark, data_dir)))
-    table.createOrReplaceTempView("standings")
+    if not follows_a_store(spark):
+        table.createOrReplaceTempView("standings")
     return table
 
 
@@ -73,8 +75,8 @@ FROM ranked WHERE tournament = (SELECT max(id) FROM tournaments) ORDER BY place"
 
 def player_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current tournament from first place to last. Fails if there is no tournament."""
-    current = tournaments.current_tournament(*load(spark, data_dir, "tournaments"))
-    return scoring.listing(scoring.field_standings(*load_play(spark, data_dir), current))
+    (players,), current = load(spark, data_dir, "players"), current_tournament_in(spark, data_dir)
+    return scoring.listing(scoring.field_standings(players, match_reader(spark, data_dir), current))
 
 
 PLAYER_STANDINGS_ALL_SQL = f"""WITH {RANKED}

@@ -1,16 +1,23 @@
 """Parquet input under declared schemas, as a table or as a stream."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wallchart.errors import StoreError
+from wallchart.errors import NoTournamentError, StoreError
+from wallchart.runtime import files
+from wallchart.runtime.pruning import Spans, within
+from wallchart.runtime.session import with_settings
 from wallchart.schemas import ARCHIVE_TABLES, RECORD_TABLES, SCHEMAS
+from wallchart.sources.warehouse import Warehouse
 
-# A data folder, or the paths of each table, as a store gives them for its records.
+# A data folder, or the paths of each table, as a warehouse is and as a store gives them for its records.
 Source = str | Mapping[str, Sequence[str]]
 
+_FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a data folder keeps the table ``name``, as one file or as a folder of files."""
@@ -37,7 +44,32 @@ def read_table(spark: SparkSession, name: str, *paths: str) -> DataFrame:
 
 def load(spark: SparkSession, source: Source, *names: str) -> list[DataFrame]:
     """Read the named tables."""
-    return [read_table(spark, name, *table_paths(source, name)) for name in names]
+
+    def read(name: str) -> DataFrame:
+        if name == "players" and isinstance(source, Warehouse):
+            return source.players(spark)
+        return read_table(spark, name, *table_paths(source, name))
+
+    return list(map(read, names))
+
+
+def current_tournament_in(spark: SparkSession, source: Source) -> int:
+    """The id of the newest tournament, which must exist. Files that Spark has written tell it in their footers."""
+    paths = table_paths(source, "tournaments")
+    has_statistics = all(files.exists(spark, f"{path}/_SUCCESS") for path in paths)
+    session = with_settings(spark, _FROM_FOOTERS) if has_statistics else spark
+    (current,) = read_table(session, "tournaments", *paths).agg(F.max("id")).first()
+    if current is None:
+        raise NoTournamentError()
+    return current
+
+
+def match_reader(spark: SparkSession, source: Source) -> Callable[[Spans], DataFrame]:
+    """A function that reads the matches of some ranges of tournaments, and as little else as the source allows."""
+    if isinstance(source, Warehouse):
+        return lambda tournaments: source.matches_in(spark, tournaments)
+    (matches,) = load(spark, source, "match_records")
+    return lambda tournaments: matches.where(within("tournament", tournaments))
 
 
 def load_play(spark: SparkSession, source: Source) -> list[DataFrame]:
