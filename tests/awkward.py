@@ -101,6 +101,24 @@ def _damaged(rng, rows):
     return _delivered(rng, [damage(row) if rng.random() < 0.12 else row for row in rows])
 
 
+def _dump_line(row):
+    escapes = str.maketrans({"\\": r"\\", "\t": r"\t", "\n": r"\n", "\r": r"\r", "\v": r"\v"})
+    return "\t".join(r"\N" if value is None else str(value).translate(escapes) for value in row)
+
+
+def _dump_lines(rng, tournaments, players, matches):
+    players = [(key, rng.choice([name] * 20 + [r"\N", r"\.", r"\\n", "a\vb"]), home) for key, name, home in players]
+    records = {"tournaments": tournaments, "players": _damaged(rng, players), "matches": _damaged(rng, matches)}
+    lines = [(name, _dump_line(row)) for name, rows in records.items() for row in rows]
+    # Most of these ids do not fit 32 bits, so the rows come again under small ones.
+    lines += [(name, line.replace(str(HUGE)[:-4], "")) for name, line in lines]
+    # Damaged on purpose.
+    for name, line in rng.sample(lines[len(lines) // 2 :], 12):
+        spoilt = [None, "", line[:-1], f"{line}\r", f"{line}\t", f" {line}", f"00{line}", f"{line}\\", f"{line}.0"]
+        lines += [*((name, text) for text in spoilt), (name.upper(), line)]
+    return [(number, *line) for number, line in enumerate(lines)]
+
+
 def tables(seed):
     rng = random.Random(seed)
     tournaments, players, matches, fields = _records(rng)
@@ -120,4 +138,5 @@ def tables(seed):
         "archive_tournaments": [*tournaments, (5, "twin"), (None, "no id"), (77, None), tournaments[0]],
         "archive_players": _damaged(rng, players),
         "archive_matches": _damaged(rng, [*matches, (1, 2, fields[2][0], fields[2][0], None)]),
+        "dump_lines": _dump_lines(rng, tournaments, players, matches),
     }

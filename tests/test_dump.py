@@ -1,12 +1,20 @@
 """Bulk-load files for a database with 32-bit ids."""
 
 import json
+import re
+from itertools import product
 
 import pytest
 
-from tests.support import table
+from tests.support import assert_same_rows, table, tuples
+from wallchart.cli import main
 from wallchart.errors import StoreError
+from wallchart.operators.comparison import compare_records
+from wallchart.operators.dump_lines import decode_lines
+from wallchart.operators.standings import published, standings
 from wallchart.plans import dump
+from wallchart.plans.ingest import start_tournaments
+from wallchart.sources.store import Store
 
 
 @pytest.fixture
@@ -39,3 +47,94 @@ def test_nothing_is_written_if_an_id_would_not_fit(club, tmp_path, monkeypatch):
     with pytest.raises(StoreError, match="32-bit"):
         dump.export_dump(club, str(tmp_path / "dump"))
     assert not (tmp_path / "dump").exists()
+
+
+def test_every_short_field_is_read_as_a_left_to_right_scan_would(spark):
+    def read(field):
+        if field == r"\N" or not re.fullmatch(r"([^\\\r\n]|\\[\\bfnrtv])*", field):
+            return None, field == r"\N"
+        return re.sub(r"\\(.)", lambda escape: "\\\b\f\n\r\t\v"[r"\bfnrtv".index(escape[1])], field), True
+
+    fields = ["".join(parts) for size in range(6) for parts in product("\\tnN \r", repeat=size)]
+    fields += [r"\b\f\v\r", r"\.", "\v 😀", "a\nb", r"\\" * 50_000, "\\" * 50_001]
+    lines = table(spark, "dump_lines", [(n, "tournaments", f"1\t{field}") for n, field in enumerate(fields)])
+    assert tuples(decode_lines(lines).orderBy("line_id").select("name", "readable")) == list(map(read, fields))
+
+
+def test_numbers_are_plain_digits_within_32_bits(spark):
+    good = {"-2147483648": -(2**31), "2147483647": 2**31 - 1, "0" * 30 + "7": 7, "-0": 0, r"\N": None}
+    bad = ["2147483648", "-2147483649", "+1", " 1", "1 ", "1\n", "1.0", "1e3", "", "-", "٣", "9" * 30, r"\n"]
+    lines = table(spark, "dump_lines", [(n, "tournaments", f"{field}\tT") for n, field in enumerate([*good, *bad])])
+    expected = [(number, "T") for number in good.values()] + [(None, None)] * len(bad)
+    assert tuples(decode_lines(lines).orderBy("line_id").select("id", "name")) == expected
+
+
+def test_an_import_worked_by_hand(spark, store):
+    # Some of these lines are damaged on purpose.
+    judged = [
+        ("tournaments", "7\tOpen", "loaded"),
+        ("tournaments", "007\tOpen", "loaded"),
+        ("tournaments", "8\tA", "duplicate_id"),
+        ("tournaments", "8\t\\N", "not_null"),
+        ("players", "1\t\t7", "loaded"),
+        ("players", "2\t\\\\N\t7", "loaded"),
+        ("players", "3\tC\t8", "foreign_key"),
+        ("players", "4\tD\t7\r", "malformed"),
+        ("matches", "5\t7\t2\t1\t2", "loaded"),
+        ("matches", "6\t7\t1\t1\t1", "self_play"),
+        ("matches", "9\t7\t1\t4\t\\N", "foreign_key"),
+        ("match_records", "10\t7\t1\t2\t1", "malformed"),
+        ("players", None, "malformed"),
+    ]
+    numbered = [(number, *line) for number, line in enumerate(judged)]
+    lines = table(spark, "dump_lines", numbered)
+    for _ in range(2):
+        dump.import_dump(store, lines, "night").close()
+    assert_same_rows(store.table("refused_dump_lines").collect(), [row for row in numbered if row[-1] != "loaded"])
+    assert tuples(spark.table("standings")) == [(7, 2, r"\N", 1, 1, 0), (7, 1, "", 0, 1, 1)]
+    assert [store.last_id(name) for name in store.records()] == [7, 2, 5]
+    with pytest.raises(StoreError, match="in use"):
+        dump.import_dump(store, lines, "another")
+
+
+def test_a_store_comes_back_from_its_dump_and_carries_on(spark, filled, tmp_path, capsys):
+    def table_of(store):
+        posted = published(standings(store.table("players"), store.table("match_records")))
+        return tuples(posted.drop("tournament", "player_id"))
+
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    for source, copy in ((filled.root, first), (first, second)):
+        assert main(["dump", source, f"{copy}-dump"]) == 0
+        assert main(["load-dump", copy, f"{copy}-dump"]) == 0
+    assert table_of(Store.open(spark, first)) == table_of(filled)
+    assert main(["compare", first, second]) == 0
+    assert "set aside" not in capsys.readouterr().out
+
+    receipts = start_tournaments(Store.open(spark, second), table(spark, "tournament_requests", [(1, "Next")]))
+    assert receipts.accepted().first().id == 10
+    assert main(["compare", first, second]) == 1
+    assert "differ: 1 tournaments only_right" in capsys.readouterr().err
+
+
+def test_a_comparison_worked_by_hand(spark):
+    def records(**tables):
+        return {name: table(spark, name, rows) for name, rows in tables.items()}
+
+    left = records(
+        tournaments=[(1, "Open")], players=[(1, "Zoë", 1), (2, "Bo", 1), (3, "Cy", 1)], match_records=[(1, 1, 1, 2, 1)]
+    )
+    right = records(
+        tournaments=[(1, "Open"), (2, "")],
+        players=[(1, "Zoe\N{COMBINING DIAERESIS}", 1), (2, "Bo", 1)],
+        match_records=[(1, 1, 1, 2, None)],
+    )
+    expected = [
+        ("tournaments", 2, "only_right", None),
+        ("players", 1, "changed", "name"),
+        ("players", 3, "only_left", None),
+        ("matches", 1, "changed", "winner"),
+        ("standings", 1, "changed", "player_name,wins"),
+        ("standings", 2, "changed", "omw"),
+        ("standings", 3, "only_left", None),
+    ]
+    assert_same_rows(compare_records(left, right).collect(), expected)

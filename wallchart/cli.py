@@ -7,27 +7,34 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException, SparkRuntimeException
+from pyspark.sql import DataFrame, SparkSession
 
 from wallchart.errors import WallchartError
+from wallchart.operators.comparison import compare_records
 from wallchart.operators.standings import field_standings, listing, standings
 from wallchart.operators.tournaments import current_tournament
 from wallchart.plans import archive, ingest, maintenance, rounds
-from wallchart.plans.dump import export_dump
+from wallchart.plans.dump import export_dump, import_dump, read_dump_lines
 from wallchart.plans.snapshot import snapshot_database
 from wallchart.plans.views import follow_in_sql
 from wallchart.queries.catalog import QUERIES
 from wallchart.runtime import files
+from wallchart.runtime.scratch import materialize
 from wallchart.runtime.session import get_session
 from wallchart.schemas import RECORD_TABLES
+from wallchart.sources.answers import print_answer, write_answer
 from wallchart.sources.database import Database
 from wallchart.sources.store import Store
 from wallchart.sources.tables import load_archive, read_table, stream_table, table_paths
 from wallchart.sources.uploads import read_upload_folder
+from wallchart.sources.warehouse import Warehouse
 from wallchart.streaming import live, monitors
+from wallchart.streaming.recorder import record_reports
 
 COMMANDS: dict[str, Callable[..., None]] = {}
+# What the user can mend, and is told without a stack trace.
+_MISTAKES = WallchartError, AnalysisException, SparkRuntimeException
 
 
 def command(function: Callable[..., None]) -> Callable[..., None]:
@@ -45,7 +52,7 @@ def _choose[T](choices: dict[str, T], name: str) -> T:
 @command
 def reset(spark: SparkSession, store: str) -> None:
     """Create an empty store, or start an existing one afresh."""
-    maintenance.reset_store(Store(spark, store))
+    maintenance.reset_store(Store(spark, store)).close()
 
 
 @command
@@ -61,6 +68,12 @@ def snapshot(spark: SparkSession, store: str, jdbc_url: str, options_file: str =
     snapshot_database(Store(spark, store), Database(jdbc_url, options), full)
 
 
+def _tell(feed: str, answers: DataFrame) -> None:
+    figures = "count(new_id)", "count(reason)", "min(new_id)", "max(new_id)"
+    accepted, refused, first, last = answers.selectExpr(*figures).first()
+    print(f"{feed}: {accepted} accepted, {refused} refused" + (f"; ids {first} to {last}" if accepted else ""))
+
+
 @command
 def write(
     spark: SparkSession, store: str, requests: str = "", registrations: str = "", reports: str = "", receipts: str = ""
@@ -70,9 +83,7 @@ def write(
     for (feed, job), path in zip(ingest.WRITES.items(), (requests, registrations, reports)):
         if path:
             answers = job(opened, read_table(spark, feed, path)).all()
-            figures = "count(new_id)", "count(reason)", "min(new_id)", "max(new_id)"
-            accepted, refused, first, last = answers.selectExpr(*figures).first()
-            print(f"{feed}: {accepted} accepted, {refused} refused" + (f"; ids {first} to {last}" if accepted else ""))
+            _tell(feed, answers)
             if receipts:
                 answers.write.parquet(f"{receipts}/{feed}")
 
@@ -95,6 +106,19 @@ def report(spark: SparkSession, store: str, reports: str) -> None:
     write(spark, store, reports=reports)
 
 
+@command
+def report_uploads(spark: SparkSession, store: str, folder: str, last_player: int = 0) -> None:
+    """Record the reports in a folder of JSON-lines files. Player ids above --last-player are refused."""
+    lines = read_upload_folder(spark, folder)
+    _tell("report_lines", ingest.report_uploads(Store.open(spark, store), lines, last_player or None).all())
+
+
+@command
+def report_stream(spark: SparkSession, store: str, feed: str, every: str = "", last_player: int = 0) -> None:
+    """Record a feed of match reports as a stream. Player ids above --last-player are refused."""
+    record_reports(stream_table(spark, "match_reports", feed), store, every, last_player or None).awaitTermination()
+
+
 @command
 def open_tournaments(spark: SparkSession, store: str, requests: str, registrations: str) -> None:
     """Start tournaments, register their players and publish the first round."""
@@ -160,6 +184,34 @@ def dump(spark: SparkSession, store: str, destination: str) -> None:
     export_dump(Store.open(spark, store), destination)
 
 
+@command
+def load_dump(spark: SparkSession, store: str, dump: str) -> None:
+    """Make a new store of a database's bulk-load files, and say what was loaded and what was set aside."""
+    opened = Store(spark, store)
+    import_dump(opened, read_dump_lines(spark, dump), files.absolute(spark, dump)).close()
+    for name, rows in opened.records().items():
+        print(f"{name}: {rows.count()} loaded")
+    for status, count in sorted(opened.table("refused_dump_lines").groupBy("status").count().collect()):
+        print(f"{status}: {count} set aside")
+
+
+@command
+def compare(spark: SparkSession, left: str, right: str, output: str = "") -> None:
+    """Tell whether two stores hold the same records, and fail if not. --output lists every difference."""
+    differences = materialize(compare_records(Store.open(spark, left).records(), Store.open(spark, right).records()))
+    if output:
+        write_answer(differences, output)
+    if counts := sorted(differences.groupBy("table_name", "difference").count().collect()):
+        raise WallchartError("The stores differ: " + ", ".join(f"{n} {name} {how}" for name, how, n in counts))
+    print("The stores agree.")
+
+
+@command
+def warehouse(spark: SparkSession, store: str, destination: str, buckets: int = 0) -> None:
+    """Copy the records into a new folder, bucketed and partitioned for queries that read them again and again."""
+    Warehouse.write(Store.open(spark, store).records(), destination, buckets)
+
+
 @command
 def load_uploads(spark: SparkSession, output: str, folder: str) -> None:
     """Read a folder of JSON-lines files into typed reports and a quarantine."""
@@ -218,22 +270,37 @@ def show_standings(spark: SparkSession, store: str, all_tournaments: bool = Fals
     listing(table).show(rows, truncate=40)
 
 
+def _deliver(rows: DataFrame, output: str, as_text: bool) -> None:
+    if output:
+        write_answer(rows, output, "text" if as_text else "parquet")
+    else:
+        print_answer(rows, sys.stdout.buffer)
+
+
+@command
+def sql(spark: SparkSession, store: str, statement: str, output: str = "", as_text: bool = False) -> None:
+    """Answer SQL over a store in full: print every row, or write them to a new folder as Parquet or text."""
+    with follow_in_sql(Store.open(spark, store)) as views:
+        _deliver(views.sql(statement), output, as_text)
+
+
 @command
-def sql(spark: SparkSession, store: str, statement: str, rows: int = 20) -> None:
-    """Run SQL over a store's tables, its standings and opponents views, and played_opponents(player, tournament)."""
-    follow_in_sql(Store.open(spark, store))
-    spark.sql(statement).show(rows, truncate=40)
+def sql_shell(spark: SparkSession, store: str) -> None:
+    """Answer one SQL statement per line of the standard input, each from the store as it is by then."""
+    with follow_in_sql(Store.open(spark, store)) as views:
+        for statement in filter(str.strip, sys.stdin):
+            try:
+                print_answer(views.sql(statement), sys.stdout.buffer)
+            except _MISTAKES as error:
+                print(f"wallchart: {error}", file=sys.stderr)
 
 
 @command
-def query(spark: SparkSession, name: str, source: str, output: str = "", rows: int = 20) -> None:
-    """Run a ready-made query over a data folder or a store; print its first rows, or write a new Parquet folder."""
+def query(spark: SparkSession, name: str, source: str, output: str = "", as_text: bool = False) -> None:
+    """Run a ready-made query over a data folder, store or warehouse, and deliver the result as the sql command does."""
     store = Store(spark, source)
-    result = _choose(QUERIES, name)(spark, store.as_source() if store.version else source)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(rows, truncate=40)
+    folder = Warehouse(spark, source) if Warehouse.exists(spark, source) else source
+    _deliver(_choose(QUERIES, name)(spark, store.as_source() if store.version else folder), output, as_text)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -259,7 +326,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("wallchart").setLevel(logging.INFO)
     try:
         COMMANDS[arguments.pop("command")](SparkSession.getActiveSession() or get_session(), **arguments)
-    except (WallchartError, AnalysisException) as error:
+    except _MISTAKES as error:
         print(f"wallchart: {error}", file=sys.stderr)
         return 1
     return 0

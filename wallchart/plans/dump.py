@@ -1,10 +1,11 @@
-"""Handing a store back to a relational database with 32-bit ids, as tab-separated text for its bulk loader.
+"""Moving records to and from a relational database with 32-bit ids, as tab-separated text for its bulk loader.
 
-    <destination>/tournaments, players, matches   text files without headers, one row per line
-    <destination>/id_map                          Parquet: table_name, store_id, id
-    <destination>/next_ids.json                   where the database's counters go on; written last
+    <dump>/tournaments, players, matches   text files without headers, one row per line
+    <dump>/id_map                          Parquet: table_name, store_id, id
+    <dump>/next_ids.json                   where the database's counters go on; written last
 
-Rows are numbered from 1 in the order of their stored ids, so every ranking and pairing comes out as before.
+An export numbers rows from 1 in the order of their stored ids, so every ranking and pairing comes out as before. An
+import keeps the ids that it finds and needs only the text files.
 """
 
 import json
@@ -14,27 +15,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wallchart.errors import StoreError
-from wallchart.operators.integrity import REFERENCES
+from wallchart.functions.bulk_text import escaped, line
+from wallchart.operators.dump_lines import VALUES, decode_lines, decoded_records
+from wallchart.operators.integrity import REFERENCES, loadable, stack_tables, triage
+from wallchart.plans.archive import fill
+from wallchart.plans.transactions import transact
+from wallchart.plans.views import StoreViews, follow_in_sql
 from wallchart.runtime import files
-from wallchart.runtime.scratch import scratch_scope
+from wallchart.runtime.scratch import materialize, scratch_scope
 from wallchart.runtime.skew import lookup, number_rows
-from wallchart.schemas import SCHEMAS
+from wallchart.schemas import DATABASE_NAMES, SCHEMAS
 from wallchart.sources.store import Store
 
 MAX_ID = 2**31 - 1
-DATABASE_NAMES = {"tournaments": "tournaments", "players": "players", "match_records": "matches"}
-
-# How the loader's text format spells null, and the characters that would end a value or a line.
-_NULL = r"\N"
-_ESCAPES = {"\\": r"\\", "\t": r"\t", "\n": r"\n", "\r": r"\r"}
 
 
 def _line(columns: list[str]) -> Column:
-    values = {column: F.col(column).cast("string") for column in columns}
-    if "name" in values:
-        for character, escaped in _ESCAPES.items():
-            values["name"] = F.replace(values["name"], F.lit(character), F.lit(escaped))
-    return F.concat_ws("\t", *[F.coalesce(value, F.lit(_NULL)) for value in values.values()])
+    return line([escaped(F.col(column)) if column == "name" else F.col(column).cast("string") for column in columns])
 
 
 def export_dump(store: Store, destination: str) -> None:
@@ -62,12 +59,59 @@ def export_dump(store: Store, destination: str) -> None:
     files.create_text(store.spark, f"{destination}/next_ids.json", json.dumps(next_ids))
 
 
-def read_dump(spark: SparkSession, destination: str) -> DataFrame:
-    """``table_name, id, store_id, line`` for every line of a dump."""
+def _texts(spark: SparkSession, folder: str, *more: str) -> DataFrame:
     tables = [
-        spark.read.text(f"{destination}/{name}", lineSep="\n").withColumn("table_name", F.lit(name))
+        spark.read.text(f"{folder}/{name}", lineSep="\n").selectExpr(f"'{name}' AS table_name", "value", *more)
         for name in DATABASE_NAMES.values()
     ]
-    lines = reduce(DataFrame.union, tables).withColumn("id", F.substring_index("value", "\t", 1).cast("long"))
+    return reduce(DataFrame.union, tables)
+
+
+def read_dump(spark: SparkSession, destination: str) -> DataFrame:
+    """``table_name, id, store_id, line`` for every line of an exported dump."""
+    lines = _texts(spark, destination).withColumn("id", F.substring_index("value", "\t", 1).cast("long"))
     mapped = lines.join(spark.read.parquet(f"{destination}/id_map"), ["table_name", "id"])
     return mapped.selectExpr("table_name", "id", "store_id", "value AS line")
+
+
+def read_dump_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``line_id, table_name, line_text`` of a dump with a file or folder per table, numbered in reading order."""
+    place = "_metadata.file_name", "_metadata.file_block_start", "monotonically_increasing_id() AS read_as"
+    order = ["table_name", "file_name", "file_block_start", "read_as"]
+    numbered, _ = number_rows(materialize(_texts(spark, folder, *place)), order, "line_id")
+    return numbered.selectExpr("line_id", "table_name", "value AS line_text")
+
+
+def _load(store: Store, lines: DataFrame, label: str) -> None:
+    if store.notes.get("dump") == label:
+        return
+    if not store.is_unused():
+        raise StoreError(f"The store at {store.root} is in use; import the dump into a new one.")
+    decoded = materialize(decode_lines(lines))
+    triaged = triage(decoded_records(decoded))
+    fill(store, {name: loadable(rows) for name, rows in triaged.items()})
+
+    # As a join key, a struct matches nulls with nulls.
+    row = F.struct("table_name", *VALUES).alias("row")
+    faults = stack_tables(triaged, list(DATABASE_NAMES.values())).where("status != 'loaded'").select(row, "status")
+    faulty = lookup(decoded.where("readable").select(*lines.columns, row), faults, ["row"]).drop("row")
+    malformed = decoded.where("NOT readable").select(*lines.columns, F.lit("malformed").alias("status"))
+    store.replace("refused_dump_lines", faulty.unionByName(malformed))
+    store.notes["dump"] = label
+
+
+def import_dump(store: Store, lines: DataFrame, label: str) -> StoreViews:
+    """Fill an empty store from ``line_id, table_name, line_text`` and offer it to SQL. A known ``label`` is skipped.
+
+    Rows keep their ids, and lines that decode to the same row load once. Unreadable lines, and those whose row breaks
+    a rule or depends on one that does, go to ``refused_dump_lines`` with their text and ``status``.
+    """
+    transact(store, lambda store: _load(store, lines, label), reads=SCHEMAS)
+    return follow_in_sql(store)
+
+
+def import_report(store: Store, lines: DataFrame) -> DataFrame:
+    """What became of each imported line: ``line_id, table_name``, its decoded values, and its ``status``."""
+    set_aside = store.table("refused_dump_lines").select("line_id", "status")
+    judged = decode_lines(lines).join(set_aside, "line_id", "left").fillna("loaded", "status")
+    return judged.select("line_id", "table_name", *VALUES, "status")

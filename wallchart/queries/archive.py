@@ -37,7 +37,7 @@ def integrity_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.integrity_violations(load_archive(spark, data_dir), ARCHIVE_TABLES)
 
 
-_TRIAGED = f"""{_ARCHIVE_ROWS},
+TRIAGED = f"""{_ARCHIVE_ROWS},
 checked AS (
     SELECT *,
            CASE WHEN id IS NULL OR if(table_name = 'archive_matches', player1 IS NULL, name IS NULL)
@@ -56,7 +56,7 @@ triaged AS (
                               AND (winner IS NULL OR winner IN (FROM people)), 'loaded', 'foreign_key')) AS status
     FROM checked)"""
 
-RESTORE_ARCHIVE_SQL = f"WITH {_TRIAGED} FROM triaged"
+RESTORE_ARCHIVE_SQL = f"WITH {TRIAGED} FROM triaged"
 
 
 def restore_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def restore_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded.unionByName(store.table("refused_archive_rows"))
 
 
-MERGE_ARCHIVE_SQL = f"""WITH {_TRIAGED},
+MERGE_ARCHIVE_SQL = f"""WITH {TRIAGED},
 targets(table_name, target, last_id) AS (
     SELECT 'archive_tournaments', 'tournaments', max(id) FROM tournaments
     UNION ALL SELECT 'archive_players', 'players', max(id) FROM players
