@@ -126,6 +126,16 @@ def test_twenty_passes_do_not_shuffle_the_games_again(spark, tmp_path):
     assert log.rows_shuffled < 7 * len(games)
 
 
+def test_elo_plays_each_block_once(spark, tmp_path):
+    """Twenty players meet over and over, so that every block hangs on the one before."""
+    games = [(number, 1, number % 20, (number + 1 + number // 20 % 19) % 20, number % 20) for number in range(12_000)]
+    folder = write_folder(tmp_path, {"players": [(player, "P", 1) for player in range(20)], "match_records": games})
+    with settings(spark, {ROWS_PER_TASK: 1000}), event_log(spark, tmp_path) as log:
+        rated = sorted(tuples(QUERIES["elo_ratings"](spark, folder)))
+    assert rated == [pytest.approx(row, rel=1e-11) for row in sorted(brute_force.elo_ratings(*read_play(folder)))]
+    assert log.rows_shuffled < 3.5 * len(games), "twice to number the games, and once to play them"
+
+
 def test_standings_scan_the_log_once(spark, awkward_dir, capsys):
     with settings(spark, LIKE_A_CLUSTER):
         scans = re.findall(r"FileScan parquet \[.*?\]", plan_of(QUERIES["standings"](spark, awkward_dir), capsys))

@@ -5,16 +5,17 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wallchart.graph.blocks import in_blocks
 from wallchart.graph.fields import Games, index_games, per_field
-from wallchart.operators.seats import ENTRY, entrants, scored_matches
-from wallchart.runtime.scratch import frees_scratch, materialize_observing, pinned
+from wallchart.operators.seats import ENTRY, entrants, game_sides, scored_matches
+from wallchart.runtime.scratch import frees_scratch, materialize, scratch_folder
 from wallchart.runtime.session import rows_per_task
-from wallchart.runtime.skew import number_rows
+from wallchart.runtime.skew import over_groups, position
 
 START_RATING = 1500.0
 K_FACTOR = 32
 
+_MAIL = "tournament long, player_id long, next_block long, rating double"
+
 
 def _play(ratings: list[float], games: Games) -> list[float]:
     for first, second, score in zip(games.first.tolist(), games.second.tolist(), games.score.tolist()):
@@ -29,37 +30,44 @@ def _rate_in_task(entries: pd.DataFrame, games: Games) -> pd.DataFrame:
     return entries.assign(games=played, rating=_play([START_RATING] * len(entries), games))
 
 
-def _rate_block(visits: pd.DataFrame, games: pd.DataFrame) -> pd.DataFrame:
-    return visits.assign(leaving=_play(visits["entering"].tolist(), index_games(visits, games)))
+def _rate_block(mail: pd.DataFrame, games: pd.DataFrame) -> pd.DataFrame:
+    """Each player has one letter saying where they go next and, unless this is their first block, one with a rating."""
+    entering = mail.groupby(ENTRY, as_index=False).max().fillna({"rating": START_RATING})
+    leaving = _play(entering["rating"].tolist(), index_games(entering, games))
+    return entering[ENTRY].assign(rating=leaving, block=entering["next_block"].astype(np.int64))
 
 
 def _rate_in_blocks(entries: DataFrame, games: DataFrame, _: int) -> DataFrame:
-    """Cut the games into consecutive blocks and play all blocks at once, each from its players' entering ratings.
+    """Cut each field's games into consecutive blocks, and play the first blocks of all fields, then the second, ...
 
-    Those start as guesses and are replaced by the ratings with which the players left their previous blocks, until
-    not one digit changes. After n passes the first n blocks of a field are exact, and are not played again.
+    Every block has a folder of games and one of mail. A player who leaves a block is posted, with their rating, to the
+    next in which they play. So each game is played once, and a pass reads and writes only its own players.
     """
-    numbered, _ = number_rows(games, ["tournament", "match_id"], "block", after=-1)
-    numbered = numbered.withColumn("block", F.expr(f"block DIV {rows_per_task(games.sparkSession)}"))
-    # A player has at most one row per block, however many games they play.
-    entering = F.lag("leaving", default=START_RATING).over(Window.partitionBy("player_id").orderBy("block"))
-    stale_blocks = F.collect_set(F.when(F.col("stale"), F.col("block")))
-    visits, stale = materialize_observing(
-        numbered.selectExpr("tournament", "block", "stack(2, player1, player2) AS player_id")
-        .groupBy("player_id", "block", "tournament")
-        .agg(F.count("*").alias("games"))
-        .withColumns({"stale": F.lit(True), "entering": F.lit(START_RATING), "leaving": F.lit(START_RATING)}),
-        stale_blocks,
-    )
-    with pinned(numbered, "block") as blocks:
-        while stale:
-            due = F.col("block").isin(stale)
-            replayed = in_blocks(visits.where(due), blocks.where(due), _rate_block, visits.schema)
-            latest = visits.where(~due).unionByName(replayed)
-            handed_on = latest.withColumns({"stale": entering != F.col("entering"), "entering": entering})
-            visits, stale = materialize_observing(handed_on, stale_blocks, replacing=visits)
-    rated = visits.groupBy("player_id").agg(F.sum("games").alias("games"), F.max_by("leaving", "block").alias("rating"))
-    return entries.join(rated, "player_id", "left").fillna({"games": 0, "rating": START_RATING})
+    spark = games.sparkSession
+    numbered = over_groups(games, ["tournament"], ["match_id"], block=position())
+    with scratch_folder(spark, "elo") as folder:
+        cut = numbered.withColumn("block", F.expr(f"(block - 1) DIV {rows_per_task(spark)}"))
+        cut.write.parquet(f"{folder}/games", partitionBy="block")
+        sides = game_sides(spark.read.schema(cut.schema).parquet(f"{folder}/games"), "block")
+        # A player has at most one row per block, however many games they play.
+        visits = materialize(sides.groupBy(*ENTRY, "block").agg(F.count("*").alias("games")))
+        n_blocks = visits.agg(F.max("block") + 1).first()[0]
+        if n_blocks is None:
+            return entries.withColumns({"games": F.lit(0).cast("long"), "rating": F.lit(START_RATING)})
+        onward = F.lead("block", default=n_blocks).over(Window.partitionBy("player_id").orderBy("block"))
+        itineraries = visits.select(*ENTRY, "block", onward.alias("next_block")).repartition("tournament", "block")
+        itineraries.write.parquet(f"{folder}/mail", partitionBy="block")
+
+        def read(kind: str, block: int) -> DataFrame:
+            return spark.read.schema(_MAIL if kind == "mail" else games.schema).parquet(f"{folder}/{kind}/{block=}")
+
+        for block in range(n_blocks):
+            fields = read("mail", block).groupBy("tournament").cogroup(read("games", block).groupBy("tournament"))
+            posted = fields.applyInPandas(_rate_block, "tournament long, player_id long, rating double, block long")
+            posted.write.parquet(f"{folder}/mail", mode="append", partitionBy="block")
+        ratings = materialize(read("mail", n_blocks).select("player_id", "rating"))
+    played = visits.groupBy("player_id").agg(F.sum("games").alias("games")).join(ratings, "player_id")
+    return entries.join(played, "player_id", "left").fillna({"games": 0, "rating": START_RATING})
 
 
 @frees_scratch

@@ -62,10 +62,10 @@ def games(players: DataFrame, matches: DataFrame) -> DataFrame:
     return between_entrants(scored_matches(matches), entrants(players))
 
 
-def game_sides(played: DataFrame) -> DataFrame:
-    """Each game from both sides: ``tournament, match_id, player_id, opponent, score``."""
+def game_sides(played: DataFrame, *more: str) -> DataFrame:
+    """Each game from both sides: ``tournament, match_id, player_id, opponent, score`` and any ``more`` columns."""
     both = "stack(2, player1, player2, score, player2, player1, 1 - score) AS (player_id, opponent, score)"
-    return played.selectExpr("tournament", "match_id", both)
+    return played.selectExpr("tournament", "match_id", both, *more)
 
 
 def defeats(played: DataFrame) -> DataFrame:
