@@ -137,6 +137,7 @@ def test_live_standings_take_in_what_other_jobs_write_publish_and_delete(spark,
 def test_a_batch_is_not_published_over_newer_standings(spark, filled, awkward_dir, tmp_path, monkeypatch):
     reports = [tuple(vars(row).values()) for row in read_rows(awkward_dir, "match_reports")]
     feed = Feed(spark, tmp_path, "match_reports", live.live_standings, filled.root)
+    feed.catch_up()
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="merge"):
         patch.delattr(Store, "merge")
         feed.land(reports[:100]).catch_up()
@@ -152,6 +153,7 @@ def test_the_state_of_a_player_who_turns_out_a_house_player_is_split(spark, tmp_
     feed = Feed(spark, tmp_path, "match_reports", live.live_standings, root)
     games = [(n, 1, n, 0) if n % 3 else (n, 1, 0, n) for n in range(1, 300)]
     with settings(spark, {ROWS_PER_TASK: 200}):
+        feed.catch_up()
         feed.land(games[:200]).catch_up()
         feed.land(games[200:]).catch_up()
     plans = sorted(Path(root.removeprefix("file:")).rglob("shares.json"), key=lambda path: int(path.parent.name))

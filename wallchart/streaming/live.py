@@ -69,12 +69,14 @@ def _publish_field_sizes(store: Store) -> None:
 
 
 class LiveResults:
-    """The stream that records reports and the one that tallies them, run and stopped like a single query."""
+    """The stream that records reports and the one that tallies them, which run until they are awaited or stopped."""
 
     def __init__(self, reports: DataFrame, root: str, job: str, sequel: Sequel | None, every: str | None) -> None:
         self._scoreboard = Scoreboard(Store.open(reports.sparkSession, root), job, sequel)
         try:
-            self._scoreboard.send()
+            # A job that only catches up counts the history along with its first batch, or at its end if none comes.
+            if every:
+                self._scoreboard.send()
             self._recording = record_reports(reports, root, every, job=job, after_batch=self._publish)
         except BaseException:
             self._scoreboard.stop()
@@ -93,7 +95,7 @@ class LiveResults:
         """Return once the job has caught up or been stopped; raise what it has failed with."""
         try:
             self._recording.awaitTermination()
-            self._scoreboard.wait()
+            self._publish()
         finally:
             self.stop()
 
