@@ -2,7 +2,9 @@
 
 import html
 import math
+import random
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -11,7 +13,8 @@ from hypothesis import strategies as st
 from tests.llm.support import by_id, prose
 from tests.support import read_rows
 from wallchart.llm import queries
-from wallchart.llm.pages.main_text import Density, composite_density, extract_main_text, main_text
+from wallchart.llm.pages.dom import parse_page
+from wallchart.llm.pages.main_text import Density, composite_density, extract_main_text, main_text, measure_densities
 
 BLOCKS = ["A headline", prose(1, 40), "Short.", prose(2, 45), prose(3, 30), prose(4, 35)]
 HEADLINE = f"<h1>{BLOCKS[0]}</h1>"
@@ -19,6 +22,7 @@ FIRST, SECOND = ("".join(f"<p>{block}</p>" for block in part) for part in (BLOCK
 LINKS = "<ul>" + "".join(f"<li><a href='/{number}'>Section {number}</a>" for number in range(8)) + "</ul>"
 CHATTER = "".join(f"<div><p>{prose(20 + number, 47)}</p></div>" for number in range(8))
 STORY = HEADLINE + FIRST + SECOND
+SECTIONS = f"{HEADLINE}<section id=side-effects>{FIRST}</section><section id=related-work>{SECOND}</section>"
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1>{LINKS}</header><main><article>{STORY}</article></main><aside>{CHATTER}</aside>",
@@ -36,13 +40,76 @@ LAYOUTS = {
     ),
     "wrapped in a form": f"<form>{LINKS}<div class='sidebar-layout'>{STORY}</div></form><p role=alert>{prose(9, 30)}",
     "unnamed notice": f"<div><p>{prose(8, 30)}</p></div>{LINKS}<div>{STORY}</div><div>{prose(9, 25)}</div>",
+    "open for comments": f"{LINKS}<article class='post comments-open'>{STORY}</article><div>© Us, all rights kept</div>",
+    "beside a sidebar": f"<div class='content-sidebar-wrap'><article>{STORY}</article><aside>{CHATTER}</aside></div>",
+    "article in a form": f"<form>{LINKS}<article>{STORY}</article><footer>{prose(9, 30)}</footer></form>",
+    "misnamed wrapper": f"<div class=sidebar>{LINKS}<div>{STORY}</div></div>",
+    "telling sections": f"{LINKS}<article>{SECTIONS}</article>",
+    "telling sections in a box": f"{LINKS}<div>{SECTIONS}</div>",
+    "inline adverts": (
+        f"<article>{HEADLINE}<span class=advert>Buy</span>{FIRST[:-4]} <ins class='ad'>now</ins></p>{SECOND}</article>"
+    ),
+    "comments inside": f"{LINKS}<article>{STORY}<section id=comments>{CHATTER}</section></article>",
+    "boxed paragraphs": f"<div>{STORY.replace('<p>', '<div><p>').replace('</p>', '</div>')}</div><ol>{CHATTER}</ol>",
     "no container": f"<title>Title</title>{STORY}<script>var end = '</p>';</script>",
 }
 
 
+@pytest.mark.parametrize("heading", ["h1", "h2"])
 @pytest.mark.parametrize("layout", LAYOUTS)
-def test_only_the_article_is_returned(layout):
-    assert main_text(f"<!DOCTYPE html><html><body>{LAYOUTS[layout]}</body></html>").split("\n") == BLOCKS
+def test_only_the_article_is_returned(layout, heading):
+    page = f"<!DOCTYPE html><html><body>{LAYOUTS[layout]}</body></html>"
+    assert main_text(page.replace("h1>", f"{heading}>")).split("\n") == BLOCKS
+
+
+@pytest.mark.parametrize("count", [2, 8, 50, 500])
+@pytest.mark.parametrize("post", ["<div><p>{}</p></div>", "<li>{}", "<div><h4>A reader</h4><p>{0}<p>{0}</div>"])
+@pytest.mark.parametrize("page", ["<article>{}</article><div>{}</div>", "<main><div>{}</div>{}</main>"])
+def test_a_thread_is_left_out_however_long_it_is(page, post, count):
+    thread = "".join(post.format(prose(20 + number, 20 + number % 70)) for number in range(count))
+    assert main_text(LINKS + page.format(STORY.replace("h1>", "h2>"), thread)).split("\n") == BLOCKS
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_the_heart_is_the_subtree_that_a_naive_count_finds(seed):
+    rng = random.Random(seed)
+
+    def grow(depth):
+        """A list of subtrees, or a paragraph as its numbers of plain and linked characters."""
+        if depth == 0 or rng.random() < 0.3:
+            return rng.randint(2, 300), rng.choice([0, 0, rng.randint(1, 60)])
+        return [grow(depth - 1) for _ in range(rng.randint(1, 4))]
+
+    def markup(tree):
+        if isinstance(tree, list):
+            return f"<div>{''.join(map(markup, tree))}</div>"
+        return f"<p>{'x' * tree[0]}{f'<a href=/>{'y' * tree[1]}</a>' * bool(tree[1])}</p>"
+
+    def density(tree):
+        inner = markup(tree)
+        plain, linked, links = inner.count("x"), inner.count("y"), inner.count("<a")
+        chars, tags = plain + linked, max(inner.count("</") - 1, 1)
+        page_share = max(page.count("y"), 1) / (page.count("x") + page.count("y"))
+        rarity = max(chars / max(linked, 1) * tags / max(links, 1), 2)
+        return chars / tags * math.log(rarity) / math.log(math.log(chars / plain * linked + page_share * chars + math.e))
+
+    def boxes(tree):
+        return [tree, *(box for child in tree for box in boxes(child))] if isinstance(tree, list) else []
+
+    body = [grow(3) for _ in range(3)]
+    page = "".join(map(markup, body))
+    best = max(boxes(body), key=lambda box: sum(map(density, box)))
+    nodes = parse_page(page)
+    figures = measure_densities(nodes, posts=set())
+    heart = figures[figures[nodes[0]].densest]
+    assert heart.density_sum == pytest.approx(sum(map(density, best)))
+    assert heart.chars == len(re.sub("<.*?>", "", markup(best)))
+
+
+def test_a_list_behind_many_unclosed_tags_is_read_in_linear_time():
+    started = time.perf_counter()
+    assert main_text("<ul><li><ul>" + "<b>" * 40_000 + "<li>x</li>" * 20_000).count("x") == 20_000
+    assert time.perf_counter() - started < 10
 
 
 @pytest.mark.parametrize(

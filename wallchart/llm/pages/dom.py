@@ -1,7 +1,8 @@
 """A page's block structure, built forgivingly from markup that may be unclosed, misnested or cut off."""
 
 import re
-from collections import Counter
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from wallchart.llm.pages.markup import tags_and_text
@@ -29,14 +30,17 @@ _ENDS = {
     "a": ({"a"}, set()),
 }
 
-# Elements, ARIA roles and words in class names or ids by which a page declares something not to be its article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
+# Elements, ARIA roles and words in class names or ids by which a page hints that something is not its article.
+_FURNITURE_TAGS = frozenset("aside dialog footer header menu nav search".split())
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies
-    copyright disqus foot footer masthead menu modal nav navbar navigation newsletter notice pager pagination popup
-    promo related replies reply share sharing side sidebar social sponsor sponsored subscribe toolbar widget""".split()
+_ADVERT_WORDS = frozenset("ad ads advert adverts advertisement promo sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    """banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright disqus foot footer masthead menu
+    modal nav navbar navigation newsletter notice pager pagination popup related replies reply share sharing side
+    sidebar social subscribe toolbar widget""".split()
 )
+# Words in class names and ids that say nothing of what an element holds.
+_EMPTY_WORDS = frozenset("area bar block box container item list section site slot unit user".split())
 _STATE_PREFIXES = ("has-", "with-", "no-", "tag-", "category-")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -48,18 +52,32 @@ class Node:
 
     tag: str
     parent: "Node | None"
-    furniture: bool = False
+    # From 0 to 1: how plainly the markup calls this furniture.
+    hint: float = 0.0
     text: str = ""
     link_chars: int = 0
     links: int = 0
     children: list["Node"] = field(default_factory=list)
 
 
-def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
-    words = _NAME_WORD.findall(" ".join(name for name in names if not name.startswith(_STATE_PREFIXES)))
-    declared = tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES
-    return declared or not _FURNITURE_WORDS.isdisjoint(map(str.lower, words))
+def _share_of(words: frozenset[str], attributes: dict[str, str]) -> float:
+    """How much of an element's class, or of its id if that is more, consists of the given words."""
+    shares = [0.0]
+    for names in (attributes[key].split() for key in ("class", "id") if key in attributes):
+        found = _NAME_WORD.findall(" ".join(name for name in names if not name.startswith(_STATE_PREFIXES)))
+        telling = [word for word in map(str.lower, found) if word not in _EMPTY_WORDS]
+        shares.append(sum(word in words for word in telling) / max(len(telling), 1))
+    return max(shares)
+
+
+def _hint(tag: str, attributes: dict[str, str]) -> float:
+    if tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES:
+        return 1.0
+    return 0.0 if tag in HEADINGS else max(_share_of(_FURNITURE_WORDS, attributes), 0.5 * (tag == "form"))
+
+
+def _is_inline_advert(tag: str, attributes: dict[str, str]) -> bool:
+    return tag not in _BLOCKS and _share_of(_ADVERT_WORDS, attributes) >= 0.5
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
@@ -73,7 +91,7 @@ class _Builder:
         self._nodes = [Node("body", None)]
         self._block = self._nodes[0]
         self._open: list[str] = []
-        self._depths: Counter[str] = Counter()
+        self._places: dict[str, list[int]] = defaultdict(list)
         self._unread_from: int | None = None
         self._run: list[str] = []
         self._link_chars = self._links = 0
@@ -96,47 +114,48 @@ class _Builder:
             return
         self._end_implied_by(tag)
         if self._unread_from is None:
-            if tag in _UNREAD or _is_hidden(attributes):
+            if tag in _UNREAD or _is_hidden(attributes) or _is_inline_advert(tag, attributes):
                 self._unread_from = len(self._open)
             elif tag in _BLOCKS:
                 self._end_run()
-                self._block = self._add(Node(tag, self._block, tag not in HEADINGS and _is_furniture(tag, attributes)))
+                self._block = self._add(Node(tag, self._block, _hint(tag, attributes)))
             elif tag == "a" and "href" not in attributes:
                 return
             self._links += tag == "a"
+        self._places[tag].append(len(self._open))
         self._open.append(tag)
-        self._depths[tag] += 1
 
     def _end(self, tag: str) -> None:
         if tag in HEADINGS:
-            tag = next((heading for heading in HEADINGS if self._depths[heading]), tag)
+            tag = self._innermost(HEADINGS) or tag
         elif tag == "p" and self._unread_from is None:
             self._end_run()
-        if self._depths[tag]:
+        if self._places[tag]:
             while self._pop() != tag:
                 pass
 
     def _text(self, data: str) -> None:
         if self._unread_from is None:
             self._run.append(data)
-            self._link_chars += len(data.strip()) if self._depths["a"] else 0
+            self._link_chars += len(data.strip()) if self._places["a"] else 0
 
     def _end_implied_by(self, tag: str) -> None:
         if self._unread_from is not None and self._open[self._unread_from] in _UNREAD:
             return
         if tag in _BLOCKS:
             for unclosed in ("p", *HEADINGS) if tag in PARAGRAPHS else ("p",):
-                if self._depths[unclosed]:
+                if self._places[unclosed]:
                     self._end(unclosed)
         ended, containers = _ENDS.get(tag, ((), ()))
-        if any(self._depths[name] for name in ended):
-            nearest = next(name for name in reversed(self._open) if name in ended or name in containers)
-            if nearest in ended:
-                self._end(nearest)
+        if (nearest := self._innermost([*ended, *containers])) in ended:
+            self._end(nearest)
+
+    def _innermost(self, tags: Iterable[str]) -> str | None:
+        return max((tag for tag in tags if self._places[tag]), key=lambda tag: self._places[tag][-1], default=None)
 
     def _pop(self) -> str:
         tag = self._open.pop()
-        self._depths[tag] -= 1
+        self._places[tag].pop()
         if self._unread_from == len(self._open):
             self._unread_from = None
         elif self._unread_from is None and tag in _BLOCKS:
@@ -157,5 +176,5 @@ class _Builder:
 
 
 def parse_page(html: str) -> list[Node]:
-    """All nodes in page order, the body first. Scripts, styles, controls and hidden elements are left out."""
+    """All nodes in page order, the body first. Scripts, controls, inline adverts and what is hidden are left out."""
     return _Builder().read(html)

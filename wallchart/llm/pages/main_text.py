@@ -5,12 +5,14 @@ densities have the largest sum is the heart of the article. The lowest density o
 the page's threshold. Other subtrees that reach it give their own largest-sum node too if that is built alike, so that
 an article in several parts stays whole.
 
-What a page itself declares as furniture counts as link text and is never returned.
+Two things make characters weigh less, and neither removes any by itself: markup that hints at furniture, and being a
+post in a thread. Posts are separate texts, so their densities are not added up either, however many there are.
 """
 
 import math
+from collections import defaultdict
 from dataclasses import dataclass
-from statistics import mode
+from statistics import median, mode
 
 from pyspark.sql import DataFrame
 
@@ -18,26 +20,33 @@ from wallchart.llm.batches import annotate
 from wallchart.llm.columns import text_of
 from wallchart.llm.pages.dom import HEADINGS, PARAGRAPHS, Node, parse_page
 
-_ARTICLES = ("article", "main")
 # A block with this many links, holding this share of its text, is a menu wherever it stands.
 _MENU_LINKS, _MENU_SHARE = 3, 0.7
-_BOXES = ("div", "section", "article", "li")
-# Comments may outweigh the article this many times and still be told from it.
-_THREAD_WEIGHT = 10
+_BOXES = ("div", "section", "article", "li", "blockquote")
+# What a character weighs under the plainest hint, and in a post. Half a hint leaves about a sixth.
+_FURNITURE_WEIGHT, _POST_WEIGHT = 0.001, 0.1
+# A hinted part of the article stays if it still has this share of the density of the article's usual block.
+_STILL_DENSE = 0.05
 
 
 @dataclass
 class Density:
-    """The figures of a node's subtree."""
+    """The figures of a node's subtree. ``weight`` is the number of its characters, each counted for what it weighs."""
 
     chars: int = 0
     link_chars: int = 0
     tags: int = 0
     links: int = 0
+    weight: float = 0.0
     density: float = 0.0
     density_sum: float = 0.0
     densest: Node | None = None
 
+    @property
+    def weighted(self) -> float:
+        """The density, lowered as far as the characters weigh less."""
+        return self.density * self.weight / max(self.chars, 1)
+
 
 def composite_density(node: Density, body: Density) -> float:
     """Characters per tag, times a logarithm that grows as links become rare in the node and common on the page."""
@@ -46,49 +55,69 @@ def composite_density(node: Density, body: Density) -> float:
     tags = max(node.tags, 1)
     link_weight = node.chars / (node.chars - node.link_chars) * node.link_chars
     base = math.log(link_weight + max(body.link_chars, 1) / body.chars * node.chars + math.e)
-    return node.chars / tags * math.log(node.chars / max(node.link_chars, 1) * tags / max(node.links, 1), base)
+    return node.chars / tags * math.log(max(node.chars / max(node.link_chars, 1) * tags / max(node.links, 1), 2), base)
 
 
-def _furniture(nodes: list[Node]) -> set[Node]:
-    """The nodes in declared furniture, except a wrapper around the whole article and the article's own headline."""
-    size = {node: len(node.text) - node.link_chars for node in nodes}
-    landmarks = {node: {node.tag} & {"main", "article", "h1", "p"} for node in nodes}
+def _repeated_boxes(nodes: list[Node]) -> dict[Node, tuple[list[Node], str]]:
+    """For the first of several sibling boxes that begin alike: all of them, and the tag of their first text."""
+    opening, alike = {}, defaultdict(list)
     for node in reversed(nodes[1:]):
-        size[node.parent] += size[node]
-        landmarks[node.parent] |= landmarks[node]
+        if node.text or node in opening:
+            opening[node.parent] = opening.get(node, node.parent.tag)
+    for box in (node for node in nodes if node.tag in _BOXES and node in opening):
+        alike[box.parent, box.tag, box.children[0].tag, opening[box]].append(box)
+    return {boxes[0]: (boxes, shape[-1]) for shape, boxes in alike.items() if len(boxes) > 1}
 
-    furniture, in_article = set(), set()
-    for node in nodes[1:]:
-        if node.tag in _ARTICLES or node.parent in in_article:
-            in_article.add(node)
-        holds = landmarks[node]
-        holds_most = holds >= {"h1", "p"} and size[node] > size[nodes[0]] / 2
-        wraps = "main" in holds or holds >= {"h1", "article"} or holds_most
-        headline = node.tag == "header" and node in in_article
-        beside_headline = node.parent.tag == "header" and node.tag not in HEADINGS and "h1" not in holds
-        if node.parent in furniture or beside_headline or node.furniture and not (wraps or headline):
-            furniture.add(node)
-    return furniture
-
-
-def measure_densities(nodes: list[Node], furniture: set[Node]) -> dict[Node, Density]:
+
+def _is_prose(node: Node) -> bool:
+    return node.tag in ("p", *HEADINGS) and any(len(run.text) > 2 * run.link_chars for run in node.children)
+
+
+def find_posts(nodes: list[Node]) -> set[Node]:
+    """The boxes of threads: siblings that begin alike and come after the page has had a text of its own.
+
+    A text is a paragraph that follows a heading or another paragraph. Boxes that stand among its paragraphs are part of
+    it, and so are sections, which open with a high heading, unless the text was in an ``<article>`` that has ended.
+    """
+    repeated, posts = _repeated_boxes(nodes), set()
+    article, in_furniture = {None: None}, {None: False}
+    with_prose, text = set(), None
+    for node in nodes:
+        article[node] = node if node.tag == "article" else article[node.parent]
+        in_furniture[node] = in_furniture[node.parent] or node.hint == 1
+        if text and node in repeated and node.parent is not text.parent:
+            boxes, opening = repeated[node]
+            if opening not in ("h1", "h2", "h3") or article[text] not in (None, article[node.parent]):
+                posts.update(boxes)
+        if not text and not in_furniture[node] and _is_prose(node):
+            if node.tag == "p" and (node.parent in with_prose or node.parent.parent in with_prose):
+                text = node
+            with_prose.add(node.parent)
+    return posts
+
+
+def measure_densities(nodes: list[Node], posts: set[Node]) -> dict[Node, Density]:
     """Count, weigh and sum from the leaves up, without recursion, so that any depth of nesting will do."""
-    figures = {
-        node: Density(len(node.text), len(node.text) if node in furniture else node.link_chars, node.links, node.links)
-        for node in nodes
-    }
+    weights, figures = {None: 1.0}, {}
+    for node in nodes:
+        weights[node] = weights[node.parent] * _FURNITURE_WEIGHT ** node.hint**2 * _POST_WEIGHT ** (node in posts)
+        figures[node] = Density(len(node.text), node.link_chars, node.links, node.links, len(node.text) * weights[node])
     for node in reversed(nodes[1:]):
         own, above = figures[node], figures[node.parent]
         above.chars += own.chars
         above.link_chars += own.link_chars
         above.tags += own.tags + bool(node.tag)
         above.links += own.links
+        above.weight += own.weight
     for node in reversed(nodes):
         own = figures[node]
         own.density = composite_density(own, figures[nodes[0]])
-        own.density_sum = sum(figures[child].density for child in node.children)
+        if not node.children:
+            continue
+        own.density_sum = sum(figures[child].weighted for child in node.children if child not in posts)
+        own.density_sum += max((figures[child].weighted for child in node.children if child in posts), default=0)
         # One paragraph is a part of the article however long it is, never the container to be found.
-        is_container = node.tag not in PARAGRAPHS and own.chars > own.link_chars and node.children
+        is_container = node.tag not in PARAGRAPHS and own.chars > own.link_chars
         rivals = [figures[child].densest for child in node.children] + [node if is_container else None]
         own.densest = max(filter(None, rivals), key=lambda rival: figures[rival].density_sum, default=None)
     return figures
@@ -106,29 +135,31 @@ def _usual_child(node: Node) -> str:
     return mode(child.tag for child in reversed(node.children))
 
 
-def _heart(nodes: list[Node], figures: dict[Node, Density]) -> Node | None:
-    """The node with the largest density sum, unless that is a thread of boxes away from the headline's paragraphs."""
-    best = figures[nodes[0]].densest
-    headline = next((node for node in nodes if node.tag == "h1" and figures[node].density), None)
-    if best and _usual_child(best) in _BOXES and best not in (around := _path_to_body(headline)):
-        for rival in filter(None, (figures[node].densest for node in around)):
-            is_prose = rival.tag == "article" or sum(child.tag == "p" for child in rival.children) > 2
-            if is_prose and _THREAD_WEIGHT * figures[rival].density_sum >= figures[best].density_sum:
-                return rival
-    return best
-
-
-def _continues(part: Node, heart: Node, usual_child: str) -> bool:
+def _continues(part: Node, root: Node, usual_child: str) -> bool:
     """Whether a dense node is more of the article and no lone notice: a paragraph beside it, or a run of its like."""
-    if heart.tag == "article":
+    if root.tag == "article":
         return False
     if part.tag in PARAGRAPHS or part.tag in ("", "blockquote", "ul", "ol"):
-        return part.parent is heart.parent and part.parent.tag != "body"
-    return part.tag == heart.tag and len(part.children) > 1 and _usual_child(part) == usual_child
-
-
-def _select(nodes: list[Node], figures: dict[Node, Density], heart: Node) -> tuple[set[Node], float]:
-    """The roots of the content, and the page's threshold."""
+        return part.parent is root.parent and part.parent.tag != "body"
+    return part.tag == root.tag and len(part.children) > 1 and _usual_child(part) == usual_child
+
+
+def _outline(path: list[Node]) -> set[Node]:
+    """What belongs with the chosen subtree for where it stands, though too short to be dense: headline and sections."""
+    root, opening, found = path[0], path[0].children[0].tag, set()
+    if opening == "h1" or root.tag == "article" and any(child.tag in HEADINGS for child in root.children):
+        return found
+    for node in path[:-1][:2]:
+        siblings = node.parent.children
+        found.update(sibling for sibling in siblings[: siblings.index(node)] if sibling.tag in HEADINGS)
+    if root.tag == "section" and len(path) > 2:
+        shapes = ("p", ""), (root.tag, opening)
+        found.update(n for n in root.parent.children if n.children and (n.tag, n.children[0].tag) in shapes)
+    return found
+
+
+def _select(nodes: list[Node], figures: dict[Node, Density], heart: Node, posts: set[Node]) -> tuple[set[Node], list]:
+    """The roots of the content, and the path to the body from the one that holds the heart."""
     path = _path_to_body(heart)
     if enclosing := next((node for node in path if node.tag == "article"), None):
         path = _path_to_body(enclosing)
@@ -136,42 +167,49 @@ def _select(nodes: list[Node], figures: dict[Node, Density], heart: Node) -> tup
         path = path[1:]
 
     threshold, usual_child = min(figures[node].density for node in path), _usual_child(path[0])
-    roots, above, reached = {path[0]}, set(path[1:]), {nodes[0]}
+    roots, above, reached = {path[0], *_outline(path)}, set(path[1:]), {nodes[0]}
     for node in nodes[1:]:
-        if node.parent in reached and node not in roots and figures[node].density >= threshold:
+        if node.parent in reached and node not in roots and node not in posts and figures[node].density >= threshold:
             if node in above:
                 reached.add(node)
             elif _continues(part := figures[node].densest or node, path[0], usual_child):
                 roots.add(part)
-    # A headline is too short to be dense, so it is taken for where it stands: just before the chosen subtree.
-    if not any(child.tag == "h1" for child in path[0].children):
-        for node in path[:-1][:2]:
-            siblings = node.parent.children
-            roots.update(sibling for sibling in siblings[: siblings.index(node)] if sibling.tag in HEADINGS)
-    return roots, threshold
+    return roots, path
 
 
 def main_text(html: str) -> str:
     """The blocks of a page's article in page order, one per line, with white space in each reduced to single spaces."""
     nodes = parse_page(html)
-    furniture = _furniture(nodes)
-    figures = measure_densities(nodes, furniture)
-    if not (heart := _heart(nodes, figures)):
+    posts = find_posts(nodes)
+    figures = measure_densities(nodes, posts)
+    if not (heart := figures[nodes[0]].densest):
         return ""
-    (roots, threshold), content = _select(nodes, figures, heart), set()
+    roots, path = _select(nodes, figures, heart, posts)
+    threshold, around_heart = min(figures[node].density for node in path), set(_path_to_body(heart))
+    usual = median([figures[child].weighted for child in heart.children if not child.hint] or [figures[heart].weighted])
+
+    content, refused = set(), set()
     for node in nodes:
         own = figures[node]
         thin_box = node.tag in ("div", "section") and own.density < threshold
         is_menu = own.link_chars >= _MENU_SHARE * own.chars and (own.links >= _MENU_LINKS or thin_box)
-        if node not in furniture and (node in roots or node.parent in content and not is_menu):
+        is_furniture = node.hint and own.weighted < _STILL_DENSE * usual
+        is_reply = node in posts and node.parent not in content
+        is_headline = node.tag in HEADINGS and node.parent.tag == "header" and node.parent.parent in content
+        if node not in around_heart and not is_headline and (node.parent in refused or is_furniture or is_reply):
+            refused.add(node)
+        elif node in roots or is_headline or node.parent in content and not is_menu:
             content.add(node)
-    return "\n".join(node.text for node in nodes if node.text and node in content)
+    blocks = [node.text for node in nodes if node.text and node in content]
+    return "" if len(blocks) == 1 and any(node.hint == 1 for node in around_heart) else "\n".join(blocks)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """Add ``text``: the article without menus, headers, footers, sidebars, notices, adverts, forms and comments.
 
-    Null or empty markup, and a page with nothing but furniture, give the empty text. Broken markup is read as far as
-    it goes. Pages of any length and depth are read whole, and nothing is shuffled.
+    Null or empty markup, and a page whose best text is one line of furniture, give the empty text. Broken markup is
+    read as far as it goes. Of equally dense subtrees the first is the heart. Pages of any length and depth are read
+    whole, and nothing is shuffled. Repeated rows get the same text, an input column ``text`` is replaced, and an empty
+    table gives an empty table.
     """
     return annotate(pages, text_of(html), lambda batch: [list(map(main_text, batch.to_pylist()))], "text string")
