@@ -1,13 +1,16 @@
 """Language identification by held-out accuracy, on the sample and on small invented languages."""
 
 import random
+import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, documents
 from tests.support import read_rows
+from wallchart.llm import language as language_module
 from wallchart.llm import queries
 from wallchart.llm.language import Training, identify_language, train_language_model
 
@@ -61,6 +64,35 @@ def test_an_unknown_script_is_rejected_and_a_long_text_is_read_whole(spark, mode
     assert long.lang_pred == "cc"
 
 
+def test_a_language_is_learnt_from_a_small_part_of_each_long_text(spark):
+    """Both kinds of text are alike but for their last twentieth."""
+    rng, endings = random.Random(4), {"plain": "aa", "signed": "cc"}
+    rows = [(f"{speak('aa', rng, 1900)} {speak(endings[kind], rng, 100)}", kind) for kind in list(endings) * 40]
+    learnt = train_language_model(spark.createDataFrame(rows[:60], "text string, lang string"), training=SMALL)
+    texts, kinds = zip(*rows[60:])
+    assert tuple(learnt.predict(pa.array(texts))[0]) == kinds
+
+
+def test_scores_equal_averaging_the_subwords_one_by_one_wherever_windows_end(model, monkeypatch):
+    def buckets(text):
+        for word in re.findall(r"[^\W\d_]+", text.lower()):
+            for start in range(len(word) + 1):
+                hashed = 1
+                for character in f" {word} "[start : start + 4].ljust(4, "\0"):
+                    hashed = (hashed ^ hashed >> 15 ^ ord(character)) * 0x9E3779B1 % 2**32
+                    yield hashed >> 32 - SMALL.bucket_bits
+
+    def answer(text):
+        subwords = list(buckets(text))
+        logits = model._embeddings[:, subwords].mean(axis=1, dtype=float) @ model._output
+        odds = np.exp(logits * model.sharpness * (len(subwords) / 4) ** model.length_power)
+        return model.languages[odds.argmax()], pytest.approx(odds.max() / odds.sum(), rel=1e-4)
+
+    monkeypatch.setattr(language_module, "_WINDOW", 12)
+    texts = ["Ka, 12 taNI!", "a", "ka ki ta ni ka ki ta ni ka ni", "kata\nnika\tkiki.tata да"]
+    assert list(zip(*model.predict(pa.array(texts))[:2])) == list(map(answer, texts))
+
+
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
     for row in identify_language(documents(spark, [*ODD_TEXTS, "́ ①"]), model).collect():
         has_letter = any(map(str.isalpha, row.text or ""))

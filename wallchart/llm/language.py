@@ -4,8 +4,10 @@ The model is fitted by stochastic gradient descent on a bounded sample, calibrat
 broadcast. Prediction reads every character of every text and shuffles nothing.
 """
 
+import re
 import sys
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import product
 
@@ -26,14 +28,16 @@ _CALIBRATION_CROPS = 4000
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 _SPACE = ord(" ")
 _WINDOW = PIECE_SIZE // 4
+_UP_TO_LAST_GAP = re.compile(r".*[\s.,;:!?。、]", re.DOTALL)
+# Beyond this many characters, a text gives no more confidence for being longer.
+_SURE_LENGTH = 400
 
 
 @dataclass(frozen=True)
 class Training:
-    """How the model is fitted. The sample holds at most ``max_rows`` excerpts of ``excerpt_chars`` characters."""
+    """How the model is fitted. The sample holds at most ``max_rows`` whole texts."""
 
     max_rows: int = 8_000
-    excerpt_chars: int = 400
     bucket_bits: int = 18
     dimensions: int = 16
     epochs: int = 5
@@ -60,11 +64,20 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 def _crops(texts: list[str], rng: np.random.Generator) -> list[str]:
     """A random stretch of each text, from a few characters to all, so that short texts are learnt and calibrated."""
-    lengths = [max(round(len(text) ** rng.uniform(0.2, 1)), 1) for text in texts]
+    lengths = [min(round(len(text) ** rng.uniform(0.2, 1)), _WINDOW) for text in texts]
     starts = [rng.integers(len(text) - length + 1) for text, length in zip(texts, lengths)]
     return [text[start : start + length] for text, start, length in zip(texts, starts, lengths)]
 
 
+def _windows(text: str) -> Iterator[str]:
+    """The text in parts that are small enough to work on, cut between words unless one word is larger than that."""
+    start = 0
+    while len(text) - start > _WINDOW:
+        gap = _UP_TO_LAST_GAP.match(text, start, start + _WINDOW)
+        yield text[start : (start := gap.end() if gap else start + _WINDOW)]
+    yield text[start:]
+
+
 class LanguageModel:
     """A fitted and calibrated classifier. Its size is set by ``bucket_bits`` and ``dimensions``, not by the data."""
 
@@ -73,7 +86,6 @@ class LanguageModel:
         self._letters = _letter_table()
         self._bucket_bits = training.bucket_bits
         self._seen = np.zeros(1 << training.bucket_bits, bool)
-        self._longest = training.excerpt_chars
         self.sharpness, self.length_power, self.least_score, self.least_familiarity = 1.0, 0.0, 0.0, 0.0
         if not texts:
             return
@@ -145,13 +157,14 @@ class LanguageModel:
 
         A long text is added up window by window, which keeps memory small.
         """
-        totals = self._totals([text[:_WINDOW] for text in texts])
-        for row, text in enumerate(texts):
-            for start in range(_WINDOW, len(text), _WINDOW):
-                totals[:, row] += self._totals([text[start : start + _WINDOW]])[:, 0]
+        windows = list(map(_windows, texts))
+        totals = self._totals(list(map(next, windows)))
+        for row, further in enumerate(windows):
+            for window in further:
+                totals[:, row] += self._totals([window])[:, 0]
         lengths = np.maximum(totals[0], 1)
         logits = np.einsum("dt,dl->tl", totals[2:] / (_SUBWORD_LENGTHS * lengths), self._output)
-        return logits, np.minimum(lengths, self._longest)[:, None], totals[1] / lengths
+        return logits, np.minimum(lengths, _SURE_LENGTH)[:, None], totals[1] / lengths
 
     def _calibrate(self, texts: list[str], labels: np.ndarray, training: Training) -> None:
         """Fit a temperature that falls with length, then the two thresholds below which an answer is rejected."""
@@ -192,7 +205,7 @@ def train_language_model(
     """Fit on a sample of at most ``training.max_rows`` rows, shared equally among the languages.
 
     Rows with a null language or without a letter are not used, and copies of a text count once. The sample depends
-    on the texts alone, not on their order or partitioning.
+    on the texts alone, not on their order or partitioning. Without any usable row the model knows no language.
     """
     rows = labelled.select(text_of(text).alias("text"), F.col(language).cast("string").alias("language"))
     rows = rows.where(F.col("language").isNotNull())
@@ -205,11 +218,9 @@ def train_language_model(
     # A text's expected place in its language if that were shuffled; the lowest places of all languages are taken.
     size = F.create_map(*[F.lit(part) for pair in sizes.items() for part in pair])[F.col("language")]
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 53)) / (1 << 53) * size
-    start = 1 + F.pmod(F.hash("text"), F.greatest(F.length("text") - training.excerpt_chars, F.lit(1)))
     drawn = rows.withColumn("place", place).where(F.col("place") < 2 * training.max_rows / len(sizes))
-    excerpts = drawn.select("place", "language", F.substring("text", start, training.excerpt_chars).alias("text"))
-    excerpts = excerpts.where(F.col("text").rlike(r"\p{L}")).distinct()
-    sample = excerpts.orderBy(*excerpts.columns).limit(training.max_rows).collect()
+    lettered = drawn.where(F.col("text").rlike(r"\p{L}")).distinct()
+    sample = lettered.orderBy("place", "language", "text").limit(training.max_rows).collect()
     return LanguageModel([row.text for row in sample], [row.language for row in sample], training)
 
 
@@ -218,7 +229,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
 
     An answer is rejected if it is too unsure, or if the text looks unlike any language learnt; ``lang_pred`` is then
     still the likeliest language, the alphabetically first in a tie. A text that is null or has no letter, and any
-    text under a model that learnt nothing, is ``und`` with score 0 and is rejected.
+    text under a model that learnt nothing, is ``und`` with score 0 and is rejected. Texts of any length are read
+    whole. Repeated rows get the same result, input columns named like a result are replaced, and no rows give no rows.
     """
     shared = share(docs.sparkSession, model)
     columns = "lang_pred string, score double, rejected boolean"
