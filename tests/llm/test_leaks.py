@@ -1,6 +1,7 @@
 """Block-max WAND against scoring every item, and decontamination on planted leaks."""
 
 import math
+import random
 import re
 from collections import Counter
 
@@ -12,7 +13,7 @@ from tests.support import read_rows, tuples
 from wallchart.llm import queries
 from wallchart.llm.hashing import mix
 from wallchart.llm.leaks.bm25 import BlockMaxIndex, inverse_document_frequency
-from wallchart.llm.leaks.decontamination import Matching, drop_contaminated, find_leaks, split_items
+from wallchart.llm.leaks.decontamination import Matching, drop_contaminated, find_leaks, split_items, unsearched_items
 from wallchart.llm.ragged import Ragged, offsets_of
 from wallchart.runtime import files
 from wallchart.runtime.scratch import scratch_scope
@@ -99,11 +100,29 @@ def test_indexing_the_benchmark_in_parts_changes_nothing(spark):
     assert len(at_once[0].leaks) == 10
     with scratch_scope(spark) as made:
         assert by_id(find_leaks(docs, benchmark(spark), matching=Matching(max_index_words=400))) == at_once
-        # The items, and one copy of the corpus however many parts there are.
+        # The items, and one table of hits however many parts there are.
         assert sum(files.exists(spark, folder) for folder in made) == 2
 
 
-def test_odd_documents_and_odd_items(spark):
+def test_edited_questions_are_flagged_as_counting_their_phrases_says(spark):
+    def leaks(text, question):
+        have, asked = text.replace(".", "").split(), question.replace(".", "").split()
+        phrases = set(zip(*(have[step:] for step in range(4))))
+        starts = [at for at in range(len(asked) - 3) if tuple(asked[at : at + 4]) in phrases]
+        has_run = any(" ".join(asked[at : at + 13]) in " ".join(have) for at in range(len(asked) - 12))
+        return has_run or len({at + step for at in starts for step in range(4)}) >= 0.6 * len(asked)
+
+    rng, questions = random.Random(0), [question for _, question, _ in ITEMS] * 20
+    texts = [
+        f"{prose(seed, rng.randint(1, 60))} {edited(question, seed, rng.randint(1, 7))} {prose(-seed, 30)}"
+        for seed, question in enumerate(questions, 1000)
+    ]
+    expected = list(map(leaks, texts, questions))
+    assert 200 < sum(expected) < 450
+    assert [row.contaminated for row in by_id(find_leaks(documents(spark, texts), benchmark(spark)))] == expected
+
+
+def test_odd_documents_and_odd_items(spark, caplog):
     short, chinese = (2, "How many legs has a spider?", "Eight"), (3, "这条河一共有多少座桥", None)
     items = [ITEMS[0], ITEMS[0], short, chinese, (4, None, None), (5, "x", ""), (None, prose(9, 20), None)]
     planted = {
@@ -115,6 +134,8 @@ def test_odd_documents_and_odd_items(spark):
     }
     docs = documents(spark, [*ODD_TEXTS, *planted])
     assert leaked_ids(find_leaks(docs, benchmark(spark, items))) == [[]] * len(ODD_TEXTS) + list(planted.values())
+    assert "2 benchmark items are too short" in caplog.text
+    assert sorted(tuples(unsearched_items(benchmark(spark, items)))) == [(4, 0), (5, 1)]
     assert drop_contaminated(docs, benchmark(spark, [])).count() == docs.count()
 
 

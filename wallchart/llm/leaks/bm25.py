@@ -1,8 +1,9 @@
 """A BM25 inverted index, searched by block-max WAND (Ding and Suel, 2011) for many passages at once.
 
 Every posting list is cut at the same item numbers into blocks, and each block knows its largest weight (Dimopoulos,
-Nepomnyachiy and Suel, 2013). A passage skips all blocks whose maxima cannot add up to the threshold, and moves WAND
-cursors through the others. Nothing that reaches the threshold is skipped, and there is no top-k.
+Nepomnyachiy and Suel, 2013). A passage's commonest terms cannot reach the threshold by themselves, so their long lists
+are only probed where its other terms have a block. It skips all blocks whose maxima cannot add up to the threshold, and
+moves WAND cursors through the others. Nothing that reaches the threshold is skipped, and there is no top-k.
 """
 
 from collections.abc import Iterator
@@ -22,6 +23,8 @@ _FIRST_BIT = np.array([(bits & -bits).bit_length() - 1 for bits in range(256)])
 _WORK_PER_STEP = 1 << 17
 # Bounds and scores add the same numbers in different orders, so comparisons leave room for rounding.
 _REACHED = 1 - 1e-9
+# The share of the threshold that the probed terms may make up. With more, fewer lists are read but more places probed.
+_PROBED_SHARE = 0.6
 
 
 class Hits(NamedTuple):
@@ -44,13 +47,13 @@ def _weakest_run(terms: list[int], weights: list[float], width: int) -> float:
 
 
 class BlockMaxIndex:
-    """Items, given as hashed words with an idf each. None may be empty.
+    """Items, given as hashed terms with an idf each. None may be empty.
 
-    An item's threshold is the score of its weakest run of ``run_words`` words, so a passage that holds any such run
+    An item's threshold is the score of its weakest run of ``run_terms`` terms, so a passage that holds any such run
     is sure to retrieve it. Weights are stored as shares of that threshold, which makes it 1 for every item.
     """
 
-    def __init__(self, items: Ragged, idf: np.ndarray, average_length: float, run_words: int):
+    def __init__(self, items: Ragged, idf: np.ndarray, average_length: float, run_terms: int | np.ndarray):
         vocabulary, terms = np.unique(items.values, return_inverse=True)
         self._vocabulary, self.n_terms = HashIndex.of(vocabulary), len(vocabulary)
         self._n_blocks = -(-items.n_rows // _BLOCK)
@@ -60,50 +63,63 @@ class BlockMaxIndex:
         item = postings % (self._n_blocks * _BLOCK)
         saturation = frequency * (K1 + 1) / (frequency + K1 * (1 - B + B * items.lengths[item] / average_length))
         weights = idf[first_word] * saturation
-        by_item = zip(*(Ragged(v, items.offsets).to_lists() for v in (terms, weights[posting_of_word])))
-        self.thresholds = np.array([_weakest_run(ids.as_py(), worth.as_py(), run_words) for ids, worth in by_item])
+        by_item = [Ragged(values, items.offsets).to_lists() for values in (terms, weights[posting_of_word])]
+        runs = zip(*by_item, np.broadcast_to(run_terms, items.n_rows))
+        self.thresholds = np.array([_weakest_run(ids.as_py(), worth.as_py(), width) for ids, worth, width in runs])
         self._weights = weights / self.thresholds[item]
 
         self._block_starts = run_offsets(postings // _BLOCK)[:-1]
-        block_terms, self._block_numbers = np.divmod(postings[self._block_starts] // _BLOCK, self._n_blocks)
+        self._block_keys = postings[self._block_starts] // _BLOCK
         self._block_maxima = np.maximum.reduceat(self._weights, self._block_starts)
         self._block_members = np.bitwise_or.reduceat(1 << item % _BLOCK, self._block_starts)
-        self._term_blocks = np.searchsorted(block_terms, np.arange(self.n_terms + 1))
+
+        # Terms are numbered by ascending upper bound. The last number stands for unknown words and has no blocks.
+        term_blocks = np.searchsorted(self._block_keys // self._n_blocks, np.arange(self.n_terms + 1))
+        bounds = np.maximum.reduceat(self._block_maxima, term_blocks[:-1])
+        order = np.argsort(bounds, kind="stable")
+        self._numbers = np.append(np.argsort(order), self.n_terms).astype(np.int32)
+        self._bounds, self._first_block = np.append(bounds[order], 0), term_blocks[order]
+        self._block_counts, self._first_key = np.diff(term_blocks)[order], order * self._n_blocks
 
     def terms(self, words: np.ndarray) -> np.ndarray:
         """The term number of each hashed word; ``n_terms`` for a word that no item has."""
-        return self._vocabulary.find(words).astype(np.int32)
+        return self._numbers[self._vocabulary.find(words)]
 
     def search(self, passages: np.ndarray) -> Hits:
         """Every item that reaches its threshold for each row of term numbers. A repeated term counts once."""
         passages = np.sort(passages, axis=1)
         counted = passages < self.n_terms
         counted[:, 1:] &= passages[:, 1:] != passages[:, :-1]
-        terms, offsets = passages[counted], offsets_of(counted.sum(axis=1))
-        first = self._term_blocks[terms]
-        counts = self._term_blocks[terms + 1] - first
-        blocks_per_passage = Ragged(counts, offsets).sums()
-
-        cells, blocks = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        found, waiting = [(np.zeros(0, np.int64), np.zeros(0))], 0
-        for part in pieces(blocks_per_passage + self._n_blocks, _WORK_PER_STEP):
-            own = slice(offsets[part.start], offsets[part.stop])
-            cell, block = self._live_blocks(ranges(first[own], counts[own]), blocks_per_passage[part])
-            cells.append(cell + part.start * self._n_blocks)
-            blocks.append(block)
-            waiting += len(block)
-            if waiting >= _WORK_PER_STEP or part.stop == len(passages):
-                found += self._wand(np.concatenate(cells), np.concatenate(blocks))
-                cells, blocks, waiting = [], [], 0
+        reach = np.cumsum(self._bounds[passages] * counted, axis=1)
+        is_weak = counted & (reach < _PROBED_SHARE)
+        weak, essential = (Ragged(passages[own], offsets_of(own.sum(axis=1))) for own in (is_weak, counted & ~is_weak))
+        weak_reach, counts = (reach * is_weak).max(axis=1), self._block_counts[essential.values]
+        per_passage = Ragged(counts, essential.offsets).sums()
+
+        found = [(np.zeros(0, np.int64), np.zeros(0))]
+        for part in pieces(per_passage, _WORK_PER_STEP):
+            own = slice(essential.offsets[part.start], essential.offsets[part.stop])
+            blocks = ranges(self._first_block[essential.values[own]], counts[own])
+            owners = np.repeat(np.arange(part.start, part.stop), per_passage[part])
+            found += self._wand(*self._live_blocks(owners, blocks, weak, weak_reach))
         places, shares = map(np.concatenate, zip(*found))
         passage, item = np.divmod(places, self._n_blocks * _BLOCK)
         return Hits(passage, item, shares * self.thresholds[item])
 
-    def _live_blocks(self, blocks: np.ndarray, per_passage: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The posting blocks in those cells, a passage and a range of items, whose maxima reach the threshold."""
-        cells = np.repeat(np.arange(len(per_passage)) * self._n_blocks, per_passage) + self._block_numbers[blocks]
-        live = np.flatnonzero((np.bincount(cells, self._block_maxima[blocks]) >= _REACHED)[cells])
-        return cells[live], blocks[live]
+    def _live_blocks(
+        self, owners: np.ndarray, blocks: np.ndarray, weak: Ragged, weak_reach: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """All posting blocks in those cells, a passage and a range of items, that the given ones leave any hope for."""
+        cells = owners * self._n_blocks + self._block_keys[blocks] % self._n_blocks
+        distinct, place = np.unique(cells, return_inverse=True)
+        hopeful = np.bincount(place, self._block_maxima[blocks]) + weak_reach[distinct // self._n_blocks] >= _REACHED
+
+        terms = weak.take(distinct[hopeful] // self._n_blocks)
+        probed = np.repeat(distinct[hopeful], terms.lengths)
+        keys = self._first_key[terms.values] + probed % self._n_blocks
+        at = np.searchsorted(self._block_keys, keys)
+        there = self._block_keys.take(at, mode="clip") == keys
+        return np.append(cells[hopeful[place]], probed[there]), np.append(blocks[hopeful[place]], at[there])
 
     def _wand(self, cells: np.ndarray, blocks: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Run WAND in all cells side by side, with one cursor per posting block.

@@ -1,9 +1,11 @@
 """Benchmark decontamination: every passage of every document is a BM25 query against the benchmark's items.
 
+The terms are pairs of neighbouring words, whose posting lists stay short in a large benchmark as those of words do not.
 What a passage retrieves is verified by how much of the item's question and answer stands around it, word for word.
 Case, punctuation, spacing and Unicode form are ignored. The index is broadcast and the corpus is never shuffled.
 """
 
+import logging
 import re
 import unicodedata
 from collections import defaultdict
@@ -13,15 +15,19 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wallchart.llm.batches import annotate, share
 from wallchart.llm.columns import text_of, unused_name
-from wallchart.llm.hashing import hash_runs
-from wallchart.llm.leaks.bm25 import BlockMaxIndex, inverse_document_frequency
+from wallchart.llm.hashing import HashIndex, extend, hash_runs, hash_shingles
+from wallchart.llm.leaks.bm25 import BlockMaxIndex, Hits, inverse_document_frequency
 from wallchart.llm.ragged import Ragged, ranges
 from wallchart.runtime.scratch import materialize
+from wallchart.runtime.skew import lookup
+
+log = logging.getLogger(__name__)
 
 _LEAKS = (
     "array<struct<item_id: long, score: double, question_overlap: double, answer_overlap: double, longest_run: int>>"
@@ -32,6 +38,7 @@ _STANDS_APART = re.compile(r"[^\x00-\x7f](?<![^\W぀-ヿ㐀-鿿])")
 # A question ends at an answer label, or else at its last question mark, or else before the last sentence.
 _QUESTION_ENDS = (r"(?is)^(.*\banswer\s*:)", r"(?s)^(.*[?？])", r"(?s)^(.*[.!]\s)(?=\s*+\S)")
 _WORD_BYTES = 8
+_HITS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -63,6 +70,15 @@ def _words(texts: pa.Array) -> Ragged:
     return hash_runs(data, _IN_WORD.take(data.values))
 
 
+def _hashes(lists: pa.Array) -> Ragged:
+    values, offsets = Ragged.of_lists(lists)
+    return Ragged(values.view(np.uint64), offsets)
+
+
+def _as_column(hashes: Ragged) -> list[pa.Array]:
+    return [Ragged(hashes.values.view(np.int64), hashes.offsets).to_lists()]
+
+
 def _reaches(item: bytes, nearby: bytes) -> list[int]:
     """For each word of the item, the end of the longest run from there that also stands nearby."""
     reaches, end = [], 0
@@ -88,33 +104,37 @@ class LeakFinder:
     """The index of some benchmark items, and their words to verify against."""
 
     def __init__(self, items: pa.Table, terms: pa.Table, n_items: int, average_length: float, matching: Matching):
-        hashes, offsets = Ragged.of_lists(items["words"].combine_chunks())
-        frequencies = terms["items"].to_numpy()[np.searchsorted(terms["term"].to_numpy(), hashes)]
-        self._items, self._matching = Ragged(hashes.view(np.uint64), offsets), matching
-        self._ids, self._question_words = items["item_id"].to_pylist(), items["question_words"].to_pylist()
+        self._items, self._matching = _hashes(items["words"].combine_chunks()), matching
+        pairs = hash_shingles(self._items, 2)
+        frequencies = terms["items"].to_numpy()[np.searchsorted(terms["term"].to_numpy(), pairs.values.view(np.int64))]
+        self._ids, self._question_words = items["item_id"].to_pylist(), items["question_words"].to_numpy()
         idf = inverse_document_frequency(frequencies, n_items)
-        self._index = BlockMaxIndex(self._items, idf, average_length, min(matching.run_words, matching.shared_words))
+        # A leak has a run, or at least two phrases. A short item that is broken once keeps half in a row.
+        least_pairs = min(matching.run_words - 1, matching.shared_words - 1, 2 * (matching.phrase_words - 1))
+        self._index = BlockMaxIndex(pairs, idf, average_length, np.clip(pairs.lengths // 2, 1, least_pairs))
+        phrases = hash_shingles(pairs, matching.phrase_words - 1)
+        self._phrases = HashIndex.of(np.unique(extend(phrases.values, phrases.owners().view(np.uint64))))
 
     def leaks(self, texts: pa.Array) -> list[list[dict]]:
         """The verified leaks of each text. An item that stands in several places is reported for the fullest."""
         words, found = _words(texts), [defaultdict(list) for _ in range(len(texts))]
-        for text, item, score, start, stop in self._retrieve(words):
+        for text, item, score, start, stop in self._retrieve(hash_shingles(words, 2)):
             if overlaps := self._verify(item, words.row(text)[start:stop]):
                 found[text][item].append({"item_id": self._ids[item], "score": score, **overlaps})
         return [[max(places, key=itemgetter("longest_run", "score")) for places in own.values()] for own in found]
 
-    def _retrieve(self, words: Ragged) -> Iterator[tuple[int, int, float, int, int]]:
+    def _retrieve(self, pairs: Ragged) -> Iterator[tuple[int, int, float, int, int]]:
         """Each stretch of a text that retrieves an item: text, item, best score, and the stretch's bounds in words.
 
         A stretch reaches as far beyond its passages as the item is long, and passages that close together share one.
         """
-        width = self._matching.passage_words
-        stride = width - self._matching.run_words + 1
-        counts = -(-np.maximum(words.lengths - width, 0) // stride) + (words.lengths > 0)
-        texts, starts = np.repeat(np.arange(words.n_rows), counts), ranges(np.zeros_like(counts), counts) * stride
-        positions = (words.offsets[texts] + starts)[:, None] + np.arange(width)
-        passages = self._index.terms(words.values)[np.minimum(positions, words.offsets[texts + 1, None] - 1)]
-        hits = self._index.search(passages)
+        width = self._matching.passage_words - 1
+        stride = self._matching.passage_words - self._matching.run_words + 1
+        counts = -(-np.maximum(pairs.lengths - width, 0) // stride) + (pairs.lengths > 0)
+        texts, starts = np.repeat(np.arange(pairs.n_rows), counts), ranges(np.zeros_like(counts), counts) * stride
+        positions = (pairs.offsets[texts] + starts)[:, None] + np.arange(width)
+        positions = np.minimum(positions, pairs.offsets[texts + 1, None] - 1)
+        hits = self._with_a_phrase(self._index.search(self._index.terms(pairs.values)[positions]), pairs, positions)
 
         order = np.lexsort([hits.passages, hits.items])
         text, item, at = texts[hits.passages[order]], hits.items[order], starts[hits.passages[order]]
@@ -127,6 +147,17 @@ class LeakFinder:
         columns = text[firsts], item[firsts], best, start[firsts], stop[lasts]
         return zip(*(column.tolist() for column in columns))
 
+    def _with_a_phrase(self, hits: Hits, pairs: Ragged, positions: np.ndarray) -> Hits:
+        """The hits worth verifying: the passage has a phrase of the item, or the question is shorter than one."""
+        worthy = np.take(self._question_words, hits.items) < self._matching.phrase_words
+        for at in range(0, len(worthy), _HITS_AT_ONCE):
+            passages, items = (column[at : at + _HITS_AT_ONCE] for column in hits[:2])
+            rows = Ragged(pairs.values[positions[passages]].ravel(), np.arange(len(items) + 1) * positions.shape[1])
+            phrases = hash_shingles(rows, self._matching.phrase_words - 1)
+            places = self._phrases.find(extend(phrases.values, np.repeat(items, phrases.lengths).view(np.uint64)))
+            worthy[at : at + _HITS_AT_ONCE] |= Ragged(places < len(self._phrases.keys) - 1, phrases.offsets).sums() > 0
+        return Hits(*(column[worthy] for column in hits))
+
     def _verify(self, item: int, nearby: np.ndarray) -> dict | None:
         matching = self._matching
         reaches = _reaches(self._items.row(item).tobytes(), nearby.tobytes())
@@ -157,52 +188,79 @@ def split_items(benchmark: DataFrame, text: str = "text") -> DataFrame:
     return benchmark.withColumns({"question": question, "answer": F.substr(whole, F.length(head) + 1)})
 
 
+def _items(benchmark: DataFrame) -> DataFrame:
+    items = benchmark.select(F.col("item_id").cast("long"), "question", "answer").distinct()
+    for part in ("question", "answer"):
+        items = annotate(items, text_of(part), lambda texts: _as_column(_words(texts)), f"{part} array<long>")
+    return items.selectExpr("item_id", "concat(question, answer) AS words", "size(question) AS question_words")
+
+
+def unsearched_items(benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """``item_id, n_words`` of the items that are shorter than a phrase, and so cannot be told from ordinary prose."""
+    items = _items(benchmark).select("item_id", F.size("words").alias("n_words"))
+    return items.where(F.col("n_words") < matching.phrase_words)
+
+
 def _finders(benchmark: DataFrame, matching: Matching) -> Iterator[LeakFinder]:
     """One finder per part of the benchmark. Term statistics cover all parts, so scores do not depend on the cut."""
 
-    def hashed(texts: pa.Array) -> list[pa.Array]:
-        words = _words(texts)
-        return [Ragged(words.values.view(np.int64), words.offsets).to_lists()]
+    def pairs(words: pa.Array) -> list[pa.Array]:
+        return _as_column(hash_shingles(_hashes(words), 2))
 
-    items = benchmark.select(F.col("item_id").cast("long"), "question", "answer").distinct()
-    for part in ("question", "answer"):
-        items = annotate(items, text_of(part), hashed, f"{part} array<long>")
-    items = items.selectExpr("item_id", "concat(question, answer) AS words", "size(question) AS question_words")
-    items = materialize(items.where(F.size("words") >= matching.phrase_words))
-    n_items, n_words = items.selectExpr("count(*)", "coalesce(sum(size(words)), 0)").first()
-    n_parts = -(-n_words // matching.max_index_words)
+    given = materialize(_items(benchmark))
+    size = F.when(F.size("words") >= matching.phrase_words, F.size("words"))
+    n_given, n_items, n_words = given.agg(F.count("*"), F.count(size), F.coalesce(F.sum(size), F.lit(0))).first()
+    if n_given > n_items:
+        log.warning("%d benchmark items are too short to search for; unsearched_items lists them", n_given - n_items)
+    items, n_parts = given.where(size.isNotNull()), -(-n_words // matching.max_index_words)
     for part in range(n_parts):
         in_part = F.pmod(F.xxhash64("item_id", "words"), F.lit(n_parts)) == part
-        terms = items.select(F.explode(F.array_distinct("words")).alias("term"), in_part.alias("needed"))
+        paired = annotate(items, F.col("words"), pairs, "pairs array<long>")
+        terms = paired.select(F.explode(F.array_distinct("pairs")).alias("term"), in_part.alias("needed"))
         terms = terms.groupBy("term").agg(F.count("*").alias("items"), F.bool_or("needed").alias("needed"))
         own_terms = terms.where("needed").toArrow().sort_by("term")
-        yield LeakFinder(items.where(in_part).toArrow(), own_terms, n_items, n_words / n_items, matching)
+        if len(own_terms):
+            yield LeakFinder(items.where(in_part).toArrow(), own_terms, n_items, n_words / n_items - 1, matching)
+
+
+def _search(docs: DataFrame, text: str, finder: Broadcast[LeakFinder], name: str) -> DataFrame:
+    return annotate(docs, text_of(text), lambda texts: [finder.value.leaks(texts)], f"{name} {_LEAKS}")
 
 
-def _search(docs: DataFrame, text: str, finder: LeakFinder, gathered: str) -> DataFrame:
-    shared, fresh = share(docs.sparkSession, finder), unused_name(docs, "fresh")
-    searched = annotate(docs, text_of(text), lambda texts: [shared.value.leaks(texts)], f"{fresh} {_LEAKS}")
-    return searched.withColumn(gathered, F.concat(gathered, fresh)).drop(fresh)
+def _add_hits(hits: DataFrame | None, docs: DataFrame, text: str, finder: LeakFinder) -> DataFrame:
+    """Search for one more part of the benchmark. Only the ``digest`` and ``found`` of leaking texts are written."""
+    shared = share(docs.sparkSession, finder)
+    searched = _search(docs.select(text_of(text).alias("text")), "text", shared, "found")
+    new = searched.select(F.sha2("text", 256).alias("digest"), F.explode_outer("found").alias("found")).dropna()
+    hits = materialize(new.distinct() if hits is None else hits.union(new.distinct()), replacing=hits)
+    shared.unpersist()
+    return hits
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", matching: Matching = Matching()) -> DataFrame:
     """Add ``contaminated`` and ``leaks``, given a ``benchmark`` of ``item_id, question, answer``.
 
-    ``leaks`` lists, by item id, each leaked item where it stands most fully: its BM25 ``score``, the shares of its
-    question and answer found there (null if it has none) and its ``longest_run`` of words. Phrases that lie far apart
-    in a long text do not add up. A null or empty text leaks nothing. An item of fewer words than a phrase cannot be
-    told from ordinary prose and is never reported; a repeated item counts once.
+    ``leaks`` lists, by item id, each leaked item where it stands most fully, or first among equals: its BM25 ``score``,
+    the shares of its question and answer found there (null if it has none) and its ``longest_run`` of words. Texts are
+    searched whole, but phrases that lie far apart do not add up. A null or empty text leaks nothing. A repeated item
+    counts once, and a warning tells how many are :func:`unsearched_items`. Repeated rows get the same result, input
+    columns named like a result are replaced, and no rows give no rows.
     """
-    if matching.passage_words < matching.run_words:
-        raise ValueError("A passage must be able to hold a run.")
-    gathered = unused_name(docs, "gathered")
-    docs, written = docs.withColumn(gathered, F.array().cast(_LEAKS)), None
-    for part, finder in enumerate(_finders(benchmark, matching)):
-        # Writing between parts keeps one index at a time in a worker's memory.
-        if part:
-            docs = written = materialize(docs, replacing=written)
-        docs = _search(docs, text, finder, gathered)
-    return docs.withColumns({"contaminated": F.size(gathered) > 0, "leaks": F.sort_array(gathered)}).drop(gathered)
+    if not 2 <= matching.phrase_words <= matching.run_words <= matching.passage_words:
+        raise ValueError("A passage must be able to hold a run, a run a phrase, and a phrase two words.")
+    hits, last, leaks = None, None, unused_name(docs, "gathered")
+    for finder in _finders(benchmark, matching):
+        hits, last = last and _add_hits(hits, docs, text, last), finder
+    if last:
+        docs = _search(docs, text, share(docs.sparkSession, last), leaks)
+    else:
+        docs = docs.withColumn(leaks, F.array().cast(_LEAKS))
+    if hits is not None:
+        packed = docs.select(F.struct("*").alias("row"), F.sha2(text_of(text), 256).alias("digest"))
+        joined = lookup(packed, hits.groupBy("digest").agg(F.collect_list("found").alias("found")), ["digest"], "left")
+        both = F.concat(F.col("row")[leaks], F.coalesce("found", F.array().cast(_LEAKS)))
+        docs = joined.select(F.col("row").withField(leaks, both).alias("row")).select("row.*")
+    return docs.withColumns({"contaminated": F.size(leaks) > 0, "leaks": F.sort_array(leaks)}).drop(leaks)
 
 
 def drop_contaminated(
