@@ -6,6 +6,7 @@ Every address, number and credential in this file is made up for the tests.
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -91,6 +92,13 @@ def test_held_out_precision_recall_and_calibration():
         ("pay to DE89 3704 0044 0532 0130 00 please", "pay to [IBAN] please"),
         ("seen at 2001:db8::8a2e:7334 twice", "seen at [IP] twice"),
         ("set password=9f1c2e7ab0d34c55e1 first", "set password=[SECRET] first"),
+        ("my password is Tr0ub4dor3, remember", "my password is [SECRET], remember"),
+        ("use postgres://user:password@host/db here", "use postgres://user:[SECRET]@host/db here"),
+        ("a -----BEGIN PRIVATE KEY-----\nbm90IGEga2V5+/==\n-----END PRIVATE KEY----- b", "a [SECRET] b"),
+        ("the keyboard: mechanical_switches", None),
+        ("author: Shakespeare1616", None),
+        ("token = tokenizer.encode(text)", None),
+        ("the password is incorrect, and the key is patience", None),
         ("order 4111111111111112 left on 2024-03-15 at 10:45:00", None),
         ("ISBN 978-3-16-148410-0, total 1 250 000 in version 2.0", None),
         ("commit 8f40a6af40009d6a464f8895924c39cf8cf69077 note: internationalization", None),
@@ -100,6 +108,20 @@ def test_format_and_context_decide(text, expected):
     assert redact(text, default_detector().detect([text])[0]) == (expected or text)
 
 
+def test_a_megabyte_of_figures_takes_seconds_and_hides_no_number_at_its_end():
+    rng, detector = random.Random(0), default_detector()
+    figures = " ".join(str(rng.randrange(100)) for _ in range(350_000))
+    started = time.perf_counter()
+    (spans,) = detector.detect([f"{figures}, call 415-555-0134"])
+    assert time.perf_counter() - started < 30
+    assert list(spans) == [("phone", len(figures) + 7, len(figures) + 19)]
+
+
+def test_a_text_is_judged_alike_whatever_else_is_in_its_batch():
+    texts = [text for text, _ in made_up_examples(150, seed=5)]
+    assert default_detector().detect(texts) == [default_detector().detect([text])[0] for text in texts]
+
+
 def test_overlapping_spans_become_one_marker():
     assert redact("0123456789", [Span("phone", 1, 5), Span("card", 2, 7), Span("ip", 3, 4)]) == "0[PHONE]789"
 

@@ -6,7 +6,7 @@ detector is a few dozen small trees and is broadcast; the corpus is read once an
 
 from collections.abc import Iterable
 from functools import cache
-from itertools import batched
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +17,17 @@ from wallchart.llm.batches import annotate, share
 from wallchart.llm.columns import text_of, unused_name
 from wallchart.llm.pii.boosting import fit_calibration, fit_trees, sigmoid
 from wallchart.llm.pii.examples import made_up_examples
-from wallchart.llm.pii.features import describe
-from wallchart.llm.pii.spans import KINDS, Span, candidate_spans, certain_spans, in_order
+from wallchart.llm.pii.features import describe, describe_in, joined
+from wallchart.llm.pii.spans import (
+    KINDS,
+    Span,
+    candidate_spans,
+    certain_spans,
+    in_order,
+    number_candidates,
+    worded_candidates,
+)
+from wallchart.llm.ragged import Ragged, distinct_strings
 
 Example = tuple[str, list[Span]]
 
@@ -55,18 +64,28 @@ class Detector:
             self.thresholds[kind] = _THRESHOLDS[np.argmin(errors)]
 
     def probabilities(self, rows: np.ndarray) -> np.ndarray:
-        """The calibrated probability that each described candidate is personal data."""
-        return sigmoid(self._slope * self._trees.margins(rows) + self._intercept)
+        """The calibrated probability that each described candidate is personal data. Equal rows are scored once."""
+        distinct, places = distinct_strings(Ragged(rows.ravel(), np.arange(len(rows) + 1) * rows.shape[1]))
+        margins = self._trees.margins(distinct.values.view(rows.dtype).reshape(-1, rows.shape[1]))
+        return sigmoid(self._slope * margins + self._intercept)[places]
 
     def detect(self, texts: list[str]) -> list[dict[Span, float | None]]:
         """For each text, its spans in order, with the model's probability; None stands for a certain span."""
         accepted: list[dict[Span, float]] = [{} for _ in texts]
-        candidates = ((row, span) for row, text in enumerate(texts) for span in candidate_spans(text))
-        for batch in batched(candidates, _CANDIDATES_AT_ONCE):
-            chances = self.probabilities(describe([(texts[row], span) for row, span in batch]))
-            for (row, span), chance in zip(batch, chances.tolist()):
-                if chance >= self.thresholds[span.kind]:
-                    accepted[row][span] = chance
+        whole, starts = joined(texts)
+        worded = (
+            (KINDS.index(kind), base + start, base + end)
+            for text, base in zip(texts, starts.tolist())
+            for kind, start, end in in_order(worded_candidates(text))
+        )
+        batches = (np.array(batch).T for batch in batched(worded, _CANDIDATES_AT_ONCE))
+        thresholds = np.array([self.thresholds[kind] for kind in KINDS])
+        for found in (found for found in chain(batches, number_candidates(whole)) if found.size):
+            chances = self.probabilities(describe_in(whole, found))
+            passed = chances >= thresholds[found[0]]
+            for (kind, start, end), chance in zip(found.T[passed].tolist(), chances[passed].tolist()):
+                row = np.searchsorted(starts, start, "right") - 1
+                accepted[row][Span(KINDS[kind], start - int(starts[row]), end - int(starts[row]))] = chance
         return list(map(_select, texts, accepted))
 
 
@@ -112,7 +131,9 @@ def redact(text: str, spans: Iterable[Span]) -> str:
 def find_personal_data(docs: DataFrame, detector: Detector, text: str = "text") -> DataFrame:
     """Add ``spans``: ``kind, start, end`` in code points, whether ``certain``, and otherwise the ``probability``.
 
-    Spans come by start, then kind, and may overlap. A null or empty text has none. Texts are searched whole.
+    Spans come by start, then kind, and may overlap. A null or empty text has none. Texts are searched whole. Of
+    overlapping candidates that are equally likely the longer wins. Repeated rows get the same spans, an input column
+    ``spans`` is replaced, and no rows give no rows.
     """
     shared = share(docs.sparkSession, detector)
 

@@ -54,9 +54,11 @@ _PERSONAL = {
         "IBAN |IBAN: |account |Konto ",
     ),
     "secret": (
-        "|".join(prefix + ("<B16>" if prefix.isupper() else "<m20-36>") for prefix in KEY_PREFIXES),
-        "<x16-64>|<m12-44>|<p8-18>|<a5-9><d1-4>",
-        'password=|Password: |pwd=|token = "|api_key: |secret="|access_token=|Passwort: |API_KEY=',
+        "|".join(prefix + ("<B16>" if prefix.isupper() else "<m20-36>") for prefix in KEY_PREFIXES)
+        + "|-----BEGIN <A2-7> PRIVATE KEY-----\n<m20-64>\n<m4-64>\n-----END <A2-7> PRIVATE KEY-----",
+        "<x16-64>|<m12-44>|<p8-18>|<a5-9><d1-4>|<A1><a4-9><d1-4>|<A1><a4-9><d1-4>!",
+        'password=|Password: |pwd=|token = "|api_key: |secret="|access_token=|Passwort: |API_KEY='
+        "|my password is |the password was |the key is |<a4-8>://<a3-8>:|<a4-8>://<a3-8>:",
     ),
 }
 # Harmless formats, and the words that may announce them.
@@ -82,6 +84,15 @@ _HARMLESS = (
         "|https://<a4-9>.<a3>/<a3-9>/<d3-8>|<a3-8> at <a4-8>.<a2-3>|<a3-8>@<d1>.<d1-2>.<d1>",
         'note: |mode=|name = "|see |title: ',
     ),
+    (
+        "<a4-10>_<a4-9>|<A1><a4-11><d1-4>|<a4-9><d1-4>|<A1><a3-8><A1><a3-8>|<a3-8>-<a3-8>",
+        "<a3-9>: |<a3-9>=|<a3-9> = |keyword: |authors: |tokenizer=|monkey: ",
+    ),
+    (
+        "<a2-9>.<a3-9>(<a0-6>)|<a3-8>_<a3-8>(<a0-6>)|<a2-9>.<a3-9>|<a2-8>.<a3-8>_<a3-8>|<a3-9>[<d1>]|${<A3-9>_<A3-6>}",
+        "token = |key = |password = |secret: |api_key=",
+    ),
+    ("<a4-12>|<a3-8>-<a3-9>", "the password is |the key is |the secret was |token is |key: "),
 )
 
 
@@ -104,11 +115,13 @@ def _mention(rng: random.Random) -> tuple[str | None, str, str]:
     if rng.random() < 0.5:
         formats, cues = rng.choice(_HARMLESS)
         return None, _fill(cues, rng) if rng.random() < 0.4 else "", _fill(formats, rng)
-    kind = rng.choice([*_PERSONAL, "phone", "secret"])
+    kind = rng.choice([*_PERSONAL, "phone", "secret", "secret"])
     evident, announced, cues = _PERSONAL[kind]
     needs_cue = bool(announced) and rng.random() < 0.4
     value = _with_check_digits(kind, _fill(announced if needs_cue else evident, rng))
-    return kind, _fill(cues, rng) if needs_cue or rng.random() < 0.3 else "", value
+    cue = _fill(cues, rng) if needs_cue or rng.random() < 0.3 else ""
+    # In an address, even a plain word is a password.
+    return kind, cue, _fill("<a4-10>|<m6-16>", rng) if "://" in cue else value
 
 
 def made_up_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
@@ -122,5 +135,6 @@ def made_up_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Span
             text += cue
             if kind:
                 spans.append(Span(kind, len(text), len(text) + len(value)))
-            text += value + '"' * cue.count('"') + rng.choice([" ", " ", " ", ". ", ", ", "\n"])
+            host = _fill("@<a2-9>/<a3-8>|@<a2-9>:<d4>|@<a2-9>|@<a2-9>.<a3-8>/", rng) if "://" in cue else ""
+            text += value + host + '"' * cue.count('"') + rng.choice([" ", " ", " ", ". ", ", ", "\n"])
         yield text, spans

@@ -1,24 +1,31 @@
-"""What the trees know about a candidate: its format, and the words and characters around it."""
+"""What the trees know about a candidate: its format, and the words and characters around it.
+
+Candidates overlap heavily, so the text around them is searched and summed once and each looks its figures up.
+"""
 
 import ipaddress
 import math
 import re
 from collections import Counter
+from collections.abc import Callable
 
 import numpy as np
 
-from wallchart.llm.pii.spans import KINDS, Span, digits_of, is_address, passes_luhn
+from wallchart.llm.pii.spans import KINDS, Span, is_address
+from wallchart.llm.ragged import offsets_of
 
-_CONTEXT = 32
+CONTEXT = 32
+_GROUPS_LOOKED_AT = 8
 # Words that tell what the value after them is. The last group announces harmless values.
 _CUES = {
     "email": "mail|contact|write|correo|courriel",
     "ip": r"\bip|host|address|server|client|login",
-    "card": "card|visa|amex|credit|karte|carte|tarjeta",
-    "phone": r"phone|\bt[eé]l|call|mobil|fax|\bcell|handy|móvil",
+    "card": r"\bcard|visa|amex|credit|karte|carte|tarjeta",
+    "phone": r"phone|\bt[eé]l|\bcall|mobil|fax|\bcell\b|handy|móvil",
     "ssn": "ssn|social security|taxpayer",
     "iban": "iban|account|konto|compte|cuenta",
-    "secret": "passw|pwd|secret|token|key|bearer|auth|contraseña|mot de passe",
+    "secret": r"pass(?:w|code|phrase)|pwd|bearer|authoriz|contraseña|mot de passe"
+    r"|(?:secret|token|(?<![a-z])(?:api|access|secret)?key|(?<![a-z])auth)(?![a-z])",
     "harmless": r"order|invoice|isbn|version|build|commit|sha|md5|checksum|\bid\b|\bref|serial|tracking|total|price",
 }
 _CUE = re.compile("|".join(f"(?P<{kind}>{words})" for kind, words in _CUES.items()), re.IGNORECASE)
@@ -26,7 +33,9 @@ _CUE = re.compile("|".join(f"(?P<{kind}>{words})" for kind, words in _CUES.items
 KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "glpat-", "sk_live_", "xoxb-")
 _DATE = re.compile(r"(?<!\d)(?:(?:19|20)\d\d[-/.][01]?\d[-/.][0-3]?\d|[0-3]?\d[-/.][0-3]?\d[-/.](?:19|20)\d\d)(?!\d)")
 _GROUP = re.compile("[0-9]+")
-_NUMBER_BEFORE, _NUMBER_AFTER = re.compile(r"[0-9]([ ()./,:-]{0,3})\Z"), re.compile(r"([ ()./,:-]{0,3})[0-9]")
+_SPELLING = re.compile("dot", re.IGNORECASE), re.compile(" at ", re.IGNORECASE)
+_ASSIGNMENT = re.compile(r"""(?:[=:]|\b(?:is|was)(?= ))["' ]{0,3}""")
+_LUHN_DOUBLES = np.array([sum(divmod(2 * digit, 10)) for digit in range(10)])
 
 
 def iban_remainder(value: str) -> int:
@@ -42,72 +51,131 @@ def _is_ipv6(value: str) -> bool:
         return False
 
 
-def _well_formed(kind: str, value: str) -> bool:
-    match kind:
-        case "email":
-            return value[-2:].isalpha()
-        case "ip":
-            return is_address(value) or _is_ipv6(value)
-        case "card":
-            return passes_luhn(digits_of(value))
-        case "phone":
-            return value.count("(") == value.count(")")
-        case "ssn":
-            return [len(group) for group in _GROUP.findall(value)] == [3, 2, 4]
-        case "iban":
-            return iban_remainder(value) == 1
-    return value.startswith(KEY_PREFIXES)
+# The checks that look at a value as a string.
+_CHECKS = {
+    "email": lambda value: value[-2:].isalpha(),
+    "ip": lambda value: is_address(value) or ":" in value and _is_ipv6(value),
+    "iban": lambda value: iban_remainder(value) == 1,
+    "secret": lambda value: value.startswith((*KEY_PREFIXES, "-----BEGIN ")),
+}
 
 
 def _entropy(value: str) -> float:
     return -sum(count / len(value) * math.log2(count / len(value)) for count in Counter(value).values())
 
 
-def _format(kind: str, value: str) -> list[float]:
-    groups = _GROUP.findall(value) or [""]
-    sizes = [len(group) for group in groups]
-    return [
-        *(kind == other for other in KINDS),
-        _well_formed(kind, value),
-        len(value),
-        _entropy(value),
-        sum(map(str.isupper, value)) / len(value),
-        sum(map(str.islower, value)) / len(value),
-        *(sum(sizes), len(sizes), min(sizes), max(sizes), sizes[0], sizes[-1]),
-        int(groups[0][:1] or -1),
-        *(value.count(mark) for mark in " .-/(+@"),
-        sum(mark in value for mark in " .-/"),
-        bool(_DATE.search(value)),
-        "dot" in value.lower(),
-        " at " in value.lower(),
-    ]
-
-
-def _neighbour(character: str, number: re.Match | None) -> list[float]:
-    """What a span touches, and whether its number goes on: 0 if not, 1 after a space, 2 after some other mark."""
-    goes_on = 0 if not number else 1 if number[1] == " " else 2
-    return [character.isalnum(), not character.strip(), character in ("+", "(", "-", "_"), goes_on]
-
-
-def _context(kind: str, before: str, after: str) -> list[float]:
-    cues = list(_CUE.finditer(before))
-    nearest = cues[-1].lastgroup if cues else None
-    distance = len(before) - cues[-1].end() if cues else _CONTEXT
-    return [
-        distance if nearest == kind else _CONTEXT,
-        distance if nearest != kind else _CONTEXT,
-        before.rstrip("\"' ").endswith(("=", ":")),
-        *_neighbour(before[-1:], _NUMBER_BEFORE.search(before)),
-        *_neighbour(after[:1], _NUMBER_AFTER.match(after)),
-    ]
+def _surroundings(text: str, start: np.ndarray, end: np.ndarray) -> tuple[str, np.ndarray]:
+    """Only the parts of a text that lie near a span, with blank lines between them, and how far each span has moved."""
+    order = np.argsort(start)
+    lows, highs = np.maximum(start[order] - CONTEXT - 1, 0), np.maximum.accumulate(end[order]) + 4
+    opens = np.append(True, lows[1:] > highs[:-1])
+    gap = "\n" * CONTEXT
+    parts = [gap + text[low:high] for low, high in zip(lows[opens], highs[np.append(opens[1:], True)])]
+    moved = np.empty_like(start)
+    moved[order] = (offsets_of(list(map(len, parts)))[:-1] + CONTEXT - lows[opens])[np.cumsum(opens) - 1]
+    return "".join(parts) + gap, moved
+
+
+class _Candidates:
+    """Some spans of one text, whose features are worked out for all of them at once."""
+
+    def __init__(self, text: str, kinds: np.ndarray, start: np.ndarray, end: np.ndarray):
+        self.text, moved = _surroundings(text, start, end)
+        self.kinds, self.start, self.end = kinds, start + moved, end + moved
+        self.characters = np.frombuffer(self.text.encode("utf-32-le"), "<U1")
+        self.is_digit = self._among("0123456789")
+
+    def _among(self, marks: str) -> np.ndarray:
+        return np.isin(self.characters.view("<u4"), list(map(ord, marks)))
+
+    def _count(self, marked: np.ndarray) -> np.ndarray:
+        sums = offsets_of(marked)
+        return sums[self.end] - sums[self.start]
+
+    def _matches(self, pattern: re.Pattern) -> np.ndarray:
+        """The starts and ends of a pattern's matches, and of an empty one beyond all spans."""
+        return np.array([*(match.span() for match in pattern.finditer(self.text)), [len(self.text) - 1] * 2]).T
+
+    def _hold(self, pattern: re.Pattern) -> np.ndarray:
+        starts, ends = self._matches(pattern)
+        return ends[np.searchsorted(starts, self.start)] <= self.end
+
+    def _pass_luhn(self) -> np.ndarray:
+        digits, before = self.characters[self.is_digit].view("<u4") - ord("0"), offsets_of(self.is_digit)
+        is_odd = np.arange(len(digits)) % 2 == 1
+        sums = np.array([offsets_of(np.where(doubled, _LUHN_DOUBLES[digits], digits)) for doubled in (~is_odd, is_odd)])
+        first, stop = before[self.start], before[self.end]
+        return (sums[stop % 2, stop] - sums[stop % 2, first]) % 10 == 0
+
+    def _each(self, function: Callable[[str], float], chosen: np.ndarray) -> np.ndarray:
+        results = np.zeros(len(chosen))
+        results[chosen] = [function(self.text[start:end]) for start, end in zip(self.start[chosen], self.end[chosen])]
+        return results
+
+    def format(self) -> list[np.ndarray]:
+        is_kind, length = {kind: self.kinds == number for number, kind in enumerate(KINDS)}, self.end - self.start
+        marks = {mark: self._count(self._among(mark)) for mark in (*" .-/()+@_:", "[{<$")}
+        starts, ends = self._matches(_GROUP)
+        first = np.searchsorted(ends, self.start, "right")
+        groups, steps = np.searchsorted(starts, self.end) - first, np.arange(_GROUPS_LOOKED_AT)[:, None]
+        sizes = (ends - starts)[first + np.minimum(steps, np.maximum(groups - 1, 0))] * (groups > 0)
+
+        well_formed = is_kind["card"] & self._pass_luhn() | is_kind["phone"] & (marks["("] == marks[")"])
+        well_formed |= is_kind["ssn"] & (groups == 3) & (sizes[0] == 3) & (sizes[1] == 2)
+        for kind, check in _CHECKS.items():
+            well_formed |= self._each(check, is_kind[kind] & ((kind != "ip") | (marks[" "] == 0))) > 0
+        return [
+            *is_kind.values(),
+            *(well_formed, length, self._each(_entropy, is_kind["secret"])),
+            *(self._count(is_case(self.characters)) / length for is_case in (np.strings.isupper, np.strings.islower)),
+            *(self._count(self.is_digit), groups, sizes.min(axis=0), sizes.max(axis=0), sizes[0], sizes[-1]),
+            self.characters.view("<u4")[starts[first]] * (groups > 0),
+            *marks.values(),
+            sum(marks[mark] > 0 for mark in " .-/"),
+            *map(self._hold, (_DATE, *_SPELLING)),
+        ]
+
+    def _neighbour(self, at: np.ndarray, step: int) -> list[np.ndarray]:
+        """What a span touches, and whether its number goes on: 0 if not, 1 after a space, 2 after some other mark."""
+        is_mark, is_space = self._among(" ()./,:-"), self._among(" ")
+        goes_on, between = np.zeros(len(at)), np.ones(len(at), bool)
+        for gap in range(4):
+            goes_on += (between & self.is_digit[at + gap * step]) * (2 - ((gap == 1) & is_space[at]))
+            between &= is_mark[at + gap * step]
+        touched = self.characters[at]
+        marks = (self._among(own)[at] for own in ("+(-_", "@", ":"))
+        return [np.strings.isalnum(touched), np.strings.isspace(touched), *marks, goes_on]
+
+    def context(self) -> list[np.ndarray]:
+        cues = [(0, 0, -1), *((*cue.span(), list(_CUES).index(cue.lastgroup)) for cue in _CUE.finditer(self.text))]
+        starts, ends, kinds = np.array(cues).T
+        nearest = np.searchsorted(ends, self.start, "right") - 1
+        distance = np.where(self.start - starts[nearest] <= CONTEXT, self.start - ends[nearest], CONTEXT)
+        return [
+            np.where(kinds[nearest] == self.kinds, distance, CONTEXT),
+            np.where(kinds[nearest] != self.kinds, distance, CONTEXT),
+            np.isin(self.start, self._matches(_ASSIGNMENT)[1]),
+            *self._neighbour(self.start - 1, -1),
+            *self._neighbour(self.end, 1),
+        ]
+
+
+def describe_in(text: str, candidates: np.ndarray) -> np.ndarray:
+    """One row of features for each column of ``candidates``: the number of a kind, and a start and end in the text."""
+    spans = _Candidates(text, *candidates)
+    return np.ascontiguousarray(np.array(spans.format() + spans.context(), np.float32).T)
+
+
+def joined(texts: list[str]) -> tuple[str, np.ndarray]:
+    """The texts as one, so far apart that none is context for another, and where each of them starts."""
+    gap = "\n" * (CONTEXT + 1)
+    return gap.join(texts), offsets_of([len(text) + len(gap) for text in texts])[:-1]
 
 
 def describe(candidates: list[tuple[str, Span]]) -> np.ndarray:
     """One row of features for each text and span."""
-    return np.array(
-        [
-            _format(kind, text[start:end]) + _context(kind, text[max(start - _CONTEXT, 0) : start], text[end : end + 4])
-            for text, (kind, start, end) in candidates
-        ],
-        np.float32,
-    )
+    texts = list(dict.fromkeys(text for text, _ in candidates))
+    whole, starts = joined(texts)
+    base = dict(zip(texts, starts.tolist()))
+    rows = [(KINDS.index(kind), base[text] + start, base[text] + end) for text, (kind, start, end) in candidates]
+    return describe_in(whole, np.array(rows).T)

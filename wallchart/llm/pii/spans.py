@@ -8,6 +8,8 @@ import string
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
+import numpy as np
+
 CERTAIN_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*CERTAIN_KINDS, "ssn", "iban", "secret")
 
@@ -27,11 +29,16 @@ _EMAIL_SIGNS = ("@", "at]", "at)", "AT]", "AT)", " dot ", " DOT ")
 _IPV6 = re.compile(r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])")
 _IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
 _ASSIGNED = re.compile(r"""[=:] {0,2}["']?([^\s"',;=:]{5,}[^\s"',;=:.])""")
+_TELLING_SIGNS = ("assword", "asscode", "assphrase", "key", "token", "secret")
+_TOLD = re.compile(rf"""(?:{"|".join(_TELLING_SIGNS)}) (?:is|was) ["']?([^\s"',;]{{3,}}[^\s"',;.])""")
+_IN_ADDRESS = re.compile(r"://[^\s/:@]*+:([^\s/@]++)@")
+_PRIVATE_KEY = re.compile(r"-----BEGIN [A-Z ]{0,20}PRIVATE [A-Z ]++-----(?:[^-]++|-(?!-))*+-----END [A-Z ]++-----")
 _CODE_LIKE = re.compile(r"[0-9]|[A-Z]{8}")
 _OPAQUE = re.compile(r"(?<![\w-])[A-Za-z0-9_-]{20,}+(?!\w)")
 # How many digits each kind of number can have.
 _DIGIT_COUNTS = {"ip": range(4, 13), "card": range(13, 20), "phone": range(7, 16), "ssn": range(9, 10)}
 _MOST_GROUPS = 7
+_GROUPS_AT_ONCE = 4096
 
 
 class Span(NamedTuple):
@@ -92,29 +99,47 @@ def certain_spans(text: str) -> list[Span]:
     return in_order(spans)
 
 
-def _numbers(text: str) -> Iterator[Span]:
-    """Every stretch of neighbouring digit groups, as each kind of number that has so many digits."""
-    for run in _NUMBER_GROUPS.finditer(text):
-        groups = [group.span() for group in _DIGITS.finditer(text, *run.span())]
-        for first, (start, _) in enumerate(groups):
-            digits = 0
-            for taken, (group_start, end) in enumerate(groups[first : first + _MOST_GROUPS], 1):
-                digits += end - group_start
-                for kind, counts in _DIGIT_COUNTS.items():
-                    if digits in counts and (kind != "ip" or taken == 4):
-                        yield Span(kind, start - (kind == "phone" and text.endswith(("+", "("), 0, start)), end)
-
+def number_candidates(text: str) -> Iterator[np.ndarray]:
+    """Every stretch of neighbouring digit groups, as each kind of number that has so many digits.
 
-def candidate_spans(text: str) -> list[Span]:
-    """Whatever might be personal data. Candidates overlap freely, and most are harmless."""
+    A table of figures has several per group, so they come in arrays whose rows are the kind's number, start and end.
+    """
+    runs = [run.span() for run in _NUMBER_GROUPS.finditer(text) if run.end() - run.start() > 3]
+    groups = ((number, *group.span()) for number, run in enumerate(runs) for group in _DIGITS.finditer(text, *run))
+    run, starts, ends = np.fromiter(groups, (np.int64, 3)).T
+    digits_before = np.append(0, np.cumsum(ends - starts))
+    opened = np.fromiter((text.endswith(("+", "("), 0, start) for start in starts.tolist()), bool)
+    for at in range(0, len(run), _GROUPS_AT_ONCE):
+        first, more = np.mgrid[at : min(at + _GROUPS_AT_ONCE, len(run)), :_MOST_GROUPS]
+        first, last = first[first + more < len(run)], (first + more)[first + more < len(run)]
+        digits = (digits_before[last + 1] - digits_before[first]) * (run[first] == run[last])
+        found = []
+        for kind, counts in _DIGIT_COUNTS.items():
+            fits = (digits >= counts.start) & (digits < counts.stop) & ((kind != "ip") | (last - first == 3))
+            start = starts[first[fits]] - (opened[first[fits]] & (kind == "phone"))
+            found.append([np.full(len(start), KINDS.index(kind)), start, ends[last[fits]]])
+        yield np.hstack(found)
+
+
+def worded_candidates(text: str) -> set[Span]:
+    """The candidates that are more than digits: spelled-out addresses, account numbers and credentials."""
     spans = set()
     if any(sign in text for sign in _EMAIL_SIGNS):
         spans.update(Span("email", *match.span()) for match in _SPELLED_EMAIL.finditer(text))
     if ":" in text or "=" in text:
         spans.update(Span("ip", *match.span()) for match in _IPV6.finditer(text))
-        spans.update(Span("secret", *match.span(1)) for match in _ASSIGNED.finditer(text))
+        for pattern in (_ASSIGNED, _IN_ADDRESS):
+            spans.update(Span("secret", *match.span(1)) for match in pattern.finditer(text))
+    if any(sign in text for sign in _TELLING_SIGNS):
+        spans.update(Span("secret", *match.span(1)) for match in _TOLD.finditer(text))
     if _CODE_LIKE.search(text):
-        spans.update(_numbers(text))
         spans.update(Span("iban", *match.span()) for match in _IBAN.finditer(text))
-        spans.update(Span("secret", *match.span()) for match in _OPAQUE.finditer(text))
-    return in_order(spans)
+        for pattern in (_OPAQUE, _PRIVATE_KEY):
+            spans.update(Span("secret", *match.span()) for match in pattern.finditer(text))
+    return spans
+
+
+def candidate_spans(text: str) -> list[Span]:
+    """Whatever might be personal data. Candidates overlap freely, and most are harmless."""
+    numbers = {Span(KINDS[kind], *span) for found in number_candidates(text) for kind, *span in found.T.tolist()}
+    return in_order(numbers | worded_candidates(text))
