@@ -1,10 +1,13 @@
 """Shares, movement and slots of the weighted hash tree."""
 
+import json
+import math
 import zlib
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.support import documents
@@ -85,3 +88,27 @@ def test_query_on_the_sample(spark, sample_dir):
     assert {row.shard for row in rows} == set(range(16))
     assert {row.grown_shard for row in rows if row.grown_shard != row.shard} == {16}
     assert_gapless(rows)
+
+
+def test_shards_and_slots_equal_a_descent_in_plain_python(spark):
+    tree = [Shard(f"r{number % 3}", f"k{number % 2}", number, number % 4 * 1.5) for number in range(14)]
+
+    def hashed(key):
+        return xxhash.xxh64_intdigest(key.to_bytes(8, "little", signed=True), 42)
+
+    def descend(key):
+        def draw(path):
+            uniform = ((xxhash.xxh64_intdigest(json.dumps(path).encode(), hashed(key)) >> 12) + 0.5) / 2**52
+            return math.log(uniform) / sum(shard.weight for shard in tree if shard[: len(path)] == path)
+
+        path = ()
+        for depth in range(3):
+            path = max({shard[: depth + 1] for shard in tree if shard.weight and shard[:depth] == path}, key=draw)
+        return path
+
+    filled, expected = Counter(), {}
+    for key in sorted(range(-300, 300), key=lambda key: hashed(key) ^ 1 << 63):
+        path = descend(key)
+        expected[key] = (*path, filled[path])
+        filled[path] += 1
+    assert {row[0]: row[1:] for row in assign_shards(spark.range(-300, 300), tree, "id").collect()} == expected

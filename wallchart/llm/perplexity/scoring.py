@@ -93,7 +93,8 @@ def score_texts(
 
     Also added are ``n_tokens`` (words, with A-Z in lower case, and one end), ``n_known`` of them that occur in the
     training text, and as a yardstick the add-one ``unigram_score``. A null or empty text is just the end. All unknown
-    words are one more word of the vocabulary.
+    words are one more word of the vocabulary. Repeated rows get the same scores, input columns named like a result are
+    replaced, and no rows give no rows.
 
     Workers map the model and score texts where they lie. If it is larger than ``max_mapped_bytes``, or not on a
     mounted file system, batches of texts send for the entries that they need. The scores are the same either way.

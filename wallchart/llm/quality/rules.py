@@ -67,7 +67,8 @@ def judge(signals: DataFrame, rules: Sequence[Rule] = RULES, threshold: float =
     - ``base_failed``: fewer than 50 words, or over half of them repeated. Null and empty texts always fail.
     - ``kept``: not ``base_failed``, and ``quality`` at ``threshold`` or above.
 
-    Repeated rows vote once each and get the same verdict.
+    Repeated rows vote once each and get the same verdict. Input columns named like a signal or a result are replaced,
+    and no rows give no rows.
     """
     signals = materialize(signals)
     quality = fit_rules(signals, rules).probability([rule.vote() for rule in rules])

@@ -85,7 +85,7 @@ def assign_shards(docs: DataFrame, tree: Sequence[Shard], key: str = "doc_id") -
 
     Slots follow a hash of the key, so a shard reads as a shuffle. Rows with equal keys, null included, share a shard
     and get consecutive slots. A large shard is numbered by many tasks. All columns are written once and shuffled, so
-    select only those that are wanted.
+    select only those that are wanted. Input columns named like a result are replaced, and no rows give no rows.
     """
     placed = with_fields(docs, placement(F.col(key), tree))
     packed = placed.select(

@@ -115,7 +115,8 @@ def count_tokens(docs: DataFrame, vocabulary_path: str, text: str = "text") -> D
     """Add ``n_bytes`` (UTF-8) and ``n_tokens``, as the ``tokenizers`` library counts them for the file given.
 
     No token is added, and a special token's string inside a text counts as that one token. A null or empty text has
-    0 of both. Texts of any length are counted whole.
+    0 of both. Texts of any length are counted whole. Repeated rows get the same counts, input columns named like a
+    result are replaced, and no rows give no rows.
     """
     counter = share(docs.sparkSession, TokenCounter(vocabulary_path))
 
