@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wallchart.llm.columns import unused_name
 from wallchart.llm.duplicates.near_duplicates import drop_near_duplicates
 from wallchart.llm.leaks.decontamination import drop_contaminated, split_items
 from wallchart.llm.pii.detector import default_detector, redact_personal_data
@@ -36,15 +37,20 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by markers, and make ``n_chars`` the length of the text. No row is dropped."""
-    return redact_personal_data(docs, default_detector()).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data by markers, and keep any ``n_chars`` the length of the text. No row is dropped."""
+    redacted = redact_personal_data(docs, default_detector())
+    return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add piece ``ids``, their byte spans in the text, ``n_tokens``, and whether the ids decode to that very text."""
-    encoded = encode_pieces(docs, tokenizer_path(PIECE_MODEL), decoded=True)
-    lossless = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return encoded.withColumns({"n_tokens": F.size("ids").cast("long"), "lossless": lossless}).drop("decoded")
+    """Add piece ``ids``, their byte ``starts`` and ``ends``, ``n_tokens``, and whether decoding is ``lossless``.
+
+    Input columns of these five names are replaced. A null or empty text has no pieces.
+    """
+    aside = unused_name(docs, "their_decoded")
+    encoded = encode_pieces(docs.withColumnRenamed("decoded", aside), tokenizer_path(PIECE_MODEL), decoded=True)
+    added = {"n_tokens": F.size("ids").cast("long"), "lossless": F.col("decoded") == F.coalesce("text", F.lit(""))}
+    return encoded.withColumns(added).drop("decoded").withColumnRenamed(aside, "decoded")
 
 
 STAGES: list[tuple[str, Stage]] = [
