@@ -27,10 +27,15 @@ from wallchart.llm.tokens.pieces import encode_pieces
 
 ITEM = prose(900, 30)
 # Names that the operators use for results or along the way.
-CLASHING = "kept score ids shard n_tokens runs keep_id".split()
+CLASHING = "kept score ids shard n_tokens runs keep_id decoded".split()
 CLASHING += "id row fields fresh gathered redacted node size turn copy place _slice".split()
 
 
+@cache
+def long_text():
+    return prose(7, 500_000)
+
+
 @cache
 def one_language():
     return LanguageModel(["kaki"], ["aa"], Training(bucket_bits=8))
@@ -77,6 +82,17 @@ def test_clashing_columns_are_replaced_or_left_alone_and_no_rows_give_no_rows(sp
         assert {column for column, value in row.asDict().items() if value != "mine"} == set(empty.columns)
 
 
+@pytest.mark.parametrize("name", [name for name in OPERATORS if name not in ("leaks", "shards", "periodic runs")])
+def test_a_text_of_several_megabytes_goes_through(spark, name):
+    docs = documents(spark, [long_text(), "short"])
+    assert OPERATORS[name](docs).select(F.xxhash64("*")).distinct().count() == 2
+
+
+def test_a_leak_is_found_at_the_end_of_several_megabytes(spark, folder):
+    docs = documents(spark, [f"{long_text()} {ITEM}", long_text()])
+    assert [row.doc_id for row in corpus_pipeline.remove_benchmark_leaks(spark, docs, str(folder)).collect()] == [1]
+
+
 def test_every_stage_takes_effect(spark, folder):
     # The address is made up for the test.
     private = f"{prose(3, 80)} Write to jo@example.org today."
@@ -101,6 +117,7 @@ def test_an_empty_corpus_passes_through_all_stages(spark, folder):
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[1:]])
 def test_later_stages_keep_rows_with_nulls_and_empty_texts(spark, folder, stage):
     result = stage(spark, documents(spark, [None, "", "some words", None], [1, 2, None, None]), str(folder))
+    assert stage is corpus_pipeline.tokenize or result.columns == ["doc_id", "text"]
     assert sorted(str((row.doc_id, row.text)) for row in result.collect()) == sorted(
         map(str, [(1, None), (2, ""), (None, "some words"), (None, None)])
     )
