@@ -1,10 +1,12 @@
 """Near-duplicate groups against an exact all-pairs comparison, and the properties of their signatures."""
 
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, edited, prose, words_of
@@ -142,3 +144,15 @@ def test_rows_that_repeat_under_one_id_do_not_multiply_the_links(spark, tmp_path
 def test_query_equals_all_pairs_on_the_sample(spark, sample_dir):
     texts = {doc.doc_id: doc.text for doc in read_rows(sample_dir, "documents")}
     assert_same_rows(queries.near_duplicates(spark, sample_dir).collect(), exact_groups(texts))
+
+
+def test_a_full_tile_of_mutually_similar_sets_takes_little_memory():
+    side = crowds.TILE_SHINGLES // (384 + 60)
+    sets = [[*range(59), 1000 + number] for number in range(2 * side)]
+    tile = pa.table({"outsider": [True] * side + [False] * side, "root": range(2 * side), "shingles": sets})
+    tracemalloc.start()
+    links = crowds.link_tile(tile, 75)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert links.to_pydict() == {"a": [0] * (2 * side - 1), "b": list(range(1, 2 * side))}
+    assert peak < 50 << 20

@@ -1,5 +1,6 @@
 """Adding computed columns to a table, with the Python side fed pieces of bounded size."""
 
+import ctypes
 import pickle
 from collections.abc import Callable, Iterator, Sequence
 from typing import Any
@@ -36,6 +37,13 @@ def share[T](spark: SparkSession, model: T) -> Broadcast[T]:
     return spark.sparkContext.broadcast(_WithItsCode(model))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Workers are kept between tasks, each at its peak size otherwise."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def pieces(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut rows of these sizes into consecutive slices that exceed ``limit`` by less than their first row."""
     bounds = run_offsets(np.cumsum(sizes, dtype=np.int64) // limit).tolist()
@@ -80,5 +88,6 @@ def annotate(
             for piece in split_values(batch, piece_size):
                 arrays = [pa.array(values, field.type) for values, field in zip(compute(piece), fields, strict=True)]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+        release_memory()
 
     return with_fields(rows, annotations(source))

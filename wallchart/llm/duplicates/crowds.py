@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wallchart.llm.batches import release_memory
 from wallchart.llm.columns import broadcast_if_few
 from wallchart.llm.duplicates.union_find import unite
 from wallchart.llm.ragged import Ragged
@@ -22,7 +23,7 @@ from wallchart.runtime.skew import lookup
 TILE_SHINGLES, _DOCUMENT_WEIGHT = 1 << 20, 384
 # Outsiders are cut into at least this many rows of tiles, unless those would be narrower than this.
 _FEWEST_ROWS, _NARROWEST_TILE = 4, 1 << 14
-_COLUMNS_AT_ONCE = 2048
+_ROWS_AT_ONCE, _COLUMNS_AT_ONCE = 64, 512
 _LINKS = "a long, b long"
 
 
@@ -76,28 +77,45 @@ def _overlaps(left: Ragged, right: Ragged) -> np.ndarray:
     common = np.intersect1d(left.values, right.values)
     sides = []
     for sets in (left, right):
-        shared = np.flatnonzero(np.isin(sets.values, common))
-        sides.append((sets.n_rows, sets.owners()[shared], np.searchsorted(common, sets.values[shared])))
-
-    def membership(first: int, n_rows: int, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        matrix = np.zeros((n_rows, min(_COLUMNS_AT_ONCE, len(common) - first)), np.float32)
-        here = (columns >= first) & (columns < first + _COLUMNS_AT_ONCE)
-        matrix[rows[here], columns[here] - first] = 1
+        columns = np.searchsorted(common, sets.values).astype(np.int32)
+        shared = np.append(common, 0)[columns] == sets.values
+        sides.append(Ragged(columns, sets.offsets).where(shared & (columns < len(common))))
+
+    def membership(first: int, sets: Ragged) -> np.ndarray:
+        matrix = np.zeros((sets.n_rows, min(_COLUMNS_AT_ONCE, len(common) - first)), np.float32)
+        here = sets.where((sets.values >= first) & (sets.values < first + _COLUMNS_AT_ONCE))
+        matrix[here.owners(), here.values - first] = 1
         return matrix
 
-    overlaps = np.zeros((left.n_rows, right.n_rows))
+    overlaps = np.zeros((left.n_rows, right.n_rows), np.int32)
     for first in range(0, len(common), _COLUMNS_AT_ONCE):
-        overlaps += membership(first, *sides[0]) @ membership(first, *sides[1]).T
+        rows, columns = (membership(first, sets) for sets in sides)
+        for strip in _strips(left.n_rows):
+            overlaps[strip] += (rows[strip] @ columns.T).astype(np.int32)
     return overlaps
 
 
-def _link_tile(tile: pa.Table, percent: int) -> pa.Table:
-    sets, roots = Ragged.of_lists(tile["shingles"].combine_chunks()), tile["root"].to_numpy()
+def _strips(n_rows: int) -> list[slice]:
+    return [slice(first, first + _ROWS_AT_ONCE) for first in range(0, n_rows, _ROWS_AT_ONCE)]
+
+
+def link_tile(tile: pa.Table, percent: int) -> pa.Table:
+    """Unite strip by strip, so that pairs whose components have been joined already are never listed."""
+    sets = Ragged.of_lists(tile["shingles"].combine_chunks())
     rows, columns = (np.flatnonzero(tile["outsider"].to_numpy() == side) for side in (True, False))
-    left, right = sets.take(rows), sets.take(columns)
-    row, column = np.nonzero(similar_enough(_overlaps(left, right), left.lengths[:, None] + right.lengths, percent))
-    nodes, united = unite(np.stack([roots[rows[row]], roots[columns[column]]]))
-    return pa.table({"a": united[united != nodes], "b": nodes[united != nodes]})
+    overlaps, sizes = _overlaps(sets.take(rows), sets.take(columns)), sets.lengths
+    roots, labels = np.unique(tile["root"].to_numpy(), return_inverse=True)
+    united = np.arange(len(roots))
+    for strip in _strips(len(rows)):
+        left, right = united[labels[rows[strip]]], united[labels[columns]]
+        similar = similar_enough(overlaps[strip], sizes[rows[strip], None] + sizes[columns], percent)
+        row, column = np.nonzero(similar & (left[:, None] != right))
+        renamed = np.arange(len(roots))
+        linked, lowest = unite(np.stack([left[row], right[column]]))
+        renamed[linked] = lowest
+        united = renamed[united]
+    moved = united != np.arange(len(roots))
+    return pa.table({"a": roots[united[moved]], "b": roots[moved]})
 
 
 def link_crowds(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -120,6 +138,11 @@ def link_crowds(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         copies = F.explode(F.sequence(F.lit(0), F.col(across) - 1)).alias(across)
         return holders.select("crowd", place, copies, F.lit(own == "rows").alias("outsider"), "root", "shingles")
 
+    def link(tile: pa.Table) -> pa.Table:
+        links = link_tile(tile, percent)
+        release_memory()
+        return links
+
     # Of two documents in different components, at least one is outside the largest.
     tiles = dealt(members.where("root != majority"), "rows", "columns").unionByName(dealt(members, "columns", "rows"))
-    return tiles.groupBy("crowd", "rows", "columns").applyInArrow(lambda tile: _link_tile(tile, percent), _LINKS)
+    return tiles.groupBy("crowd", "rows", "columns").applyInArrow(link, _LINKS)

@@ -128,7 +128,7 @@ def near_duplicate_groups(
     sketches = materialize(_sketches(texts, similarity))
     takes_part = F.col("id").isNotNull() & (F.col("size") > 0)
     by_set = sketches.where(takes_part).groupBy("fingerprint")
-    nodes = by_set.agg(F.min("id").alias("node"), F.first("bands").alias("bands"))
+    nodes = materialize(by_set.agg(F.min("id").alias("node"), F.first("bands").alias("bands")))
     labels = with_roots(nodes.select("fingerprint", "node"), _roots(texts, nodes, similarity))
     component = F.when(takes_part, F.col("root")).otherwise(F.col("id"))
     return lookup(sketches, labels, ["fingerprint"], "left").select(

@@ -2,6 +2,7 @@
 
 import heapq
 from collections.abc import Mapping
+from functools import cache
 
 import numpy as np
 
@@ -21,7 +22,6 @@ class Merger:
     """Applies merge rules, ``(left, right) -> (rank, merged)``: lowest rank first, leftmost among equals."""
 
     def __init__(self, rules: Mapping[tuple[int, int], tuple[int, int]]):
-        self._rules = dict(rules)
         left, right, ranks, merged = np.array([pair + rule for pair, rule in rules.items()], np.int64).reshape(-1, 4).T
         keys = _pair_keys(left, right)
         order = np.argsort(keys)
@@ -71,9 +71,16 @@ class Merger:
         before, after = list(range(-1, end)), list(range(1, end + 2))
         queue: list[tuple[int, int, tuple[int, int]]] = []
 
+        @cache
+        def rule(left: int, right: int) -> tuple[int, int] | None:
+            key = np.uint64((left << 32 | right) * int(GOLDEN) % 2**64)
+            at = self._index.keys[:-1].searchsorted(key)
+            known = right >= 0 and at < len(self._merged) and self._index.keys[at] == key
+            return (int(self._priorities[at]), int(self._merged[at])) if known else None
+
         def offer(left: int) -> None:
-            if left >= 0 and (pair := (symbols[left], symbols[after[left]])) in self._rules:
-                heapq.heappush(queue, (self._rules[pair][0], left, pair))
+            if left >= 0 and (found := rule(*(pair := (symbols[left], symbols[after[left]])))):
+                heapq.heappush(queue, (found[0], left, pair))
 
         for left in range(end):
             offer(left)
@@ -81,7 +88,7 @@ class Merger:
             _, left, pair = heapq.heappop(queue)
             right = after[left]
             if (symbols[left], symbols[right]) == pair:
-                symbols[left], symbols[right] = self._rules[pair][1], -1
+                symbols[left], symbols[right] = rule(*pair)[1], -1
                 after[left], before[after[right]] = after[right], left
                 offer(before[left])
                 offer(left)

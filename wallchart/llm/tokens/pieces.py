@@ -66,15 +66,15 @@ class PieceCodec:
         character_map = CharacterMap(model.character_map) if model.character_map else None
         self._normalizer = Normalizer(character_map, model.dummy_prefix, model.squeeze_spaces)
         self._merger = _merger(model.pieces)
-        self._kinds = [piece.kind for piece in model.pieces]
-        self._surfaces = [_surface(piece, model) for piece in model.pieces]
-        self._surface_array = pa.array(self._surfaces, pa.large_binary())
-        self._widths = np.array([len(surface) for surface in self._surfaces], np.int32)
+        self._kinds = bytes(piece.kind for piece in model.pieces)
+        surfaces = [_surface(piece, model) for piece in model.pieces]
+        self._surfaces = pa.array(surfaces, pa.large_binary())
+        self._widths = np.array([len(surface) for surface in surfaces], np.int32)
         self._byte_ids = np.zeros(256, np.int32)
         self._character_ids = np.full(_CODE_POINTS, -1, np.int32)
         # No merge can cross between two characters whose touching bytes are neighbours in no piece.
         self._separable = np.tile(~utf8.is_continuation(np.arange(256)), 256)
-        for number, (kind, surface) in enumerate(zip(self._kinds, self._surfaces)):
+        for number, (kind, surface) in enumerate(zip(self._kinds, surfaces)):
             if kind == Kind.BYTE:
                 self._byte_ids[surface[0]] = number
             elif kind == Kind.NORMAL and len(characters := surface.decode()) == 1:
@@ -111,7 +111,7 @@ class PieceCodec:
 
     def decode(self, ids: Ragged) -> list[str]:
         """The text that each row of ids spells. An id outside the vocabulary raises ``IndexError``."""
-        spelled = Ragged.of_bytes(self._surface_array.take(ids.values))
+        spelled = Ragged.of_bytes(self._surfaces.take(ids.values))
         # A control piece spells nothing, but the bytes on either side of it cannot form one character.
         controls = Ragged(spelled.offsets[:-1], ids.offsets).where(spelled.lengths == 0)
         texts = []
@@ -125,7 +125,7 @@ class PieceCodec:
         _, dummy_prefix, squeeze_spaces = self._normalizer
         count = 0
         for number in ids if dummy_prefix or squeeze_spaces else ():
-            kind, surface = self._kinds[number], self._surfaces[number]
+            kind, surface = self._kinds[number], self._surfaces[number].as_py()
             count += kind == Kind.NORMAL and surface.startswith(b" ")
             if surface and not (squeeze_spaces and kind == Kind.NORMAL and surface == b" "):
                 break
@@ -138,7 +138,8 @@ def encode_pieces(docs: DataFrame, model_path: str, text: str = "text", decoded:
     Piece ``i`` came from the bytes ``starts[i]`` up to ``ends[i]`` of the text in UTF-8. Of several pieces from one
     character or rewriting rule, the last holds the span and the others are empty. ``decoded=True`` also adds the
     column ``decoded``, the ids turned back into text, in the same pass. A null or empty text gives empty arrays and
-    an empty ``decoded``. Texts of any length are encoded whole.
+    an empty ``decoded``. Texts of any length are encoded whole. Of equally good merges the leftmost goes first.
+    Repeated rows get the same result, input columns named like a result are replaced, and no rows give no rows.
     """
     codec = share(docs.sparkSession, PieceCodec(model_path))
 
@@ -148,7 +149,8 @@ def encode_pieces(docs: DataFrame, model_path: str, text: str = "text", decoded:
         return [*arrays, codec.value.decode(ids)] if decoded else arrays
 
     columns = "ids array<int>, starts array<int>, ends array<int>" + (", decoded string" if decoded else "")
-    return annotate(docs, text_of(text), encode, columns, 2 * PIECE_SIZE)
+    # Encoding takes some thirty times a piece's size in memory.
+    return annotate(docs, text_of(text), encode, columns, PIECE_SIZE // 4)
 
 
 def decode_pieces(rows: DataFrame, model_path: str, ids: str = "ids") -> DataFrame:
