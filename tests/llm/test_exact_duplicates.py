@@ -48,7 +48,7 @@ def test_ties_null_keys_and_repeated_rows(spark):
 
 
 def test_the_filter_holds_every_repeat_and_few_other_rows(spark, monkeypatch):
-    monkeypatch.setattr(bloom, "_ROWS_PER_MERGE", 25_000)
+    monkeypatch.setattr(bloom, "_BYTES_PER_MERGE", 400_000)
     rows = spark.range(0, 600_000, 1, 6).selectExpr("id", "string(id % 590000) AS digest")
     unique, suspects = split_by_repetition(rows, "digest")
     repeated = "id < 10000 OR id >= 590000"

@@ -40,7 +40,7 @@ LAYOUTS = {
     ),
     "wrapped in a form": f"<form>{LINKS}<div class='sidebar-layout'>{STORY}</div></form><p role=alert>{prose(9, 30)}",
     "unnamed notice": f"<div><p>{prose(8, 30)}</p></div>{LINKS}<div>{STORY}</div><div>{prose(9, 25)}</div>",
-    "open for comments": f"{LINKS}<article class='post comments-open'>{STORY}</article><div>© Us, all rights kept</div>",
+    "open for comments": f"{LINKS}<article class='post comments-open'>{STORY}</article><div>© Us, rights kept</div>",
     "beside a sidebar": f"<div class='content-sidebar-wrap'><article>{STORY}</article><aside>{CHATTER}</aside></div>",
     "article in a form": f"<form>{LINKS}<article>{STORY}</article><footer>{prose(9, 30)}</footer></form>",
     "misnamed wrapper": f"<div class=sidebar>{LINKS}<div>{STORY}</div></div>",
@@ -91,7 +91,7 @@ def test_the_heart_is_the_subtree_that_a_naive_count_finds(seed):
         chars, tags = plain + linked, max(inner.count("</") - 1, 1)
         page_share = max(page.count("y"), 1) / (page.count("x") + page.count("y"))
         rarity = max(chars / max(linked, 1) * tags / max(links, 1), 2)
-        return chars / tags * math.log(rarity) / math.log(math.log(chars / plain * linked + page_share * chars + math.e))
+        return chars / tags * math.log(rarity, math.log(chars / plain * linked + page_share * chars + math.e))
 
     def boxes(tree):
         return [tree, *(box for child in tree for box in boxes(child))] if isinstance(tree, list) else []

@@ -18,13 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wallchart.llm.batches import gathered
 from wallchart.llm.ragged import Ragged, ranges, run_offsets
 from wallchart.runtime.scratch import materialize
 
 # Words of the filter that one task merges, and that one row of the finished filter holds.
 _SEGMENT, _BLOCK = 1 << 16, 1 << 8
 _MOST_PROBES = 6
-_ROWS_PER_MERGE = 1 << 20
+_BYTES_PER_MERGE = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -60,23 +61,13 @@ def _fold(words: np.ndarray, once: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return words, once, twice
 
 
-def _touched_words(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-    words, once, twice = _fold(*(column.to_numpy() for column in pa.Table.from_batches(batches).columns))
-    segments, places = np.divmod(words, _SEGMENT)
-    bounds = run_offsets(segments)
-    packed = [Ragged(values, bounds).to_binary().cast(pa.binary()) for values in (places.astype("u2"), once, twice)]
-    return pa.record_batch([segments[bounds[:-1]], *packed], ["segment", "places", "once", "twice"])
-
-
 def _fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    waiting, rows = [], 0
-    for batch in batches:
-        waiting.append(batch)
-        if (rows := rows + len(batch)) >= _ROWS_PER_MERGE:
-            yield _touched_words(waiting)
-            waiting, rows = [], 0
-    if rows:
-        yield _touched_words(waiting)
+    for batch in gathered(batches, _BYTES_PER_MERGE):
+        words, once, twice = _fold(*(column.to_numpy() for column in batch.columns))
+        segments, places = np.divmod(words, _SEGMENT)
+        bounds = run_offsets(segments)
+        packed = [Ragged(values, bounds).to_binary().cast(pa.binary()) for values in (places.astype("u2"), once, twice)]
+        yield pa.record_batch([segments[bounds[:-1]], *packed], ["segment", "places", "once", "twice"])
 
 
 def _merge_segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

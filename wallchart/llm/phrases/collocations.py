@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wallchart.llm.columns import text_of
 from wallchart.llm.phrases.flow import count_phrases
 from wallchart.llm.phrases.graph import build_graph
-from wallchart.runtime.scratch import frees_scratch, materialize
+from wallchart.runtime.scratch import frees_scratch
 from wallchart.runtime.skew import lookup
 
 # Into how many shares a language's phrases are cut for each step of the ranking.
