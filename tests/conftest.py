@@ -6,6 +6,7 @@ import pytest
 
 from tests import awkward
 from tests.support import TINY_TASKS, settings
+from wallchart.plans.views import stop_following
 from wallchart.queries.workspace import store_holding
 from wallchart.runtime.session import get_session
 from wallchart.schemas import RECORD_TABLES
@@ -69,9 +70,11 @@ def data_dir(request):
 
 @pytest.fixture
 def store(spark, tmp_path):
-    return Store(spark, str(tmp_path / "store"))
+    yield Store(spark, str(tmp_path / "store"))
+    stop_following(spark)
 
 
 @pytest.fixture
 def filled(spark, awkward_dir):
-    return store_holding(spark, awkward_dir, *RECORD_TABLES)
+    yield store_holding(spark, awkward_dir, *RECORD_TABLES)
+    stop_following(spark)

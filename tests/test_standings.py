@@ -6,7 +6,6 @@ from tests.support import field, match_rows, matches, table, tuples
 from wallchart.errors import NoTournamentError
 from wallchart.operators.incremental import changed_standings
 from wallchart.operators.opponents import played_opponents
-from wallchart.operators.seats import seats
 from wallchart.operators.standings import field_standings, listing, published, standings
 from wallchart.operators.summaries import crosstable
 from wallchart.operators.tournaments import count_players, current_tournament
@@ -47,7 +46,7 @@ def test_a_guest_brings_their_wins_but_gains_none(spark):
 def test_an_update_counts_the_wins_of_a_newly_met_guest(spark):
     old = table(spark, "match_records", match_rows("3>4", tournament=2))
     before = standings(two_fields(spark), old)
-    changed = changed_standings(lambda _: before, lambda _: seats(old), matches(spark, "3>2"))
+    changed = changed_standings(lambda _: before, old, matches(spark, "3>2"))
     assert posted(changed) == [(2, 0, 1, 1)]
 
 

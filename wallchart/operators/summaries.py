@@ -106,7 +106,7 @@ def career_leaderboard(table: DataFrame) -> DataFrame:
 def rank_movement(table: DataFrame, matches: DataFrame, new_matches: DataFrame) -> DataFrame:
     """How each player's rank, wins and tie-break would change if ``new_matches`` joined the log."""
     before = materialize(table)
-    changed = changed_standings(lambda _: before, lambda _: seats(matches), materialize(new_matches))
+    changed = changed_standings(lambda _: before, matches, materialize(new_matches))
     both = before.join(changed.selectExpr(*ENTRY, "wins AS new_wins", "omw AS new_omw"), ENTRY, "left").selectExpr(
         *ENTRY, "wins", "omw", "coalesce(new_wins, wins) AS new_wins", "coalesce(new_omw, omw) AS new_omw"
     )

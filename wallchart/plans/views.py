@@ -163,6 +163,12 @@ def follow_in_sql(store: Store) -> StoreViews:
     return views
 
 
+def stop_following(spark: SparkSession) -> None:
+    """Leave the session's views as they are from now on."""
+    if views := _followed.get(spark):
+        views.close()
+
+
 def follows_a_store(spark: SparkSession) -> bool:
     """Whether the session's ``standings`` and other views belong to a store."""
     return spark in _followed

@@ -94,7 +94,7 @@ class Store:
         """A second handle, which goes on showing the present state whatever is done through this one."""
         twin = copy(self)
         # Each listing is first copied in one step, since a job on another thread may be adding its own table to it.
-        twin.folders, twin.revisions, twin._last_ids, twin.notes = deepcopy([listing.copy() for listing in self.listings()])
+        twin.folders, twin.revisions, twin._last_ids, twin.notes = deepcopy(list(map(dict.copy, self.listings())))
         return twin
 
     def _manifest_path(self, version: int) -> str:
