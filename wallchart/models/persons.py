@@ -128,3 +128,17 @@ def link_persons(players: DataFrame, matches: DataFrame) -> DataFrame:
         "coalesce(size, 1) AS entries",
         linked_by,
     )
+
+
+def linkage_accuracy(linked: DataFrame, cards: DataFrame) -> DataFrame:
+    """How far some ways to link entries agree with the membership ``cards`` (``player_id, member_id``) shown for some.
+
+    ``linked`` has ``method, player_id, person``. Gives per method the pairs of carded entries that it links, that share
+    a card, and both, with ``precision`` and ``recall``. Pairs are counted from the sizes of groups, never listed.
+    """
+    keys = "stack(3, 'linked', person, NULL, 'true', NULL, member_id, 'right', person, member_id) AS (kind, who, card)"
+    sizes = linked.join(cards, "player_id").selectExpr("method", keys).groupBy("method", "kind", "who", "card").count()
+    pairs = "sum(if(kind = '{0}', count * (count - 1) DIV 2, 0)) AS {0}_pairs"
+    totals = sizes.groupBy("method").agg(*[F.expr(pairs.format(kind)) for kind in ("linked", "true", "right")])
+    shares = "try_divide(right_pairs, linked_pairs) AS precision", "try_divide(right_pairs, true_pairs) AS recall"
+    return totals.selectExpr("*", *shares)

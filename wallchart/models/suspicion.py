@@ -43,7 +43,7 @@ PAIR_SIGNALS = {
 }
 
 
-def _field_rates(rows: DataFrame, events: str, trials: str) -> DataFrame:
+def field_rates(rows: DataFrame, events: str, trials: str) -> DataFrame:
     """``tournament, rate``: events per trial, pulled towards the overall rate where a field has played little."""
     fields = materialize(rows.groupBy("tournament").agg(F.expr(events).alias("events"), F.expr(trials).alias("trials")))
     overall = fields.selectExpr("(sum(events) + 1) / (sum(trials) + 2)").scalar()
@@ -59,7 +59,7 @@ def _judged_games(players: DataFrame, matches: DataFrame) -> DataFrame:
         f"career_margin / (career_games + {PRIOR_GAMES}) AS career",
         "if(key IS NULL, xxhash64(player_id), xxhash64(key)) AS person",
     )
-    judged = lookup(played, _field_rates(played, "count_if(score = 0.5)", "count(*)"), ["tournament"])
+    judged = lookup(played, field_rates(played, "count_if(score = 0.5)", "count(*)"), ["tournament"])
     for seat in (1, 2):
         judged = lookup(judged, profiles.toDF(f"player{seat}", f"career{seat}", f"person{seat}"), [f"player{seat}"])
     judged = materialize(judged.withColumn("edge", F.expr("career1 - career2")))
@@ -98,7 +98,7 @@ def _tallies(players: DataFrame, matches: DataFrame) -> DataFrame:
 
     totals = materialize(only_entrants(seat_totals(matches), players))
     # One bye is the luck of an odd field; more are forfeits.
-    forfeits = lookup(totals.where("byes > 1"), _field_rates(totals, "sum(byes)", "sum(total_matches)"), ["tournament"])
+    forfeits = lookup(totals.where("byes > 1"), field_rates(totals, "sum(byes)", "sum(total_matches)"), ["tournament"])
     forfeits = forfeits.selectExpr(*ENTRY, "NULL", "'forfeits'", "total_matches", "byes", "total_matches * rate")
     return of_players.union(of_pairs).union(forfeits)
 

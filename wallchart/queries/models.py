@@ -4,9 +4,10 @@ import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wallchart.functions.outcomes import unordered_pair, winner
-from wallchart.models import dropouts, elo, persons, strength, suspicion, winners
+from wallchart.models import complaints, dropouts, elo, persons, strength, suspicion, winners
 from wallchart.operators.intake import once
 from wallchart.queries.workspace import output_folder
 from wallchart.runtime import files
@@ -58,3 +59,17 @@ def link_persons(spark: SparkSession, data_dir: str) -> DataFrame:
 def suspicious_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """An arbiter's review list of players and pairs whose results are hard to put down to chance."""
     return suspicion.suspicious_results(*load_play(spark, data_dir))
+
+
+def linkage_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairwise precision and recall of ``link_persons`` by the membership cards, beside those of equal names alone."""
+    players, cards = load(spark, data_dir, "players", "member_checks")
+    linked = link_persons(spark, data_dir).selectExpr("'link_persons' AS method", "player_id", "person_id AS person")
+    return persons.linkage_accuracy(linked.union(players.selectExpr("'equal_names'", "id", "xxhash64(name)")), cards)
+
+
+def triage_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the season's games say of each complaint, and its chance of being upheld. Held-out rulings teach nothing."""
+    rulings, matches = load(spark, data_dir, "arbiter_rulings", "season_matches")
+    known = rulings.withColumn("upheld", F.when(~F.col("held_out"), F.col("upheld")))
+    return complaints.triage_complaints(known, matches).drop("upheld")

@@ -38,6 +38,10 @@ _COLUMNS = {
     "archive_players": _PLAYER,
     "archive_matches": _MATCH,
     "dump_lines": _DUMP_LINE,
+    "season_matches": _MATCH,
+    # What officials have established. Rows that are held out are kept from models, to judge them by.
+    "member_checks": dict(player_id=LONG, member_id=LONG, held_out=FLAG),
+    "arbiter_rulings": dict(ruling_id=LONG, kind=TEXT, player_id=LONG, other_id=LONG, upheld=FLAG, held_out=FLAG),
     # Ledgers: which input row became which record.
     "applied_requests": dict(request_id=LONG, id=LONG),
     "applied_registrations": dict(registration_id=LONG, id=LONG, tournament=LONG),
