@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wallchart.errors import ByesExhaustedError, NoTournamentError
 from wallchart.plans import ingest, maintenance
-from wallchart.plans.views import StoreViews, follow_in_sql
+from wallchart.plans.views import StoreViews, follow_in_sql, stop_following
 from wallchart.queries import audits, pairings, standings, summaries
 from wallchart.queries.shared_sql import RANKED, STARTED, paired, ranked, reported, signed_up
 from wallchart.queries.workspace import output_folder, store_holding
@@ -127,8 +127,10 @@ def query_live_store(spark: SparkSession, data_dir: str) -> DataFrame:
     store = store_holding(spark, data_dir, *RECORD_TABLES)
     jobs = ingest.register_players, ingest.report_matches, ingest.start_tournaments, maintenance.reset_store
     steps = enumerate(_in_turn(store, data_dir, *jobs), 1)
+    overviews = [{"step": step, "action": action, **_overview(store)} for step, action in steps]
+    stop_following(spark)
     return spark.createDataFrame(
-        [{"step": step, "action": action, **_overview(store)} for step, action in steps],
+        overviews,
         """step long, action string, current_id long, total_players long, boards long, bye_player long,
            exhausted_fields long, stored_matches long, error string""",
     )

@@ -52,7 +52,7 @@ class Scoreboard:
         self._folder = f"{self._home}/{_newest_in(self._spark, self._home)}"
         sent = _newest_in(self._spark, f"{self._folder}/inbox")
         self._sent = Store(self._spark, self._root, sent).record_marks() if sent else None
-        self._own_lot: str | None = None
+        self._own_lots: list[str] = []
         self._query: StreamingQuery | None = None
 
     def send(self) -> None:
@@ -72,9 +72,10 @@ class Scoreboard:
         self.wait()
         self._sent = store.record_marks()
         files.rename(self._spark, draft, lot)
-        if self._own_lot:
-            files.remove(self._spark, self._own_lot)
-        self._own_lot = lot
+        self._own_lots.append(lot)
+        # A restart looks at the newest lot and at the last one that was finished.
+        if len(self._own_lots) > 2:
+            files.remove(self._spark, self._own_lots.pop(0))
         self._start()
 
     def _has(self, name: str) -> bool:
