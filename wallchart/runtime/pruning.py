@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 from heapq import nlargest
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 MAX_RANGES = 512
+_RANGES_IN_A_ROW = 8
 # Ids are summed up by blocks of 4,096, with one bit for each 64 of them.
 _BLOCK_BITS, _PART_BITS = 12, 6
 # A batch that is spread over more blocks of ids than this is large enough to be worth a full scan.
@@ -27,28 +28,39 @@ def _literal(value: int | str) -> str:
     return f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"{value}L"
 
 
+def _cut_at(spans: Spans, cuts: list[int]) -> Spans:
+    return [(spans[start][0], spans[stop - 1][1]) for start, stop in pairwise([0, *sorted(cuts), len(spans)]) if stop]
+
+
 def covering(spans: Iterable[tuple]) -> Spans:
     """At most ``MAX_RANGES`` ranges that cover the given ones, which must not overlap, and skip the widest gaps."""
     spans = sorted(set(spans))
     gaps = {at: _gap(spans[at - 1][1], spans[at][0]) for at in range(1, len(spans))}
     cuts = nlargest(MAX_RANGES - 1, (at for at, gap in gaps.items() if gap != 1), key=gaps.get)
-    return [(spans[start][0], spans[stop - 1][1]) for start, stop in pairwise([0, *sorted(cuts), len(spans)]) if stop]
+    return _cut_at(spans, cuts)
 
 
-def _search(column: str, spans: Spans) -> str:
-    if len(spans) == 1:
-        low, high = map(_literal, spans[0])
-        return f"{column} = {low}" if low == high else f"{column} >= {low} AND {column} <= {high}"
-    lower, upper = spans[: len(spans) // 2], spans[len(spans) // 2 :]
-    if len(spans) <= 8:
-        return f"({_search(column, lower)}) OR ({_search(column, upper)})"
-    in_lower, in_upper = f"{column} <= {_literal(lower[-1][1])}", f"{column} >= {_literal(upper[0][0])}"
-    return f"({in_lower} AND ({_search(column, lower)})) OR ({in_upper} AND ({_search(column, upper)}))"
+def _bridged(spans: Spans) -> Spans:
+    """Close the narrowest gaps between ranges of ids, as far as that adds at most a quarter to what they cover."""
+    allowance = sum(high - low + 1 for low, high in spans) // 4
+    gaps = sorted((spans[at][0] - spans[at - 1][1] - 1, at) for at in range(1, len(spans)))
+    added = accumulate(gap for gap, _ in gaps)
+    return _cut_at(spans, [at for (_, at), total in zip(gaps, added) if total > allowance])
+
+
+def _inside(column: str, low: int | str, high: int | str) -> str:
+    low, high = _literal(low), _literal(high)
+    return f"{column} = {low}" if low == high else f"{column} >= {low} AND {column} <= {high}"
 
 
 def within(column: str, spans: Spans) -> Column:
     """Whether ``column`` lies in a range, as a binary search. A single value is tested so that Bloom filters apply."""
-    return F.expr(_search(column, spans)) if spans else F.lit(False)
+    if len(spans) <= _RANGES_IN_A_ROW:
+        return F.expr(" OR ".join(_inside(column, *span) for span in spans) or "false")
+    # The halves are joined as columns, since Spark's parser takes seconds over deeply nested brackets.
+    lower, upper = spans[: len(spans) // 2], spans[len(spans) // 2 :]
+    in_lower, in_upper = F.expr(f"{column} <= {_literal(lower[-1][1])}"), F.expr(f"{column} >= {_literal(upper[0][0])}")
+    return in_lower & within(column, lower) | in_upper & within(column, upper)
 
 
 def _parts(low: int, high: int, parts: int) -> Spans:
@@ -59,7 +71,7 @@ def _parts(low: int, high: int, parts: int) -> Spans:
 
 def near(column: str, values: DataFrame, margin: int = 0) -> Column:
     """Some ranges of ``column`` that cover every value in a one-column table, and ``margin`` either side of each."""
-    if values.schema[0].dataType == StringType():
+    if are_names := values.schema[0].dataType == StringType():
         block, parts = "value", "0L"
     else:
         block, parts = f"value >> {_BLOCK_BITS}", f"shiftleft(1L, int((value >> {_PART_BITS}) & 63))"
@@ -71,4 +83,4 @@ def near(column: str, values: DataFrame, margin: int = 0) -> Column:
         spans = covering(span for _, *block in blocks for span in _parts(*block))
     else:
         spans = covering((block.low, block.high) for block in blocks)
-    return within(column, [(low - margin, high + margin) for low, high in spans] if margin else spans)
+    return within(column, spans if are_names else [(low - margin, high + margin) for low, high in _bridged(spans)])
