@@ -4,6 +4,7 @@ import json
 import random
 import threading
 from datetime import UTC, datetime, timedelta
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -147,17 +148,19 @@ def test_a_batch_is_not_published_over_newer_standings(spark, filled, awkward_di
     assert_standings_are_current(spark, filled.root)
 
 
-def test_the_state_of_a_player_who_turns_out_a_house_player_is_split(spark, tmp_path):
+@pytest.mark.parametrize(("cuts", "lots_unsplit"), [((90, 180), 3), ((200,), 1)], ids=["gradually", "at a stroke"])
+def test_the_state_of_a_player_who_turns_out_a_house_player_is_split(spark, tmp_path, cuts, lots_unsplit):
     tables = {"tournaments": [(1, "Open")], "players": [(n, "P", 1) for n in range(300)], "match_records": []}
     root = store_holding(spark, write_folder(tmp_path, tables), *RECORD_TABLES).root
     feed = Feed(spark, tmp_path, "match_reports", live.live_standings, root)
     games = [(n, 1, n, 0) if n % 3 else (n, 1, 0, n) for n in range(1, 300)]
     with settings(spark, {ROWS_PER_TASK: 200}):
         feed.catch_up()
-        feed.land(games[:200]).catch_up()
-        feed.land(games[200:]).catch_up()
+        for start, stop in pairwise([0, *cuts, len(games)]):
+            feed.land(games[start:stop]).catch_up()
     plans = sorted(Path(root.removeprefix("file:")).rglob("shares.json"), key=lambda path: int(path.parent.name))
     assert [json.loads(path.read_text()) for path in plans] == [{}, {"0": 4}]
+    assert len(list((plans[0].parent / "inbox").iterdir())) == lots_unsplit
     assert_standings_are_current(spark, root)
 
 

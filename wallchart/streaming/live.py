@@ -73,13 +73,12 @@ class LiveResults:
 
     def __init__(self, reports: DataFrame, root: str, job: str, sequel: Sequel | None, every: str | None) -> None:
         self._scoreboard = Scoreboard(Store.open(reports.sparkSession, root), job, sequel)
+        self._recording = record_reports(reports, root, every, job=job, after_batch=self._publish)
         try:
-            # A job that only catches up counts the history along with its first batch, or at its end if none comes.
-            if every:
-                self._scoreboard.send()
-            self._recording = record_reports(reports, root, every, job=job, after_batch=self._publish)
+            # The history is read while the first batch is recorded. A job that only catches up counts both at once.
+            self._scoreboard.send(hold=not every)
         except BaseException:
-            self._scoreboard.stop()
+            self.stop()
             raise
 
     def _publish(self) -> None:

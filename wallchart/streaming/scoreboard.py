@@ -9,6 +9,7 @@ Where records are deleted or rewritten, or a key has outgrown a task, counting s
 """
 
 import json
+import threading
 from collections.abc import Callable
 from uuid import uuid4
 
@@ -18,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wallchart.runtime import files
 from wallchart.runtime.scratch import materialize, scratch_scope
-from wallchart.runtime.session import rows_per_task, with_settings
+from wallchart.runtime.session import rows_per_task, side_by_side, with_settings
 from wallchart.sources.store import Mark, Store
 from wallchart.streaming import tallies
 from wallchart.streaming.runner import commit
@@ -54,29 +55,61 @@ class Scoreboard:
         self._sent = Store(self._spark, self._root, sent).record_marks() if sent else None
         self._own_lots: list[str] = []
         self._query: StreamingQuery | None = None
-
-    def send(self) -> None:
-        """Hand over what the store has gained, once the lot before has been published."""
-        store = Store(self._session, self._root)
-        if self._sent and store.has_grown_from(self._sent) and not self._has("outgrown"):
+        self._never_started, self._sending = False, threading.Lock()
+
+    def send(self, hold: bool = False) -> None:
+        """Hand over what the store has gained, once the lot before has been published.
+
+        With ``hold``, a count that starts afresh waits for the next call, and takes in both lots as one batch.
+        """
+        with self._sending:
+            store = Store(self._session, self._root)
+            if not self._send_gains(store):
+                self._send_everything(store)
+            if not hold:
+                self._start()
+
+    def _send_gains(self, store: Store) -> bool:
+        """False if the state cannot take them: records are gone, or a key would be too much for a task."""
+        if not self._sent or not store.has_grown_from(self._sent) or self._has("outgrown"):
+            return False
+        if not self._never_started:
             self._start()
-            if _writes(store.record_marks()) == _writes(self._sent):
-                return
-            gained = [store.added_since(name, self._sent[name]) for name in _PLAY]
-        else:
-            self.stop()
-            self._folder, gained = f"{self._home}/{store.version}", map(store.table, _PLAY)
-            self._note("shares.json", json.dumps(tallies.plan_shares(store.table("match_records"))))
-        draft, lot = f"{self._folder}/drafts/{uuid4().hex}", f"{self._folder}/inbox/{store.version}"
-        tallies.as_events(*gained).write.parquet(draft)
+        if _writes(store.record_marks()) == _writes(self._sent):
+            return True
+        players, matches = (store.added_since(name, self._sent[name]) for name in _PLAY)
+        draft, size = self._draft(players, matches)
+        if size > rows_per_task(self._spark) and not tallies.fit_shares(matches, self._shares()):
+            files.remove(self._spark, draft)
+            return False
+        self._deliver(draft, store)
+        return True
+
+    def _send_everything(self, store: Store) -> None:
+        self.stop()
+        self._folder, self._never_started = f"{self._home}/{store.version}", True
+        players, matches = map(store.table, _PLAY)
+        steps = lambda: tallies.plan_shares(matches), lambda: self._draft(players, matches)
+        shares, (draft, _) = side_by_side(self._spark, *steps)
+        self._note("shares.json", json.dumps(shares))
+        self._deliver(draft, store)
+
+    def _draft(self, players: DataFrame, matches: DataFrame) -> tuple[str, int]:
+        draft, counted = f"{self._folder}/drafts/{uuid4().hex}", Observation()
+        tallies.as_events(players, matches).observe(counted, F.count("*").alias("size")).write.parquet(draft)
+        return draft, counted.get["size"]
+
+    def _deliver(self, draft: str, store: Store) -> None:
         self.wait()
-        self._sent = store.record_marks()
+        self._sent, lot = store.record_marks(), f"{self._folder}/inbox/{store.version}"
         files.rename(self._spark, draft, lot)
         self._own_lots.append(lot)
-        # A restart looks at the newest lot and at the last one that was finished.
-        if len(self._own_lots) > 2:
+        # A restart looks at the newest lot and at the last batch that was finished, which can hold two.
+        if len(self._own_lots) > 3:
             files.remove(self._spark, self._own_lots.pop(0))
-        self._start()
+
+    def _shares(self) -> dict[str, int]:
+        return json.loads(files.read_text(self._spark, f"{self._folder}/shares.json"))
 
     def _has(self, name: str) -> bool:
         return files.exists(self._spark, f"{self._folder}/{name}")
@@ -87,9 +120,9 @@ class Scoreboard:
 
     def _start(self) -> None:
         if self._query is None:
+            self._never_started = False
             events = self._session.readStream.schema(tallies.EVENTS).parquet(f"{self._folder}/inbox/*")
-            shares = json.loads(files.read_text(self._spark, f"{self._folder}/shares.json"))
-            writer = tallies.tally(events, shares).writeStream.outputMode("update").foreachBatch(self._publish)
+            writer = tallies.tally(events, self._shares()).writeStream.outputMode("update").foreachBatch(self._publish)
             writer = writer.option("checkpointLocation", f"{self._folder}/state")
             self._query = writer.trigger(processingTime="100 milliseconds").start()
 

@@ -45,6 +45,11 @@ def plan_shares(matches: DataFrame) -> dict[str, int]:
     return {str(block): -(-size // room) for block, size in crowded.collect()}
 
 
+def fit_shares(matches: DataFrame, shares: dict[str, int]) -> bool:
+    """Whether new matches, dealt into the planned shares, bring none of them more than a task's worth of seats."""
+    return all(needed <= 2 * shares.get(block, 1) for block, needed in plan_shares(matches).items())
+
+
 def _united(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct rows of two tables in ascending order, and whether each is in the first."""
     rows = np.concatenate([first, second])
