@@ -7,6 +7,7 @@ import hashlib
 import random
 import re
 import time
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pytest
@@ -24,7 +25,7 @@ from wallchart.llm.pii.detector import (
 )
 from wallchart.llm.pii.examples import made_up_examples
 from wallchart.llm.pii.features import describe
-from wallchart.llm.pii.spans import Span, candidate_spans, certain_spans
+from wallchart.llm.pii.spans import Span, candidate_spans, certain_spans, worded_candidates
 
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -58,6 +59,45 @@ def test_certain_spans_equal_the_plain_patterns():
     assert list(map(certain_spans, texts)) == expected
 
 
+def plain_number_candidates(text):
+    """Try the stretch between every two groups of digits."""
+    for first, last in combinations_with_replacement(re.finditer("[0-9]+", text), 2):
+        start, end = first.start(), last.end()
+        if re.fullmatch(r"[0-9]+([ ()./-]{1,3}[0-9]+){0,6}", text[start:end]):
+            groups = re.findall("[0-9]+", text[start:end])
+            digits = len("".join(groups))
+            fits = {
+                Span("ip", start, end): len(groups) == 4 and digits <= 12,
+                Span("card", start, end): 13 <= digits <= 19,
+                Span("phone", start - text[:start].endswith(("+", "(")), end): 7 <= digits <= 15,
+                Span("ssn", start, end): digits == 9,
+            }
+            yield from filter(fits.get, fits)
+
+
+def plain_added_spans(text, detector):
+    """Score one candidate at a time, then take the likeliest again and again, striking out all that it overlaps."""
+    candidates = {*plain_number_candidates(text), *worded_candidates(text)}
+    chances = {span: detector.probabilities(describe([(text, span)]))[0] for span in candidates}
+    left = [span for span in candidates if chances[span] >= detector.thresholds[span.kind]]
+    certain = {place for _, start, end in plain_spans(text) for place in range(start, end)}
+    while left:
+        best = min(left, key=lambda span: (-chances[span], span.start - span.end, span))
+        left = [span for span in left if span.end <= best.start or best.end <= span.start]
+        if not certain.issuperset(range(best.start, best.end)):
+            yield best, chances[best]
+
+
+def test_added_spans_equal_trying_every_stretch_by_itself():
+    rng, detector = random.Random(4), default_detector()
+    bits = [*" -./(+é", ") ", "call ", "SSN ", "card ", "password=", "415", "555-0134", "54", "4111 1111", "9f1c2e7ab0"]
+    texts = ["".join(rng.choices(bits, k=rng.randint(0, 14))) for _ in range(300)]
+    texts += [text for text, _ in made_up_examples(100, seed=6)]
+    added = [{span: chance for span, chance in spans.items() if chance} for spans in detector.detect(texts)]
+    assert sum(map(len, added)) > 50
+    assert added == [pytest.approx(dict(plain_added_spans(text, detector))) for text in texts]
+
+
 def test_trees_learn_an_interaction_and_calibration_recovers_true_odds():
     rng = np.random.default_rng(0)
     rows = rng.random((4000, 3))

@@ -1,10 +1,12 @@
 """Quality signals against plain Python, and the label model on votes whose accuracies are known."""
 
+import math
 import random
 import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, words_of
 from tests.support import read_rows
@@ -48,6 +50,38 @@ def test_accuracies_are_recovered_without_labels():
     assert (model.good_share, *model.accuracies) == pytest.approx((0.6, *accuracies), abs=0.02)
 
 
+def posteriors(ballots):
+    """Expectation-maximisation document by document, multiplying likelihoods, from ten documents' worth of belief."""
+    share, accuracies = 0.7, [0.8] * len(ballots[0])
+
+    def likelihood(votes, truth):
+        return math.prod(right if vote == truth else 1 - right for vote, right in zip(votes, accuracies) if vote)
+
+    for _ in range(500):
+        joint = [(share * likelihood(votes, 1), (1 - share) * likelihood(votes, -1)) for votes in ballots]
+        chances = [good / (good + bad) for good, bad in joint]
+        share = (7 + sum(chances)) / (10 + len(chances))
+        for rule, votes in enumerate(zip(*ballots)):
+            hits = [chance if vote == 1 else 1 - chance for vote, chance in zip(votes, chances) if vote]
+            accuracies[rule] = min(max((8 + sum(hits)) / (10 + len(hits)), 0.5), 0.99)
+    return chances
+
+
+def test_quality_is_the_posterior_that_plain_python_finds(spark):
+    rng, texts = random.Random(1), [*ODD_TEXTS]
+    faults = [(" ", " | "), (".", ""), ("a", "4"), ("o", "#"), (" ", ""), ("\n", "\nmenu\nmenu\n"), ("u", "UU")]
+    for seed in range(150):
+        texts.append(prose(seed, rng.randint(20, 150)))
+        for fault in rng.sample(faults, rng.randint(0, 2)):
+            texts[-1] = texts[-1].replace(*fault)
+    votes = F.array(*[rule.vote() for rule in RULES])
+    judged = by_id(judge(with_signals(documents(spark, texts))).withColumn("votes", votes))
+    expected = posteriors([row.votes for row in judged])
+    assert len(set(expected)) > 20
+    assert [row.quality for row in judged] == pytest.approx(expected, abs=1e-6)
+    assert [row.kept for row in judged] == [p >= 0.5 and not row.base_failed for p, row in zip(expected, judged)]
+
+
 def test_one_objection_is_outvoted_but_junk_is_not(spark):
     clean = [prose(seed, 120) for seed in range(40)]
     planted = {
