@@ -33,7 +33,7 @@ from wallchart.schemas import RECORD_TABLES
 from wallchart.sources import store as store_module
 from wallchart.sources.store import Store
 from wallchart.sources.tables import stream_table
-from wallchart.streaming import live, monitors, runner
+from wallchart.streaming import live, monitors, recorder, runner
 
 
 class Feed:
@@ -148,6 +148,26 @@ def test_a_batch_is_not_published_over_newer_standings(spark, filled, awkward_di
     assert_standings_are_current(spark, filled.root)
 
 
+def test_a_start_that_fails_leaves_no_stream_running_and_loses_no_report(
+    spark, filled, awkward_dir, tmp_path, monkeypatch
+):
+    reports = [tuple(vars(row).values()) for row in read_rows(awkward_dir, "match_reports")]
+    feed = Feed(spark, tmp_path, "match_reports", live.live_standings, filled.root).land(reports)
+    batch_begun, scratch_folder = threading.Event(), recorder.scratch_folder
+
+    def fail_during_the_first_batch(_):
+        assert batch_begun.wait(60)
+        raise OSError("no room left")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="no room left"):
+        patch.setattr(recorder, "scratch_folder", lambda *place: batch_begun.set() or scratch_folder(*place))
+        patch.setattr(recorder, "_prepare", fail_during_the_first_batch)
+        feed.catch_up()
+    assert not spark.streams.active and not filled.is_outdated()
+    feed.catch_up()
+    assert_like_query(Store.open(spark, filled.root).table("standings"), "live_standings", awkward_dir)
+
+
 @pytest.mark.parametrize(("cuts", "lots_unsplit"), [((90, 180), 3), ((200,), 1)], ids=["gradually", "at a stroke"])
 def test_the_state_of_a_player_who_turns_out_a_house_player_is_split(spark, tmp_path, cuts, lots_unsplit):
     tables = {"tournaments": [(1, "Open")], "players": [(n, "P", 1) for n in range(300)], "match_records": []}

@@ -4,14 +4,18 @@ Spark's keyed state holds every report id that the stream has seen and drops cop
 store's ledger is searched as well only once some other job has entered reports in it.
 """
 
+import threading
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wallchart.errors import StoreError
 from wallchart.operators.intake import once, screen_reports
 from wallchart.plans.ingest import REPORTS, stage_screened, unseen, up_to
+from wallchart.runtime import files
 from wallchart.runtime.pruning import MAX_RANGES
 from wallchart.runtime.scratch import scratch_folder
 from wallchart.runtime.session import side_by_side, with_settings
@@ -35,8 +39,15 @@ def _prepare(store: Store) -> None:
     store.save_last_id(REPORTS.records, last_id)
 
 
-def _stage(store: Store, reports: DataFrame, job: str, batch: list, last_player: int | None) -> None:
-    """The job's note has the stream and number of its last batch, and the ledger's marks if all of that is its own."""
+def _stage(store: Store, reports: DataFrame, job: str, batch: list, last_player: int | None, scan_bytes: int) -> None:
+    """The job's note has the stream and number of its last batch, and the ledger's marks if all of that is its own.
+
+    A list of ids that takes at most ``scan_bytes`` is read whole, which is cheaper than working out what to skip.
+    """
+
+    def known(name: str, pruned: Callable[[Store, DataFrame], DataFrame]) -> DataFrame:
+        is_short = scan_bytes and files.total_size(store.spark, store.paths(name)) <= scan_bytes
+        return store.table(name) if is_short else pruned(store, reports)
 
     def marks() -> list:
         return [store.mark(name) for name in REPORTS.verdicts]
@@ -49,8 +60,8 @@ def _stage(store: Store, reports: DataFrame, job: str, batch: list, last_player:
     lookups = side_by_side(
         store.spark,
         lambda: reports if alone else unseen(store, REPORTS, reports),
-        lambda: tournaments_for(store, reports),
-        lambda: up_to(players_for(store, reports), last_player),
+        lambda: known("known_tournaments", tournaments_for),
+        lambda: up_to(known("known_players", players_for), last_player),
     )
     stage_screened(store, REPORTS, screen_reports(*lookups))
     store.notes[job] = {"batch": batch, "alone": alone and [batch[0], marks()]}
@@ -72,16 +83,28 @@ def record_reports(
     spark = reports.sparkSession
     # A mistyped location would be an empty store, which refuses every row for good; so fail before starting.
     root, for_small_batches = Store.open(spark, root).root, with_settings(spark, _FOR_SMALL_BATCHES)
+    preparing, is_prepared = threading.Lock(), threading.Event()
 
     def take(rows: DataFrame, number: int) -> None:
         batch, counted = [spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number], Observation()
         with scratch_folder(spark, "batch") as folder:
             rows.observe(counted, F.count("*").alias("size")).write.parquet(folder)
+            with preparing:
+                if not is_prepared.is_set():
+                    raise StoreError(f"The store at {root} could not be prepared for reports.")
             if size := counted.get["size"]:
-                session = for_small_batches if size <= _SMALL_BATCH else spark
+                is_small = size <= _SMALL_BATCH
+                session, scan_bytes = (for_small_batches, 0) if is_small else (spark, files.total_size(spark, [folder]))
                 fresh = read_table(session, "match_reports", folder)
-                commit(session, root, lambda store: _stage(store, fresh, job, batch, last_player), REPORTS.verdicts)
+                details = fresh, job, batch, last_player, scan_bytes
+                commit(session, root, lambda store: _stage(store, *details), REPORTS.verdicts)
         after_batch()
 
-    commit(spark, root, _prepare)
-    return start(once(reports, REPORTS.key), f"{root}/checkpoints/{job}/reports", take, every)
+    # The first batch is read while the store is prepared. It must be let go before a failed start stops the stream.
+    with ExitStack() as on_failure, preparing:
+        query = start(once(reports, REPORTS.key), f"{root}/checkpoints/{job}/reports", take, every)
+        on_failure.callback(query.stop)
+        commit(spark, root, _prepare)
+        is_prepared.set()
+        on_failure.pop_all()
+    return query

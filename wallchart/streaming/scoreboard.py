@@ -89,8 +89,12 @@ class Scoreboard:
         self.stop()
         self._folder, self._never_started = f"{self._home}/{store.version}", True
         players, matches = map(store.table, _PLAY)
-        steps = lambda: tallies.plan_shares(matches), lambda: self._draft(players, matches)
-        shares, (draft, _) = side_by_side(self._spark, *steps)
+        shares, (draft, _), _ = side_by_side(
+            self._spark,
+            lambda: tallies.plan_shares(matches),
+            lambda: self._draft(players, matches),
+            lambda: tallies.start_workers(self._session),
+        )
         self._note("shares.json", json.dumps(shares))
         self._deliver(draft, store)
 

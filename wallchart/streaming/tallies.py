@@ -13,20 +13,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wallchart.operators.seats import ENTRY, entrants, seats
 from wallchart.operators.standings import seat_totals
-from wallchart.runtime.session import rows_per_task
+from wallchart.runtime.session import rows_per_task, shuffle_partitions, with_settings
 
 _BLOCK = "player_id >> 10"
 _ENTRY, _SCORE, _LINK = range(3)
 EVENTS = """kind int, tournament long, player_id long, player_name string, wins long, total_matches long, byes long,
             opponent long"""
-# Spark refuses stateful steps in a row for fear that a watermark would drop what one hands to the next.
-SETTINGS = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
+SETTINGS = {
+    # Spark refuses stateful steps in a row for fear that a watermark would drop what one hands to the next.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
+    # A stream runs in a copy of its session, and an isolated copy starts Python workers of its own at every restart.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 
 
 def as_events(players: DataFrame, matches: DataFrame) -> DataFrame:
@@ -65,6 +69,13 @@ def _find(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.nda
     return known, np.searchsorted(ascending, wanted[known])
 
 
+def _summed(gains: np.ndarray) -> np.ndarray:
+    """One row for each ``tournament, player`` of a table with at least one row, with the sum of its third column."""
+    gains = gains[np.lexsort(gains.T[:2])]
+    starts = np.flatnonzero(np.r_[True, (gains[1:, :2] != gains[:-1, :2]).any(axis=1)])
+    return np.column_stack([gains[starts, :2], np.add.reduceat(gains[:, 2], starts)])
+
+
 def _pass_on_wins(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Keep a share's ``player, home, wins`` and ``player, tournament, opponent``, and say what the opponents gain."""
     rows = np.concatenate([batch.to_numpy(np.int64) for batch in batches])
@@ -81,10 +92,25 @@ def _pass_on_wins(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     known, place = _find(player, links[:, 0])
     gains = np.column_stack([links[known, 1:], np.where(is_old[known], new_wins[place], wins[place])])
     # One row of the batch goes back with no gain, so that the share's size is told even if nobody gains.
-    gains = np.vstack([gains[gains[:, 2] > 0], [rows[0, 4], rows[0, 3], 0]])
+    gains = _summed(np.vstack([gains[gains[:, 2] > 0], [rows[0, 4], rows[0, 3], 0]]))
     yield pd.DataFrame(np.insert(gains, 3, len(links), axis=1), columns=[*ENTRY, "omw", "share_size"])
 
 
+def _unchanged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    return batches
+
+
+def start_workers(spark: SparkSession) -> None:
+    """Have the Python workers loaded before :func:`tally` needs them, given a session with the ``SETTINGS``.
+
+    One task goes first, so that the others do not hold every core while they wait for the process that forks them.
+    """
+    tasks = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    first = with_settings(spark, {}).range(0, tasks, 1, 1).mapInPandas(_unchanged, "id long")
+    spread = first.repartitionById(tasks, F.col("id").cast("int"))
+    spread.mapInPandas(_unchanged, "id long").write.format("noop").mode("append").save()
+
+
 def tally(events: DataFrame, shares: dict[str, int]) -> DataFrame:
     """From a stream of :func:`as_events`, the standings rows that each batch changes, for ``update`` mode.
 
