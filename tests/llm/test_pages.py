@@ -70,6 +70,31 @@ def test_a_thread_is_left_out_however_long_it_is(page, post, count):
     assert main_text(LINKS + page.format(STORY.replace("h1>", "h2>"), thread)).split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize("count", [2, 8, 500])
+@pytest.mark.parametrize("post", ["<div><p>{}</p></div>", "<li>{}", "<article><h4>A reader</h4><p>{}</article>"])
+@pytest.mark.parametrize(
+    "thread",
+    ["<h3>Comments</h3>{}", "<section><h2>Replies (8)</h2>{}</section>", "<h2>8 responses to “It”</h2><ol>{}</ol>"],
+)
+def test_an_announced_thread_inside_the_article_is_left_out(thread, post, count):
+    posts = "".join(post.format(prose(20 + number, 20 + number % 70)) for number in range(count))
+    assert main_text(f"{LINKS}<article>{STORY}{thread.format(posts)}</article>").split("\n") == BLOCKS
+
+
+@pytest.mark.parametrize(
+    "ending",
+    [
+        "<h2>Comments</h2><p>{0}</p><p>{1}</p>",
+        "<h2>Comments</h2><ul><li>{0}</li><li>{1}</li></ul><h2>Strings</h2><p>{0}</p>",
+        "<h2>3 responses to the flood</h2><ul><li>{0}</li><li>{1}</li></ul>",
+    ],
+)
+def test_a_section_that_is_about_comments_stays(ending):
+    ending = ending.format(prose(5, 30), prose(6, 30))
+    expected = [*BLOCKS, *filter(None, re.split("<.*?>", ending))]
+    assert main_text(f"{LINKS}<article>{STORY}{ending}</article>").split("\n") == expected
+
+
 @pytest.mark.parametrize("seed", range(40))
 def test_the_heart_is_the_subtree_that_a_naive_count_finds(seed):
     rng = random.Random(seed)

@@ -10,6 +10,7 @@ post in a thread. Posts are separate texts, so their densities are not added up
 """
 
 import math
+import re
 from collections import defaultdict
 from dataclasses import dataclass
 from statistics import median, mode
@@ -27,6 +28,11 @@ _BOXES = ("div", "section", "article", "li", "blockquote")
 _FURNITURE_WEIGHT, _POST_WEIGHT = 0.001, 0.1
 # A hinted part of the article stays if it still has this share of the density of the article's usual block.
 _STILL_DENSE = 0.05
+# Headings that announce readers' comments, such as "Comments (12)" or "3 responses to ...".
+_THREAD_TITLE = re.compile(
+    r"(readers?'? |user )?(comments|replies)( ?\(\d+\))?:?|\d+ (comments?|repl(y|ies)|responses?)( (on|to) [\"“].*)?",
+    re.IGNORECASE,
+)
 
 
 @dataclass
@@ -177,6 +183,18 @@ def _select(nodes: list[Node], figures: dict[Node, Density], heart: Node, posts:
     return roots, path
 
 
+def _before_closing_thread(runs: list[Node], nodes: list[Node]) -> list[Node]:
+    """The article's runs without a thread at their end: a heading that announces one, and only like boxes after it."""
+    titles = [at for at, run in enumerate(runs) if run.parent.tag in HEADINGS and _THREAD_TITLE.fullmatch(run.text)]
+    if not titles or not (title := titles[-1]):
+        return runs
+    boxed = {box for boxes, _ in _repeated_boxes(nodes).values() for box in boxes} - set(_path_to_body(runs[title]))
+    for node in nodes:
+        if node.parent in boxed:
+            boxed.add(node)
+    return runs[:title] if boxed.issuperset(runs[title + 1 :]) else runs
+
+
 def main_text(html: str) -> str:
     """The blocks of a page's article in page order, one per line, with white space in each reduced to single spaces."""
     nodes = parse_page(html)
@@ -200,7 +218,8 @@ def main_text(html: str) -> str:
             refused.add(node)
         elif node in roots or is_headline or node.parent in content and not is_menu:
             content.add(node)
-    blocks = [node.text for node in nodes if node.text and node in content]
+    runs = [node for node in nodes if node.text and node in content]
+    blocks = [run.text for run in _before_closing_thread(runs, nodes)]
     return "" if len(blocks) == 1 and any(node.hint == 1 for node in around_heart) else "\n".join(blocks)
 
 
