@@ -64,6 +64,17 @@ def test_unique_rows_are_not_shuffled(spark, tmp_path):
     assert log.rows_shuffled < 600
 
 
+@pytest.mark.parametrize("repeats", [0, 400])
+def test_heavy_rows_beyond_the_filters_room_still_pass_if_unique(spark, repeats):
+    rows = spark.range(0, 50_000, 1, 4).selectExpr("id", f"string(id % {50_000 - repeats}) AS digest")
+    room_for_500 = FilterSize(max_bytes=1000)
+    assert split_by_repetition(rows, "digest", room_for_500)[1].count() > 45_000
+    unique, suspects = split_by_repetition(rows, "digest", room_for_500, heavy=True)
+    suspected = {row.id for row in suspects.collect()}
+    assert {*range(repeats), *range(50_000 - repeats, 50_000)} <= suspected
+    assert len(suspected) <= 3 * repeats and unique.count() == 50_000 - len(suspected)
+
+
 def test_query_agrees_with_its_sql(spark, sample_dir):
     expected = run_sql(queries.EXACT_DUPLICATES_SQL, sample_dir).fetchall()
     assert not all(kept for *_, kept, _ in expected)

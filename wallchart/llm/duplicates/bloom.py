@@ -43,6 +43,10 @@ class FilterSize:
         """The number of 64-bit words for so many rows."""
         return max(1, min(rows * self.bits_per_row // 64, self.max_bytes // 8))
 
+    def holds(self, rows: int) -> bool:
+        """Whether so many rows get all their bits."""
+        return rows * self.bits_per_row <= 8 * self.max_bytes
+
     def probes(self, rows: int) -> int:
         """The number of bits per digest that gives the fewest false alarms."""
         return max(1, min(round(math.log(2) * 64 * self.words(rows) / max(rows, 1)), _MOST_PROBES))
@@ -88,13 +92,23 @@ def _mask(digest: Column, probes: int) -> Column:
     return reduce(lambda mask, place: mask.bitwiseOR(F.call_function("shiftleft", one, place)), places, F.lit(0))
 
 
-def split_by_repetition(rows: DataFrame, digest: str, size: FilterSize = FilterSize()) -> tuple[DataFrame, DataFrame]:
-    """The rows whose non-null ``digest`` is surely unique, and the others. ``rows`` must read the same every time."""
-    count = rows.count()
+def split_by_repetition(
+    rows: DataFrame, digest: str, size: FilterSize = FilterSize(), heavy: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose non-null ``digest`` is surely unique, and the others. ``rows`` must read the same every time.
+
+    ``heavy`` rows cost far more to move than their digests. If they would overfill the filter, the digests alone are
+    shuffled and counted, and only the repeated ones are entered: the filter then needs room for no others.
+    """
+    entered, count = rows, rows.count()
+    if heavy and not size.holds(count):
+        repeated = materialize(rows.groupBy(digest).count().where("count > 1").select(digest))
+        entered, count = repeated.union(repeated), repeated.count()
     word, mask = F.pmod(F.xxhash64(digest), F.lit(size.words(count))), _mask(F.col(digest), size.probes(count))
-    parts = rows.select(word, mask).mapInArrow(_fill, "segment long, places binary, once binary, twice binary")
+    parts = entered.select(word, mask).mapInArrow(_fill, "segment long, places binary, once binary, twice binary")
     merged = materialize(parts.groupBy("segment").applyInArrow(_merge_segment, "_block long, _twice array<long>"))
 
-    probed = rows.withColumn("_block", F.call_function("div", word, F.lit(_BLOCK))).join(F.broadcast(merged), "_block")
-    set_twice = F.col("_twice")[(word % _BLOCK).cast("int")].bitwiseAND(mask) == mask
+    located = rows.withColumn("_block", F.call_function("div", word, F.lit(_BLOCK)))
+    probed = located.join(F.broadcast(merged), "_block", "left")
+    set_twice = F.col("_twice")[(word % _BLOCK).cast("int")].bitwiseAND(mask).eqNullSafe(mask)
     return probed.where(~set_twice).select(*rows.columns), probed.where(set_twice).select(*rows.columns)

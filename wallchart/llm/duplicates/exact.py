@@ -55,6 +55,6 @@ def drop_exact_duplicates(
     being copied, so it must give the same rows every time.
     """
     packed = docs.select(_digest(text), _claim(key, text).alias("claim"), F.struct("*").alias("row"))
-    unique, suspects = split_by_repetition(packed, "digest", size)
+    unique, suspects = split_by_repetition(packed, "digest", size, heavy=True)
     best = F.min_by("row", F.struct("claim", F.xxhash64(F.to_json("row")))).alias("row")
     return unique.select("row.*").union(suspects.groupBy("digest").agg(best).select("row.*"))
