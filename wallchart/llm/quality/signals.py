@@ -1,15 +1,18 @@
 """The counts that quality rules look at, as one Spark expression per document with no shuffle."""
 
 from collections.abc import Callable
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wallchart.llm.columns import text_of, with_fields
 
-_BLANK = r"[\x20\x09-\x0D]"
-_SOLID = r"[^\x20\x09-\x0D]"
-_SENTENCE_END = "[.!?。！？।؟]"
+# Classes list their characters: Java then tests one by a table lookup, where ranges cost a chain of calls.
+_BLANKS = r"\x20\x09\x0A\x0B\x0C\x0D"
+_BLANK, _SOLID = f"[{_BLANKS}]", f"[^{_BLANKS}]"
+_BARE_MARK = rf"{_BLANK}(?![{ascii_lowercase}])[^{_BLANKS}\p{{L}}\p{{N}}]++(?!{_SOLID})"
+_SENTENCE_ENDS = ".!?。！？।؟"
 _REPEAT_WIDTH = 3
 
 
@@ -39,25 +42,30 @@ def _repeated_words(words: Column) -> Column:
     return F.when(F.size(words) > _REPEAT_WIDTH, _let(hashes, count)).otherwise(0)
 
 
-def _counts(text: Column, words: Column, lines: Column, marks: Column) -> Column:
-    """``marks`` is the text without a-z and white space: a small remainder that is cheap to search many times."""
+def _only(characters: str, text: Column) -> Column:
+    """A text without all but a class of characters. Its length counts them without making a list of matches."""
+    return F.regexp_replace(text, f"[^{characters}]+", "")
 
-    def occurrences(within: Column, pattern: str) -> Column:
-        return F.regexp_count(within, F.lit(pattern))
+
+def _counts(text: Column, words: Column, lines: Column, marks: Column, punctuation: Column) -> Column:
+    """``marks`` is the text without lower case and white space: a small remainder that is cheap to search again."""
+
+    def is_finished(line: Column) -> Column:
+        return F.right(F.rtrim(line), F.lit(3)).rlike(f"[{_SENTENCE_ENDS}]")
 
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": occurrences(marks, "[#*$%&|<>]"),
+        "n_symbols": F.length(_only("#*$%&|<>", punctuation)),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _repeated_words(words),
         "n_lines": F.size(lines),
-        "n_finished_lines": F.size(F.filter(lines, lambda line: F.right(F.rtrim(line), F.lit(3)).rlike(_SENTENCE_END))),
-        "n_bare_marks": occurrences(text, rf"{_BLANK}[^\x20\x09-\x0D\p{{L}}\p{{N}}]++(?!{_SOLID})"),
-        "n_punctuation": occurrences(marks, r"[\p{P}\p{S}]"),
-        "n_sentence_ends": occurrences(marks, _SENTENCE_END),
-        "n_capitals": occurrences(marks, r"\p{Lu}"),
-        "n_digits": occurrences(marks, r"\p{Nd}"),
+        "n_finished_lines": F.size(F.filter(lines, is_finished)),
+        "n_bare_marks": F.regexp_count(text, F.lit(_BARE_MARK)),
+        "n_punctuation": F.length(punctuation),
+        "n_sentence_ends": F.length(_only(_SENTENCE_ENDS, punctuation)),
+        "n_capitals": F.length(_only(r"\p{Lu}", marks)),
+        "n_digits": F.length(_only(r"\p{Nd}", marks)),
     }
     return F.struct(*[value.cast("long").alias(name) for name, value in counts.items()])
 
@@ -76,6 +84,11 @@ def with_signals(docs: DataFrame, text: str = "text") -> DataFrame:
         body.alias("text"),
         F.array_remove(F.split(body, _BLANK), "").alias("words"),
         F.filter(F.split(body, "\n"), lambda line: line.rlike(_SOLID)).alias("lines"),
-        F.regexp_replace(body, r"[a-z\x20\x09-\x0D]+", "").alias("marks"),
+        F.regexp_replace(F.regexp_replace(body, f"[{ascii_lowercase}{_BLANKS}]+", ""), r"\p{Ll}+", "").alias("marks"),
     )
-    return with_fields(docs, _let(parts, lambda p: _counts(p["text"], p["words"], p["lines"], p["marks"])))
+
+    def count(split: Column) -> Column:
+        fields = [split[name] for name in ("text", "words", "lines", "marks")]
+        return _let(_only(r"\p{P}\p{S}", split["marks"]), lambda punctuation: _counts(*fields, punctuation))
+
+    return with_fields(docs, _let(parts, count))
