@@ -92,28 +92,30 @@ def _lowest_in_reach(blocks: Blocks, label: Column) -> DataFrame:
         state = written
         for side in ("above", "below"):
             further = written.select(label.alias("own"), side).where(f"{side} < own").toDF(side, "further")
-            state = lookup(state, further, [side], "left").withColumn(side, F.least(side, "further")).drop("further")
+            state = lookup(state, further.hint("merge"), [side], "left")
+            state = state.withColumn(side, F.least(side, "further")).drop("further")
 
 
 def _groups_in_blocks(seed: int, entries: DataFrame, played: DataFrame, size: int) -> DataFrame:
     """Give players random labels and spread the lowest both ways. Where the two agree, that is the group.
 
     The members of any other group agree on both labels, so those labels cut the rest of the field into separate,
-    smaller fields, which are solved like any others.
+    smaller fields, which are solved like any others. Every table here grows with the field, so all joins are merge
+    joins: a broadcast would take the table through Spark's driver again in each pass.
     """
     label = F.xxhash64(F.lit(seed), "player_id")
     with cut_into_blocks(defeats(played), size) as blocks:
-        labelled = entries.join(_lowest_in_reach(blocks, label), "player_id", "left")
+        labelled = entries.join(_lowest_in_reach(blocks, label).hint("merge"), "player_id", "left")
     labelled = materialize(labelled.withColumns({side: F.coalesce(side, label) for side in ("above", "below")}))
 
     found = labelled.where("above = below")
     groups = found.groupBy("above").agg(F.min("player_id").alias("group_id"), F.count("*").alias("group_size"))
-    done = lookup(found, groups, ["above"]).select(*ENTRY, "group_id", "group_size")
+    done = lookup(found, groups.hint("merge"), ["above"]).select(*ENTRY, "group_id", "group_size")
 
     parts = labelled.where("above != below").selectExpr("xxhash64(above, below) AS tournament", "player_id")
-    part_games = lookup(played.drop("tournament"), parts.toDF("tournament", "player1"), ["player1"])
+    part_games = lookup(played.drop("tournament"), parts.toDF("tournament", "player1").hint("merge"), ["player1"])
     rest = per_field(parts, materialize(part_games), _groups_in_task, partial(_groups_in_blocks, seed + 1), _GROUPS)
-    return done.unionByName(entries.join(rest.drop("tournament"), "player_id"))
+    return done.unionByName(entries.join(rest.drop("tournament").hint("merge"), "player_id"))
 
 
 @frees_scratch

@@ -85,5 +85,7 @@ def per_field(
         return in_batches(entries, matches)
     is_large = F.col("tournament").isin(list(large))
     large_entries = entries.where(is_large)
-    large_fields = spread(large_entries, between_entrants(matches.where(is_large), large_entries), sum(large.values()))
+    # A field that is too large for a task is not to be broadcast through Spark's driver either.
+    large_games = between_entrants(matches.where(is_large), large_entries.hint("merge"))
+    large_fields = spread(large_entries, large_games, sum(large.values()))
     return in_batches(entries.where(~is_large), matches.where(~is_large)).unionByName(large_fields)
