@@ -34,3 +34,13 @@ def test_cycle_groups_of_a_large_field_broadcast_nothing(spark, tmp_path, tiny_t
         groups = QUERIES["win_cycle_groups"](spark, folder).collect()
     assert_same_rows(groups, brute_force.win_cycle_groups(*read_play(folder)))
     assert not [node for node in nodes(log.plans) if node.startswith("BroadcastExchange")]
+
+
+@pytest.mark.parametrize("group", ["id % 2000", "if(id % 2 = 0, -1, id % 2000)"])
+def test_a_window_takes_more_tasks_for_more_rows(spark, group):
+    rows = spark.range(0, 12_000, 1, 4).selectExpr(f"{group} AS g", "id")
+    with settings(spark, {ROWS_PER_TASK: 500}):
+        measured = skew.over_groups(rows, ["g"], ["id"], place=skew.position())
+        per_task = measured.groupBy(F.spark_partition_id()).agg(F.count("place")).collect()
+    assert sum(size for _, size in per_task) == 12_000
+    assert max(size for _, size in per_task) < 2 * 500

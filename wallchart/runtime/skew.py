@@ -72,17 +72,18 @@ def group_min(value: Column | str) -> Measure:
     return Measure(value, F.min, F.least, False)
 
 
-def _in_hot_group(rows: DataFrame, group: Sequence[str]) -> Column | None:
-    """A test that holds for every group with over half an average task's rows; None if there is no such group.
+def _count_groups(rows: DataFrame, group: Sequence[str]) -> tuple[int, Column | None]:
+    """The number of rows, and a test that holds for every group with over half an average task's rows, if any has.
 
     Rows are counted by hash bucket, which shuffles next to nothing, and no group is larger than its bucket.
     """
     partitions = shuffle_partitions(rows.sparkSession)
     bucket = F.pmod(F.hash(*group), F.lit(_BUCKETS_PER_TASK * partitions))
     sizes = dict(rows.groupBy(bucket).count().collect())
-    limit = max(sum(sizes.values()) // (2 * partitions), min(_NEVER_HOT, rows_per_task(rows.sparkSession)))
+    total = sum(sizes.values())
+    limit = max(total // (2 * partitions), min(_NEVER_HOT, rows_per_task(rows.sparkSession)))
     hot = [number for number, size in sizes.items() if size > limit]
-    return bucket.isin(hot) if hot else None
+    return total, bucket.isin(hot) if hot else None
 
 
 def slice_groups(
@@ -92,20 +93,22 @@ def slice_groups(
 
     ``sized_like`` is a table that is cheaper to count than ``rows`` and has the same groups, at least as large.
     ``stored`` says that ``rows`` come straight from files, so that reading them again is cheaper than saving them.
+    The number of partitions grows with the rows, so that a task's sort does not.
     """
-    hot = _in_hot_group(rows if sized_like is None else sized_like, group)
+    total, hot = _count_groups(rows if sized_like is None else sized_like, group)
+    tasks = -(-total // rows_per_task(rows.sparkSession))
+    partitions = max(shuffle_partitions(rows.sparkSession), tasks)
     if hot is None:
-        return rows
-    partitions = shuffle_partitions(rows.sparkSession)
+        return rows.repartition(partitions, *group) if tasks > 1 else rows
     rows = rows if stored else materialize(rows)
     ranged = rows.where(hot).repartitionByRange(partitions, *group, *order).withColumn(SLICE, F.spark_partition_id())
     whole = rows.where(~hot).withColumn(SLICE, F.pmod(F.hash(*group), F.lit(partitions)) - partitions)
     # Range boundaries differ from one evaluation to the next, so the slices are written down.
-    return materialize(ranged).union(whole)
+    return materialize(ranged).union(whole).withMetadata(SLICE, {"partitions": partitions})
 
 
 def _by_slice(rows: DataFrame) -> DataFrame:
-    return rows.repartitionById(shuffle_partitions(rows.sparkSession), SLICE)
+    return rows.repartitionById(rows.schema[SLICE].metadata["partitions"], SLICE)
 
 
 def measure(rows: DataFrame, group: Sequence[str], order: Order, **measures: Measure) -> DataFrame:
@@ -226,6 +229,7 @@ def ordered_lists(
 
     sliced = slice_groups(rows, group, [order], sized_like=sized_like)
     if SLICE not in sliced.columns:
-        return rows.repartition(*group).groupBy(*group).agg(gather(order, item).alias(name))
+        grouped = rows.repartition(*group) if sliced is rows else sliced
+        return grouped.groupBy(*group).agg(gather(order, item).alias(name))
     pieces = _by_slice(sliced).groupBy(*group, SLICE).agg(gather(order, item).alias(name))
     return pieces.groupBy(*group).agg(F.flatten(gather(SLICE, name)).alias(name))
