@@ -27,6 +27,18 @@ def nodes(plans):
         yield from nodes(plan["children"])
 
 
+@pytest.fixture(scope="module")
+def leagues(spark, tmp_path_factory):
+    """Twenty made-up fields in which twenty players all meet. Ids and the order of the log say nothing of the field."""
+    rng, folder = random.Random(1), tmp_path_factory.mktemp("leagues")
+    ids = rng.sample(range(10**9), 400)
+    players = [(player, "".join(rng.choices("abcdefghijklmnop", k=20)), at // 20) for at, player in enumerate(ids)]
+    games = [(t, *pair, rng.choice(pair)) for t in range(20) for pair in combinations(ids[20 * t : 20 * t + 20], 2)]
+    log = table(spark, "match_records", [(n, *game) for n, game in enumerate(rng.sample(games, GAMES))])
+    log.repartition(8).write.parquet(f"{folder}/match_records.parquet")
+    return write_folder(folder, {"players": players, "tournaments": [(t, "League") for t in range(20)]})
+
+
 def test_cycle_groups_of_a_large_field_broadcast_nothing(spark, tmp_path, tiny_tasks):
     games = [(n, 1, n, n ^ 1, n) for n in range(30)]
     folder = write_folder(tmp_path, {"players": [(n, "P", 1) for n in range(30)], "match_records": games})
@@ -44,3 +56,12 @@ def test_a_window_takes_more_tasks_for_more_rows(spark, group):
         per_task = measured.groupBy(F.spark_partition_id()).agg(F.count("place")).collect()
     assert sum(size for _, size in per_task) == 12_000
     assert max(size for _, size in per_task) < 2 * 500
+
+
+@pytest.mark.parametrize(("rows_per_task", "partitions"), [(500_000, 1), (10_000, 8)])
+def test_a_field_stays_in_one_partition_unless_it_is_large(spark, leagues, rows_per_task, partitions):
+    with settings(spark, {**LIKE_A_CLUSTER, ROWS_PER_TASK: rows_per_task}):
+        pairs = opponent_pairs(load_play(spark, leagues)[1])
+        placed = tuples(pairs.select("tournament", F.spark_partition_id()))
+        assert_like_query(QUERIES["standings"](spark, leagues), "standings", leagues)
+    assert (len(placed), len(set(placed))) == (2 * GAMES, 20 * partitions)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wallchart.functions.outcomes import unordered_pair
 from wallchart.operators.seats import ENTRY, entrants, seats
-from wallchart.runtime.skew import lookup, ordered_lists
+from wallchart.runtime.skew import lookup, ordered_lists, within_groups
 
 
 def played_opponents(entries: DataFrame, matches: DataFrame, narrow: bool = False) -> DataFrame:
@@ -33,7 +33,8 @@ def opponent_pairs(matches: DataFrame) -> DataFrame:
     Each seat has a scan of its own, so that a filter on the player reaches the files.
     """
     first = matches.selectExpr("tournament", "player1 AS player_id", "player2 AS opponent")
-    return first.union(matches.where("player2 IS NOT NULL").select("tournament", "player2", "player1")).distinct()
+    seated = first.union(matches.where("player2 IS NOT NULL").select("tournament", "player2", "player1"))
+    return within_groups(seated, ["tournament"], lambda rows: rows.distinct(), sized_like=matches)
 
 
 def opponent_lists(players: DataFrame, matches: DataFrame) -> DataFrame:

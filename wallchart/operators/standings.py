@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wallchart.functions.outcomes import unordered_pair
 from wallchart.operators.seats import ENTRY, entrants, only_entrants, seats
 from wallchart.runtime.pruning import Spans, covering, within
-from wallchart.runtime.skew import number_rows, over_groups, position
+from wallchart.runtime.skew import number_rows, over_groups, position, within_groups
 
 PUBLISHED_COLUMNS = ["tournament", "player_id", "player_name", "wins", "total_matches", "omw"]
 # More guests than this in one tournament come from so many others that the whole log may as well be scanned for them.
@@ -53,46 +53,56 @@ def records(players: DataFrame, matches: DataFrame, scope: Sequence[str] = ()) -
     return joined.fillna(0, ["wins", "total_matches", "byes"])
 
 
-def _meetings(matches: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def _meetings(matches: DataFrame, scope: Sequence[str] = (), by_field: bool = False) -> DataFrame:
     """``meetings`` and ``wins`` per ``tournament, player_id, opponent``; the opponent is null for byes.
 
     Standings use this twice. The higher id's wins are derived so that both uses need the very same aggregate,
-    which Spark then computes once, from one scan of the log.
+    which Spark then computes once. ``by_field`` keeps each ordinary tournament's rows together.
     """
     keys = [*scope, "tournament"]
-    pairs = (
-        matches.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-        .select(*keys, "winner", *unordered_pair())
-        .groupBy(*keys, "low_id", "high_id")
-        .agg(
+
+    def by_pair(log: DataFrame) -> DataFrame:
+        return log.groupBy(*keys, *unordered_pair()).agg(
             F.count("*").alias("meetings"),
-            F.expr("count_if(winner = low_id) AS low_wins"),
-            F.expr("count_if((winner IN (low_id, high_id)) IS NOT TRUE) AS unwon"),
+            F.expr("count_if(winner = least(player1, player2)) AS low_wins"),
+            F.expr("count_if((winner IN (player1, player2)) IS NOT TRUE) AS unwon"),
         )
-    )
+
+    log = matches.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    pairs = within_groups(log, keys, by_pair, sized_like=log) if by_field else by_pair(log)
     sides = """stack(2, low_id, high_id, low_wins, nullif(high_id, low_id), low_id, meetings - low_wins - unwon)
                AS (player_id, opponent, wins)"""
     return pairs.selectExpr(*keys, "meetings", sides).where("player_id IS NOT NULL")
 
 
+def _own_figures(meetings: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """:func:`seat_totals` from the meetings. Here too the wins are derived, so that both uses share one aggregate."""
+    byes = "nvl2(opponent, 0, meetings)"
+    return meetings.groupBy(*scope, *ENTRY).agg(
+        F.expr(f"sum(meetings) + sum({byes}) - sum(meetings + {byes} - wins) AS wins"),
+        F.expr("sum(meetings) AS total_matches"),
+        F.expr(f"sum({byes}) AS byes"),
+    )
+
+
 def _wins_as_opponent(players: DataFrame, meetings: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """``opponent, opponent_wins`` for the players with a win: what each adds to the tie-break of those they met."""
-    totals = meetings.where("wins > 0").groupBy(*scope, *ENTRY).agg(F.sum("wins").alias("opponent_wins"))
-    return only_entrants(totals, players, scope).selectExpr(*scope, "player_id AS opponent", "opponent_wins")
+    at_home = only_entrants(_own_figures(meetings, scope).where("wins > 0"), players, scope)
+    return at_home.selectExpr(*scope, "player_id AS opponent", "wins AS opponent_wins")
 
 
 def _table(players: DataFrame, meetings: DataFrame, wins: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    sums = {"wins": "wins", "total_matches": "meetings", "omw": "opponent_wins", "byes": "nvl2(opponent, 0, meetings)"}
+    keys, own = [*scope, *ENTRY], _own_figures(meetings, scope)
     # The join leaves out the tournament: a guest from another field brings the wins they have there.
-    met = meetings.join(wins, [*scope, "opponent"], "left")
-    totals = met.groupBy(*scope, *ENTRY).agg(*[F.expr(f"sum({value}) AS {name}") for name, value in sums.items()])
-    table = entrants(players, scope).join(totals, [*scope, *ENTRY], "left")
-    return table.selectExpr(*scope, *ENTRY, "player_name", *[f"coalesce({name}, 0) AS {name}" for name in sums])
+    omw = meetings.join(wins, [*scope, "opponent"]).groupBy(*keys).agg(F.sum("opponent_wins").alias("omw"))
+    table = entrants(players, scope).join(own, keys, "left").join(omw, keys, "left")
+    figures = [f"coalesce({name}, 0) AS {name}" for name in ("wins", "total_matches", "omw", "byes")]
+    return table.selectExpr(*keys, "player_name", *figures)
 
 
 def standings(players: DataFrame, matches: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Every player's ``wins, total_matches, omw`` and ``byes``: all that ranking and pairing need, in no order."""
-    meetings = _meetings(matches, scope)
+    meetings = _meetings(matches, scope, by_field=True)
     return _table(players, meetings, _wins_as_opponent(players, meetings, scope), scope)
 
 

@@ -20,10 +20,11 @@ from wallchart.sources.store import Store
 from wallchart.sources.tables import load, stream_table, table_path
 from wallchart.streaming.recorder import record_reports
 
+# Opponents are counted before the join. Without GROUP BY, Spark would compute the standings again to fill in zeros.
 _READERS_STATEMENT = """
-SELECT s.*, count(opponent) AS opponent_count, count(met) > count(opponent) AS had_bye
-FROM standings s LEFT JOIN LATERAL (SELECT opponent, true AS met FROM opponents_of(s.player_id, s.tournament))
-GROUP BY ALL"""
+SELECT s.*, coalesce(opponents, 0) AS opponent_count, coalesce(met > opponents, false) AS had_bye
+FROM standings s LEFT JOIN LATERAL (
+    SELECT count(opponent) AS opponents, count(*) AS met FROM opponents_of(s.player_id, s.tournament) GROUP BY true)"""
 
 _NEXT_ROUND_STATEMENT = """
 SELECT b.*, opponent IS NOT NULL AS rematch

@@ -22,6 +22,8 @@ SLICE = "_slice"
 # Below this size, slicing a group takes longer than sorting it in one task.
 _NEVER_HOT = 20_000
 _BUCKETS_PER_TASK = 32
+# A group is kept in one piece only if at least this many like it fit in a task.
+_WHOLE_GROUPS_PER_TASK = 100
 
 
 class Measure(NamedTuple):
@@ -207,6 +209,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return joined.drop("_spread")
 
 
+def within_groups(
+    rows: DataFrame, group: Sequence[str], aggregate: Callable[[DataFrame], DataFrame], sized_like: DataFrame
+) -> DataFrame:
+    """Apply an ``aggregate`` whose keys include ``group``, leaving each small group's result in one partition.
+
+    What is summed up next within the groups then shrinks before it is shuffled. The groups that are large in
+    ``sized_like`` are spread by the aggregate's own keys; only their list is broadcast. Nothing runs at the call.
+    """
+    limit = rows_per_task(rows.sparkSession) // _WHOLE_GROUPS_PER_TASK
+    large = F.broadcast(sized_like.groupBy(*group).count().where(F.col("count") > limit).drop("count"))
+    small = rows.join(large, list(group), "left_anti").repartition(*group)
+    return aggregate(small).union(aggregate(rows.join(large, list(group), "left_semi")))
+
+
 def expand(rows: DataFrame, first: str, last: str, name: str, stride: int = 1024) -> DataFrame:
     """Repeat each row for every whole number from ``first`` to ``last``, sharing long ranges among tasks."""
     starts = F.explode(F.sequence(F.col(first), F.col(last), F.lit(stride).cast("long")))
