@@ -65,3 +65,10 @@ def test_a_field_stays_in_one_partition_unless_it_is_large(spark, leagues, rows_
         placed = tuples(pairs.select("tournament", F.spark_partition_id()))
         assert_like_query(QUERIES["standings"](spark, leagues), "standings", leagues)
     assert (len(placed), len(set(placed))) == (2 * GAMES, 20 * partitions)
+
+
+def test_a_delivered_answer_works_out_the_tie_break_once(spark, leagues, tmp_path):
+    with settings(spark, LIKE_A_CLUSTER), event_log(spark, tmp_path) as log:
+        answer = QUERIES["deliver_sql_answer"](spark, leagues)
+    assert_like_query(answer, "deliver_sql_answer", leagues)
+    assert log.rows_shuffled < 14 * GAMES

@@ -31,11 +31,12 @@ SELECT b.*, opponent IS NOT NULL AS rematch
 FROM current_pairings b LEFT JOIN LATERAL opponents_of(b.id1, b.tournament) ON opponent = b.id2
 ORDER BY board"""
 
+# The player's own columns are joined last, so that they reach the sort in runs of equal values, which compress well.
 _TIE_BREAKS_STATEMENT = """
 SELECT s.tournament, s.player_id, s.player_name, s.omw,
        met.opponent AS opponent_id, o.player_name AS opponent_name, o.wins AS opponent_wins
-FROM standings s JOIN LATERAL opponents_of(s.player_id, s.tournament) met
-LEFT JOIN standings o ON o.player_id = met.opponent
+FROM opponent_pairs met LEFT JOIN standings o ON o.player_id = met.opponent
+JOIN standings s ON s.tournament = met.tournament AND s.player_id = met.player_id
 ORDER BY tournament, player_id, opponent_id NULLS LAST"""
 
 _APPENDED_STATEMENT = """
