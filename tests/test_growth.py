@@ -72,3 +72,11 @@ def test_a_delivered_answer_works_out_the_tie_break_once(spark, leagues, tmp_pat
         answer = QUERIES["deliver_sql_answer"](spark, leagues)
     assert_like_query(answer, "deliver_sql_answer", leagues)
     assert log.rows_shuffled < 14 * GAMES
+
+
+def test_passes_of_opponent_strength_shuffle_players_and_not_their_links(spark, leagues, tmp_path):
+    with settings(spark, {**LIKE_A_CLUSTER, ROWS_PER_TASK: 2000}), event_log(spark, tmp_path) as log:
+        rated = sorted(tuples(QUERIES["iterated_opponent_strength"](spark, leagues)))
+    expected = sorted(brute_force.iterated_opponent_strength(*read_play(leagues)))
+    assert rated == [pytest.approx(row, rel=1e-11) for row in expected]
+    assert log.rows_shuffled < 10 * GAMES

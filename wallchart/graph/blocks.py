@@ -28,7 +28,7 @@ class Pairs(NamedTuple):
     score: np.ndarray
 
 
-def in_blocks(visits: DataFrame, games: DataFrame, work: Callable, schema: StructType) -> DataFrame:
+def in_blocks(visits: DataFrame, games: DataFrame, work: Callable, schema: StructType | str) -> DataFrame:
     """Call ``work`` with each block's visits and games. Only the visits are shuffled if the games are pinned."""
     return visits.groupBy("block").cogroup(games.groupBy("block")).applyInPandas(work, schema)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wallchart.graph.blocks import Pairs, cut_into_blocks
 from wallchart.graph.fields import Games, per_field, winners_and_losers
+from wallchart.graph.links import pinned_links
 from wallchart.operators.seats import ENTRY, defeats, entrants, opponent_links, scored_matches
 from wallchart.operators.standings import records
 from wallchart.runtime.scratch import frees_scratch, materialize, materialize_observing
@@ -15,20 +16,19 @@ DAMPING = 0.85
 CREDIT_PASSES = 20
 
 
+@frees_scratch
 def iterated_opponent_strength(players: DataFrame, matches: DataFrame, passes: int = 10) -> DataFrame:
     """``win_rate`` and a ``strength`` that each pass makes half win rate and half the opponents' mean strength."""
     win_rate = "coalesce(try_divide(wins, total_matches), 0D) AS win_rate"
     rates = materialize(records(players, matches).selectExpr(*ENTRY, win_rate))
-    links = materialize(rates.join(opponent_links(matches), ENTRY, "left").drop("tournament"))
-    strengths = rates.withColumn("strength", F.col("win_rate"))
-    # The passes form one plan, so that they all read the same shuffle of the links.
-    for _ in range(passes):
-        strengths = (
-            links.join(strengths.selectExpr("player_id AS opponent", "strength"), "opponent", "left")
-            .groupBy("player_id", "win_rate")
-            .agg(F.expr("(win_rate + coalesce(avg(strength), win_rate)) / 2").alias("strength"))
-        )
-    return rates.join(strengths.drop("win_rate"), "player_id").select(*rates.columns, "strength")
+    registered = rates.selectExpr("player_id AS opponent")
+    met = opponent_links(matches).where("tournament IS NOT NULL").join(registered, "opponent", "left_semi")
+    with pinned_links(rates, met.selectExpr(*ENTRY, "opponent AS source"), 2 * matches.count()) as links:
+        state, strength = links.entries, F.col("win_rate")
+        for _ in range(passes):
+            state = links.receive(links.send(state, strength))
+            strength = F.expr("(win_rate + coalesce(total / sources, win_rate)) / 2")
+        return materialize(state.select(*rates.columns, strength.alias("strength")))
 
 
 def _credit_in_task(entries: pd.DataFrame, games: Games) -> pd.DataFrame:
