@@ -80,3 +80,18 @@ def test_passes_of_opponent_strength_shuffle_players_and_not_their_links(spark,
     expected = sorted(brute_force.iterated_opponent_strength(*read_play(leagues)))
     assert rated == [pytest.approx(row, rel=1e-11) for row in expected]
     assert log.rows_shuffled < 10 * GAMES
+
+
+def test_byes_and_match_totals_are_counted_without_shuffling_the_log(spark, leagues, tmp_path):
+    with event_log(spark, tmp_path) as log:
+        assert_like_query(QUERIES["bye_audit"](spark, leagues), "bye_audit", leagues)
+        assert QUERIES["tournament_summary"](spark, leagues).agg(F.sum("total_matches")).first()[0] == GAMES
+    assert log.rows_shuffled < GAMES / 2
+
+
+def test_the_wins_of_a_guests_home_are_not_shuffled(spark, tmp_path):
+    games = [(0, 2, 3, 1, 3), *((n, 1, 1, 2, 1 + n % 2) for n in range(1, 1001))]
+    folder = write_folder(tmp_path, {"players": [(1, "A", 1), (2, "B", 1), (3, "C", 2)], "match_records": games})
+    with settings(spark, NO_BROADCASTS), event_log(spark, tmp_path) as log:
+        assert tuples(field_standings(*load_play(spark, folder), 2)) == [(2, 3, "C", 1, 1, 500, 0)]
+    assert log.rows_shuffled < 100

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wallchart.functions.outcomes import unordered_pair
+from wallchart.functions.outcomes import is_bye, unordered_pair
 from wallchart.operators.opponents import head_to_head
 from wallchart.operators.pairing import boards, seating
 from wallchart.operators.standings import records
@@ -69,7 +69,8 @@ def bye_audit(tournaments: DataFrame, players: DataFrame, matches: DataFrame) ->
         "repeat_takers": "count_if(byes > 1)",
         "eligible_players": "count_if(byes = 0)",
     }
-    fields = records(players, matches).groupBy("tournament").agg(*[F.expr(e).alias(name) for name, e in counts.items()])
+    taken = records(players, matches.where(is_bye()))
+    fields = taken.groupBy("tournament").agg(*[F.expr(e).alias(name) for name, e in counts.items()])
     everywhere = tournaments.selectExpr("id AS tournament").join(fields, "tournament", "left").fillna(0, list(counts))
     return everywhere.selectExpr("*", "total_players % 2 = 1 AND eligible_players = 0 AS exhausted")
 

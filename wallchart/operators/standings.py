@@ -138,8 +138,10 @@ def field_standings(
         guests, homes = players.join(_guests(field, log), "id", "left_semi"), [(-(2**63), 2**63 - 1)]
     else:
         listed = F.expr(f"id IN ({', '.join(f'{guest}L' for guest in ids) or 'NULL'})")
-        guests = players.where(within("id", covering(zip(ids, ids))) & listed)
-        homes = covering((home, home) for (home,) in guests.select("tournament").collect())
+        # Spark cannot tell how few these are, and would search the players again and shuffle every win to meet them.
+        found = players.where(within("id", covering(zip(ids, ids))) & listed).toArrow()
+        guests = F.broadcast(players.sparkSession.createDataFrame(found, players.schema))
+        homes = covering((home, home) for home in found["tournament"].to_pylist())
     return _field_table(field, log, guests, played_in(homes))
 
 

@@ -32,20 +32,20 @@ def score_groups(table: DataFrame) -> DataFrame:
 
 def tournament_summary(tournaments: DataFrame, players: DataFrame, matches: DataFrame, table: DataFrame) -> DataFrame:
     """One row per tournament: the size of its field, its matches by kind, and who leads."""
-    pairs = matches.groupBy("tournament", *unordered_pair()).agg(
-        F.count("*").alias("meetings"), F.expr("count_if(winner IS NULL)").alias("unwon")
-    )
     counts = {
-        "total_matches": "sum(meetings)",
-        "byes": "sum(meetings) FILTER (WHERE high_id IS NULL)",
-        "draws": "sum(unwon) FILTER (WHERE high_id IS NOT NULL)",
-        "rematches": "sum(meetings - 1) FILTER (WHERE high_id IS NOT NULL)",
+        "total_matches": "count(*)",
+        "byes": "count_if(player2 IS NULL)",
+        "draws": "count_if(player2 IS NOT NULL AND winner IS NULL)",
     }
-    play = pairs.groupBy("tournament").agg(*[F.expr(e).alias(name) for name, e in counts.items()])
+    play = matches.groupBy("tournament").agg(*[F.expr(e).alias(name) for name, e in counts.items()])
+    # Only rematches need the log shuffled pair by pair, so they are counted apart from the plain totals.
+    pairs = matches.where("player2 IS NOT NULL").groupBy("tournament", *unordered_pair()).count()
+    repeats = pairs.groupBy("tournament").agg(F.expr("sum(count - 1) AS rematches"))
     return (
         count_players(tournaments, players)
         .join(play, "tournament", "left")
-        .fillna(0, list(counts))
+        .join(repeats, "tournament", "left")
+        .fillna(0, [*counts, "rematches"])
         .join(leaders(table), "tournament", "left")
     )
 

@@ -17,7 +17,7 @@ from wallchart.runtime.session import side_by_side, with_settings
 from wallchart.schemas import RECORD_TABLES
 from wallchart.sources.answers import read_answer, write_answer
 from wallchart.sources.store import Store
-from wallchart.sources.tables import load, stream_table, table_path
+from wallchart.sources.tables import Source, load, stream_table, table_path
 from wallchart.streaming.recorder import record_reports
 
 # Opponents are counted before the join. Without GROUP BY, Spark would compute the standings again to fill in zeros.
@@ -82,13 +82,9 @@ def follow_store_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, [rows.selectExpr(f"{stage}L AS stage", "*") for stage, rows in enumerate(seen, 1)])
 
 
-def _overview(store: Store) -> dict:
-    """A few figures about the store's latest state, each from the query that a user would run for it."""
-    spark, source = store.spark, Store.open(store.spark, store.root).as_source()
-    figures = {
-        "exhausted_fields": audits.bye_audit(spark, source).where("exhausted").count(),
-        "stored_matches": summaries.tournament_summary(spark, source).agg(F.sum("total_matches")).first()[0] or 0,
-    }
+def _current_figures(spark: SparkSession, source: Source) -> dict:
+    """The current tournament, its field and its next round, as far as no ``error`` stands in the way."""
+    figures = {}
     try:
         current = figures["current_id"] = standings.current_tournament(spark, source).first().id
         field = standings.count_players(spark, source).where(F.col("tournament") == current)
@@ -104,6 +100,18 @@ def _overview(store: Store) -> dict:
     return figures
 
 
+def _overview(store: Store) -> dict:
+    """A few figures about the store's latest state, each from the query that a user would run for it."""
+    spark, source = store.spark, Store.open(store.spark, store.root).as_source()
+    exhausted, stored, current = side_by_side(
+        spark,
+        lambda: audits.bye_audit(spark, source).where("exhausted").count(),
+        lambda: summaries.tournament_summary(spark, source).agg(F.sum("total_matches")).first()[0] or 0,
+        lambda: _current_figures(spark, source),
+    )
+    return {"exhausted_fields": exhausted, "stored_matches": stored, **current}
+
+
 def _overview_in_sql(step: int, action: str, tournaments: str, matches: str) -> str:
     return f"""(WITH {ranked('all_players', matches)}, {paired()},
 newest AS (SELECT max(id) AS tournament FROM {tournaments}), own AS (FROM boards SEMI JOIN newest USING (tournament)),
