@@ -121,4 +121,5 @@ def event_log(spark, folder):
     log.jobs = sum(event["Event"] == "SparkListenerJobStart" for event in events)
     log.rows_read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
     log.rows_shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    log.bytes_shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
     log.plans = [event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event]

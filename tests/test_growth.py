@@ -95,3 +95,20 @@ def test_the_wins_of_a_guests_home_are_not_shuffled(spark, tmp_path):
     with settings(spark, NO_BROADCASTS), event_log(spark, tmp_path) as log:
         assert tuples(field_standings(*load_play(spark, folder), 2)) == [(2, 3, "C", 1, 1, 500, 0)]
     assert log.rows_shuffled < 100
+
+
+def test_a_lookup_shuffles_hardly_more_bytes_than_a_plain_join(spark, tmp_path):
+    rows, other, sizes = spark.range(0, 50_000, 1, 2), spark.range(1, 50_001, 1, 2), []
+    for join in (lambda: rows.join(other, "id"), lambda: skew.lookup(rows, other, ["id"])):
+        with settings(spark, NO_BROADCASTS), event_log(spark, tmp_path) as log:
+            assert join().count() == 49_999
+        sizes.append(log.bytes_shuffled)
+    assert sizes[1] < 1.4 * sizes[0]
+
+
+def test_the_rows_of_the_last_merge_are_read_without_a_shuffle(spark, store, tmp_path):
+    for wins in (0, 1):
+        store.merge("standings", table(spark, "standings", [(1, n, "P", wins) for n in range(100)]), ["player_id"])
+    with settings(spark, NO_BROADCASTS), event_log(spark, tmp_path) as log:
+        assert [row.wins for row in store.table("standings").collect()] == [1] * 100
+    assert log.rows_shuffled == 200, "the earlier rows and the merged keys"

@@ -202,9 +202,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
     Adaptive execution splits a skewed partition only if both sides come straight from a shuffle and nothing
     downstream relies on the join's partitioning. An aggregate by the same keys on either end would prevent that;
-    joining on the keys' hash as well gives the join a partitioning of its own.
+    joining on one more column gives the join a partitioning of its own. That column is a zero which the optimizer
+    does not fold away, so it takes next to no room in a compressed shuffle.
     """
-    spread = F.hash(*keys)
+    spread = F.hash(*keys) % 1
     joined = rows.withColumn("_spread", spread).join(table.withColumn("_spread", spread), [*keys, "_spread"], how)
     return joined.drop("_spread")
 

@@ -131,16 +131,18 @@ class Store:
             rows = self._read(name, folders)
             return rows if only is None else rows.where(only)
 
-        def stacked(part: str) -> DataFrame:
-            parts = [read([revision[part]]).withColumn("_in", F.lit(n)) for n, revision in enumerate(revisions, 1)]
-            return reduce(DataFrame.union, parts)
+        def stacked(part: str) -> list[DataFrame]:
+            return [read([revision[part]]).withColumn("_in", F.lit(n)) for n, revision in enumerate(revisions, 1)]
 
         if not revisions:
             return read(base)
         key = revisions[0]["key"]
-        latest = stacked("keys").groupBy(*key).agg(F.max("_in").alias("_latest"))
-        rows = read(base).withColumn("_in", F.lit(0)).union(stacked("rows"))
-        return lookup(rows, latest, key, "left").where("_in = coalesce(_latest, 0)").select(*SCHEMAS[name].names)
+        latest = reduce(DataFrame.union, stacked("keys")).groupBy(*key).agg(F.max("_in").alias("_latest"))
+        parts = [read(base).withColumn("_in", F.lit(0)), *stacked("rows")]
+        # Nothing has replaced the rows of the last merge, so they need not be shuffled to find that out.
+        newest = [parts.pop().dropna(subset=key)] if revisions[-1]["keys"] == revisions[-1]["rows"] else []
+        kept = lookup(reduce(DataFrame.union, parts), latest, key, "left").where("_in = coalesce(_latest, 0)")
+        return reduce(DataFrame.union, [rows.select(*SCHEMAS[name].names) for rows in (kept, *newest)])
 
     def table(self, name: str) -> DataFrame:
         """The rows of a table. The result keeps showing this state whatever is written later."""
