@@ -112,3 +112,13 @@ def test_the_rows_of_the_last_merge_are_read_without_a_shuffle(spark, store, tmp
     with settings(spark, NO_BROADCASTS), event_log(spark, tmp_path) as log:
         assert [row.wins for row in store.table("standings").collect()] == [1] * 100
     assert log.rows_shuffled == 200, "the earlier rows and the merged keys"
+
+
+def test_a_pass_of_credit_brings_back_one_sum_for_each_winner(spark, tmp_path):
+    rng = random.Random(2)
+    games = [(n, 1, *(pair := rng.sample(range(200), 2)), pair[0]) for n in range(2000)]
+    folder = write_folder(tmp_path, {"players": [(n, "P", 1) for n in range(200)], "match_records": games})
+    with settings(spark, {ROWS_PER_TASK: 300}), event_log(spark, tmp_path) as log:
+        scores = sorted(tuples(QUERIES["win_graph_scores"](spark, folder)))
+    assert scores == [pytest.approx(row, rel=1e-11) for row in sorted(brute_force.win_graph_scores(*read_play(folder)))]
+    assert log.rows_shuffled < 22 * len(games)

@@ -5,7 +5,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wallchart.graph.blocks import Pairs, cut_into_blocks
 from wallchart.graph.fields import Games, per_field, winners_and_losers
 from wallchart.graph.links import pinned_links
 from wallchart.operators.seats import ENTRY, defeats, entrants, opponent_links, scored_matches
@@ -44,11 +43,6 @@ def _credit_in_task(entries: pd.DataFrame, games: Games) -> pd.DataFrame:
     return entries.assign(score=score)
 
 
-def _hand_on_credit(visitors: pd.DataFrame, pairs: Pairs) -> dict[str, np.ndarray]:
-    score, losses = visitors["score"].to_numpy()[pairs.first], visitors["losses"].to_numpy()[pairs.first]
-    return {"score": DAMPING * np.bincount(pairs.second, score * pairs.games / losses, len(visitors))}
-
-
 def _by_field(values: dict[int, float]) -> Column:
     return F.map_from_arrays(F.lit(list(values)).cast("array<long>"), F.lit(list(values.values())))[F.col("tournament")]
 
@@ -57,17 +51,18 @@ def _credit_in_blocks(entries: DataFrame, games: DataFrame, size: int) -> DataFr
     """What a field's losers do not hand on is shared by all its players; that share is read off each pass's write."""
     field_sizes = dict(entries.groupBy("tournament").count().collect())
     shares = {field: 1 / players for field, players in field_sizes.items()}
-    handed_on = F.array(*[F.expr(f"sum(if(tournament = {field} AND losses > 0, score, 0))") for field in field_sizes])
-    with cut_into_blocks(defeats(games), size) as blocks:
-        received, state = blocks.players().selectExpr(*ENTRY, "blocks", "as_first AS losses", "0D AS score"), None
+    handed_on = F.array(*[F.expr(f"sum(if(tournament = {field}, total, 0))") for field in field_sizes])
+    wins = materialize(defeats(games).selectExpr("tournament", "player2 AS player_id", "player1 AS source", "match_id"))
+    losses = wins.groupBy("source").count().toDF("player_id", "losses")
+    with pinned_links(entries.join(losses.hint("merge"), "player_id", "left"), wins, size) as links:
+        state, score, parts = links.entries, _by_field(shares), None
         for _ in range(CREDIT_PASSES):
-            scored = received.withColumn("score", F.col("score") + _by_field(shares))
-            state, totals = materialize_observing(scored, handed_on, replacing=state)
+            sent = links.send(state, F.try_divide(score, "losses"))
+            parts, totals = materialize_observing(sent, handed_on, replacing=parts)
             for (field, players), total in zip(field_sizes.items(), totals):
                 shares[field] = (1 - DAMPING * (total or 0)) / players
-            received = blocks.visit(state, _hand_on_credit, score=F.sum)
-        scores = entries.join(received, ENTRY, "left").fillna(0, "score")
-        return materialize(scores.select(*ENTRY, (F.col("score") + _by_field(shares)).alias("score")))
+            state, score = links.receive(parts), DAMPING * F.expr("coalesce(total, 0)") + _by_field(shares)
+        return materialize(state.select(*ENTRY, score.alias("score")))
 
 
 @frees_scratch
