@@ -122,3 +122,14 @@ def test_a_pass_of_credit_brings_back_one_sum_for_each_winner(spark, tmp_path):
         scores = sorted(tuples(QUERIES["win_graph_scores"](spark, folder)))
     assert scores == [pytest.approx(row, rel=1e-11) for row in sorted(brute_force.win_graph_scores(*read_play(folder)))]
     assert log.rows_shuffled < 22 * len(games)
+
+
+def test_a_suspicious_pair_is_shown_by_its_latest_game_without_carrying_entries_for_all(spark, tmp_path):
+    players = [(n, name, n // 4) for n, name in enumerate(["Ann", "Bob", "Cy", "Di"] * 2)]
+    games = [(t, 4 * t, 4 * t + 1, None) for t in (0, 1) for _ in range(8)]
+    games += [(t, 4 * t + 2, 4 * t + 3, 4 * t + 2 + n % 2) for t in (0, 1) for n in range(60)]
+    folder = write_folder(tmp_path, {"players": players, "match_records": [(n, *game) for n, game in enumerate(games)]})
+    with event_log(spark, tmp_path) as log:
+        (case,) = QUERIES["suspicious_results"](spark, folder).where("signal = 'pair_draws'").collect()
+    assert (case.tournament, {case.player_id, case.other_id}, case.observed) == (1, {4, 5}, 16)
+    assert not [node for node in nodes(log.plans) if "max_by" in node]

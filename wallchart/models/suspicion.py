@@ -55,14 +55,17 @@ def _judged_games(players: DataFrame, matches: DataFrame) -> DataFrame:
     """Games with the field's draw ``rate`` and the first seat's ``chance``, judged by the names' other entries."""
     played = materialize(games(players, matches))
     profiles = career_form(players, played).selectExpr(
-        "player_id",
+        *ENTRY,
         f"career_margin / (career_games + {PRIOR_GAMES}) AS career",
         "if(key IS NULL, xxhash64(player_id), xxhash64(key)) AS person",
     )
-    judged = lookup(played, field_rates(played, "count_if(score = 0.5)", "count(*)"), ["tournament"])
-    for seat in (1, 2):
-        judged = lookup(judged, profiles.toDF(f"player{seat}", f"career{seat}", f"person{seat}"), [f"player{seat}"])
-    judged = materialize(judged.withColumn("edge", F.expr("career1 - career2")))
+    profiles = materialize(profiles)
+    # The field and its rate come in with the last join, so that no shuffle of the games carries them.
+    rated = lookup(profiles, field_rates(played, "count_if(score = 0.5)", "count(*)"), ["tournament"])
+    first = profiles.drop("tournament").toDF("player1", "career1", "person1")
+    second = rated.toDF("tournament", "player2", "career2", "person2", "rate")
+    judged = lookup(lookup(played.drop("tournament"), first, ["player1"]), second, ["player2"])
+    judged = materialize(judged.withColumn("edge", F.expr("career1 - career2")).drop("career1", "career2"))
     decided = judged.where("score != 0.5").selectExpr("score = 1 AS label", "edge")
     return judged.withColumn("chance", fit_logistic(decided, ["edge"], with_intercept=False).probability())
 
@@ -78,10 +81,19 @@ def _tally(subjects: GroupedData, ids: list[Column], signals: dict[str, Signal])
         )
         for name, signal in signals.items()
     ]
-    return subjects.agg(*ids, F.array(*tallies).alias("tallies")).selectExpr(*ENTRY, "other_id", "inline(tallies)")
+    return subjects.agg(*ids, F.array(*tallies).alias("tallies")).selectExpr("*", "inline(tallies)").drop("tallies")
 
 
-def _tallies(players: DataFrame, matches: DataFrame) -> DataFrame:
+def _with_evidence(tallies: DataFrame, min_evidence: float) -> DataFrame:
+    """The tallies whose ``evidence`` is at least ``min_evidence``."""
+    evidence = F.expr("""
+        observed * log10(observed / expected)
+        + if(observed < trials, (trials - observed) * log10((trials - observed) / (trials - expected)), 0)""")
+    above = F.expr("observed > greatest(expected, 1)")
+    return tallies.withColumn("evidence", F.when(above, F.round(evidence, 6))).where(F.col("evidence") >= min_evidence)
+
+
+def _cases(players: DataFrame, matches: DataFrame, min_evidence: float) -> DataFrame:
     sides = _judged_games(players, matches).selectExpr(
         "tournament",
         "match_id",
@@ -93,14 +105,17 @@ def _tallies(players: DataFrame, matches: DataFrame) -> DataFrame:
     of_players = _tally(sides.groupBy(*ENTRY), [F.expr("bigint(NULL) AS other_id")], PLAYER_SIGNALS)
     # A pair is followed by name through all tournaments and shown by the entries of its latest game.
     one_side = sides.where("person < other_person OR (person = other_person AND player_id < other_id)")
-    latest = [F.max_by(column, "match_id").alias(column) for column in (*ENTRY, "other_id")]
-    of_pairs = _tally(one_side.groupBy("person", "other_person"), latest, PAIR_SIGNALS)
+    pairs = _tally(one_side.groupBy("person", "other_person"), [F.max("match_id").alias("match_id")], PAIR_SIGNALS)
+    # Nearly every game is a pair of its own, so entries are looked up only for the pairs that are listed.
+    listed = materialize(_with_evidence(pairs.drop("person", "other_person"), min_evidence))
+    latest = one_side.select("match_id", *ENTRY, "other_id").join(listed, "match_id", "left_semi")
+    of_pairs = latest.join(listed.hint("merge"), "match_id").drop("match_id")
 
     totals = materialize(only_entrants(seat_totals(matches), players))
     # One bye is the luck of an odd field; more are forfeits.
     forfeits = lookup(totals.where("byes > 1"), field_rates(totals, "sum(byes)", "sum(total_matches)"), ["tournament"])
     forfeits = forfeits.selectExpr(*ENTRY, "NULL", "'forfeits'", "total_matches", "byes", "total_matches * rate")
-    return of_players.union(of_pairs).union(forfeits)
+    return _with_evidence(of_players.union(forfeits), min_evidence).unionByName(of_pairs)
 
 
 @frees_scratch
@@ -111,11 +126,7 @@ def suspicious_results(players: DataFrame, matches: DataFrame, min_evidence: flo
     ``expected`` should have. Every player and pair is weighed; the list holds those whose ``evidence``, a log10
     likelihood ratio, is at least ``min_evidence``.
     """
-    evidence = F.expr("""
-        observed * log10(observed / expected)
-        + if(observed < trials, (trials - observed) * log10((trials - observed) / (trials - expected)), 0)""")
-    above = F.expr("observed > greatest(expected, 1)")
-    cases = _tallies(players, matches).withColumn("evidence", F.when(above, F.round(evidence, 6)))
+    cases = materialize(_cases(players, matches, min_evidence))
     order = [F.desc("evidence"), "signal", "player_id", "other_id"]
-    placed, _ = number_rows(materialize(cases.where(F.col("evidence") >= min_evidence)), order, "place")
+    placed, _ = number_rows(cases, order, "place")
     return placed.select("place", *cases.columns).orderBy("place")
