@@ -133,3 +133,13 @@ def test_a_suspicious_pair_is_shown_by_its_latest_game_without_carrying_entries_
         (case,) = QUERIES["suspicious_results"](spark, folder).where("signal = 'pair_draws'").collect()
     assert (case.tournament, {case.player_id, case.other_id}, case.observed) == (1, {4, 5}, 16)
     assert not [node for node in nodes(log.plans) if "max_by" in node]
+
+
+def test_the_deletions_of_all_spellings_are_shuffled_once(spark, tmp_path):
+    rng = random.Random(3)
+    # Made-up names, so long that their deletions outweigh everything else.
+    players = [(n, "".join(rng.choices("abcdefghijklmnop", k=200)), 1) for n in range(50)]
+    folder = write_folder(tmp_path, {"players": players, "match_records": [(1, 1, 1, 2, 1)]})
+    with settings(spark, NO_BROADCASTS), event_log(spark, tmp_path) as log:
+        assert {row.linked_by for row in QUERIES["link_persons"](spark, folder).collect()} == {"none"}
+    assert log.rows_shuffled < 1.5 * 50 * 200

@@ -10,7 +10,7 @@
 Entries under a placeholder such as "Guest" are linked to nothing.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wallchart.models.form import PRIOR_GAMES, entry_form
@@ -46,12 +46,14 @@ def _corrections(entries: DataFrame) -> DataFrame:
         .groupBy("key")
         .agg(F.count("*").alias("uses"), F.min("player_id").alias("id"), *_record())
     )
-    variants = with_one_deleted(spellings).selectExpr("id", "length(key) AS size", "rest", "struct(uses, id) AS claim")
-    strongest = variants.groupBy("rest").agg(F.max("claim").alias("best"))
+    variants = with_one_deleted(spellings).selectExpr("id", "uses", "length(key) AS size", "rest")
+    claim = F.struct("uses", "id")
+    # Spellings that share a hash differ by one character, so the alphabet bounds a window, however common the name.
     proposals = materialize(
-        lookup(variants, strongest, ["rest"])
-        .where("best > claim")
-        .where(_slip_evidence(F.col("claim.uses"), F.col("best.uses"), F.col("size")) > 0)
+        variants.repartition("rest")
+        .withColumn("best", F.max(claim).over(Window.partitionBy("rest")))
+        .where(F.col("best") > claim)
+        .where(_slip_evidence(F.col("uses"), F.col("best.uses"), F.col("size")) > 0)
         .groupBy("id")
         .agg(F.max("best")["id"].alias("target"))
     )
