@@ -113,7 +113,8 @@ def _groups_in_blocks(seed: int, entries: DataFrame, played: DataFrame, size: in
     done = lookup(found, groups.hint("merge"), ["above"]).select(*ENTRY, "group_id", "group_size")
 
     parts = labelled.where("above != below").selectExpr("xxhash64(above, below) AS tournament", "player_id")
-    part_games = lookup(played.drop("tournament"), parts.toDF("tournament", "player1").hint("merge"), ["player1"])
+    parts = parts.hint("merge")
+    part_games = lookup(played.drop("tournament"), parts.toDF("tournament", "player1"), ["player1"])
     rest = per_field(parts, materialize(part_games), _groups_in_task, partial(_groups_in_blocks, seed + 1), _GROUPS)
     return done.unionByName(entries.join(rest.drop("tournament").hint("merge"), "player_id"))
 
@@ -121,5 +122,5 @@ def _groups_in_blocks(seed: int, entries: DataFrame, played: DataFrame, size: in
 @frees_scratch
 def win_cycle_groups(players: DataFrame, matches: DataFrame) -> DataFrame:
     """The sets of players who reach each other both ways by chains of wins, as ``group_id`` and ``group_size``."""
-    entries = entrants(players).select(*ENTRY)
+    entries = entrants(players).select(*ENTRY).hint("merge")
     return per_field(entries, scored_matches(matches), _groups_in_task, partial(_groups_in_blocks, 0), _GROUPS)
