@@ -1,6 +1,7 @@
 """What queries shuffle, broadcast and hand to one task, which decides how large a log they can take."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -10,7 +11,9 @@ from tests import brute_force
 from tests.awkward import write_folder
 from tests.support import assert_like_query, assert_same_rows, event_log, read_play, settings, table, tuples
 from tests.test_scale import LIKE_A_CLUSTER
+from wallchart.graph.links import cut_by_field
 from wallchart.operators.opponents import opponent_pairs
+from wallchart.operators.seats import opponent_links
 from wallchart.operators.standings import field_standings
 from wallchart.queries.catalog import QUERIES
 from wallchart.runtime import skew
@@ -82,6 +85,17 @@ def test_passes_of_opponent_strength_shuffle_players_and_not_their_links(spark,
     assert log.rows_shuffled < 10 * GAMES
 
 
+def test_only_the_links_of_a_large_field_are_cut_into_several_blocks(spark):
+    games = [(0, 0, n) for n in range(1, 1001)] + [(t, 0, n) for t in range(1, 41) for n in range(1, 6)]
+    log = table(spark, "match_records", [(n, *game) for n, game in enumerate(games)])
+    links = opponent_links(log).withColumnRenamed("opponent", "source")
+    with settings(spark, {ROWS_PER_TASK: 200}):
+        cut = tuples(cut_by_field(links, log))
+    assert_same_rows([link for _, *link in cut], links.collect())
+    assert len({(block, field) for block, field, *_ in cut if field > 0}) == 40
+    assert max(Counter(block for block, *_ in cut).values()) < 2 * 200
+
+
 def test_byes_and_match_totals_are_counted_without_shuffling_the_log(spark, leagues, tmp_path):
     with event_log(spark, tmp_path) as log:
         assert_like_query(QUERIES["bye_audit"](spark, leagues), "bye_audit", leagues)

@@ -19,6 +19,8 @@ from wallchart.runtime.scratch import materialize, pinned
 from wallchart.runtime.session import rows_per_task
 
 _SUMS = "tournament long, player_id long, total double, sources long"
+# A field's links are kept in one piece only if at least this many like it fit in a block.
+_WHOLE_FIELDS_PER_BLOCK = 4
 
 
 def _sum_in_block(visitors: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
@@ -43,16 +45,36 @@ class Links(NamedTuple):
         return self.entries.join(sums.hint("merge"), ENTRY, "left")
 
 
-@contextmanager
-def pinned_links(entries: DataFrame, links: DataFrame, size: int) -> Iterator[Links]:
-    """Pin at most ``size`` links of ``tournament, player_id, source``, each source being one of the ``entries``.
+def cut_by_range(links: DataFrame, size: int) -> DataFrame:
+    """Give a ``block`` to each of at most ``size`` links of ``tournament, player_id, source``.
 
     Further columns of the links let a block end among repeats of one link.
     """
     ranged = links.repartitionByRange(size // rows_per_task(links.sparkSession) + 1, *links.columns)
     in_order = ranged.sortWithinPartitions("player_id", "source")
+    return in_order.select(F.spark_partition_id().alias("block"), *ENTRY, "source")
+
+
+def cut_by_field(links: DataFrame, matches: DataFrame) -> DataFrame:
+    """:func:`cut_by_range` for the large fields. The others go whole to negative blocks, which takes no shuffle.
+
+    Each of the ``matches`` gives two links at most, and every link has a tournament.
+    """
+    limit = rows_per_task(links.sparkSession)
+    sizes = matches.groupBy("tournament").agg(F.expr("2 * count(*) AS links"))
+    large = dict(sizes.dropna().where(F.col("links") > limit // _WHOLE_FIELDS_PER_BLOCK).collect())
+    is_large, in_large = F.col("tournament").isin(list(large)), sum(large.values())
+    blocks = (2 * matches.count() - in_large) // limit + 1
+    small = links.where(~is_large).sortWithinPartitions("tournament", "source", "player_id")
+    whole = small.select((F.pmod(F.hash("tournament"), F.lit(blocks)) - blocks).alias("block"), *ENTRY, "source")
+    return whole.union(cut_by_range(links.where(is_large), in_large)) if large else whole
+
+
+@contextmanager
+def pinned_links(entries: DataFrame, links: DataFrame) -> Iterator[Links]:
+    """Pin links that have been cut into blocks, each source being one of the ``entries``."""
     # Range boundaries differ from one evaluation to the next, so the blocks are written down.
-    cut = materialize(in_order.select(F.spark_partition_id().alias("block"), *ENTRY, "source"))
+    cut = materialize(links)
     needed_in = cut.groupBy(F.col("source").alias("player_id")).agg(F.collect_set("block").alias("blocks"))
     routed = materialize(entries.join(needed_in.hint("merge"), "player_id", "left"))
     with pinned(cut, "block") as held, pinned(routed, *ENTRY) as held_entries:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wallchart.graph.fields import Games, per_field, winners_and_losers
-from wallchart.graph.links import pinned_links
+from wallchart.graph.links import cut_by_field, cut_by_range, pinned_links
 from wallchart.operators.seats import ENTRY, defeats, entrants, opponent_links, scored_matches
 from wallchart.operators.standings import records
 from wallchart.runtime.scratch import frees_scratch, materialize, materialize_observing
@@ -22,7 +22,7 @@ def iterated_opponent_strength(players: DataFrame, matches: DataFrame, passes: i
     rates = materialize(records(players, matches).selectExpr(*ENTRY, win_rate))
     registered = rates.selectExpr("player_id AS opponent")
     met = opponent_links(matches).where("tournament IS NOT NULL").join(registered, "opponent", "left_semi")
-    with pinned_links(rates, met.selectExpr(*ENTRY, "opponent AS source"), 2 * matches.count()) as links:
+    with pinned_links(rates, cut_by_field(met.selectExpr(*ENTRY, "opponent AS source"), matches)) as links:
         state, strength = links.entries, F.col("win_rate")
         for _ in range(passes):
             state = links.receive(links.send(state, strength))
@@ -54,7 +54,7 @@ def _credit_in_blocks(entries: DataFrame, games: DataFrame, size: int) -> DataFr
     handed_on = F.array(*[F.expr(f"sum(if(tournament = {field}, total, 0))") for field in field_sizes])
     wins = materialize(defeats(games).selectExpr("tournament", "player2 AS player_id", "player1 AS source", "match_id"))
     losses = wins.groupBy("source").count().toDF("player_id", "losses")
-    with pinned_links(entries.join(losses.hint("merge"), "player_id", "left"), wins, size) as links:
+    with pinned_links(entries.join(losses.hint("merge"), "player_id", "left"), cut_by_range(wins, size)) as links:
         state, score, parts = links.entries, _by_field(shares), None
         for _ in range(CREDIT_PASSES):
             sent = links.send(state, F.try_divide(score, "losses"))
