@@ -1,19 +1,34 @@
 """Figures that depend on the order of play. The log has no round numbers, so a player's n-th match is their round n."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wallchart.operators.seats import ENTRY, entrants, only_entrants, seats
 from wallchart.operators.standings import rank_order
 from wallchart.runtime.scratch import materialize
-from wallchart.runtime.skew import Measure, expand, group_size, over_groups, position, running_count, running_sum
+from wallchart.runtime.skew import (
+    SLICE,
+    Measure,
+    expand,
+    group_size,
+    measure,
+    over_groups,
+    position,
+    running_count,
+    running_sum,
+    slice_groups,
+)
 
 # An opponent's rounds are looked up this many at a time; most records fit on one page.
 _ROUNDS_PER_PAGE = 16
+_PAGE = f"round_no DIV {_ROUNDS_PER_PAGE}"
 
 
-def _in_playing_order(matches: DataFrame, **measures: Measure) -> DataFrame:
-    return over_groups(seats(matches).drop("winner"), ENTRY, ["match_id"], stored=True, **measures)
+def _in_playing_order(matches: DataFrame, keep_slices: bool = False, **measures: Measure) -> DataFrame:
+    seated = seats(matches).drop("winner")
+    if keep_slices:
+        return measure(slice_groups(seated, ENTRY, ["match_id"], stored=True), ENTRY, ["match_id"], **measures)
+    return over_groups(seated, ENTRY, ["match_id"], stored=True, **measures)
 
 
 def win_streaks(players: DataFrame, matches: DataFrame) -> DataFrame:
@@ -54,37 +69,78 @@ def extra_tiebreaks(table: DataFrame, matches: DataFrame) -> DataFrame:
     return table.join(by_opponents, ENTRY, "left").join(by_order, ENTRY, "left").fillna(0)
 
 
-def _omw_gains(rounds: DataFrame) -> DataFrame:
-    """By how much each player's tie-break grows in each of their rounds.
+def _rounds(players: DataFrame, matches: DataFrame) -> DataFrame:
+    """The entrants' seats with ``round_no``, ``wins`` so far and the rounds ``played`` in all.
 
-    An opponent brings their wins so far when first met, and one more with each later win. That only goes on while
-    both have rounds left, so a house player's long record is not repeated for each of their many opponents.
+    A record ``is_short`` if it fits on one page and lies in one task. Only there is every ``rematch`` marked.
+    """
+    measures = {"round_no": position(), "wins": running_count(F.col("won")), "played": group_size()}
+    numbered = _in_playing_order(matches, keep_slices=True, **measures)
+    # Entries under one id share their gains, which only the sums for long records provide for.
+    ids_are_unique = players.groupBy("id").count().where("count > 1").isEmpty()
+    pair, is_short = [*ENTRY, "opponent"], (F.col("played") < _ROUNDS_PER_PAGE) & F.lit(ids_are_unique)
+    if SLICE in numbered.columns:
+        pair, is_short = [*pair, SLICE], is_short & (F.col(SLICE) < 0)
+    rematch = F.row_number().over(Window.partitionBy(*pair).orderBy("round_no")) > 1
+    marked = numbered.withColumns({"is_short": is_short, "rematch": rematch})
+    return only_entrants(marked.drop("match_id", SLICE), players)
+
+
+def _gains_from(meetings: DataFrame, rounds: DataFrame) -> DataFrame:
+    """Each meeting once for every ``round_no`` in which that ``page`` of the opponent's record brings a ``gain``.
+
+    An opponent brings their wins so far when first met, and one more with each later win. Where ``opponent_played``
+    is null, the page itself tells if the record ends on it. A meeting that finds no page is kept, and gains nothing.
     """
-    met = rounds.groupBy("player_id", "played", "opponent").agg(F.min("round_no").alias("met_in"))
-    lengths = rounds.where("round_no = 1").selectExpr("player_id AS opponent", "played AS opponent_played")
-    spans = (
-        met.join(lengths, "opponent")
-        .withColumns({"first": F.least("met_in", "opponent_played"), "last": F.least("played", "opponent_played")})
-        .withColumns({f"{end}_page": F.expr(f"{end} DIV {_ROUNDS_PER_PAGE}") for end in ("first", "last")})
-        .drop("played", "opponent_played")
-    )
     opponent_rounds = rounds.selectExpr(
-        "player_id AS opponent", f"round_no DIV {_ROUNDS_PER_PAGE} AS page", "round_no AS step", "wins", "won"
+        *("player_id AS opponent", f"{_PAGE} AS page", "round_no AS step", "wins AS opponent_wins", "won"),
+        "round_no = played AS is_last",
     )
     return (
-        expand(spans, "first_page", "last_page", "page")
-        .join(opponent_rounds, ["opponent", "page"])
-        .where("step = first OR (won AND step BETWEEN first AND last)")
-        .groupBy("player_id", F.greatest("met_in", "step").alias("round_no"))
-        .agg(F.expr("sum(if(step = first, wins, 1))").alias("gain"))
+        meetings.join(opponent_rounds, ["opponent", "page"], "left")
+        .withColumn("last", F.expr("least(played, coalesce(opponent_played, if(is_last, step, NULL)))"))
+        .withColumn("first", F.least("met_in", "last"))
+        .where("step IS NULL OR step = first OR (won AND step BETWEEN first AND last)")
+        .withColumn("round_no", F.greatest("met_in", "step"))
+        .withColumn("gain", F.expr("CASE WHEN step = first THEN opponent_wins WHEN step > first THEN 1 ELSE 0 END"))
+    )
+
+
+def _omw_gains(own: DataFrame, rounds: DataFrame) -> DataFrame:
+    """By how much the tie-break grows in each of some players' ``own`` rounds, however many they have played.
+
+    An opponent's wins only count while both have rounds left, so a house player's long record is not repeated for
+    each of their many opponents.
+    """
+    met = own.groupBy("player_id", "played", "opponent").agg(F.min("round_no").alias("met_in"))
+    lengths = rounds.where("round_no = 1").selectExpr("player_id AS opponent", "played AS opponent_played")
+    ends = {"first_page": "met_in", "last_page": "played"}
+    spans = met.join(lengths, "opponent").withColumns(
+        {page: F.expr(f"least({end}, opponent_played) DIV {_ROUNDS_PER_PAGE}") for page, end in ends.items()}
     )
+    gains = _gains_from(expand(spans, "first_page", "last_page", "page"), rounds)
+    return gains.groupBy("player_id", "round_no").agg(F.sum("gain").alias("gain"))
+
+
+def _rounds_and_gains(rounds: DataFrame) -> DataFrame:
+    """Each round with its ``wins``, and rows without wins; a round's tie-break grows by the ``gain`` of all its rows.
+
+    A short record needs only the first page of each opponent and has few gains. Its rounds go to the opponents as
+    they are and come back with those gains, which are left for the running sum to add up.
+    """
+    short, long = rounds.where("is_short"), rounds.where("NOT is_short")
+    # Rematches and byes ask for no page. A bye goes under the player's own id, so that byes do not crowd one task.
+    asked = "coalesce(opponent, player_id) AS opponent", f"if(rematch OR opponent IS NULL, NULL, {_PAGE}) AS page"
+    met = short.selectExpr(*ENTRY, "wins", "played", "round_no AS met_in", *asked, "NULL AS opponent_played")
+    loose = _gains_from(met, rounds).selectExpr(*ENTRY, "round_no", "if(step > first, NULL, wins) AS wins", "gain")
+    summed = long.join(_omw_gains(long, rounds), ["player_id", "round_no"], "left").fillna(0, "gain")
+    return loose.union(summed.select(loose.columns))
 
 
 def standings_history(players: DataFrame, matches: DataFrame) -> DataFrame:
     """``wins, omw, rank`` of each player after each of their rounds, counting everyone's play up to that round."""
-    numbered = _in_playing_order(matches, round_no=position(), wins=running_count(F.col("won")), played=group_size())
-    rounds = materialize(only_entrants(numbered, players).drop("match_id"))
-    gains = rounds.select(*ENTRY, "round_no", "wins").join(_omw_gains(rounds), ["player_id", "round_no"], "left")
-    with_omw = over_groups(gains.fillna(0, "gain"), ENTRY, ["round_no"], sized_like=rounds, omw=running_sum("gain"))
-    history = with_omw.select(*ENTRY, "round_no", "wins", "omw")
+    rounds = materialize(_rounds(players, matches))
+    gains_first = ["round_no", F.asc_nulls_first("wins")]
+    with_omw = over_groups(_rounds_and_gains(rounds), ENTRY, gains_first, sized_like=rounds, omw=running_sum("gain"))
+    history = with_omw.where("wins IS NOT NULL").select(*ENTRY, "round_no", "wins", "omw")
     return over_groups(history, ["tournament", "round_no"], rank_order(), sized_like=rounds, rank=position())
