@@ -4,7 +4,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import event_log, settings
+from tests.support import assert_like_query, event_log, settings
+from wallchart.queries.catalog import QUERIES
 from wallchart.queries.workspace import store_holding
 from wallchart.schemas import RECORD_TABLES
 from wallchart.sources.tables import stream_table
@@ -62,6 +63,22 @@ def test_rows_scanned_do_not_grow_with_history(spark, tmp_path, job):
     assert 0 < rows_read[1] < 1.25 * rows_read[0] < 20_000
 
 
+def test_the_first_boards_take_few_passes_over_the_history(spark, tmp_path):
+    games = spark.range(6000).selectExpr("id", "id % 500 AS tournament", "id % 2 + tournament * 4 AS player1")
+    tables = {
+        "tournaments": spark.range(500).selectExpr("id", "'T' AS name"),
+        "players": spark.range(2000).selectExpr("id", "'P' AS name", "id DIV 4 AS tournament"),
+        "match_records": games.selectExpr("*", "player1 + 2 AS player2", "player1 AS winner"),
+        "match_reports": reports(spark, 0, 300).selectExpr("*", "false AS is_draw", "received_at AS played_at"),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    with event_log(spark, tmp_path) as log:
+        boards = QUERIES["live_pairings"](spark, str(tmp_path))
+    assert_like_query(boards, "live_pairings", tmp_path)
+    assert log.rows_read < 10 * 6000
+
+
 def test_live_standings_take_few_jobs_and_rows_however_scattered_the_reports(spark, tmp_path):
     def scattered(events):
         """One report from each of 200 tournaments all over the history, with a late copy and a refused one."""

@@ -33,7 +33,7 @@ from wallchart.schemas import RECORD_TABLES
 from wallchart.sources import store as store_module
 from wallchart.sources.store import Store
 from wallchart.sources.tables import stream_table
-from wallchart.streaming import live, monitors, recorder, runner
+from wallchart.streaming import live, monitors, recorder, runner, tallies
 
 
 class Feed:
@@ -258,6 +258,28 @@ def test_boards_follow_a_guests_wins_and_are_withdrawn_when_byes_run_out(spark,
     assert board_text(Store.open(spark, root).table("live_boards")) == "2-1"
 
 
+@pytest.mark.parametrize("both_ways", [False, True], ids=["meetings listed once", "an older inbox"])
+def test_boards_over_a_history_with_null_keys_self_play_and_repeated_rows(spark, tmp_path, monkeypatch, both_ways):
+    def with_mirrored_meetings(*records, as_events=tallies.as_events):
+        events = as_events(*records)
+        mirrored = events.withColumns({"player_id": events.opponent, "opponent": events.player_id})
+        return events.union(mirrored.dropna(subset="player_id"))
+
+    if both_ways:
+        monkeypatch.setattr(tallies, "as_events", with_mirrored_meetings)
+    tables = {
+        "tournaments": [(1, "Open"), (2, "Quiet")],
+        "players": [(1, "A", 1), (2, None, 1), (3, "", 1), (3, "", 1), (4, "D", 1), (5, "E", 2)],
+        "match_records": [(1, 1, 2, 1, 2), (1, 1, 2, 1, 2), (2, 1, 3, 3, 3), (3, 1, None, 4, 4), (4, None, 1, 2, 1)],
+    }
+    root = store_holding(spark, write_folder(tmp_path, tables), *RECORD_TABLES).root
+    Feed(spark, tmp_path, "match_reports", live.live_pairings, root).land([(1, 1, 4, 2)]).catch_up()
+    store = Store.open(spark, root)
+    figures = sorted(tuples(store.table("standings").select("player_id", "wins", "omw")))
+    assert figures == [(1, 0, 2), (2, 2, 2), (3, 1, 1), (4, 2, 2), (5, 0, 0)]
+    assert sorted(tuples(store.table("live_boards"))) == [(1, 1, 2, None, 4, "D"), (1, 2, 3, "", 1, "A")]
+
+
 def watching_two_players(spark, tmp_path, monitor):
     tables = {"tournaments": [(1, "Duel")], "players": [(1, "A", 1), (2, "B", 1)], "match_records": match_rows("2>bye")}
     root, output = store_holding(spark, write_folder(tmp_path, tables), *RECORD_TABLES).root, str(tmp_path / "output")

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wallchart.operators.intake import screen_registrations
 from wallchart.operators.pairing import swiss_pairings
 from wallchart.plans.ingest import REGISTRATIONS, REPORTS, stage_screened, unseen
+from wallchart.runtime.pruning import near
 from wallchart.runtime.scratch import materialize
 from wallchart.runtime.session import side_by_side
 from wallchart.runtime.skew import lookup
@@ -19,8 +20,8 @@ from wallchart.streaming.scoreboard import Scoreboard, Sequel
 from wallchart.streaming.state import keep_extract, learn_ids, tournaments_for
 
 
-def _publish_boards(store: Store, changed: DataFrame) -> None:
-    """Pair again, in ``live_boards``, the reporting tournaments whose standings have changed.
+def _publish_boards(store: Store, changed: DataFrame | None) -> None:
+    """Pair again, in ``live_boards``, the reporting tournaments whose standings have changed; for None, all of them.
 
     That includes tournaments whose tie-breaks move through a guest. One that has run out of byes loses its boards.
     """
@@ -33,11 +34,16 @@ def _publish_boards(store: Store, changed: DataFrame) -> None:
     if REPORTS.ledger not in store.folders:
         return
     keep_extract(store, REPORTS.ledger, store, "reporting_tournaments", newly_reporting)
-    touched = changed.select("tournament")
-    reporting = store.rows_near("reporting_tournaments", touched)
-    due = materialize(reporting.join(touched.distinct(), "tournament", "left_semi"))
-    members = lookup(store.rows_near("field_members", due), due, ["tournament"], "left_semi")
-    fields = materialize(lookup(store.rows_near("standings", members.select("id")), due, ["tournament"], "left_semi"))
+    if changed is None:
+        due = store.table("reporting_tournaments")
+        table = store.table("standings").where(near("tournament", due))
+    else:
+        touched = changed.select("tournament")
+        reporting = store.rows_near("reporting_tournaments", touched)
+        due = materialize(reporting.join(touched.distinct(), "tournament", "left_semi"))
+        members = lookup(store.rows_near("field_members", due), due, ["tournament"], "left_semi")
+        table = store.rows_near("standings", members.select("id"))
+    fields = materialize(lookup(table, due, ["tournament"], "left_semi"))
     store.merge("live_boards", swiss_pairings(fields), ["tournament"], keys=due)
 
 

@@ -31,8 +31,8 @@ _SETTINGS = tallies.SETTINGS | {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
 }
 
-# Stages further results, given the store and the standings rows that a batch has changed.
-Sequel = Callable[[Store, DataFrame], None]
+# Stages further results, given the store and the standings rows that a batch has changed; None if it has replaced all.
+Sequel = Callable[[Store, DataFrame | None], None]
 
 
 def _newest_in(spark: SparkSession, folder: str) -> int:
@@ -78,8 +78,8 @@ class Scoreboard:
         if _writes(store.record_marks()) == _writes(self._sent):
             return True
         players, matches = (store.added_since(name, self._sent[name]) for name in _PLAY)
-        draft, size = self._draft(players, matches)
-        if size > rows_per_task(self._spark) and not tallies.fit_shares(matches, self._shares()):
+        draft, seats = self._draft(players, matches)
+        if seats > rows_per_task(self._spark) and not tallies.fit_shares(self._events_in(draft), self._shares()):
             files.remove(self._spark, draft)
             return False
         self._deliver(draft, store)
@@ -89,19 +89,20 @@ class Scoreboard:
         self.stop()
         self._folder, self._never_started = f"{self._home}/{store.version}", True
         players, matches = map(store.table, _PLAY)
-        shares, (draft, _), _ = side_by_side(
-            self._spark,
-            lambda: tallies.plan_shares(matches),
-            lambda: self._draft(players, matches),
-            lambda: tallies.start_workers(self._session),
+        (draft, _), _ = side_by_side(
+            self._spark, lambda: self._draft(players, matches), lambda: tallies.start_workers(self._session)
         )
-        self._note("shares.json", json.dumps(shares))
+        self._note("shares.json", json.dumps(tallies.plan_shares(self._events_in(draft))))
         self._deliver(draft, store)
 
     def _draft(self, players: DataFrame, matches: DataFrame) -> tuple[str, int]:
+        """Write records down as events; returns their folder and how many seats their matches fill."""
         draft, counted = f"{self._folder}/drafts/{uuid4().hex}", Observation()
-        tallies.as_events(players, matches).observe(counted, F.count("*").alias("size")).write.parquet(draft)
-        return draft, counted.get["size"]
+        tallies.as_events(players, matches).observe(counted, F.sum("total_matches").alias("seats")).write.parquet(draft)
+        return draft, counted.get["seats"] or 0
+
+    def _events_in(self, draft: str) -> DataFrame:
+        return self._session.read.schema(tallies.EVENTS).parquet(draft)
 
     def _deliver(self, draft: str, store: Store) -> None:
         self.wait()
@@ -138,14 +139,15 @@ class Scoreboard:
                 return
             # A batch job, or this very batch before a failure, may have published as much or more already.
             shown = store.notes.get("standings")
-            if not (shown and store.has_grown_from(shown) and _writes(shown) >= _writes(reached)):
+            is_news = not (shown and store.has_grown_from(shown) and _writes(shown) >= _writes(reached))
+            if is_news:
                 if number:
                     store.merge("standings", changed.where("registered"), ["player_id"])
                 else:
                     store.replace("standings", changed.where("registered"), ranged=bool(self._sequel))
                 store.notes["standings"] = {name: reached[name] for name in _PLAY}
             if self._sequel:
-                self._sequel(store, changed)
+                self._sequel(store, None if is_news and not number else changed)
 
         with scratch_scope(self._spark):
             changed = materialize(batch.observe(sizes, F.max("share_size").alias("largest")), session=self._spark)

@@ -34,24 +34,29 @@ SETTINGS = {
 
 
 def as_events(players: DataFrame, matches: DataFrame) -> DataFrame:
-    """New records as input for :func:`tally`: an entry per player, their score in these matches, and whom they met."""
-    kinds = {_SCORE: seat_totals(matches), _LINK: seats(matches).select(*ENTRY, "opponent").dropna()}
+    """New records as input for :func:`tally`: an entry per player, their score in these matches, and who met whom.
+
+    A meeting is listed once, under the lower id, and :func:`tally` tells both players of it.
+    """
+    links = seats(matches).select(*ENTRY, "opponent").dropna().where("player_id <= opponent")
+    kinds = {_SCORE: seat_totals(matches), _LINK: links}
     events = entrants(players).withColumn("kind", F.lit(_ENTRY))
     for kind, rows in kinds.items():
         events = events.unionByName(rows.withColumn("kind", F.lit(kind)), allowMissingColumns=True)
     return events
 
 
-def plan_shares(matches: DataFrame) -> dict[str, int]:
+def plan_shares(events: DataFrame) -> dict[str, int]:
     """How many shares the crowded blocks need, with room to double. Each takes half a task's worth of seats or more."""
-    room = max(rows_per_task(matches.sparkSession) // 2, 1)
-    crowded = seats(matches).groupBy(F.expr(_BLOCK)).count().where(F.col("count") > room)
+    room = max(rows_per_task(events.sparkSession) // 2, 1)
+    sizes = events.where(F.col("kind") == _SCORE).groupBy(F.expr(_BLOCK)).agg(F.sum("total_matches").alias("seats"))
+    crowded = sizes.where(F.col("seats") > room)
     return {str(block): -(-size // room) for block, size in crowded.collect()}
 
 
-def fit_shares(matches: DataFrame, shares: dict[str, int]) -> bool:
-    """Whether new matches, dealt into the planned shares, bring none of them more than a task's worth of seats."""
-    return all(needed <= 2 * shares.get(block, 1) for block, needed in plan_shares(matches).items())
+def fit_shares(events: DataFrame, shares: dict[str, int]) -> bool:
+    """Whether new events, dealt into the planned shares, bring none of them more than a task's worth of seats."""
+    return all(needed <= 2 * shares.get(block, 1) for block, needed in plan_shares(events).items())
 
 
 def _united(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -118,12 +123,14 @@ def tally(events: DataFrame, shares: dict[str, int]) -> DataFrame:
     that are not ``registered`` are those of guests. The largest ``share_size`` tells when to plan shares anew.
     """
     planned = F.from_json(F.lit(json.dumps(shares)), "map<string, long>")[F.expr(f"string({_BLOCK})")]
-    every_share, own_share = "sequence(0, shares - 1)", "array(pmod(xxhash64(player_id, opponent), shares))"
+    every_share, own_share = "sequence(0, shares - 1)", "array(pmod(xxhash64(player_id, value), shares))"
     # Only whole numbers without nulls go to Python, since pandas would round ids that stand beside a null.
-    dealt = events.withColumn("shares", F.coalesce(planned, F.lit(1))).selectExpr(
+    both = "stack(2, player_id, coalesce(opponent, wins, 0), nullif(opponent, player_id), player_id)"
+    sides = events.selectExpr("kind", "tournament", f"{both} AS (player_id, value)").where("player_id IS NOT NULL")
+    dealt = sides.withColumn("shares", F.coalesce(planned, F.lit(1))).selectExpr(
         f"{_BLOCK} AS block",
         f"explode(if(kind = {_LINK}, {own_share}, {every_share})) AS share",
-        *("bigint(kind)", "player_id", "tournament", "coalesce(opponent, wins, 0) AS value"),
+        *("bigint(kind)", "player_id", "tournament", "value"),
     )
     gains = dealt.groupBy("block", "share").applyInPandasWithState(
         _pass_on_wins,
