@@ -77,6 +77,12 @@ def test_a_delivered_answer_works_out_the_tie_break_once(spark, leagues, tmp_pat
     assert log.rows_shuffled < 14 * GAMES
 
 
+def test_a_delivered_answer_looks_up_each_pair_once_in_one_copy_of_the_standings(spark, leagues, tmp_path):
+    with settings(spark, LIKE_A_CLUSTER), event_log(spark, tmp_path) as log:
+        QUERIES["deliver_sql_answer"](spark, leagues)
+    assert log.rows_shuffled < 10 * GAMES
+
+
 def test_passes_of_opponent_strength_shuffle_players_and_not_their_links(spark, leagues, tmp_path):
     with settings(spark, {**LIKE_A_CLUSTER, ROWS_PER_TASK: 2000}), event_log(spark, tmp_path) as log:
         rated = sorted(tuples(QUERIES["iterated_opponent_strength"](spark, leagues)))

@@ -104,6 +104,7 @@ def test_the_tie_break_join_is_split_for_a_house_player(spark, house, capsys):
         ("leader_win_chains", {"tournament", "tournament player1"}),
         ("suspicious_results", {"tournament", "tournament player1", "player1"}),
         ("export_pairing_sheets", {"tournament"}),
+        ("deliver_sql_answer", {"player_id", "opponent"}),
     ],
 )
 def test_joins_on_a_house_player_or_the_one_big_field_are_split(spark, house, tmp_path, name, hot_keys):

@@ -99,6 +99,26 @@ def test_an_answer_keeps_its_order_across_partitions_and_files(spark, tmp_path):
     assert printed.getvalue().decode().split() == ["n", *map(str, range(6000))]
 
 
+def test_delivered_tie_breaks_with_guests_null_keys_self_play_and_repeated_ids(spark, tmp_path):
+    players = [(1, "Low guest", 2), (2, None, 1), (3, "", 1), (3, "Twin", 2), (4, "High guest", 2), (5, "Lost", None)]
+    games = [(1, 1, 2, 2), (1, 1, 2, 2), (1, 4, 2, 4), (1, 2, 2, None), (1, 2, 3, None), (1, 0, 3, 0), (1, 3, 9, 9)]
+    games += [(1, None, 3, None), (2, 4, None, 4), (None, 5, 2, 5), (1, None, None, None)]
+    tables = {"tournaments": [(1, "Open")], "players": players, "match_records": [(1, *game) for game in games]}
+    answer = sorted(tuples(QUERIES["deliver_sql_answer"](spark, write_folder(tmp_path, tables))))
+    assert [row[1:] for row in answer] == [
+        (1, 2, None, 3, 1, "Low guest", 0),
+        (1, 2, None, 3, 2, None, 2),
+        *((1, 2, None, 3, 3, row[6], 0) for row in answer[2:4]),
+        (1, 2, None, 3, 4, "High guest", 1),
+        (1, 3, "", 2, 0, None, None),
+        (1, 3, "", 2, 2, None, 2),
+        (1, 3, "", 2, 9, None, None),
+        (1, 3, "", 2, None, None, None),
+        (2, 4, "High guest", 0, None, None, None),
+    ]
+    assert {row[6] for row in answer[2:4]} == {"", "Twin"}, "entries under one id come in either order"
+
+
 def test_any_columns_can_be_delivered(spark, tmp_path):
     rows = spark.sql("SELECT 1 AS a, 2 AS A, 3 AS a_2, NULL, array(1, NULL), X'00FF' AS `b.c`")
     write_answer(rows, str(tmp_path / "answer"))

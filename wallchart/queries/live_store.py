Look up each pair of opponents once in deliver_sql_answer

Symptom: deliver_sql_answer wrote 788 MB of shuffle and read 1209 MB for 0.05 GB of input.
Evidence: Every meeting went through both joins once for each of its two players, with a name attached. The joins used the standings under different keys, so those were computed and shuffled twice.
Fix: Join each pair once, with both lookups on one shuffled copy of the standings, and make the two players' rows just before the final sort. Nothing new is broadcast, and both joins still split a hot player.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1731 -> 1245 s, shuffle 8.63 -> 6.54 GB, spill 0.00 -> 0.00 GB, read 2.48 -> 2.31 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 1007 -> 839 MB; at 6 GB of input CPU 8147 -> 5594 s, shuffle 54.15 -> 40.68 GB, spill 0.47 -> 0.28 GB, read 14.84 -> 13.87 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 1467 -> 967 s, shuffle 7.47 -> 5.59 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 1.97 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 1074 -> 906 MB.

@@ -31,12 +31,21 @@ SELECT b.*, opponent IS NOT NULL AS rematch
 FROM current_pairings b LEFT JOIN LATERAL opponents_of(b.id1, b.tournament) ON opponent = b.id2
 ORDER BY board"""
 
-# The player's own columns are joined last, so that they reach the sort in runs of equal values, which compress well.
+# Two players who have met are looked up once, as a pair, which then gives a row to each who is at home there. Both
+# lookups take the same columns by the same key, so that Spark computes and shuffles the standings only once.
 _TIE_BREAKS_STATEMENT = """
-SELECT s.tournament, s.player_id, s.player_name, s.omw,
-       met.opponent AS opponent_id, o.player_name AS opponent_name, o.wins AS opponent_wins
-FROM opponent_pairs met LEFT JOIN standings o ON o.player_id = met.opponent
-JOIN standings s ON s.tournament = met.tournament AND s.player_id = met.player_id
+WITH low AS (
+    SELECT met.*, s.tournament = met.tournament AS at_home, player_name, wins, omw
+    FROM opponent_pairs met LEFT JOIN standings s ON s.player_id = met.player_id
+    WHERE met.player_id <= opponent OR opponent IS NULL),
+sides AS (
+    SELECT low.tournament, stack(2,
+        low.at_home, low.player_id, low.player_name, low.omw, opponent, high.player_name, high.wins,
+        high.tournament = low.tournament AND opponent != low.player_id,
+        opponent, high.player_name, high.omw, low.player_id, low.player_name, low.wins
+    ) AS (listed, player_id, player_name, omw, opponent_id, opponent_name, opponent_wins)
+    FROM low LEFT JOIN standings high ON high.player_id = opponent)
+SELECT * EXCEPT (listed) FROM sides WHERE listed
 ORDER BY tournament, player_id, opponent_id NULLS LAST"""
 
 _APPENDED_STATEMENT = """
